@@ -1,0 +1,58 @@
+"""Session chunks: Parquet files that differ in column order, presence and type.
+
+Spark's reader refuses a folder in which a column is an integer in one file and a float in another, and doesn't say
+which files it skipped as corrupt. So each chunk is decoded by itself and brought to the declared schema.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playloom.sources.objects import Source, open_source, read_each
+
+CHUNK_PREFIX = "processed/chunks/sessions/"
+SESSION_SCHEMA = "id bigint, ts bigint, numtracks bigint, playtime bigint, relations string, device string"
+
+_INTEGER_COLUMNS = {"id": "id", "timestamp": "ts", "numtracks": "numtracks", "playtime": "playtime"}
+_TEXT_COLUMNS = ("relations", "device")
+_BATCH_ROWS = 10_000
+
+
+def _whole_numbers(values: pa.Array) -> pa.Array:
+    """Floats that hold a 64-bit whole number become that number; NaN and all other floats become null."""
+    if pa.types.is_floating(values.type):
+        values = values.cast(pa.float64())
+        whole = pc.and_(pc.equal(values, pc.floor(values)), pc.less(pc.abs(values), 2.0**63))
+        return pc.if_else(whole, values, None).cast(pa.int64(), safe=False)
+    return values.cast(pa.int64())
+
+
+def _declared(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    present = batch.schema.names
+    return {
+        "id": pa.nulls(batch.num_rows, pa.int64()),
+        **{name: _whole_numbers(batch[stored]) for stored, name in _INTEGER_COLUMNS.items() if stored in present},
+        **{name: batch[name].cast(pa.string()) for name in _TEXT_COLUMNS if name in present},
+    }
+
+
+def _read_chunk(source: Source, object_key: str) -> Iterator[dict]:
+    with open_source(source) as stream:
+        content = pa.BufferReader(stream.read())
+    try:
+        batches = [_declared(batch) for batch in pq.ParquetFile(content).iter_batches(_BATCH_ROWS, use_threads=False)]
+    except (pa.ArrowException, OSError) as fault:
+        batches = [{"error": [f"unreadable chunk: {fault}"]}]
+    yield from batches
+
+
+def read_session_chunks(objects: DataFrame, prefix: str = CHUNK_PREFIX) -> DataFrame:
+    """Every row of every chunk with its ``object_key``. An unreadable chunk gives one ``error`` row and no others."""
+    chunks = objects.where(F.col("object_key").startswith(prefix))
+    return read_each(chunks, ["object_key"], _read_chunk, f"{SESSION_SCHEMA}, error string")
