@@ -1,0 +1,78 @@
+"""The arithmetic of one training step of a gated recurrent session model (Hidasi et al., 2016).
+
+An item's embedding is both the network's input and the vector that
+the state is scored against. The cell's weights are one matrix: input rows, state rows and a bias row, with the
+columns of the update gate, the reset gate and the candidate state side by side.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def initial_cell(size: int, seed: int) -> np.ndarray:
+    """Small random weights around a cell that averages its inputs, which is already a useful model of a session."""
+    cell = np.random.default_rng(seed).normal(0, 0.1 / np.sqrt(size), (2 * size + 1, 3 * size))
+    cell[:size, 2 * size :] += np.eye(size)
+    return cell
+
+
+def run_cell(cell: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """The state after each of the ``inputs`` (steps x sessions x size), and what the backward pass needs."""
+    size = inputs.shape[2]
+    state, states, trace = np.zeros_like(inputs[0]), [], []
+    for fed in inputs @ cell[:size] + cell[-1]:
+        carried = state @ cell[size:-1]
+        gates = 0.5 + 0.5 * np.tanh(0.5 * (fed + carried)[:, : 2 * size])
+        update, reset = gates[:, :size], gates[:, size:]
+        candidate = np.tanh(fed[:, 2 * size :] + reset * carried[:, 2 * size :])
+        trace.append((state, update, reset, candidate, carried[:, 2 * size :]))
+        state = state + update * (candidate - state)
+        states.append(state)
+    return np.stack(states), trace
+
+
+def _run_backward(cell: np.ndarray, inputs: np.ndarray, trace: list[tuple], by_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = inputs.shape[2]
+    by_cell, by_inputs, by_state = np.zeros_like(cell), np.empty_like(inputs), 0
+    for step in reversed(range(len(inputs))):
+        before, update, reset, candidate, carried = trace[step]
+        by_state = by_state + by_states[step]
+        by_candidate = by_state * update * (1 - candidate**2)
+        by_gates = [by_state * (candidate - before) * update * (1 - update), by_candidate * carried * reset * (1 - reset)]
+        by_fed, by_carried = np.hstack([*by_gates, by_candidate]), np.hstack([*by_gates, by_candidate * reset])
+        by_cell += np.vstack([inputs[step].T @ by_fed, before.T @ by_carried, by_fed.sum(axis=0)])
+        by_inputs[step] = by_fed @ cell[:size].T
+        by_state = by_state * (1 - update) + by_carried @ cell[size:-1].T
+    return by_cell, by_inputs
+
+
+def loss_and_gradients(cell: np.ndarray, embeddings: np.ndarray, batch: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Summed cross-entropy of predicting each next item among the batch's targets, with its gradients.
+
+    ``batch`` is steps x sessions of rows of ``embeddings``, padded with -1. A target competes as often as it
+    occurs, so the embeddings learn how much likelier an item is in this session than in general.
+    """
+    fed, targets = batch[:-1], batch[1:]
+    real = targets >= 0
+    inputs = embeddings[fed]
+    states, trace = run_cell(cell, inputs)
+    rivals, right, occurrences = np.unique(targets[real], return_inverse=True, return_counts=True)
+    rows = np.arange(len(right))
+
+    scores = states[real] @ embeddings[rivals].T
+    scores += np.log(occurrences).astype(scores.dtype)
+    scores -= scores.max(axis=1, keepdims=True)
+    errors = np.exp(scores)
+    totals = errors.sum(axis=1, keepdims=True)
+    loss = np.log(totals).sum() - scores[rows, right].sum()
+    errors /= totals
+    errors[rows, right] -= 1
+
+    by_states = np.zeros_like(states)
+    by_states[real] = errors @ embeddings[rivals]
+    by_cell, by_inputs = _run_backward(cell, inputs, trace, by_states)
+    by_embeddings = np.zeros_like(embeddings)
+    by_embeddings[rivals] = errors.T @ states[real]
+    np.add.at(by_embeddings, fed[real], by_inputs[real])
+    return float(loss), by_cell, by_embeddings

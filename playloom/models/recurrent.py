@@ -1,0 +1,127 @@
+"""Train the recurrent session model on Spark by iterative parameter mixing (McDonald, Hall and Mann, 2010).
+
+The embedding table grows with the catalog, so it is a DataFrame and is never collected. Sessions are hashed into
+shards of bounded size. In each epoch a shard is joined with the embeddings of just its own items, trains on them,
+and returns its changes, which Spark aggregates per item. Only the recurrent cell, of fixed size, is sent to tasks.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playloom.functions.vectors import elementwise, from_matrix, to_matrix
+from playloom.models import gru
+from playloom.models.next_track import ordered_tracks
+from playloom.operators.joins import lookup
+from playloom.operators.ordering import number_rows
+from playloom.operators.splits import training
+from playloom.operators.staging import checkpoint, stage
+
+# A shard reports on its items under their positive indexes, on the cell under negative ones, and its loss under 0.
+_LOSS_INDEX = 0
+
+
+@dataclass(frozen=True)
+class RecurrentParams:
+    size: int = 32
+    epochs: int = 4
+    batch_sessions: int = 32
+    shard_sessions: int = 4_096
+    embedding_rate: float = 0.2
+    cell_rate: float = 0.03
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class RecurrentModel:
+    """An item's score is the dot product of its ``embedding`` with the session's state, plus its ``bias``."""
+
+    items: DataFrame
+    """``track_id, item_idx, bias, embedding``"""
+    cell: np.ndarray
+    losses: list[float]
+    """The mean training loss of each epoch."""
+
+
+def _padded_batches(items: np.ndarray, lengths: np.ndarray, size: int, seed: int) -> Iterator[np.ndarray]:
+    """Batches of sessions of like length, in random order, as steps x sessions padded with -1."""
+    random = np.random.default_rng(seed)
+    starts = np.cumsum(lengths) - lengths
+    by_length = np.lexsort([random.random(len(lengths)), lengths])
+    for first in random.permutation(np.arange(0, len(lengths), size)):
+        chosen = by_length[first : first + size]
+        steps = np.arange(lengths[chosen].max())[:, None]
+        yield np.where(steps < lengths[chosen], items.take(starts[chosen] + steps, mode="clip"), -1)
+
+
+def _train_shard(sessions: pa.Table, items: pa.Table, start_cell: np.ndarray, epoch: int, params: RecurrentParams) -> pa.Table:
+    """One pass of Adagrad over a shard's sessions."""
+    sequences, items = sessions.sort_by("session_id")["tracks"], items.sort_by("track_id")
+    rows = np.searchsorted(items["track_id"].to_numpy(), pc.list_flatten(sequences).to_numpy())
+    lengths = pc.list_value_length(sequences).to_numpy()
+    start_embeddings = to_matrix(items["embedding"])
+    cell, embeddings = start_cell.astype(np.float32), start_embeddings.astype(np.float32)
+    cell_energy, item_energy = np.full_like(cell, 1e-2), np.full((len(embeddings), 1), 1e-2, np.float32)
+    pace, loss = 1 / math.sqrt(epoch + 1), 0.0
+    for batch in _padded_batches(rows, lengths, params.batch_sessions, params.seed + epoch):
+        used = np.unique(batch[batch >= 0])
+        renumbered = np.where(batch >= 0, np.searchsorted(used, batch), -1)
+        batch_loss, by_cell, by_items = gru.loss_and_gradients(cell, embeddings[used], renumbered)
+        loss += batch_loss
+        cell_energy += by_cell**2
+        item_energy[used] += (by_items**2).mean(axis=1, keepdims=True)
+        cell -= pace * params.cell_rate * by_cell / np.sqrt(cell_energy)
+        embeddings[used] -= pace * params.embedding_rate * by_items / np.sqrt(item_energy[used])
+
+    cell_rows = (cell - start_cell).reshape(-1, params.size)
+    loss_row = np.full((1, params.size), loss / (lengths - 1).sum())
+    return pa.table(
+        {
+            "item_idx": np.concatenate([np.arange(-len(cell_rows), _LOSS_INDEX + 1), items["item_idx"].to_numpy()]),
+            "change": from_matrix(np.vstack([cell_rows, loss_row, embeddings - start_embeddings])),
+        }
+    )
+
+
+def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> RecurrentModel:
+    """Learn from the training sessions alone. An item's bias is the logarithm of its plays."""
+    spark = sessions.sparkSession
+    sequences = stage(training(sessions).where(F.size("plays") >= 2).select("session_id", ordered_tracks().alias("tracks")))
+    shard_count = max(1, math.ceil(sequences.rows / params.shard_sessions))
+    shards = sequences.frame.withColumn("shard", F.pmod(F.xxhash64("session_id"), F.lit(shard_count)))
+    needs = checkpoint(shards.select("shard", F.explode("tracks").alias("track_id")).groupBy("shard", "track_id").count())
+
+    def noise(place):
+        return F.xxhash64(F.lit(params.seed), "track_id", place) / 2.0**63 / math.sqrt(params.size)
+
+    biases = needs.groupBy("track_id").agg(F.log(F.sum("count")).alias("bias"))
+    start = F.transform(F.sequence(F.lit(1), F.lit(params.size)), noise)
+    items = stage(number_rows(biases, ["track_id"], "item_idx").select("track_id", "item_idx", "bias", start.alias("embedding")))
+    cell, losses = gru.initial_cell(params.size, params.seed), []
+
+    for epoch in range(params.epochs if sequences.rows else 0):
+        left, right = (
+            side.toDF(*side.columns).repartition(4 * shard_count, "shard").groupBy("shard")
+            for side in (shards, lookup(needs, items, "track_id").select("shard", "track_id", "item_idx", "embedding"))
+        )
+        changes = checkpoint(
+            left.cogroup(right)
+            .applyInArrow(lambda s, i: _train_shard(s, i, cell, epoch, params), "item_idx bigint, change array<double>")
+            .groupBy("item_idx")
+            .agg(elementwise("avg", "change", params.size).alias("change"), F.count("*").alias("shards"))
+        )
+        shared = np.array([row["change"] for row in sorted(changes.where(F.col("item_idx") <= _LOSS_INDEX).collect())])
+        cell = cell + shared[:-1].reshape(cell.shape)
+        losses.append(float(shared[-1, 0]))
+        boost = F.least(F.sqrt("shards"), F.lit(2.0))
+        moved = F.zip_with("embedding", "change", lambda value, change: value + boost * change)
+        items = stage(items.frame.join(changes, "item_idx").select("track_id", "item_idx", "bias", moved.alias("embedding")))
+    return RecurrentModel(items.frame, cell, losses)
