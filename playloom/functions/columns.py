@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +27,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def first_failure(checks: Iterable[tuple[str, Column]]) -> Column:
     """The reason of the first ``(reason, failed)`` check that fails, or null if none does."""
     return F.coalesce(*(F.when(failed, reason) for reason, failed in checks))
+
+
+def is_one_of(value: Column, ids: Collection[int]) -> Column:
+    """``value.isin(ids)`` for thousands of integers, as one constant hash table instead of one plan node per id."""
+    buckets: list[list[int]] = [[] for _ in range(10 * (len(ids) // 20) + 1)]
+    for number in ids:
+        buckets[number % len(buckets)].append(number)
+    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<array<bigint>>")
+    return F.array_contains(F.get(table, F.pmod(value, F.lit(len(buckets))).cast("int")), value)

@@ -145,7 +145,8 @@ def distribution_drift(log: DataFrame, plays: DataFrame) -> DataFrame:
 
 def popularity_drift(log: DataFrame, plays: DataFrame) -> DataFrame:
     """Each track's share of listening in the history and in live sessions, and the ``lift`` between them."""
-    live = latest_events(log, ["prefix_track_ids"]).select(F.explode("prefix_track_ids").alias("track_id"))
+    heard = F.explode(F.array_compact("prefix_track_ids")).alias("track_id")
+    live = latest_events(log, ["prefix_track_ids"]).select(heard)
     counts = checkpoint(
         plays.select("track_id", F.lit(False).alias("live"))
         .unionByName(live.withColumn("live", F.lit(True)))

@@ -27,12 +27,15 @@ def fits_broadcast(table: Staged) -> bool:
     return table.size_bytes <= _setting(table.frame.sparkSession, BROADCAST_BYTES)
 
 
-def lookup(facts: DataFrame, table: Staged | DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: Staged | DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, without sending a hot key's facts to one task.
 
     The table is measured first and broadcast if it is small. Otherwise only the rows of the hottest keys are
     broadcast, so their facts stay where they are, as do facts with a null key; the rest are joined by a shuffle. The
-    sample that finds hot keys decides only which way a row takes, never the result.
+    sample that finds hot keys decides only which way a row takes, never the result. Facts that have one row
+    per key too need no such sample: pass ``skewed=False``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it can't be a {how!r} join")
@@ -41,8 +44,7 @@ def lookup(facts: DataFrame, table: Staged | DataFrame, on: str | Sequence[str],
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
 
-    hot = _hot_keys(facts, keys)
-    if not hot.rows:
+    if not skewed or not (hot := _hot_keys(facts, keys)).rows:
         return facts.join(table.frame.hint("merge"), keys, how)
     hot_rows = table.frame.join(F.broadcast(hot.frame), keys, "left_semi")
     flagged = facts.join(F.broadcast(hot.frame.withColumn("_hot", F.lit(True))), keys, "left")

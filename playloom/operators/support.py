@@ -8,24 +8,27 @@ users is a scan whose counts are pre-aggregated in each task, however popular a
 from __future__ import annotations
 
 import itertools
+import operator
 from collections import deque
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams
+from playloom.functions.columns import is_one_of
 from playloom.functions.numbers import nan_to_null
 from playloom.functions.ratios import is_skip
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, checkpoint, computed_once, stage
+from playloom.operators.staging import checkpoint, computed_once
 
 # Up to this many struck ids are applied as a filter while scanning; more are joined away and the table is rewritten.
-INLINE_ID_LIMIT = 20_000
+INLINE_ID_LIMIT = 200_000
 
-Strikes = tuple[tuple[str, int], ...]
+Strikes = Mapping[str, tuple[int, ...]]
+"""Struck ids by the field of a play that they are found in."""
 
 
 def is_engaged(params: DatasetParams) -> Column:
@@ -57,44 +60,51 @@ class _Survivors:
     """
 
     stored: DataFrame
-    settled: Strikes = ()
+    settled: Strikes = field(default_factory=dict)
     min_length: int = 1
-    recent: Strikes = ()
+    recent: Strikes = field(default_factory=dict)
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return _without(_without(self.stored, self.settled, self.min_length), self.recent, 1)
+        checked = _without(self.stored, self.settled, self.min_length)
+        return _without(checked, self.recent, 1) if self.recent else checked
 
     def at_least(self, min_length: int) -> _Survivors:
-        return _Survivors(self.stored, self.settled + self.recent, min_length)
-
-    def strike(self, field: str, weak: Staged) -> _Survivors:
-        if not weak.rows:
+        struck = {key: self.settled.get(key, ()) + self.recent.get(key, ()) for key in {**self.settled, **self.recent}}
+        return _Survivors(self.stored, struck, min_length)
+
+    def without_rare(self, key: str, mentions: Column, minimum: int) -> _Survivors:
+        """Strike the ids with fewer than ``minimum`` mentions. Returns this very object if there are none."""
+        counts = self.sessions.select(F.explode(mentions).alias(key)).groupBy(key).count()
+        rare = counts.where(F.col("count") < minimum).select(key)
+        room = INLINE_ID_LIMIT - sum(map(len, [*self.settled.values(), *self.recent.values()]))
+        ids = tuple(rare.limit(room + 1).toArrow()[key].to_pylist())
+        if not ids:
             return self
-        if len(self.settled) + len(self.recent) + weak.rows <= INLINE_ID_LIMIT:
-            return replace(self, recent=self.recent + tuple((field, row[0]) for row in weak.frame.collect()))
-        mentions = self.sessions.select("session_id", F.explode(F.array_distinct(f"plays.{field}")).alias(field))
-        losses = lookup(mentions, weak, field, "left_semi").groupBy("session_id").agg(F.collect_list(field).alias("lost"))
-        spared = F.filter("plays", lambda play: F.col("lost").isNull() | ~F.array_contains("lost", play[field]))
-        remaining = self.sessions.join(losses, "session_id", "left").withColumn("plays", spared).drop("lost")
-        return _Survivors(checkpoint(remaining))
+        if len(ids) <= room:
+            return replace(self, recent={**self.recent, key: self.recent.get(key, ()) + ids})
+        return _Survivors(checkpoint(_joined_away(self.sessions, key, rare)))
 
 
 def _without(sessions: DataFrame, strikes: Strikes, min_length: int) -> DataFrame:
     """The sessions that still have ``min_length`` plays once those with a struck id are gone."""
+
+    def is_spared(play: Column) -> Column:
+        return ~reduce(operator.or_, (is_one_of(play[key], ids) for key, ids in strikes.items()))
+
     if strikes:
-        spared = " AND ".join(
-            f"play.{field} NOT IN ({','.join(f'{value}L' for _, value in group)})"
-            for field, group in itertools.groupby(sorted(strikes), key=lambda strike: strike[0])
-        )
         others = [name for name in sessions.columns if name != "plays"]
-        sessions = sessions.select(*others, computed_once(plays=F.expr(f"filter(plays, play -> {spared})")))
+        sessions = sessions.select(*others, computed_once(plays=F.filter("plays", is_spared)))
     return sessions.where(F.size("plays") >= min_length)
 
 
-def _weak(sessions: DataFrame, field: str, mentions: Column, minimum: int) -> Staged:
-    counts = sessions.select(F.explode(mentions).alias(field)).groupBy(field).count()
-    return stage(counts.where(F.col("count") < minimum).select(field))
+def _joined_away(sessions: DataFrame, key: str, struck: DataFrame) -> DataFrame:
+    """Remove the plays of any number of struck ids. Only ids take part in the join with them, never whole plays."""
+    mentions = sessions.select("session_id", F.explode(F.array_distinct(f"plays.{key}")).alias(key))
+    losses = lookup(mentions, struck, key, "left_semi").groupBy("session_id").agg(F.collect_list(key).alias("lost"))
+    spared = F.filter("plays", lambda play: ~F.array_contains("lost", play[key]))
+    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(spared)
+    return lookup(sessions, losses, "session_id", "left", skewed=False).withColumn("plays", plays).drop("lost")
 
 
 def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFrame]:
@@ -107,13 +117,12 @@ def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFra
     yield survivors.sessions
     users_are_settled = False
     for _ in itertools.islice(itertools.count(), params.max_passes):
-        tracks = _weak(survivors.sessions, "track_id", F.col("plays.track_id"), params.min_item_support)
-        if users_are_settled and not tracks.rows:
+        common = survivors.without_rare("track_id", F.col("plays.track_id"), params.min_item_support)
+        if users_are_settled and common is survivors:
             return
-        survivors = survivors.strike("track_id", tracks).at_least(params.min_session_length)
-        users = _weak(survivors.sessions, "user_id", F.array_distinct("plays.user_id"), params.min_user_sessions)
-        survivors = survivors.strike("user_id", users)
-        users_are_settled = not users.rows
+        long_enough = common.at_least(params.min_session_length)
+        survivors = long_enough.without_rare("user_id", F.array_distinct("plays.user_id"), params.min_user_sessions)
+        users_are_settled = survivors is long_enough
         yield survivors.sessions
 
 

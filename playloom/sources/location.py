@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -87,11 +88,12 @@ class Location:
         finally:
             stream.close()
 
-    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None, **options) -> int:
+    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> int:
         """Store a job's output table here, in place of an earlier attempt, and return its row count."""
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").format(file_format)
-        writer.options(**_with_format_defaults(file_format, options)).save(self.path, partitionBy=partition_by)
+        writer = writer.options(partitionOverwriteMode="static", **_with_format_defaults(file_format, options))
+        writer.save(self.path, partitionBy=list(partition_by))
         return written.get["rows"]
 
     def read(self, schema: StructType | str, file_format: str = "parquet", **options) -> DataFrame:

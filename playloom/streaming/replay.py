@@ -37,7 +37,7 @@ def replay(
         delivery = _delivery_by_time(rows, in_order_of, deliveries)
     else:
         delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
-    waiting.write(rows.withColumn("delivery", F.format_string("%06d", delivery)), partition_by="delivery")
+    waiting.write(rows.withColumn("delivery", F.format_string("%06d", delivery)), partition_by=["delivery"])
     inbox.make_folder()
     for number, name in enumerate(waiting.names()):
         (waiting / name).move_to(inbox / str(number))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playloom.sources.location import Location
@@ -30,13 +30,9 @@ def start_batches(
     With ``every``, such as ``"1 minute"``, the job keeps running; without, it takes what has arrived and stops.
     After a failure the last batch is handed over again under the same number, so ``handle`` must be idempotent.
     """
-    writer: DataStreamWriter = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", progress_folder(folder).path).start()
-
-
-def progress_folder(folder: Location) -> Location:
-    return folder / "checkpoint"
+    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 
 @dataclass(frozen=True)
@@ -49,6 +45,9 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int, **options) -> None:
         (self.folder / f"batch_id={batch_id}").write(rows.to(StructType.fromDDL(self.schema)), **options)
 
+    def batch_ids(self) -> list[int]:
+        return [int(name.removeprefix("batch_id=")) for name in self.folder.names()]
+
     def read(self) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         return self.folder.read(schema) if self.folder.exists() else small_table(self.folder.spark, [], schema)

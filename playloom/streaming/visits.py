@@ -2,67 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playloom.operators.staging import checkpoint
+from playloom.session import in_parallel
 from playloom.sources.location import Location
 from playloom.sources.tables import small_table
-from playloom.streaming.runtime import BatchTable, progress_folder, start_batches
+from playloom.streaming.runtime import BatchTable, start_batches
 
 _VISIT_SCHEMA = (
     "session_id string, visit_start timestamp, visit_end timestamp, event_count bigint, "
     "arrival_seq bigint, user_id bigint, prefix_track_ids array<bigint>"
 )
-_STATE_COLUMNS = ("session_id", "window", "visit_start", "visit_end", "event_count", "last")
+_LAST_EVENT = ("arrival_seq", "user_id", "prefix_track_ids")
+_MICROSECOND = timedelta(microseconds=1)
+
 
-# Merges a session's events into visits before the shuffle; without it a busy session sends them all to one task.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+def _combine(pieces: DataFrame, group: Column) -> DataFrame:
+    return (
+        pieces.withColumn("group", group)
+        .groupBy("session_id", "group")
+        .agg(
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
+            F.sum("event_count").alias("event_count"),
+            F.max_by(F.struct(*_LAST_EVENT), "arrival_seq").alias("last"),
+        )
+        .select("session_id", "visit_start", "visit_end", "event_count", "last.*")
+    )
 
 
-def _as_visits(state: DataFrame) -> DataFrame:
-    """The aggregation's output and its stored state both start with the keys and then the aggregates, in order."""
-    leading = state.select(state.columns[: len(_STATE_COLUMNS)]).toDF(*_STATE_COLUMNS)
-    return leading.select("session_id", "visit_start", "visit_end", "event_count", "last.*")
+def extend_visits(visits: DataFrame, events: DataFrame, idle: timedelta) -> DataFrame:
+    """Add events to visits. A pause of more than ``idle`` within a session starts a new visit.
+
+    Whatever starts in the same ``idle``-long slot of time belongs to one visit and is combined before the shuffle.
+    So the window sees one row per slot of a session, however many events that session has.
+    """
+    idle_micros, start, time = idle // _MICROSECOND, F.unix_micros("visit_start"), F.col("ingested_at")
+    pieces = events.withColumns({"visit_start": time, "visit_end": time, "event_count": F.lit(1)})
+    slots = _combine(visits.unionByName(pieces.select(visits.columns)), start - F.pmod(start, F.lit(idle_micros)))
+    in_time = Window.partitionBy("session_id").orderBy("visit_start")
+    pause = start - F.unix_micros(F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    return _combine(slots.withColumn("starts_visit", pause > idle_micros), F.count_if("starts_visit").over(in_time))
 
 
 class IdleSessionsJob:
-    """Cuts each session into visits at gaps longer than ``idle``, appends closed visits once and drops their state.
+    """Appends each visit once when it has been idle for too long, and carries only the open ones to the next batch.
 
-    Events must be read in the order of ``ingested_at``, give or take ``disorder``.
+    Events should come in the order of ``ingested_at``, give or take ``disorder``. One that comes after its visit
+    was closed is not dropped, as it would be behind a watermark, but makes a visit of its own. The open visits are
+    a plain table, so they can be queried like the closed ones.
     """
 
-    def __init__(self, root: Location, idle: str = "30 minutes", disorder: str = "1 minute") -> None:
+    def __init__(
+        self, root: Location, idle: timedelta = timedelta(minutes=30), disorder: timedelta = timedelta(0)
+    ) -> None:
         self._folder = root / "production/visits"
         self._idle, self._disorder = idle, disorder
         self.closed = BatchTable(self._folder / "closed", _VISIT_SCHEMA)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        visits = (
-            log.withWatermark("ingested_at", self._disorder)
-            .groupBy("session_id", F.session_window("ingested_at", self._idle))
-            .agg(
-                F.min("ingested_at"),
-                F.max("ingested_at"),
-                F.count("*"),
-                F.max_by(F.struct("arrival_seq", "user_id", "prefix_track_ids"), "arrival_seq"),
-            )
-        )
-        settings = log.sparkSession.conf
-        before = settings.get(_MERGE_BEFORE_SHUFFLE)
-        settings.set(_MERGE_BEFORE_SHUFFLE, "true")
-        try:
-            return start_batches(_as_visits(visits), self.closed.write, self._folder, every)
-        finally:
-            settings.set(_MERGE_BEFORE_SHUFFLE, before)
+        return start_batches(log, self._advance, self._folder, every)
+
+    def _open_folder(self, batch_id: int) -> Location:
+        """Two folders take turns, so a repeated batch still finds the visits that it started from."""
+        return self._folder / f"open_{batch_id % 2}"
+
+    def _open_after(self, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return small_table(self._folder.spark, [], _VISIT_SCHEMA)
+        return self._open_folder(batch_id).read(_VISIT_SCHEMA)
+
+    def _advance(self, events: DataFrame, batch_id: int) -> None:
+        visits, end = checkpoint(extend_visits(self._open_after(batch_id - 1), events, self._idle)), F.unix_micros("visit_end")
+        now = visits.agg(F.max(end)).first()[0] or 0
+        is_over = end < now - (self._idle + self._disorder) // _MICROSECOND
+        writes = [
+            lambda: self.closed.write(visits.where(is_over), batch_id),
+            lambda: self._open_folder(batch_id).write(visits.where(~is_over)),
+        ]
+        in_parallel(self._folder.spark, writes)
 
     def open_visits(self) -> DataFrame:
-        """The visits that the job still holds, read from its state as of the last finished batch."""
-        spark, progress = self._folder.spark, progress_folder(self._folder)
-        if not (progress / "commits").names():
-            return small_table(spark, [], _VISIT_SCHEMA)
-        return _as_visits(spark.read.format("statestore").load(progress.path).select("value.*"))
+        return self._open_after(max(self.closed.batch_ids(), default=-1))
 
     def result(self) -> DataFrame:
-        """Closed and open visits together, once the job has stopped."""
+        """Closed and open visits together, once the job has caught up."""
         return self.closed.read().drop("batch_id").unionByName(self.open_visits())
