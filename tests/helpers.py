@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playloom import queries
+from playloom.sources.location import Location
 from playloom.sources.tables import SCHEMAS, small_table
 
 MARCH_FIRST = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -99,6 +102,21 @@ def assert_rows(frame: DataFrame, expected: Iterable[dict | Sequence]) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def file_times(folder: Location) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def failing(target: str, surfaces_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop the enclosed job at the moment it calls ``target``."""
+    with mock.patch(target, side_effect=InterruptedError("simulated stop")), pytest.raises(surfaces_as):
+        yield
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     return small_table(spark, rows, SCHEMAS[name])
 
