@@ -96,7 +96,7 @@ def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> Rec
     spark = sessions.sparkSession
     sequences = stage(training(sessions).where(F.size("plays") >= 2).select("session_id", ordered_tracks().alias("tracks")))
     shard_count = max(1, math.ceil(sequences.rows / params.shard_sessions))
-    shards = sequences.frame.withColumn("shard", F.pmod(F.xxhash64("session_id"), F.lit(shard_count)))
+    shards = sequences.frame.withColumn("shard", F.pmod(F.xxhash64("session_id"), F.lit(shard_count)).cast("int"))
     needs = checkpoint(shards.select("shard", F.explode("tracks").alias("track_id")).groupBy("shard", "track_id").count())
 
     def noise(place):
@@ -109,7 +109,7 @@ def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> Rec
 
     for epoch in range(params.epochs if sequences.rows else 0):
         left, right = (
-            side.toDF(*side.columns).repartition(4 * shard_count, "shard").groupBy("shard")
+            side.toDF(*side.columns).repartitionById(shard_count, "shard").groupBy("shard")
             for side in (shards, lookup(needs, items, "track_id").select("shard", "track_id", "item_idx", "embedding"))
         )
         changes = checkpoint(

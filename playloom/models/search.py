@@ -28,13 +28,13 @@ from playloom.operators.ordering import top_per_group
 from playloom.operators.staging import checkpoint, stage
 from playloom.sources.tables import small_table
 
-CELL_POINTS = 2_048
-PART_POINTS = 8 * CELL_POINTS
-LANE_QUERIES = 8_192
+PART_POINTS = 32_768
+LANE_QUERIES = 16_384
 
 # The layout of the cells is learned from at most ``_MAX_CELLS * _SAMPLE_PER_CELL`` vectors.
 _MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 32
+_MIN_SAMPLE = 2_048
 _COST_MATRIX_SIZE = 1 << 20
 _ROUTING_ROWS = 1_024
 
@@ -55,8 +55,8 @@ def _place(points: DataFrame, kind: type[Cells]) -> tuple[DataFrame, _Layout] |
     staged = stage(points)
     if not staged.rows:
         return None
-    count = min(math.ceil(staged.rows / CELL_POINTS), _MAX_CELLS)
-    wanted = max(count * _SAMPLE_PER_CELL, CELL_POINTS)
+    count = min(math.ceil(staged.rows / kind.POINTS), _MAX_CELLS)
+    wanted = max(count * _SAMPLE_PER_CELL, _MIN_SAMPLE)
     sample = staged.frame.select("vector").sample(min(1.0, wanted / staged.rows), seed=0).toArrow()
     cells = kind(to_matrix(sample["vector"]), count)
 

@@ -14,7 +14,7 @@ from playloom.operators.staging import Staged, stage
 BROADCAST_BYTES = ("spark.playloom.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.playloom.hotKeyRows", 200_000)
 
-_MAX_HOT_KEYS = 10_000
+_MIN_HOT_KEYS, _MAX_HOT_KEYS = 10, 10_000
 _HOT_KEY_SAMPLE = 0.02
 
 
@@ -23,7 +23,7 @@ def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
-def fits_broadcast(table: Staged) -> bool:
+def _fits_broadcast(table: Staged) -> bool:
     return table.size_bytes <= _setting(table.frame.sparkSession, BROADCAST_BYTES)
 
 
@@ -41,21 +41,30 @@ def lookup(
         raise ValueError(f"a lookup keeps or drops facts; it can't be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Staged) else stage(table)
-    if fits_broadcast(table):
+    if _fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
 
-    if not skewed or not (hot := _hot_keys(facts, keys)).rows:
+    hot = _hot_keys(facts, keys) if skewed else None
+    if not hot or not hot.rows:
         return facts.join(table.frame.hint("merge"), keys, how)
-    hot_rows = table.frame.join(F.broadcast(hot.frame), keys, "left_semi")
-    flagged = facts.join(F.broadcast(hot.frame.withColumn("_hot", F.lit(True))), keys, "left")
-    stays = reduce(operator.or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
-    in_place = flagged.where(stays).join(F.broadcast(hot_rows), keys, how)
+    hot_rows = stage(table.frame.join(F.broadcast(hot.frame), keys, "left_semi"))
+    while not _fits_broadcast(hot_rows) and hot.rows > _MIN_HOT_KEYS:
+        hot = _heaviest(hot.frame, max(hot.rows // 10, _MIN_HOT_KEYS))
+        hot_rows = stage(hot_rows.frame.join(F.broadcast(hot.frame), keys, "left_semi"))
+
+    flagged = facts.join(F.broadcast(hot.frame), keys, "left")
+    stays = reduce(operator.or_, (F.col(key).isNull() for key in keys), F.col("_sampled").isNotNull())
+    in_place = flagged.where(stays).join(F.broadcast(hot_rows.frame), keys, how)
     shuffled = flagged.where(~stays).join(table.frame.hint("merge"), keys, how)
-    return shuffled.unionByName(in_place).drop("_hot")
+    return shuffled.unionByName(in_place).drop("_sampled")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> Staged:
-    """At most ``_MAX_HOT_KEYS`` keys, heaviest first: any other key holds a negligible share of the facts."""
+    """At most ``_MAX_HOT_KEYS`` keys, the heaviest ones: any other key holds a negligible share of the facts."""
     floor = _setting(facts.sparkSession, HOT_KEY_ROWS) * _HOT_KEY_SAMPLE
     counts = facts.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
-    return stage(counts.where(F.col("_sampled") >= floor).orderBy(F.desc("_sampled")).limit(_MAX_HOT_KEYS).select(keys))
+    return _heaviest(counts.where(F.col("_sampled") >= floor), _MAX_HOT_KEYS)
+
+
+def _heaviest(counts: DataFrame, how_many: int) -> Staged:
+    return stage(counts.orderBy(F.desc("_sampled")).limit(how_many))

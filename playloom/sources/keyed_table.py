@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -25,19 +26,29 @@ class LoadLog:
 
     folder: Location
 
-    def latest(self) -> dict[str, Any] | None:
-        records = self.folder / "_loads"
-        return next(filter(None, ((records / name).read_json() for name in reversed(records.names()))), None)
+    def _record(self, number: int) -> Location:
+        return self.folder / "_loads" / f"{number:012d}.json"
 
     def next_number(self) -> int:
-        latest = self.latest()
-        return latest["load"] + 1 if latest else 0
+        """Records are numbered without gaps, so the first missing one is found by bisection, not by listing all."""
+
+        def is_missing(number: int) -> bool:
+            return self._record(number).read_json() is None
+
+        end = 1
+        while not is_missing(end - 1):
+            end *= 2
+        return bisect_left(range(end), True, lo=end // 2, hi=end - 1, key=is_missing)
+
+    def latest(self) -> dict[str, Any] | None:
+        number = self.next_number()
+        return self._record(number - 1).read_json() if number else None
 
     def location(self, number: int) -> Location:
         return self.folder / f"load={number}"
 
     def record(self, number: int, **facts: Any) -> None:
-        (self.folder / "_loads" / f"{number:012d}.json").write_json({"load": number, **facts})
+        self._record(number).write_json({"load": number, **facts})
 
 
 @dataclass(frozen=True)

@@ -89,7 +89,13 @@ class Location:
             stream.close()
 
     def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> int:
-        """Store a job's output table here, in place of an earlier attempt, and return its row count."""
+        """Store a job's output table here, in place of an earlier attempt, and return its row count.
+
+        Only such an attempt is ever replaced. A folder that holds anything else is refused and left as it is.
+        """
+        own_prefixes = ("part-", *(f"{column}=" for column in partition_by))
+        if foreign := [name for name in self.names() if not name.startswith(own_prefixes)]:
+            raise FileExistsError(f"{self} holds {foreign[0]!r}, which is not part of an output table")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").format(file_format)
         writer = writer.options(partitionOverwriteMode="static", **_with_format_defaults(file_format, options))

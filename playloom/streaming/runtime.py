@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,8 +15,14 @@ from playloom.sources.tables import small_table
 
 
 def watch(inbox: Location, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under a folder."""
-    return inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    """A stream of the Parquet files that appear anywhere under a folder.
+
+    Logged events that don't name their ``batch_file`` get the file that they are read from.
+    """
+    rows = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    if "batch_file" in rows.columns:
+        return rows.withColumn("batch_file", F.coalesce("batch_file", "_metadata.file_path"))
+    return rows
 
 
 def start_batches(
@@ -37,13 +44,19 @@ def start_batches(
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that grows by one ``batch_id=N`` folder per micro-batch. A repeated batch replaces its own folder."""
+    """A table that grows by one ``batch_id=N`` folder per micro-batch.
+
+    A repeated batch is written again only if its first attempt didn't finish, so a job that watches the table
+    doesn't get a finished batch twice.
+    """
 
     folder: Location
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int, **options) -> None:
-        (self.folder / f"batch_id={batch_id}").write(rows.to(StructType.fromDDL(self.schema)), **options)
+        batch = self.folder / f"batch_id={batch_id}"
+        if not (batch / "_SUCCESS").exists():
+            batch.write(rows.to(StructType.fromDDL(self.schema)), **options)
 
     def batch_ids(self) -> list[int]:
         return [int(name.removeprefix("batch_id=")) for name in self.folder.names()]

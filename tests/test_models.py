@@ -69,7 +69,7 @@ def distances(origin, tracks, vectors):
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_audio_neighbors_against_brute_force(spark, odd_dir, monkeypatch, tables):
-    monkeypatch.setattr("playloom.models.search.CELL_POINTS", 100)
+    monkeypatch.setattr("playloom.models.cells.BoxCells.POINTS", 100)
     folder = odd_dir if tables == "odd" else data_dir(tables)
     vectors = sound(folder)
     found = ranked(models.approx_audio_neighbors(spark, folder), "track_id", "neighbor_rank", "neighbor_id", "distance")

@@ -14,8 +14,9 @@ def vectors(spark, matrix, key="id"):
 
 @pytest.fixture
 def tiny_cells(monkeypatch, many_partitions):
-    for name, value in {"CELL_POINTS": 16, "PART_POINTS": 24, "LANE_QUERIES": 20}.items():
-        monkeypatch.setattr(f"playloom.models.search.{name}", value)
+    sizes = {"cells.BoxCells.POINTS": 16, "cells.LengthCells.POINTS": 16}
+    for name, value in {**sizes, "search.PART_POINTS": 24, "search.LANE_QUERIES": 20}.items():
+        monkeypatch.setattr(f"playloom.models.{name}", value)
 
 
 @pytest.mark.parametrize("kind", [BoxCells, LengthCells])
