@@ -12,12 +12,16 @@ from typing import Any
 from playloom.config import DatasetParams, Run
 from playloom.plans import history, monitoring, training
 from playloom.plans.dataset import DatasetVersion, build_dataset
-from playloom.plans.features import KEYWORD_FEATURES, NAMED_FEATURES
+from playloom.plans.entities import ingest_entities
+from playloom.plans.features import KEYWORD_FEATURES, NAMED_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
+from playloom.plans.raw_files import load_session_chunks
 from playloom.plans.serving import VocabularyStore
 from playloom.plans.stages import STAGES, StageFailed, run_stages
+from playloom.plans.validation import validate_entities
 from playloom.session import build_session
 from playloom.sources.location import Location
+from playloom.sources.objects import read_objects
 from playloom.sources.tables import SCHEMAS, read_catalog_table, read_table
 from playloom.streaming.feedback_log import EVENTS_PER_FILE, FeedbackLogJob
 from playloom.streaming.intake import SessionIntakeJob
@@ -45,7 +49,12 @@ _STREAMS: dict[str, tuple[str, Callable[[Options, Location], Any]]] = {
     "model-inputs": ("rec_requests", lambda options, root: ModelInputsJob(root, SessionStateJob(root).sessions)),
     "session-intake": ("raw_sessions", lambda options, root: SessionIntakeJob(root)),
 }
-_MODELS = {"factors": training.publish_factors, "next_track": training.publish_next_track, "recurrent": training.publish_recurrent}
+_FEATURES = {"keyword": KEYWORD_FEATURES, "named": NAMED_FEATURES}
+_MODELS = {
+    "factors": training.publish_factors,
+    "next_track": training.publish_next_track,
+    "recurrent": training.publish_recurrent,
+}
 
 
 def _params(options: Options) -> DatasetParams:
@@ -68,15 +77,29 @@ def ingest(options: Options, root: Location) -> Summary:
 
 
 def features(options: Options, root: Location) -> Summary:
-    """Publish the day's keyword and named song features."""
-    songs, this_run = read_catalog_table(root.spark, options.input, "songs"), Run()
-    return {table.name: table.publish(songs, root, this_run) for table in (KEYWORD_FEATURES, NAMED_FEATURES)}
+    """Publish the day's keyword or named song features."""
+    if options.sheet:
+        songs = songs_from_sheet(Location(root.spark, options.input), options.sheet)
+    else:
+        songs = read_catalog_table(root.spark, options.input, "songs")
+    return {"version": _FEATURES[options.kind].publish(songs, root, Run())}
+
+
+def entities(options: Options, root: Location) -> Summary:
+    """Ingest the entity archives and validate the tracks, users and playlists that they give."""
+    this_run = Run()
+    ingest_entities(read_objects(root.spark, options.input), root, this_run)
+    return validate_entities(root, this_run)
 
 
 def dataset(options: Options, root: Location) -> Summary:
     """Build a dataset version from raw sessions."""
-    raw_sessions = read_table(root.spark, options.input, "raw_sessions")
-    return dict(build_dataset(raw_sessions, root, Run(), _params(options), options.version).manifest)
+    this_run = Run()
+    if options.from_chunks:
+        raw_sessions = load_session_chunks(read_objects(root.spark, options.input), root, this_run)
+    else:
+        raw_sessions = read_table(root.spark, options.input, "raw_sessions")
+    return dict(build_dataset(raw_sessions, root, this_run, _params(options), options.version).manifest)
 
 
 def rebuild(options: Options, root: Location) -> Summary:
@@ -117,36 +140,56 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(handler: Callable[[Options, Location], Summary], reads: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        name = handler.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         if reads:
             command.add_argument("--input", required=True, help="folder to read from")
         command.add_argument("--output", required=True, help="root folder of all outputs")
         return command
 
-    add(run).add_argument("--stage", action="append", choices=list(STAGES))
-    add(ingest)
-    add(features)
-    building, trainer, streamer = add(dataset), add(train, reads=False), add(stream)
-    building.add_argument("--version", help="name of the version; by default made from the UTC date")
-    for command in (building, add(rebuild)):
+    def add_dataset_params(command: argparse.ArgumentParser) -> None:
         for field in fields(DatasetParams):
             command.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)
         command.add_argument("--until-stable", action="store_true", help="filter until nothing changes")
-    for command in (trainer, add(monitor), streamer):
+
+    def add_version(command: argparse.ArgumentParser) -> None:
         command.add_argument("--version", help="dataset version; by default the newest")
-    trainer.add_argument("model", choices=list(_MODELS))
-    streamer.add_argument("job", choices=list(_STREAMS))
-    streamer.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
-    streamer.add_argument("--events-per-file", type=int, default=EVENTS_PER_FILE)
-    reloader = add(reload_vocab)
-    reloader.add_argument("--run-id", help="training run to pin")
-    reloader.add_argument("--date", help="its date as YYYY-MM-DD; by default today")
+
+    add(run).add_argument("--stage", action="append", choices=list(STAGES))
+    add(ingest)
+    add(entities)
+
+    command = add(features)
+    command.add_argument("kind", choices=list(_FEATURES))
+    command.add_argument("--sheet", help="use this ingested sheet, with the ingest's output folder as the input")
+
+    command = add(dataset)
+    command.add_argument("--version", help="name of the version; by default made from the UTC date")
+    command.add_argument("--from-chunks", action="store_true", help="read the session chunks among the raw files")
+    add_dataset_params(command)
+    add_dataset_params(add(rebuild))
+
+    command = add(train, reads=False)
+    command.add_argument("model", choices=list(_MODELS))
+    add_version(command)
+
+    command = add(reload_vocab)
+    command.add_argument("--run-id", help="training run to pin")
+    command.add_argument("--date", help="its date as YYYY-MM-DD; by default today")
+
+    add_version(add(monitor))
+
+    command = add(stream)
+    command.add_argument("job", choices=list(_STREAMS))
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
+    command.add_argument("--events-per-file", type=int, default=EVENTS_PER_FILE)
+    add_version(command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, print its summary as JSON, and return the exit code."""
+    """Run one job, print its summary as JSON, and return an exit code that tells a drift alert from a failure."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
     try:
@@ -154,5 +197,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (StageFailed, FileNotFoundError) as failure:
         logger.error("%s", failure)
         return EXIT_FAILED
+    except Exception:
+        logger.exception("the job failed")
+        return EXIT_FAILED
     print(json.dumps(summary, indent=2))
     return EXIT_ALERT if summary.get("alert") else 0

@@ -33,7 +33,7 @@ def nearest_tracks(queries: DataFrame, tracks: DataFrame, k: int, exclusions: Da
     most_excluded = 0
     if exclusions is not None:
         most_excluded = exclusions.groupBy(exclusions.columns[0]).count().agg(F.max("count")).first()[0] or 0
-    needed = top_per_group(tracks, ["vector"], [F.col("track_id")], k + most_excluded, "copy").select("track_id", "vector")
+    needed = top_per_group(tracks, ["vector"], [F.col("track_id")], k + most_excluded, "copy").drop("copy")
     matches = best_matches(queries, needed, k, BoxCells, exclusions)
     return matches.select("query_id", F.col("point_id").alias("track_id"), F.sqrt("cost").alias("distance"), "rank")
 
@@ -50,12 +50,15 @@ def audio_neighbors(audio_features: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     ).where(F.col("neighbor_rank") <= k)
 
 
-def cold_start_recommendations(log: DataFrame, plays: DataFrame, audio_features: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+def cold_start_recommendations(
+    log: DataFrame, plays: DataFrame, audio_features: DataFrame, k: int = NEIGHBORS
+) -> DataFrame:
     """For live sessions of users without any plays, the unheard tracks nearest to the mean sound of those heard."""
     vectors = stage(track_vectors(audio_features))
     current = latest_events(log, ["user_id", "prefix_track_ids"])
     sessions = checkpoint(lookup(current, plays.select("user_id").distinct(), "user_id", "left_anti"))
     heard = sessions.select("session_id", F.explode(F.array_distinct("prefix_track_ids")).alias("track_id"))
-    tastes = lookup(heard, vectors, "track_id").groupBy("session_id").agg(elementwise("avg", "vector", len(AUDIO_FEATURES)))
-    nearest = nearest_tracks(tastes, vectors.frame, k, heard).withColumnsRenamed({"query_id": "session_id", "rank": "rec_rank"})
+    mean_sound = elementwise("avg", "vector", len(AUDIO_FEATURES))
+    tastes = lookup(heard, vectors, "track_id").groupBy("session_id").agg(mean_sound)
+    nearest = nearest_tracks(tastes, vectors.frame, k, heard).toDF("session_id", "track_id", "distance", "rec_rank")
     return nearest.join(sessions, "session_id").select("session_id", "rec_rank", "user_id", "track_id", "distance")

@@ -32,14 +32,20 @@ def run_cell(cell: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list[tup
     return np.stack(states), trace
 
 
-def _run_backward(cell: np.ndarray, inputs: np.ndarray, trace: list[tuple], by_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _run_backward(
+    cell: np.ndarray, inputs: np.ndarray, trace: list[tuple], by_states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Backpropagation through time. ``by_x`` is the gradient of the loss with respect to ``x``."""
     size = inputs.shape[2]
     by_cell, by_inputs, by_state = np.zeros_like(cell), np.empty_like(inputs), 0
     for step in reversed(range(len(inputs))):
         before, update, reset, candidate, carried = trace[step]
         by_state = by_state + by_states[step]
         by_candidate = by_state * update * (1 - candidate**2)
-        by_gates = [by_state * (candidate - before) * update * (1 - update), by_candidate * carried * reset * (1 - reset)]
+        by_gates = [
+            by_state * (candidate - before) * update * (1 - update),
+            by_candidate * carried * reset * (1 - reset),
+        ]
         by_fed, by_carried = np.hstack([*by_gates, by_candidate]), np.hstack([*by_gates, by_candidate * reset])
         by_cell += np.vstack([inputs[step].T @ by_fed, before.T @ by_carried, by_fed.sum(axis=0)])
         by_inputs[step] = by_fed @ cell[:size].T
@@ -47,7 +53,9 @@ def _run_backward(cell: np.ndarray, inputs: np.ndarray, trace: list[tuple], by_s
     return by_cell, by_inputs
 
 
-def loss_and_gradients(cell: np.ndarray, embeddings: np.ndarray, batch: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def loss_and_gradients(
+    cell: np.ndarray, embeddings: np.ndarray, batch: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Summed cross-entropy of predicting each next item among the batch's targets, with its gradients.
 
     ``batch`` is steps x sessions of rows of ``embeddings``, padded with -1. A target competes as often as it

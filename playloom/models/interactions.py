@@ -17,7 +17,9 @@ SCORE_WEIGHTS = {"play_count": 1.0, "repeat_count": 2.0, "skip_count": -1.0, "pl
 MIN_USER_INTERACTIONS = 5
 
 
-def interaction_scores(plays: DataFrame, playlist_tracks: DataFrame, min_interactions: int = MIN_USER_INTERACTIONS) -> DataFrame:
+def interaction_scores(
+    plays: DataFrame, playlist_tracks: DataFrame, min_interactions: int = MIN_USER_INTERACTIONS
+) -> DataFrame:
     """Per user and track, the interactions of each kind and their weighted ``score``, for users with enough of them.
 
     The first engaged play of a track in a session is a play, and further ones in that session are repeats.
@@ -57,8 +59,10 @@ def ranking_triplets(sessions: DataFrame, plays: DataFrame, seed: int = 42) -> D
     free = taken.groupBy("user_id").agg((tracks.rows - F.count("*")).alias("free"))
     choices = F.coalesce("free", F.lit(tracks.rows))
     draw = F.when(choices > 0, F.pmod(F.xxhash64(F.lit(seed), "split", "user_id", "track_id"), choices) + 1)
-    draws = lookup(heard, free, "user_id", "left").select("split", "user_id", F.col("track_id").alias("positive_id"), draw.alias("r"))
+    positive = F.col("track_id").alias("positive_id")
+    draws = lookup(heard, free, "user_id", "left").select("split", "user_id", positive, draw.alias("r"))
     steps = running_count(taken, "user_id", ["number"], "j").withColumn("r", F.col("number") - F.col("j") + 1)
     located = as_of(draws, steps, "user_id", "r", "j", ["split", "positive_id"])
     numbered = located.withColumn("number", F.col("r") + F.coalesce("j", F.lit(0)))
-    return lookup(numbered, tracks, "number", "left").select("split", "user_id", "positive_id", F.col("track_id").alias("negative_id"))
+    triplets = lookup(numbered, tracks, "number", "left")
+    return triplets.select("split", "user_id", "positive_id", F.col("track_id").alias("negative_id"))

@@ -65,7 +65,8 @@ def predict_last_track(model: NextTrackModel, sessions: DataFrame) -> DataFrame:
     )
     suggestion = F.when(F.col("successors").isNotNull(), F.struct("age", "successors"))
     suggested = F.flatten(F.sort_array(F.collect_list(suggestion))["successors"])
-    predicted = F.slice(F.array_distinct(F.concat(suggested, F.lit(model.hits).cast("array<bigint>"))), 1, len(model.hits))
+    hits = F.lit(model.hits).cast("array<bigint>")
+    predicted = F.slice(F.array_distinct(F.concat(suggested, hits)), 1, len(model.hits))
     place = F.array_position("predicted_ids", F.col("target_id"))
     return (
         lookup(earlier, model.successors, "track_id", "left")

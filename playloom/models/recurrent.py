@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.vectors import elementwise, from_matrix, to_matrix
@@ -28,6 +28,11 @@ from playloom.operators.staging import checkpoint, stage
 # A shard reports on its items under their positive indexes, on the cell under negative ones, and its loss under 0.
 _LOSS_INDEX = 0
 
+_ITEM_FACTS = ("track_id", "item_idx", "bias")
+
+# An item that is spread over many shards takes few steps in each, so its mean change is stretched, up to this factor.
+_MAX_STRETCH = 2.0
+
 
 @dataclass(frozen=True)
 class RecurrentParams:
@@ -62,7 +67,9 @@ def _padded_batches(items: np.ndarray, lengths: np.ndarray, size: int, seed: int
         yield np.where(steps < lengths[chosen], items.take(starts[chosen] + steps, mode="clip"), -1)
 
 
-def _train_shard(sessions: pa.Table, items: pa.Table, start_cell: np.ndarray, epoch: int, params: RecurrentParams) -> pa.Table:
+def _train_shard(
+    sessions: pa.Table, items: pa.Table, start_cell: np.ndarray, epoch: int, params: RecurrentParams
+) -> pa.Table:
     """One pass of Adagrad over a shard's sessions."""
     sequences, items = sessions.sort_by("session_id")["tracks"], items.sort_by("track_id")
     rows = np.searchsorted(items["track_id"].to_numpy(), pc.list_flatten(sequences).to_numpy())
@@ -94,17 +101,18 @@ def _train_shard(sessions: pa.Table, items: pa.Table, start_cell: np.ndarray, ep
 def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> RecurrentModel:
     """Learn from the training sessions alone. An item's bias is the logarithm of its plays."""
     spark = sessions.sparkSession
-    sequences = stage(training(sessions).where(F.size("plays") >= 2).select("session_id", ordered_tracks().alias("tracks")))
+    learnable = training(sessions).where(F.size("plays") >= 2)
+    sequences = stage(learnable.select("session_id", ordered_tracks().alias("tracks")))
     shard_count = max(1, math.ceil(sequences.rows / params.shard_sessions))
     shards = sequences.frame.withColumn("shard", F.pmod(F.xxhash64("session_id"), F.lit(shard_count)).cast("int"))
-    needs = checkpoint(shards.select("shard", F.explode("tracks").alias("track_id")).groupBy("shard", "track_id").count())
+    needs = checkpoint(shards.withColumn("track_id", F.explode("tracks")).groupBy("shard", "track_id").count())
 
-    def noise(place):
-        return F.xxhash64(F.lit(params.seed), "track_id", place) / 2.0**63 / math.sqrt(params.size)
+    def noise(place: Column) -> Column:
+        return (F.xxhash64(F.lit(params.seed), "track_id", place) / 2.0**63 / math.sqrt(params.size)).cast("float")
 
     biases = needs.groupBy("track_id").agg(F.log(F.sum("count")).alias("bias"))
     start = F.transform(F.sequence(F.lit(1), F.lit(params.size)), noise)
-    items = stage(number_rows(biases, ["track_id"], "item_idx").select("track_id", "item_idx", "bias", start.alias("embedding")))
+    items = stage(number_rows(biases, ["track_id"], "item_idx").select(*_ITEM_FACTS, start.alias("embedding")))
     cell, losses = gru.initial_cell(params.size, params.seed), []
 
     for epoch in range(params.epochs if sequences.rows else 0):
@@ -121,7 +129,7 @@ def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> Rec
         shared = np.array([row["change"] for row in sorted(changes.where(F.col("item_idx") <= _LOSS_INDEX).collect())])
         cell = cell + shared[:-1].reshape(cell.shape)
         losses.append(float(shared[-1, 0]))
-        boost = F.least(F.sqrt("shards"), F.lit(2.0))
-        moved = F.zip_with("embedding", "change", lambda value, change: value + boost * change)
-        items = stage(items.frame.join(changes, "item_idx").select("track_id", "item_idx", "bias", moved.alias("embedding")))
+        stretch = F.least(F.sqrt("shards"), F.lit(_MAX_STRETCH))
+        moved = F.zip_with("embedding", "change", lambda value, change: (value + stretch * change).cast("float"))
+        items = stage(items.frame.join(changes, "item_idx").select(*_ITEM_FACTS, moved.alias("embedding")))
     return RecurrentModel(items.frame, cell, losses)

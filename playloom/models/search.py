@@ -113,7 +113,8 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
     else:
         probes = probes.join(excluded, ["query_id", "cell", "part"], "left")
     probes = lookup(probes, lanes, ["cell", "part"]).withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
-    copies = lookup(points, lanes, ["cell", "part"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copies = lookup(points, lanes, ["cell", "part"]).withColumn("lane", every_lane)
 
     # The work is in the arithmetic, not in the bytes, so the partitions must not be merged for being small.
     tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,11 +159,13 @@ def best_matches(
     excluded = None
     if exclusions is not None:
         located = lookup(exclusions.toDF("query_id", "point_id"), placed.drop("vector"), "point_id")
-        excluded = checkpoint(located.groupBy("query_id", "cell", "part").agg(F.collect_set("point_id").alias("excluded")))
+        per_part = located.groupBy("query_id", "cell", "part")
+        excluded = checkpoint(per_part.agg(F.collect_set("point_id").alias("excluded")))
 
     probe_schema = f"{query_id}, vector array<double>, limit double, cell bigint"
     unlimited = F.lit(float("inf"))
-    probes = queries.withColumn("limit", unlimited).mapInArrow(partial(_with_cell, layout.cells.first_cell), probe_schema)
+    to_first_cell = partial(_with_cell, layout.cells.first_cell)
+    probes = queries.withColumn("limit", unlimited).mapInArrow(to_first_cell, probe_schema)
     found = _meet(probes.withColumn("part", F.lit(0).cast("bigint")), placed, excluded, kind, k)
     if layout.parts.sum() > 1:
         found = checkpoint(found)

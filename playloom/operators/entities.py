@@ -26,15 +26,15 @@ def entity_of(name: Column) -> Column:
     return F.coalesce(*(F.when(F.lower(name).contains(entity), entity) for entity in ENTITIES))
 
 
+def stripped_lines(lines: DataFrame) -> DataFrame:
+    """Strip each ``line`` and drop the blank ones. Invalid UTF-8 becomes U+FFFD."""
+    return lines.withColumn("line", F.btrim(F.make_valid_utf8("line"), F.lit(_WHITE_SPACE))).where(F.col("line") != "")
+
+
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by one stripped ``line`` per row. Blank lines go, and invalid UTF-8 becomes U+FFFD."""
+    """Replace ``file_bytes`` by one stripped ``line`` per row."""
     text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return (
-        files.withColumn("line", F.explode(F.split(text, "\n")))
-        .drop("file_bytes")
-        .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-        .where(F.col("line") != "")
-    )
+    return stripped_lines(files.withColumn("line", F.explode(F.split(text, "\n"))).drop("file_bytes"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -135,7 +135,10 @@ def discover_columns(records: DataFrame) -> DataFrame:
 
 
 def widen(records: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
-    """One typed column per ``(name, data_type)``. Spark can't store names that differ only in case, so those get a ``_``."""
+    """One typed column per ``(name, data_type)``.
+
+    Spark can't store names that differ only in case, so the later ones get a trailing ``_``.
+    """
     taken: set[str] = set()
     selected = []
     for name, data_type in columns:

@@ -60,8 +60,14 @@ def keyword_features(songs: DataFrame) -> DataFrame:
 
 
 def named_features(songs: DataFrame, carried: Sequence[str] = ("track_id",)) -> DataFrame:
-    """The eight audio features under their names. Only tempo is scaled; the others are meant to lie in 0..1 already."""
-    renamed = songs.select(*carried, *(F.col(f"audio_features_{n}").alias(f) for n, f in enumerate(AUDIO_FEATURES)))
+    """The eight columns named after ``audio_features``, under the names that their order stands for.
+
+    Only tempo is scaled; the others are meant to lie in 0..1 already.
+    """
+    measured = keyword_columns(songs.columns, ["audio_features"], len(AUDIO_FEATURES))
+    if len(measured) < len(AUDIO_FEATURES):
+        raise ValueError(f"the song sheet has only {len(measured)} of the {len(AUDIO_FEATURES)} audio features")
+    renamed = songs.select(*carried, *(named(column).alias(name) for column, name in zip(measured, AUDIO_FEATURES)))
     return min_max_scale(dense_rows(renamed, AUDIO_FEATURES, MIN_NAMED_FEATURES), ["tempo"], when_constant=None)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +35,10 @@ def artifact_key(date: str, run_id: str) -> str:
 
 
 def newest_artifacts(vocabs: DataFrame, count: int) -> list[str | None]:
-    """The keys of the ``count`` last written vocabularies, newest first, padded with ``None``. Dates in keys don't count."""
+    """The keys of the ``count`` last written vocabularies, newest first and padded with ``None``.
+
+    The time of writing decides, not the date inside a key.
+    """
     key = F.col("artifact_key")
     newest = (
         vocabs.where(key.startswith(ARTIFACT_PREFIX) & key.endswith(ARTIFACT_SUFFIX))
@@ -98,7 +100,7 @@ def answer_requests(requests: DataFrame, sessions: DataFrame, vocabulary: Servin
 
     A session is encoded once, however many requests ask for it, and sessions that nobody asks for not at all.
     """
-    asked = lookup(sessions, requests.select("session_id").distinct(), "session_id", "left_semi")
+    asked = lookup(sessions, requests.select("session_id").distinct(), "session_id", "left_semi", skewed=False)
     inputs = encode_prefixes(asked.select("session_id", *EVENT_COLUMNS), "session_id", vocabulary)
     found = F.col("prefix_item_idxs").isNotNull()
     return lookup(requests, inputs, "session_id", "left").select(
@@ -149,7 +151,8 @@ def vocabulary_coverage(log: DataFrame, vocabulary: ServingVocabulary) -> DataFr
             F.sum(F.when(F.col("known") == 0, copies).otherwise(0)).alias("cold_events"),
         )
     )
-    unknown = mentions.groupBy("log_date").agg(F.count_distinct(F.when(~known, F.col("track_id"))).alias("unknown_tracks"))
+    unknown_ids = F.count_distinct(F.when(~known, F.col("track_id")))
+    unknown = mentions.groupBy("log_date").agg(unknown_ids.alias("unknown_tracks"))
     return days.join(unknown, "log_date").select(
         "log_date",
         "event_count",

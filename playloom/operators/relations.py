@@ -29,14 +29,16 @@ def _is_not_record_list(entries: Column) -> Column:
     return entries.isNull() | F.exists(entries, lambda entry: entry.isNull())
 
 
-def parse_sessions(raw: DataFrame) -> DataFrame:
+def parse_sessions(raw: DataFrame, *carried: str) -> DataFrame:
     """One row per raw session ``(id, ts, relations)`` with its ``user_id`` and ``tracks``, or a ``reject_reason``.
 
     Track records without an id are passed over. One unreadable id or playtime rejects the whole session.
+    The ``carried`` columns of the input are passed on.
     """
     relations, tracks = F.col("relations"), F.col("tracks")
     identified = F.filter(of_type(relations["objects"], "track"), lambda entry: ~entry["id"].isin("", "0"))
     decoded = raw.withColumn("relations", decode_relations(relations)).select(
+        *carried,
         F.col("id").cast("string").alias("session_id"),
         "ts",
         computed_once(
@@ -55,7 +57,7 @@ def parse_sessions(raw: DataFrame) -> DataFrame:
             ("no timestamp", F.col("ts").isNull()),
         ]
     )
-    return decoded.select("session_id", "user_id", "ts", "tracks", reason.alias("reject_reason"))
+    return decoded.select(*carried, "session_id", "user_id", "ts", "tracks", reason.alias("reject_reason"))
 
 
 def session_plays(parsed: DataFrame, skip_ratio: float = SKIP_RATIO) -> DataFrame:
@@ -68,6 +70,16 @@ def session_plays(parsed: DataFrame, skip_ratio: float = SKIP_RATIO) -> DataFram
     )
 
 
+def session_yield(raw: DataFrame, source: str) -> DataFrame:
+    """Sessions and usable plays by the ``source`` column and by ``outcome``: ``accepted`` or a reject reason."""
+    usable = F.when(F.col("reject_reason").isNull(), F.size("tracks")).otherwise(0)
+    return (
+        parse_sessions(raw, source)
+        .groupBy(source, F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"))
+        .agg(F.count("*").alias("session_count"), F.sum(usable).alias("play_count"))
+    )
+
+
 def playlist_tracks(playlists: DataFrame) -> DataFrame:
     """One row per listed track with a usable id, in list order, with the playlist's owner."""
     relations = F.col("relations")

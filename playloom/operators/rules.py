@@ -114,7 +114,7 @@ CATALOG_RULES: Mapping[str, RuleSet] = {
     "listeners": RuleSet(
         [
             Rule("id not null", "A user without an id can't be matched to plays", ["id"], _missing),
-            Rule("playcount > 0", "Nothing can be learned from a user who never listened", ["playcount"], _not_positive),
+            Rule("playcount > 0", "Nothing can be learned from a user without plays", ["playcount"], _not_positive),
         ],
         numbers=["playcount"],
     ),

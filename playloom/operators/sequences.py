@@ -44,11 +44,12 @@ def _with_user_index(rows: DataFrame, users: Staged) -> DataFrame:
 def encode_plays(plays: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Plays as a model gets them. Those of unknown tracks are dropped, and unknown users get index 0."""
     encoded = _with_user_index(lookup(plays, vocabularies.items, "track_id"), vocabularies.users)
-    return encoded.select("session_id", "pos", "user_idx", "item_idx", clean_ratio(F.col("playratio")).alias("playratio"))
+    ratio = clean_ratio(F.col("playratio")).alias("playratio")
+    return encoded.select("session_id", "pos", "user_idx", "item_idx", ratio)
 
 
 def build_sequences(sessions: DataFrame, vocabularies: Vocabularies) -> DataFrame:
-    """Each kept session as parallel lists of item indexes and cleaned ratios in play order, with its split if it has one.
+    """Each kept session as parallel lists of item indexes and cleaned ratios in play order, and its split, if any.
 
     A group is one kept session, so it holds at most ``max_session_length`` plays.
     """

@@ -18,6 +18,8 @@ from playloom.operators.staging import checkpoint
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
+_REACH_KINDS = ("users", "sessions", "tracks")
+
 
 def production_reach(log: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Per day, the distinct users, sessions and tracks of that day and of all days so far.
@@ -50,7 +52,7 @@ def production_reach(log: DataFrame, log_buckets: int = 14) -> DataFrame:
         .groupBy("log_date")
         .agg(
             of_kind("users", "mentions").alias("event_count"),
-            *(of_kind(kind, span).alias(f"{span}_{kind}") for span in spans for kind in ("users", "sessions", "tracks")),
+            *(of_kind(kind, span).alias(f"{span}_{kind}") for span in spans for kind in _REACH_KINDS),
         )
     )
 
@@ -77,7 +79,9 @@ def listening_quantiles(plays: DataFrame, percentiles: Sequence[int] = PERCENTIL
     )
 
 
-def _merge_counters(ids: np.ndarray, counts: np.ndarray, more: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _merge_counters(
+    ids: np.ndarray, counts: np.ndarray, more: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Add ids to a Misra-Gries summary: when it overflows, all counters drop by the largest one that doesn't fit."""
     ids, places = np.unique(np.concatenate([ids, more]), return_inverse=True)
     merged = np.bincount(places[len(counts) :], minlength=len(ids))

@@ -74,7 +74,7 @@ def with_gap(sessions: DataFrame, gap_seconds: int = DAY_SECONDS) -> DataFrame:
 
 
 def split_at_cut_time(keys: DataFrame, params: DatasetParams = DatasetParams(), accuracy: int = 10_000) -> DataFrame:
-    """Split at one sketched time, ``cut_ts``, whose rank is off by at most ``1 / accuracy``. Equal times stay together."""
+    """Split at one sketched time, ``cut_ts``, off by at most ``1 / accuracy`` in rank. Equal times stay together."""
     held_out = is_held_out(keys, params)
     cut = keys.where(~held_out).agg(F.percentile_approx("ts", 1.0 - params.test_fraction, accuracy)).first()[0]
     cut_ts = F.lit(cut).cast("bigint")
@@ -82,7 +82,8 @@ def split_at_cut_time(keys: DataFrame, params: DatasetParams = DatasetParams(),
 
 
 def _overlap_with_training(sessions: DataFrame, ids: Column, total: str, shared: str) -> DataFrame:
-    splits = sessions.select("split", ids.alias("id")).distinct().groupBy("id").agg(F.collect_list("split").alias("splits"))
+    occurrences = sessions.select("split", ids.alias("id")).distinct()
+    splits = occurrences.groupBy("id").agg(F.collect_list("split").alias("splits"))
     return (
         splits.select(F.array_contains("splits", TRAIN).alias("trained"), F.explode("splits").alias("split"))
         .groupBy("split")

@@ -84,7 +84,7 @@ def _count(plays: DataFrame) -> tuple[int, int, int, int]:
 
 
 def filter_funnel(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
-    """The plays, sessions, tracks and users left after each stage. Passes that weren't needed repeat the last counts."""
+    """The plays, sessions, tracks and users left after each stage. A pass that wasn't needed repeats the counts."""
     passes = support_passes(checkpoint(usable_sessions(plays, params)), params)
     stages = [plays, plays.where(is_engaged(params)), *map(flatten, passes)]
     counts = in_parallel(plays.sparkSession, (partial(_count, rows) for rows in stages))

@@ -146,7 +146,11 @@ def publish_dataset(
 
 
 def build_dataset(
-    raw_sessions: DataFrame, root: Location, run: Run, params: DatasetParams = DatasetParams(), version: str | None = None
+    raw_sessions: DataFrame,
+    root: Location,
+    run: Run,
+    params: DatasetParams = DatasetParams(),
+    version: str | None = None,
 ) -> DatasetVersion:
     """The main job: from raw sessions to a published version. Its manifest counts the rejected sessions by reason."""
     parsed = checkpoint(parse_sessions(spread(raw_sessions)))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.config import Run
-from playloom.operators.entities import ENTITIES, discover_columns, entity_of, parse_lines, split_lines, widen, with_cells
+from playloom.operators.entities import (
+    ENTITIES,
+    discover_columns,
+    entity_of,
+    parse_lines,
+    split_lines,
+    widen,
+    with_cells,
+)
 from playloom.operators.staging import checkpoint
 from playloom.session import in_parallel
 from playloom.sources.archives import entity_file_blocks

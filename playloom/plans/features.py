@@ -6,15 +6,26 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from playloom.config import Run
+from playloom.functions.numbers import to_integer
 from playloom.operators.features import keyword_features, named_features
+from playloom.plans.metadata import read_sheet
 from playloom.sources.location import Location, plain_name
 
 
+def songs_from_sheet(root: Location, member: str) -> DataFrame:
+    """An ingested sheet of measurements as a song table: its first column is the ``track_id``."""
+    sheet = read_sheet(root, member).withColumnRenamed("row_key", "track_id")
+    return sheet.withColumn("track_id", to_integer(F.col("track_id")))
+
+
 @dataclass(frozen=True)
 class FeatureTable:
+    """A kind of feature table: how it is computed from the songs, and how its manifest describes that."""
+
     name: str
     compute: Callable[[DataFrame], DataFrame]
     normalization: str

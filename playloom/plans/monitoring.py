@@ -69,7 +69,10 @@ def check_drift(
     """
     baseline = baseline or DatasetVersion.open(root, version).baseline
     production = read_recent_batch_files(log) if isinstance(log, Location) else recent_batches(log)
-    expected = {"baseline_length": F.lit(float(baseline.length)), "baseline_users": F.lit(baseline.users).cast("bigint")}
+    expected = {
+        "baseline_length": F.lit(baseline.length).cast("double"),
+        "baseline_users": F.lit(baseline.users).cast("bigint"),
+    }
     scored = score_drift(production_metrics(tally_events(production)).withColumns(expected), baseline)
     rows = scored.take(1)
     check = DriftCheck(small_table(root.spark, rows, scored.schema), any(row["drift_alert"] for row in rows))

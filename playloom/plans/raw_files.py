@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 _PROVENANCE_SCHEMA = (
     "object_key string, source_name string, size_bytes bigint, sha256 string, source_files bigint, source_bytes bigint"
 )
-_DOWNLOAD_SCHEMA = "download string, total_chunks bigint, total_bytes bigint, resume_chunk bigint, missing_chunks bigint"
+_DOWNLOAD_SCHEMA = (
+    "download string, total_chunks bigint, total_bytes bigint, resume_chunk bigint, missing_chunks bigint"
+)
 
 
 def record_provenance(objects: DataFrame, root: Location, run: Run) -> DataFrame:

@@ -20,7 +20,9 @@ from playloom.sources.keyed_table import KeyedTable, LoadLog
 from playloom.sources.location import Location
 from playloom.sources.tables import small_table
 
-EVENT_SCHEMA = "session_id string, arrival_seq bigint, user_id bigint, prefix_track_ids array<bigint>, playratios array<double>"
+EVENT_SCHEMA = (
+    "session_id string, arrival_seq bigint, user_id bigint, prefix_track_ids array<bigint>, playratios array<double>"
+)
 
 _VOCABULARY_SCHEMA = "vocab_key string, vocab_value string, version string"
 
@@ -71,14 +73,16 @@ class VocabularyStore:
         load = self._loads.latest()
         if self._staged is None or self._staged[0] != load:
             entries = self._read(load).select(
-                F.col("vocab_key").cast("bigint").alias("track_id"), F.col("vocab_value").cast("bigint").alias("item_idx")
+                F.col("vocab_key").cast("bigint").alias("track_id"),
+                F.col("vocab_value").cast("bigint").alias("item_idx"),
             )
             self._staged = load, ServingVocabulary(load["version"] if load else None, stage(entries))
         return self._staged[1]
 
 
 def session_table(root: Location) -> KeyedTable:
-    return KeyedTable(root / "serving/sessions", f"{EVENT_SCHEMA}, first_seen timestamp, last_seen timestamp", ["session_id"])
+    schema = f"{EVENT_SCHEMA}, first_seen timestamp, last_seen timestamp"
+    return KeyedTable(root / "serving/sessions", schema, ["session_id"])
 
 
 def merge_events(events: DataFrame, sessions: KeyedTable) -> None:
@@ -91,5 +95,5 @@ def merge_events(events: DataFrame, sessions: KeyedTable) -> None:
         return latest_events(rows, EVENT_COLUMNS, first_seen=F.min(first), last_seen=F.max(last))
 
     incoming = checkpoint(summarize(events, "ingested_at", "ingested_at"))
-    known = lookup(sessions.read(), incoming.select("session_id"), "session_id", "left_semi")
+    known = lookup(sessions.read(), incoming.select("session_id"), "session_id", "left_semi", skewed=False)
     sessions.upsert(summarize(incoming.unionByName(known), "first_seen", "last_seen"))

@@ -55,7 +55,9 @@ STAGES: dict[str, Callable[[str, Location, Run], dict[str, DataFrame]]] = {
 }
 
 
-def run_stages(data_dir: str, root: Location, run: Run, stages: Sequence[str] = tuple(STAGES)) -> dict[str, dict[str, int]]:
+def run_stages(
+    data_dir: str, root: Location, run: Run, stages: Sequence[str] = tuple(STAGES)
+) -> dict[str, dict[str, int]]:
     """Run the stages in order and count the rows of every table they wrote. The first failure stops the run.
 
     The outcome, good or bad, is also kept in ``runs/<run id>.json``.
@@ -69,7 +71,8 @@ def run_stages(data_dir: str, root: Location, run: Run, stages: Sequence[str] =
             outputs = STAGES[name](data_dir, root, run)
             counts[name] = dict(zip(outputs, in_parallel(root.spark, (table.count for table in outputs.values()))))
         except Exception as error:
-            report.write_json({**run.stamp(), "status": "failed", "stage": name, "error": str(error), "outputs": counts})
+            failure = {"status": "failed", "stage": name, "error": str(error)}
+            report.write_json({**run.stamp(), **failure, "outputs": counts})
             raise StageFailed(f"stage {name!r} failed; see {report}") from error
     report.write_json({**run.stamp(), "status": "success", "outputs": counts})
     return counts

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from functools import partial
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playloom.config import Run
 from playloom.operators.features import named_features
 from playloom.operators.rules import CATALOG_RULES, RuleSet, accepted_rows
+from playloom.plans.entities import read_entity
 from playloom.session import in_parallel
 from playloom.sources.location import CSV_OPTIONS, Location, plain_name
 from playloom.sources.tables import read_catalog_table, small_table, table_location
@@ -48,34 +50,51 @@ def validate_table(table: DataFrame, name: str, rule_set: RuleSet, root: Locatio
     }
 
 
-def validate_catalog(
-    data_dir: str, root: Location, run: Run, rule_sets: Mapping[str, RuleSet] = CATALOG_RULES
+def validate_tables(
+    readers: Mapping[str, Callable[[], DataFrame]], root: Location, run: Run, rule_sets: Mapping[str, RuleSet]
 ) -> dict[str, Any]:
-    """Validate the tables that are there, side by side, then write the run's report and return it."""
-    spark = root.spark
-    present = [name for name in rule_sets if table_location(spark, data_dir, name).exists()]
-    for name in rule_sets.keys() - present:
-        logger.warning("table %s is missing and was not validated", name)
+    """Read and validate the tables side by side, then write the run's report and return it."""
 
     def validate(name: str) -> dict[str, Any]:
-        return validate_table(read_catalog_table(spark, data_dir, name), name, rule_sets[name], root)
+        return validate_table(readers[name](), name, rule_sets[name], root)
 
-    results = in_parallel(spark, (partial(validate, name) for name in present))
+    results = in_parallel(root.spark, (partial(validate, name) for name in readers))
     report = {
         "run_id": run.id,
         "started_at": run.iso_time,
         "completed_at": Run().iso_time,
         "status": "success",
-        "datasets": dict(zip(present, results)),
+        "datasets": dict(zip(readers, results)),
     }
     (root / "validated" / f"validation_report_{run.id}.json").write_json(report)
     return report
 
 
+def validate_catalog(
+    data_dir: str, root: Location, run: Run, rule_sets: Mapping[str, RuleSet] = CATALOG_RULES
+) -> dict[str, Any]:
+    """Validate the catalog tables of a data folder. A missing one is left out of the report."""
+    present = [name for name in rule_sets if table_location(root.spark, data_dir, name).exists()]
+    for name in rule_sets.keys() - present:
+        logger.warning("table %s is missing and was not validated", name)
+    readers = {name: partial(read_catalog_table, root.spark, data_dir, name) for name in present}
+    return validate_tables(readers, root, run, rule_sets)
+
+
+def validate_entities(root: Location, run: Run) -> dict[str, Any]:
+    """Validate the tracks, users and playlists that were ingested into ``root`` by the catalog's rules."""
+    readers = {
+        "catalog_tracks": lambda: read_entity(root, "tracks").withColumnRenamed("name", "track_name"),
+        "listeners": lambda: read_entity(root, "users"),
+        "playlists": lambda: read_entity(root, "playlist"),
+    }
+    return validate_tables(readers, root, run, CATALOG_RULES)
+
+
 def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
     """A validation report with one row per table and rule."""
     rows = [
-        (name, check["rule"], check["rejected"], check["pct"], table["total_rows"], table["accepted"], table["rejected"])
+        (name, check["rule"], check["rejected"], check["pct"], *itemgetter("total_rows", "accepted", "rejected")(table))
         for name, table in report["datasets"].items()
         for check in table["checks"]
     ]

@@ -85,6 +85,6 @@ def decode_playlist_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the listening history refers to tracks, users and audio features that are valid, rejected or missing."""
+    """How much of the history refers to tracks, users and audio features that are valid, rejected or missing."""
     tables = {name: read_table(spark, data_dir, name) for name in PLAYED_IDS}
     return rules.catalog_coverage(read_table(spark, data_dir, "plays"), tables)

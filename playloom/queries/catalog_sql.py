@@ -19,7 +19,11 @@ _RULES = {
         "features in valid range": f"least({_SHARES}) < 0 OR greatest({_SHARES}) > 1",
         "tempo in valid range": "tempo < 0 OR tempo > 1",
     },
-    "catalog_tracks": {"id not null": "id IS NULL", "name not null": "track_name IS NULL", "playcount >= 0": "playcount < 0"},
+    "catalog_tracks": {
+        "id not null": "id IS NULL",
+        "name not null": "track_name IS NULL",
+        "playcount >= 0": "playcount < 0",
+    },
     "listeners": {"id not null": "id IS NULL", "playcount > 0": "playcount <= 0"},
     "playlists": {
         "id not null": "id IS NULL",
@@ -86,7 +90,9 @@ PROFILE_SONG_MEASUREMENTS = " UNION ALL ".join(
     for name in SONG_MEASUREMENTS
 )
 
-VALIDATE_SONGS = f"SELECT track_id, artist_name, track_title, track_listens, failed_rules, accepted FROM {_checked('songs')}"
+VALIDATE_SONGS = f"""
+SELECT track_id, artist_name, track_title, track_listens, failed_rules, accepted FROM {_checked("songs")}
+"""
 VALIDATE_AUDIO_FEATURES = f"SELECT track_id, {FEATURE_LIST}, failed_rules, accepted FROM {_checked('audio_features')}"
 VALIDATE_CATALOG_TRACKS = f"SELECT id, track_name, playcount, failed_rules, accepted FROM {_checked('catalog_tracks')}"
 VALIDATE_LISTENERS = f"SELECT id, nickname, playcount, failed_rules, accepted FROM {_checked('listeners')}"

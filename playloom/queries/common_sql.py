@@ -54,7 +54,8 @@ def encoded_prefixes(events: str, key: str) -> str:
     """The events with ``prefix_item_idxs`` and ``prefix_item_playratios``. Needs ``SERVING_VOCABULARY``."""
     return f"""(
     WITH steps AS (
-        SELECT {key}, playratios, unnest(prefix_track_ids) AS track_id, generate_subscripts(prefix_track_ids, 1) AS place
+        SELECT {key}, playratios, unnest(prefix_track_ids) AS track_id,
+            generate_subscripts(prefix_track_ids, 1) AS place
         FROM {events}
     ), known AS (
         SELECT {key}, list(item_idx ORDER BY place) AS idxs, list(playratios[place] ORDER BY place) AS ratios

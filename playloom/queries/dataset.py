@@ -126,7 +126,8 @@ def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with kept sessions, and whether they are among the exact 15% that training never sees."""
     keys = _kept_keys(spark, data_dir)
-    return keys.groupBy("user_id").agg(F.count("*").alias("session_count")).withColumn("held_out", splits.is_held_out(keys))
+    users = keys.groupBy("user_id").agg(F.count("*").alias("session_count"))
+    return users.withColumn("held_out", splits.is_held_out(keys))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

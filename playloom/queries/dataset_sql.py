@@ -15,7 +15,8 @@ _CLEAN_RATIO = f"least(greatest(coalesce({_KNOWN_RATIO}, 1), 0), 1)"
 _COUNTS = """count(*) AS play_count, count(DISTINCT session_id) AS session_count,
     count(DISTINCT track_id) AS track_count, count(DISTINCT user_id) AS user_count"""
 _PLAYTIME = "coalesce(nullif(o ->> 'playtime', ''), '0')"
-_STAGES = {"input": "plays", "engaged": "engaged", "length": "pass_0", **{f"round_{n}": f"pass_{n}" for n in range(1, 6)}}
+_STAGES = [("input", "plays"), ("engaged", "engaged"), ("length", "pass_0")]
+_STAGES += [(f"round_{n}", f"pass_{n}") for n in range(1, 6)]
 
 
 def dataset_steps(source: str = "plays", min_item_support: int = 5) -> str:
@@ -41,7 +42,9 @@ sequences AS (
         list(item_idx ORDER BY pos, track_id) AS item_idxs, list(ratio ORDER BY pos, track_id, ratio) AS playratios
     FROM (SELECT *, {_CLEAN_RATIO} AS ratio FROM kept) JOIN items USING (track_id) JOIN users USING (user_id)
     GROUP BY session_id HAVING count(*) >= 2
-), sessions AS (SELECT session_id, min(user_id) AS user_id, min(ts) AS ts, count(*) AS kept_length FROM kept GROUP BY 1),
+), sessions AS (
+    SELECT session_id, min(user_id) AS user_id, min(ts) AS ts, count(*) AS kept_length FROM kept GROUP BY session_id
+),
 holdout AS (
     SELECT user_id, count(*) AS session_count,
         row_number() OVER (ORDER BY md5('42:' || user_id), user_id) <= 15 * count(*) OVER () // 100 AS held_out
@@ -61,7 +64,9 @@ PARSED_SESSIONS = f"""parsed AS (
         coalesce(
             user_id IS NOT NULL AND ts IS NOT NULL AND len(tracks) >= 2
             AND list_distinct(json_type(doc, '$.subjects[*]') || json_type(doc, '$.objects[*]')) = ['OBJECT']
-            AND list_count(list_transform(tracks, lambda o: {integer("(o ->> 'id')")} + {number(_PLAYTIME)})) = len(tracks),
+            AND len(tracks) = list_count(
+                list_transform(tracks, lambda o: {integer("(o ->> 'id')")} + {number(_PLAYTIME)})
+            ),
         false) AS accepted
     FROM (
         SELECT *, list_filter(track_records, lambda o: (o ->> 'id') NOT IN ('', '0')) AS tracks
@@ -78,7 +83,9 @@ _MERGED = f"""{LATEST_EVENTS}, live AS (
     SELECT session_id, user_id, ts, place - 1 AS pos, track_id, NULL::DOUBLE AS playtime,
         playratios[place] AS playratio, source_tag
     FROM (SELECT *, unnest(prefix_track_ids) AS track_id, generate_subscripts(prefix_track_ids, 1) AS place FROM latest)
-    JOIN (SELECT session_id, floor(epoch(min(ingested_at)))::BIGINT AS ts FROM feedback_log GROUP BY 1) USING (session_id)
+    JOIN (
+        SELECT session_id, floor(epoch(min(ingested_at)))::BIGINT AS ts FROM feedback_log GROUP BY session_id
+    ) USING (session_id)
     WHERE track_id IS NOT NULL
 ), merged AS (
     SELECT * REPLACE ({nan_to_null("playtime")} AS playtime, {_KNOWN_RATIO} AS playratio)
@@ -100,7 +107,8 @@ FROM plays GROUP BY session_id
 """
 
 _USABLE = f"""(
-    SELECT *, NOT {SKIPPED} AND count(*) FILTER (NOT {SKIPPED}) OVER (PARTITION BY session_id) BETWEEN 3 AND 100 AS usable
+    SELECT *, count(*) FILTER (NOT {SKIPPED}) OVER (PARTITION BY session_id) AS engaged_length,
+        NOT {SKIPPED} AND engaged_length BETWEEN 3 AND 100 AS usable
     FROM plays
 )"""
 
@@ -112,7 +120,8 @@ FROM {_USABLE} GROUP BY track_id
 """
 
 USER_SUPPORT = f"""
-SELECT user_id, count(DISTINCT session_id) AS session_count, count(DISTINCT session_id) FILTER (usable) AS usable_sessions,
+SELECT user_id, count(DISTINCT session_id) AS session_count,
+    count(DISTINCT session_id) FILTER (usable) AS usable_sessions,
     count(*) FILTER (usable) AS usable_plays, usable_sessions >= 3 AS supported
 FROM {_USABLE} GROUP BY user_id
 """
@@ -124,7 +133,7 @@ WITH {dataset_steps()}
 SELECT *, coalesce(lag(play_count) OVER (ORDER BY stage_no) - play_count, 0) AS removed_plays
 FROM (%s)
 """ % " UNION ALL ".join(
-    f"SELECT {n} AS stage_no, '{stage}' AS stage, {_COUNTS} FROM {rows}" for n, (stage, rows) in enumerate(_STAGES.items())
+    f"SELECT {n} AS stage_no, '{stage}' AS stage, {_COUNTS} FROM {rows}" for n, (stage, rows) in enumerate(_STAGES)
 )
 
 PRUNED_SESSIONS = f"""

@@ -14,7 +14,8 @@ ACCEPTED_EVENTS = f"""posts AS (
             AS playratios,
         len(tracks) AS session_len,
         coalesce(
-            nullif(doc ->> 'timestamp', ''), strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00')
+            nullif(doc ->> 'timestamp', ''),
+            strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00')
         ) AS event_time,
         CASE WHEN json_exists(doc, 'source') THEN doc ->> 'source' ELSE 'live' END AS source_tag,
         received_at AS ingested_at
@@ -104,7 +105,7 @@ FEEDBACK_LATENESS = f"""
 WITH {_DISTINCT_EVENTS}, timed AS (
     SELECT *, regexp_extract(event_time, '^{_CLIENT_TIME}$', ['clock', 'sign', 'shift']) AS part,
         epoch_us(TRY_CAST(part['clock'] AS TIMESTAMP))
-            - coalesce(epoch_us(TRY_CAST(part['shift'] AS TIME)), 0) * CASE part['sign'] WHEN '-' THEN -1 ELSE 1 END AS sent,
+            - coalesce(epoch_us(TRY_CAST(part['shift'] AS TIME)), 0) * if(part['sign'] = '-', -1, 1) AS sent,
         (epoch_us(ingested_at) - sent) / 1e6 AS delay
     FROM events
 )

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.config import Run
-from playloom.operators.entities import discover_columns, entity_of, parse_lines, split_lines, with_cells
-from playloom.operators.staging import checkpoint, spread
+from playloom.operators.entities import discover_columns, parse_lines, with_cells
+from playloom.operators.relations import session_yield
+from playloom.operators.staging import checkpoint
 from playloom.plans import entities, metadata, raw_files
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import run_stages
+from playloom.plans.validation import report_table, validate_entities
 from playloom.session import fresh_folder
-from playloom.sources.archives import ENTITY_SUFFIX, SHEET_SUFFIX, extract_members
+from playloom.sources.archives import SHEET_SUFFIX, extract_members
+from playloom.sources.entity_files import read_entity_lines
 from playloom.sources.objects import read_objects, with_suffix
 from playloom.sources.sheets import clean_records, read_sheets
 from playloom.sources.tables import small_table
@@ -65,9 +68,7 @@ def read_two_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of every track, user, playlist and session file, as a typed record or a reject."""
-    files = with_suffix(read_objects(spark, data_dir), ENTITY_SUFFIX)
-    routed = files.select("object_key", entity_of(F.col("object_key")).alias("entity"), "file_bytes")
-    return parse_lines(spread(split_lines(routed.where(F.col("entity").isNotNull()))))
+    return parse_lines(read_entity_lines(spark, data_dir))
 
 
 def discover_entity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,20 @@ def load_session_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.load_session_chunks(read_objects(spark, data_dir), fresh_folder(spark, "chunks"), Run())
 
 
+def session_chunk_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session chunk and outcome, the sessions and plays that a dataset build gets from it, to spot bad chunks."""
+    return session_yield(load_session_chunks(spark, data_dir), "object_key")
+
+
+def validate_ingested_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the entity archives and validate their tracks, users and playlists; one row per table and rule."""
+    root, run = fresh_folder(spark, "entities"), Run()
+    entities.ingest_entities(read_objects(spark, data_dir), root, run)
+    return report_table(spark, validate_entities(root, run))
+
+
 def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checksum and size of every raw file with the totals of its source, so that a dataset can be traced to its bytes."""
+    """Checksum and size of every raw file with its source's totals, so that a dataset can be traced to its bytes."""
     return raw_files.record_provenance(read_objects(spark, data_dir), fresh_folder(spark, "provenance"), Run())
 
 

@@ -16,7 +16,8 @@ WITH interactions AS (
     FROM plays
     UNION ALL SELECT user_id, track_id, 'add' FROM ({DECODE_PLAYLIST_TRACKS}) WHERE user_id IS NOT NULL
 )
-SELECT user_id, track_id, count(*) FILTER (kind = 'play') AS play_count, count(*) FILTER (kind = 'repeat') AS repeat_count,
+SELECT user_id, track_id,
+    count(*) FILTER (kind = 'play') AS play_count, count(*) FILTER (kind = 'repeat') AS repeat_count,
     count(*) FILTER (kind = 'skip') AS skip_count, count(*) FILTER (kind = 'add') AS playlist_adds,
     (play_count + 2 * repeat_count - skip_count + 1.5 * playlist_adds)::DOUBLE AS score
 FROM (FROM interactions QUALIFY count(*) OVER (PARTITION BY user_id) >= 5) GROUP BY user_id, track_id
@@ -36,14 +37,20 @@ FROM pairs QUALIFY neighbor_rank <= 20
 
 SESSION_KNN_RECOMMEND = f"""
 WITH {_TRAINING_SETS}, {LATEST_EVENTS},
-live AS (SELECT session_id AS live_id, list_distinct(prefix_track_ids) AS heard FROM latest SEMI JOIN rec_requests USING (session_id)),
+live AS (
+    SELECT session_id AS live_id, list_distinct(prefix_track_ids) AS heard
+    FROM latest SEMI JOIN rec_requests USING (session_id)
+),
 past AS (SELECT session_id, ts, list(track_id) AS tracks FROM held GROUP BY ALL),
 candidates AS (
     SELECT DISTINCT live_id, session_id
     FROM (SELECT live_id, unnest(heard) AS track_id FROM live)
-    JOIN (FROM held QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY ts DESC, session_id DESC) <= 100) USING (track_id)
+    JOIN (
+        FROM held QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY ts DESC, session_id DESC) <= 100
+    ) USING (track_id)
 ), nearest AS (
-    SELECT live_id, heard, tracks, len(list_intersect(heard, tracks)) / len(list_distinct(heard || tracks)) AS similarity
+    SELECT live_id, heard, tracks,
+        len(list_intersect(heard, tracks)) / len(list_distinct(heard || tracks)) AS similarity
     FROM candidates JOIN live USING (live_id) JOIN past USING (session_id)
     QUALIFY row_number() OVER (PARTITION BY live_id ORDER BY similarity DESC, ts DESC, session_id DESC) <= 50
 ), scores AS (

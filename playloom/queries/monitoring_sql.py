@@ -3,7 +3,9 @@
 from playloom.queries.common_sql import LATEST_EVENTS, LOG_DATE
 from playloom.queries.dataset_sql import dataset_steps
 
-PRODUCTION_METRICS = "prod_total_sessions, prod_unique_users, prod_avg_session_length, prod_avg_playratio, prod_skip_rate"
+PRODUCTION_METRICS = (
+    "prod_total_sessions, prod_unique_users, prod_avg_session_length, prod_avg_playratio, prod_skip_rate"
+)
 
 
 def _production(period: str, log: str = "feedback_log") -> str:
@@ -41,7 +43,8 @@ FROM {scored_periods("true", "(FROM feedback_log QUALIFY dense_rank() OVER (ORDE
 """
 
 BACKFILL_DRIFT_METRICS = f"""
-SELECT period AS log_date, metric, metric_value, drift_alert, CASE drift_alert WHEN 1 THEN 'DRIFT_DETECTED' END AS alert_tag
+SELECT period AS log_date, metric, metric_value, drift_alert,
+    CASE drift_alert WHEN 1 THEN 'DRIFT_DETECTED' END AS alert_tag
 FROM (FROM {scored_periods(LOG_DATE)})
 UNPIVOT (metric_value FOR metric IN ({PRODUCTION_METRICS}, session_length_drift, new_user_rate))
 """
@@ -92,7 +95,9 @@ TRACK_POPULARITY_DRIFT = f"""
 WITH {LATEST_EVENTS}, counted AS (
     SELECT track_id, coalesce(h.n, 0) AS history_plays, coalesce(l.n, 0) AS live_plays
     FROM (SELECT track_id, count(*) AS n FROM plays GROUP BY 1) AS h
-    FULL JOIN (SELECT track_id, count(*) AS n FROM (SELECT unnest(prefix_track_ids) AS track_id FROM latest) GROUP BY 1) AS l
+    FULL JOIN (
+        SELECT track_id, count(*) AS n FROM (SELECT unnest(prefix_track_ids) AS track_id FROM latest) GROUP BY 1
+    ) AS l
         USING (track_id)
     WHERE track_id IS NOT NULL
 )

@@ -42,7 +42,8 @@ FROM {scored_periods("to_timestamp(floor(epoch(ingested_at) / 3600) * 3600)")}
 
 STREAM_IDLE_SESSIONS = """
 WITH gaps AS (
-    SELECT *, epoch_us(ingested_at) - lag(epoch_us(ingested_at)) OVER (PARTITION BY session_id ORDER BY ingested_at) AS gap
+    SELECT *, epoch_us(ingested_at) AS micros,
+        micros - lag(micros) OVER (PARTITION BY session_id ORDER BY micros) AS gap
     FROM feedback_log
 ), visits AS (
     SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY session_id ORDER BY ingested_at) AS visit FROM gaps

@@ -29,11 +29,15 @@ class LoadLog:
     def _record(self, number: int) -> Location:
         return self.folder / "_loads" / f"{number:012d}.json"
 
+    def facts(self, number: int) -> dict[str, Any] | None:
+        """What a load recorded, or ``None`` if it didn't finish."""
+        return self._record(number).read_json()
+
     def next_number(self) -> int:
         """Records are numbered without gaps, so the first missing one is found by bisection, not by listing all."""
 
         def is_missing(number: int) -> bool:
-            return self._record(number).read_json() is None
+            return self.facts(number) is None
 
         end = 1
         while not is_missing(end - 1):
@@ -42,7 +46,7 @@ class LoadLog:
 
     def latest(self) -> dict[str, Any] | None:
         number = self.next_number()
-        return self._record(number - 1).read_json() if number else None
+        return self.facts(number - 1) if number else None
 
     def location(self, number: int) -> Location:
         return self.folder / f"load={number}"
@@ -56,8 +60,9 @@ class KeyedTable:
     """A table in which an upsert replaces all rows of the keys it brings.
 
     An upsert writes only its own rows, so its cost doesn't grow with the table. Readers take each key from the
-    newest load that has it. Once there are more than ``max_loads``, they are folded into one. Folders that no
-    longer appear in the newest record may still have readers, and are left to the storage's retention rules.
+    newest load that has it. Once there are more than ``max_loads`` they are folded together, leaving out the oldest
+    as long as it dwarfs the others. Folders that no longer appear in the newest record may still have readers, and
+    are left to the storage's retention rules.
     """
 
     folder: Location
@@ -75,22 +80,27 @@ class KeyedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` is a condition on the keys, applied while scanning."""
-        spark, live = self.folder.spark, self.live_loads()
-        if not live:
-            return small_table(spark, [], self.schema)
-        reader = spark.read.schema(f"{self.schema}, load bigint").option("basePath", self.folder.path)
-        rows = reader.parquet(*(self._log.location(number).path for number in live))
-        rows = rows if where is None else rows.where(where)
-        if len(live) > 1:
-            replaced = rows.where(F.col("load") > live[0]).groupBy(*self.keys).agg(F.max("load").alias("newest"))
-            rows = lookup(rows, replaced, self.keys, "left").where(F.col("load") == F.coalesce("newest", "load"))
-        return rows.select(StructType.fromDDL(self.schema).names)
+        return self._resolve(self.live_loads(), where)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of the given keys. Upserting the same rows again changes nothing."""
         live = self._load(rows, self.live_loads())
         if len(live) > self.max_loads:
-            self._load(self.read(), [])
+            base_rows, *later_rows = (self._log.facts(number)["rows"] for number in live)
+            kept = 1 if sum(later_rows) < base_rows / 4 and self.max_loads > 1 else 0
+            self._load(self._resolve(live[kept:]), live[:kept])
+
+    def _resolve(self, loads: list[int], where: Column | None = None) -> DataFrame:
+        spark = self.folder.spark
+        if not loads:
+            return small_table(spark, [], self.schema)
+        reader = spark.read.schema(f"{self.schema}, load bigint").option("basePath", self.folder.path)
+        rows = reader.parquet(*(self._log.location(number).path for number in loads))
+        rows = rows if where is None else rows.where(where)
+        if len(loads) > 1:
+            replaced = rows.where(F.col("load") > loads[0]).groupBy(*self.keys).agg(F.max("load").alias("newest"))
+            rows = lookup(rows, replaced, self.keys, "left").where(F.col("load") == F.coalesce("newest", "load"))
+        return rows.select(StructType.fromDDL(self.schema).names)
 
     def _load(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
         number = self._log.next_number()

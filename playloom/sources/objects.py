@@ -32,15 +32,24 @@ _BATCH_BYTES = 16 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def has_object_table(spark: SparkSession, data_dir: str) -> bool:
+    return table_location(spark, data_dir, "bucket_objects").exists()
+
+
+def key_below(folder: Location, uri: Column) -> Column:
+    """A file's ``object_key``: its path relative to the folder."""
+    return F.substr(uri, F.lit(len(folder.uri.rstrip("/")) + 2)).alias("object_key")
+
+
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``bucket_objects`` if the folder has one, and otherwise the folder's own non-empty files."""
-    if table_location(spark, data_dir, "bucket_objects").exists():
+    if has_object_table(spark, data_dir):
         objects = read_table(spark, data_dir, "bucket_objects")
         return objects.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
-    root = Location(spark, str(data_dir)).uri.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    folder = Location(spark, str(data_dir))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        key_below(folder, F.col("path")),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
         F.col("length").alias("size_bytes"),

@@ -6,6 +6,7 @@ which files it skipped as corrupt. So each chunk is decoded by itself and brough
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,14 +43,19 @@ def _declared(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     }
 
 
+def _decode(content: bytes) -> Iterator[dict]:
+    return map(_declared, pq.ParquetFile(pa.BufferReader(content)).iter_batches(_BATCH_ROWS, use_threads=False))
+
+
 def _read_chunk(source: Source, object_key: str) -> Iterator[dict]:
+    """The bytes are fetched first, so that a storage error fails the task instead of passing for a damaged file."""
     with open_source(source) as stream:
-        content = pa.BufferReader(stream.read())
+        content = stream.read()
     try:
-        batches = [_declared(batch) for batch in pq.ParquetFile(content).iter_batches(_BATCH_ROWS, use_threads=False)]
+        deque(_decode(content), maxlen=0)
     except (pa.ArrowException, OSError) as fault:
-        batches = [{"error": [f"unreadable chunk: {fault}"]}]
-    yield from batches
+        return iter([{"error": [f"unreadable chunk: {fault}"]}])
+    return _decode(content)
 
 
 def read_session_chunks(objects: DataFrame, prefix: str = CHUNK_PREFIX) -> DataFrame:

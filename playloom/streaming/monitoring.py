@@ -21,7 +21,8 @@ _USER_HOUR_SCHEMA = (
 )
 _HOUR_SCHEMA = (
     "hour_start timestamp, prod_total_sessions bigint, prod_unique_users bigint, prod_avg_session_length double, "
-    "prod_avg_playratio double, prod_skip_rate double, session_length_drift double, new_user_rate double, drift_alert int"
+    "prod_avg_playratio double, prod_skip_rate double, "
+    "session_length_drift double, new_user_rate double, drift_alert int"
 )
 
 

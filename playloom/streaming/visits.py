@@ -78,7 +78,8 @@ class IdleSessionsJob:
         return self._open_folder(batch_id).read(_VISIT_SCHEMA)
 
     def _advance(self, events: DataFrame, batch_id: int) -> None:
-        visits, end = checkpoint(extend_visits(self._open_after(batch_id - 1), events, self._idle)), F.unix_micros("visit_end")
+        visits = checkpoint(extend_visits(self._open_after(batch_id - 1), events, self._idle))
+        end = F.unix_micros("visit_end")
         now = visits.agg(F.max(end)).first()[0] or 0
         is_over = end < now - (self._idle + self._disorder) // _MICROSECOND
         writes = [

@@ -14,7 +14,8 @@ _TRACKS = [*range(1, 45), -5, 2**62]
 _USERS = [*range(24), -3, 2**61]
 _RATIOS = [None, NAN, -1.0, 0.25, 0.26, 0.5, 0.75, 1.0, 1.0, 1.0, 1.0, 1.4]
 _NUMBER_TEXTS = [None, "", "n/a", "nan", "inf", "1,204", "1d", "1e999", " 7 ", "-1", "0", "+.5", "2.", "1E-2"]
-_LIVE_SESSIONS = ["kiosk", "kiosk", "kiosk", "Kiosk", "kiosk ", "café", "café", "", "3", "17", *"abcdefghij"]
+_LIST_LENGTHS = [None, -1, 0, 3, 2**31 - 1]
+_LIVE_SESSIONS = ["kiosk", "kiosk", "kiosk", "Kiosk", "kiosk ", "caf\u00e9", "cafe\u0301", "", "3", "17", *"abcdefghij"]
 
 
 def _track(draw):
@@ -79,7 +80,8 @@ def _log(draw):
         tracks = [draw.choice([_track(draw)] * 8 + [None, 999]) for _ in range(draw.randrange(7))]
         ratios = [draw.choice(_RATIOS) for _ in range(draw.choice([len(tracks)] * 4 + [0, 8]))]
         who = draw.choice(_LIVE_SESSIONS), draw.choice([*_USERS, *range(900, 920)])
-        when = draw.choice(times), draw.choice([None, "live", "Live", "unknown", "history"]), at(30 * draw.randrange(120))
+        source = draw.choice([None, "live", "Live", "unknown", "history"])
+        when = draw.choice(times), source, at(30 * draw.randrange(120))
         rows.append((seq, f"file-{draw.randrange(13)}", *who, tracks, ratios, *when))
     return rows + draw.sample(rows, 20) + rows[:1] * 30
 
@@ -104,21 +106,26 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def features():
         values = [draw.choice([draw.random()] * 150 + [None, NAN, -0.1, 1.1, 0.0, 1.0]) for _ in range(8)]
-        return maybe(draw.randrange(90)), *draw.choice([values] * 6 + [[0.5] * 8] * 4 + [[0.0] * 8, [None] * 8, [NAN] * 8])
+        shapes = [values] * 6 + [[0.5] * 8] * 4 + [[0.0] * 8, [None] * 8, [NAN] * 8]
+        return maybe(draw.randrange(90)), *draw.choice(shapes)
 
     artifacts = {"pretrain/b/vocab.pkl": 5, "pretrain/a/vocab.pkl": 5, "Pretrain/c/vocab.pkl": 9, "pretrain/d/vocab": 9}
     return {
         "plays": _plays(draw),
-        "raw_sessions": rows(150, lambda: (draw.randrange(400), maybe(draw.randrange(-2, 90) * 10**6), _relations(draw))),
+        "raw_sessions": rows(
+            150, lambda: (draw.randrange(400), maybe(draw.randrange(-2, 90) * 10**6), _relations(draw))
+        ),
         "songs": rows(60, song),
         "audio_features": rows(140, features),
         "catalog_tracks": rows(40, lambda: (maybe(_track(draw)), None, name(), draw.choice(_NUMBER_TEXTS), 1)),
         "listeners": rows(29, lambda: (maybe(draw.choice(_USERS)), 1, name(), name(), 1, draw.choice(_NUMBER_TEXTS))),
-        "playlists": rows(40, lambda: (maybe(draw.randrange(30)), 1, name(), draw.choice(_NUMBER_TEXTS), _relations(draw))),
+        "playlists": rows(
+            40, lambda: (maybe(draw.randrange(30)), 1, name(), draw.choice(_NUMBER_TEXTS), _relations(draw))
+        ),
         "feedback_posts": [(seq, at(seq * 47.0001), _payload(draw)) for seq in range(300)],
         "feedback_log": _log(draw),
         "rec_requests": [
-            (n, draw.choice([*_LIVE_SESSIONS, "nobody"]), draw.choice([None, -1, 0, 3, 2**31 - 1]), at(30 * draw.randrange(120)))
+            (n, draw.choice([*_LIVE_SESSIONS, "nobody"]), draw.choice(_LIST_LENGTHS), at(30 * draw.randrange(120)))
             for n in range(60)
         ],
         "model_vocabs": [

@@ -28,7 +28,8 @@ def test_scaling(spark, values, when_constant, scaled):
 
 def test_bounds_come_from_dense_rows_only(spark):
     rows = [(1, "x", "1", "1", "1", "1"), (2, "x", "3", "2", None, None), (3, "x", "100", "junk", None, None)]
-    songs = small_table(spark, rows, "track_id bigint, title string, `Tempo.1` string, key string, mode string, mfcc string")
+    schema = "track_id bigint, title string, `Tempo.1` string, key string, mode string, mfcc string"
+    songs = small_table(spark, rows, schema)
     assert_rows(keyword_features(songs), [(1, 0.0, 0.0, 0.0, 0.0), (2, 1.0, 1.0, 0.0, 0.0)])
 
 

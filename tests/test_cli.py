@@ -27,7 +27,8 @@ def inbox(spark, folder, name, rows):
 def test_build_train_and_monitor(spark, run, tmp_path):
     log = inbox(spark, tmp_path, "feedback_log", [event(1, tracks=[1])])
     run("monitor", "--input", log, exits_with=EXIT_FAILED)
-    manifest = run("dataset", "--input", data_dir("sf0.001"), "--version", "v1", "--min-item-support", "2", "--until-stable")
+    choices = ["--version", "v1", "--min-item-support", "2", "--until-stable"]
+    manifest = run("dataset", "--input", data_dir("sf0.001"), *choices)
     assert (manifest["params"]["min_item_support"], manifest["params"]["max_passes"]) == (2, None)
     assert run("train", "next_track")["model"].endswith("models/v1/next_track")
     (metrics,) = run("monitor", "--input", log, "--version", "v1", exits_with=EXIT_ALERT)["metrics"]

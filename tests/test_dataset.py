@@ -16,7 +16,20 @@ from playloom.plans.history import history_table, merge_feedback, rebuild_with_f
 from playloom.queries import dataset
 from playloom.queries.dataset_sql import CHRONOLOGICAL_SPLIT, PARSED_SESSIONS
 from playloom.sources.tables import read_table, small_table
-from tests.helpers import assert_rows, at, data_dir, dicts, event, failing, file_times, run_sql, session, stored_rows, table, tuples
+from tests.helpers import (
+    assert_rows,
+    at,
+    data_dir,
+    dicts,
+    event,
+    failing,
+    file_times,
+    run_sql,
+    session,
+    stored_rows,
+    table,
+    tuples,
+)
 
 RUN = Run(at(0))
 LENIENT = DatasetParams(min_session_length=2, min_item_support=1, min_user_sessions=1)
@@ -63,7 +76,8 @@ def test_reject_reasons(spark, notation):
 
 
 def test_an_absent_ratio_is_a_full_play_and_a_null_one_is_unknown(spark):
-    objects = [track(0), track(1), track(2, playratio=None), {"type": "album", "id": 9}, track(3, playratio="0.25", playtime="7")]
+    album = {"type": "album", "id": 9}
+    objects = [track(0), track(1), track(2, playratio=None), album, track(3, playratio="0.25", playtime="7")]
     raw = table(spark, "raw_sessions", [(1, 5, repr({"subjects": OWNER, "objects": objects, "note": "it's \x07"}))])
     plays = session_plays(parse_sessions(raw)).drop("session_id", "user_id", "ts")
     assert_rows(plays, [(0, 1, 0.0, 1.0, False), (1, 2, 0.0, None, False), (2, 3, 7.0, 0.25, True)])
@@ -77,7 +91,9 @@ def test_parsed_sessions_against_sql(spark, odd_dir):
     assert parsed.where(F.col("accepted") != F.col("reject_reason").isNull()).isEmpty()
 
 
-@pytest.mark.parametrize(("seed", "max_passes", "inline_limit"), [(0, 0, 99), (1, 1, 99), (2, 2, 0), (3, 3, 4), (4, None, 99)])
+@pytest.mark.parametrize(
+    ("seed", "max_passes", "inline_limit"), [(0, 0, 99), (1, 1, 99), (2, 2, 0), (3, 3, 4), (4, None, 99)]
+)
 def test_the_filter_against_brute_force_when_users_share_sessions(spark, monkeypatch, seed, max_passes, inline_limit):
     monkeypatch.setattr("playloom.operators.support.INLINE_ID_LIMIT", inline_limit)
     draw, params = random.Random(seed), DatasetParams(max_session_length=8, min_item_support=3, max_passes=max_passes)

@@ -57,13 +57,16 @@ def test_times_are_utc_whatever_the_session_zone(check):
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500000, timezone.utc)
     check(utc_date, "timestamp", [(moment, date(2026, 3, 8)), (before_epoch, date(1969, 12, 31))])
     check(utc_hour, "timestamp", [(moment, NOON.replace(hour=2))])
-    check(utc_text, "timestamp", [(time, time.isoformat(timespec="microseconds")) for time in (moment, NOON, before_epoch)])
-    check(utc_month, "bigint", [(0, "1970-01"), (253402300799, "9999-12"), (253402300800, None), (-1, None), (2**62, None)])
+    texts = [(time, time.isoformat(timespec="microseconds")) for time in (moment, NOON, before_epoch)]
+    check(utc_text, "timestamp", texts)
+    out_of_range = [(seconds, None) for seconds in (253402300800, -1, 2**62)]
+    check(utc_month, "bigint", [(0, "1970-01"), (253402300799, "9999-12"), *out_of_range])
 
 
 def test_client_times(check):
     good = ["2026-03-08T12:00:00", "2026-03-08T12:00:00.0Z", "2026-03-08T11:30:00-00:30", "2026-03-09T11:00:00+23:00"]
-    bad = ["2026-02-30T00:00:00", "2026-03-08T12:00:60", "2026-03-08 12:00:00", "2026-03-08T12:00:00.1234567", "177", ""]
+    bad = ["2026-02-30T00:00:00", "2026-03-08T12:00:60", "2026-03-08 12:00:00", "2026-03-08T12:00:00.1234567"]
+    bad += ["177", ""]
     micros = int(NOON.timestamp()) * 10**6
     check(client_time_micros, "string", [(text, micros) for text in good] + [(text, None) for text in bad])
 

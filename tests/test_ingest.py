@@ -16,11 +16,23 @@ import pytest
 
 from playloom.config import Run
 from playloom.plans import entities, metadata, raw_files
+from playloom.plans.features import KEYWORD_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import StageFailed, run_stages
 from playloom.queries import catalog_sql, dataset_sql, ingest
 from playloom.sources.objects import read_objects
-from tests.helpers import assert_rows, at, data_dir, dicts, failing, file_times, run_sql, stored_rows, tuples, write_tables
+from tests.helpers import (
+    assert_rows,
+    at,
+    data_dir,
+    dicts,
+    failing,
+    file_times,
+    run_sql,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 RUN = Run(at(0))
 SHEET = b',a,a,b\r\n,x,x,y \r\n1,"q,""r""\ns",\\, \r\n\r\n2,,,\r\n,only\r\n'
@@ -67,7 +79,12 @@ def deliver(request, spark, tmp_path):
 
 
 def test_sheet_cells(spark, deliver):
-    faulty = {"open.csv": b',a\n,b\n1,"x\n', "long.csv": b",a\n,b\n1,2\n1,2,3\n", "bare.csv": b",a\n", "latin.csv": b",a\n,b\n1,\xe9"}
+    faulty = {
+        "open.csv": b',a\n,b\n1,"x\n',
+        "long.csv": b",a\n,b\n1,2\n1,2,3\n",
+        "bare.csv": b",a\n",
+        "latin.csv": b",a\n,b\n1,\xe9",
+    }
     cells = ingest.read_two_header_csv(spark, deliver({"good.csv": SHEET, "other.CSV": SHEET, **faulty}))
     first = [("1", "a_x", 'q,"r"\ns'), ("1", "a_x.1", "\\"), ("1", "b_y", " ")]
     keyless = [(None, "a_x", "only"), (None, "a_x.1", None), (None, "b_y", None)]
@@ -90,13 +107,15 @@ def test_members_stay_inside_the_folder_and_damaged_archives_leave_nothing(spark
 
 
 def test_metadata_ingest_reports_faults_survives_a_stop_and_skips_finished_archives(spark, root, deliver):
-    first = {"a.zip": zipped({"m/tracks.csv": SHEET, "m/genres.csv": b"id,title\n1,Jazz\n", "bad.csv": b""}), "cut.zip": b"PK"}
+    sheets = {"m/tracks.csv": SHEET, "m/genres.csv": b"id,title\n1,Jazz\n", "bad.csv": b""}
+    first = {"a.zip": zipped(sheets), "cut.zip": b"PK"}
     with failing("playloom.sources.keyed_table.LoadLog.record"):
         metadata.ingest_metadata(read_objects(spark, deliver(first)), root, RUN)
     assert metadata.read_records(root).count() == 0
     metadata.ingest_metadata(read_objects(spark, deliver(first)), root, RUN)
     finished = file_times(root)
-    metadata.ingest_metadata(read_objects(spark, deliver({**first, "b.zip": zipped({"t.csv": b",a\n,b\n1,\n"})})), root, RUN)
+    later = {**first, "b.zip": zipped({"t.csv": b",a\n,b\n1,\n"})}
+    metadata.ingest_metadata(read_objects(spark, deliver(later)), root, RUN)
 
     assert finished.items() <= file_times(root).items()
     assert_rows(
@@ -110,12 +129,22 @@ def test_metadata_ingest_reports_faults_survives_a_stop_and_skips_finished_archi
         ],
     )
     assert metadata.read_records(root).count() == 3
-    assert_rows(metadata.read_sheet(root, "a.zip", "m/genres.csv"), [{"row_key": "1", "title": "Jazz"}])
-    assert metadata.read_sheet(root, "b.zip", "t.csv").columns == ["row_key", "a_b"]
+    assert_rows(metadata.read_sheet(root, "m/genres.csv", "a.zip"), [{"row_key": "1", "title": "Jazz"}])
+    assert metadata.read_sheet(root, "t.csv", "b.zip").columns == ["row_key", "a_b"]
+
+
+def test_features_from_the_deliveries_of_an_ingested_sheet(spark, root, deliver):
+    sheets = {"a.zip": b",mfcc,mfcc,zcr\n,m,m,m\n1,0,5,x\n", "b.zip": b",tempo,mfcc\n,bpm,m\n2,90,4\n3,,n/a\n"}
+    folder = deliver({key: zipped({"features.csv": sheet}) for key, sheet in sheets.items()})
+    metadata.ingest_metadata(read_objects(spark, folder), root, RUN)
+    features = KEYWORD_FEATURES.read(root, KEYWORD_FEATURES.publish(songs_from_sheet(root, "features.csv"), root, RUN))
+    assert features.columns == ["track_id", "mfcc_m", "tempo_bpm", "mfcc_m.1"]
+    assert_rows(features, [(1, 0.0, 0.0, 0.0), (2, 1.0, 0.0, 0.0)])
 
 
 TRACK_LINES = (
-    b'track\t1\t-1\t{"id":9,"timestamp":"x","name":"[a]","Name":"b\xff","n":1,"gone":null,"tags":[1],"a.b":true}\t{bad\r\n'
+    b'track\t1\t-1\t{"id":9,"timestamp":"x","name":"[a]","Name":"b\xff",'
+    b'"n":1,"gone":null,"tags":[1],"a.b":true}\t{bad\r\n'
     b' \ttrack\t2\t5\t{"name":null,"n":0,"n":2.5,"tags":"none"}\t{"x": 1}\t\n'
     b' \t\r\ntrack\tx\t1\t{}\ntrack\t3\t1\t{} {}\ntrack\t3\t1\t[1]\ntrack\t3\t1'
 )
@@ -126,11 +155,13 @@ def test_entity_tables_get_a_typed_column_per_property(spark, root, deliver):
     objects = read_objects(spark, deliver({"a.tar.gz": tarred(members), "cut.tar.gz": tarred(members)[:-20]}))
     entities.ingest_entities(objects, root, RUN, rows_per_file=1)
 
-    first = {"id": 1, "Name": "b�", "a.b": True, "n": 1.0, "name_": "[a]", "relations": None, "tags": "[1]", "timestamp": None}
-    second = {"id": 2, "Name": None, "a.b": None, "n": 2.5, "name_": None, "relations": '{"x": 1}', "tags": "none", "timestamp": 5}
+    names = ["id", "Name", "a.b", "n", "name_", "relations", "tags", "timestamp"]
+    first = dict(zip(names, [1, "b�", True, 1.0, "[a]", None, "[1]", None]))
+    second = dict(zip(names, [2, None, None, 2.5, None, '{"x": 1}', "none", 5]))
     tracks = entities.read_entity(root, "tracks")
     assert_rows(tracks, [first, second])
-    assert max(pq.read_metadata(path).num_rows for path in Path(root.path).glob("processed/entities/tracks/table/*.parquet")) == 1
+    files = Path(root.path).glob("processed/entities/tracks/table/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) == 1
     sources = [("a.tar.gz", "Playlist_Tracks.idomaar", "tracks", 2, 4), ("a.tar.gz", "users.idomaar", "users", 0, 0)]
     assert_rows(entities.read_sources(root), sources)
     finished = file_times(root)
@@ -138,6 +169,34 @@ def test_entity_tables_get_a_typed_column_per_property(spark, root, deliver):
     assert file_times(root) == finished
 
 
+def test_unpacked_entity_files(spark, deliver):
+    key = "a+b %20/Tracks.idomaar"
+    parsed = ingest.parse_entity_lines(spark, deliver({key: TRACK_LINES, "albums.idomaar": TRACK_LINES}))
+    assert_rows(parsed.drop("reject_reason"), [(key, *line) for line in entity_lines(key, TRACK_LINES)])
+
+
+def test_ingested_entities_are_validated_by_the_catalog_rules(spark, deliver):
+    members = [
+        ("tracks.idomaar", b'track\t1\t-1\t{"name":"a","playcount":-1}\ntrack\t2\t-1\t{"playcount":"n/a"}'),
+        ("users.idomaar", b'user\t1\t1\t{"playcount":0}\nuser\t2\t1\t{"playcount":3}'),
+    ]
+    report = ingest.validate_ingested_entities(spark, deliver({"a.tar.gz": tarred(members)}))
+    broken = report.where("rule_rejected > 0").select("dataset", "rule_name", "rule_rejected", "accepted")
+    tracks = [("catalog_tracks", rule, 1, 0) for rule in ("name not null", "playcount >= 0")]
+    assert_rows(broken, [*tracks, ("listeners", "playcount > 0", 1, 1)])
+
+
+def test_the_yield_of_a_chunk_shows_why_its_sessions_are_lost(spark, deliver):
+    relations = json.dumps({"subjects": [{"type": "user", "id": 1}], "objects": [{"type": "track", "id": 5}] * 3})
+    chunks = {
+        "processed/chunks/sessions/a": parquet(id=[1, 2, 3], timestamp=[5, 6, 7], relations=[relations, relations, ""]),
+        "processed/chunks/sessions/b": parquet(id=[4], relations=[relations]),
+    }
+    a, b = chunks
+    expected = [(a, "accepted", 2, 6), (a, "unreadable relations", 1, 0), (b, "no timestamp", 1, 0)]
+    assert_rows(ingest.session_chunk_yield(spark, deliver(chunks)), expected)
+
+
 def test_an_entity_file_of_many_blocks_loses_no_line(spark, root, deliver):
     lines = b"".join(b'user\t%d\t1\t{"bio":"%s"}\n' % (n, "é".encode() * 200) for n in range(8000))
     entities.ingest_entities(read_objects(spark, deliver({"a.tar.gz": tarred([("users.idomaar", lines)])})), root, RUN)
@@ -168,10 +227,11 @@ def test_vocabulary_files(spark, deliver):
 
 
 def test_downloads_and_provenance(spark, deliver):
-    keys = ["raw/audio/a/chunk_00000.bin", "raw/audio/a/chunk_00003.bin", "raw/audio/b/chunk_00001.bin", "raw/audio/b/chunk_2.bin"]
+    keys = [f"raw/audio/{name}.bin" for name in ("a/chunk_00000", "a/chunk_00003", "b/chunk_00001", "b/chunk_2")]
     folder = deliver({**dict.fromkeys(keys, b"xy"), "Raw/other": b"z"})
     assert_rows(ingest.audio_download_manifest(spark, folder), [("a", 2, 4, 1, 2), ("b", 1, 2, 0, 1)])
-    assert_rows(ingest.file_provenance(spark, folder), [(key, "audio", 2, hashlib.sha256(b"xy").hexdigest(), 4, 8) for key in keys])
+    checksum = hashlib.sha256(b"xy").hexdigest()
+    assert_rows(ingest.file_provenance(spark, folder), [(key, "audio", 2, checksum, 4, 8) for key in keys])
 
 
 @pytest.fixture(scope="module")
@@ -214,7 +274,8 @@ def entity_lines(name, data):
         _, number, time, properties, relations = (line.split("\t") + [""] * 4)[:5]
         if re.fullmatch(r"[+-]?\d+ [+-]?\d+", f"{number} {time}") and isinstance(json_or(properties, None), dict):
             valid = json_or(relations, ...) is not ...
-            yield entity, True, int(number), None if time == "-1" else int(time), properties, relations if valid else None
+            ts = None if time == "-1" else int(time)
+            yield entity, True, int(number), ts, properties, relations if valid else None
         else:
             yield entity, False, None, None, None, None
 
@@ -240,7 +301,8 @@ def test_supplied_archives_against_plain_python(spark, supplied):
 
 
 def test_supplied_entity_files_against_plain_python(spark, supplied):
-    lines = [(key, *line) for key, data in supplied.items() if key.endswith(".idomaar") for line in entity_lines(key, data)]
+    files = {key: data for key, data in supplied.items() if key.endswith(".idomaar")}
+    lines = [(key, *line) for key, data in files.items() for line in entity_lines(key, data)]
     assert_rows(ingest.parse_entity_lines(spark, data_dir("sf0.1")).drop("reject_reason"), lines)
 
     totals, values = Counter(), defaultdict(list)
@@ -300,6 +362,8 @@ def test_all_stages_stop_at_a_failure_and_count_the_same_after_a_restart(root):
 
     counts = run_stages(folder, root, RUN)
     assert counts["ingest"] == failed["outputs"]["ingest"]
-    assert counts["validate"] == {row["dataset"]: row["accepted"] for row in run_sql(catalog_sql.VALIDATE_ALL_TABLES, folder)}
-    assert counts["dataset"]["train"] + counts["dataset"]["test"] == len(run_sql(dataset_sql.BUILD_SESSION_DATASET, folder))
+    report = run_sql(catalog_sql.VALIDATE_ALL_TABLES, folder)
+    assert counts["validate"] == {row["dataset"]: row["accepted"] for row in report}
+    sequences = run_sql(dataset_sql.BUILD_SESSION_DATASET, folder)
+    assert counts["dataset"]["train"] + counts["dataset"]["test"] == len(sequences)
     assert root.names() == ["datasets", "features", "processed", "raw", "runs", "validated"]

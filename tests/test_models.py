@@ -48,7 +48,8 @@ def sound(folder):
     rows = defaultdict(list)
     for row in stored_rows(folder, "audio_features"):
         values = [row[name] for name in AUDIO_FEATURES]
-        if row["track_id"] is not None and all(value is not None and 0 <= value <= 1 for value in values) and any(values):
+        in_range = all(value is not None and 0 <= value <= 1 for value in values)
+        if row["track_id"] is not None and in_range and any(values):
             rows[row["track_id"]].append(values)
     return {track: np.mean(values, axis=0) for track, values in rows.items()}
 
@@ -60,7 +61,9 @@ def ranked(frame, key, rank, item, value):
         groups[group].append(entry)
     for entries in groups.values():
         assert [entry[0] for entry in entries] == list(range(1, len({entry[1] for entry in entries}) + 1))
-    return {group: ([entry[1] for entry in entries], [entry[2] for entry in entries]) for group, entries in groups.items()}
+    return {
+        group: ([entry[1] for entry in entries], [entry[2] for entry in entries]) for group, entries in groups.items()
+    }
 
 
 def distances(origin, tracks, vectors):
@@ -82,8 +85,10 @@ def test_audio_neighbors_against_brute_force(spark, odd_dir, monkeypatch, tables
 
 def test_cold_start_against_brute_force(spark, odd_dir):
     vectors, known = sound(odd_dir), {play["user_id"] for play in stored_rows(odd_dir, "plays")}
-    latest = {row["session_id"]: row for row in sorted(stored_rows(odd_dir, "feedback_log"), key=lambda row: row["arrival_seq"])}
-    heard = {key: vectors.keys() & row["prefix_track_ids"] for key, row in latest.items() if row["user_id"] not in known}
+    log = sorted(stored_rows(odd_dir, "feedback_log"), key=lambda row: row["arrival_seq"])
+    latest = {row["session_id"]: row for row in log}
+    newcomers = {key: row for key, row in latest.items() if row["user_id"] not in known}
+    heard = {key: vectors.keys() & row["prefix_track_ids"] for key, row in newcomers.items()}
     found = ranked(models.audio_cold_start_recommend(spark, odd_dir), "session_id", "rec_rank", "track_id", "distance")
     assert found and found.keys() == {key for key, tracks in heard.items() if tracks}
     for key, (tracks, reported) in found.items():
@@ -93,11 +98,14 @@ def test_cold_start_against_brute_force(spark, odd_dir):
         assert reported == pytest.approx(np.sort(distances(taste, vectors.keys() - heard[key], vectors))[:20])
 
 
-def test_negatives_are_untouched_training_tracks_whatever_the_row_order(spark, root, odd_dir, odd_history, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_negatives_are_untouched_training_tracks_whatever_the_row_order(spark, root, odd_dir, odd_history):
     plays = listening_history(spark, odd_dir)
     rows = tuples(training.publish_triplets(odd_history.sessions, plays, root, "v1", RUN))
-    touched = {(play["user_id"], play["track_id"]) for play in stored_rows(odd_dir, "plays")} | {row[1:3] for row in rows}
-    assert [row[:3] for row in rows] == sorted((*key, track) for key, tracks in odd_history.heard.items() for track in tracks)
+    touched = {(play["user_id"], play["track_id"]) for play in stored_rows(odd_dir, "plays")}
+    touched |= {row[1:3] for row in rows}
+    positives = sorted((*key, track) for key, tracks in odd_history.heard.items() for track in tracks)
+    assert [row[:3] for row in rows] == positives
     for _, user, _, negative in rows:
         candidates = {track for track in odd_history.by_popularity if (user, track) not in touched}
         assert negative in (candidates or {None})
@@ -119,7 +127,9 @@ def test_negatives_are_drawn_evenly_even_from_very_few_candidates(spark):
     assert all(track % 2 == 0 for track in drawn[3]) and len(drawn[3]) > 420
 
 
-@pytest.mark.parametrize("params", [factors.FactorParams(), factors.FactorParams(max_partners=100)], ids=["whole", "sharded"])
+@pytest.mark.parametrize(
+    "params", [factors.FactorParams(), factors.FactorParams(max_partners=100)], ids=["whole", "sharded"]
+)
 def test_factors_beat_popularity_on_later_sessions(root, history, params):
     model = training.publish_factors(history.sessions, root, "v1", RUN, params)
     found = ranked(factors.recommend(model), "user_id", "rec_rank", "track_id", "score")
@@ -130,7 +140,8 @@ def test_factors_beat_popularity_on_later_sessions(root, history, params):
         own, later = history.heard["train", user], history.heard["test_recent", user]
         assert len(tracks) == 20 and own.isdisjoint(tracks) and scores == sorted(scores, reverse=True)
         hits += len(later.intersection(tracks))
-        popular_hits += len(later.intersection(islice((track for track in history.by_popularity if track not in own), 20)))
+        popular = islice((track for track in history.by_popularity if track not in own), 20)
+        popular_hits += len(later.intersection(popular))
     assert hits > 2 * popular_hits
 
 
@@ -144,7 +155,8 @@ def test_cold_tracks_borrow_from_their_nearest_trained_tracks(spark, odd_dir, od
             nearest = np.sort(distances(vectors[track], trained & vectors.keys(), vectors))[:10]
             assert trained >= set(row["donor_ids"]) and len(set(row["donor_ids"])) == 10
             assert distances(vectors[track], row["donor_ids"], vectors) == pytest.approx(nearest)
-            assert row["factors"] == pytest.approx(np.mean([rows[donor]["factors"] for donor in row["donor_ids"]], axis=0))
+            lent = [rows[donor]["factors"] for donor in row["donor_ids"]]
+            assert row["factors"] == pytest.approx(np.mean(lent, axis=0))
 
 
 def test_cold_tracks_without_donors_have_no_factors(spark, odd_history):
@@ -155,7 +167,8 @@ def test_cold_tracks_without_donors_have_no_factors(spark, odd_history):
 
 def test_next_track_beats_popularity_and_records_its_accuracy(root, history):
     rows = dicts(training.publish_next_track(history.sessions, root, "v1", RUN))
-    assert {row["session_id"]: row["target_id"] for row in rows} == {row["session_id"]: row["tracks"][-1] for row in history.test_rows}
+    targets = {row["session_id"]: row["tracks"][-1] for row in history.test_rows}
+    assert {row["session_id"]: row["target_id"] for row in rows} == targets
     for row in rows:
         predicted = row["predicted_ids"]
         assert len(set(history.by_popularity).intersection(predicted)) == len(predicted) == 20
@@ -167,8 +180,10 @@ def test_next_track_beats_popularity_and_records_its_accuracy(root, history):
 
 
 def test_a_prediction_never_sees_its_target(spark):
-    plays = session("t1", 1, [1, 2, 3]) + session("t2", 1, [4, 5, 4]) + session("a", 1, [1, 2, 4], 9) + session("b", 1, [1, 2, 99], 9)
-    sessions = split_sessions(table(spark, "plays", plays), DatasetParams(1, 9, 1, 1, test_fraction=0.5, holdout_fraction=0))
+    plays = session("t1", 1, [1, 2, 3]) + session("t2", 1, [4, 5, 4])
+    plays += session("a", 1, [1, 2, 4], ts=9) + session("b", 1, [1, 2, 99], ts=9)
+    later_half = DatasetParams(min_item_support=1, min_user_sessions=1, test_fraction=0.5, holdout_fraction=0)
+    sessions = split_sessions(table(spark, "plays", plays), later_half)
     predictions = next_track.predict_last_track(next_track.fit(sessions), sessions)
     assert_rows(predictions.select("predicted_ids", "hit_rank"), [([3, 2, 4, 1, 5], 3), ([3, 2, 4, 1, 5], None)])
 

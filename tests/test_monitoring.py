@@ -23,7 +23,8 @@ def folder(request, odd_dir):
 
 
 def test_an_alert_needs_a_score_beyond_its_limit(spark):
-    metrics = small_table(spark, [(13.0, 150), (14.0, 150), (13.0, 151)], "prod_avg_session_length double, prod_unique_users bigint")
+    schema = "prod_avg_session_length double, prod_unique_users bigint"
+    metrics = small_table(spark, [(13.0, 150), (14.0, 150), (13.0, 151)], schema)
     scored = score_drift(metrics, Baseline(10.0, 100)).select("session_length_drift", "new_user_rate", "drift_alert")
     assert_rows(scored, [(0.3, 0.5, 0), (0.4, 0.5, 1), (0.3, 0.51, 1)])
 
@@ -47,8 +48,11 @@ def test_checks_are_recorded_tagged_and_signalled(spark, root):
         for minute, events in enumerate([[], [event(1, tracks=[1, 2])], [event(2, tracks=[])]])
     ]
     assert outcomes == [False, False, True]
-    runs = check_history(root).read().groupBy("run_id", "measured_at", "dataset_version", "drift_alert", "alert_tag").count()
-    assert_rows(runs, [("20260301-000100", at(1), "v1", 0, None, 9), ("20260301-000200", at(2), "v1", 1, "DRIFT_DETECTED", 7)])
+    history = check_history(root).read()
+    runs = history.groupBy("run_id", "measured_at", "dataset_version", "drift_alert", "alert_tag").count()
+    assert_rows(
+        runs, [("20260301-000100", at(1), "v1", 0, None, 9), ("20260301-000200", at(2), "v1", 1, "DRIFT_DETECTED", 7)]
+    )
 
 
 def test_backfilling_a_day_again_replaces_all_its_rows(spark, root):
@@ -75,7 +79,8 @@ def test_reach_is_within_five_percent(spark, folder):
 
 def test_reach_carries_on_through_a_day_without_tracks(spark):
     log = table(spark, "feedback_log", [event(1, ""), event(2, "a", [5, None], minute=1440), event(3, "", minute=2880)])
-    reach = sketches.production_reach(log).select(F.dayofmonth("log_date"), "day_tracks", "total_tracks", "total_sessions")
+    day = F.dayofmonth("log_date")
+    reach = sketches.production_reach(log).select(day, "day_tracks", "total_tracks", "total_sessions")
     assert_rows(reach, [(1, 0, 0, 1), (2, 1, 1, 2), (3, 0, 1, 2)])
 
 
@@ -84,7 +89,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     values = {
         "session_length": Counter(play["session_id"] for play in plays).values(),
         "track_plays": Counter(play["track_id"] for play in plays).values(),
-        "user_sessions": Counter(user for user, _ in {(play["user_id"], play["session_id"]) for play in plays}).values(),
+        "user_sessions": Counter(user for user, _ in {(row["user_id"], row["session_id"]) for row in plays}).values(),
         "playratio": [ratio for play in plays if (ratio := play["playratio"]) is not None and ratio == ratio],
     }
     estimates = defaultdict(list)

@@ -7,6 +7,8 @@ import pytest
 from playloom.sources.location import Location
 from tests.helpers import QUERIES, QUERY_SQL, assert_rows, data_dir, plan_of, run_sql
 
+REPORT_ROWS = {"resume_ingest_run": 7, "run_all_stages": 17, "validate_ingested_entities": 8}
+
 UNSCALABLE = {
     "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
     "row-at-a-time Python": r"BatchEvalPython",
@@ -55,12 +57,18 @@ def test_empty_tables(spark, name, empty_dir):
     if name in QUERY_SQL:
         assert_rows(result, run_sql(QUERY_SQL[name], empty_dir))
     else:
-        assert result.count() == {"resume_ingest_run": 7, "run_all_stages": 17}.get(name, 0)
+        assert result.count() == REPORT_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["rebuild_dataset_with_feedback", "track_support", "encode_prefixes", "replay_model_inputs", "session_knn_recommend"],
+    [
+        "rebuild_dataset_with_feedback",
+        "track_support",
+        "encode_prefixes",
+        "replay_model_inputs",
+        "session_knn_recommend",
+    ],
 )
 def test_the_paths_for_large_tables_give_the_same_result(spark, name, odd_dir, as_if_huge):
     assert_rows(QUERIES[name](spark, odd_dir), run_sql(QUERY_SQL[name], odd_dir))

@@ -30,7 +30,8 @@ def test_the_search_is_exact_with_copies_and_exclusions(spark, kind, tiny_cells)
     matches = best_matches(vectors(spark, queries), vectors(spark, points), 5, kind, exclusions).checkpoint()
 
     costs = ((queries[:, None] - points) ** 2).sum(axis=2) if kind is BoxCells else -queries @ points.T
-    expected = [(q, rank + 1, float(cost)) for q in range(90) for rank, cost in enumerate(np.sort(costs[q, ~barred[q]])[:5])]
+    lowest = [np.sort(costs[query, ~barred[query]])[:5].tolist() for query in range(90)]
+    expected = [(query, rank, cost) for query in range(90) for rank, cost in enumerate(lowest[query], start=1)]
     assert_rows(matches.select("query_id", "rank", "cost"), expected)
     pairs = {(row["query_id"], row["point_id"]): row["cost"] for row in dicts(matches)}
     assert len(pairs) == len(expected)

@@ -19,7 +19,8 @@ def test_normalized_posts_against_sql(spark, odd_dir, tables):
     posts = feedback.normalize_feedback(spark, folder)
     expected = run_sql(f"WITH {ACCEPTED_EVENTS} SELECT * EXCLUDE (ingested_at) FROM events", folder)
     assert_rows(posts.where("accepted AND reject_reason IS NULL").drop("accepted", "reject_reason"), expected)
-    others = {row["arrival_seq"] for row in stored_rows(folder, "feedback_posts")} - {row["arrival_seq"] for row in expected}
+    every_post = {row["arrival_seq"] for row in stored_rows(folder, "feedback_posts")}
+    others = every_post - {row["arrival_seq"] for row in expected}
     rejected = posts.where(F.col("reject_reason").isNotNull()).drop("reject_reason")
     assert_rows(rejected, [(seq, False, *[None] * 7) for seq in others])
 
@@ -56,3 +57,18 @@ def test_a_keyed_table_folds_its_loads_and_ignores_a_torn_record(spark, root):
     assert_rows(stored.read(), [("a", 1), ("a", 1), ("b", 5), ("c", 4)])
     stored.upsert(small_table(spark, [("a", 6)], schema))
     assert_rows(stored.read(where=F.col("key") < "c"), [("a", 6), ("b", 5)])
+
+
+def test_small_upserts_never_rewrite_a_large_first_load(spark, root):
+    stored = KeyedTable(root, "id bigint, value bigint", ["id"], max_loads=2)
+    for value, keys in enumerate([100, 3, 2, 1]):
+        stored.upsert(spark.range(keys).withColumn("value", F.lit(value)))
+    assert stored.live_loads()[0] == 0 and len(stored.live_loads()) == 2
+    assert_rows(stored.read(), [(key, max(3 - key, 0)) for key in range(100)])
+
+
+def test_a_folder_with_foreign_files_is_never_replaced(spark, root):
+    (root / "notes.json").write_json({"mine": True})
+    with pytest.raises(FileExistsError):
+        root.write(spark.range(1))
+    assert root.names() == ["notes.json"]

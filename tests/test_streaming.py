@@ -78,7 +78,7 @@ def test_the_log_holds_every_accepted_post_once(spark, odd_dir):
     assert_rows(log.select("batch_id").distinct(), zip(range(3)))
 
 
-def test_log_files_are_bounded_and_the_monitor_reads_the_newest(spark, root):
+def test_log_files_are_bounded_and_feed_the_monitor_and_the_totals(spark, root):
     job = FeedbackLogJob(root, events_per_file=2)
     for first, length in ((0, 1), (100, 4)):
         payload = json.dumps({"session_id": "s", "user_id": 1, "prefix_track_ids": [7] * length})
@@ -88,6 +88,9 @@ def test_log_files_are_bounded_and_the_monitor_reads_the_newest(spark, root):
     assert (sum(sizes), max(sizes)) == (50, 2)
     check = check_drift(job.log.folder, root, "v1", Run(at(0)), Baseline(4.0, 1))
     assert_rows(check.metrics.select("prod_avg_session_length", "drift_alert"), [(4.0, 0)])
+    totals = FeedbackStatsJob(root)
+    totals.start(runtime.watch(job.log.folder, SCHEMAS["feedback_log"])).awaitTermination()
+    assert_rows(totals.result(), [(len(sizes), 50, 125, at(24))])
 
 
 def test_a_new_vocabulary_is_served_without_a_restart(spark, root):
