@@ -36,7 +36,7 @@ _MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 32
 _MIN_SAMPLE = 2_048
 _COST_MATRIX_SIZE = 1 << 20
-_ROUTING_ROWS = 1_024
+_MAX_BLOCK_PROBES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -131,9 +131,10 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
 
 def _further_probes(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One probe per part that a query hasn't met yet and that could hold a point below its limit."""
+    block_rows = max(1, _MAX_BLOCK_PROBES // int(layout.parts.sum()))
     for batch in batches:
-        for start in range(0, len(batch), _ROUTING_ROWS):
-            block = batch.slice(start, _ROUTING_ROWS)
+        for start in range(0, len(batch), block_rows):
+            block = batch.slice(start, block_rows)
             rows, cells = layout.cells.within(to_matrix(block["vector"]), block["limit"].to_numpy())
             repeats = layout.parts[cells]
             rows, cells, parts = np.repeat(rows, repeats), np.repeat(cells, repeats), count_up(repeats)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass
@@ -23,6 +24,8 @@ from playloom.sources.location import Location, plain_name
 from playloom.sources.manifest import Manifest
 from playloom.sources.vocab_json import read_vocabulary, write_vocabulary
 
+logger = logging.getLogger(__name__)
+
 _SEQUENCES = "session_id string, user_idx bigint, item_idxs array<bigint>, playratios array<double>, split string"
 _PARQUET_TABLES = {
     "train": _SEQUENCES,
@@ -59,11 +62,14 @@ class DatasetVersion:
 
     @classmethod
     def newest(cls, root: Location) -> DatasetVersion:
-        """The finished version with the greatest name."""
-        for version in reversed((root / "datasets").names()):
+        """The finished version that was built last."""
+        finished = []
+        for version in (root / "datasets").names():
             with suppress(FileNotFoundError):
-                return cls.open(root, version)
-        raise FileNotFoundError(f"{root} has no finished dataset version")
+                finished.append(cls.open(root, version))
+        if not finished:
+            raise FileNotFoundError(f"{root} has no finished dataset version")
+        return max(finished, key=lambda dataset: (dataset.manifest["created_at"], dataset.version))
 
     @property
     def version(self) -> str:
@@ -131,12 +137,15 @@ def publish_dataset(
         "sessions": lambda: (folder / "sessions").write(sessions.drop("plays")),
     }
     *counts, baseline = in_parallel(spark, [*writers.values(), lambda: training_baseline(sessions)])
+    stats = {TABLE_COUNTS[name]: count for name, count in zip(writers, counts)}
+    if not stats["train_sequences"]:
+        logger.warning("dataset %s has no training sequences", version)
     manifest.write(
         {
             "version_id": version,
             **run.stamp(),
             "params": asdict(params),
-            "stats": {TABLE_COUNTS[name]: count for name, count in zip(writers, counts)},
+            "stats": stats,
             "baseline": asdict(baseline),
             "files": {name: (folder / name).path for name in writers},
             **(notes or {}),

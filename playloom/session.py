@@ -39,12 +39,14 @@ def checkpoint_folder(spark: SparkSession) -> Location:
 
     Only a local session may do without the setting: there a temporary folder is shared by all tasks.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured and not (in_use and in_use.startswith(Location(spark, configured).uri)):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="playloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playloom-"))
     return Location(spark, context.getCheckpointDir())
 
 

@@ -157,12 +157,13 @@ def test_the_manifest_counts_what_was_written(spark, root, odd_dir):
 
 
 def test_publishing_again_replaces_one_version_and_leaves_no_stale_rows(root, plays):
-    other = publish_dataset(plays, root, RUN, LENIENT, "other")
+    other = publish_dataset(plays, root, Run(at(1)), LENIENT, "other")
     untouched = file_times(other.folder)
     assert publish_dataset(plays, root, RUN, LENIENT).table("item2idx").count() == 22
     again = publish_dataset(plays, root, RUN, replace(LENIENT, min_item_support=2))
     assert_rows(again.table("item2idx"), [(1, 1), (2, 2)])
     assert file_times(other.folder) == untouched
+    assert DatasetVersion.newest(root).version == "other"
 
 
 def test_a_version_is_refused_while_its_replacement_is_unfinished(root, plays):
