@@ -6,9 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import bind
-from playloom.functions.numbers import to_integer
-
-TEXT_MAP = "map<string,string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EITHER_NOTATION = {
@@ -28,7 +25,7 @@ def _reached_end_mark(parsed: Column) -> Column:
     return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.lit(False))
 
 
-def parse_object(text: Column, schema: str = TEXT_MAP, options: dict[str, str] = _STRICT) -> Column:
+def parse_object(text: Column, schema: str = "map<string,string>", options: dict[str, str] = _STRICT) -> Column:
     """The text as a map or struct if it is exactly one JSON object, else null."""
     return bind(
         _parse_with_end_mark(text, schema, options),
@@ -51,23 +48,12 @@ def is_json_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def decode_relations(text: Column) -> Column:
-    """Relations, written as JSON or as a Python literal, as a struct of ``subjects`` and ``objects``.
+def decode_relations(text: Column, entry_type: str) -> Column:
+    """Relations, written as JSON or as a Python literal, as a struct of the lists ``subjects`` and ``objects``.
 
-    Records are maps, which keep an absent field apart from a null one. A list is null if it is missing or holds
-    anything but records and nulls. Python's constants are also respelled inside quoted text, so use the result
-    for types, ids and numbers, not for labels.
+    A list is null if it is missing or has an entry that is neither null nor of the ``entry_type``. Python's
+    constants are also respelled inside quoted text, so use the result for types, ids and numbers, not for labels.
     """
     for python_word, json_word in _PYTHON_CONSTANTS.items():
         text = F.replace(text, F.lit(python_word), F.lit(json_word))
-    return parse_object(text, f"struct<subjects:array<{TEXT_MAP}>,objects:array<{TEXT_MAP}>>", _EITHER_NOTATION)
-
-
-def of_type(records: Column, wanted: str) -> Column:
-    """The relation records of one type, in list order."""
-    return F.filter(records, lambda entry: entry["type"] == wanted)
-
-
-def owner_id(relations: Column) -> Column:
-    """The id of the first subject of type ``user``; null if there is none or that id is no integer."""
-    return to_integer(F.get(of_type(relations["subjects"], "user"), 0)["id"])
+    return parse_object(text, f"struct<subjects:array<{entry_type}>,objects:array<{entry_type}>>", _EITHER_NOTATION)

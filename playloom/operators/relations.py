@@ -7,22 +7,46 @@ from pyspark.sql import functions as F
 
 from playloom.config import SKIP_RATIO
 from playloom.functions.columns import first_failure, record
-from playloom.functions.json_text import decode_relations, of_type, owner_id
+from playloom.functions.json_text import decode_relations, parse_object
 from playloom.functions.numbers import to_integer, to_number
 from playloom.functions.ratios import is_skip
 from playloom.operators.staging import computed_once
 
 MIN_TRACKS = 2
 
+# Values are read as text, because any of them may be quoted or junk.
+_LINK = "struct<type:string,id:string>"
+_PLAY = "struct<type:string,id:string,playtime:string,playratio:string>"
 
-def _play(entry: Column) -> Column:
-    """A track record as numbers. A null ``track_id`` or ``playtime`` means that the value was unreadable."""
-    playtime = F.coalesce(entry["playtime"], F.lit(""))
-    return record(
-        track_id=to_integer(entry["id"]),
-        playtime=F.when(playtime == "", 0.0).otherwise(to_number(playtime)),
-        playratio=F.when(F.map_contains_key(entry, "playratio"), to_number(entry["playratio"])).otherwise(1.0),
-    )
+
+def _of_type(entries: Column, wanted: str) -> Column:
+    return F.filter(entries, lambda entry: entry["type"] == wanted)
+
+
+def _owner_id(subjects: Column) -> Column:
+    """The id of the first subject of type ``user``; null if there is none or that id is no integer."""
+    return to_integer(F.get(_of_type(subjects, "user"), 0)["id"])
+
+
+def _plays(objects: Column, text: Column) -> Column:
+    """The objects that are tracks with an id, as numbers. A null ``track_id`` or ``playtime`` was unreadable.
+
+    An absent ratio means a full play and a null one an unknown share, but as text both read as null. The few
+    sessions that have either are decoded once more, more slowly, to tell them apart.
+    """
+
+    def play(entry: Column, typed_ratio: Column) -> Column:
+        ratio_is_absent = entry["playratio"].isNull() & typed_ratio.isNull()
+        numbers = record(
+            track_id=to_integer(entry["id"]),
+            playtime=F.when(entry["playtime"] != "", to_number(entry["playtime"])).otherwise(0.0),
+            playratio=F.when(ratio_is_absent, 1.0).otherwise(to_number(entry["playratio"])),
+        )
+        return F.when((entry["type"] == "track") & ~entry["id"].isin("", "0"), numbers)
+
+    in_doubt = F.exists(objects, lambda entry: entry["playratio"].isNull())
+    typed_ratios = decode_relations(text, "struct<playratio:variant>")["objects"]["playratio"]
+    return F.array_compact(F.zip_with(objects, F.when(in_doubt, typed_ratios).otherwise(F.array()), play))
 
 
 def _is_not_record_list(entries: Column) -> Column:
@@ -35,16 +59,15 @@ def parse_sessions(raw: DataFrame, *carried: str) -> DataFrame:
     Track records without an id are passed over. One unreadable id or playtime rejects the whole session.
     The ``carried`` columns of the input are passed on.
     """
-    relations, tracks = F.col("relations"), F.col("tracks")
-    identified = F.filter(of_type(relations["objects"], "track"), lambda entry: ~entry["id"].isin("", "0"))
-    decoded = raw.withColumn("relations", decode_relations(relations)).select(
+    subjects, objects, tracks = F.col("lists.subjects"), F.col("lists.objects"), F.col("tracks")
+    decoded = raw.withColumn("lists", decode_relations(F.col("relations"), _PLAY)).select(
         *carried,
         F.col("id").cast("string").alias("session_id"),
         "ts",
         computed_once(
-            unreadable=_is_not_record_list(relations["subjects"]) | _is_not_record_list(relations["objects"]),
-            user_id=owner_id(relations),
-            tracks=F.transform(identified, _play),
+            unreadable=_is_not_record_list(subjects) | _is_not_record_list(objects),
+            user_id=_owner_id(subjects),
+            tracks=_plays(objects, F.col("relations")),
         ),
     )
     reason = first_failure(
@@ -80,13 +103,19 @@ def session_yield(raw: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _links(name: str) -> Column:
+    """One of a playlist's decoded ``lists``. If it has entries that are no records, it is read entry by entry."""
+    entries = decode_relations(F.col("relations"), "string")[name]
+    return F.coalesce(F.col("lists")[name], F.transform(entries, lambda entry: parse_object(entry, _LINK)))
+
+
 def playlist_tracks(playlists: DataFrame) -> DataFrame:
     """One row per listed track with a usable id, in list order, with the playlist's owner."""
-    relations = F.col("relations")
-    ids = F.transform(of_type(relations["objects"], "track"), lambda entry: to_integer(entry["id"]))
+    ids = F.transform(_of_type(_links("objects"), "track"), lambda entry: to_integer(entry["id"]))
+    usable = F.filter(ids, lambda track: track != 0)
     return (
-        playlists.withColumn("relations", decode_relations(relations))
-        .select("id", computed_once(user_id=owner_id(relations), tracks=F.filter(ids, lambda track: track != 0)))
+        playlists.withColumn("lists", decode_relations(F.col("relations"), _LINK))
+        .select("id", computed_once(user_id=_owner_id(_links("subjects")), tracks=usable))
         .select("id", "user_id", F.posexplode("tracks").alias("pos", "track_id"))
         .select(F.col("id").alias("playlist_id"), "user_id", F.col("pos").cast("bigint"), "track_id")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams, Run
 from playloom.operators import splits
-from playloom.operators.relations import parse_sessions, session_plays
+from playloom.operators.relations import parse_sessions, playlist_tracks, session_plays
 from playloom.operators.support import flatten, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, DatasetVersion, build_dataset, publish_dataset
 from playloom.plans.history import history_table, merge_feedback, rebuild_with_feedback
@@ -68,6 +68,9 @@ def test_reject_reasons(spark, notation):
         ("unreadable track id", 1, OWNER, [track(1), track(2), track(2.5)]),
         ("unreadable playtime", 1, OWNER, [track(1), track(2, playtime="3:20")]),
         ("unreadable relations", 1, OWNER, [track(1), track(2), None]),
+        ("unreadable relations", 1, OWNER, [track(1), [track(3)], track(2)]),
+        ("unreadable relations", 1, OWNER, [track(1), "", track(2)]),
+        ("unreadable relations", 1, OWNER[0], [track(1), track(2)]),
         ("unreadable relations", 1, [*OWNER, 5], [track(1), track(2)]),
     ]
     raw = [(n, ts, notation({"subjects": who, "objects": what})) for n, (_, ts, who, what) in enumerate(cases)]
@@ -83,6 +86,20 @@ def test_an_absent_ratio_is_a_full_play_and_a_null_one_is_unknown(spark):
     assert_rows(plays, [(0, 1, 0.0, 1.0, False), (1, 2, 0.0, None, False), (2, 3, 7.0, 0.25, True)])
 
 
+def test_of_a_repeated_field_the_last_one_counts(spark):
+    text = json.dumps({"subjects": OWNER, "objects": [track(1), track(2)]}).replace('"id": 2', '"id": 2, "id": 3')
+    plays = session_plays(parse_sessions(table(spark, "raw_sessions", [(1, 5, text)])))
+    assert_rows(plays.select("track_id"), [(1,), (3,)])
+
+
+@pytest.mark.parametrize("notation", [json.dumps, repr])
+def test_a_playlist_passes_over_entries_that_are_no_usable_tracks(spark, notation):
+    objects = [track(7), 5, None, "x", [track(8)], track(1.0), track("00"), track(None), track("7")]
+    playlists = [(1, 0, "", "1", notation({"subjects": ["x", *OWNER], "objects": objects}))]
+    playlists += [(2, 0, "", "1", notation({"objects": [track(9)]}))]
+    assert_rows(playlist_tracks(table(spark, "playlists", playlists)), [(1, 0, 0, 7), (1, 0, 1, 7), (2, None, 0, 9)])
+
+
 def test_parsed_sessions_against_sql(spark, odd_dir):
     parsed = dataset.parse_sessions(spark, odd_dir)
     facts = ", ".join(f"CASE WHEN accepted THEN {fact} END" for fact in ("user_id", "ts", "len(tracks)"))
