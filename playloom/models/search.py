@@ -35,6 +35,7 @@ LANE_QUERIES = 16_384
 _MAX_CELLS = 16_384
 _SAMPLE_PER_CELL = 32
 _MIN_SAMPLE = 2_048
+_MIN_LANE_QUERIES = 1_024
 _COST_MATRIX_SIZE = 1 << 20
 _MAX_BLOCK_PROBES = 1 << 19
 
@@ -73,24 +74,28 @@ def _place(points: DataFrame, kind: type[Cells]) -> tuple[DataFrame, _Layout] |
 
 def _best(costs: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's at most ``k`` lowest costs below its limit."""
-    chosen = costs < limits[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > k)
-    if len(crowded):
-        chosen[crowded] = False
-        chosen[crowded[:, None], np.argpartition(costs[crowded], k, axis=1)[:, :k]] = True
-    return np.divmod(np.flatnonzero(chosen), costs.shape[1])
+    width = costs.shape[1]
+    if width > 4 * k and np.isinf(limits).any():
+        # The k-th lowest of some stretches' minima is a tight limit, and far cheaper than ordering a whole row.
+        minima = np.minimum.reduceat(costs, np.arange(4 * k) * (width // (4 * k)), axis=1)
+        limits = np.minimum(limits, np.nextafter(np.partition(minima, k - 1, axis=1)[:, k - 1], np.inf))
+    rows, columns = np.divmod(np.flatnonzero(costs < limits.astype(costs.dtype)[:, None]), width)
+    lowest = np.lexsort([costs[rows, columns], rows])[count_up(np.bincount(rows)) < k]
+    return rows[lowest], columns[lowest]
 
 
 def _match(kind: type[Cells], k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
     """Each probe with the ids and costs of its best points in one part."""
     rows, columns, costs = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
     if len(probes) and len(points):
-        vectors, start = to_matrix(points["vector"]), 0
+        points = points.sort_by("point_id")
+        ids, vectors = points["point_id"].to_numpy(), to_matrix(points["vector"])
+        point_terms, start = kind.point_terms(vectors).T, 0
         for block in probes.combine_chunks().to_batches(_COST_MATRIX_SIZE // len(points) + 1):
             queries = to_matrix(block["vector"])
-            matrix = kind.costs(queries, vectors)
-            barred = pc.index_in(block["excluded"].flatten(), points["point_id"])
-            matrix[pc.list_parent_indices(block["excluded"]).to_numpy(), barred.to_numpy()] = np.inf
+            matrix = kind.query_terms(queries) @ point_terms
+            barred = np.searchsorted(ids, block["excluded"].flatten().to_numpy())
+            matrix[pc.list_parent_indices(block["excluded"]).to_numpy(), barred] = np.inf
             row, column = _best(matrix, block["limit"].to_numpy(), k)
             rows.append(start + row)
             columns.append(column)
@@ -106,8 +111,10 @@ def _match(kind: type[Cells], k: int, probes: pa.Table, points: pa.Table) -> pa.
 
 def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind: type[Cells], k: int) -> DataFrame:
     """Bring probes ``(query_id, vector, limit, cell, part)`` to their part's points, which are copied once per lane."""
-    probes = checkpoint(probes)
-    lanes = stage(probes.groupBy("cell", "part").agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes")))
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = stage(probes)
+    probes, lane_size = staged.frame, min(LANE_QUERIES, max(_MIN_LANE_QUERIES, staged.rows // (2 * tasks)))
+    lanes = stage(probes.groupBy("cell", "part").agg(F.ceil(F.count("*") / lane_size).alias("lanes")))
     if excluded is None:
         probes = probes.withColumn("excluded", F.array().cast("array<bigint>"))
     else:
@@ -117,7 +124,6 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
     copies = lookup(points, lanes, ["cell", "part"]).withColumn("lane", every_lane)
 
     # The work is in the arithmetic, not in the bytes, so the partitions must not be merged for being small.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (
         side.toDF(*side.columns).repartition(tasks, "cell", "part", "lane").groupBy("cell", "part", "lane")
         for side in (probes, copies)
