@@ -19,6 +19,7 @@ from playloom.plans.raw_files import load_session_chunks
 from playloom.plans.serving import VocabularyStore
 from playloom.plans.stages import STAGES, StageFailed, run_stages
 from playloom.plans.validation import validate_entities
+from playloom.queries.index import all_queries
 from playloom.session import build_session
 from playloom.sources.location import Location
 from playloom.sources.objects import read_objects
@@ -130,11 +131,17 @@ def monitor(options: Options, root: Location) -> Summary:
 def stream(options: Options, root: Location) -> Summary:
     """Run a streaming job on the Parquet files that arrive in the input folder."""
     table, make_job = _STREAMS[options.job]
-    query = make_job(options, root).start(watch(Location(root.spark, options.input), SCHEMAS[table]), options.every)
-    query.awaitTermination()
+    arrivals = watch(Location(root.spark, options.input), SCHEMAS[table])
+    make_job(options, root).start(arrivals, options.every).awaitTermination()
     return {"job": options.job, "status": "caught up"}
 
 
+def query(options: Options, root: Location) -> Summary:
+    """Store the result of any query as Parquet."""
+    target = root / "reports" / options.name
+    return {"path": target.path, "rows": target.write(all_queries()[options.name](root.spark, options.input))}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playloom", description="Data jobs of a session-based music recommender.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -185,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up")
     command.add_argument("--events-per-file", type=int, default=EVENTS_PER_FILE)
     add_version(command)
+
+    command = add(query)
+    command.add_argument("name", choices=list(all_queries()), metavar="name", help="one of the queries below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in all_queries().items())
     return parser
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def utc_date(time: Column) -> Column:
     return _date_of_seconds(F.unix_seconds(time))
 
 
+def within_days(time: Column, first: date, last: date) -> Column:
+    """Whether the time falls on one of these UTC days, as a range that a Parquet scan can skip files by."""
+    start, end = ((day - date(1970, 1, 1)).days * DAY_SECONDS for day in (first, last))
+    return (time >= F.timestamp_seconds(F.lit(start))) & (time < F.timestamp_seconds(F.lit(end + DAY_SECONDS)))
+
+
 def utc_hour(time: Column) -> Column:
     """The start of the hour that holds the time."""
     seconds = F.unix_seconds(time)

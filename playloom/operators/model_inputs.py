@@ -137,7 +137,9 @@ def replay_requests(requests: DataFrame, log: DataFrame, vocabulary: ServingVoca
 def vocabulary_coverage(log: DataFrame, vocabulary: ServingVocabulary) -> DataFrame:
     """Per day, how many mentioned tracks the vocabulary knows, and how many events leave the model with no input."""
     known, copies = F.col("item_idx").isNotNull(), F.col("copies")
-    events = log.groupBy(log_date(), "arrival_seq", "prefix_track_ids").agg(F.count("*").alias("copies"))
+    events = log.groupBy(log_date(), "arrival_seq").agg(
+        F.first("prefix_track_ids").alias("prefix_track_ids"), F.count("*").alias("copies")
+    )
     mentions = events.select("log_date", "arrival_seq", copies, F.explode_outer("prefix_track_ids").alias("track_id"))
     mentions = lookup(mentions, vocabulary.entries, "track_id", "left")
     days = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.config import Run
+from playloom.functions.times import within_days
 from playloom.operators import model_inputs
 from playloom.operators.feedback import lateness, latest_events, log_date, normalize_posts, prefix_length
 from playloom.operators.model_inputs import EVENT_COLUMNS, ServingVocabulary
@@ -84,7 +85,7 @@ def upsert_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     if first is not None:
         third = timedelta(days=(last - first).days // 3)
         for days in ((last - third, last), (first, first + third), (first + third + timedelta(days=1), last - third)):
-            merge_events(log.where(log_date().between(*days)), sessions)
+            merge_events(log.where(within_days(F.col("ingested_at"), *days)), sessions)
     return sessions.read()
 
 

@@ -57,9 +57,11 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self) -> None:
+    def make_folder(self) -> str:
+        """Create the folder and return where it really lies, behind any mount table that tasks don't know."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
+        return file_system.resolvePath(path).toString()
 
     def move_to(self, target: Location) -> None:
         file_system, path = self._resolve()

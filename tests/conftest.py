@@ -15,7 +15,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[4]", overrides)
+    session = build_session("local[4, 2]", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 

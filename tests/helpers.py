@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import math
 import os
-import pkgutil
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -18,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from playloom import queries
+from playloom.queries.index import all_queries
 from playloom.sources.location import Location
 from playloom.sources.tables import SCHEMAS, small_table
 
@@ -29,20 +27,7 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def _query_modules() -> list:
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__) if not module.name.endswith("_sql"))
-    return [importlib.import_module(f"{queries.__name__}.{name}") for name in names]
-
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _query_modules()
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation == "DataFrame"
-}
+QUERIES = all_queries()
 
 QUERY_SQL: dict[str, str] = {
     name: sql

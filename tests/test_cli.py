@@ -40,6 +40,11 @@ def test_one_named_stage(run, root):
     assert root.names() == ["runs", "validated"]
 
 
+def test_any_query_can_be_stored(spark, run):
+    stored = run("query", "validate_listeners", "--input", data_dir("sf0.001"))
+    assert spark.read.parquet(stored["path"]).count() == stored["rows"] > 0
+
+
 def test_from_the_log_to_an_answer(spark, run, root, tmp_path):
     inbox(spark, tmp_path, "model_vocabs", [("pretrain/d/r/vocab.pkl", at(0), 10, 2)])
     (tmp_path / "model_vocabs").rename(tmp_path / "model_vocabs.parquet")

@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from playloom.config import Run
 from playloom.plans import entities, metadata, raw_files
@@ -20,6 +21,7 @@ from playloom.plans.features import KEYWORD_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import StageFailed, run_stages
 from playloom.queries import catalog_sql, dataset_sql, ingest
+from playloom.sources.archives import extract_members
 from playloom.sources.objects import read_objects
 from tests.helpers import (
     assert_rows,
@@ -106,6 +108,18 @@ def test_members_stay_inside_the_folder_and_damaged_archives_leave_nothing(spark
     assert len(list(folder.iterdir())) == len(set(paths.values())) == 5
 
 
+def test_a_retried_task_extracts_the_same_files_once(spark, root, deliver):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+
+    folder = deliver({f"{n}.zip": zipped({"a.csv": b"%d" % n}) for n in range(6)})
+    members = extract_members(read_objects(spark, folder), root)
+    assert members.mapInArrow(lose_first_attempt, members.schema).checkpoint().count() == 6
+    assert sorted(path.read_bytes() for path in Path(root.path).iterdir()) == [b"%d" % n for n in range(6)]
+
+
 def test_metadata_ingest_reports_faults_survives_a_stop_and_skips_finished_archives(spark, root, deliver):
     sheets = {"m/tracks.csv": SHEET, "m/genres.csv": b"id,title\n1,Jazz\n", "bad.csv": b""}
     first = {"a.zip": zipped(sheets), "cut.zip": b"PK"}
