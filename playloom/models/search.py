@@ -25,7 +25,7 @@ from playloom.functions.vectors import to_lists, to_matrix
 from playloom.models.cells import Cells, count_up
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import top_per_group
-from playloom.operators.staging import checkpoint, stage
+from playloom.operators.staging import checkpoint, deal_out, shuffle_width, stage
 from playloom.sources.tables import small_table
 
 PART_POINTS = 32_768
@@ -111,9 +111,9 @@ def _match(kind: type[Cells], k: int, probes: pa.Table, points: pa.Table) -> pa.
 
 def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind: type[Cells], k: int) -> DataFrame:
     """Bring probes ``(query_id, vector, limit, cell, part)`` to their part's points, which are copied once per lane."""
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = stage(probes)
-    probes, lane_size = staged.frame, min(LANE_QUERIES, max(_MIN_LANE_QUERIES, staged.rows // (2 * tasks)))
+    probes = staged.frame
+    lane_size = min(LANE_QUERIES, max(_MIN_LANE_QUERIES, staged.rows // (2 * shuffle_width(probes))))
     lanes = stage(probes.groupBy("cell", "part").agg(F.ceil(F.count("*") / lane_size).alias("lanes")))
     if excluded is None:
         probes = probes.withColumn("excluded", F.array().cast("array<bigint>"))
@@ -123,11 +123,8 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     copies = lookup(points, lanes, ["cell", "part"]).withColumn("lane", every_lane)
 
-    # The work is in the arithmetic, not in the bytes, so the partitions must not be merged for being small.
-    left, right = (
-        side.toDF(*side.columns).repartition(tasks, "cell", "part", "lane").groupBy("cell", "part", "lane")
-        for side in (probes, copies)
-    )
+    task = ("cell", "part", "lane")
+    left, right = (deal_out(side.toDF(*side.columns), *task).groupBy(*task) for side in (probes, copies))
     found = "vector array<double>, cell bigint, point_id array<bigint>, cost array<double>"
     return left.cogroup(right).applyInArrow(
         lambda probe_rows, point_rows: _match(kind, k, probe_rows, point_rows),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playloom.operators.staging import Staged, stage
 
+# Session settings and their defaults.
 BROADCAST_BYTES = ("spark.playloom.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.playloom.hotKeyRows", 200_000)
 
@@ -18,13 +19,13 @@ _MIN_HOT_KEYS, _MAX_HOT_KEYS = 10, 10_000
 _HOT_KEY_SAMPLE = 0.02
 
 
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
+def _configured(spark: SparkSession, setting: tuple[str, int]) -> int:
     name, default = setting
     return int(spark.conf.get(name, str(default)))
 
 
 def _fits_broadcast(table: Staged) -> bool:
-    return table.size_bytes <= _setting(table.frame.sparkSession, BROADCAST_BYTES)
+    return table.size_bytes <= _configured(table.frame.sparkSession, BROADCAST_BYTES)
 
 
 def lookup(
@@ -34,8 +35,8 @@ def lookup(
 
     The table is measured first and broadcast if it is small. Otherwise only the rows of the hottest keys are
     broadcast, so their facts stay where they are, as do facts with a null key; the rest are joined by a shuffle. The
-    sample that finds hot keys decides only which way a row takes, never the result. Facts that have one row
-    per key too need no such sample: pass ``skewed=False``.
+    sample that finds hot keys decides only which way a row takes, never the result. If the facts have one row per
+    key as well, ``skewed=False`` saves that sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it can't be a {how!r} join")
@@ -61,7 +62,7 @@ def lookup(
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> Staged:
     """At most ``_MAX_HOT_KEYS`` keys, the heaviest ones: any other key holds a negligible share of the facts."""
-    floor = _setting(facts.sparkSession, HOT_KEY_ROWS) * _HOT_KEY_SAMPLE
+    floor = _configured(facts.sparkSession, HOT_KEY_ROWS) * _HOT_KEY_SAMPLE
     counts = facts.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
     return _heaviest(counts.where(F.col("_sampled") >= floor), _MAX_HOT_KEYS)
 

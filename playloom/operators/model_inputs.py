@@ -73,7 +73,8 @@ def encode_prefixes(events: DataFrame, key: str, vocabulary: ServingVocabulary)
     """Add ``prefix_item_idxs``: the event's tracks as item indexes, in order, with repeats and without unknown tracks.
 
     Events with ``playratios`` also get ``prefix_item_playratios``, the ratios of the tracks that stayed. ``key``
-    identifies an event, so a group is one row's own list. The event itself travels with its first track only.
+    identifies an event, so a group is one row's own list. The event itself travels with its first track only,
+    and is picked up by ``collect_list`` because ``first`` would copy it again for every further track.
     """
     event = F.when(F.coalesce("_pos", F.lit(0)) == 0, F.struct(*events.columns))
     steps = events.select("*", F.posexplode_outer("prefix_track_ids").alias("_pos", "track_id"))
@@ -84,7 +85,7 @@ def encode_prefixes(events: DataFrame, key: str, vocabulary: ServingVocabulary)
     return (
         lookup(steps.select(key, "_pos", "track_id", event.alias("_event")), vocabulary.entries, "track_id", "left")
         .groupBy(key)
-        .agg(F.first("_event", ignorenulls=True).alias("_event"), F.sort_array(F.collect_list(known)).alias("_known"))
+        .agg(F.collect_list("_event")[0].alias("_event"), F.sort_array(F.collect_list(known)).alias("_known"))
         .select("_event.*", "_known")
         .withColumns(encoded)
         .drop("_known")

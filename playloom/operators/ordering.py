@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playloom.operators.staging import checkpoint
+from playloom.operators.staging import checkpoint, shuffle_width
 
 # Up to this rank, a cut-off is found by merging each partition's smallest keys instead of sorting them all.
 TOP_K_LIMIT = 50_000
@@ -56,15 +56,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     Spark applies the limit on both sides of the shuffle, so each input task sends at most ``count`` rows of a hot
     group. It does so only for moderate limits; larger ones are first applied to salted parts of each group.
     """
-    spark = rows.sparkSession
 
     def leading(frame: DataFrame, *group: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn(name, rank).where(F.col(name) <= count)
 
-    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows))))
     return leading(rows, *keys)
 
 

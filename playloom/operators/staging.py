@@ -62,6 +62,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of work that is large for the rows' bytes, into partitions that aren't merged for being small."""
+    return rows.repartition(shuffle_width(rows), *keys)
+
+
 def computed_once(**columns: Column) -> Column:
     """Expensive columns for a ``select``, behind a one-row generator.
 

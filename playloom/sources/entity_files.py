@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.operators.entities import entity_of, split_lines, stripped_lines
+from playloom.operators.staging import deal_out
 from playloom.sources.archives import ENTITY_SUFFIX
 from playloom.sources.location import Location
 from playloom.sources.objects import has_object_table, key_below, read_objects, with_suffix
@@ -24,7 +25,7 @@ def read_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if has_object_table(spark, data_dir):
         files = _routed(with_suffix(read_objects(spark, data_dir), ENTITY_SUFFIX), "file_bytes")
-        return split_lines(files).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return deal_out(split_lines(files))
     folder = Location(spark, str(data_dir))
     text = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{ENTITY_SUFFIX}")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
