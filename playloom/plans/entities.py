@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from playloom.config import Run
 from playloom.operators.entities import (
     ENTITIES,
-    discover_columns,
     entity_of,
     parse_lines,
     split_lines,
+    table_layouts,
     widen,
     with_cells,
 )
@@ -26,7 +26,7 @@ from playloom.sources.location import Location
 logger = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 100_000
-MAX_COLUMNS = 10_000
+MAX_COLUMNS = 900
 
 _FILE_KEYS = ["object_key", "member", "entity"]
 _SOURCES_SCHEMA = "object_key string, member string, entity string, accepted bigint, rejected bigint"
@@ -40,23 +40,12 @@ def _marker(root: Location, entity: str) -> Location:
     return _folder(root) / entity / "finished.json"
 
 
-def _table_layouts(records: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    columns = discover_columns(records).select("entity", "column_name", "data_type").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"over {MAX_COLUMNS} distinct property names: they look like data, not like columns")
-    layouts = {entity: [("id", "bigint")] for entity in ENTITIES}
-    for entity, name, data_type in sorted(columns):
-        if name != "id":
-            layouts[entity].append((name, data_type))
-    return layouts
-
-
 def _load(objects: DataFrame, root: Location, run: Run, entities: list[str], rows_per_file: int) -> None:
     blocks = checkpoint(entity_file_blocks(objects))
     files = blocks.withColumn("entity", entity_of(F.col("member"))).where(F.col("entity").isin(entities))
     parsed = parse_lines(split_lines(files.select(*_FILE_KEYS, "file_bytes")))
     records = checkpoint(with_cells(parsed).select(*_FILE_KEYS, "accepted", "cells"))
-    layouts = _table_layouts(records)
+    layouts = table_layouts(records, MAX_COLUMNS)
     # The files join in so that one with nothing but blank lines is still listed.
     sources = (
         records.unionByName(files.select(_FILE_KEYS), allowMissingColumns=True)
@@ -71,7 +60,7 @@ def _load(objects: DataFrame, root: Location, run: Run, entities: list[str], row
 
     def publish(entity: str) -> None:
         folder, own = _folder(root) / entity, F.col("entity") == entity
-        table = widen(records.where(own & F.col("accepted")), layouts[entity])
+        table = widen(records.where(own & F.col("accepted")), layouts[entity], MAX_COLUMNS)
         counts = {
             "accepted": (folder / "table").write(table, maxRecordsPerFile=rows_per_file),
             "rejected": records.where(own & ~F.col("accepted")).count(),

@@ -183,6 +183,13 @@ def test_entity_tables_get_a_typed_column_per_property(spark, root, deliver):
     assert file_times(root) == finished
 
 
+def test_rare_properties_beyond_the_width_of_a_table_are_kept_as_json(spark, root, deliver, monkeypatch):
+    monkeypatch.setattr(entities, "MAX_COLUMNS", 2)
+    lines = b'user\t1\t-1\t{"age":30,"a":"x"}\nuser\t2\t-1\t{"age":31}'
+    entities.ingest_entities(read_objects(spark, deliver({"a.tar.gz": tarred([("users.idomaar", lines)])})), root, RUN)
+    assert_rows(entities.read_entity(root, "users"), [(1, 30, '{"a":"x"}'), (2, 31, None)])
+
+
 def test_unpacked_entity_files(spark, deliver):
     key = "a+b %20/Tracks.idomaar"
     parsed = ingest.parse_entity_lines(spark, deliver({key: TRACK_LINES, "albums.idomaar": TRACK_LINES}))
