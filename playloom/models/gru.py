@@ -1,8 +1,8 @@
 """The arithmetic of one training step of a gated recurrent session model (Hidasi et al., 2016).
 
-An item's embedding is both the network's input and the vector that
-the state is scored against. The cell's weights are one matrix: input rows, state rows and a bias row, with the
-columns of the update gate, the reset gate and the candidate state side by side.
+An item's embedding is both the network's input and the vector that the state is scored against. The cell's weights
+are one matrix: input rows, state rows and a bias row, with the columns of the update gate, the reset gate and the
+candidate state side by side.
 """
 
 from __future__ import annotations

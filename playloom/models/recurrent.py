@@ -8,8 +8,9 @@ and returns its changes, which Spark aggregates per item. Only the recurrent cel
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from playloom.models.next_track import ordered_tracks
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import number_rows
 from playloom.operators.splits import training
-from playloom.operators.staging import checkpoint, stage
+from playloom.operators.staging import Staged, checkpoint, stage
 
 # A shard reports on its items under their positive indexes, on the cell under negative ones, and its loss under 0.
 _LOSS_INDEX = 0
@@ -98,38 +99,48 @@ def _train_shard(
     )
 
 
+def _initial_items(needs: DataFrame, params: RecurrentParams) -> Staged:
+    """Indexed items with small hashed embeddings. An item's bias is the logarithm of its plays, and stays that."""
+
+    def noise(place: Column) -> Column:
+        return (F.xxhash64(F.lit(params.seed), "track_id", place) / 2.0**63 / math.sqrt(params.size)).cast("float")
+
+    biases = needs.groupBy("track_id").agg(F.log(F.sum("count")).alias("bias"))
+    embedding = F.transform(F.sequence(F.lit(1), F.lit(params.size)), noise)
+    return stage(number_rows(biases, ["track_id"], "item_idx").select(*_ITEM_FACTS, embedding.alias("embedding")))
+
+
+def _mean_changes(shards: DataFrame, shard_items: DataFrame, count: int, train: Callable, size: int) -> DataFrame:
+    """Train every shard in a task of its own and average what they report under each index."""
+    left, right = (side.repartitionById(count, "shard").groupBy("shard") for side in (shards, shard_items))
+    reports = left.cogroup(right).applyInArrow(
+        lambda sessions, items: train(sessions, items), "item_idx bigint, change array<double>"
+    )
+    mean = elementwise("avg", "change", size)
+    return checkpoint(reports.groupBy("item_idx").agg(mean.alias("change"), F.count("*").alias("shards")))
+
+
+def _moved(items: Staged, changes: DataFrame) -> Staged:
+    stretch = F.least(F.sqrt("shards"), F.lit(_MAX_STRETCH))
+    embedding = F.zip_with("embedding", "change", lambda value, change: (value + stretch * change).cast("float"))
+    return stage(items.frame.join(changes, "item_idx").select(*_ITEM_FACTS, embedding.alias("embedding")))
+
+
 def fit(sessions: DataFrame, params: RecurrentParams = RecurrentParams()) -> RecurrentModel:
-    """Learn from the training sessions alone. An item's bias is the logarithm of its plays."""
-    spark = sessions.sparkSession
+    """Learn from the training sessions alone."""
     learnable = training(sessions).where(F.size("plays") >= 2)
     sequences = stage(learnable.select("session_id", ordered_tracks().alias("tracks")))
     shard_count = max(1, math.ceil(sequences.rows / params.shard_sessions))
     shards = sequences.frame.withColumn("shard", F.pmod(F.xxhash64("session_id"), F.lit(shard_count)).cast("int"))
     needs = checkpoint(shards.withColumn("track_id", F.explode("tracks")).groupBy("shard", "track_id").count())
 
-    def noise(place: Column) -> Column:
-        return (F.xxhash64(F.lit(params.seed), "track_id", place) / 2.0**63 / math.sqrt(params.size)).cast("float")
-
-    biases = needs.groupBy("track_id").agg(F.log(F.sum("count")).alias("bias"))
-    start = F.transform(F.sequence(F.lit(1), F.lit(params.size)), noise)
-    items = stage(number_rows(biases, ["track_id"], "item_idx").select(*_ITEM_FACTS, start.alias("embedding")))
-    cell, losses = gru.initial_cell(params.size, params.seed), []
-
+    items, cell, losses = _initial_items(needs, params), gru.initial_cell(params.size, params.seed), []
     for epoch in range(params.epochs if sequences.rows else 0):
-        left, right = (
-            side.toDF(*side.columns).repartitionById(shard_count, "shard").groupBy("shard")
-            for side in (shards, lookup(needs, items, "track_id").select("shard", "track_id", "item_idx", "embedding"))
-        )
-        changes = checkpoint(
-            left.cogroup(right)
-            .applyInArrow(lambda s, i: _train_shard(s, i, cell, epoch, params), "item_idx bigint, change array<double>")
-            .groupBy("item_idx")
-            .agg(elementwise("avg", "change", params.size).alias("change"), F.count("*").alias("shards"))
-        )
-        shared = np.array([row["change"] for row in sorted(changes.where(F.col("item_idx") <= _LOSS_INDEX).collect())])
-        cell = cell + shared[:-1].reshape(cell.shape)
-        losses.append(float(shared[-1, 0]))
-        stretch = F.least(F.sqrt("shards"), F.lit(_MAX_STRETCH))
-        moved = F.zip_with("embedding", "change", lambda value, change: (value + stretch * change).cast("float"))
-        items = stage(items.frame.join(changes, "item_idx").select(*_ITEM_FACTS, moved.alias("embedding")))
+        shard_items = lookup(needs, items, "track_id").select("shard", "track_id", "item_idx", "embedding")
+        train = partial(_train_shard, start_cell=cell, epoch=epoch, params=params)
+        changes = _mean_changes(shards, shard_items, shard_count, train, params.size)
+        *cell_rows, loss_row = sorted(changes.where(F.col("item_idx") <= _LOSS_INDEX).collect())
+        cell = cell + np.reshape([row["change"] for row in cell_rows], cell.shape)
+        losses.append(loss_row["change"][0])
+        items = _moved(items, changes)
     return RecurrentModel(items.frame, cell, losses)

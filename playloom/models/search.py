@@ -11,7 +11,7 @@ both, however the vectors are distributed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,12 +47,13 @@ class _Layout:
     """How many parts each cell is divided into."""
 
 
-def _with_cell(choose, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_cell(choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         yield batch.append_column("cell", pa.array(choose(to_matrix(batch["vector"])), pa.int64()))
 
 
 def _place(points: DataFrame, kind: type[Cells]) -> tuple[DataFrame, _Layout] | None:
+    """The points with their ``cell`` and ``part``, if there are any. At most a row per cell is collected."""
     staged = stage(points)
     if not staged.rows:
         return None
@@ -124,7 +125,7 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
     copies = lookup(points, lanes, ["cell", "part"]).withColumn("lane", every_lane)
 
     task = ("cell", "part", "lane")
-    left, right = (deal_out(side.toDF(*side.columns), *task).groupBy(*task) for side in (probes, copies))
+    left, right = (deal_out(side, *task).groupBy(*task) for side in (probes, copies))
     found = "vector array<double>, cell bigint, point_id array<bigint>, cost array<double>"
     return left.cogroup(right).applyInArrow(
         lambda probe_rows, point_rows: _match(kind, k, probe_rows, point_rows),
