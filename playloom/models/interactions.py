@@ -50,7 +50,7 @@ def ranking_triplets(sessions: DataFrame, plays: DataFrame, seed: int = 42) -> D
     before it; and the j-th taken number t comes before it exactly if it has fewer than r free ones before it, that
     is if t - j + 1 <= r. Finding the greatest such j is an as-of join.
     """
-    sessions = checkpoint(sessions.select("split", "user_id", "plays"))
+    sessions = checkpoint(sessions.select("split", "user_id", F.arrays_zip("plays.track_id").alias("plays")))
     tracks = build_vocabulary(training(sessions), "track_id", "number")
     heard = checkpoint(sessions.select("split", "user_id", F.explode("plays.track_id").alias("track_id")).distinct())
     touched = plays.select("user_id", "track_id").unionByName(heard.drop("split"))

@@ -25,7 +25,7 @@ class NextTrackModel:
 
 
 def ordered_tracks() -> Column:
-    """A session's track ids in play order."""
+    """A session's track ids in play order; its plays must have their ``pos``."""
     return F.sort_array(F.transform("plays", lambda play: F.struct(play["pos"], play["track_id"].alias("id"))))["id"]
 
 

@@ -7,6 +7,7 @@ never shuffled or joined to get their split.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -52,9 +53,9 @@ def session_keys(sessions: DataFrame) -> DataFrame:
     return checkpoint(sessions.select(*SESSION_KEYS))
 
 
-def split_sessions(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
-    """The kept sessions of a listening history, each with its ``split``."""
-    sessions = kept_sessions(plays, params)
+def split_sessions(plays: DataFrame, params: DatasetParams = DatasetParams(), details: Sequence[str] = ()) -> DataFrame:
+    """The ``kept_sessions`` of a listening history, each with its ``split``."""
+    sessions = kept_sessions(plays, params, details)
     return sessions.withColumn("split", split_rule(session_keys(sessions), params))
 
 

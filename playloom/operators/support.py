@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import operator
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
@@ -24,6 +24,11 @@ from playloom.functions.ratios import is_skip
 from playloom.operators.joins import lookup
 from playloom.operators.staging import checkpoint, computed_once
 
+PLAY_DETAILS = ("pos", "playtime", "playratio")
+
+_PLAY_FIELDS = ("user_id", "ts", "pos", "track_id", "playtime", "playratio")
+_MEASURES = ("playtime", "playratio")
+
 # Up to this many struck ids are applied as a filter while scanning; more are joined away and the table is rewritten.
 INLINE_ID_LIMIT = 200_000
 
@@ -35,13 +40,13 @@ def is_engaged(params: DatasetParams) -> Column:
     return ~is_skip(F.col("playratio"), params.skip_ratio_threshold)
 
 
-def usable_sessions(plays: DataFrame, params: DatasetParams) -> DataFrame:
+def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[str] = ()) -> DataFrame:
     """One row per session of a usable length: ``num_tracks``, ``engaged_length`` and its engaged ``plays``."""
     engaged = is_engaged(params)
     lengths = plays.where(engaged).groupBy("session_id").count()
     overlong = lengths.where(F.col("count") > params.max_session_length).select("session_id")
-    measures = [nan_to_null(F.col(name)).alias(name) for name in ("playtime", "playratio") if name in plays.columns]
-    play = F.struct("user_id", "ts", "pos", "track_id", *measures)
+    fields = [name for name in _PLAY_FIELDS if name in details or name not in PLAY_DETAILS]
+    play = F.struct(*(nan_to_null(F.col(name)).alias(name) if name in _MEASURES else name for name in fields))
     return (
         lookup(plays, overlong, "session_id", "left_anti")
         .groupBy("session_id")
@@ -132,12 +137,13 @@ def apply_support(usable: DataFrame, params: DatasetParams) -> DataFrame:
     return sessions.withColumns({"user_id": F.array_min("plays.user_id"), "ts": F.array_min("plays.ts")})
 
 
-def kept_sessions(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
+def kept_sessions(plays: DataFrame, params: DatasetParams = DatasetParams(), details: Sequence[str] = ()) -> DataFrame:
     """The sessions fit for training: ``session_id, user_id, ts, num_tracks, engaged_length`` and their kept ``plays``.
 
-    ``num_tracks`` and ``engaged_length`` describe the session before filtering.
+    ``num_tracks`` and ``engaged_length`` describe the session before filtering. A play has its user, time and track,
+    and those ``PLAY_DETAILS`` that are asked for: Spark can't prune the others later, from behind a checkpoint.
     """
-    return apply_support(checkpoint(usable_sessions(plays, params)), params)
+    return apply_support(checkpoint(usable_sessions(plays, params, details)), params)
 
 
 def flatten(sessions: DataFrame) -> DataFrame:

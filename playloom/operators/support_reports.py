@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from playloom.config import DatasetParams
 from playloom.operators.joins import lookup
 from playloom.operators.staging import checkpoint
-from playloom.operators.support import apply_support, flatten, is_engaged, support_passes, usable_sessions
+from playloom.operators.support import apply_support, is_engaged, support_passes, usable_sessions
 from playloom.session import in_parallel
 from playloom.sources.tables import small_table
 
@@ -83,11 +84,18 @@ def _count(plays: DataFrame) -> tuple[int, int, int, int]:
     return tuple(plays.agg(F.count("*"), *distinct).first())
 
 
+def _count_nested(sessions: DataFrame) -> tuple[int, int, int, int]:
+    """``_count`` for sessions with their plays. Each has one first play, so sessions need no distinct count."""
+    plays = sessions.select(F.posexplode("plays").alias("place", "play"))
+    distinct = (F.count_distinct(f"play.{name}") for name in ("track_id", "user_id"))
+    return tuple(plays.agg(F.count("*"), F.count_if(F.col("place") == 0), *distinct).first())
+
+
 def filter_funnel(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
     """The plays, sessions, tracks and users left after each stage. A pass that wasn't needed repeats the counts."""
     passes = support_passes(checkpoint(usable_sessions(plays, params)), params)
-    stages = [plays, plays.where(is_engaged(params)), *map(flatten, passes)]
-    counts = in_parallel(plays.sparkSession, (partial(_count, rows) for rows in stages))
+    flat = [partial(_count, rows) for rows in (plays, plays.where(is_engaged(params)))]
+    counts = in_parallel(plays.sparkSession, chain(flat, (partial(_count_nested, left) for left in passes)))
 
     names = ["input", "engaged", "length"]
     pass_count = len(counts) - len(names) if params.max_passes is None else params.max_passes
@@ -102,7 +110,7 @@ def threshold_sweep(plays: DataFrame, supports: Sequence[int], params: DatasetPa
     usable = checkpoint(usable_sessions(plays, params))
 
     def measure(support: int) -> tuple[int, ...]:
-        return support, *_count(flatten(apply_support(usable, replace(params, min_item_support=support))))
+        return support, *_count_nested(apply_support(usable, replace(params, min_item_support=support)))
 
     rows = in_parallel(plays.sparkSession, (partial(measure, support) for support in supports))
     return small_table(plays.sparkSession, rows, f"min_item_support int, {_COUNTS}")

@@ -16,13 +16,14 @@ from playloom.operators.support import flatten, is_engaged, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, build_dataset, publish_dataset
 from playloom.plans.history import merge_feedback, rebuild_with_feedback, with_feedback_flag
 from playloom.session import fresh_folder
-from playloom.sources.tables import listening_history, read_table, small_table
+from playloom.sources.tables import read_table, small_table
 
 SWEPT_SUPPORTS = (2, 5, 10, 20)
 
 # A fixed clock makes the version name and run id of ``publish_dataset_version`` repeatable.
 PUBLICATION_RUN = Run(datetime(2026, 3, 15, 6, 30, tzinfo=timezone.utc))
 
+_ORDER_AND_RATIO = ("pos", "playratio")
 _MANIFEST_SCHEMA = (
     "version_id string, run_id string, min_session_length int, max_session_length int, min_item_support int, "
     "min_user_sessions int, skip_ratio_threshold double, test_fraction double, holdout_fraction double, "
@@ -30,7 +31,7 @@ _MANIFEST_SCHEMA = (
 
 
 def _kept_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.session_keys(kept_sessions(listening_history(spark, data_dir)))
+    return splits.session_keys(kept_sessions(read_table(spark, data_dir, "plays")))
 
 
 def build_session_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,49 +58,50 @@ def explode_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engaged_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's engaged plays, and whether it is too short or too long for training."""
-    return support_reports.session_lengths(listening_history(spark, data_dir))
+    return support_reports.session_lengths(read_table(spark, data_dir, "plays"))
 
 
 def track_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's plays, skips and audience, and whether it has enough support to enter training."""
-    return support_reports.track_support(listening_history(spark, data_dir))
+    return support_reports.track_support(read_table(spark, data_dir, "plays"))
 
 
 def user_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, and whether enough of them are usable or the user stays a cold-start user."""
-    return support_reports.user_support(listening_history(spark, data_dir))
+    return support_reports.user_support(read_table(spark, data_dir, "plays"))
 
 
 def support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays fit for training, after at most five passes over rare tracks, short sessions and rare users."""
-    return flatten(kept_sessions(listening_history(spark, data_dir)))
+    return flatten(kept_sessions(read_table(spark, data_dir, "plays"), details=_ORDER_AND_RATIO))
 
 
 def support_filter_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest set of plays in which every support threshold holds at the same time."""
-    return flatten(kept_sessions(listening_history(spark, data_dir), DatasetParams(max_passes=None)))
+    until_stable = DatasetParams(max_passes=None)
+    return flatten(kept_sessions(read_table(spark, data_dir, "plays"), until_stable, _ORDER_AND_RATIO))
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays, sessions, tracks and users are left after each stage of the support filter."""
-    return support_reports.filter_funnel(listening_history(spark, data_dir))
+    return support_reports.filter_funnel(read_table(spark, data_dir, "plays"))
 
 
 def pruned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that survive filtering, with their lengths from before and after it."""
-    return kept_sessions(listening_history(spark, data_dir)).select(
+    return kept_sessions(read_table(spark, data_dir, "plays")).select(
         *splits.SESSION_KEYS, "num_tracks", "engaged_length", F.size("plays").cast("bigint").alias("kept_length")
     )
 
 
 def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the training set and its vocabularies become under different minimum track supports."""
-    return support_reports.threshold_sweep(listening_history(spark, data_dir), SWEPT_SUPPORTS)
+    return support_reports.threshold_sweep(read_table(spark, data_dir, "plays"), SWEPT_SUPPORTS)
 
 
 def build_vocabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense index from 1 for every track (``item``) and ``user`` that survives filtering."""
-    built = sequences.build_vocabularies(kept_sessions(listening_history(spark, data_dir)))
+    built = sequences.build_vocabularies(kept_sessions(read_table(spark, data_dir, "plays")))
     items, users = (
         vocabulary.frame.select(F.lit(kind), "*").toDF("kind", "raw_id", "idx")
         for kind, vocabulary in (("item", built.items), ("user", built.users))
@@ -109,7 +111,7 @@ def build_vocabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engaged plays as the served model sees them: without tracks it doesn't know, unknown users as index 0."""
-    plays = listening_history(spark, data_dir)
+    plays = read_table(spark, data_dir, "plays")
     vocabularies = sequences.Vocabularies(
         items=newest_vocabulary(read_table(spark, data_dir, "model_vocabs")).entries,
         users=sequences.build_vocabulary(kept_sessions(plays), "user_id", "user_idx"),
@@ -119,7 +121,7 @@ def encode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered list of item indexes and one of cleaned play ratios per kept session."""
-    sessions = checkpoint(kept_sessions(listening_history(spark, data_dir)))
+    sessions = checkpoint(kept_sessions(read_table(spark, data_dir, "plays"), details=_ORDER_AND_RATIO))
     return sequences.build_sequences(sessions, sequences.build_vocabularies(sessions))
 
 
@@ -148,7 +150,7 @@ def approx_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: its time range, the users it shares with training, and the tracks that training never saw."""
-    return splits.leakage_audit(splits.split_sessions(listening_history(spark, data_dir)))
+    return splits.leakage_audit(splits.split_sessions(read_table(spark, data_dir, "plays")))
 
 
 def publish_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:

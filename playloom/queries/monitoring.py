@@ -9,12 +9,12 @@ from playloom.operators import drift, sketches
 from playloom.operators.splits import split_sessions
 from playloom.plans.monitoring import backfill_drift, check_drift, daily_history
 from playloom.session import fresh_folder
-from playloom.sources.tables import listening_history, read_table
+from playloom.sources.tables import read_table
 
 
 def history_baseline(spark: SparkSession, data_dir: str) -> drift.Baseline:
     """The baseline that a dataset version built from the listening history would record."""
-    return drift.training_baseline(split_sessions(listening_history(spark, data_dir)))
+    return drift.training_baseline(split_sessions(read_table(spark, data_dir, "plays")))
 
 
 def monitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +46,18 @@ def production_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_user_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of live users that training never saw, which the monitor's count-based rate can't show."""
-    plays = listening_history(spark, data_dir)
+    plays = read_table(spark, data_dir, "plays")
     return drift.unseen_users(read_table(spark, data_dir, "feedback_log"), plays, split_sessions(plays))
 
 
 def listening_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole distributions of session length and play ratio in the history and in live sessions, bin by bin."""
-    return drift.distribution_drift(read_table(spark, data_dir, "feedback_log"), listening_history(spark, data_dir))
+    return drift.distribution_drift(read_table(spark, data_dir, "feedback_log"), read_table(spark, data_dir, "plays"))
 
 
 def track_popularity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every track's share of listening has shifted from the history to live sessions."""
-    return drift.popularity_drift(read_table(spark, data_dir, "feedback_log"), listening_history(spark, data_dir))
+    return drift.popularity_drift(read_table(spark, data_dir, "feedback_log"), read_table(spark, data_dir, "plays"))
 
 
 def approx_production_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def approx_production_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_listening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of session length, track plays, user sessions and play ratio, for choosing thresholds."""
-    return sketches.listening_quantiles(listening_history(spark, data_dir))
+    return sketches.listening_quantiles(read_table(spark, data_dir, "plays"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks and accounts that dominate the listening history: chart hits and shared accounts."""
-    return sketches.heavy_hitters(listening_history(spark, data_dir))
+    return sketches.heavy_hitters(read_table(spark, data_dir, "plays"))

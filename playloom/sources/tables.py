@@ -64,11 +64,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_location(spark, data_dir, name).read(SCHEMAS[name])
 
 
-def listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays without ``playtime``, which neither the support filter nor a model looks at."""
-    return read_table(spark, data_dir, "plays").drop("playtime")
-
-
 def read_catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns it was delivered with, the known ones in their declared types.
 

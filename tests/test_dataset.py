@@ -117,7 +117,7 @@ def test_the_filter_against_brute_force_when_users_share_sessions(spark, monkeyp
     plays = [(str(draw.randrange(90)), draw.randrange(80), 0, n, draw.randrange(80), 1.0, 1.0) for n in range(480)]
     expected = brute_force_filter(plays, params)
     assert 0 < len(expected) < len(plays)
-    assert_rows(flatten(kept_sessions(table(spark, "plays", plays), params)).drop("playtime", "playratio"), expected)
+    assert_rows(flatten(kept_sessions(table(spark, "plays", plays), params, ["pos"])), expected)
 
 
 def test_the_converged_filter_goes_beyond_five_passes(spark):

@@ -12,7 +12,7 @@ from playloom.plans import training
 from playloom.plans.serving import VocabularyStore
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
-from playloom.sources.tables import AUDIO_FEATURES, listening_history
+from playloom.sources.tables import AUDIO_FEATURES, read_table
 from tests.helpers import assert_rows, at, data_dir, dicts, session, stored_rows, table, tuples
 
 RUN = Run(at(0))
@@ -22,7 +22,7 @@ class History:
     """The split sessions of a data folder, on Spark and as plain lists."""
 
     def __init__(self, spark, folder):
-        self.sessions = split_sessions(listening_history(spark, folder)).checkpoint()
+        self.sessions = split_sessions(read_table(spark, folder, "plays"), details=["pos"]).checkpoint()
         self.rows = dicts(self.sessions)
         self.heard = defaultdict(set)
         for row in self.rows:
@@ -100,7 +100,7 @@ def test_cold_start_against_brute_force(spark, odd_dir):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_negatives_are_untouched_training_tracks_whatever_the_row_order(spark, root, odd_dir, odd_history):
-    plays = listening_history(spark, odd_dir)
+    plays = read_table(spark, odd_dir, "plays")
     rows = tuples(training.publish_triplets(odd_history.sessions, plays, root, "v1", RUN))
     touched = {(play["user_id"], play["track_id"]) for play in stored_rows(odd_dir, "plays")}
     touched |= {row[1:3] for row in rows}
@@ -183,7 +183,7 @@ def test_a_prediction_never_sees_its_target(spark):
     plays = session("t1", 1, [1, 2, 3]) + session("t2", 1, [4, 5, 4])
     plays += session("a", 1, [1, 2, 4], ts=9) + session("b", 1, [1, 2, 99], ts=9)
     later_half = DatasetParams(min_item_support=1, min_user_sessions=1, test_fraction=0.5, holdout_fraction=0)
-    sessions = split_sessions(table(spark, "plays", plays), later_half)
+    sessions = split_sessions(table(spark, "plays", plays), later_half, ["pos"])
     predictions = next_track.predict_last_track(next_track.fit(sessions), sessions)
     assert_rows(predictions.select("predicted_ids", "hit_rank"), [([3, 2, 4, 1, 5], 3), ([3, 2, 4, 1, 5], None)])
 
