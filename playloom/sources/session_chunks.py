@@ -53,7 +53,7 @@ def _read_chunk(source: Source, object_key: str) -> Iterator[dict]:
         content = stream.read()
     try:
         deque(_decode(content), maxlen=0)
-    except (pa.ArrowException, OSError) as fault:
+    except (pa.ArrowException, OSError, ValueError) as fault:
         return iter([{"error": [f"unreadable chunk: {fault}"]}])
     return _decode(content)
 

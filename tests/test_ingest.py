@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import json
+import random
 import re
 import tarfile
 import zipfile
@@ -40,9 +41,9 @@ RUN = Run(at(0))
 SHEET = b',a,a,b\r\n,x,x,y \r\n1,"q,""r""\ns",\\, \r\n\r\n2,,,\r\n,only\r\n'
 
 
-def zipped(members):
+def zipped(members, method=zipfile.ZIP_DEFLATED):
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", method) as archive:
         for name, data in members.items():
             archive.writestr(name, data)
     return content.getvalue()
@@ -108,6 +109,23 @@ def test_members_stay_inside_the_folder_and_damaged_archives_leave_nothing(spark
     assert len(list(folder.iterdir())) == len(set(paths.values())) == 5
 
 
+def test_no_corrupted_file_fails_a_job(spark, root, deliver):
+    draw = random.Random(0)
+    intact = {
+        "deflate.zip": zipped({"a.csv": SHEET}),
+        "bzip2.zip": zipped({"a.csv": SHEET}, zipfile.ZIP_BZIP2),
+        "lines.tar.gz": tarred([("tracks.idomaar", b"track\t1\t1\t{}")]),
+        "chunk.parquet": parquet(id=[1], relations=["{}"]),
+    }
+    files = {}
+    for name, content in intact.items():
+        for place in draw.sample(range(len(content)), 100):
+            files[f"processed/chunks/sessions/{place}-{name}"] = content[:place] + b"\xff" + content[place + 1 :]
+    objects = read_objects(spark, deliver(files))
+    assert extract_members(objects, root / "members").where("error IS NOT NULL").count() > 100
+    assert raw_files.load_session_chunks(objects, root, RUN).count() < 100
+
+
 def test_a_retried_task_extracts_the_same_files_once(spark, root, deliver):
     def lose_first_attempt(batches):
         yield from batches
