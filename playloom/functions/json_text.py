@@ -17,25 +17,38 @@ _PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
 
 def _parse_with_end_mark(text: Column, schema: str, options: dict[str, str]) -> Column:
-    """``from_json`` ignores whatever follows the first value. A mark after the text shows that nothing did."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", options)
+    """``from_json`` ignores whatever follows the first value. A mark after the text shows that nothing did.
+
+    It also reads on past a field that it can't parse; ``flawed`` is then not null.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    options = {**options, "columnNameOfCorruptRecord": "flawed"}
+    return F.from_json(wrapped, f"struct<values:array<{schema}>,flawed:string>", options)
 
 
 def _reached_end_mark(parsed: Column) -> Column:
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.lit(False))
+    return F.coalesce((F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull(), F.lit(False))
 
 
-def parse_object(text: Column, schema: str = "map<string,string>", options: dict[str, str] = _STRICT) -> Column:
-    """The text as a map or struct if it is exactly one JSON object, else null."""
+def is_json(text: Column, options: dict[str, str] = _STRICT) -> Column:
+    """Whether the text is exactly one JSON value of any type."""
     return bind(
-        _parse_with_end_mark(text, schema, options),
-        lambda parsed: F.when(_reached_end_mark(parsed), F.get(parsed, 0)),
+        _parse_with_end_mark(text, "string", options),
+        lambda parsed: parsed["flawed"].isNull() & _reached_end_mark(parsed),
     )
 
 
-def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type."""
-    return bind(_parse_with_end_mark(text, "string", _STRICT), _reached_end_mark)
+def parse_object(text: Column, schema: str = "map<string,string>", options: dict[str, str] = _STRICT) -> Column:
+    """The text as a map or struct if it is exactly one JSON object, else null. A field of another type is null.
+
+    Only a text with a flawed field is parsed a second time, to tell a wrong type from broken syntax.
+    """
+
+    def checked(parsed: Column) -> Column:
+        well_formed = _reached_end_mark(parsed) & (parsed["flawed"].isNull() | is_json(text, options))
+        return F.when(well_formed, F.get(parsed["values"], 0))
+
+    return bind(_parse_with_end_mark(text, schema, options), checked)
 
 
 def is_json_string(value: Column) -> Column:

@@ -46,7 +46,7 @@ def _plays(objects: Column, text: Column) -> Column:
 
     in_doubt = F.exists(objects, lambda entry: entry["playratio"].isNull())
     typed_ratios = decode_relations(text, "struct<playratio:variant>")["objects"]["playratio"]
-    return F.array_compact(F.zip_with(objects, F.when(in_doubt, typed_ratios).otherwise(F.array()), play))
+    return F.array_compact(F.zip_with(objects, F.coalesce(F.when(in_doubt, typed_ratios), F.array()), play))
 
 
 def _is_not_record_list(entries: Column) -> Column:

@@ -39,9 +39,16 @@ def test_integers(check):
 def test_exactly_one_json_object(check):
     good = ["{}", ' {"a": [1, {"b": null}]} ', '{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
     bad = [None, "", "null", "[{}]", '"text"', "{} {}", "{},{}", "{}]", "{},", '{"a": 1', "{'a': 1}", '{"a": NaN}']
+    bad += ['{"a": [0.5 1], "b": 2}', '{"a": [NaN, 1], "b": 2}', '{"a": [oops], "b": 2}']
     check(lambda text: parse_object(text).isNotNull(), "string", [(t, True) for t in good] + [(t, False) for t in bad])
 
 
+def test_a_field_of_another_type_is_null_but_broken_syntax_in_it_refuses_the_object(check):
+    cases = [('{"a": 5, "b": "x"}', "x"), ('{"a": [1 2], "b": "x"}', None), ('{"a": [NaN], "b": "x"}', None)]
+    for field_type in ("array<string>", "variant"):
+        check(lambda text: parse_object(text, f"struct<a:{field_type},b:string>")["b"], "string", cases)
+
+
 def test_exactly_one_json_value(check):
     good, bad = ["null", "1", '""', "[1, 2]", "{}"], [None, "", "1, 2", "nul", "[1", "1]"]
     check(is_json, "string", [(text, True) for text in good] + [(text, False) for text in bad])
