@@ -61,7 +61,7 @@ class HourlyDriftJob:
         self._folder = root / "monitoring/hourly"
         self._baseline = baseline
         self._user_hours = KeyedTable(self._folder / "user_hours", _USER_HOUR_SCHEMA, ["hour_start", "user_id"])
-        self.hours = KeyedTable(self._folder / "hours", _HOUR_SCHEMA, ["hour_start"])
+        self.hours = KeyedTable(self._folder / "hours", _HOUR_SCHEMA, ["hour_start"], max_loads=1)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         tallies = (
