@@ -2,70 +2,75 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.operators.staging import Staged, stage
+from playloom.operators.staging import Staged, shuffle_width, stage
 
-# Session settings and their defaults.
-BROADCAST_BYTES = ("spark.playloom.broadcastBytes", 64 * 1024 * 1024)
-HOT_KEY_ROWS = ("spark.playloom.hotKeyRows", 200_000)
+# Session settings. Without the first, Spark's own broadcast threshold holds.
+BROADCAST_BYTES = "spark.playloom.broadcastBytes"
+HOT_KEY_ROWS = ("spark.playloom.hotKeyRows", "200000")
 
-_MIN_HOT_KEYS, _MAX_HOT_KEYS = 10, 10_000
+_MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.02
 
 
-def _configured(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))
-
-
-def _fits_broadcast(table: Staged) -> bool:
-    return table.size_bytes <= _configured(table.frame.sparkSession, BROADCAST_BYTES)
+def fits_broadcast(table: Staged) -> bool:
+    """Whether the table's measured size in memory is within the session's broadcast limit."""
+    spark = table.frame.sparkSession
+    limit = spark.conf.get(BROADCAST_BYTES, None)
+    return table.size_bytes <= int(limit or spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
 def lookup(
-    facts: DataFrame, table: Staged | DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
+    facts: Staged | DataFrame,
+    table: Staged | DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed: bool = True,
+    keys_from: Staged | DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, without sending a hot key's facts to one task.
 
-    The table is measured first and broadcast if it is small. Otherwise only the rows of the hottest keys are
-    broadcast, so their facts stay where they are, as do facts with a null key; the rest are joined by a shuffle. The
-    sample that finds hot keys decides only which way a row takes, never the result. If the facts have one row per
-    key as well, ``skewed=False`` saves that sample.
+    The table is measured first and broadcast if it is small. Otherwise it is one shuffle join, in which the facts of
+    a hot key, null included, are dealt over several lanes and the key's row is copied to each. The sample that finds
+    hot keys decides only which way a row takes, never the result. It is drawn from ``keys_from`` if that holds the
+    same keys more cheaply, and ``skewed=False`` saves it where no key can be hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it can't be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Staged) else stage(table)
-    if _fits_broadcast(table):
-        return facts.join(F.broadcast(table.frame), keys, how)
+    if fits_broadcast(table):
+        return _frame(facts).join(F.broadcast(table.frame), keys, how)
 
-    hot = _hot_keys(facts, keys) if skewed else None
+    hot = _hot_keys(facts if keys_from is None else keys_from, keys) if skewed else None
     if not hot or not hot.rows:
-        return facts.join(table.frame.hint("merge"), keys, how)
-    hot_rows = stage(table.frame.join(F.broadcast(hot.frame), keys, "left_semi"))
-    while not _fits_broadcast(hot_rows) and hot.rows > _MIN_HOT_KEYS:
-        hot = _heaviest(hot.frame, max(hot.rows // 10, _MIN_HOT_KEYS))
-        hot_rows = stage(hot_rows.frame.join(F.broadcast(hot.frame), keys, "left_semi"))
+        return _frame(facts).join(table.frame, keys, how)
+
+    def with_lanes(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot.frame), F.xxhash64(*keys) == F.col("_hot"), "left").drop("_hot")
 
-    flagged = facts.join(F.broadcast(hot.frame), keys, "left")
-    stays = reduce(operator.or_, (F.col(key).isNull() for key in keys), F.col("_sampled").isNotNull())
-    in_place = flagged.where(stays).join(F.broadcast(hot_rows.frame), keys, how)
-    shuffled = flagged.where(~stays).join(table.frame.hint("merge"), keys, how)
-    return shuffled.unionByName(in_place).drop("_sampled")
+    # The input partition is a salt that spreads even equal rows and stays the same when a task is run again.
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = with_lanes(_frame(facts)).withColumn("_lane", F.pmod(F.hash(F.spark_partition_id()), lanes))
+    copied = with_lanes(table.frame).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> Staged:
-    """At most ``_MAX_HOT_KEYS`` keys, the heaviest ones: any other key holds a negligible share of the facts."""
-    floor = _configured(facts.sparkSession, HOT_KEY_ROWS) * _HOT_KEY_SAMPLE
-    counts = facts.select(keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(keys).agg(F.count("*").alias("_sampled"))
-    return _heaviest(counts.where(F.col("_sampled") >= floor), _MAX_HOT_KEYS)
+def _frame(rows: Staged | DataFrame) -> DataFrame:
+    return rows.frame if isinstance(rows, Staged) else rows
 
 
-def _heaviest(counts: DataFrame, how_many: int) -> Staged:
-    return stage(counts.orderBy(F.desc("_sampled")).limit(how_many))
+def _hot_keys(facts: Staged | DataFrame, keys: list[str]) -> Staged | None:
+    """Hashes and lane counts of at most ``_MAX_HOT_KEYS`` keys: any other key holds a negligible share of the facts."""
+    rows = _frame(facts)
+    hot_rows = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+    if isinstance(facts, Staged) and facts.rows <= hot_rows:
+        return None
+    sampled = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("_hot")).count()
+    lanes = F.ceil(F.col("count") / (hot_rows * _HOT_KEY_SAMPLE))
+    heaviest = sampled.where(lanes > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    return stage(heaviest.select("_hot", F.least(lanes, F.lit(4 * shuffle_width(rows))).cast("int").alias("_lanes")))

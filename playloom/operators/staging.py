@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from playloom.functions.columns import record
-from playloom.session import checkpoint_folder
+from playloom.session import checkpoint_folder, temporary_folder
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,9 @@ class Staged:
     size_bytes: int
 
 
+Store = Callable[[DataFrame], Staged]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
@@ -29,12 +37,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> Staged:
     """Checkpoint the rows and measure them in the same pass."""
+    return _measured(rows, checkpoint)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Gives a function like ``stage`` for large intermediate results, which last until the end of the block.
+
+    They are stored as Parquet, so they are compressed and can be read by column. The shuffle files behind each are
+    freed as soon as it is written, which keeps a long job's disk use at that of its largest step.
+    """
+    numbers = itertools.count()
+    with temporary_folder(spark, label) as folder:
+
+        def write(rows: DataFrame) -> DataFrame:
+            table, before = folder / f"step-{next(numbers)}", spark.conf.get(_FREE_SHUFFLE_FILES)
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            try:
+                rows.write.parquet(table.path)
+            finally:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)
+            return table.read(rows.schema)
+
+        yield lambda rows: _measured(rows, write)
+
+
+def _measured(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Staged:
     measured = Observation()
-    size = F.expr(f"sum({_size_sql('', rows.schema)})")
-    frame = checkpoint(rows.observe(measured, F.count("*").alias("rows"), size.alias("size_bytes")))
+    frame = keep(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("size_bytes")))
     return Staged(frame, measured.get["rows"], measured.get["size_bytes"] or 0)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each row takes in memory."""
+    return F.expr(_size_sql("", rows.schema))
+
+
 def _size_sql(value: str, data_type: DataType, depth: int = 0) -> str:
     """SQL for the bytes that a value takes in memory: eight per field or element, plus any text."""
     if isinstance(data_type, StructType):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,18 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
     return checkpoint_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new folder in the shared working folder, removed again at the end of the block."""
+    folder = fresh_folder(spark, label)
+    file_system, path = folder.hadoop_path()
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for the last tasks of another."""
     inherit = inheritable_thread_target(spark)

@@ -35,42 +35,49 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
-    def _resolve(self):
+    def hadoop_path(self):
+        """The JVM's ``FileSystem`` and ``Path`` for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        file_system, path = self._resolve()
+        file_system, path = self.hadoop_path()
         return file_system.makeQualified(path).toString()
 
+    @property
+    def real_uri(self) -> str:
+        """Where an existing file or folder really lies, behind any mount table that tasks don't know."""
+        file_system, path = self.hadoop_path()
+        return file_system.resolvePath(path).toString()
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.hadoop_path()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries, hidden ones aside; none if there is no such folder."""
-        file_system, path = self._resolve()
+        file_system, path = self.hadoop_path()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> str:
-        """Create the folder and return where it really lies, behind any mount table that tasks don't know."""
-        file_system, path = self._resolve()
+        """Create the folder and return where it really lies."""
+        file_system, path = self.hadoop_path()
         file_system.mkdirs(path)
-        return file_system.resolvePath(path).toString()
+        return self.real_uri
 
     def move_to(self, target: Location) -> None:
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self.hadoop_path()
+        if not file_system.rename(path, target.hadoop_path()[1]):
             raise OSError(f"could not move {self} to {target}")
 
     def write_json(self, document: dict[str, Any]) -> None:
         content = json.dumps(document, indent=2).encode()
-        file_system, path = self._resolve()
+        file_system, path = self.hadoop_path()
         stream = file_system.create(path, True)
         try:
             stream.write(content)
@@ -79,7 +86,7 @@ class Location:
 
     def read_json(self) -> dict[str, Any] | None:
         """The document, or ``None`` if it is missing or its writer stopped halfway."""
-        file_system, path = self._resolve()
+        file_system, path = self.hadoop_path()
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)

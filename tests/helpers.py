@@ -38,9 +38,8 @@ QUERY_SQL: dict[str, str] = {
 
 def run_sql(sql: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(folder) / f"{name}.parquet").exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
