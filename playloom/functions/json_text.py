@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_EITHER_NOTATION = {
+_PYTHON_NOTATION = {
     "allowSingleQuotes": "true",
     "allowNonNumericNumbers": "false",
     "allowBackslashEscapingAnyCharacter": "true",
 }
 _PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
 
+# A name that no input can spell, because it is drawn anew by every process.
+_MARK = f"m{secrets.token_hex(8)}"
+
 
-def _parse_with_end_mark(text: Column, schema: str, options: dict[str, str]) -> Column:
-    """``from_json`` ignores whatever follows the first value. A mark after the text shows that nothing did.
+def _parse_with_end_mark(text: Column, schema: str, mark: str, options: dict[str, str]) -> Column:
+    """``from_json`` ignores whatever follows the first value. So the text becomes the first of a list of two, and the
+    mark in second place shows that nothing followed. The text can neither forge the mark nor reopen the list.
 
-    It also reads on past a field that it can't parse; ``flawed`` is then not null.
+    The parser also reads on past a field that it can't parse; ``flawed`` is then not null.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{mark}]}}"))
     options = {**options, "columnNameOfCorruptRecord": "flawed"}
-    return F.from_json(wrapped, f"struct<values:array<{schema}>,flawed:string>", options)
-
-
-def _reached_end_mark(parsed: Column) -> Column:
-    return F.coalesce((F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull(), F.lit(False))
+    return F.from_json(wrapped, f"struct<{_MARK}:array<{schema}>,flawed:string>", options)
 
 
 def is_json(text: Column, options: dict[str, str] = _STRICT) -> Column:
     """Whether the text is exactly one JSON value of any type."""
     return bind(
-        _parse_with_end_mark(text, "string", options),
-        lambda parsed: parsed["flawed"].isNull() & _reached_end_mark(parsed),
+        _parse_with_end_mark(text, "string", f'"{_MARK}"', options),
+        lambda parsed: parsed["flawed"].isNull() & F.get(parsed[_MARK], 1).eqNullSafe(_MARK),
     )
 
 
@@ -43,12 +45,15 @@ def parse_object(text: Column, schema: str = "map<string,string>", options: dict
 
     Only a text with a flawed field is parsed a second time, to tell a wrong type from broken syntax.
     """
+    is_struct = schema.startswith("struct<")
+    marked = schema.replace("<", f"<{_MARK}:string,", 1) if is_struct else schema
 
     def checked(parsed: Column) -> Column:
-        well_formed = _reached_end_mark(parsed) & (parsed["flawed"].isNull() | is_json(text, options))
-        return F.when(well_formed, F.get(parsed["values"], 0))
+        value, mark = F.get(parsed[_MARK], 0), F.get(parsed[_MARK], 1)[_MARK]
+        well_formed = mark.isNotNull() & (parsed["flawed"].isNull() | is_json(text, options))
+        return F.when(well_formed, value.dropFields(_MARK) if is_struct else value)
 
-    return bind(_parse_with_end_mark(text, schema, options), checked)
+    return bind(_parse_with_end_mark(text, marked, f'{{"{_MARK}":"end"}}', options), checked)
 
 
 def is_json_string(value: Column) -> Column:
@@ -64,9 +69,13 @@ def is_json_missing(value: Column) -> Column:
 def decode_relations(text: Column, entry_type: str) -> Column:
     """Relations, written as JSON or as a Python literal, as a struct of the lists ``subjects`` and ``objects``.
 
-    A list is null if it is missing or has an entry that is neither null nor of the ``entry_type``. Python's
-    constants are also respelled inside quoted text, so use the result for types, ids and numbers, not for labels.
+    The first quote tells the notation, and text that mixes the two is unreadable. A list is null if it is missing or
+    has an entry that is neither null nor of the ``entry_type``. In Python's notation, constants are also respelled
+    inside quoted text, so use the result for types, ids and numbers, not for labels.
     """
+    schema, literal = f"struct<subjects:array<{entry_type}>,objects:array<{entry_type}>>", text
     for python_word, json_word in _PYTHON_CONSTANTS.items():
-        text = F.replace(text, F.lit(python_word), F.lit(json_word))
-    return parse_object(text, f"struct<subjects:array<{entry_type}>,objects:array<{entry_type}>>", _EITHER_NOTATION)
+        spoiled = F.replace(literal, F.lit(json_word), F.lit(f"{json_word}_"))
+        literal = F.replace(spoiled, F.lit(python_word), F.lit(json_word))
+    as_python = parse_object(literal, schema, _PYTHON_NOTATION)
+    return F.when(text.rlike(r"\A\s*\{\s*'"), as_python).otherwise(parse_object(text, schema))

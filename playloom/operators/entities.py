@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from playloom.functions.columns import first_failure, record
 from playloom.functions.json_text import is_json, is_json_string, parse_object
 from playloom.functions.numbers import to_integer, to_number
-from playloom.operators.ordering import top_per_group
 from playloom.operators.staging import computed_once
 
 # A file belongs to the first of these that its name contains.
 ENTITIES = ("tracks", "users", "playlist", "sessions")
 
 UNKNOWN_TIME = "-1"
-OTHER_PROPERTIES = "other_properties"
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _NESTED = "nested"
@@ -33,10 +31,11 @@ def stripped_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.btrim(F.make_valid_utf8("line"), F.lit(_WHITE_SPACE))).where(F.col("line") != "")
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by one stripped ``line`` per row."""
+def split_lines(files: DataFrame, number: str | None = None) -> DataFrame:
+    """Replace ``file_bytes`` by one stripped ``line`` per row, with its place in a column named ``number``, if any."""
     text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return stripped_lines(files.withColumn("line", F.explode(F.split(text, "\n"))).drop("file_bytes"))
+    lines = files.select("*", F.posexplode(F.split(text, "\n")).alias(number or "_number", "line"))
+    return stripped_lines(lines.drop("file_bytes", "_number"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -136,30 +135,20 @@ def discover_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def table_layouts(records: DataFrame, max_columns: int) -> dict[str, list[tuple[str, str]]]:
-    """Per entity, ``(name, data_type)`` of ``id`` and then its most filled columns: at most one more than fit."""
-    order = [F.col("column_name") != "id", F.desc("filled_rows"), F.col("column_name")]
-    leading = top_per_group(discover_columns(records), ["entity"], order, max_columns + 1, "place").collect()
-    layouts = {entity: [("id", "bigint")] for entity in ENTITIES}
-    for column in sorted(leading, key=lambda column: column["place"]):
-        if column["place"] > 1:
-            layouts[column["entity"]].append((column["column_name"], column["data_type"]))
-    return layouts
+def common_type(types: Collection[str]) -> str:
+    """The type for a column that different loads stored in these different types."""
+    return "double" if set(types) <= {"bigint", "double"} else "string"
+
 
+def table_layouts(records: DataFrame) -> dict[str, dict[str, str]]:
+    """Per entity, the type of ``id`` and then of every other column, by name."""
+    layouts = {entity: {"id": "bigint"} for entity in ENTITIES}
+    for column in sorted(discover_columns(records).collect()):
+        layouts[column["entity"]][column["column_name"]] = column["data_type"]
+    return layouts
 
-def widen(records: DataFrame, layout: Sequence[tuple[str, str]], max_columns: int) -> DataFrame:
-    """``id`` and a typed column per property, by name. Properties beyond ``max_columns`` share one column of JSON.
 
-    Spark can't store names that differ only in case, so the later ones get a trailing ``_``.
-    """
-    values, own = F.col("values"), [layout[0], *sorted(layout[1:max_columns])]
-    columns = [(name, values[name].cast(data_type)) for name, data_type in own]
-    if len(layout) > max_columns:
-        others = F.map_filter(values, lambda key, _: ~key.isin([name for name, _ in own]))
-        columns.append((OTHER_PROPERTIES, F.when(F.size(others) > 0, F.to_json(others))))
-    stored: dict[str, Column] = {}
-    for name, column in columns:
-        while not name or name.lower() in stored:
-            name += "_"
-        stored[name.lower()] = column.alias(name)
-    return records.select(F.map_from_arrays("cells.name", "cells.text").alias("values")).select(*stored.values())
+def widen(records: DataFrame, layout: Mapping[str, str], stored_names: Mapping[str, str]) -> DataFrame:
+    """A typed column for each name of the layout."""
+    values = records.select(F.map_from_arrays("cells.name", "cells.text").alias("values"))
+    return values.select(*(F.col("values")[name].cast(kind).alias(stored_names[name]) for name, kind in layout.items()))

@@ -50,12 +50,12 @@ def min_max_scale(rows: DataFrame, features: Sequence[str], when_constant: float
     return rows.select(*(scaled[name] if name in scaled else named(name) for name in rows.columns))
 
 
-def keyword_features(songs: DataFrame) -> DataFrame:
-    """``track_id`` and the keyword features, all scaled, of the songs that have at least half of them."""
-    features = keyword_columns([name for name in songs.columns if name != "track_id"])
+def keyword_features(songs: DataFrame, carried: Sequence[str] = ("track_id",)) -> DataFrame:
+    """The ``carried`` columns and the keyword features, all scaled, of the songs that have at least half of them."""
+    features = keyword_columns([name for name in songs.columns if name not in carried])
     if not features:
         raise ValueError("no column of the song sheet is named after an audio feature")
-    dense = dense_rows(songs.select("track_id", *map(named, features)), features, max(1, len(features) // 2))
+    dense = dense_rows(songs.select(*carried, *map(named, features)), features, max(1, len(features) // 2))
     return min_max_scale(dense, features, when_constant=0.0)
 
 

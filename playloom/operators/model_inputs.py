@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.operators.feedback import log_date
-from playloom.operators.joins import lookup
+from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import as_of
 from playloom.operators.staging import Staged, checkpoint, stage
 
@@ -99,10 +99,15 @@ def top_n() -> Column:
 def answer_requests(requests: DataFrame, sessions: DataFrame, vocabulary: ServingVocabulary) -> DataFrame:
     """The model input for each request, from its session's current event, or an ``error`` for an unknown session.
 
-    A session is encoded once, however many requests ask for it, and sessions that nobody asks for not at all.
+    ``sessions`` are those that the requests ask for. Each is encoded once, however many ask for it. A large
+    vocabulary is first cut down to their tracks, so it is scanned but not shuffled for a small batch.
     """
-    asked = lookup(sessions, requests.select("session_id").distinct(), "session_id", "left_semi", skewed=False)
-    inputs = encode_prefixes(asked.select("session_id", *EVENT_COLUMNS), "session_id", vocabulary)
+    if not fits_broadcast(vocabulary.entries):
+        sessions = checkpoint(sessions)
+        tracks = sessions.select(F.explode("prefix_track_ids").alias("track_id")).distinct()
+        needed = lookup(vocabulary.entries, tracks, "track_id", "left_semi", skewed=False)
+        vocabulary = ServingVocabulary(vocabulary.version, stage(needed))
+    inputs = encode_prefixes(sessions.select("session_id", *EVENT_COLUMNS), "session_id", vocabulary)
     found = F.col("prefix_item_idxs").isNotNull()
     return lookup(requests, inputs, "session_id", "left").select(
         "request_id",

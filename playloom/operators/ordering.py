@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playloom.operators.staging import checkpoint, shuffle_width
+from playloom.operators.staging import Staged, checkpoint, shuffle_width, stage
 
 # Up to this rank, a cut-off is found by merging each partition's smallest keys instead of sorting them all.
 TOP_K_LIMIT = 50_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows 1..N by columns that identify them.
+    """Number the rows 1..N by columns that identify them."""
+    return numbered(rows, order, name).frame
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> Staged:
+    """``number_rows`` as a measured table, for lookups.
 
     Each range partition numbers its own rows, and is then shifted by the sizes of the partitions before it.
     """
-    placed = checkpoint(
+    placed = stage(
         rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
-    slices = sorted(placed.groupBy("_slice").agg(F.min("_slot"), F.count("*")).collect())
+    slices = sorted(placed.frame.groupBy("_slice").agg(F.min("_slot"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     before = 0
     for number, first_slot, size in slices:
         shifts[number] = before + 1 - first_slot
         before += size
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_slice]")
-    return placed.withColumn(name, F.col("_slot") + shift).drop("_slice", "_slot")
+    return replace(placed, frame=placed.frame.withColumn(name, F.col("_slot") + shift).drop("_slice", "_slot"))
 
 
 def among_first(rows: DataFrame, order: Sequence[Column], count: int) -> Column:

@@ -14,6 +14,17 @@ from playloom.operators.staging import computed_once
 
 MIN_TRACKS = 2
 
+# In the order in which they are checked.
+REJECT_REASONS = (
+    "unreadable relations",
+    "no user",
+    "unreadable track id",
+    "unreadable playtime",
+    "too few tracks",
+    "no timestamp",
+    "no id",
+)
+
 # Values are read as text, because any of them may be quoted or junk.
 _LINK = "struct<type:string,id:string>"
 _PLAY = "struct<type:string,id:string,playtime:string,playratio:string>"
@@ -70,16 +81,16 @@ def parse_sessions(raw: DataFrame, *carried: str) -> DataFrame:
             tracks=_plays(objects, F.col("relations")),
         ),
     )
-    reason = first_failure(
-        [
-            ("unreadable relations", F.col("unreadable")),
-            ("no user", F.col("user_id").isNull()),
-            ("unreadable track id", F.exists(tracks, lambda play: play["track_id"].isNull())),
-            ("unreadable playtime", F.exists(tracks, lambda play: play["playtime"].isNull())),
-            ("too few tracks", F.size(tracks) < MIN_TRACKS),
-            ("no timestamp", F.col("ts").isNull()),
-        ]
-    )
+    failures = [
+        F.col("unreadable"),
+        F.col("user_id").isNull(),
+        F.exists(tracks, lambda play: play["track_id"].isNull()),
+        F.exists(tracks, lambda play: play["playtime"].isNull()),
+        F.size(tracks) < MIN_TRACKS,
+        F.col("ts").isNull(),
+        F.col("session_id").isNull(),
+    ]
+    reason = first_failure(zip(REJECT_REASONS, failures, strict=True))
     return decoded.select(*carried, "session_id", "user_id", "ts", "tracks", reason.alias("reject_reason"))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from playloom.functions.ratios import clean_ratio
 from playloom.operators.joins import lookup
-from playloom.operators.ordering import number_rows
-from playloom.operators.staging import Staged, stage
+from playloom.operators.ordering import numbered
+from playloom.operators.staging import Staged
 from playloom.session import in_parallel
 
 UNKNOWN_INDEX = 0
@@ -29,7 +29,7 @@ class Vocabularies:
 def build_vocabulary(sessions: DataFrame, field: str, index: str) -> Staged:
     """Index the distinct ids in the sessions' plays 1..N in ascending order, which leaves 0 for unknown ids."""
     ids = sessions.select(F.explode(f"plays.{field}").alias(field)).distinct()
-    return stage(number_rows(ids, [field], index))
+    return numbered(ids, [field], index)
 
 
 def build_vocabularies(sessions: DataFrame) -> Vocabularies:
@@ -37,13 +37,13 @@ def build_vocabularies(sessions: DataFrame) -> Vocabularies:
     return Vocabularies(*in_parallel(sessions.sparkSession, (partial(build_vocabulary, sessions, *c) for c in columns)))
 
 
-def _with_user_index(rows: DataFrame, users: Staged) -> DataFrame:
-    return lookup(rows, users, "user_id", "left").fillna(UNKNOWN_INDEX, ["user_idx"])
+def _with_user_index(rows: DataFrame, users: Staged, origin: DataFrame) -> DataFrame:
+    return lookup(rows, users, "user_id", "left", keys_from=origin).fillna(UNKNOWN_INDEX, ["user_idx"])
 
 
 def encode_plays(plays: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Plays as a model gets them. Those of unknown tracks are dropped, and unknown users get index 0."""
-    encoded = _with_user_index(lookup(plays, vocabularies.items, "track_id"), vocabularies.users)
+    encoded = _with_user_index(lookup(plays, vocabularies.items, "track_id"), vocabularies.users, plays)
     ratio = clean_ratio(F.col("playratio")).alias("playratio")
     return encoded.select("session_id", "pos", "user_idx", "item_idx", ratio)
 
@@ -63,6 +63,6 @@ def build_sequences(sessions: DataFrame, vocabularies: Vocabularies) -> DataFram
         .where(F.size("steps") >= MIN_SEQUENCE_LENGTH)
         .withColumns({"item_idxs": F.col("steps.item_idx"), "playratios": F.col("steps.playratio")})
     )
-    return _with_user_index(ordered, vocabularies.users).select(
+    return _with_user_index(ordered, vocabularies.users, sessions).select(
         "session_id", "user_idx", "item_idxs", "playratios", *carried
     )

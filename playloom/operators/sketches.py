@@ -1,20 +1,16 @@
-"""Statistics from mergeable sketches, whose size doesn't depend on the number of distinct ids."""
+"""Statistics from mergeable sketches and counts, which tasks work out for their own rows before any shuffle."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
 from playloom.functions.numbers import nan_to_null
 from playloom.operators.feedback import log_date
-from playloom.operators.staging import checkpoint
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -79,43 +75,12 @@ def listening_quantiles(plays: DataFrame, percentiles: Sequence[int] = PERCENTIL
     )
 
 
-def _merge_counters(
-    ids: np.ndarray, counts: np.ndarray, more: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Add ids to a Misra-Gries summary: when it overflows, all counters drop by the largest one that doesn't fit."""
-    ids, places = np.unique(np.concatenate([ids, more]), return_inverse=True)
-    merged = np.bincount(places[len(counts) :], minlength=len(ids))
-    merged[places[: len(counts)]] += counts
-    if len(ids) > capacity:
-        merged -= np.partition(merged, -capacity - 1)[-capacity - 1]
-    return ids[merged > 0], merged[merged > 0]
+def heavy_hitters(plays: DataFrame, per_mille: int = 2) -> DataFrame:
+    """The tracks and users with at least ``per_mille`` thousandths of all plays.
 
-
-def _summarize_partition(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    empty = np.empty(0, np.int64)
-    summaries, rows = {}, 0
-    for batch in batches:
-        rows += batch.num_rows
-        for kind in batch.schema.names:
-            summaries[kind] = _merge_counters(*summaries.get(kind, (empty, empty)), batch[kind].to_numpy(), capacity)
-    for kind, (ids, counts) in summaries.items():
-        yield pa.record_batch({"kind": [kind], "rows": [rows], "raw_id": [ids], "plays": [counts]})
-
-
-def heavy_hitters(plays: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
-    """The tracks and users with at least ``share`` of all plays, and perhaps some with at least ``share - error``.
-
-    One pass: each task keeps ``1 / error`` counters per kind. An estimate is never too high, and too low by at
-    most ``error`` times the number of plays.
+    One pass, in which each task counts its own ids, so a chart hit is one row per task. The estimates are exact.
     """
-    ids = plays.select(F.col("track_id").alias("track"), F.col("user_id").alias("user"))
-    schema = "kind string, rows bigint, raw_id array<bigint>, plays array<bigint>"
-    summaries = checkpoint(ids.mapInArrow(partial(_summarize_partition, math.ceil(1 / error)), schema))
-    total = summaries.where(F.col("kind") == "track").agg(F.sum("rows")).first()[0] or 0
-    return (
-        summaries.select("kind", F.inline(F.arrays_zip("raw_id", "plays")))
-        .groupBy("kind", "raw_id")
-        .agg(F.sum("plays").alias("estimated_plays"))
-        .where(F.col("estimated_plays") >= (share - error) * total)
-        .withColumn("total_plays", F.lit(total).cast("bigint"))
-    )
+    ids = F.array(*(record(kind=F.lit(kind), raw_id=F.col(f"{kind}_id")) for kind in ("track", "user")))
+    counts = plays.select(F.inline(ids)).groupBy("kind", "raw_id").agg(F.count("*").alias("estimated_plays"))
+    totalled = counts.withColumn("total_plays", F.lit(plays.count()).cast("bigint"))
+    return totalled.where(1000 * F.col("estimated_plays") >= per_mille * F.col("total_plays"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from playloom.functions.columns import record
-from playloom.session import checkpoint_folder, temporary_folder
+from playloom.session import checkpoint_folder, overriding, temporary_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,6 +35,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keeping_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a checkpoint remembers how its rows are partitioned, so grouping by the same key again takes
+    no shuffle. An adaptive plan would forget that."""
+    return overriding(spark, "spark.sql.adaptive.enabled", "false")
+
+
 def stage(rows: DataFrame) -> Staged:
     """Checkpoint the rows and measure them in the same pass."""
     return _measured(rows, checkpoint)
@@ -51,12 +57,9 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     with temporary_folder(spark, label) as folder:
 
         def write(rows: DataFrame) -> DataFrame:
-            table, before = folder / f"step-{next(numbers)}", spark.conf.get(_FREE_SHUFFLE_FILES)
-            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-            try:
+            table = folder / f"step-{next(numbers)}"
+            with overriding(spark, _FREE_SHUFFLE_FILES, "true"):
                 rows.write.parquet(table.path)
-            finally:
-                spark.conf.set(_FREE_SHUFFLE_FILES, before)
             return table.read(rows.schema)
 
         yield lambda rows: _measured(rows, write)

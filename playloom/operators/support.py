@@ -2,38 +2,30 @@
 
 Plays are shuffled once, into one row per session. Overlong sessions leave before that, so such a row holds at most
 ``max_session_length`` plays. From then on a session's length is the size of its list, and finding rare tracks or
-users is a scan whose counts are pre-aggregated in each task, however popular a track or user is.
+users is a scan whose counts are pre-aggregated in each task, however popular a track or user is. The sessions keep
+their partitioning from pass to pass, so striking plays and nesting them again takes no shuffle.
 """
 
 from __future__ import annotations
 
 import itertools
-import operator
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams
-from playloom.functions.columns import is_one_of
 from playloom.functions.numbers import nan_to_null
 from playloom.functions.ratios import is_skip
-from playloom.operators.joins import lookup
-from playloom.operators.staging import checkpoint, computed_once
+from playloom.operators.joins import fits_broadcast, lookup
+from playloom.operators.staging import Staged, checkpoint, keeping_partitions, stage
 
 PLAY_DETAILS = ("pos", "playtime", "playratio")
 
 _PLAY_FIELDS = ("user_id", "ts", "pos", "track_id", "playtime", "playratio")
 _MEASURES = ("playtime", "playratio")
-
-# Up to this many struck ids are applied as a filter while scanning; more are joined away and the table is rewritten.
-INLINE_ID_LIMIT = 200_000
-
-Strikes = Mapping[str, tuple[int, ...]]
-"""Struck ids by the field of a play that they are found in."""
+_SESSION_FACTS = ["session_id", "num_tracks", "engaged_length"]
 
 
 def is_engaged(params: DatasetParams) -> Column:
@@ -41,69 +33,50 @@ def is_engaged(params: DatasetParams) -> Column:
 
 
 def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[str] = ()) -> DataFrame:
-    """One row per session of a usable length: ``num_tracks``, ``engaged_length`` and its engaged ``plays``."""
+    """One stored row per session of a usable length: ``num_tracks``, ``engaged_length`` and its engaged ``plays``."""
     engaged = is_engaged(params)
     lengths = plays.where(engaged).groupBy("session_id").count()
     overlong = lengths.where(F.col("count") > params.max_session_length).select("session_id")
     fields = [name for name in _PLAY_FIELDS if name in details or name not in PLAY_DETAILS]
     play = F.struct(*(nan_to_null(F.col(name)).alias(name) if name in _MEASURES else name for name in fields))
-    return (
+    usable = (
         lookup(plays, overlong, "session_id", "left_anti")
         .groupBy("session_id")
         .agg(F.count("*").alias("num_tracks"), F.collect_list(F.when(engaged, play)).alias("plays"))
         .withColumn("engaged_length", F.size("plays").cast("bigint"))
         .where(F.col("engaged_length") >= params.min_session_length)
     )
+    return stored_by_session(usable)
 
 
-@dataclass(frozen=True)
-class _Survivors:
-    """A stored table of sessions, and what has been struck from it since it was written.
+def stored_by_session(sessions: DataFrame) -> DataFrame:
+    with keeping_partitions(sessions.sparkSession):
+        return checkpoint(sessions)
 
-    Late passes strike only a few ids, which isn't worth rewriting the table. Since a session never grows, only the
-    latest length check matters: ``settled`` ids were struck before it and ``recent`` ones after it.
-    """
 
-    stored: DataFrame
-    settled: Strikes = field(default_factory=dict)
-    min_length: int = 1
-    recent: Strikes = field(default_factory=dict)
-
-    @cached_property
-    def sessions(self) -> DataFrame:
-        checked = _without(self.stored, self.settled, self.min_length)
-        return _without(checked, self.recent, 1) if self.recent else checked
-
-    def at_least(self, min_length: int) -> _Survivors:
-        struck = {key: self.settled.get(key, ()) + self.recent.get(key, ()) for key in {**self.settled, **self.recent}}
-        return _Survivors(self.stored, struck, min_length)
-
-    def without_rare(self, key: str, mentions: Column, minimum: int) -> _Survivors:
-        """Strike the ids with fewer than ``minimum`` mentions. Returns this very object if there are none."""
-        counts = self.sessions.select(F.explode(mentions).alias(key)).groupBy(key).count()
-        rare = counts.where(F.col("count") < minimum).select(key)
-        room = INLINE_ID_LIMIT - sum(map(len, [*self.settled.values(), *self.recent.values()]))
-        ids = tuple(rare.limit(room + 1).toArrow()[key].to_pylist())
-        if not ids:
-            return self
-        if len(ids) <= room:
-            return replace(self, recent={**self.recent, key: self.recent.get(key, ()) + ids})
-        return _Survivors(checkpoint(_joined_away(self.sessions, key, rare)))
-
-
-def _without(sessions: DataFrame, strikes: Strikes, min_length: int) -> DataFrame:
-    """The sessions that still have ``min_length`` plays once those with a struck id are gone."""
+def _rare(mentions: DataFrame, key: str, minimum: int) -> Staged:
+    """The ids with fewer than ``minimum`` mentions."""
+    return stage(mentions.groupBy(key).count().where(F.col("count") < minimum).select(key))
 
-    def is_spared(play: Column) -> Column:
-        return ~reduce(operator.or_, (is_one_of(play[key], ids) for key, ids in strikes.items()))
 
-    if strikes:
-        others = [name for name in sessions.columns if name != "plays"]
-        sessions = sessions.select(*others, computed_once(plays=F.filter("plays", is_spared)))
+def _spared(sessions: DataFrame, strikes: Sequence[Staged]) -> DataFrame:
+    """One row for each ``play`` without a struck id."""
+    plays = sessions.withColumn("play", F.explode("plays")).drop("plays").select("*", "play.track_id", "play.user_id")
+    for struck in (struck for struck in strikes if struck.rows):
+        plays = lookup(plays, struck, struck.frame.columns, "left_anti")
+    return plays
+
+
+def _without(sessions: DataFrame, strikes: Sequence[Staged], min_length: int) -> DataFrame:
+    """The sessions that still have ``min_length`` plays once those with a struck id are gone."""
+    if few := [struck for struck in strikes if struck.rows and fits_broadcast(struck)]:
+        sessions = _spared(sessions, few).groupBy(_SESSION_FACTS).agg(F.collect_list("play").alias("plays"))
+    for struck in (struck for struck in strikes if struck.rows and not fits_broadcast(struck)):
+        sessions = _joined_away(sessions, struck.frame.columns[0], struck)
     return sessions.where(F.size("plays") >= min_length)
 
 
-def _joined_away(sessions: DataFrame, key: str, struck: DataFrame) -> DataFrame:
+def _joined_away(sessions: DataFrame, key: str, struck: Staged) -> DataFrame:
     """Remove the plays of any number of struck ids. Only ids take part in the join with them, never whole plays."""
     mentions = sessions.select("session_id", F.explode(F.array_distinct(f"plays.{key}")).alias(key))
     losses = lookup(mentions, struck, key, "left_semi").groupBy("session_id").agg(F.collect_list(key).alias("lost"))
@@ -113,22 +86,22 @@ def _joined_away(sessions: DataFrame, key: str, struck: DataFrame) -> DataFrame:
 
 
 def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFrame]:
-    """The checkpointed ``usable`` sessions, and then what is left of them after each pass.
+    """The ``usable`` sessions, and then what is left of them after each pass.
 
     A pass strikes rare tracks, then short sessions, then users with few sessions. Passes end at
     ``params.max_passes``, or as soon as another one could change nothing.
     """
-    survivors = _Survivors(usable)
-    yield survivors.sessions
-    users_are_settled = False
+    stored, rare_users = usable, []
+    yield stored
     for _ in itertools.islice(itertools.count(), params.max_passes):
-        common = survivors.without_rare("track_id", F.col("plays.track_id"), params.min_item_support)
-        if users_are_settled and common is survivors:
+        rare_tracks = _rare(_spared(stored, rare_users), "track_id", params.min_item_support)
+        if rare_users and not rare_users[0].rows and not rare_tracks.rows:
             return
-        long_enough = common.at_least(params.min_session_length)
-        survivors = long_enough.without_rare("user_id", F.array_distinct("plays.user_id"), params.min_user_sessions)
-        users_are_settled = survivors is long_enough
-        yield survivors.sessions
+        # The users of the pass before are struck only now, so the sessions are written once per pass.
+        stored = stored_by_session(_without(stored, [*rare_users, rare_tracks], params.min_session_length))
+        listeners = stored.select(F.explode(F.array_distinct("plays.user_id")).alias("user_id"))
+        rare_users = [_rare(listeners, "user_id", params.min_user_sessions)]
+        yield _without(stored, rare_users, 1)
 
 
 def apply_support(usable: DataFrame, params: DatasetParams) -> DataFrame:
@@ -143,7 +116,7 @@ def kept_sessions(plays: DataFrame, params: DatasetParams = DatasetParams(), det
     ``num_tracks`` and ``engaged_length`` describe the session before filtering. A play has its user, time and track,
     and those ``PLAY_DETAILS`` that are asked for: Spark can't prune the others later, from behind a checkpoint.
     """
-    return apply_support(checkpoint(usable_sessions(plays, params, details)), params)
+    return apply_support(usable_sessions(plays, params, details), params)
 
 
 def flatten(sessions: DataFrame) -> DataFrame:

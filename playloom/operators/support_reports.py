@@ -93,7 +93,7 @@ def _count_nested(sessions: DataFrame) -> tuple[int, int, int, int]:
 
 def filter_funnel(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
     """The plays, sessions, tracks and users left after each stage. A pass that wasn't needed repeats the counts."""
-    passes = support_passes(checkpoint(usable_sessions(plays, params)), params)
+    passes = support_passes(usable_sessions(plays, params), params)
     flat = [partial(_count, rows) for rows in (plays, plays.where(is_engaged(params)))]
     counts = in_parallel(plays.sparkSession, chain(flat, (partial(_count_nested, left) for left in passes)))
 
@@ -107,7 +107,7 @@ def filter_funnel(plays: DataFrame, params: DatasetParams = DatasetParams()) ->
 
 def threshold_sweep(plays: DataFrame, supports: Sequence[int], params: DatasetParams = DatasetParams()) -> DataFrame:
     """The size of the training set under each minimum track support. The plays are shuffled once for all of them."""
-    usable = checkpoint(usable_sessions(plays, params))
+    usable = usable_sessions(plays, params)
 
     def measure(support: int) -> tuple[int, ...]:
         return support, *_count_nested(apply_support(usable, replace(params, min_item_support=support)))

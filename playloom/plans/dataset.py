@@ -9,16 +9,16 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams, Run
 from playloom.operators.drift import Baseline, training_baseline
-from playloom.operators.relations import parse_sessions, session_plays
+from playloom.operators.relations import REJECT_REASONS, parse_sessions, session_plays
 from playloom.operators.sequences import build_sequences, build_vocabularies
 from playloom.operators.splits import TRAIN, session_keys, split_rule
 from playloom.operators.staging import checkpoint, spread
-from playloom.operators.support import PLAY_DETAILS, flatten, kept_sessions
+from playloom.operators.support import PLAY_DETAILS, flatten, kept_sessions, stored_by_session
 from playloom.session import in_parallel
 from playloom.sources.location import Location, plain_name
 from playloom.sources.manifest import Manifest
@@ -119,18 +119,18 @@ def publish_dataset(
     """
     spark, version = root.spark, version or run.dataset_version()
     folder = _version_folder(root, version)
-    sessions = checkpoint(kept_sessions(plays, params, PLAY_DETAILS))
+    sessions = stored_by_session(kept_sessions(plays, params, PLAY_DETAILS))
     vocabularies, split = in_parallel(
         spark, [lambda: build_vocabularies(sessions), lambda: split_rule(session_keys(sessions), params)]
     )
     sessions = sessions.withColumn("split", split)
-    is_train = F.col("split") == TRAIN
+    sequences, is_train = checkpoint(build_sequences(sessions, vocabularies)), F.col("split") == TRAIN
 
     manifest = Manifest(folder)
     manifest.withdraw()
     writers = {
-        "train": lambda: (folder / "train").write(build_sequences(sessions.where(is_train), vocabularies)),
-        "test": lambda: (folder / "test").write(build_sequences(sessions.where(~is_train), vocabularies)),
+        "train": lambda: (folder / "train").write(sequences.where(is_train)),
+        "test": lambda: (folder / "test").write(sequences.where(~is_train)),
         "item2idx": lambda: write_vocabulary(vocabularies.items.frame.toDF("raw_id", "idx"), folder / "item2idx"),
         "user2idx": lambda: write_vocabulary(vocabularies.users.frame.toDF("raw_id", "idx"), folder / "user2idx"),
         "interactions": lambda: (folder / "interactions").write(flatten(sessions)),
@@ -162,7 +162,8 @@ def build_dataset(
     version: str | None = None,
 ) -> DatasetVersion:
     """The main job: from raw sessions to a published version. Its manifest counts the rejected sessions by reason."""
-    parsed = checkpoint(parse_sessions(spread(raw_sessions)))
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).groupBy("reject_reason").count().collect()
-    notes = {"rejected_sessions": dict(sorted(rejected))}
+    rejected = Observation()
+    counts = (F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in REJECT_REASONS)
+    parsed = checkpoint(parse_sessions(spread(raw_sessions)).observe(rejected, *counts))
+    notes = {"rejected_sessions": {reason: count for reason, count in sorted(rejected.get.items()) if count}}
     return publish_dataset(session_plays(parsed, params.skip_ratio_threshold), root, run, params, version, notes)

@@ -1,16 +1,23 @@
-"""Ingest tar archives of entity files into one Parquet table per entity, with a column per property."""
+"""Ingest tar archives of entity files: every line into one table per entity, and each id's current line into a catalog.
+
+Each run is one load of the archives that no earlier load finished.
+"""
 
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections import defaultdict
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from playloom.config import Run
+from playloom.functions.columns import named
 from playloom.operators.entities import (
     ENTITIES,
+    common_type,
     entity_of,
     parse_lines,
     split_lines,
@@ -18,34 +25,52 @@ from playloom.operators.entities import (
     widen,
     with_cells,
 )
-from playloom.operators.staging import checkpoint
+from playloom.operators.joins import lookup
+from playloom.operators.staging import checkpoint, stage
 from playloom.session import in_parallel
-from playloom.sources.archives import entity_file_blocks
+from playloom.sources.archives import TAR_SUFFIX, entity_file_blocks
+from playloom.sources.deliveries import TAKEN, finished_part, new_objects, not_yet_loaded, stored_names
+from playloom.sources.keyed_table import KeyedTable, LoadLog
 from playloom.sources.location import Location
+from playloom.sources.objects import with_suffix
+from playloom.sources.tables import read_folders
 
 logger = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 100_000
-MAX_COLUMNS = 900
 
 _FILE_KEYS = ["object_key", "member", "entity"]
 _SOURCES_SCHEMA = "object_key string, member string, entity string, accepted bigint, rejected bigint"
+_CATALOG_SCHEMA = (
+    "entity string, id bigint, modified_at timestamp, object_key string, ts bigint, properties string, "
+    "relations string, line_count bigint"
+)
+
 
+def _loads(root: Location) -> LoadLog:
+    return LoadLog(root / "processed/entities")
 
-def _folder(root: Location) -> Location:
-    return root / "processed/entities"
 
+def _table(root: Location, entity: str) -> Location:
+    return _loads(root).folder / entity
 
-def _marker(root: Location, entity: str) -> Location:
-    return _folder(root) / entity / "finished.json"
 
+def _entity_files(archives: DataFrame, report: Location) -> DataFrame:
+    """The blocks of the files of known entities. Unreadable archives go into the report."""
+    blocks, unreadable = entity_file_blocks(archives)
+    if unreadable is not None:
+        logger.warning("%d archives are unreadable; see %s", report.write(unreadable, "json"), report)
+    return blocks.withColumn("entity", entity_of(F.col("member"))).where(F.col("entity").isNotNull())
 
-def _load(objects: DataFrame, root: Location, run: Run, entities: list[str], rows_per_file: int) -> None:
-    blocks = checkpoint(entity_file_blocks(objects))
-    files = blocks.withColumn("entity", entity_of(F.col("member"))).where(F.col("entity").isin(entities))
-    parsed = parse_lines(split_lines(files.select(*_FILE_KEYS, "file_bytes")))
-    records = checkpoint(with_cells(parsed).select(*_FILE_KEYS, "accepted", "cells"))
-    layouts = table_layouts(records, MAX_COLUMNS)
+
+def _load(archives: DataFrame, keys: DataFrame, root: Location, run: Run, rows_per_file: int) -> None:
+    loads, rejected = _loads(root), Observation()
+    number, earlier = loads.next_number(), (loads.latest() or {}).get("entities", {})
+    files = _entity_files(archives, loads.location(number) / "unreadable_archives")
+    parsed = with_cells(parse_lines(split_lines(files.select(*_FILE_KEYS, "file_bytes"))))
+    rejects = (F.count_if((F.col("entity") == entity) & ~F.col("accepted")).alias(entity) for entity in ENTITIES)
+    records = checkpoint(parsed.select(*_FILE_KEYS, "accepted", "cells").observe(rejected, *rejects))
+    layouts = table_layouts(records)
     # The files join in so that one with nothing but blank lines is still listed.
     sources = (
         records.unionByName(files.select(_FILE_KEYS), allowMissingColumns=True)
@@ -53,41 +78,88 @@ def _load(objects: DataFrame, root: Location, run: Run, entities: list[str], row
         .agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
     )
 
-    def report_damage() -> None:
-        report = _folder(root) / "unreadable_archives"
-        if damaged := report.write(blocks.where(F.col("error").isNotNull()).select("object_key", "error"), "json"):
-            logger.warning("%d archives are unreadable; see %s", damaged, report)
-
-    def publish(entity: str) -> None:
-        folder, own = _folder(root) / entity, F.col("entity") == entity
-        table = widen(records.where(own & F.col("accepted")), layouts[entity], MAX_COLUMNS)
-        counts = {
-            "accepted": (folder / "table").write(table, maxRecordsPerFile=rows_per_file),
-            "rejected": records.where(own & ~F.col("accepted")).count(),
-            "source_files": (folder / "sources").write(sources.where(own), "json"),
-        }
-        paths = {"table": (folder / "table").path, "sources": (folder / "sources").path}
-        _marker(root, entity).write_json({**run.stamp(), **counts, **paths})
-
-    in_parallel(root.spark, [report_damage, *(partial(publish, entity) for entity in entities)])
+    def publish(entity: str) -> dict:
+        """Write the entity's part of this load. Gives its column types, and the names and counts of all loads."""
+        before = earlier.get(entity, {"stored": {}, "accepted": 0, "rejected": 0})
+        stored = stored_names(layouts[entity], before["stored"], ["load"])
+        table = widen(records.where((F.col("entity") == entity) & F.col("accepted")), layouts[entity], stored)
+        accepted = (_table(root, entity) / f"load={number}").write(table, maxRecordsPerFile=rows_per_file)
+        counts = {"accepted": before["accepted"] + accepted, "rejected": before["rejected"] + rejected.get[entity]}
+        return {"table": _table(root, entity).path, **counts, "stored": stored, "types": layouts[entity]}
+
+    *published, source_files, _ = in_parallel(
+        root.spark,
+        [
+            *(partial(publish, entity) for entity in ENTITIES),
+            lambda: (loads.location(number) / "sources").write(sources, "json"),
+            lambda: (loads.location(number) / TAKEN).write(keys),
+        ],
+    )
+    origin = {"source_files": source_files, "sources": (loads.location(number) / "sources").path}
+    loads.record(number, **run.stamp(), **origin, entities=dict(zip(ENTITIES, published)))
 
 
 def ingest_entities(objects: DataFrame, root: Location, run: Run, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the table of every entity that no earlier run finished, and then the manifest of all of them."""
-    manifest = _folder(root) / "manifest.json"
-    pending = [entity for entity in ENTITIES if _marker(root, entity).read_json() is None]
-    if pending:
-        _load(objects, root, run, pending, rows_per_file)
-    if pending or manifest.read_json() is None:
-        manifest.write_json({**run.stamp(), "entities": {name: _marker(root, name).read_json() for name in ENTITIES}})
+    """Add the lines of the archives that are new to ``root`` to the entity tables, and then write the manifest."""
+    loads = _loads(root)
+    archives, pending = not_yet_loaded(with_suffix(objects, TAR_SUFFIX), loads)
+    if pending.rows or not loads.next_number():
+        _load(archives, pending.frame, root, run, rows_per_file)
+    if (manifest := loads.folder / "manifest.json").read_json() != loads.latest():
+        manifest.write_json(loads.latest())
 
 
 def read_entity(root: Location, entity: str) -> DataFrame:
-    if _marker(root, entity).read_json() is None:
+    """The entity's lines of all loads, with a column per property in a type that holds the values of every load."""
+    loads, by_layout, types = _loads(root), defaultdict(list), defaultdict(set)
+    if (latest := loads.latest()) is None:
         raise FileNotFoundError(f"entity {entity!r} has not been ingested into {root}")
-    return root.spark.read.parquet((_folder(root) / entity / "table").path)
+    stored = latest["entities"][entity]["stored"]
+    for number in range(latest["load"] + 1):
+        layout = tuple((stored[name], kind) for name, kind in loads.facts(number)["entities"][entity]["types"].items())
+        by_layout[layout].append(_table(root, entity) / f"load={number}")
+        for name, kind in layout:
+            types[name].add(kind)
+
+    def read(layout: tuple) -> DataFrame:
+        schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in layout])
+        widened = {name: named(name).cast(common_type(types[name])) for name in schema.names if len(types[name]) > 1}
+        return read_folders(root.spark, by_layout[layout], schema).withColumns(widened)
+
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(read, by_layout))
 
 
 def read_sources(root: Location) -> DataFrame:
     """Accepted and rejected lines of every file that fed an entity."""
-    return root.spark.read.schema(_SOURCES_SCHEMA).json([(_folder(root) / name / "sources").path for name in ENTITIES])
+    return finished_part(_loads(root), "sources", _SOURCES_SCHEMA, "json")
+
+
+def entity_catalog(root: Location) -> KeyedTable:
+    return KeyedTable(root / "processed/catalog", _CATALOG_SCHEMA, ["entity", "id"])
+
+
+def refresh_catalog(objects: DataFrame, root: Location) -> None:
+    """Bring each id's current line and line count up to date with the archives that the catalog hasn't taken in.
+
+    The current line is the last one of the archive that was modified last, so archives may come in any order. The
+    upsert is also what marks them as taken, so a stopped load neither loses nor doubles a line.
+    """
+    catalog = entity_catalog(root)
+    done = catalog.notes().get("deliveries", 0)
+    folders = [catalog.folder / f"deliveries/{number}" for number in range(done + 1)]
+    archives, pending = new_objects(with_suffix(objects, TAR_SUFFIX), [folder / TAKEN for folder in folders[:done]])
+    if not pending.rows:
+        return
+
+    def current(lines: DataFrame, *place: str) -> DataFrame:
+        line = F.max(F.struct("modified_at", "object_key", *place, "ts", "properties", "relations")).alias("line")
+        newest = lines.groupBy(*catalog.keys).agg(line, F.sum("line_count").alias("line_count"))
+        return newest.select(*catalog.keys, "line.*", "line_count").drop(*place)
+
+    files = _entity_files(archives, folders[done] / "unreadable_archives")
+    dated = lookup(files, archives.select("object_key", "modified_at"), "object_key")
+    accepted = parse_lines(split_lines(dated, "line_no")).where("accepted").withColumn("line_count", F.lit(1))
+    incoming = checkpoint(current(accepted, "member", "block_no", "line_no"))
+    known = catalog.rows_of(stage(incoming.select(*catalog.keys)))
+    (folders[done] / TAKEN).write(pending.frame)
+    catalog.upsert(current(incoming.unionByName(known)), deliveries=done + 1)

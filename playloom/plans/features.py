@@ -4,22 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from playloom.config import Run
+from playloom.functions.columns import named
 from playloom.functions.numbers import to_integer
-from playloom.operators.features import keyword_features, named_features
+from playloom.operators.features import keyword_columns, keyword_features, named_features
 from playloom.plans.metadata import read_sheet
 from playloom.sources.location import Location, plain_name
+from playloom.sources.tables import AUDIO_FEATURES
 
+MEASUREMENT_SHEET = "measurements.csv"
 
-def songs_from_sheet(root: Location, member: str) -> DataFrame:
-    """An ingested sheet of measurements as a song table: its first column is the ``track_id``."""
-    sheet = read_sheet(root, member).withColumnRenamed("row_key", "track_id")
-    return sheet.withColumn("track_id", to_integer(F.col("track_id")))
+_SHEET_KEYS = ("object_key", "row_key")
+_AUDIO_COLUMNS = ["analysis_audio_features" + (f".{n}" if n else "") for n in range(len(AUDIO_FEATURES))]
+
+
+def songs_from_sheet(root: Location, sheet: str = MEASUREMENT_SHEET) -> DataFrame:
+    """All deliveries of an ingested sheet of measurements, for ``SHEET_KEYWORD_FEATURES``."""
+    return read_sheet(root, sheet).records.drop("member")
+
+
+def audio_from_sheet(root: Location, sheet: str = MEASUREMENT_SHEET) -> DataFrame:
+    """The sheet's eight audio features, for ``SHEET_NAMED_FEATURES``. One that no delivery has is null."""
+    ingested = read_sheet(root, sheet)
+    cells = (named(ingested.columns[name]) if name in ingested.columns else F.lit(None) for name in _AUDIO_COLUMNS)
+    features = (cell.cast("string").alias(name) for cell, name in zip(cells, _AUDIO_COLUMNS))
+    return ingested.records.select("object_key", to_integer(F.col("row_key")).alias("track_id"), *features)
+
+
+def _sheet_keyword_features(songs: DataFrame) -> DataFrame:
+    """Deliveries decide a sheet's columns, so one without any feature is no error. It just has no usable record."""
+    if not keyword_columns([name for name in songs.columns if name not in _SHEET_KEYS]):
+        return songs.select(*_SHEET_KEYS).limit(0)
+    return keyword_features(songs, _SHEET_KEYS)
 
 
 @dataclass(frozen=True)
@@ -29,6 +51,7 @@ class FeatureTable:
     name: str
     compute: Callable[[DataFrame], DataFrame]
     normalization: str
+    keys: str = "track_id bigint"
 
     def _table(self, root: Location, version: str) -> Location:
         return root / "features" / f"v{plain_name(version)}" / self.name
@@ -41,7 +64,7 @@ class FeatureTable:
         version = run.day
         if self._manifest(root, version).read_json() is None:
             features = self.compute(songs)
-            names = [name for name in features.columns if name != "track_id"]
+            names = features.columns[len(StructType.fromDDL(self.keys)) :]
             song_count = self._table(root, version).write(features, "csv")
             self._manifest(root, version).write_json(
                 {
@@ -60,8 +83,20 @@ class FeatureTable:
         if manifest is None:
             raise FileNotFoundError(f"{self._table(root, version)} has no manifest")
         features = (StructField(name, DoubleType()) for name in manifest["features"])
-        return self._table(root, version).read(StructType([StructField("track_id", LongType()), *features]), "csv")
+        return self._table(root, version).read(StructType([*StructType.fromDDL(self.keys), *features]), "csv")
 
 
 KEYWORD_FEATURES = FeatureTable("keyword_features", keyword_features, "every feature min-max scaled to 0..1")
 NAMED_FEATURES = FeatureTable("named_features", named_features, "tempo min-max scaled to 0..1, the others as measured")
+SHEET_KEYWORD_FEATURES = FeatureTable(
+    "sheet_keyword_features",
+    _sheet_keyword_features,
+    KEYWORD_FEATURES.normalization,
+    "object_key string, row_key string",
+)
+SHEET_NAMED_FEATURES = FeatureTable(
+    "sheet_named_features",
+    partial(named_features, carried=("object_key", "track_id")),
+    NAMED_FEATURES.normalization,
+    "object_key string, track_id bigint",
+)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams, Run
 from playloom.functions.numbers import nan_to_null
 from playloom.operators.feedback import live_plays
+from playloom.operators.joins import lookup
+from playloom.operators.staging import Staged, stage
 from playloom.plans.dataset import DatasetVersion, next_version, publish_dataset
 from playloom.sources.keyed_table import KeyedTable
 from playloom.sources.location import Location
@@ -17,21 +21,38 @@ HISTORY_TAG = "history"
 
 
 def history_table(root: Location) -> KeyedTable:
-    """Plays by session. ``from_feedback`` tells merged sessions apart, since a client may send any ``source_tag``."""
+    """Plays by session. ``from_feedback`` tells merged sessions apart, since a client may send any ``source_tag``.
+
+    The history is only ever read as a whole, so it isn't divided into buckets.
+    """
     schema = f"{SCHEMAS['plays']}, source_tag string, from_feedback boolean"
-    return KeyedTable(root / "processed/history", schema, ["session_id"])
+    return KeyedTable(root / "processed/history", schema, ["session_id"], bucket_rows=sys.maxsize)
+
+
+def _changed_sessions(delivered: DataFrame, stored: DataFrame) -> Staged:
+    """Sessions are compared by the sum of their plays' hashes, so only one row of each is shuffled."""
+
+    def digests(plays: DataFrame, name: str) -> DataFrame:
+        play = F.xxhash64(F.to_json(F.struct(stored.columns))).cast("decimal(20, 0)")
+        return plays.groupBy("session_id").agg(F.sum(play).alias(name), F.max("from_feedback").alias(f"{name}_is_live"))
+
+    both = digests(delivered, "new").join(digests(stored, "old"), "session_id", "left")
+    return stage(both.where("old is null or (new != old and not old_is_live)").select("session_id"))
 
 
 def merge_feedback(plays: DataFrame, log: DataFrame, root: Location) -> DataFrame:
     """Replace or add the log's sessions as a whole and return the merged history.
 
-    ``plays`` is stored the first time only. After that a merge writes just the live sessions, and can be repeated
-    or rerun after a stop without losing or doubling a row.
+    Of ``plays``, the sessions that are new or have changed are stored first, unless feedback has replaced them. So a
+    merge writes only what is new, and can be repeated or rerun after a stop without losing or doubling a row.
     """
     history = history_table(root)
+    measures = {name: nan_to_null(F.col(name)) for name in ("playtime", "playratio")}
+    delivered = plays.withColumns({**measures, "source_tag": F.lit(HISTORY_TAG), "from_feedback": F.lit(False)})
     if not history.live_loads():
-        measures = {name: nan_to_null(F.col(name)) for name in ("playtime", "playratio")}
-        history.upsert(plays.withColumns({**measures, "source_tag": F.lit(HISTORY_TAG), "from_feedback": F.lit(False)}))
+        history.upsert(delivered)
+    elif (changed := _changed_sessions(delivered, history.read())).rows:
+        history.upsert(lookup(delivered, changed, "session_id", "left_semi"))
     history.upsert(live_plays(log).withColumn("from_feedback", F.lit(True)))
     return history.read()
 

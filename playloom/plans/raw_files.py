@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from playloom.config import Run
 from playloom.operators.provenance import audio_downloads, file_provenance
-from playloom.operators.staging import checkpoint
 from playloom.sources.location import Location
-from playloom.sources.session_chunks import read_session_chunks
+from playloom.sources.parquet_files import read_parquet_files
 
 logger = logging.getLogger(__name__)
 
+CHUNK_PREFIX = "processed/chunks/sessions/"
+
+_CHUNK_SCHEMA = "id bigint, timestamp bigint, numtracks bigint, playtime bigint, relations string, device string"
 _PROVENANCE_SCHEMA = (
     "object_key string, source_name string, size_bytes bigint, sha256 string, source_files bigint, source_bytes bigint"
 )
@@ -41,8 +43,9 @@ def read_downloads(root: Location) -> DataFrame:
 
 def load_session_chunks(objects: DataFrame, root: Location, run: Run) -> DataFrame:
     """The rows of all readable session chunks. The others are listed in a report and counted in the log."""
-    chunks = checkpoint(read_session_chunks(objects))
-    report = root / "processed/unreadable_chunks" / run.id
-    if damaged := report.write(chunks.where(F.col("error").isNotNull()).select("object_key", "error"), "json"):
-        logger.warning("%d session chunks are unreadable; see %s", damaged, report)
-    return chunks.where(F.col("error").isNull()).drop("error")
+    chunks = objects.where(F.col("object_key").startswith(CHUNK_PREFIX))
+    sessions, unreadable = read_parquet_files(chunks, _CHUNK_SCHEMA)
+    if unreadable.rows:
+        report = root / "processed/unreadable_chunks" / run.id
+        logger.warning("%d session chunks are unreadable; see %s", report.write(unreadable.frame, "json"), report)
+    return sessions.withColumnRenamed("timestamp", "ts")

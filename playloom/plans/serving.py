@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playloom.config import Run
 from playloom.operators.feedback import latest_events
-from playloom.operators.joins import lookup
 from playloom.operators.model_inputs import (
     EVENT_COLUMNS,
     ServingVocabulary,
@@ -16,6 +15,7 @@ from playloom.operators.model_inputs import (
     newest_artifacts,
 )
 from playloom.operators.staging import checkpoint, stage
+from playloom.plans.dataset import DatasetVersion
 from playloom.sources.keyed_table import KeyedTable, LoadLog
 from playloom.sources.location import Location
 from playloom.sources.tables import small_table
@@ -35,6 +35,7 @@ class VocabularyStore:
     """The vocabulary that is being served. A new one takes over as a whole, once all its entries are written."""
 
     def __init__(self, root: Location) -> None:
+        self._root = root
         self._loads = LoadLog(root / "serving/vocabulary")
         self._staged: tuple[dict | None, ServingVocabulary] | None = None
 
@@ -59,6 +60,12 @@ class VocabularyStore:
         self.publish(entries, key, run)
         return key
 
+    def serve_dataset(self, version: str, run: Run) -> str:
+        """Serve a dataset version's own item vocabulary, even an empty one. An unfinished version changes nothing."""
+        entries = DatasetVersion.open(self._root, version).table("item2idx")
+        self.publish(entries.toDF("track_id", "item_idx"), version, run)
+        return version
+
     def read(self) -> DataFrame:
         """The served entries as text, each with the version; none before the first publication."""
         return self._read(self._loads.latest())
@@ -94,6 +101,9 @@ def merge_events(events: DataFrame, sessions: KeyedTable) -> None:
     def summarize(rows: DataFrame, first: str, last: str) -> DataFrame:
         return latest_events(rows, EVENT_COLUMNS, first_seen=F.min(first), last_seen=F.max(last))
 
-    incoming = checkpoint(summarize(events, "ingested_at", "ingested_at"))
-    known = lookup(sessions.read(), incoming.select("session_id"), "session_id", "left_semi", skewed=False)
-    sessions.upsert(summarize(incoming.unionByName(known), "first_seen", "last_seen"))
+    incoming = summarize(events, "ingested_at", "ingested_at")
+    if sessions.live_loads():
+        incoming = checkpoint(incoming)
+        known = sessions.rows_of(stage(incoming.select("session_id")))
+        incoming = summarize(incoming.unionByName(known), "first_seen", "last_seen")
+    sessions.upsert(incoming)

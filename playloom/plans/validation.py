@@ -11,13 +11,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playloom.config import Run
 from playloom.operators.features import named_features
 from playloom.operators.rules import CATALOG_RULES, RuleSet, accepted_rows
 from playloom.plans.entities import read_entity
+from playloom.plans.features import FeatureTable
 from playloom.session import in_parallel
-from playloom.sources.location import CSV_OPTIONS, Location, plain_name
+from playloom.sources.location import Location, plain_name
 from playloom.sources.tables import read_catalog_table, small_table, table_location
 
 logger = logging.getLogger(__name__)
@@ -38,6 +40,7 @@ def validate_table(table: DataFrame, name: str, rule_set: RuleSet, root: Locatio
     failures = (F.count_if(rule.condition(table.columns)).alias(f"rule_{n}") for n, rule in enumerate(rule_set.rules))
     checked = rule_set.check(table).observe(observed, F.count("*").alias("rows"), *failures)
     accepted = _clean_copy(root, name).write(accepted_rows(checked), rule_set.file_format)
+    (_clean_copy(root, name) / "_schema.json").write_json(accepted_rows(checked).schema.jsonValue())
     total, *broken = observed.get.values()
     return {
         "total_rows": total,
@@ -82,12 +85,21 @@ def validate_catalog(
 
 
 def validate_entities(root: Location, run: Run) -> dict[str, Any]:
-    """Validate the tracks, users and playlists that were ingested into ``root`` by the catalog's rules."""
-    readers = {
-        "catalog_tracks": lambda: read_entity(root, "tracks").withColumnRenamed("name", "track_name"),
-        "listeners": lambda: read_entity(root, "users"),
-        "playlists": lambda: read_entity(root, "playlist"),
-    }
+    """Validate the tracks, users and playlists that were ingested into ``root`` by the catalog's rules.
+
+    Ingest leaves out a column that is null in every line, so here a rule's missing column is one of nulls.
+    """
+
+    def read(name: str, entity: str) -> DataFrame:
+        table = read_entity(root, entity)
+        if entity == "tracks" and "track_name" not in table.columns:
+            table = table.withColumnRenamed("name", "track_name")
+        needed = {column for rule in CATALOG_RULES[name].rules for column in rule.columns}
+        missing = sorted(needed - {column.lower() for column in table.columns})
+        return table.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
+
+    entities = {"catalog_tracks": "tracks", "listeners": "users", "playlists": "playlist"}
+    readers = {name: partial(read, name, entity) for name, entity in entities.items()}
     return validate_tables(readers, root, run, CATALOG_RULES)
 
 
@@ -103,11 +115,18 @@ def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
 
 
 def read_validated(root: Location, name: str, rule_sets: Mapping[str, RuleSet] = CATALOG_RULES) -> DataFrame:
-    """A table's clean copy. The numeric columns of a CSV copy come back as numbers."""
-    rule_set, path = rule_sets[name], _clean_copy(root, name).path
-    if rule_set.file_format != "csv":
-        return root.spark.read.load(path, rule_set.file_format)
-    return root.spark.read.csv(path, inferSchema=True, **CSV_OPTIONS)
+    """A table's clean copy, with the schema that it was written with."""
+    folder = _clean_copy(root, name)
+    if (schema := (folder / "_schema.json").read_json()) is None:
+        raise FileNotFoundError(f"{name!r} has not been validated into {root}")
+    return folder.read(StructType.fromJson(schema), rule_sets[name].file_format)
+
+
+def validate_published_features(table: FeatureTable, version: str, root: Location, run: Run) -> DataFrame:
+    """Validate a published table of named features as read back, and return its rows with their verdicts."""
+    published, rules = table.read(root, version), CATALOG_RULES["audio_features"]
+    validate_tables({table.name: lambda: published}, root, run, {table.name: rules})
+    return rules.check(published)
 
 
 def publish_cold_start_catalog(songs: DataFrame, root: Location) -> DataFrame:

@@ -15,7 +15,9 @@ from playloom.operators.staging import checkpoint, spread
 from playloom.operators.support import flatten, is_engaged, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, build_dataset, publish_dataset
 from playloom.plans.history import merge_feedback, rebuild_with_feedback, with_feedback_flag
+from playloom.plans.raw_files import load_session_chunks
 from playloom.session import fresh_folder
+from playloom.sources.objects import read_objects
 from playloom.sources.tables import read_table, small_table
 
 SWEPT_SUPPORTS = (2, 5, 10, 20)
@@ -39,6 +41,13 @@ def build_session_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dataset(read_table(spark, data_dir, "raw_sessions"), fresh_folder(spark, "dataset"), Run()).sequences()
 
 
+def build_dataset_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job straight from ingested session chunks, whichever of them are damaged or differ in layout."""
+    root, run = fresh_folder(spark, "dataset"), Run()
+    raw_sessions = load_session_chunks(read_objects(spark, data_dir, "session_chunks"), root, run)
+    return build_dataset(raw_sessions, root, run).sequences()
+
+
 def parse_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw session: its user, time and number of tracks if it is usable, or else why it isn't."""
     accepted = F.col("reject_reason").isNull()

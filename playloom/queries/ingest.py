@@ -6,21 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.config import Run
+from playloom.functions.columns import named
 from playloom.operators.entities import discover_columns, parse_lines, with_cells
 from playloom.operators.relations import session_yield
 from playloom.operators.staging import checkpoint
-from playloom.plans import entities, metadata, raw_files
+from playloom.plans import entities, features, feedback_batches, metadata, raw_files
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import run_stages
-from playloom.plans.validation import report_table, validate_entities
+from playloom.plans.validation import report_table, validate_entities, validate_published_features
 from playloom.session import fresh_folder
-from playloom.sources.archives import SHEET_SUFFIX, extract_members
+from playloom.sources.archives import SHEET_SUFFIX, TAR_SUFFIX, extract_members
 from playloom.sources.entity_files import read_entity_lines
+from playloom.sources.location import Location
 from playloom.sources.objects import read_objects, with_suffix
-from playloom.sources.sheets import clean_records, read_sheets
+from playloom.sources.sheets import sheet_cells
 from playloom.sources.tables import small_table
 from playloom.sources.vocab_json import read_vocabulary, read_vocabulary_objects, write_vocabulary
 
+# Header rows of the sheets in the store ``sheet_archives``; the others have two.
+EXPORT_HEADER_ROWS = {"raw_tracks.csv": 1, "genres.csv": 1}
+
+
+def _with_ingested_sheets(spark: SparkSession, data_dir: str) -> tuple[Location, Run]:
+    root, run = fresh_folder(spark, "sheets"), Run()
+    metadata.ingest_metadata(read_objects(spark, data_dir, "sheet_archives"), root, run, EXPORT_HEADER_ROWS)
+    return root, run
+
+
+def ingest_sheet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine all deliveries of each song sheet into one table; one row per stored column, with what it holds."""
+    return metadata.profile_sheets(_with_ingested_sheets(spark, data_dir)[0])
+
+
+def sheet_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish scaled keyword features from all deliveries of the measurement sheet; one row per record and feature."""
+    (root, run), table = _with_ingested_sheets(spark, data_dir), features.SHEET_KEYWORD_FEATURES
+    published = table.read(root, table.publish(features.songs_from_sheet(root), root, run))
+    values = F.create_map(*(part for name in published.columns[2:] for part in (F.lit(name), named(name))))
+    cells = F.explode(values.cast("map<string,double>")).alias("feature_name", "scaled_value")
+    return published.select("object_key", "row_key", cells)
+
+
+def validate_sheet_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight named features of the measurement sheet and validate the file; one row per published record."""
+    (root, run), table = _with_ingested_sheets(spark, data_dir), features.SHEET_NAMED_FEATURES
+    return validate_published_features(table, table.publish(features.audio_from_sheet(root), root, run), root, run)
+
 
 def ingest_metadata_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn zip archives of song sheets into clean Parquet tables; one row per sheet with its status and counts."""
@@ -36,6 +67,27 @@ def ingest_entity_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.read_sources(root)
 
 
+def refresh_entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current line of every track, user, playlist and session after the archives came in three loads.
+
+    The newest third comes first and the oldest last, and then the second load is offered again.
+    """
+    root, archives = fresh_folder(spark, "catalog"), with_suffix(read_objects(spark, data_dir), TAR_SUFFIX)
+    time = F.unix_micros("modified_at")
+    early, late = archives.agg(F.percentile_approx(time, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    between = (time > early) & (time <= late)
+    for load in (time > late, between, time <= early, between):
+        entities.refresh_catalog(archives.where(load), root)
+    return entities.entity_catalog(root).read().drop("modified_at")
+
+
+def compact_feedback_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the feedback service's batch files into one log by day; one row per event, with its file's recency."""
+    root = fresh_folder(spark, "daily-log")
+    feedback_batches.compact_batches(read_objects(spark, data_dir, "feedback_batches"), root, Run())
+    return feedback_batches.read_daily_log(root)
+
+
 def resume_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an ingest run after its first step, resume it and run it once more; one row per run and step reached."""
     root = fresh_folder(spark, "ingest")
@@ -62,8 +114,7 @@ def extract_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_two_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all sheets with two header rows; one row per non-key column of each record that isn't empty."""
-    records = clean_records(read_sheets(with_suffix(read_objects(spark, data_dir), SHEET_SUFFIX)))
-    return records.select("object_key", "row_key", F.explode("cells").alias("column_name", "cell"))
+    return sheet_cells(with_suffix(read_objects(spark, data_dir), SHEET_SUFFIX))
 
 
 def parse_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playloom.plans.dataset import publish_dataset
 from playloom.plans.serving import VocabularyStore, merge_events, session_table
+from playloom.queries.dataset import PUBLICATION_RUN
 from playloom.queries.feedback import reload_if_present
 from playloom.queries.monitoring import history_baseline
 from playloom.session import fresh_folder
@@ -14,7 +16,7 @@ from playloom.streaming.feedback_log import FeedbackLogJob
 from playloom.streaming.intake import SessionIntakeJob
 from playloom.streaming.model_inputs import ModelInputsJob
 from playloom.streaming.monitoring import FeedbackStatsJob, HourlyDriftJob
-from playloom.streaming.replay import replay
+from playloom.streaming.replay import DELIVERIES, replay
 from playloom.streaming.session_state import OnlineFeaturesJob, SessionStateJob
 from playloom.streaming.visits import IdleSessionsJob
 
@@ -25,6 +27,14 @@ def _serving_root(spark: SparkSession, data_dir: str) -> Location:
     return root
 
 
+def _answers(root: Location, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    sessions = session_table(root)
+    merge_events(read_table(root.spark, data_dir, "feedback_log"), sessions)
+    job = ModelInputsJob(root, sessions)
+    replay(read_table(root.spark, data_dir, "rec_requests"), job.start, deliveries)
+    return job.result().drop("computed_at", "batch_id")
+
+
 def stream_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet log after all posts came in: every accepted post once, completed, with the batch that holds it."""
     job = FeedbackLogJob(fresh_folder(spark, "feedback-log"))
@@ -34,12 +44,15 @@ def stream_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request: its session's latest event encoded with the serving vocabulary, or an error."""
+    return _answers(_serving_root(spark, data_dir), data_dir).drop("vocab_version")
+
+
+def serve_dataset_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer per request after a newly built dataset's own vocabulary has replaced the one in service."""
     root = _serving_root(spark, data_dir)
-    sessions = session_table(root)
-    merge_events(read_table(spark, data_dir, "feedback_log"), sessions)
-    job = ModelInputsJob(root, sessions)
-    replay(read_table(spark, data_dir, "rec_requests"), job.start)
-    return job.result().drop("computed_at", "batch_id")
+    dataset = publish_dataset(read_table(spark, data_dir, "plays"), root, PUBLICATION_RUN)
+    VocabularyStore(root).serve_dataset(dataset.version, PUBLICATION_RUN)
+    return _answers(root, data_dir, deliveries=1)
 
 
 def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:

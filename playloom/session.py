@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_overrides: dict[tuple[int, str], list[str]] = {}
+_overrides_lock = threading.Lock()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting that affects no result, until the last of the threads that changed it is through."""
+    with _overrides_lock:
+        replaced = _overrides.setdefault((id(spark), setting), [])
+        replaced.append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            spark.conf.set(setting, replaced.pop())
+
+
 def checkpoint_folder(spark: SparkSession) -> Location:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

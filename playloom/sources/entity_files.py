@@ -9,7 +9,7 @@ from playloom.operators.entities import entity_of, split_lines, stripped_lines
 from playloom.operators.staging import deal_out
 from playloom.sources.archives import ENTITY_SUFFIX
 from playloom.sources.location import Location
-from playloom.sources.objects import has_object_table, key_below, read_objects, with_suffix
+from playloom.sources.objects import content_of, has_object_table, key_below, read_objects, with_suffix
 
 
 def _routed(rows: DataFrame, content: str) -> DataFrame:
@@ -21,13 +21,18 @@ def read_entity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``object_key, entity, line`` for the files of known entities. Many tasks share the lines of a huge file.
 
     Spark splits a file in a folder by itself. A file in a table is one value, so its lines are dealt out, which
-    costs far less than parsing them.
+    costs far less than parsing them. So are those of a file whose name Spark's reader takes for hidden.
     """
+    objects = with_suffix(read_objects(spark, data_dir), ENTITY_SUFFIX)
+
+    def dealt_out(files: DataFrame) -> DataFrame:
+        return deal_out(split_lines(_routed(files.select("object_key", content_of(files)), "file_bytes")))
+
     if has_object_table(spark, data_dir):
-        files = _routed(with_suffix(read_objects(spark, data_dir), ENTITY_SUFFIX), "file_bytes")
-        return deal_out(split_lines(files))
+        return dealt_out(objects)
     folder = Location(spark, str(data_dir))
     text = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{ENTITY_SUFFIX}")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = text.select(key_below(folder, path), F.col("value").alias("line"))
-    return stripped_lines(_routed(lines, "line"))
+    lines, hidden = text.select(key_below(folder.uri, path), F.col("value").alias("line")), "(^|/)[_.]|_COPYING_/"
+    visible = stripped_lines(_routed(lines.where(~F.col("object_key").rlike(hidden)), "line"))
+    return visible.unionByName(dealt_out(objects.where(F.col("object_key").rlike(hidden))))

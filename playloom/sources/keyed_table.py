@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playloom.operators.joins import lookup
+from playloom.operators.staging import Staged
 from playloom.sources.location import Location
-from playloom.sources.tables import small_table
+from playloom.sources.tables import read_folders
+
+_MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,16 @@ class KeyedTable:
 
     An upsert writes only its own rows, so its cost doesn't grow with the table. Readers take each key from the
     newest load that has it. Once there are more than ``max_loads`` they are folded together, leaving out the oldest
-    as long as it dwarfs the others. Folders that no longer appear in the newest record may still have readers, and
-    are left to the storage's retention rules.
+    as long as it dwarfs the others. A large load is divided into buckets by key, so that looking up a few keys reads
+    only their buckets. Folders that no longer appear in the newest record may still have readers, and are left to
+    the storage's retention rules.
     """
 
     folder: Location
     schema: str
     keys: Sequence[str]
     max_loads: int = 16
+    bucket_rows: int = 1_000_000
 
     @property
     def _log(self) -> LoadLog:
@@ -78,32 +83,63 @@ class KeyedTable:
         latest = self._log.latest()
         return latest["live"] if latest else []
 
+    def notes(self) -> dict[str, Any]:
+        """What the upserts so far have noted."""
+        return (self._log.latest() or {}).get("notes", {})
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` is a condition on the keys, applied while scanning."""
-        return self._resolve(self.live_loads(), where)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the rows of the given keys. Upserting the same rows again changes nothing."""
-        live = self._load(rows, self.live_loads())
+        live = self.live_loads()
+        rows = self._scan([self._log.location(number) for number in live])
+        return self._newest(rows if where is None else rows.where(where), live)
+
+    def rows_of(self, keys: Staged) -> DataFrame:
+        """The current rows of these distinct keys."""
+        counts, folders, wanted = {n: self._log.facts(n)["buckets"] for n in self.live_loads()}, [], []
+        if (most := max(counts.values(), default=1)) > 1:
+            typed = keys.frame.to(StructType([self._fields[key] for key in self.keys]))
+            wanted = [row[0] for row in typed.select(self._bucket(most)).distinct().collect()]
+        for number, count in counts.items():
+            load, names = self._log.location(number), {f"bucket={bucket % count}" for bucket in wanted}
+            folders += [load / name for name in names if (load / name).exists()] if count > 1 else [load]
+        return self._newest(lookup(self._scan(folders), keys, self.keys, "left_semi"), list(counts))
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the rows of the given keys and record the notes, both or neither. A repeat changes nothing."""
+        live = self._load(rows, self.live_loads(), notes)
+        sizes = [self._log.facts(number)["rows"] for number in live]
         if len(live) > self.max_loads:
-            base_rows, *later_rows = (self._log.facts(number)["rows"] for number in live)
-            kept = 1 if sum(later_rows) < base_rows / 4 and self.max_loads > 1 else 0
-            self._load(self._resolve(live[kept:]), live[:kept])
-
-    def _resolve(self, loads: list[int], where: Column | None = None) -> DataFrame:
-        spark = self.folder.spark
-        if not loads:
-            return small_table(spark, [], self.schema)
-        reader = spark.read.schema(f"{self.schema}, load bigint").option("basePath", self.folder.path)
-        rows = reader.parquet(*(self._log.location(number).path for number in loads))
-        rows = rows if where is None else rows.where(where)
+            kept = 1 if sum(sizes[1:]) < sizes[0] / 4 and self.max_loads > 1 else 0
+        elif sizes[-1] >= 2 * self.bucket_rows:
+            kept = len(live) - 1
+        else:
+            return
+        folded = self._newest(self._scan([self._log.location(number) for number in live[kept:]]), live[kept:])
+        # A power of two, so that a key's bucket among few follows from its bucket among many.
+        buckets = min(1 << max(sum(sizes[kept:]) // self.bucket_rows, 1).bit_length() - 1, _MAX_BUCKETS)
+        self._load(folded, live[:kept], {}, buckets)
+
+    @property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count))
+
+    def _scan(self, folders: list[Location]) -> DataFrame:
+        return read_folders(self.folder.spark, folders, f"{self.schema}, _load bigint")
+
+    def _newest(self, rows: DataFrame, loads: list[int]) -> DataFrame:
         if len(loads) > 1:
-            replaced = rows.where(F.col("load") > loads[0]).groupBy(*self.keys).agg(F.max("load").alias("newest"))
-            rows = lookup(rows, replaced, self.keys, "left").where(F.col("load") == F.coalesce("newest", "load"))
-        return rows.select(StructType.fromDDL(self.schema).names)
+            replaced = rows.where(F.col("_load") > loads[0]).groupBy(*self.keys).agg(F.max("_load").alias("_newest"))
+            rows = lookup(rows, replaced, self.keys, "left").where(F.col("_load") == F.coalesce("_newest", "_load"))
+        return rows.select(self._fields.names)
 
-    def _load(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
+    def _load(self, rows: DataFrame, on_top_of: list[int], notes: dict[str, Any], buckets: int = 1) -> list[int]:
         number = self._log.next_number()
-        written = self._log.location(number).write(rows.to(StructType.fromDDL(self.schema)))
-        self._log.record(number, rows=written, live=[*on_top_of, number])
-        return [*on_top_of, number]
+        rows, live = rows.to(self._fields).withColumn("_load", F.lit(number).cast("bigint")), [*on_top_of, number]
+        if buckets > 1:
+            rows = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        written = self._log.location(number).write(rows, partition_by=["bucket"] if buckets > 1 else [])
+        self._log.record(number, rows=written, buckets=buckets, live=live, notes=self.notes() | notes)
+        return live

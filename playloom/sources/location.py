@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": True, "escape": '"'}
+# With these, any text comes back as it was written, outer spaces and line breaks included.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def plain_name(name: str) -> str:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.sources.location import Location
+from playloom.sources.objects import folder_entries
 from playloom.sources.tables import SCHEMAS, small_table
 
 RECENT_FILES = 10
@@ -27,19 +30,25 @@ def recent_batches(log: DataFrame, count: int = RECENT_FILES) -> DataFrame:
     return log.where(F.col("batch_file").isin(newest)).withColumn("recency", _recency(newest))
 
 
+def _age(name: str) -> tuple[list[int], str]:
+    """Batch, task and file counters in the names that Spark makes outgrow their padding, so they sort as numbers."""
+    counted = re.fullmatch(r"batch_id=([0-9]+)|part-([0-9]+)-.*[.-]c([0-9]+)\..*", name)
+    return [int(number) for number in counted.groups() if number] if counted else [], name
+
+
+def _newest_first(uri: str) -> Iterator[str]:
+    """Walk back through a folder's files, opening a subfolder only when its turn comes."""
+    entries = folder_entries(uri)
+    for name in sorted((name for name in entries if not name.startswith(("_", "."))), key=_age, reverse=True):
+        yield from [name] if entries[name].is_file else (f"{name}/{part}" for part in _newest_first(f"{uri}/{name}"))
+
+
 def _newest_files(folder: Location, count: int) -> list[str]:
-    """Walk back through the folder's files, or those of its ``batch_id=N`` folders, until there are enough."""
-
-    def age(name: str) -> tuple[int, str]:
-        numbered = re.fullmatch(r"batch_id=([0-9]+)", name)
-        return (int(numbered[1]) if numbered else -1), name
-
-    newest: list[str] = []
-    for number, name in sorted(map(age, folder.names()), reverse=True):
-        if len(newest) >= count:
-            break
-        newest += [name] if number < 0 else [f"{name}/{part}" for part in reversed((folder / name).names())]
-    return newest[:count]
+    """A task does the listing, so only the chosen names reach the driver."""
+    if not folder.exists():
+        return []
+    newest = F.udf(lambda uri: list(islice(_newest_first(uri), count)), "array<string>", useArrow=True)
+    return folder.spark.range(1, numPartitions=1).select(newest(F.lit(folder.real_uri))).first()[0]
 
 
 def read_recent_batch_files(folder: Location, count: int = RECENT_FILES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Raw files as a DataFrame of objects, and reading them inside tasks.
 
-An object has an ``object_key``, its ``size_bytes`` and its ``file_bytes``. Objects that lie in a folder also have
-a ``uri``; tasks then stream them from storage, so an archive may be far larger than a task's memory.
+An object has an ``object_key``, ``modified_at`` and ``size_bytes``, and either its ``file_bytes`` or, if it lies in
+a folder, a ``uri``. Tasks then stream it from storage, so an archive may be far larger than a task's memory.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playloom.operators.staging import spread
+from playloom.operators.staging import checkpoint, deal_out, spread, stage
 from playloom.sources.location import Location
-from playloom.sources.tables import read_table, table_location
+from playloom.sources.tables import read_table, small_table, table_location
 
 Source = bytes | str
 """An object's content, or the URI of the file that holds it."""
@@ -29,32 +29,55 @@ Source = bytes | str
 BLOCK_BYTES = 1 << 20
 
 _BATCH_BYTES = 16 << 20
+_FOLDERS_PER_TASK = 500
+_LISTING = "uri string, modified_at timestamp, size_bytes bigint, subfolder string"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def has_object_table(spark: SparkSession, data_dir: str) -> bool:
-    return table_location(spark, data_dir, "bucket_objects").exists()
+def has_object_table(spark: SparkSession, data_dir: str, store: str = "bucket_objects") -> bool:
+    return table_location(spark, data_dir, store).exists()
 
 
-def key_below(folder: Location, uri: Column) -> Column:
+def key_below(folder_uri: str, uri: Column) -> Column:
     """A file's ``object_key``: its path relative to the folder."""
-    return F.substr(uri, F.lit(len(folder.uri.rstrip("/")) + 2)).alias("object_key")
+    return F.substr(uri, F.lit(len(folder_uri.rstrip("/")) + 2)).alias("object_key")
 
 
-def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``bucket_objects`` if the folder has one, and otherwise the folder's own non-empty files."""
-    if has_object_table(spark, data_dir):
-        objects = read_table(spark, data_dir, "bucket_objects")
-        return objects.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
-    folder = Location(spark, str(data_dir))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    return files.select(
-        key_below(folder, F.col("path")),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("size_bytes"),
-        F.col("path").alias("uri"),
-    )
+def read_objects(spark: SparkSession, data_dir: str, store: str = "bucket_objects") -> DataFrame:
+    """The table ``store`` if the folder has one, and otherwise all of the folder's own files.
+
+    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, so tasks list the folder. Each
+    goes through a bounded number of subfolders and hands the rest on to the next round.
+    """
+    if has_object_table(spark, data_dir, store):
+        return read_table(spark, data_dir, store).withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
+    top = Location(spark, str(data_dir)).real_uri
+    entries = listed = checkpoint(read_each(small_table(spark, [(top,)], "uri string"), [], _walk, _LISTING))
+    while (folders := stage(listed.select(F.col("subfolder").alias("uri")).dropna())).rows:
+        listed = checkpoint(read_each(deal_out(folders.frame, "uri"), [], _walk, _LISTING))
+        entries = entries.union(listed)
+    return entries.dropna(subset="uri").select(key_below(top, F.col("uri")), "modified_at", "size_bytes", "uri")
+
+
+def folder_entries(uri: str) -> dict[str, fs.FileInfo]:
+    """A folder's entries by name, as a task sees them, without the checksums that Hadoop keeps beside local files."""
+    file_system, path = task_file_system(uri)
+    entries = {entry.base_name: entry for entry in file_system.get_file_info(fs.FileSelector(path))}
+    checksums = {f".{name}.crc" for name in entries}
+    return {name: entry for name, entry in entries.items() if name not in checksums}
+
+
+def _walk(top: str) -> Iterator[dict]:
+    waiting = [top.rstrip("/")]
+    for _ in range(_FOLDERS_PER_TASK):
+        if not waiting:
+            break
+        folder = waiting.pop()
+        entries = {f"{folder}/{name}": entry for name, entry in folder_entries(folder).items()}
+        waiting += [uri for uri, entry in entries.items() if entry.type == fs.FileType.Directory]
+        if files := [(uri, entry.mtime, entry.size) for uri, entry in entries.items() if entry.is_file]:
+            yield dict(zip(("uri", "modified_at", "size_bytes"), map(list, zip(*files))))
+    yield {"subfolder": waiting}
 
 
 def with_suffix(objects: DataFrame, suffix: str) -> DataFrame:
@@ -76,6 +99,18 @@ def open_source(source: Source) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
+def source_bytes(source: Source) -> bytes:
+    with open_source(source) as stream:
+        return stream.read()
+
+
+def content_of(objects: DataFrame) -> Column:
+    """Each object's ``file_bytes``, for files that are small enough to be one value."""
+    if "uri" in objects.columns:
+        return F.udf(source_bytes, "binary", useArrow=True)("uri").alias("file_bytes")
+    return F.col("file_bytes")
+
+
 def blocks(stream: BinaryIO) -> Iterator[bytes]:
     return iter(lambda: stream.read(BLOCK_BYTES), b"")
 

@@ -34,6 +34,9 @@ SONG_MEASUREMENTS = (
     *(f"spectral_{name}_mean" for name in ("centroid", "rolloff", "bandwidth", "contrast")),
 )
 
+# Tables that hold raw files, one per row.
+OBJECT_STORES = ("bucket_objects", "sheet_archives", "session_chunks", "feedback_batches")
+
 SCHEMAS = {
     "plays": (
         "session_id string, user_id bigint, ts bigint, pos bigint, track_id bigint, playtime double, playratio double"
@@ -51,7 +54,7 @@ SCHEMAS = {
     ),
     "rec_requests": "request_id bigint, session_id string, top_n int, requested_at timestamp",
     "model_vocabs": "artifact_key string, modified_at timestamp, track_id bigint, item_idx bigint",
-    "bucket_objects": "object_key string, modified_at timestamp, file_bytes binary",
+    **dict.fromkeys(OBJECT_STORES, "object_key string, modified_at timestamp, file_bytes binary"),
 }
 
 
@@ -65,12 +68,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns it was delivered with, the known ones in their declared types.
+    """An input table with the columns that any of its files has, the known ones in their declared types.
 
-    Catalog deliveries gain and lose columns. Extra ones pass through, and a missing one stays missing instead of
-    turning into a column of nulls, which validation would take for bad data.
+    Catalog deliveries gain and lose columns. Extra ones pass through, and one that no file has stays missing instead
+    of turning into a column of nulls, which validation would take for bad data.
     """
-    delivered = spark.read.parquet(table_location(spark, data_dir, name).path)
+    delivered = spark.read.parquet(table_location(spark, data_dir, name).path, mergeSchema=True)
     declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
     retyped = {
         field.name: delivered[field.name].try_cast(declared[field.name])
@@ -80,6 +83,16 @@ def read_catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return delivered.withColumns(retyped) if retyped else delivered
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[Location], schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    """The files below any number of folders as one table."""
+    if not folders:
+        return small_table(spark, [], schema)
+    reader = spark.read.schema(schema).format(file_format).option("recursiveFileLookup", True)
+    return reader.load([folder.path for folder in folders])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as the counts of a report, as a DataFrame that takes no tasks to read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

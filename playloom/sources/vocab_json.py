@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playloom.functions.json_text import parse_object
 from playloom.functions.numbers import to_integer
 from playloom.sources.location import Location
+from playloom.sources.objects import content_of
 
 _VOCABULARY_KEY = r"\Adatasets/([^/]+)/(item|user)2idx\.json\z"
 
@@ -18,7 +19,7 @@ def read_vocabulary_objects(objects: DataFrame) -> DataFrame:
     A file that isn't one complete object gives nothing. Entries that aren't integers are left out, and of a
     repeated id the last entry counts.
     """
-    key, text = F.col("object_key"), F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    key, text = F.col("object_key"), F.try_validate_utf8(content_of(objects).cast("string"))
     return (
         objects.where(key.startswith("datasets/") & key.rlike(_VOCABULARY_KEY))
         .select(

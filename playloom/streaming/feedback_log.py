@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playloom.operators.feedback import accepted_events
-from playloom.operators.staging import spread
 from playloom.sources.location import Location
 from playloom.streaming.runtime import BatchTable, start_batches
 
@@ -30,7 +29,10 @@ class FeedbackLogJob:
         return start_batches(posts, self._append, self._folder, every)
 
     def _append(self, posts: DataFrame, batch_id: int) -> None:
-        self.log.write(accepted_events(spread(posts)), batch_id, maxRecordsPerFile=self._events_per_file)
+        """The batch's files follow the order of arrival, so the last of them hold its newest events."""
+        ranges = posts.repartitionByRange(posts.sparkSession.sparkContext.defaultParallelism, "arrival_seq")
+        events = accepted_events(ranges).sortWithinPartitions("arrival_seq")
+        self.log.write(events, batch_id, maxRecordsPerFile=self._events_per_file)
 
     def result(self) -> DataFrame:
         return self.log.read()

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playloom.operators.model_inputs import answer_requests
+from playloom.operators.staging import stage
 from playloom.plans.serving import VocabularyStore
 from playloom.sources.keyed_table import KeyedTable
 from playloom.sources.location import Location
 from playloom.streaming.runtime import BatchTable, start_batches
 
 _ANSWER_SCHEMA = (
-    "request_id bigint, session_id string, top_n int, user_id bigint, prefix_track_ids array<bigint>, "
-    "playratios array<double>, prefix_item_idxs array<bigint>, prefix_item_playratios array<double>, "
+    "request_id bigint, session_id string, vocab_version string, top_n int, user_id bigint, "
+    "prefix_track_ids array<bigint>, playratios array<double>, "
+    "prefix_item_idxs array<bigint>, prefix_item_playratios array<double>, "
     "exclude_item_idxs array<bigint>, mode string, error string, computed_at timestamp"
 )
 
@@ -32,8 +34,10 @@ class ModelInputsJob:
         return start_batches(requests, self._answer, self._folder, every)
 
     def _answer(self, requests: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(requests, self._sessions.read(), self._vocabularies.current())
-        self.answers.write(answers.withColumn("computed_at", F.current_timestamp()), batch_id)
+        asked = self._sessions.rows_of(stage(requests.select("session_id").distinct()))
+        vocabulary = self._vocabularies.current()
+        stamp = {"vocab_version": F.lit(vocabulary.version).cast("string"), "computed_at": F.current_timestamp()}
+        self.answers.write(answer_requests(requests, asked, vocabulary).withColumns(stamp), batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read()

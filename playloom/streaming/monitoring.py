@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playloom.functions.times import utc_hour
+from playloom.functions.times import utc_date, utc_hour
 from playloom.operators.drift import TALLIES, Baseline, production_metrics, score_drift, tally_events
 from playloom.operators.feedback import prefix_length
 from playloom.operators.joins import lookup
 from playloom.operators.staging import checkpoint
 from playloom.sources.keyed_table import KeyedTable
 from playloom.sources.location import Location
+from playloom.sources.tables import read_folders
 from playloom.streaming.runtime import start_batches
 
 _FILE_SCHEMA = "batch_file string, events bigint, tracks bigint, last_ingested_at timestamp"
@@ -53,30 +54,32 @@ class FeedbackStatsJob:
 class HourlyDriftJob:
     """Keeps one current row of exact drift metrics per hour. An event counts in its hour however late it is read.
 
-    A stream can't count distinct users exactly, so its state is the running tallies of each hour and user. The
-    hours that a batch touches are then scored again from those.
+    The stream has no state. Each batch stores its tallies per hour and user in the folders of their days, and the
+    hours that it touches are scored again from those folders alone.
     """
 
     def __init__(self, root: Location, baseline: Baseline) -> None:
         self._folder = root / "monitoring/hourly"
         self._baseline = baseline
-        self._user_hours = KeyedTable(self._folder / "user_hours", _USER_HOUR_SCHEMA, ["hour_start", "user_id"])
-        self.hours = KeyedTable(self._folder / "hours", _HOUR_SCHEMA, ["hour_start"], max_loads=1)
+        self.hours = KeyedTable(self._folder / "hours", _HOUR_SCHEMA, ["hour_start"])
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        tallies = (
-            tally_events(log)
+        return start_batches(log, self._score, self._folder, every)
+
+    def _score(self, events: DataFrame, batch_id: int) -> None:
+        stored = self._folder / "tallies"
+        tallies = checkpoint(
+            tally_events(events)
             .groupBy(utc_hour(F.col("ingested_at")).alias("hour_start"), "user_id")
             .agg(*(F.sum(name).alias(name) for name in TALLIES))
+            .withColumns({"day": utc_date(F.col("hour_start")).cast("string"), "batch_id": F.lit(batch_id)})
         )
-        return start_batches(tallies, self._score, self._folder, every, "update")
-
-    def _score(self, changed: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(changed)
-        self._user_hours.upsert(changed)
-        earliest = F.lit(changed.agg(F.min(F.unix_seconds("hour_start"))).first()[0]).cast("bigint")
-        recent = self._user_hours.read(where=F.col("hour_start") >= F.timestamp_seconds(earliest))
-        touched = lookup(recent, changed.select("hour_start").distinct(), "hour_start", "left_semi")
+        # A repeated batch takes the place of its first attempt and of nothing else.
+        writer = tallies.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(stored.path, "overwrite", ["day", "batch_id"])
+        days = [stored / f"day={row[0]}" for row in tallies.select("day").dropna().distinct().collect()]
+        of_days = read_folders(events.sparkSession, days, _USER_HOUR_SCHEMA)
+        touched = lookup(of_days, tallies.select("hour_start").distinct(), "hour_start", "left_semi")
         self.hours.upsert(score_drift(production_metrics(touched, ["hour_start"]), self._baseline))
 
     def result(self) -> DataFrame:
