@@ -51,11 +51,7 @@ _STREAMS: dict[str, tuple[str, Callable[[Options, Location], Any]]] = {
     "session-intake": ("raw_sessions", lambda options, root: SessionIntakeJob(root)),
 }
 _FEATURES = {"keyword": KEYWORD_FEATURES, "named": NAMED_FEATURES}
-_MODELS = {
-    "factors": training.publish_factors,
-    "next_track": training.publish_next_track,
-    "recurrent": training.publish_recurrent,
-}
+_MODELS = {"factors": training.publish_factors, "next_track": training.publish_next_track}
 
 
 def _params(options: Options) -> DatasetParams:

@@ -21,7 +21,3 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
-
-
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

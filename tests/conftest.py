@@ -35,7 +35,6 @@ def many_partitions(spark):
 @pytest.fixture
 def as_if_huge(spark, many_partitions, monkeypatch):
     """Makes every size check fail, so that small data takes the paths meant for large data."""
-    monkeypatch.setattr("playloom.operators.support.INLINE_ID_LIMIT", 1)
     monkeypatch.setattr("playloom.operators.ordering.TOP_K_LIMIT", 0)
     limits = {
         "spark.playloom.broadcastBytes": -1,

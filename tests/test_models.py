@@ -5,11 +5,10 @@ import numpy as np
 import pytest
 
 from playloom.config import DatasetParams, Run
-from playloom.models import factors, gru, next_track
+from playloom.models import factors, next_track
 from playloom.models.interactions import ranking_triplets
 from playloom.operators.splits import split_sessions
 from playloom.plans import training
-from playloom.plans.serving import VocabularyStore
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
 from playloom.sources.tables import AUDIO_FEATURES, read_table
@@ -186,39 +185,3 @@ def test_a_prediction_never_sees_its_target(spark):
     sessions = split_sessions(table(spark, "plays", plays), later_half, ["pos"])
     predictions = next_track.predict_last_track(next_track.fit(sessions), sessions)
     assert_rows(predictions.select("predicted_ids", "hit_rank"), [([3, 2, 4, 1, 5], 3), ([3, 2, 4, 1, 5], None)])
-
-
-def test_recurrent_gradients_match_finite_differences():
-    random = np.random.default_rng(0)
-    cell, embeddings = random.normal(0, 0.5, (7, 9)), random.normal(0, 0.5, (5, 3))
-    batch = np.array([[0, 1, 2, 0], [3, 3, -1, -1], [4, 1, 0, -1]]).T
-    _, *gradients = gru.loss_and_gradients(cell, embeddings, batch)
-    for weights, gradient in zip((cell, embeddings), gradients):
-        for place in np.ndindex(weights.shape):
-            losses = []
-            for step in (1e-6, -2e-6, 1e-6):
-                weights[place] += step
-                losses.append(gru.loss_and_gradients(cell, embeddings, batch)[0])
-            assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
-
-
-def test_the_published_recurrent_model_beats_popularity_and_can_be_served(spark, root, history):
-    params = training.recurrent.RecurrentParams(shard_sessions=700)
-    items = dicts(training.publish_recurrent(history.sessions, root, "v1", RUN, params))
-    folder = training.model_folder(root, "v1", "recurrent")
-    cell = np.array([weights for _, weights in tuples(spark.read.parquet((folder / "cell").path))])
-    place = {row["track_id"]: n for n, row in enumerate(items)}
-    embeddings, biases = (np.array([row[name] for row in items]) for name in ("embedding", "bias"))
-    hits = 0
-    for *earlier, target in (row["tracks"] for row in history.test_rows):
-        if target in place and (known := [place[track] for track in earlier if track in place]):
-            scores = embeddings @ gru.run_cell(cell, embeddings[known][:, None])[0][-1, 0] + biases
-            hits += np.count_nonzero(scores > scores[place[target]]) < 20
-    assert hits > 2 * history.popular_hits
-    assert place.keys() == set(history.by_popularity)
-    losses = Manifest(folder).read()["epoch_losses"]
-    assert losses == sorted(losses, reverse=True)
-
-    store = VocabularyStore(root)
-    store.reload(spark.read.parquet((folder / "vocabulary").path), RUN)
-    assert_rows(store.current().entries.frame, [(row["track_id"], row["item_idx"]) for row in items])
