@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,6 @@ Batches = Iterable[pa.RecordBatch]
 
 PIECE_BYTES = 1 << 20
 
-_ROWS_PER_BATCH = 2_000
-
 
 def map_columns(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields equally long columns, in the order of ``schema``."""
@@ -34,9 +33,14 @@ def map_records(rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], sch
     """Like ``map_columns``, for work that yields its rows one by one."""
 
     def columns(batches: Batches) -> Iterator[list]:
-        records = iter(work(batches))
-        while some := list(islice(records, _ROWS_PER_BATCH)):
-            yield list(zip(*some))
+        waiting, size = [], 0
+        for values in work(batches):
+            waiting.append(values)
+            if (size := size + sum(map(sys.getsizeof, values))) >= PIECE_BYTES:
+                yield list(zip(*waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield list(zip(*waiting))
 
     return map_columns(rows, columns, schema)
 

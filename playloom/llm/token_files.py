@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.batches import PIECE_BYTES, Batches, as_bytes, map_columns, map_records, pieces
+from playloom.llm.batches import PIECE_BYTES, Batches, as_bytes, map_records, pieces
 from playloom.llm.corpus import MAX_TASKS, text_or_empty
 from playloom.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from playloom.llm.tokenizing import Encoder
@@ -95,17 +95,11 @@ def read_token_files(source: Location) -> DataFrame:
         raise FileNotFoundError(f"{source} holds no finished token files")
     folder, files = source.real_uri, [(file["name"], file["start"]) for file in manifest["files"]]
 
-    def read_files(batches: Batches) -> Iterator[list]:
-        rows, size = [], 0
+    def read_files(batches: Batches) -> Iterator[tuple]:
         for name, before in (files[number] for batch in batches for number in batch["id"].to_pylist()):
             with open_source(f"{folder}/{name}") as stream:
                 for doc_id, start, ids in PlaneReader(stream).documents():
-                    rows.append((doc_id, before + start, len(ids), ids.tobytes()))
-                    if (size := size + ids.nbytes + 256) >= 4 * PIECE_BYTES:
-                        yield list(zip(*rows))
-                        rows, size = [], 0
-        if rows:
-            yield list(zip(*rows))
+                    yield doc_id, before + start, len(ids), ids.tobytes()
 
     numbers = source.spark.range(len(files), numPartitions=max(len(files), 1))
-    return map_columns(numbers, read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_records(numbers, read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
