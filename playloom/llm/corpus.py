@@ -24,11 +24,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 # No step that sizes its own stage asks for more tasks than this, which also bounds any per-task list on the driver.
 MAX_TASKS = 100_000
 
+_FEW_ROWS = 20_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_location(spark, data_dir, name).read(SCHEMAS[name])
 
 
+def over_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out a table that has too few rows to be stored in many splits. Larger tables are not shuffled."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.offset(_FEW_ROWS).isEmpty() else docs
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

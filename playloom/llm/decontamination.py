@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from playloom.llm.automaton import SuffixAutomaton
 from playloom.llm.batches import as_bytes, cuts
-from playloom.llm.corpus import text_or_empty, whole_row, with_text
+from playloom.llm.corpus import over_all_cores, text_or_empty, whole_row, with_text
 from playloom.llm.words import Words, merged, split_words
 from playloom.operators.joins import lookup
-from playloom.operators.staging import checkpoint, computed_once, spread
+from playloom.operators.staging import checkpoint, computed_once
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -72,7 +72,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
 def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     """Each ``row`` with its ``scan``. The scan with the last block also takes in the hits of the earlier ones."""
     context = docs.sparkSession.sparkContext
-    rows, text = spread(docs).select(whole_row(docs)), text_or_empty("row.text")
+    rows, text = over_all_cores(docs).select(whole_row(docs)), text_or_empty("row.text")
     no_hits = F.lit(None).cast(f"array<struct<{_HITS}>>")
     earlier, index = [], None
     for items in _blocks(benchmark, limits.block_bytes):

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from playloom.llm.batches import Batches, cuts, map_columns
 from playloom.llm.boosting import BoostedTrees, fit_trees
-from playloom.llm.corpus import text_or_empty
+from playloom.llm.corpus import over_all_cores, text_or_empty
 from playloom.llm.html_features import FURNITURE_TAGS, Forest, landmarks, node_features
 from playloom.llm.html_layouts import ANSWER_TOKEN, composed_page
 from playloom.llm.html_tree import Node, parse_page, text_of
 from playloom.operators.ordering import among_first
-from playloom.operators.staging import spread
 
 _TELLING_TAGS = (FURNITURE_TAGS | {"article", "main"}) - {"form"}
 _EXAMPLES = "features array<float>, label double"
@@ -64,7 +63,8 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
         texts = (text for cut in cuts(htmls) for text in extractor.main_texts(_decoded(htmls[cut])))
         return pa.array(texts, pa.string())
 
-    return spread(pages).withColumn("text", F.arrow_udf(extract, "string")(text_or_empty("html").cast("binary")))
+    main_text = F.arrow_udf(extract, "string")(text_or_empty("html").cast("binary"))
+    return over_all_cores(pages).withColumn("text", main_text)
 
 
 def fit_extractor(pages: DataFrame, training: Training = Training(), answers: str | None = None) -> Extractor:

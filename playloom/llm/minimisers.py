@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from playloom.llm.batches import Batches, as_bytes, map_columns, pieces
+from playloom.llm.corpus import over_all_cores
 from playloom.llm.words import Words, gram_hashes, split_words
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Store, spread
+from playloom.operators.staging import Store
 
 _PLACE_MASK = np.uint64(2**31 - 1)
 
@@ -54,5 +55,5 @@ def repeated_minimisers(texts: DataFrame, k: int, w: int, store: Store) -> DataF
             text = words.text_of(found.places)
             yield found.seeds, piece["doc_id"].take(text), found.places - words.bounds[text]
 
-    sampled = store(map_columns(spread(texts), sample, "seed bigint, doc_id bigint, position int"))
+    sampled = store(map_columns(over_all_cores(texts), sample, "seed bigint, doc_id bigint, position int"))
     return lookup(sampled, store(sampled.frame.groupBy("seed").count().where("count > 1")), "seed")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import bind, record
-from playloom.llm.corpus import text_or_empty
+from playloom.llm.corpus import over_all_cores, text_or_empty
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, checkpoint, computed_once, spread, stage, workspace
+from playloom.operators.staging import Staged, checkpoint, computed_once, stage, workspace
 
 _UP_TO_255 = "^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})$"
 
@@ -115,7 +115,7 @@ def find_personal_data(
     claim equally takes the later name. Further columns are ignored, and no documents give no rows.
     """
     with workspace(docs.sparkSession, "personal-data") as store:
-        scanned = store(_scanned(docs, bootstrap)).frame
+        scanned = store(_scanned(over_all_cores(docs), bootstrap)).frame
         mentions = store(scanned.select("row_id", F.inline("mentions")))
         edges = store(mentions.frame.select("instance", F.explode("patterns").alias("pattern")).distinct())
         entities, patterns = _propagate(_seeds(mentions.frame, known, bootstrap), edges, bootstrap)
@@ -151,15 +151,11 @@ def _scanned(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     )
     found = F.when(text.rlike(_IDENTIFIER_MARK), record(by_rule=by_rule, identifiers=identifiers))
     mentions = F.zip_with("found.identifiers", _free_of(F.col("found.identifiers"), F.col("found.by_rule")), mention)
-    return (
-        spread(docs.select("doc_id", "text"))
-        .select("doc_id", computed_once(found=found))
-        .select(
-            F.monotonically_increasing_id().alias("row_id"),
-            "doc_id",
-            F.coalesce("found.by_rule", F.array()).alias("by_rule"),
-            mentions.alias("mentions"),
-        )
+    return docs.select("doc_id", computed_once(found=found)).select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "doc_id",
+        F.coalesce("found.by_rule", F.array()).alias("by_rule"),
+        mentions.alias("mentions"),
     )
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import bind, record
-from playloom.llm.corpus import WORD, text_or_empty, whole_row
+from playloom.llm.corpus import WORD, over_all_cores, text_or_empty, whole_row
 from playloom.operators.joins import lookup
-from playloom.operators.staging import checkpoint, computed_once, spread, stage
+from playloom.operators.staging import checkpoint, computed_once, stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters")
 
@@ -174,7 +174,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     base_failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
     counts = computed_once(counts=text_counts(text_or_empty(), rules.repeat_window))
     measured = stage(
-        spread(docs.select("doc_id", "text", "lang", "source"))
+        over_all_cores(docs)
         .select("doc_id", F.struct("lang", "source").alias("group"), _content(), counts)
         .select("doc_id", "group", "content", "counts.*")
         .withColumn("base_failed", base_failed)
