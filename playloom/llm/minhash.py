@@ -70,6 +70,17 @@ def shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
 
 
+def shingle_hashes(texts: Sequence[bytes], length: int) -> Iterator[np.ndarray]:
+    """Each text's set of shingles, as sorted 64-bit hashes."""
+    words = split_words(texts, fold_case=True)
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, length)
+    for start, end in pairwise(words.bounds.tolist()):
+        whole = end - start < length
+        own = np.sort(gram_hashes(hashes[start:end], max(end - start, 1)) if whole else grams[start : end - length + 1])
+        yield np.append(own[:1], own[1:][own[1:] != own[:-1]])
+
+
 def sketches(texts: Sequence[bytes], similarity: Similarity) -> Iterator[tuple]:
     """Each text's number of shingles, the fingerprint of their set, its band keys and its signature.
 
@@ -78,16 +89,10 @@ def sketches(texts: Sequence[bytes], similarity: Similarity) -> Iterator[tuple]:
     multipliers = np.random.default_rng(similarity.seed).integers(2**32, size=(similarity.hashes, 1), dtype=np.uint32)
     multipliers |= 1
     band_weights = np.random.default_rng(similarity.seed + 1).integers(2**64, size=similarity.hashes, dtype=np.uint64)
-    words, length = split_words(texts, fold_case=True), similarity.shingle_words
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, length)
-    for start, end in pairwise(words.bounds.tolist()):
-        if start == end:
+    for shingles in shingle_hashes(texts, similarity.shingle_words):
+        if not len(shingles):
             yield 0, None, None, None
             continue
-        own = grams[start : end - length + 1] if end - start >= length else gram_hashes(hashes[start:end], end - start)
-        own = np.sort(own)
-        shingles = own[np.concatenate([[True], own[1:] != own[:-1]])]
         short = shingles.astype(np.uint32)
         minima = (multipliers * short[:_SHINGLES_AT_ONCE]).min(axis=1)
         for first in range(_SHINGLES_AT_ONCE, len(short), _SHINGLES_AT_ONCE):

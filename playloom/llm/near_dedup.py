@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
-from playloom.llm.batches import Batches, as_bytes, groups, map_records, pieces
+from playloom.llm.batches import Batches, as_bytes, groups, map_columns, map_records, pieces
 from playloom.llm.components import connected_components
-from playloom.llm.corpus import id_and_text, one_row_per_id, whole_row
-from playloom.llm.minhash import Similarity, sketches, tile_links
+from playloom.llm.corpus import id_and_text, one_row_per_id, over_all_cores, whole_row
+from playloom.llm.minhash import Similarity, shingle_hashes, sketches, tile_links
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, Store, checkpoint, deal_out, spread, stage, workspace
+from playloom.operators.staging import Staged, Store, checkpoint, deal_out, stage, workspace
 
 TILE_SHINGLES = 250_000
 
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 64
+# From this many outsiders on, counting the shingles at a home costs less than testing them. No result depends on it.
+_CROWD = 256
 
 
 def near_duplicates(
@@ -32,7 +35,8 @@ def near_duplicates(
     2. Each candidate is tested against the most central document of its buckets. That joins a group of near copies,
        however large, with one test per member.
     3. In the buckets that still span several components, the members outside the largest one are tested against
-       all others. So no candidate pair is left out unless its documents are connected anyway.
+       all others. So no candidate pair is left out unless its documents are connected anyway, or one of them is
+       proven to share too little with anyone.
 
     Tests run in tiles of about ``tile_shingles`` a side, and no list of pairs is ever formed.
 
@@ -58,11 +62,12 @@ def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
         candidates = sketched.frame.join(members.frame.select("doc_id").distinct(), "doc_id")
         profiles = store(candidates.select("doc_id", "bands", "signature").join(texts, "doc_id")).frame
 
-        def verified(seats: DataFrame) -> Staged:
-            return stage(_verify(stage(seats), profiles, similarity, tile_shingles))
+        def verified(seats: Staged) -> Staged:
+            return stage(_verify(seats, profiles, similarity, tile_shingles))
 
-        labels = connected_components(copies.union(verified(_around_centres(members)).frame))
-        if (further := verified(_across_components(members, labels, store))).rows:
+        labels = connected_components(copies.union(verified(stage(_around_centres(members))).frame))
+        unsettled = _within_reach(stage(_across_components(members, labels, store)), profiles, similarity)
+        if unsettled.rows and (further := verified(unsettled)).rows:
             labels = connected_components(labels.frame.union(further.frame))
         labelled = lookup(sketched.frame.select("doc_id", "n_shingles"), labels, "doc_id", "left", skewed=False)
         verdict = {"component_id": F.coalesce("component_id", "doc_id"), "kept": F.col("component_id").isNull()}
@@ -76,7 +81,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 yield doc_id, *values
 
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, bands array<bigint>, signature binary"
-    return map_records(spread(texts), sketch, schema)
+    return map_records(over_all_cores(texts), sketch, schema)
 
 
 def _exact_copies(sketched: Staged) -> DataFrame:
@@ -123,6 +128,38 @@ def _across_components(members: Staged, labels: Staged, store: Store) -> DataFra
     return seats.withColumn("outsider", F.col("component_id") != F.col("home"))
 
 
+def _within_reach(seats: Staged, profiles: DataFrame, similarity: Similarity) -> Staged:
+    """The seats, less those at crowded homes whose documents can't be similar to any other there.
+
+    A common passage fills buckets with texts that differ in everything else, and testing them all would take quadratic
+    work. But a document's ``own`` shingles, which no other of them has, add to every union and to no intersection.
+    That bounds all its similarities at once, from one count of the shingles.
+    """
+    crowded = stage(seats.frame.where("outsider").groupBy("home").count().where(F.col("count") >= _CROWD).drop("count"))
+    if not crowded.rows:
+        return seats
+
+    def shingles(batches: Batches) -> Iterator[tuple]:
+        for piece in pieces(batches):
+            sets = list(shingle_hashes(as_bytes(piece["text"]), similarity.shingle_words))
+            yield np.repeat(piece["doc_id"].to_numpy(), list(map(len, sets))), np.concatenate(sets).view(np.int64)
+
+    crowd = stage(lookup(seats, crowded, "home")).frame
+    texts = profiles.select("doc_id", "text").join(crowd, "doc_id", "left_semi")
+    own = (
+        map_columns(texts, shingles, "doc_id bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    counted, size = stage(crowd.join(own, "doc_id", "left").fillna(0, ["own"])), F.col("n_shingles")
+    bounded = lookup(counted, counted.frame.groupBy("home").agg(F.min("own").alias("fewest")), "home")
+    hopeless = bounded.where(size - F.col("own") + 1 < (size + F.col("fewest")) * similarity.threshold)
+    return stage(seats.frame.join(hopeless, ["home", "doc_id"], "left_anti"))
+
+
 def _verify(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links between components, from testing each home's outsiders against all who sit there.
 
