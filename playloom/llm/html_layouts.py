@@ -63,8 +63,8 @@ def composed_page(seed: int) -> str:
 
     def comments(named: bool) -> str:
         def comment() -> str:
-            author = f"<div>{draw.choice((link(), words(1, 4)))}</div>"
-            return box(draw.choice(("div", "article")), "comment box", author + some(lambda: f"<p>{words(5, 70)}</p>", 1, 2))
+            author, tag = f"<div>{draw.choice((link(), words(1, 4)))}</div>", draw.choice(("div", "article"))
+            return box(tag, "comment box", author + some(lambda: f"<p>{words(5, 70)}</p>", 1, 2))
 
         title = maybe(0.7, lambda: f"<h3>{draw.choice(('Comments', words(1, 2)))}</h3>")
         return box("section", "comments discussion responses", title + some(comment, 1, 5) + maybe(0.4, form), named)

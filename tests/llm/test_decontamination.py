@@ -51,7 +51,8 @@ def test_random_and_odd_rows_against_brute_force(spark, block_bytes):
     draw = random.Random(1)
 
     def text(most):
-        return "".join(draw.choice("aAbcdéÉ1") + draw.choice([" ", "-", ".\n", "_"]) for _ in range(draw.randint(2, most)))
+        count = draw.randint(2, most)
+        return "".join(draw.choice("aAbcdéÉ1") + draw.choice([" ", "-", ".\n", "_"]) for _ in range(count))
 
     items = [(n % 11, text(9)) for n in range(14)] + [(None, "d d"), (20, None), (21, "?!"), (22, prose("long", 9)[8])]
     rows = [(n, text(150)) for n in range(100, 200)] + odd_rows()

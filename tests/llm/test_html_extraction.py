@@ -59,9 +59,9 @@ def test_parsing(markup, text):
 
 
 def test_decoding_finds_the_best_consistent_choice():
-    forest, random = Forest([parse_page("<div><p>a<p>b</div><div>c<ul><li>d<li>e</ul></div>")]), np.random.default_rng(0)
+    forest = Forest([parse_page("<div><p>a<p>b</div><div>c<ul><li>d<li>e</ul></div>")])
     choices = [kept for kept in map(np.array, product([False, True], repeat=9)) if kept[forest.parent[kept]].all()]
-    for scores in random.normal(size=(50, 9)):
+    for scores in np.random.default_rng(0).normal(size=(50, 9)):
         assert forest.decode(scores).tolist() == max(choices, key=lambda kept: scores[kept].sum()).tolist()
 
 
@@ -102,4 +102,4 @@ def test_training_from_answers_and_from_no_pages(spark):
     pages = small_table(spark, rows, f"{SCHEMAS['pages']}, wanted string")
     taught = fit_extractor(pages, Training(composed_pages=0, trees=1, depth=3), answers="wanted")
     assert taught.main_texts([rows[0][2]]) == ["Quote 0"]
-    assert len(fit_extractor(pages.limit(0), Training(composed_pages=20, trees=1, depth=2)).roots) == 1
+    assert len(fit_extractor(pages.limit(0), Training(composed_pages=20, trees=1, depth=2)).trees.leaves) == 1

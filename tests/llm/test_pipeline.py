@@ -13,7 +13,8 @@ ITEM = prose("item", 20)
 
 def data_folder(spark, folder, rows):
     pq.write_table(documents(spark, rows).toArrow(), folder / "documents.parquet")
-    pq.write_table(small_table(spark, [(1, text_from(ITEM))], SCHEMAS["benchmark"]).toArrow(), folder / "benchmark.parquet")
+    items = small_table(spark, [(1, text_from(ITEM))], SCHEMAS["benchmark"])
+    pq.write_table(items.toArrow(), folder / "benchmark.parquet")
     return str(folder)
 
 
