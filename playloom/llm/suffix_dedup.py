@@ -95,8 +95,8 @@ def _matches(block: pa.RecordBatch, length: int, w: int) -> Iterator[tuple]:
     """The repeated windows around a block of sorted suffixes, as columns of ``_PIECES``.
 
     Suffixes share the window that starts ``reach`` words before them if they agree in that many words to the left and
-    in the rest to the right. A window at either end of the block may also occur beyond it. Its earliest occurrence
-    here is therefore given with a fingerprint and without a verdict.
+    in the rest to the right. A window at either end of the block may also occur beyond it. Its earliest and latest
+    occurrences here are therefore given with a fingerprint and without a verdict.
     """
     doc, position = block["doc_id"].to_numpy(), block["position"].to_numpy()
     suffixes, befores, rows = as_bytes(block["suffix"]), as_bytes(block["before"]), len(block)
@@ -115,10 +115,11 @@ def _matches(block: pa.RecordBatch, length: int, w: int) -> Iterator[tuple]:
         earliest, latest = doc[whole[example]], doc[whole[example]]
         np.minimum.at(earliest, window, doc[whole])
         np.maximum.at(latest, window, doc[whole])
-        is_first, at_end = doc[whole] == earliest[window], np.isin(interval[whole], interval[[0, -1]])
+        is_first, is_last = doc[whole] == earliest[window], doc[whole] == latest[window]
+        at_end = np.isin(interval[whole], interval[[0, -1]])
         verdicts[False][whole, reach + 1] = ~is_first
-        verdicts[True][whole, reach + 1] = is_first & ~at_end & (doc[whole] < latest[window])
-        if len(undecided := whole[is_first & at_end]):
+        verdicts[True][whole, reach + 1] = is_first & ~is_last & ~at_end
+        if len(undecided := whole[(is_first | is_last) & at_end]):
             texts = ((befores[row] + suffixes[row]).split()[left_words[row] - reach :][:length] for row in undecided)
             prints, starts = [xxhash.xxh3_128_digest(b" ".join(words)) for words in texts], position[undecided] - reach
             yield doc[undecided], starts, starts + length, [None] * len(prints), prints
