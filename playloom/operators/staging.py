@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from playloom.functions.columns import record
 from playloom.session import checkpoint_folder, overriding, temporary_folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_TASK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,10 @@ def keeping_partitions(spark: SparkSession) -> AbstractContextManager:
 
 
 def stage(rows: DataFrame) -> Staged:
-    """Checkpoint the rows and measure them in the same pass."""
-    return _measured(rows, checkpoint)
+    """Checkpoint the rows and measure them in the same pass. Many tiny partitions are read together from then on."""
+    staged = _measured(rows, checkpoint)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, staged.size_bytes // _LEAST_TASK_BYTES)
+    return replace(staged, frame=staged.frame.coalesce(tasks)) if tasks < shuffle_width(rows) else staged
 
 
 @contextmanager

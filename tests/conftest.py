@@ -14,6 +14,9 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[4, 2]", overrides)
     session.sparkContext.setLogLevel("OFF")
