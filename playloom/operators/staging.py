@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,10 +36,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def keeping_partitions(spark: SparkSession) -> AbstractContextManager:
-    """Within this block, a checkpoint remembers how its rows are partitioned, so grouping by the same key again takes
-    no shuffle. An adaptive plan would forget that."""
-    return overriding(spark, "spark.sql.adaptive.enabled", "false")
+def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
+    """A checkpoint that remembers how its rows are partitioned, so that grouping or joining them by the same key again
+    doesn't shuffle them. An adaptive plan would forget that."""
+    with overriding(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows)
 
 
 def stage(rows: DataFrame) -> Staged:

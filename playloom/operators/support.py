@@ -1,9 +1,9 @@
 """The support filter, which keeps the plays that a model can learn from.
 
 Plays are shuffled once, into one row per session. Overlong sessions leave before that, so such a row holds at most
-``max_session_length`` plays. From then on a session's length is the size of its list, and finding rare tracks or
-users is a scan whose counts are pre-aggregated in each task, however popular a track or user is. The sessions keep
-their partitioning from pass to pass, so striking plays and nesting them again takes no shuffle.
+``max_session_length`` plays. From then on a session's length is the size of its list, and the sessions stay in their
+partitions: a pass shuffles only a few mentions of each id, however popular it is, and what each session loses.
+Nothing is broadcast or collected, so a pass is one job, and the same at every size.
 """
 
 from __future__ import annotations
@@ -12,20 +12,20 @@ import itertools
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams
 from playloom.functions.numbers import nan_to_null
 from playloom.functions.ratios import is_skip
-from playloom.operators.joins import fits_broadcast, lookup
-from playloom.operators.staging import Staged, checkpoint, keeping_partitions, stage
+from playloom.operators.joins import lookup
+from playloom.operators.ordering import top_per_group
+from playloom.operators.staging import checkpoint_partitioned
 
 PLAY_DETAILS = ("pos", "playtime", "playratio")
 
 _PLAY_FIELDS = ("user_id", "ts", "pos", "track_id", "playtime", "playratio")
 _MEASURES = ("playtime", "playratio")
-_SESSION_FACTS = ["session_id", "num_tracks", "engaged_length"]
 
 
 def is_engaged(params: DatasetParams) -> Column:
@@ -46,62 +46,46 @@ def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[s
         .withColumn("engaged_length", F.size("plays").cast("bigint"))
         .where(F.col("engaged_length") >= params.min_session_length)
     )
-    return stored_by_session(usable)
+    return checkpoint_partitioned(usable)
 
 
-def stored_by_session(sessions: DataFrame) -> DataFrame:
-    with keeping_partitions(sessions.sparkSession):
-        return checkpoint(sessions)
+def _without_rare(sessions: DataFrame, key: str, mentioned: Column, minimum: int) -> DataFrame:
+    """Remove the plays of the ids that are ``mentioned`` fewer than ``minimum`` times.
 
-
-def _rare(mentions: DataFrame, key: str, minimum: int) -> Staged:
-    """The ids with fewer than ``minimum`` mentions."""
-    return stage(mentions.groupBy(key).count().where(F.col("count") < minimum).select(key))
-
-
-def _spared(sessions: DataFrame, strikes: Sequence[Staged]) -> DataFrame:
-    """One row for each ``play`` without a struck id."""
-    plays = sessions.withColumn("play", F.explode("plays")).drop("plays").select("*", "play.track_id", "play.user_id")
-    for struck in (struck for struck in strikes if struck.rows):
-        plays = lookup(plays, struck, struck.frame.columns, "left_anti")
-    return plays
-
-
-def _without(sessions: DataFrame, strikes: Sequence[Staged], min_length: int) -> DataFrame:
-    """The sessions that still have ``min_length`` plays once those with a struck id are gone."""
-    if few := [struck for struck in strikes if struck.rows and fits_broadcast(struck)]:
-        sessions = _spared(sessions, few).groupBy(_SESSION_FACTS).agg(F.collect_list("play").alias("plays"))
-    for struck in (struck for struck in strikes if struck.rows and not fits_broadcast(struck)):
-        sessions = _joined_away(sessions, struck.frame.columns[0], struck)
-    return sessions.where(F.size("plays") >= min_length)
-
-
-def _joined_away(sessions: DataFrame, key: str, struck: Staged) -> DataFrame:
-    """Remove the plays of any number of struck ids. Only ids take part in the join with them, never whole plays."""
-    mentions = sessions.select("session_id", F.explode(F.array_distinct(f"plays.{key}")).alias(key))
-    losses = lookup(mentions, struck, key, "left_semi").groupBy("session_id").agg(F.collect_list(key).alias("lost"))
+    That many mentions prove an id frequent, so no task sends more. Those of a rare id all arrive, and they name the
+    sessions that lose it. The sessions already lie by their id, so the merge join moves only the losses.
+    """
+    mentions = sessions.select("session_id", F.explode(mentioned).alias(key))
+    losses = (
+        top_per_group(mentions, [key], [F.col(key)], minimum, "place")
+        .withColumn("mentions", F.count("*").over(Window.partitionBy(key)))
+        .where(F.col("mentions") < minimum)
+        .groupBy("session_id")
+        .agg(F.collect_list(key).alias("lost"))
+    )
     spared = F.filter("plays", lambda play: ~F.array_contains("lost", play[key]))
     plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(spared)
-    return lookup(sessions, losses, "session_id", "left", skewed=False).withColumn("plays", plays).drop("lost")
+    return sessions.join(losses.hint("merge"), "session_id", "left").withColumn("plays", plays).drop("lost")
 
 
 def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFrame]:
     """The ``usable`` sessions, and then what is left of them after each pass.
 
     A pass strikes rare tracks, then short sessions, then users with few sessions. Passes end at
-    ``params.max_passes``, or as soon as another one could change nothing.
+    ``params.max_passes``, or as soon as one changes nothing.
     """
-    stored, rare_users = usable, []
-    yield stored
+    sessions, before = usable, None
+    yield sessions
     for _ in itertools.islice(itertools.count(), params.max_passes):
-        rare_tracks = _rare(_spared(stored, rare_users), "track_id", params.min_item_support)
-        if rare_users and not rare_users[0].rows and not rare_tracks.rows:
+        length, left = F.size("plays"), Observation()
+        supported = _without_rare(sessions, "track_id", F.col("plays.track_id"), params.min_item_support)
+        long_enough = supported.where(length >= params.min_session_length)
+        regular = _without_rare(long_enough, "user_id", F.array_distinct("plays.user_id"), params.min_user_sessions)
+        sessions = checkpoint_partitioned(regular.where(length > 0).observe(left, F.sum(length).alias("plays")))
+        if left.get == before:
             return
-        # The users of the pass before are struck only now, so the sessions are written once per pass.
-        stored = stored_by_session(_without(stored, [*rare_users, rare_tracks], params.min_session_length))
-        listeners = stored.select(F.explode(F.array_distinct("plays.user_id")).alias("user_id"))
-        rare_users = [_rare(listeners, "user_id", params.min_user_sessions)]
-        yield _without(stored, rare_users, 1)
+        before = left.get
+        yield sessions
 
 
 def apply_support(usable: DataFrame, params: DatasetParams) -> DataFrame:

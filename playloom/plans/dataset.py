@@ -18,7 +18,7 @@ from playloom.operators.relations import REJECT_REASONS, parse_sessions, session
 from playloom.operators.sequences import build_sequences, build_vocabularies
 from playloom.operators.splits import TRAIN, session_keys, split_rule
 from playloom.operators.staging import checkpoint, spread
-from playloom.operators.support import PLAY_DETAILS, flatten, kept_sessions, stored_by_session
+from playloom.operators.support import PLAY_DETAILS, flatten, kept_sessions
 from playloom.session import in_parallel
 from playloom.sources.location import Location, plain_name
 from playloom.sources.manifest import Manifest
@@ -119,7 +119,7 @@ def publish_dataset(
     """
     spark, version = root.spark, version or run.dataset_version()
     folder = _version_folder(root, version)
-    sessions = stored_by_session(kept_sessions(plays, params, PLAY_DETAILS))
+    sessions = kept_sessions(plays, params, PLAY_DETAILS)
     vocabularies, split = in_parallel(
         spark, [lambda: build_vocabularies(sessions), lambda: split_rule(session_keys(sessions), params)]
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from playloom.config import DatasetParams, Run
 from playloom.operators import relations, sequences, splits, support_reports
 from playloom.operators.model_inputs import newest_vocabulary
-from playloom.operators.staging import checkpoint, spread
+from playloom.operators.staging import spread
 from playloom.operators.support import flatten, is_engaged, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, build_dataset, publish_dataset
 from playloom.plans.history import merge_feedback, rebuild_with_feedback, with_feedback_flag
@@ -130,7 +130,7 @@ def encode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered list of item indexes and one of cleaned play ratios per kept session."""
-    sessions = checkpoint(kept_sessions(read_table(spark, data_dir, "plays"), details=_ORDER_AND_RATIO))
+    sessions = kept_sessions(read_table(spark, data_dir, "plays"), details=_ORDER_AND_RATIO)
     return sequences.build_sequences(sessions, sequences.build_vocabularies(sessions))
 
 
