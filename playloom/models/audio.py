@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.vectors import elementwise
-from playloom.models.cells import BoxCells
 from playloom.models.search import best_matches
 from playloom.operators.feedback import latest_events
 from playloom.operators.joins import lookup
-from playloom.operators.ordering import top_per_group
+from playloom.operators.ordering import running_count, top_per_group
 from playloom.operators.rules import CATALOG_RULES
 from playloom.operators.staging import checkpoint, stage
 from playloom.sources.tables import AUDIO_FEATURES
@@ -24,17 +23,22 @@ def track_vectors(audio_features: DataFrame) -> DataFrame:
     return usable.groupBy("track_id").agg(F.array(*map(F.avg, AUDIO_FEATURES)).alias("vector"))
 
 
-def nearest_tracks(queries: DataFrame, tracks: DataFrame, k: int, exclusions: DataFrame | None = None) -> DataFrame:
-    """The ``k`` tracks nearest to each query vector: ``query_id, track_id, distance, rank``.
+def needed_copies(tracks: DataFrame, k: int, exclusions: DataFrame | None) -> DataFrame:
+    """Of tracks with the same vector, as many as any query could use: ``k`` plus its exclusions among them.
 
-    Tracks with the same vector are all equally near. No query can use more of them than ``k`` plus its exclusions,
-    so only that many take part, and a large group of copies costs no more than a small one.
+    They are all equally near, so a large group of copies then costs no more than a small one.
     """
-    most_excluded = 0
-    if exclusions is not None:
-        most_excluded = exclusions.groupBy(exclusions.columns[0]).count().agg(F.max("count")).first()[0] or 0
-    needed = top_per_group(tracks, ["vector"], [F.col("track_id")], k + most_excluded, "copy").drop("copy")
-    matches = best_matches(queries, needed, k, BoxCells, exclusions)
+    if exclusions is None:
+        return top_per_group(tracks, ["vector"], [F.col("track_id")], k, "copy").drop("copy")
+    barred = lookup(exclusions.toDF("query_id", "track_id"), tracks, "track_id").groupBy("vector", "query_id").count()
+    spare = barred.groupBy("vector").agg(F.max("count").alias("spare"))
+    copies = lookup(running_count(tracks, "vector", ["track_id"], "copy"), spare, "vector", "left", keys_from=tracks)
+    return copies.where(F.col("copy") <= k + F.coalesce("spare", F.lit(0))).select(tracks.columns)
+
+
+def nearest_tracks(queries: DataFrame, tracks: DataFrame, k: int, exclusions: DataFrame | None = None) -> DataFrame:
+    """The ``k`` tracks nearest to each query vector: ``query_id, track_id, distance, rank``."""
+    matches = best_matches(queries, needed_copies(tracks, k, exclusions), k, exclusions)
     return matches.select("query_id", F.col("point_id").alias("track_id"), F.sqrt("cost").alias("distance"), "rank")
 
 

@@ -1,6 +1,6 @@
 """Exact top-k vector search as two partitioned joins.
 
-Points are divided into cells. Each query first meets its most promising cell, and the k-th best cost found there
+Points are divided into cells. Each query first meets its own cell, and the k-th best cost found there
 becomes its limit. It then meets only the cells that could hold something better, so nothing is missed and no query
 is compared with all points as a matter of course.
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.vectors import to_lists, to_matrix
-from playloom.models.cells import Cells, count_up
+from playloom.models.cells import BoxCells, count_up, squared_distances
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import top_per_group
 from playloom.operators.staging import checkpoint, deal_out, shuffle_width, stage
@@ -42,7 +42,7 @@ _MAX_BLOCK_PROBES = 1 << 19
 
 @dataclass(frozen=True)
 class _Layout:
-    cells: Cells
+    cells: BoxCells
     parts: np.ndarray
     """How many parts each cell is divided into."""
 
@@ -52,15 +52,15 @@ def _with_cell(choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.append_column("cell", pa.array(choose(to_matrix(batch["vector"])), pa.int64()))
 
 
-def _place(points: DataFrame, kind: type[Cells]) -> tuple[DataFrame, _Layout] | None:
+def _place(points: DataFrame) -> tuple[DataFrame, _Layout] | None:
     """The points with their ``cell`` and ``part``, if there are any. At most a row per cell is collected."""
     staged = stage(points)
     if not staged.rows:
         return None
-    count = min(math.ceil(staged.rows / kind.POINTS), _MAX_CELLS)
+    count = min(math.ceil(staged.rows / BoxCells.POINTS), _MAX_CELLS)
     wanted = max(count * _SAMPLE_PER_CELL, _MIN_SAMPLE)
     sample = staged.frame.select("vector").sample(min(1.0, wanted / staged.rows), seed=0).toArrow()
-    cells = kind(to_matrix(sample["vector"]), count)
+    cells = BoxCells(to_matrix(sample["vector"]), count)
 
     schema = "point_id bigint, vector array<double>, cell bigint"
     placed = checkpoint(staged.frame.mapInArrow(partial(_with_cell, cells.cell_of), schema))
@@ -85,22 +85,22 @@ def _best(costs: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, np
     return rows[lowest], columns[lowest]
 
 
-def _match(kind: type[Cells], k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
+def _match(k: int, probes: pa.Table, points: pa.Table) -> pa.Table:
     """Each probe with the ids and costs of its best points in one part."""
     rows, columns, costs = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
     if len(probes) and len(points):
         points = points.sort_by("point_id")
         ids, vectors = points["point_id"].to_numpy(), to_matrix(points["vector"])
-        point_terms, start = kind.point_terms(vectors).T, 0
+        point_terms, start = np.vstack([vectors.T, np.ones(len(ids)), (vectors**2).sum(axis=1)]), 0
         for block in probes.combine_chunks().to_batches(_COST_MATRIX_SIZE // len(points) + 1):
             queries = to_matrix(block["vector"])
-            matrix = kind.query_terms(queries) @ point_terms
+            matrix = np.column_stack([-2 * queries, (queries**2).sum(axis=1), np.ones(len(block))]) @ point_terms
             barred = np.searchsorted(ids, block["excluded"].flatten().to_numpy())
             matrix[pc.list_parent_indices(block["excluded"]).to_numpy(), barred] = np.inf
             row, column = _best(matrix, block["limit"].to_numpy(), k)
             rows.append(start + row)
             columns.append(column)
-            costs.append(kind.pair_costs(queries[row], vectors[column]))
+            costs.append(squared_distances(queries[row], vectors[column]))
             start += len(block)
     found = np.bincount(np.concatenate(rows), minlength=len(probes))
     return (
@@ -110,7 +110,7 @@ def _match(kind: type[Cells], k: int, probes: pa.Table, points: pa.Table) -> pa.
     )
 
 
-def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind: type[Cells], k: int) -> DataFrame:
+def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
     """Bring probes ``(query_id, vector, limit, cell, part)`` to their part's points, which are copied once per lane."""
     staged = stage(probes)
     probes = staged.frame
@@ -128,7 +128,7 @@ def _meet(probes: DataFrame, points: DataFrame, excluded: DataFrame | None, kind
     left, right = (deal_out(side, *task).groupBy(*task) for side in (probes, copies))
     found = "vector array<double>, cell bigint, point_id array<bigint>, cost array<double>"
     return left.cogroup(right).applyInArrow(
-        lambda probe_rows, point_rows: _match(kind, k, probe_rows, point_rows),
+        lambda probe_rows, point_rows: _match(k, probe_rows, point_rows),
         f"query_id {dict(probes.dtypes)['query_id']}, {found}",
     )
 
@@ -147,17 +147,15 @@ def _further_probes(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Itera
             yield probes.append_column("cell", pa.array(cells[new])).append_column("part", pa.array(parts[new]))
 
 
-def best_matches(
-    queries: DataFrame, points: DataFrame, k: int, kind: type[Cells], exclusions: DataFrame | None = None
-) -> DataFrame:
-    """For each query its ``k`` points of lowest cost, or all if there are fewer: ``query_id, point_id, cost, rank``.
+def best_matches(queries: DataFrame, points: DataFrame, k: int, exclusions: DataFrame | None = None) -> DataFrame:
+    """For each query its ``k`` nearest points, or all if there are fewer: ``query_id, point_id, cost, rank``.
 
     ``queries`` and ``points`` have two columns, a unique id and a vector. ``exclusions`` has pairs of query id and
     point id that must not be returned; they are divided by part, so a query may have any number of them.
     """
     queries = queries.toDF("query_id", "vector")
     query_id = f"query_id {dict(queries.dtypes)['query_id']}"
-    placement = _place(points.toDF("point_id", "vector"), kind)
+    placement = _place(points.toDF("point_id", "vector"))
     if placement is None:
         return small_table(queries.sparkSession, [], f"{query_id}, point_id bigint, cost double, rank int")
     placed, layout = placement
@@ -169,14 +167,14 @@ def best_matches(
 
     probe_schema = f"{query_id}, vector array<double>, limit double, cell bigint"
     unlimited = F.lit(float("inf"))
-    to_first_cell = partial(_with_cell, layout.cells.first_cell)
+    to_first_cell = partial(_with_cell, layout.cells.cell_of)
     probes = queries.withColumn("limit", unlimited).mapInArrow(to_first_cell, probe_schema)
-    found = _meet(probes.withColumn("part", F.lit(0).cast("bigint")), placed, excluded, kind, k)
+    found = _meet(probes.withColumn("part", F.lit(0).cast("bigint")), placed, excluded, k)
     if layout.parts.sum() > 1:
         found = checkpoint(found)
         limit = F.when(F.size("cost") == k, F.array_max("cost")).otherwise(unlimited)
         limited = found.select("query_id", "vector", limit.alias("limit"), "cell")
         probes = limited.mapInArrow(partial(_further_probes, layout), f"{probe_schema}, part bigint")
-        found = found.unionByName(_meet(probes, placed, excluded, kind, k))
+        found = found.unionByName(_meet(probes, placed, excluded, k))
     matches = found.select("query_id", F.inline(F.arrays_zip("point_id", "cost")))
     return top_per_group(matches, ["query_id"], [F.col("cost"), F.col("point_id")], k, "rank")

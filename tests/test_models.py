@@ -7,11 +7,12 @@ import pytest
 from playloom.config import DatasetParams, Run
 from playloom.models import factors, next_track
 from playloom.models.interactions import ranking_triplets
+from playloom.models.neighbors import track_neighbors
 from playloom.operators.splits import split_sessions
 from playloom.plans import training
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
-from playloom.sources.tables import AUDIO_FEATURES, read_table
+from playloom.sources.tables import AUDIO_FEATURES, read_table, small_table
 from tests.helpers import assert_rows, at, data_dir, dicts, session, stored_rows, table, tuples
 
 RUN = Run(at(0))
@@ -126,14 +127,38 @@ def test_negatives_are_drawn_evenly_even_from_very_few_candidates(spark):
     assert all(track % 2 == 0 for track in drawn[3]) and len(drawn[3]) > 420
 
 
-@pytest.mark.parametrize(
-    "params", [factors.FactorParams(), factors.FactorParams(max_partners=100)], ids=["whole", "sharded"]
-)
-def test_factors_beat_popularity_on_later_sessions(root, history, params):
-    model = training.publish_factors(history.sessions, root, "v1", RUN, params)
-    found = ranked(factors.recommend(model), "user_id", "rec_rank", "track_id", "score")
+def test_factors_solve_the_normal_equations_however_hot_ids_are_divided(odd_history, monkeypatch):
+    params = factors.FactorParams(rank=3, iterations=2)
+    whole = factors.fit(odd_history.sessions, params)
+    monkeypatch.setattr(factors, "BLOCK_PAIRS", 4)
+    divided = factors.fit(odd_history.sessions, params)
+    assert_rows(divided.tracks.frame, tuples(whole.tracks.frame))
+
+    ids, vectors = map(np.array, zip(*tuples(divided.tracks.frame)))
+    trained = (row for row in odd_history.rows if row["split"] == "train")
+    plays = Counter((row["user_id"], track) for row in trained for track in row["tracks"])
+    for user, found in tuples(divided.users.frame):
+        counts = np.array([plays[user, track] for track in ids])
+        weighted = vectors.T * (1 + params.confidence * np.log1p(counts))
+        ridge = params.regularization * np.count_nonzero(counts) * np.eye(3)
+        assert found == pytest.approx(np.linalg.solve(weighted @ vectors + ridge, weighted @ (counts > 0)))
+
+
+def test_candidates_follow_the_history_and_not_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK_PAIRS", 700)
+    pairs = [(1, 0), (1, 4000), *((2, track) for track in range(4998)), (3, 4998), (3, 4999), (3, 4000)]
+    heard = small_table(spark, pairs, "user_id bigint, track_id bigint")
+    neighbors = small_table(spark, [(0, 4000), (0, 77), (4999, 88)], "track_id bigint, neighbor_id bigint")
+    offered = {1: [1, 2, 3, 77], 2: [4998, 4999], 3: [0, 1, 2, 3, 4, 88]}
+    assert_rows(factors.candidates(heard, neighbors, 3), [(user, n) for user in offered for n in offered[user]])
+
+
+def test_factors_beat_popularity_on_later_sessions(root, history):
+    model = training.publish_factors(history.sessions, root, "v1", RUN)
+    recommended = factors.recommend(model, track_neighbors(history.sessions))
+    found = ranked(recommended, "user_id", "rec_rank", "track_id", "score")
     assert found.keys() == {row["user_id"] for row in history.rows if row["split"] == "train"}
-    assert {row[0] for row in tuples(model.tracks)} == set(history.by_popularity)
+    assert {row[0] for row in tuples(model.tracks.frame)} == set(history.by_popularity)
     hits = popular_hits = 0
     for user, (tracks, scores) in found.items():
         own, later = history.heard["train", user], history.heard["test_recent", user]

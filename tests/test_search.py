@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from playloom.models.audio import nearest_tracks
-from playloom.models.cells import BoxCells, LengthCells
+from playloom.models.audio import nearest_tracks, needed_copies
+from playloom.models.cells import BoxCells
 from playloom.models.search import best_matches
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, dicts
@@ -14,22 +14,20 @@ def vectors(spark, matrix, key="id"):
 
 @pytest.fixture
 def tiny_cells(monkeypatch, many_partitions):
-    sizes = {"cells.BoxCells.POINTS": 16, "cells.LengthCells.POINTS": 16}
-    for name, value in {**sizes, "search.PART_POINTS": 24, "search.LANE_QUERIES": 20}.items():
+    for name, value in {"cells.BoxCells.POINTS": 16, "search.PART_POINTS": 24, "search.LANE_QUERIES": 20}.items():
         monkeypatch.setattr(f"playloom.models.{name}", value)
 
 
-@pytest.mark.parametrize("kind", [BoxCells, LengthCells])
-def test_the_search_is_exact_with_copies_and_exclusions(spark, kind, tiny_cells):
+def test_the_search_is_exact_with_copies_and_exclusions(spark, tiny_cells):
     random = np.random.default_rng(0)
     points, queries = random.normal(size=(300, 4)), random.normal(size=(90, 4))
     points[:100], queries[:30], queries[30], points[100] = points[0], points[0], 0, 0
     barred = random.random((90, 300)) < 0.1
     barred[40], barred[41, 3:] = True, True
     exclusions = small_table(spark, np.argwhere(barred).tolist(), "query bigint, point bigint")
-    matches = best_matches(vectors(spark, queries), vectors(spark, points), 5, kind, exclusions).checkpoint()
+    matches = best_matches(vectors(spark, queries), vectors(spark, points), 5, exclusions).checkpoint()
 
-    costs = ((queries[:, None] - points) ** 2).sum(axis=2) if kind is BoxCells else -queries @ points.T
+    costs = ((queries[:, None] - points) ** 2).sum(axis=2)
     lowest = [np.sort(costs[query, ~barred[query]])[:5].tolist() for query in range(90)]
     expected = [(query, rank, cost) for query in range(90) for rank, cost in enumerate(lowest[query], start=1)]
     assert_rows(matches.select("query_id", "rank", "cost"), expected)
@@ -51,3 +49,9 @@ def test_enough_copies_take_part_to_make_up_for_exclusions(spark):
     exclusions = small_table(spark, [(0, track) for track in range(10)], "query bigint, track_id bigint")
     nearest = nearest_tracks(vectors(spark, np.ones((1, 2))), copies, 3, exclusions)
     assert_rows(nearest.select("track_id", "distance"), [(10, 0.0), (11, 0.0), (12, 0.0)])
+
+
+def test_a_query_with_many_exclusions_elsewhere_lets_in_no_more_copies(spark):
+    tracks = vectors(spark, np.vstack([np.ones((50, 2)), np.random.default_rng(0).random((100, 2))]), "track_id")
+    exclusions = small_table(spark, [(0, track) for track in range(49, 150)], "query bigint, track_id bigint")
+    assert_rows(needed_copies(tracks, 3, exclusions).select("track_id"), zip([0, 1, 2, 3, *range(50, 150)]))
