@@ -9,21 +9,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from playloom.config import DatasetParams, Run
-from playloom.plans import history, monitoring, training
+from playloom.plans import features as feature_tables
+from playloom.plans import history, metadata, monitoring, training
 from playloom.plans.dataset import DatasetVersion, build_dataset
-from playloom.plans.entities import ingest_entities
-from playloom.plans.features import KEYWORD_FEATURES, NAMED_FEATURES, songs_from_sheet
+from playloom.plans.entities import entity_catalog, ingest_entities, refresh_catalog
+from playloom.plans.feedback_batches import compact_batches
 from playloom.plans.ingest import run_ingest
 from playloom.plans.raw_files import load_session_chunks
 from playloom.plans.serving import VocabularyStore
 from playloom.plans.stages import STAGES, StageFailed, run_stages
-from playloom.plans.validation import validate_entities
+from playloom.plans.validation import validate_entities, validate_published_features
 from playloom.queries.index import all_queries
 from playloom.session import build_session
 from playloom.sources.location import Location
 from playloom.sources.objects import read_objects
-from playloom.sources.tables import SCHEMAS, read_catalog_table, read_table
+from playloom.sources.tables import OBJECT_STORES, SCHEMAS, read_catalog_table, read_table
 from playloom.streaming.feedback_log import EVENTS_PER_FILE, FeedbackLogJob
 from playloom.streaming.intake import SessionIntakeJob
 from playloom.streaming.model_inputs import ModelInputsJob
@@ -50,7 +53,7 @@ _STREAMS: dict[str, tuple[str, Callable[[Options, Location], Any]]] = {
     "model-inputs": ("rec_requests", lambda options, root: ModelInputsJob(root, SessionStateJob(root).sessions)),
     "session-intake": ("raw_sessions", lambda options, root: SessionIntakeJob(root)),
 }
-_FEATURES = {"keyword": KEYWORD_FEATURES, "named": NAMED_FEATURES}
+_FEATURES = {"keyword": feature_tables.KEYWORD_FEATURES, "named": feature_tables.NAMED_FEATURES}
 _MODELS = {"factors": training.publish_factors, "next_track": training.publish_next_track}
 
 
@@ -63,6 +66,10 @@ def _dataset(options: Options, root: Location) -> DatasetVersion:
     return DatasetVersion.open(root, options.version) if options.version else DatasetVersion.newest(root)
 
 
+def _objects(options: Options, root: Location) -> DataFrame:
+    return read_objects(root.spark, options.input, options.store)
+
+
 def run(options: Options, root: Location) -> Summary:
     """Run ingest, validation and the dataset build, or only the named stages."""
     return run_stages(options.input, root, Run(), options.stage or tuple(STAGES))
@@ -75,25 +82,51 @@ def ingest(options: Options, root: Location) -> Summary:
 
 def features(options: Options, root: Location) -> Summary:
     """Publish the day's keyword or named song features."""
-    if options.sheet:
-        songs = songs_from_sheet(Location(root.spark, options.input), options.sheet)
-    else:
-        songs = read_catalog_table(root.spark, options.input, "songs")
+    songs = read_catalog_table(root.spark, options.input, "songs")
     return {"version": _FEATURES[options.kind].publish(songs, root, Run())}
 
 
+def sheets(options: Options, root: Location) -> Summary:
+    """Add the new sheet archives to one table per sheet name."""
+    header_rows = metadata.HEADER_ROWS | {sheet: int(count) for sheet, count in options.header_rows}
+    metadata.ingest_metadata(_objects(options, root), root, Run(), header_rows)
+    return dict(metadata.read_manifest(root).groupBy("status").count().collect())
+
+
+def sheet_features(options: Options, root: Location) -> Summary:
+    """Publish the keyword features of an ingested sheet, or publish and validate its named features."""
+    if options.kind == "keyword":
+        songs = feature_tables.songs_from_sheet(root, options.sheet)
+        return {"version": feature_tables.SHEET_KEYWORD_FEATURES.publish(songs, root, Run())}
+    table, this_run = feature_tables.SHEET_NAMED_FEATURES, Run()
+    version = table.publish(feature_tables.audio_from_sheet(root, options.sheet), root, this_run)
+    checked = validate_published_features(table, version, root, this_run)
+    return {"version": version, "accepted": checked.where("accepted").count()}
+
+
 def entities(options: Options, root: Location) -> Summary:
-    """Ingest the entity archives and validate the tracks, users and playlists that they give."""
+    """Ingest the new entity archives and validate the tracks, users and playlists of all so far."""
     this_run = Run()
-    ingest_entities(read_objects(root.spark, options.input), root, this_run)
+    ingest_entities(_objects(options, root), root, this_run)
     return validate_entities(root, this_run)
 
 
+def catalog(options: Options, root: Location) -> Summary:
+    """Bring the current line of every track, user, playlist and session up to date with the new archives."""
+    refresh_catalog(_objects(options, root), root)
+    return entity_catalog(root).notes()
+
+
+def compact(options: Options, root: Location) -> Summary:
+    """Add the feedback service's new batch files to the log by day."""
+    return {"new_events": compact_batches(_objects(options, root), root, Run())}
+
+
 def dataset(options: Options, root: Location) -> Summary:
     """Build a dataset version from raw sessions."""
     this_run = Run()
     if options.from_chunks:
-        raw_sessions = load_session_chunks(read_objects(root.spark, options.input), root, this_run)
+        raw_sessions = load_session_chunks(_objects(options, root), root, this_run)
     else:
         raw_sessions = read_table(root.spark, options.input, "raw_sessions")
     return dict(build_dataset(raw_sessions, root, this_run, _params(options), options.version).manifest)
@@ -118,6 +151,11 @@ def reload_vocab(options: Options, root: Location) -> Summary:
     return {"version": VocabularyStore(root).reload(vocabs, Run(), options.run_id, options.date)}
 
 
+def serve_dataset(options: Options, root: Location) -> Summary:
+    """Serve a dataset version's own vocabulary, so that serving and training use the same indexes."""
+    return {"version": VocabularyStore(root).serve_dataset(_dataset(options, root).version, Run())}
+
+
 def monitor(options: Options, root: Location) -> Summary:
     """Check the latest files of a feedback log folder for drift; exits with 1 on an alert."""
     check = monitoring.check_drift(Location(root.spark, options.input), root, _dataset(options, root).version, Run())
@@ -159,15 +197,25 @@ def _parser() -> argparse.ArgumentParser:
     def add_version(command: argparse.ArgumentParser) -> None:
         command.add_argument("--version", help="dataset version; by default the newest")
 
+    def add_for_raw_files(handler: Callable[[Options, Location], Summary]) -> argparse.ArgumentParser:
+        command = add(handler)
+        command.add_argument("--store", choices=OBJECT_STORES, default=OBJECT_STORES[0], help="table of the raw files")
+        return command
+
     add(run).add_argument("--stage", action="append", choices=list(STAGES))
     add(ingest)
-    add(entities)
+    for handler in (entities, catalog, compact):
+        add_for_raw_files(handler)
+    add(features).add_argument("kind", choices=list(_FEATURES))
+
+    command = add_for_raw_files(sheets)
+    command.add_argument("--header-rows", nargs=2, action="append", default=[], metavar=("SHEET", "COUNT"))
 
-    command = add(features)
+    command = add(sheet_features, reads=False)
     command.add_argument("kind", choices=list(_FEATURES))
-    command.add_argument("--sheet", help="use this ingested sheet, with the ingest's output folder as the input")
+    command.add_argument("--sheet", default=feature_tables.MEASUREMENT_SHEET)
 
-    command = add(dataset)
+    command = add_for_raw_files(dataset)
     command.add_argument("--version", help="name of the version; by default made from the UTC date")
     command.add_argument("--from-chunks", action="store_true", help="read the session chunks among the raw files")
     add_dataset_params(command)
@@ -181,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--run-id", help="training run to pin")
     command.add_argument("--date", help="its date as YYYY-MM-DD; by default today")
 
+    add_version(add(serve_dataset, reads=False))
     add_version(add(monitor))
 
     command = add(stream)

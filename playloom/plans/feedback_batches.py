@@ -28,12 +28,12 @@ def _loads(root: Location) -> LoadLog:
     return LoadLog(root / "production/daily_log")
 
 
-def compact_batches(objects: DataFrame, root: Location, run: Run) -> None:
-    """Add the events of the batch files that are new to ``root``. Unreadable files are reported and stop nothing."""
+def compact_batches(objects: DataFrame, root: Location, run: Run) -> int:
+    """Add and count the events of the batch files that are new to ``root``. Unreadable files are only reported."""
     loads = _loads(root)
     files, pending = not_yet_loaded(objects.where(F.col("object_key").startswith(BATCH_PREFIX)), loads)
     if not pending.rows:
-        return
+        return 0
     number = loads.next_number()
     events, unreadable = read_parquet_files(files, _EVENT_SCHEMA)
     if unreadable.rows:
@@ -44,6 +44,7 @@ def compact_batches(objects: DataFrame, root: Location, run: Run) -> None:
     written = (loads.folder / f"events/load={number}").write(by_day, partition_by=["log_date"])
     (loads.location(number) / TAKEN).write(pending.frame)
     loads.record(number, **run.stamp(), files=pending.rows, unreadable=unreadable.rows, events=written)
+    return written
 
 
 def read_daily_log(root: Location) -> DataFrame:
