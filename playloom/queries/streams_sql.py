@@ -1,19 +1,25 @@
 """The final results of ``playloom.queries.streams`` in DuckDB SQL, computed in one batch."""
 
 from playloom.queries.common_sql import LATEST_EVENTS, SERVING_VOCABULARY, encoded_prefixes
-from playloom.queries.dataset_sql import PARSED_SESSIONS
+from playloom.queries.dataset_sql import PARSED_SESSIONS, dataset_steps
 from playloom.queries.feedback_sql import ACCEPTED_EVENTS
 from playloom.queries.monitoring_sql import PRODUCTION_METRICS, scored_periods
 
-SERVE_MODEL_INPUTS = f"""
-WITH {LATEST_EVENTS}, {SERVING_VOCABULARY}
-SELECT request_id, session_id, coalesce(top_n, 20) AS top_n, user_id, prefix_track_ids, playratios, prefix_item_idxs,
+_ANSWERS = f"""
+    coalesce(top_n, 20) AS top_n, user_id, prefix_track_ids, playratios, prefix_item_idxs,
     prefix_item_playratios, prefix_item_idxs AS exclude_item_idxs,
     CASE WHEN arrival_seq IS NOT NULL THEN 'gru4rec_input_ready' END AS mode,
     CASE WHEN arrival_seq IS NULL THEN 'session not found in buffer' END AS error
 FROM rec_requests LEFT JOIN {encoded_prefixes("latest", "session_id")} USING (session_id)
 """
 
+SERVE_MODEL_INPUTS = f"WITH {LATEST_EVENTS}, {SERVING_VOCABULARY} SELECT request_id, session_id, {_ANSWERS}"
+
+SERVE_DATASET_VOCAB = f"""
+WITH {dataset_steps()}, {LATEST_EVENTS}, serving AS (FROM items)
+SELECT request_id, session_id, 'v20260315-001' AS vocab_version, {_ANSWERS}
+"""
+
 STREAM_SESSION_STATE = f"""
 WITH {LATEST_EVENTS}
 SELECT session_id, arrival_seq, user_id, prefix_track_ids, playratios, event_time, event_count
