@@ -2,7 +2,7 @@ import pytest
 
 from playloom.session import build_session
 from playloom.sources.location import Location
-from tests.helpers import settings, write_tables
+from tests.helpers import at, settings, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -50,9 +50,25 @@ def as_if_huge(spark, many_partitions, monkeypatch):
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["table", "folder"])
+def deliver(request, spark, tmp_path):
+    """Stores files as a table of objects or as plain files, and returns the data folder."""
+
+    def store(files):
+        folder = tmp_path / f"delivery {len(list(tmp_path.iterdir()))}"
+        if request.param == "table":
+            return write_tables(folder, bucket_objects=[(key, at(0), data) for key, data in files.items()])
+        for key, data in files.items():
+            (folder / key).parent.mkdir(parents=True, exist_ok=True)
+            (folder / key).write_bytes(data)
+        return str(folder)
+
+    return store

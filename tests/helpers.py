@@ -12,9 +12,12 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playloom.queries.index import all_queries
 from playloom.sources.location import Location
@@ -24,7 +27,10 @@ MARCH_FIRST = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def data_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """A folder of supplied tables. A test that needs one is skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ or not (folder := Path(os.environ["TEST_DATA_DIR"], name)).is_dir():
+        pytest.skip(f"TEST_DATA_DIR names no folder that holds {name}")
+    return str(folder)
 
 
 QUERIES = all_queries()
@@ -105,11 +111,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return small_table(spark, rows, SCHEMAS[name])
 
 
-def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with the given rows; all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(table(spark, name, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
+    for name, schema in SCHEMAS.items():
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+        rows = [dict(zip(layout.names, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, layout), folder / f"{name}.parquet")
     return str(folder)
 
 

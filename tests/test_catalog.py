@@ -78,6 +78,14 @@ def test_missing_tables_and_columns_are_passed_over_and_extra_columns_kept(root,
     assert_rows(read_validated(root, "audio_features"), [{"track_id": 1, "energy": 0.5}])
 
 
+def test_a_column_that_only_a_later_file_has_is_validated(root, tmp_path):
+    (folder := tmp_path / "catalog_tracks.parquet").mkdir()
+    pq.write_table(pa.table({"id": [1], "track_name": ["a"]}), folder / "part-0.parquet")
+    pq.write_table(pa.table({"id": [2], "track_name": ["b"], "playcount": ["-5"]}), folder / "part-1.parquet")
+    validate_catalog(str(tmp_path), root, RUN)
+    assert_rows(read_validated(root, "catalog_tracks"), [{"id": 1, "track_name": "a", "playcount": None}])
+
+
 def test_clean_copies_hold_exactly_the_accepted_rows(spark, root, odd_dir):
     validate_catalog(odd_dir, root, RUN)
     for name, rule_set in CATALOG_RULES.items():

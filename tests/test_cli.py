@@ -3,9 +3,11 @@ import json
 import pytest
 
 from playloom.cli import EXIT_ALERT, EXIT_FAILED, main
+from playloom.plans.serving import VocabularyStore
 from playloom.streaming.model_inputs import ModelInputsJob
 from playloom.streaming.session_state import SessionStateJob
 from tests.helpers import assert_rows, at, data_dir, event, table
+from tests.raw_files import parquet, tarred, zipped
 
 
 @pytest.fixture
@@ -35,6 +37,39 @@ def test_build_train_and_monitor(spark, run, tmp_path):
     assert metrics["baseline_length"] == manifest["baseline"]["length"] > 1
 
 
+@pytest.mark.parametrize("deliver", ["folder"], indirect=True)
+def test_from_session_chunks_to_a_served_vocabulary(run, root, deliver):
+    tracks = [{"type": "track", "id": track} for track in (30, 10, 20)]
+    relations = [json.dumps({"subjects": [{"type": "user", "id": 1}], "objects": tracks})] * 3
+    chunks = {
+        "a": parquet(id=[1, 2, 3], timestamp=[1, 2, 3], relations=relations),
+        "b": parquet(relations=relations, timestamp=[4.0, 5.0, 6.5], id=[4.0, 5.0, 6.0], numtracks=["3", "n/a", "3"]),
+        "empty": b"",
+    }
+    folder = deliver({f"processed/chunks/sessions/{name}": data for name, data in chunks.items()})
+    manifest = run("dataset", "--input", folder, "--from-chunks", "--version", "v1")
+    assert (manifest["stats"]["train_sequences"], manifest["stats"]["test_sequences"]) == (4, 1)
+    assert manifest["rejected_sessions"] == {"no timestamp": 1}
+    run("serve-dataset")
+    run("serve-dataset", "--version", "v2", exits_with=EXIT_FAILED)
+    assert_rows(VocabularyStore(root).read(), [("10", "1", "v1"), ("20", "2", "v1"), ("30", "3", "v1")])
+
+
+@pytest.mark.parametrize("deliver", ["table"], indirect=True)
+def test_the_commands_for_deliveries(run, deliver):
+    rows = ["id" + ",analysis_audio_features" * 8 + ",tempo", "1" + ",0.5" * 9, "2" + ",2" * 9]
+    files = {
+        "a.zip": zipped({"measurements.csv": "\n".join(rows)}),
+        "a.tar.gz": tarred([("users.idomaar", b"user\t1\t1\t{}")]),
+        "production/sessions/a": parquet(arrival_seq=[1]),
+    }
+    folder = deliver(files)
+    assert run("sheets", "--input", folder, "--header-rows", "measurements.csv", "1") == {"ok": 1}
+    assert run("sheet-features", "named") == {**run("sheet-features", "keyword"), "accepted": 1}
+    assert run("catalog", "--input", folder) == {"deliveries": 1}
+    assert run("compact", "--input", folder) == {"new_events": 1}
+
+
 def test_one_named_stage(run, root):
     assert list(run("run", "--input", data_dir("sf0.001"), "--stage", "validate")) == ["validate"]
     assert root.names() == ["runs", "validated"]

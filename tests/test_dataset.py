@@ -108,11 +108,8 @@ def test_parsed_sessions_against_sql(spark, odd_dir):
     assert parsed.where(F.col("accepted") != F.col("reject_reason").isNull()).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("seed", "max_passes", "inline_limit"), [(0, 0, 99), (1, 1, 99), (2, 2, 0), (3, 3, 4), (4, None, 99)]
-)
-def test_the_filter_against_brute_force_when_users_share_sessions(spark, monkeypatch, seed, max_passes, inline_limit):
-    monkeypatch.setattr("playloom.operators.support.INLINE_ID_LIMIT", inline_limit)
+@pytest.mark.parametrize(("seed", "max_passes"), [(0, 0), (1, 1), (2, 2), (3, 3), (4, None)])
+def test_the_filter_against_brute_force_when_users_share_sessions(spark, seed, max_passes):
     draw, params = random.Random(seed), DatasetParams(max_session_length=8, min_item_support=3, max_passes=max_passes)
     plays = [(str(draw.randrange(90)), draw.randrange(80), 0, n, draw.randrange(80), 1.0, 1.0) for n in range(480)]
     expected = brute_force_filter(plays, params)
@@ -212,6 +209,14 @@ def test_a_merge_replaces_whole_sessions_and_survives_a_stop(spark, root):
         assert_rows(merged, [("a", 0, 8), ("a", 2, 9), ("b", 0, 4), ("b", 0, 4), ("c", 0, 5)])
 
 
+def test_a_later_merge_takes_in_newer_plays_but_leaves_live_sessions(spark, root):
+    log = table(spark, "feedback_log", [event(1, "a", [9])])
+    merge_feedback(table(spark, "plays", session("a", 1, [1]) + session("b", 1, [2])), log, root)
+    newer = table(spark, "plays", session("a", 1, [1, 1]) + session("b", 1, [2, 3]) + session("c", 1, [4]))
+    merged = merge_feedback(newer, log.limit(0), root).select("session_id", "track_id")
+    assert_rows(merged, [("a", 9), ("b", 2), ("b", 3), ("c", 4)])
+
+
 def test_a_rebuild_takes_the_next_version_name(spark, root, plays):
     first = publish_dataset(plays, root, RUN, LENIENT)
     untouched = file_times(first.folder)

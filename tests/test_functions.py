@@ -1,10 +1,8 @@
-import random
 from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from playloom.functions.columns import is_one_of
 from playloom.functions.json_text import is_json, parse_object
 from playloom.functions.numbers import to_integer, to_number
 from playloom.functions.ratios import clean_ratio, is_skip
@@ -76,10 +74,3 @@ def test_client_times(check):
     bad += ["177", ""]
     micros = int(NOON.timestamp()) * 10**6
     check(client_time_micros, "string", [(text, micros) for text in good] + [(text, None) for text in bad])
-
-
-@pytest.mark.parametrize("count", [0, 1, 500])
-def test_membership(check, count):
-    ids = [-(2**63), 2**63 - 1, *random.Random(0).sample(range(-1000, 1000), 600)]
-    chosen = ids[:count]
-    check(lambda value: is_one_of(value, chosen), "bigint", [(value, value in chosen) for value in ids])

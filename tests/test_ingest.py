@@ -1,86 +1,41 @@
 """Ingest of raw files. The damaged archives, sheets and lines here are made up for the tests."""
 
-import csv
 import hashlib
-import io
 import json
 import random
-import re
-import tarfile
 import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from playloom.config import Run
 from playloom.plans import entities, metadata, raw_files
-from playloom.plans.features import KEYWORD_FEATURES, songs_from_sheet
+from playloom.plans.features import SHEET_KEYWORD_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import StageFailed, run_stages
 from playloom.queries import catalog_sql, dataset_sql, ingest
 from playloom.sources.archives import extract_members
 from playloom.sources.objects import read_objects
-from tests.helpers import (
-    assert_rows,
-    at,
-    data_dir,
-    dicts,
-    failing,
-    file_times,
-    run_sql,
-    stored_rows,
-    tuples,
-    write_tables,
+from tests.helpers import assert_rows, at, data_dir, dicts, failing, file_times, run_sql, tuples
+from tests.raw_files import (
+    entity_lines,
+    parquet,
+    parquet_rows,
+    sheet_columns,
+    sheet_rows,
+    stored_files,
+    tarred,
+    unpack,
+    zipped,
 )
 
 RUN = Run(at(0))
 SHEET = b',a,a,b\r\n,x,x,y \r\n1,"q,""r""\ns",\\, \r\n\r\n2,,,\r\n,only\r\n'
 
 
-def zipped(members, method=zipfile.ZIP_DEFLATED):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", method) as archive:
-        for name, data in members.items():
-            archive.writestr(name, data)
-    return content.getvalue()
-
-
-def tarred(members):
-    content = io.BytesIO()
-    with tarfile.open(fileobj=content, mode="w:gz") as archive:
-        for name, data in members:
-            entry = tarfile.TarInfo(name)
-            entry.size = len(data)
-            archive.addfile(entry, io.BytesIO(data))
-    return content.getvalue()
-
-
-def parquet(**columns):
-    content = io.BytesIO()
-    pq.write_table(pa.table(columns), content)
-    return content.getvalue()
-
-
-@pytest.fixture(params=["table", "folder"])
-def deliver(request, spark, tmp_path):
-    """Stores files as a table of objects or as plain files, and returns the data folder."""
-
-    def store(files):
-        folder = tmp_path / f"delivery {len(list(tmp_path.iterdir()))}"
-        if request.param == "table":
-            return write_tables(spark, folder, bucket_objects=[(key, at(0), data) for key, data in files.items()])
-        for key, data in files.items():
-            (folder / key).parent.mkdir(parents=True, exist_ok=True)
-            (folder / key).write_bytes(data)
-        return str(folder)
-
-    return store
-
-
 def test_sheet_cells(spark, deliver):
     faulty = {
         "open.csv": b',a\n,b\n1,"x\n',
@@ -161,17 +116,34 @@ def test_metadata_ingest_reports_faults_survives_a_stop_and_skips_finished_archi
         ],
     )
     assert metadata.read_records(root).count() == 3
-    assert_rows(metadata.read_sheet(root, "m/genres.csv", "a.zip"), [{"row_key": "1", "title": "Jazz"}])
-    assert metadata.read_sheet(root, "t.csv", "b.zip").columns == ["row_key", "a_b"]
+    genre = {"object_key": "a.zip", "member": "m/genres.csv", "row_key": "1", "title": "Jazz"}
+    assert_rows(metadata.read_sheet(root, "genres.csv").records, [genre])
+    assert list(metadata.read_sheet(root, "t.csv").columns) == ["a_b"]
+
+
+def test_deliveries_of_a_sheet_become_one_plain_table_in_few_files(spark, root, deliver):
+    sheets = {f"{n:02d}.zip": b"id,b,a\n%d,x,y\n" % n for n in range(30)} | {"30.zip": b"id,a,c\n30,z,w\n"}
+    objects = read_objects(spark, deliver({key: zipped({f"{key}/own.csv": sheet}) for key, sheet in sheets.items()}))
+    metadata.ingest_metadata(objects, root, RUN, header_rows={"own.csv": 1})
+    stored = spark.read.parquet(metadata.sheet_folder(root, "own.csv").path)
+    expected = [*((str(n), "y", "x", None) for n in range(30)), ("30", "z", None, "w")]
+    assert_rows(stored.select("row_key", "a", "b", "c"), expected)
+    assert len(stored.inputFiles()) == 1
+
+
+def test_a_lone_carriage_return_and_text_after_a_quote_stay_in_their_cell(spark, deliver):
+    cells = ingest.read_two_header_csv(spark, deliver({"a.csv": b',a\n,b\n1,x\ry\n2,"12" single\n'}))
+    assert_rows(cells.select("row_key", "cell"), [("1", "x\ry"), ("2", "12 single")])
 
 
 def test_features_from_the_deliveries_of_an_ingested_sheet(spark, root, deliver):
     sheets = {"a.zip": b",mfcc,mfcc,zcr\n,m,m,m\n1,0,5,x\n", "b.zip": b",tempo,mfcc\n,bpm,m\n2,90,4\n3,,n/a\n"}
     folder = deliver({key: zipped({"features.csv": sheet}) for key, sheet in sheets.items()})
     metadata.ingest_metadata(read_objects(spark, folder), root, RUN)
-    features = KEYWORD_FEATURES.read(root, KEYWORD_FEATURES.publish(songs_from_sheet(root, "features.csv"), root, RUN))
-    assert features.columns == ["track_id", "mfcc_m", "tempo_bpm", "mfcc_m.1"]
-    assert_rows(features, [(1, 0.0, 0.0, 0.0), (2, 1.0, 0.0, 0.0)])
+    version = SHEET_KEYWORD_FEATURES.publish(songs_from_sheet(root, "features.csv"), root, RUN)
+    features = SHEET_KEYWORD_FEATURES.read(root, version)
+    assert features.columns == ["object_key", "row_key", "mfcc_m", "mfcc_m.1", "tempo_bpm"]
+    assert_rows(features, [("a.zip", "1", 0.0, 0.0, 0.0), ("b.zip", "2", 1.0, 0.0, 0.0)])
 
 
 TRACK_LINES = (
@@ -192,7 +164,7 @@ def test_entity_tables_get_a_typed_column_per_property(spark, root, deliver):
     second = dict(zip(names, [2, None, None, 2.5, None, '{"x": 1}', "none", 5]))
     tracks = entities.read_entity(root, "tracks")
     assert_rows(tracks, [first, second])
-    files = Path(root.path).glob("processed/entities/tracks/table/*.parquet")
+    files = Path(root.path).glob("processed/entities/tracks/load=0/*.parquet")
     assert max(pq.read_metadata(path).num_rows for path in files) == 1
     sources = [("a.tar.gz", "Playlist_Tracks.idomaar", "tracks", 2, 4), ("a.tar.gz", "users.idomaar", "users", 0, 0)]
     assert_rows(entities.read_sources(root), sources)
@@ -201,11 +173,24 @@ def test_entity_tables_get_a_typed_column_per_property(spark, root, deliver):
     assert file_times(root) == finished
 
 
-def test_rare_properties_beyond_the_width_of_a_table_are_kept_as_json(spark, root, deliver, monkeypatch):
-    monkeypatch.setattr(entities, "MAX_COLUMNS", 2)
-    lines = b'user\t1\t-1\t{"age":30,"a":"x"}\nuser\t2\t-1\t{"age":31}'
-    entities.ingest_entities(read_objects(spark, deliver({"a.tar.gz": tarred([("users.idomaar", lines)])})), root, RUN)
-    assert_rows(entities.read_entity(root, "users"), [(1, 30, '{"a":"x"}'), (2, 31, None)])
+@pytest.mark.parametrize("deliver", ["table"], indirect=True)
+def test_every_property_gets_a_typed_column_however_many_there_are(spark, root, deliver):
+    properties = {f"p{n:03d}": n for n in range(905)}
+    line = f"user\t1\t-1\t{json.dumps(properties)}".encode()
+    entities.ingest_entities(read_objects(spark, deliver({"a.tar.gz": tarred([("users.idomaar", line)])})), root, RUN)
+    assert_rows(entities.read_entity(root, "users"), [{"id": 1, **properties}])
+
+
+def test_a_later_archive_adds_its_rows_columns_and_wider_types(spark, root, deliver):
+    files = {"a.tar.gz": tarred([("tracks.idomaar", b'track\t1\t-1\t{"n":1}')])}
+    entities.ingest_entities(read_objects(spark, deliver(files)), root, RUN)
+    later = [("tracks.idomaar", b'track\t2\t-1\t{"n":0.5,"name":"b"}'), ("users.idomaar", b"user\t7\t-1\t{}")]
+    objects = read_objects(spark, deliver({**files, "b.tar.gz": tarred(later)}))
+    with failing("playloom.sources.keyed_table.LoadLog.record"):
+        entities.ingest_entities(objects, root, RUN)
+    entities.ingest_entities(objects, root, RUN)
+    assert_rows(entities.read_entity(root, "tracks"), [(1, 1.0, None), (2, 0.5, "b")])
+    assert_rows(entities.read_entity(root, "users"), [(7,)])
 
 
 def test_unpacked_entity_files(spark, deliver):
@@ -225,6 +210,13 @@ def test_ingested_entities_are_validated_by_the_catalog_rules(spark, deliver):
     assert_rows(broken, [*tracks, ("listeners", "playcount > 0", 1, 1)])
 
 
+def test_a_column_that_is_null_in_every_line_still_breaks_its_rule(spark, deliver):
+    members = [("tracks.idomaar", b'track\t1\t-1\t{"name":null}'), ("playlist.idomaar", b"playlist\t1\t1\t{}\t{bad")]
+    report = ingest.validate_ingested_entities(spark, deliver({"a.tar.gz": tarred(members)}))
+    broken = report.where("rule_rejected > 0").select("rule_name", "accepted")
+    assert_rows(broken, [("name not null", 0), ("relations not null", 0)])
+
+
 def test_the_yield_of_a_chunk_shows_why_its_sessions_are_lost(spark, deliver):
     relations = json.dumps({"subjects": [{"type": "user", "id": 1}], "objects": [{"type": "track", "id": 5}] * 3})
     chunks = {
@@ -255,6 +247,11 @@ def test_chunks_of_different_layouts_and_an_unreadable_one(spark, root, deliver)
     assert_rows(report, [("processed/chunks/sessions/c",)])
 
 
+def test_a_bad_cell_in_a_chunk_costs_no_row(spark, deliver):
+    folder = deliver({"processed/chunks/sessions/a": parquet(id=[1.0, 2.0, 3.5], numtracks=["2", "n/a", "3"])})
+    assert_rows(ingest.load_session_chunks(spark, folder).select("id", "numtracks"), [(1, 2), (2, None), (None, 3)])
+
+
 def test_vocabulary_files(spark, deliver):
     files = {
         "datasets/v1/item2idx.json": b'{"7": 1, "x": 2, "8": "3", "9": 1.5, "07": 4, "10": null}',
@@ -273,50 +270,19 @@ def test_downloads_and_provenance(spark, deliver):
     assert_rows(ingest.file_provenance(spark, folder), [(key, "audio", 2, checksum, 4, 8) for key in keys])
 
 
+def test_empty_files_and_hidden_names_are_files_like_any_other(spark, deliver):
+    files = {"raw/audio/a/chunk_00000.bin": b"", "raw/x/empty.zip": b"", "raw/x/_users.idomaar": b"user\t1\t1\t{}"}
+    folder = deliver(files)
+    sizes = ingest.file_provenance(spark, folder).select("object_key", "size_bytes")
+    assert_rows(sizes, [(key, len(data)) for key, data in files.items()])
+    assert_rows(ingest.audio_download_manifest(spark, folder), [("a", 1, 0, 1, 0)])
+    assert_rows(ingest.ingest_metadata_archives(spark, folder), [("raw/x/empty.zip", "", "failed", None, None)])
+    assert_rows(ingest.parse_entity_lines(spark, folder).select("entity", "id"), [("users", 1)])
+
+
 @pytest.fixture(scope="module")
 def supplied():
-    return {row["object_key"]: row["file_bytes"] for row in stored_rows(data_dir("sf0.1"), "bucket_objects")}
-
-
-def unpack(files):
-    for key, data in files.items():
-        try:
-            if key.endswith(".zip"):
-                archive = zipfile.ZipFile(io.BytesIO(data))
-                yield from [(key, name, archive.read(name)) for name in archive.namelist() if name.endswith(".csv")]
-            elif key.endswith(".tar.gz"):
-                archive = tarfile.open(fileobj=io.BytesIO(data))
-                wanted = [entry for entry in archive.getmembers() if entry.size and entry.name.endswith(".idomaar")]
-                yield from [(key, entry.name, archive.extractfile(entry).read()) for entry in wanted]
-        except (zipfile.BadZipFile, EOFError):
-            continue
-
-
-def sheet_rows(data, header_rows=2):
-    try:
-        rows = [row for row in csv.reader(io.StringIO(data.decode(), newline=""), strict=True) if row]
-    except (csv.Error, UnicodeDecodeError):
-        return None
-    return rows if len(rows) >= header_rows and max(map(len, rows)) == len(rows[0]) else None
-
-
-def json_or(text, fallback):
-    try:
-        return json.loads(text)
-    except ValueError:
-        return fallback
-
-
-def entity_lines(name, data):
-    entity = next((entity for entity in ("tracks", "users", "playlist", "sessions") if entity in name.lower()), None)
-    for line in filter(None, map(str.strip, data.decode(errors="replace").split("\n") if entity else [])):
-        _, number, time, properties, relations = (line.split("\t") + [""] * 4)[:5]
-        if re.fullmatch(r"[+-]?\d+ [+-]?\d+", f"{number} {time}") and isinstance(json_or(properties, None), dict):
-            valid = json_or(relations, ...) is not ...
-            ts = None if time == "-1" else int(time)
-            yield entity, True, int(number), ts, properties, relations if valid else None
-        else:
-            yield entity, False, None, None, None, None
+    return stored_files(data_dir("sf0.1"), "bucket_objects")
 
 
 def test_supplied_archives_against_plain_python(spark, supplied):
@@ -359,12 +325,11 @@ def test_supplied_sheets_and_chunks_against_plain_python(spark, supplied):
     cells, sessions = [], []
     for key, data in supplied.items():
         if key.endswith(".csv") and (rows := sheet_rows(data)):
-            stems = [f"{top}_{bottom}".strip() for top, bottom in zip(*rows[:2])]
-            names = [f"{stem}.{stems[:n].count(stem)}" if stem in stems[:n] else stem for n, stem in enumerate(stems)]
+            names = sheet_columns(rows[:2])
             for row in (row + [""] * len(names) for row in rows[2:] if any(row[1:])):
                 cells += [(key, row[0] or None, name, cell or None) for name, cell in zip(names[1:], row[1:])]
         elif key.startswith("processed/chunks/sessions/"):
-            for row in pq.read_table(io.BytesIO(data)).to_pylist():
+            for row in parquet_rows(data):
                 numbers = (row.get(name) for name in ("id", "timestamp", "numtracks", "playtime"))
                 whole = (None if value is None or value != value else int(value) for value in numbers)
                 sessions.append((key, *whole, row.get("relations"), row.get("device")))

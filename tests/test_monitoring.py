@@ -38,6 +38,16 @@ def test_an_unreadable_file_uses_one_of_the_ten_slots(spark, tmp_path):
     assert_rows(recent, [(n, 12 - n) for n in range(2, 11)])
 
 
+def test_batch_task_and_file_counters_are_compared_as_numbers(spark, tmp_path):
+    counters = [(9, 100_001, 0), (10, 99_999, 5000), (10, 100_000, 999), (10, 100_000, 1000)]
+    for n, (batch, task, file) in enumerate(counters):
+        (folder := tmp_path / f"batch_id={batch}").mkdir(exist_ok=True)
+        events = table(spark, "feedback_log", [event(n)]).toArrow()
+        pq.write_table(events, folder / f"part-{task:05d}-5a1c-c{file:03d}.snappy.parquet")
+    recent = read_recent_batch_files(Location(spark, str(tmp_path)), 3).select("arrival_seq", "recency")
+    assert_rows(recent, [(3, 1), (2, 2), (1, 3)])
+
+
 def test_the_recent_file_names_reach_the_scan(spark, odd_dir):
     assert "PushedFilters: [In(batch_file" in plan_of(recent_batches(read_table(spark, odd_dir, "feedback_log")))
 
@@ -101,12 +111,11 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     assert all(len(estimates[measure]) == 7 and estimates[measure] == sorted(estimates[measure]) for measure in values)
 
 
-def test_heavy_hitters_stay_within_their_error_when_the_counters_overflow(spark):
+def test_heavy_hitters_are_exact(spark):
     plays = read_table(spark, data_dir("sf0.1"), "plays").repartition(3)
     rows, total = dicts(sketches.heavy_hitters(plays)), plays.count()
     for kind in ("track", "user"):
         exact = dict(tuples(plays.groupBy(f"{kind}_id").count()))
         found = {row["raw_id"]: row["estimated_plays"] for row in rows if row["kind"] == kind}
-        assert {key for key, count in exact.items() if count >= 0.002 * total} <= found.keys()
-        assert all(exact[key] >= 0.0015 * total and 0 <= exact[key] - found[key] <= 0.0005 * total for key in found)
+        assert found == {key: count for key, count in exact.items() if count >= 0.002 * total}
     assert {row["total_plays"] for row in rows} == {total}

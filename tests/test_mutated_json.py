@@ -5,12 +5,18 @@ import math
 import random
 import re
 
+import pytest
+
+from playloom.operators.entities import parse_lines
 from playloom.operators.feedback import normalize_posts
-from playloom.operators.relations import parse_sessions
-from tests.helpers import at, dicts, table
+from playloom.operators.relations import parse_sessions, playlist_tracks
+from playloom.sources.tables import small_table
+from playloom.sources.vocab_json import read_vocabulary_objects
+from tests.helpers import assert_rows, at, dicts, table
 
 FRAGMENTS = ["", "", *'"{}[],: 0-.e+\t', "null", "NaN", "1e400"]
 VALUES = ["null", "true", "[]", "{}", '""', "[[1]]", "1.0", "1e2", '"1e2"', '" 5"', "1e400", "9" * 20, '["1",2]']
+RELATIONS = {"subjects": [{"type": "user", "id": 3}], "objects": [{"type": "track", "id": 4}] * 2, "note": None}
 
 
 def mutations(document, count=3000):
@@ -82,3 +88,34 @@ def test_sessions(spark):
     for row in rows:
         text = texts[int(row["session_id"])]
         assert (None if row["reject_reason"] else (row["user_id"], row["tracks"])) == or_none(read_session, text), text
+
+
+def test_no_parser_is_fooled_by_text_that_closes_brackets_after_the_object(spark):
+    suffixes = list(enumerate(["", ",null]} junk", ",{}]} junk", ',"end"]}', '],"v":[{}']))
+    only_the_first = [(n, n == 0) for n, _ in suffixes]
+    post = json.dumps({"session_id": "a", "user_id": 1, "prefix_track_ids": []})
+    posts = table(spark, "feedback_posts", [(n, at(0), post + suffix) for n, suffix in suffixes])
+    assert_rows(normalize_posts(posts).select("arrival_seq", "accepted"), only_the_first)
+    lines = small_table(spark, [(n, "user\t1\t1\t{}" + suffix) for n, suffix in suffixes], "n int, line string")
+    assert_rows(parse_lines(lines).select("n", "accepted"), only_the_first)
+    sessions = table(spark, "raw_sessions", [(n, n, json.dumps(RELATIONS) + suffix) for n, suffix in suffixes])
+    assert_rows(parse_sessions(sessions).selectExpr("ts", "reject_reason is null"), only_the_first)
+    files = [(f"datasets/{n}/item2idx.json", at(0), f'{{"7": 1}}{suffix}'.encode()) for n, suffix in suffixes]
+    assert_rows(read_vocabulary_objects(table(spark, "bucket_objects", files)), [("0", "item", 7, 1)])
+
+
+@pytest.mark.parametrize(
+    ("text", "readable"),
+    [
+        (json.dumps(RELATIONS), True),
+        (repr(RELATIONS), True),
+        (repr(RELATIONS).replace("None", "null"), False),
+        (json.dumps(RELATIONS).replace("null", "None"), False),
+        (json.dumps(RELATIONS).replace("null", r'"\q"'), False),
+    ],
+    ids=["JSON", "Python", "Python with null", "JSON with None", "JSON with a bad escape"],
+)
+def test_relations_keep_to_one_notation(spark, text, readable):
+    (session,) = dicts(parse_sessions(table(spark, "raw_sessions", [(1, 1, text)])))
+    assert session["reject_reason"] == (None if readable else "unreadable relations")
+    assert playlist_tracks(table(spark, "playlists", [(1, 0, "", "2", text)])).count() == 2 * readable

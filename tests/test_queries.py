@@ -36,11 +36,12 @@ def stored_plans(spark, monkeypatch):
     return plans
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_ordinary_tables(spark, name, stored_plans):
-    result = QUERIES[name](spark, data_dir("sf0.001"))
+def test_supplied_tables(spark, name, tables, stored_plans):
+    result = QUERIES[name](spark, data_dir(tables))
     if name in QUERY_SQL:
-        assert_rows(result, run_sql(QUERY_SQL[name], data_dir("sf0.001")))
+        assert_rows(result, run_sql(QUERY_SQL[name], data_dir(tables)))
     assert not result.isEmpty()
     for plan in [*stored_plans, plan_of(result)]:
         assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
@@ -72,3 +73,15 @@ def test_empty_tables(spark, name, empty_dir):
 )
 def test_the_paths_for_large_tables_give_the_same_result(spark, name, odd_dir, as_if_huge):
     assert_rows(QUERIES[name](spark, odd_dir), run_sql(QUERY_SQL[name], odd_dir))
+
+
+def test_chained_large_lookups_scan_the_plays_once(spark, odd_dir, as_if_huge):
+    plan = plan_of(QUERIES["encode_plays"](spark, odd_dir))
+    assert plan.count("FileScan parquet") == 1 and "_lane" in plan
+
+
+def test_the_dataset_build_takes_few_jobs(spark):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    QUERIES["build_session_dataset"](spark, data_dir("sf0.001"))
+    assert jobs_so_far() - before <= 45

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playloom.config import Run
+from playloom.operators.staging import stage
 from playloom.plans.serving import ArtifactNotFound, VocabularyStore, merge_events, session_table
 from playloom.queries import feedback
 from playloom.queries.feedback_sql import ACCEPTED_EVENTS
@@ -34,6 +35,8 @@ def test_a_reload_replaces_the_vocabulary_as_a_whole_or_not_at_all(spark, root):
         store.reload(vocabs, RUN, "old", "2020-01-01")
     with failing("playloom.sources.keyed_table.LoadLog.record"):
         store.reload(vocabs, RUN)
+    with pytest.raises(FileNotFoundError):
+        store.serve_dataset("unfinished", RUN)
     assert_rows(store.read(), old_entries)
     assert store.reload(vocabs, RUN) == store.current().version == NEW
     assert_rows(store.read(), [("11", "1", NEW)])
@@ -67,6 +70,14 @@ def test_small_upserts_never_rewrite_a_large_first_load(spark, root):
     assert_rows(stored.read(), [(key, max(3 - key, 0)) for key in range(100)])
 
 
+def test_looking_up_a_key_reads_only_its_bucket(spark, root):
+    stored, key = KeyedTable(root, "id bigint, value bigint", ["id"], bucket_rows=100), stage(spark.range(7, 8))
+    stored.upsert(spark.range(800).withColumn("value", F.lit(0)))
+    assert (len(stored.rows_of(key).inputFiles()), len(stored.read().inputFiles())) == (1, 8)
+    stored.upsert(spark.range(5, 9).withColumn("value", F.lit(1)))
+    assert_rows(stored.rows_of(stage(spark.range(8, 30))), [(n, int(n == 8)) for n in range(8, 30)])
+
+
 def test_a_folder_with_foreign_files_is_never_replaced(spark, root):
     (root / "notes.json").write_json({"mine": True})
     with pytest.raises(FileExistsError):

@@ -1,4 +1,5 @@
 import json
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from playloom.plans.serving import VocabularyStore, merge_events, session_table
 from playloom.queries import streams
 from playloom.queries.feedback_sql import ACCEPTED_EVENTS
 from playloom.sources.location import Location
+from playloom.sources.log_files import read_recent_batch_files
 from playloom.sources.tables import SCHEMAS, read_table, small_table
 from playloom.streaming import runtime
 from playloom.streaming.feedback_log import FeedbackLogJob
@@ -93,6 +95,27 @@ def test_log_files_are_bounded_and_feed_the_monitor_and_the_totals(spark, root):
     assert_rows(totals.result(), [(len(sizes), 50, 125, at(24))])
 
 
+def test_the_latest_files_of_one_large_batch_hold_its_newest_events(spark, root):
+    job, payload = FeedbackLogJob(root, 10), json.dumps({"session_id": "s", "user_id": 1, "prefix_track_ids": []})
+    arrivals = random.Random(0).sample(range(300), 300)
+    for part in range(3):
+        posts = deliver(root / "inbox", "feedback_posts", [(seq, at(0), payload) for seq in arrivals[part::3]])
+    job.start(posts).awaitTermination()
+    newest = [seq for (seq,) in tuples(read_recent_batch_files(job.log.folder).select("arrival_seq"))]
+    assert len(newest) > 70 and newest == list(range(300 - len(newest), 300))
+
+
+def test_a_late_event_rescores_its_own_hour_without_reading_other_days(spark, root):
+    job = HourlyDriftJob(root, Baseline(3.0, 2))
+    job.start(deliver(root / "inbox", "feedback_log", [event(1), event(2, minute=1440)])).awaitTermination()
+    # Corrupted on purpose: reading the second day's tallies would now fail the batch.
+    (tallies,) = Path(root.path).glob("monitoring/hourly/tallies/day=2026-03-02/*/*.parquet")
+    tallies.write_bytes(b"unreadable")
+    job.start(deliver(root / "inbox", "feedback_log", [event(3, minute=59, user=2)])).awaitTermination()
+    assert_rows(job.result().select("hour_start", "prod_unique_users"), [(at(0), 2), (at(1440), 1)])
+    assert not (root / "monitoring/hourly/checkpoint/state").exists()
+
+
 def test_a_new_vocabulary_is_served_without_a_restart(spark, root):
     sessions, store, inbox = session_table(root), VocabularyStore(root), root / "inbox"
     merge_events(table(spark, "feedback_log", [event(1, "s", [10, 99, 10])]), sessions)
