@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, stage
+from playloom.operators.staging import Staged, stage, workspace
 
 
 def connected_components(links: DataFrame) -> Staged:
@@ -17,21 +19,22 @@ def connected_components(links: DataFrame) -> Staged:
     concurrent labeling algorithms for connected components", 2019). The links never grow in number, and a chain of
     ``n`` nodes takes about ``log n`` rounds.
     """
-    edges = stage(_downward(links.toDF("a", "b")))
-    while edges.rows:
-        parents = stage(edges.frame.groupBy("node").agg(F.min("neighbour").alias("parent")))
-        beyond = Staged(parents.frame.toDF("neighbour", "beyond"), parents.rows, parents.size_bytes)
-        joined = lookup(lookup(edges, parents, "node"), beyond, "neighbour", "left", keys_from=edges)
-        to_parent, progress = F.col("neighbour") == F.col("parent"), Observation()
-        moved = joined.observe(progress, F.count_if(~to_parent | F.col("beyond").isNotNull()).alias("moved")).select(
-            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("a"),
-            F.coalesce("beyond", "neighbour").alias("b"),
-        )
-        edges = stage(_downward(moved))
-        if not progress.get["moved"]:
-            edges = parents
-            break
-    return Staged(edges.frame.toDF("doc_id", "component_id"), edges.rows, edges.size_bytes)
+    # The links go through tables, because a checkpoint keeps Spark's size estimate, which each round would cube.
+    with workspace(links.sparkSession, "components") as store:
+        edges = store(_downward(links.toDF("a", "b")))
+        while True:
+            parents = stage(edges.frame.groupBy("node").agg(F.min("neighbour").alias("parent")))
+            beyond = replace(parents, frame=parents.frame.toDF("neighbour", "beyond"))
+            joined = lookup(lookup(edges, parents, "node"), beyond, "neighbour", "left", keys_from=edges)
+            to_parent, progress = F.col("neighbour") == F.col("parent"), Observation()
+            moves = F.count_if(~to_parent | F.col("beyond").isNotNull()).alias("moved")
+            moved = joined.observe(progress, moves).select(
+                F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("a"),
+                F.coalesce("beyond", "neighbour").alias("b"),
+            )
+            edges = store(_downward(moved))
+            if not progress.get["moved"]:
+                return replace(parents, frame=parents.frame.toDF("doc_id", "component_id"))
 
 
 def _downward(links: DataFrame) -> DataFrame:

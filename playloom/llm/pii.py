@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playloom.functions.columns import bind, record
 from playloom.llm.corpus import over_all_cores, text_or_empty
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, checkpoint, computed_once, stage, workspace
+from playloom.operators.staging import Staged, Store, checkpoint, computed_once, stage, workspace
 
 _UP_TO_255 = "^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})$"
 
@@ -118,7 +118,7 @@ def find_personal_data(
         scanned = store(_scanned(over_all_cores(docs), bootstrap)).frame
         mentions = store(scanned.select("row_id", F.inline("mentions")))
         edges = store(mentions.frame.select("instance", F.explode("patterns").alias("pattern")).distinct())
-        entities, patterns = _propagate(_seeds(mentions.frame, known, bootstrap), edges, bootstrap)
+        entities, patterns = _propagate(_seeds(mentions.frame, known, bootstrap), edges, bootstrap, store)
 
         span = F.struct("start", F.lit(len(RULES)), "end", "kind", "confidence")
         recognised = lookup(mentions.frame.where("free").drop("patterns"), entities, "instance", keys_from=mentions)
@@ -248,7 +248,7 @@ def _seeds(mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap) -
     return seeds.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)})
 
 
-def _propagate(seeds: DataFrame, edges: Staged, bootstrap: Bootstrap) -> tuple[Staged, DataFrame]:
+def _propagate(seeds: DataFrame, edges: Staged, bootstrap: Bootstrap, store: Store) -> tuple[Staged, DataFrame]:
     """Score patterns by their instances and instances by their best pattern, until a round finds nothing new.
 
     An entity keeps the kind and confidence that it was found with. Confidence falls with every step away from the
@@ -272,7 +272,7 @@ def _propagate(seeds: DataFrame, edges: Staged, bootstrap: Bootstrap) -> tuple[S
         best = F.max(F.struct("score", "kind")).alias("best")
         claimed = lookup(edges, trusted, "pattern").groupBy("instance").agg(best)
         unseen = lookup(claimed, entities, "instance", "left_anti", skewed=False)
-        found = stage(unseen.select("instance", "best.kind", "best.score", F.lit(number).alias("round")))
+        found = store(unseen.select("instance", "best.kind", "best.score", F.lit(number).alias("round")))
         if not found.rows:
             return entities, trusted.frame
         entities = stage(entities.frame.union(found.frame))
