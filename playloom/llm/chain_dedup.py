@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playloom.functions.columns import record
 from playloom.llm.alignment import Anchor, align, chains
 from playloom.llm.batches import Batches, as_bytes, map_records, pieces
 from playloom.llm.corpus import id_and_text, one_row_per_id
@@ -18,7 +19,7 @@ from playloom.llm.minimisers import repeated_minimisers
 from playloom.llm.passages import merge_passages
 from playloom.llm.words import split_words
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, checkpoint, deal_out, workspace
+from playloom.operators.staging import Staged, Store, checkpoint, deal_out, shuffle_width, workspace
 
 # Excerpts start and end at multiples of this many words, so that the copies of a passage ask for the same few.
 _EXCERPT_GRID = 32
@@ -36,8 +37,6 @@ class Chaining:
     # Words that a chain may skip between two seeds, and edits in a row that an alignment may bridge.
     max_gap: int = 100
     max_gap_edits: int = 12
-    # Occurrences of one seed that are sorted together. A more frequent seed is dealt over several parts.
-    part_rows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.min_identity < 1 or self.seed_words + self.seed_spacing - 1 > self.min_words:
@@ -62,44 +61,56 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     texts = id_and_text(one_row_per_id(docs))
     with workspace(docs.sparkSession, "fuzzy-repeats") as store:
         seeds = repeated_minimisers(texts, chaining.seed_words, chaining.seed_spacing, store)
-        chained = store(_chained(_anchors(store(_in_long_stretches(seeds, chaining)).frame), chaining))
+        chained = store(_chained(_anchors(_in_long_stretches(seeds, chaining), store), chaining))
         aligned = store(_aligned(chained, store(_excerpts(chained.frame, texts)), chaining))
         measures = F.min("source_doc_id").alias("source_doc_id"), F.min("identity").alias("identity")
         return checkpoint(merge_passages(aligned.frame, *measures))
 
 
 def _in_long_stretches(seeds: DataFrame, chaining: Chaining) -> DataFrame:
-    """The repeated seeds that, with those near them, span as much as the seeds of a shortest passage must.
+    """Each document's ``positions`` of the repeated seeds that, with those near them, could span a shortest passage.
 
     Stock phrases fall out here, so they neither cost alignments nor stand between a copy and its source.
     """
     position, in_order = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
     stretch = Window.partitionBy("doc_id", "stretch")
     span = F.max(position).over(stretch) - F.min(position).over(stretch) + chaining.seed_words
-    # A power of two, so that the seeds of one passage, which are about equally frequent, mostly split alike.
-    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("count") / chaining.part_rows)))).cast("bigint")
     return (
         seeds.withColumn("gap", position - F.lag(position).over(in_order))
         .withColumn("stretch", F.count_if(F.col("gap") > chaining.max_gap).over(in_order))
         .withColumn("span", span)
         .where(F.col("span") >= chaining.min_words - 2 * (chaining.seed_spacing - 1))
-        .select("seed", "doc_id", "position", F.when(parts > 1, F.pmod(F.xxhash64("doc_id"), parts)).alias("part"))
+        .groupBy("doc_id", "seed")
+        .agg(F.collect_list(position).alias("positions"))
     )
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each occurrence with a ``source_doc_id`` and ``source_position``. The firsts of a seed's parts meet again."""
-    here = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("position").alias("source_position"))
-    firsts = seeds.where("part is not null").groupBy("seed", "part").agg(F.min(here).alias("first"))
-    in_order = Window.partitionBy("seed", "part").orderBy("doc_id", F.desc("position"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    other_document = F.when(F.col("previous.source_doc_id") < F.col("doc_id"), F.col("previous"))
-    sources = F.array(*(end(other_document, ignorenulls=True).over(so_far) for end in (F.first, F.last)))
+def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
+    """Each occurrence with a ``source_doc_id`` and ``source_position``.
+
+    The seeds are sorted across the cluster, so a frequent one is cut into slices. Only a slice's first seed can have
+    earlier occurrences elsewhere, so what is carried over, and broadcast, is at most one row per slice.
+    """
+    width = shuffle_width(seeds)
+    ranged = store(seeds).frame.repartitionByRange(width, "seed", "doc_id")
+    sliced = store(ranged.withColumn("slice", F.spark_partition_id())).frame
+    here = record(source_doc_id=F.col("doc_id"), source_position=F.array_min("positions"))
+    across, within = Window.partitionBy("seed").orderBy("slice"), Window.partitionBy("slice", "seed").orderBy("doc_id")
+    carried = (
+        sliced.join(F.broadcast(sliced.groupBy("slice").agg(F.min("seed").alias("seed"))), "seed", "left_semi")
+        .groupBy("seed", "slice")
+        .agg(F.min(here).alias("head"), F.max(here).alias("tail"))
+        .select("seed", "slice", F.first("head").over(across).alias("head"), F.lag("tail").over(across).alias("tail"))
+        .where("tail is not null")
+    )
     return (
-        seeds.union(firsts.select("seed", "first.*", F.lit(None)))
-        .withColumn("previous", F.lag(here).over(in_order))
-        .withColumn("sources", sources)
-        .select("doc_id", "position", F.inline(F.array_distinct(F.array_compact("sources"))))
+        sliced.repartitionById(width, "slice")
+        .join(F.broadcast(carried), ["seed", "slice"], "left")
+        .withColumn("first", F.coalesce("head", F.first(here).over(within)))
+        .withColumn("latest", F.coalesce(F.lag(here).over(within), "tail"))
+        .where("latest is not null")
+        .withColumn("position", F.explode("positions"))
+        .select("doc_id", "position", F.inline(F.array_distinct(F.array("first", "latest"))))
     )
 
 

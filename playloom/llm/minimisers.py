@@ -46,7 +46,7 @@ def minimisers(words: Words, k: int, w: int) -> Minimisers:
 
 
 def repeated_minimisers(texts: DataFrame, k: int, w: int, store: Store) -> DataFrame:
-    """``doc_id`` and ``position`` of the minimisers whose ``seed`` is sampled more than once, and that ``count``."""
+    """``doc_id`` and ``position`` of the minimisers whose ``seed`` is sampled more than once."""
 
     def sample(batches: Batches) -> Iterator[tuple]:
         for piece in pieces(batches):
@@ -56,4 +56,4 @@ def repeated_minimisers(texts: DataFrame, k: int, w: int, store: Store) -> DataF
             yield found.seeds, piece["doc_id"].take(text), found.places - words.bounds[text]
 
     sampled = store(map_columns(over_all_cores(texts), sample, "seed bigint, doc_id bigint, position int"))
-    return lookup(sampled, store(sampled.frame.groupBy("seed").count().where("count > 1")), "seed")
+    return lookup(sampled, store(sampled.frame.groupBy("seed").count().where("count > 1").drop("count")), "seed")

@@ -6,14 +6,14 @@ from collections import defaultdict
 import pytest
 
 from playloom.llm.alignment import align, chain_scores, edit_distance
-from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
+from playloom.llm.chain_dedup import fuzzy_repeats
 from playloom.llm.minimisers import minimisers
 from playloom.llm.passages import remove_passages
 from playloom.llm.queries import exact_repeated_passages, fuzzy_repeated_passages
 from playloom.llm.queries_sql import EXACT_REPEATED_PASSAGES
 from playloom.llm.suffix_dedup import exact_repeats
 from playloom.llm.words import gram_hashes, merged, split_words
-from tests.helpers import assert_rows, data_dir, dicts, run_sql, settings
+from tests.helpers import assert_rows, data_dir, dicts, run_sql, settings, stored_rows
 from tests.llm.samples import documents, edited, odd_rows, prose, text_from, with_clashing_columns, words_of
 
 
@@ -66,8 +66,16 @@ def test_the_exact_query_equals_its_sql_and_the_fuzzy_one_covers_it(spark):
     folder = data_dir("sf0.01")
     expected = run_sql(EXACT_REPEATED_PASSAGES, folder)
     assert_rows(exact_repeated_passages(spark, folder), expected)
-    exact, fuzzy = removed_words(expected), removed_words(dicts(fuzzy_repeated_passages(spark, folder)))
-    assert exact <= fuzzy and len(fuzzy) < 1.5 * len(exact)
+    fuzzy = dicts(fuzzy_repeated_passages(spark, folder))
+    assert removed_words(expected) < removed_words(fuzzy)
+
+    words = {row["doc_id"]: words_of(row["text"]) for row in stored_rows(folder, "documents")}
+    runs = {doc_id: list(zip(own, own[1:], own[2:], own[3:])) for doc_id, own in words.items()}
+    first_holder = {run: doc_id for doc_id in sorted(runs, reverse=True) for run in runs[doc_id]}
+    for passage in (passage for passage in fuzzy if not passage["kept"]):
+        doc_id, start, end = passage["doc_id"], passage["start_word"], passage["end_word"]
+        # One word in five may be edited, and an edit spoils four runs of four words at most.
+        assert sum(first_holder[run] == doc_id for run in runs[doc_id][start : end - 3]) <= 4 * (end - start) / 5
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -105,7 +113,7 @@ def test_fuzzy_copies_are_found_and_other_text_is_left_alone(spark, as_if_huge):
         *((20 + n, "tick tock " * 300) for n in range(2)),
         *((100 + n, text_from(prose(100 + n, n), shortest, prose(300 + n, 9))) for n in range(60)),
     ]
-    found = dicts(fuzzy_repeats(documents(spark, rows), Chaining(part_rows=8)))
+    found = dicts(fuzzy_repeats(documents(spark, rows)))
     spans = sorted((p["doc_id"], p["start_word"], p["end_word"]) for p in found if not p["kept"])
     assert spans == [(11, 55, 253), (21, 0, 600), *((100 + n, n, n + 50) for n in range(1, 60))]
     copy, source = (next(p for p in found if p["doc_id"] == doc_id) for doc_id in (11, 10))
@@ -113,6 +121,13 @@ def test_fuzzy_copies_are_found_and_other_text_is_left_alone(spark, as_if_huge):
     assert (source["kept"], source["start_word"], source["end_word"]) == (True, 30, 230)
 
 
+def test_a_passage_in_many_documents_stays_only_in_the_first_however_its_seeds_are_sliced(spark):
+    rows = [(n, text_from(prose(n, n), prose("common", 60), prose(500 + n, 5))) for n in range(150)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 24}):
+        found = fuzzy_repeats(documents(spark, rows)).where("not kept")
+    assert_rows(found.select("doc_id", "start_word", "end_word"), [(n, n, n + 60) for n in range(1, 150)])
+
+
 @pytest.mark.parametrize("repeats", [exact_repeats, fuzzy_repeats])
 def test_odd_rows_lose_just_their_repeats(spark, repeats):
     late = text_from(["Begin\n"], prose("long", 120_000)[-5000:], ["\tend."])
