@@ -25,6 +25,9 @@ def map_columns(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, layout)], layout)
+        # The worker outlives this task, and its allocators would hold on to the memory that the task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

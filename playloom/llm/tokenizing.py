@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from playloom.llm.words import split_words
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " One two,  three\tfour's\n\n5 6 .\r\né\x0b́x\x0c"
+_CACHE_BYTES = 32 << 20
+_WORDS_PER_CALL = 16
+_SPACING_PROBE = " One two,  three\tfour's\n\n5 6 .\r\né\x0b́x\x0c".encode()
 
 
 class Encoder:
@@ -28,7 +29,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.greatest_id = max(self._tokenizer.get_vocab().values())
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
         if by_word:
             if self._ids([_SPACING_PROBE])[0].tolist() != self._ids(_SPACING_PROBE.split())[0].tolist():
                 raise ValueError("this tokenizer encodes white space, so it can't be applied word by word")
@@ -38,28 +39,33 @@ class Encoder:
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the place where those of each text end."""
         if not self._by_word:
-            return self._ids([text.decode(errors="replace") for text in texts])
+            return self._ids(texts)
         words = split_words(texts)
         coded = words.tokens.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(packed, pa.large_binary()).take(coded.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64)[words.bounds] // 4
-        return np.frombuffer(ids, np.uint32, ends[-1]), ends[1:]
+        lists = self._looked_up(coded.dictionary).take(coded.indices)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds[1:]]
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One text per call, which keeps the tokenizer on this task's own core."""
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([text.decode(errors="replace")], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), np.uint32), np.cumsum(list(map(len, lists)), dtype=np.int64)
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each of these distinct words, as bytes."""
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        new = [words[place] for place in missing]
-        calls = (b"\n".join([*new[n : n + _WORDS_PER_CALL], b""]) for n in range(0, len(new), _WORDS_PER_CALL))
-        ids, _ = self._ids([call.decode(errors="replace") for call in calls])
-        data, breaks = ids.tobytes(), 4 * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        for place, (before, end) in zip(missing, pairwise([-4, *breaks.tolist()]), strict=True):
-            packed[place] = data[before + 4 : end]
-        if len(self._known) < _CACHED_WORDS:
-            self._known.update(zip(new, map(packed.__getitem__, missing)))
-        return packed
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words. The few words are hashed, and the many known ones probe them."""
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(found) + np.arange(len(new))
+        lists = pa.concat_arrays([self._known_ids, self._encoded(new.to_numpy(zero_copy_only=False).tolist())])
+        if self._known_words.nbytes + new.nbytes + lists.nbytes <= _CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), lists
+        return lists.take(places)
+
+    def _encoded(self, words: list[bytes]) -> pa.Array:
+        calls = (b"\n".join([*words[n : n + _WORDS_PER_CALL], b""]) for n in range(0, len(words), _WORDS_PER_CALL))
+        ids, _ = self._ids(calls)
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_break) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_break])

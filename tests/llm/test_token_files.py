@@ -57,9 +57,9 @@ def test_damage_and_oversized_ids_are_noticed():
         written(np.array([70_000] * 3, np.uint32), Layout())
 
 
-@pytest.mark.parametrize("cached_words", [0, 1000])
-def test_encoding_by_word_changes_no_id(monkeypatch, cached_words):
-    monkeypatch.setattr("playloom.llm.tokenizing._CACHED_WORDS", cached_words)
+@pytest.mark.parametrize("cache_bytes", [0, 50_000, 1 << 20])
+def test_encoding_by_word_changes_no_id(monkeypatch, cache_bytes):
+    monkeypatch.setattr("playloom.llm.tokenizing._CACHE_BYTES", cache_bytes)
     random, definition = np.random.default_rng(0), tokenizer_file("word_bpe_49k.json").read_text()
     parts = [*" \t\n\x0b\x0c\r\x1c\x85  ́aeEΣİß'.7🎵한", "'s", "'ll", "the", "<|endoftext|>"]
     by_word, whole = Encoder(definition, by_word=True), Encoder(definition)
