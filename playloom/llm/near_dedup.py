@@ -14,12 +14,14 @@ from playloom.llm.components import connected_components
 from playloom.llm.corpus import id_and_text, one_row_per_id, over_all_cores, whole_row
 from playloom.llm.minhash import Similarity, shingle_hashes, sketches, tile_links
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, Store, checkpoint, deal_out, stage, workspace
+from playloom.operators.staging import Staged, Store, checkpoint, shuffle_width, stage, workspace
 
 TILE_SHINGLES = 250_000
 
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 64
+# A home is spread over idle tasks in tiles of no fewer documents a side than this.
+_LEAST_TILE_ROWS = 96
 # From this many outsiders on, counting the shingles at a home costs less than testing them. No result depends on it.
 _CROWD = 256
 
@@ -163,18 +165,18 @@ def _within_reach(seats: Staged, profiles: DataFrame, similarity: Similarity) ->
 def _verify(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links between components, from testing each home's outsiders against all who sit there.
 
-    A home's outsiders are hashed into rows and all its members into columns, as many as their weight takes. Each
-    crossing is one tile.
+    A home's outsiders are hashed into rows and all its members into columns: as many as their weight takes, or as
+    keep the tasks busy. Each crossing is one tile, and a home's tiles go to one task after the other.
     """
+    tasks = shuffle_width(profiles)
 
-    def parts(weight: Column) -> Column:
-        return F.ceil(F.sum(weight + _ROW_WEIGHT) / tile_shingles)
+    def parts(counted: Column, useful: float) -> Column:
+        by_weight = F.sum(F.when(counted, F.col("n_shingles") + _ROW_WEIGHT)) / tile_shingles
+        return F.ceil(F.greatest(by_weight, F.least(F.count_if(counted) / _LEAST_TILE_ROWS, F.lit(useful)), F.lit(1)))
 
-    size = F.col("n_shingles")
-    grids = seats.frame.groupBy("home").agg(
-        parts(F.when(F.col("outsider"), size)).alias("rows"), parts(size).alias("columns")
-    )
-    seated = lookup(seats, grids.where("columns > 1"), "home", "left").fillna(1, ["rows", "columns"])
+    sides = parts(F.col("outsider"), tasks**0.5).alias("rows"), parts(F.lit(True), tasks).alias("columns")
+    grids = seats.frame.groupBy("home").agg(*sides).where("columns > 1")
+    seated = lookup(seats, grids, "home", "left").fillna(1, ["rows", "columns"])
     own_row, own_column = F.pmod(F.xxhash64("doc_id"), "rows"), F.pmod(F.xxhash64("doc_id"), "columns")
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: record(row=row, column=own_column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: record(row=own_row, column=column))
@@ -187,4 +189,5 @@ def _verify(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shi
         for tile in groups(batches, *keys):
             yield from tile_links(tile, similarity, bounds)
 
-    return map_records(deal_out(tiles, *keys).sortWithinPartitions(*keys), link, "a bigint, b bigint")
+    task = F.pmod(F.hash("home") + F.col("row") * F.col("columns") + F.col("column"), F.lit(tasks)).cast("int")
+    return map_records(tiles.repartitionById(tasks, task).sortWithinPartitions(*keys), link, "a bigint, b bigint")
