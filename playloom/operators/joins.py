@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from playloom.operators.staging import Staged, shuffle_width, stage
 
-# Session settings. Without the first, Spark's own broadcast threshold holds.
+# Session settings. Without the first, Spark's own broadcast threshold holds, raised for wide facts.
 BROADCAST_BYTES = "spark.playloom.broadcastBytes"
 HOT_KEY_ROWS = ("spark.playloom.hotKeyRows", "200000")
 
+_WIDE_BROADCAST_BYTES = 32 << 20
 _MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.02
 
 
-def fits_broadcast(table: Staged) -> bool:
+def fits_broadcast(table: Staged, wide: bool = False) -> bool:
     """Whether the table's measured size in memory is within the session's broadcast limit."""
     spark = table.frame.sparkSession
-    limit = spark.conf.get(BROADCAST_BYTES, None)
-    return table.size_bytes <= int(limit or spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    default = max(threshold, _WIDE_BROADCAST_BYTES) if wide and threshold > 0 else threshold
+    return table.size_bytes <= int(spark.conf.get(BROADCAST_BYTES, None) or default)
 
 
 def lookup(
@@ -31,19 +33,21 @@ def lookup(
     how: str = "inner",
     skewed: bool = True,
     keys_from: Staged | DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key, without sending a hot key's facts to one task.
 
     The table is measured first and broadcast if it is small. Otherwise it is one shuffle join, in which the facts of
     a hot key, null included, are dealt over several lanes and the key's row is copied to each. The sample that finds
     hot keys decides only which way a row takes, never the result. It is drawn from ``keys_from`` if that holds the
-    same keys more cheaply, and ``skewed=False`` saves it where no key can be hot.
+    same keys more cheaply, and ``skewed=False`` saves it where no key can be hot. ``wide`` facts, such as whole texts,
+    cost so much to shuffle that a larger table is worth broadcasting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it can't be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Staged) else stage(table)
-    if fits_broadcast(table):
+    if fits_broadcast(table, wide):
         return _frame(facts).join(F.broadcast(table.frame), keys, how)
 
     hot = _hot_keys(facts if keys_from is None else keys_from, keys) if skewed else None
