@@ -28,7 +28,9 @@ _FEW_ROWS = 20_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_location(spark, data_dir, name).read(SCHEMAS[name])
+    """A table with its declared columns. Benchmarks name their items by numbers or by text, so they keep their own."""
+    table = table_location(spark, data_dir, name)
+    return spark.read.parquet(table.path) if name == "benchmark" else table.read(SCHEMAS[name])
 
 
 def over_all_cores(docs: DataFrame) -> DataFrame:
