@@ -18,12 +18,23 @@ _MAX_HOT_KEYS = 10_000
 _HOT_KEY_SAMPLE = 0.02
 
 
+def _spark_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: Staged, wide: bool = False) -> bool:
     """Whether the table's measured size in memory is within the session's broadcast limit."""
-    spark = table.frame.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _spark_threshold(table.frame)
     default = max(threshold, _WIDE_BROADCAST_BYTES) if wide and threshold > 0 else threshold
-    return table.size_bytes <= int(spark.conf.get(BROADCAST_BYTES, None) or default)
+    return table.size_bytes <= int(table.frame.sparkSession.conf.get(BROADCAST_BYTES, None) or default)
+
+
+def _kept_from_broadcast(rows: DataFrame, measured: Staged) -> DataFrame:
+    """Spark chooses the join, unless it takes rows that were measured as large for small and would broadcast them."""
+    if fits_broadcast(measured, wide=True):
+        return rows
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.hint("merge") if estimate <= _spark_threshold(rows) else rows
 
 
 def lookup(
@@ -52,7 +63,7 @@ def lookup(
 
     hot = _hot_keys(facts if keys_from is None else keys_from, keys) if skewed else None
     if not hot or not hot.rows:
-        return _frame(facts).join(table.frame, keys, how)
+        return _frame(facts).join(_kept_from_broadcast(table.frame, table), keys, how)
 
     def with_lanes(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot.frame), F.xxhash64(*keys) == F.col("_hot"), "left").drop("_hot")
@@ -61,7 +72,8 @@ def lookup(
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = with_lanes(_frame(facts)).withColumn("_lane", F.pmod(F.hash(F.spark_partition_id()), lanes))
     copied = with_lanes(table.frame).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    copied = _kept_from_broadcast(copied.drop("_lanes"), table)
+    return dealt.drop("_lanes").join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def _frame(rows: Staged | DataFrame) -> DataFrame:
