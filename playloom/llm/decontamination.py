@@ -84,7 +84,7 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame
         index = context.broadcast(_index(items, limits.window))
     if earlier:
         by_text = reduce(DataFrame.union, earlier).groupBy("text_hash").agg(F.collect_list("hits").alias("hits"))
-        rows = lookup(rows.withColumn("text_hash", F.md5(text)), by_text, "text_hash", "left")
+        rows = lookup(rows.withColumn("text_hash", F.md5(text)), by_text, "text_hash", "left", wide=True)
     scanned = rows.select("row", computed_once(scan=_scan(index, text, F.col("hits") if earlier else no_hits)))
     share, hit = Fraction(str(limits.coverage)), F.col("scan.n_hit")
     covered = hit * share.denominator >= F.col("scan.n_words") * share.numerator

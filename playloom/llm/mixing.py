@@ -94,7 +94,8 @@ def _with_copies(rows: DataFrame, sized: Staged, weights: DataFrame, mix: Mix) -
     members = lookup(sized.frame.select("key", "size", "draw"), divided, ["key", "size"], keys_from=sized)
     ranked = running_count(members.withColumn("class", F.struct("key", "size")), "class", ["draw"], "rank")
     cutoffs = ranked.where(F.col("rank") == F.col("extra")).select("key", "size", F.col("draw").alias("cutoff"))
-    decided = lookup(rows, rounded.frame.join(cutoffs, ["key", "size"], "left"), ["key", "size"], keys_from=sized)
+    verdicts = rounded.frame.join(cutoffs, ["key", "size"], "left")
+    decided = lookup(rows, verdicts, ["key", "size"], keys_from=sized, wide=True)
     return decided.withColumn("copies", F.col("each") + F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0))
 
 

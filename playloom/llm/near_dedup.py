@@ -53,21 +53,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, with all its columns, for each document that ``near_duplicates`` keeps, and the rows without an id."""
     single = one_row_per_id(docs)
     dropped = _components(id_and_text(single), similarity, TILE_SHINGLES).where(~F.col("kept")).select("doc_id")
-    return lookup(single.select("doc_id", whole_row(docs)), dropped, "doc_id", "left_anti").select("row.*")
+    return lookup(single.select("doc_id", whole_row(docs)), dropped, "doc_id", "left_anti", wide=True).select("row.*")
 
 
 def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     with workspace(texts.sparkSession, "near-duplicates") as store:
         sketched = store(_sketched(texts, similarity))
         copies = _exact_copies(sketched)
-        members = _bucket_members(sketched.frame.join(copies, "doc_id", "left_anti"), store)
-        candidates = sketched.frame.join(members.frame.select("doc_id").distinct(), "doc_id")
-        profiles = store(candidates.select("doc_id", "bands", "signature").join(texts, "doc_id")).frame
+        members = _bucket_members(lookup(sketched, copies, "doc_id", "left_anti", skewed=False, wide=True), store)
+        candidates = stage(members.frame.select("doc_id").distinct())
+        signatures, own_texts = (
+            lookup(rows, candidates, "doc_id", "left_semi", skewed=False, wide=True)
+            for rows in (sketched.frame.select("doc_id", "bands", "signature"), texts)
+        )
+        profiles = store(signatures.join(own_texts, "doc_id")).frame
 
         def verified(seats: Staged) -> Staged:
             return stage(_verify(seats, profiles, similarity, tile_shingles))
 
-        labels = connected_components(copies.union(verified(stage(_around_centres(members))).frame))
+        labels = connected_components(copies.frame.union(verified(stage(_around_centres(members))).frame))
         unsettled = _within_reach(stage(_across_components(members, labels, store)), profiles, similarity)
         if unsettled.rows and (further := verified(unsettled)).rows:
             labels = connected_components(labels.frame.union(further.frame))
@@ -86,12 +90,12 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_records(over_all_cores(texts), sketch, schema)
 
 
-def _exact_copies(sketched: Staged) -> DataFrame:
+def _exact_copies(sketched: Staged) -> Staged:
     """Every document whose set an earlier one has, with the first of those."""
     sets = sketched.frame.where("n_shingles > 0").select("doc_id", "fingerprint")
     spans = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
     matched = lookup(sets, spans.where("original < last").drop("last"), "fingerprint", keys_from=sketched)
-    return checkpoint(matched.where("doc_id != original").select("doc_id", "original"))
+    return stage(matched.where("doc_id != original").select("doc_id", "original"))
 
 
 def _bucket_members(sketched: DataFrame, store: Store) -> Staged:

@@ -43,6 +43,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     spans = F.collect_list(F.array("start_word", "end_word")).alias("spans")
     removed = passages.where(~F.col("kept")).groupBy("doc_id").agg(spans)
-    rows = lookup(one_row_per_id(docs).select("doc_id", whole_row(docs)), removed, "doc_id", "left")
+    rows = lookup(one_row_per_id(docs).select("doc_id", whole_row(docs)), removed, "doc_id", "left", wide=True)
     shortened = F.arrow_udf(cut, "string")(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
     return with_text(rows.select("row", computed_once(shortened=shortened)), F.col("shortened"))

@@ -74,7 +74,7 @@ def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     verdicts = stage(_verdicts(docs, rules).select("content", "kept"))
     rejected = verdicts.frame.where(~F.col("kept")).select("content").distinct()
     rows = docs.select(whole_row(docs), _content())
-    return lookup(rows, rejected, "content", "left_anti", keys_from=verdicts).select("row.*")
+    return lookup(rows, rejected, "content", "left_anti", keys_from=verdicts, wide=True).select("row.*")
 
 
 def text_counts(text: Column, repeat_window: int = 8) -> Column:
