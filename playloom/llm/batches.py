@@ -4,20 +4,34 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playloom.session import overriding
+
 Batches = Iterable[pa.RecordBatch]
 
 PIECE_BYTES = 1 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, tasks get their rows a piece at a time. A batch is held several times on its way there."""
+    return overriding(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(PIECE_BYTES))
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the memory that the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_columns(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields equally long columns, in the order of ``schema``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -25,9 +39,7 @@ def map_columns(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, layout)], layout)
-        # The worker outlives this task, and its allocators would hold on to the memory that the task has freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from playloom.llm.automaton import SuffixAutomaton
-from playloom.llm.batches import as_bytes, cuts
+from playloom.llm.batches import as_bytes, cuts, release_memory
 from playloom.llm.corpus import over_all_cores, text_or_empty, whole_row, with_text
 from playloom.llm.words import Words, merged, split_words
 from playloom.operators.joins import lookup
@@ -144,6 +144,7 @@ def _scan(index: Broadcast, text: Column, earlier_hits: Column) -> Column:
                 longest, n_hit = max(part.longest_match for part in parts), sum(end - start for start, end in spans)
                 clean_text = words.without(number, spans) if spans else None
                 results.append((spans, item_ids, longest, n_words, n_hit, clean_text))
+        release_memory()
         return pa.array(results, layout)
 
     return F.arrow_udf(scan, _SCAN)(text, earlier_hits)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.batches import PIECE_BYTES, Batches, as_bytes, map_records, pieces
+from playloom.llm.batches import PIECE_BYTES, Batches, as_bytes, map_records, pieces, small_batches
 from playloom.llm.corpus import MAX_TASKS, text_or_empty
 from playloom.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from playloom.llm.tokenizing import Encoder
@@ -72,7 +72,8 @@ def write_token_files(
     total = texts.agg(F.sum(row_bytes(texts))).first()[0] or 1
     tasks = max(math.ceil(total / text_bytes_per_file), min(context.defaultParallelism, math.ceil(total / PIECE_BYTES)))
     ordered = texts.repartitionByRange(min(tasks, MAX_TASKS), "doc_id").sortWithinPartitions("doc_id", "text")
-    written = sorted(map_records(ordered, write_file, "name string, n_tokens bigint").collect())
+    with small_batches(docs.sparkSession):
+        written = sorted(map_records(ordered, write_file, "name string, n_tokens bigint").collect())
     starts = list(accumulate((file.n_tokens for file in written), initial=0))
     manifest = {
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),

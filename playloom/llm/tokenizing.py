@@ -12,7 +12,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from playloom.llm.words import split_words
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 16
 _SPACING_PROBE = " One two,  three\tfour's\n\n5 6 .\r\né\x0b́x\x0c".encode()
 
@@ -53,15 +53,16 @@ class Encoder:
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words. The few words are hashed, and the many known ones probe them."""
-        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(found) + np.arange(len(new))
-        lists = pa.concat_arrays([self._known_ids, self._encoded(new.to_numpy(zero_copy_only=False).tolist())])
-        if self._known_words.nbytes + new.nbytes + lists.nbytes <= _CACHE_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), lists
-        return lists.take(places)
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_words = words.take(missing)
+        new_ids = self._encoded(new_words.to_numpy(zero_copy_only=False).tolist())
+        lists = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) <= _CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words], pa.system_memory_pool())
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids], pa.system_memory_pool())
+        return lists.take(np.argsort(np.append(known, missing)))
 
     def _encoded(self, words: list[bytes]) -> pa.Array:
         calls = (b"\n".join([*words[n : n + _WORDS_PER_CALL], b""]) for n in range(0, len(words), _WORDS_PER_CALL))
