@@ -7,11 +7,11 @@ if it lies inside any occurrence of a window.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,13 +24,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from playloom.llm.automaton import SuffixAutomaton
-from playloom.llm.batches import as_bytes, cuts, release_memory
+from playloom.llm.batches import Batches, cuts, groups, map_records, pieces, release_memory
 from playloom.llm.corpus import over_all_cores, text_or_empty, whole_row, with_text
-from playloom.llm.words import Words, merged, split_words
+from playloom.llm.screening import excerpts, item_windows, normalised_words, screen
+from playloom.llm.words import Words, merged
 from playloom.operators.joins import lookup
-from playloom.operators.staging import checkpoint, computed_once
+from playloom.operators.staging import Staged, computed_once, deal_out, row_bytes, stage, workspace
 
-SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# A block's automaton is built once more, in another task, for each time that its excerpts outweigh it this many times.
+_LANE_BLOCKS = 32
 
 _HITS = "spans array<array<int>>, item_ids array<string>, longest_match bigint"
 _SCAN = f"{_HITS}, n_words bigint, n_hit bigint, clean_text string"
@@ -40,8 +42,9 @@ _SCAN = f"{_HITS}, n_words bigint, n_hit bigint, clean_text string"
 class Limits:
     """A match counts from ``window`` words on; a document is contaminated from ``coverage`` of its words on.
 
-    One automaton holds items of ``block_bytes`` together, or one longer item. That bounds what is broadcast; a
-    larger benchmark takes one scan of the documents per block, with the same result.
+    A benchmark measured at ``block_bytes`` or less is broadcast as one automaton. A larger one is hashed into blocks
+    of about that size, whose automata are built in tasks and get the stretches of text that could match them. That
+    takes three scans of the documents however many blocks there are, and gives the same result.
     """
 
     window: int = 13
@@ -53,8 +56,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
     """One row for each row of ``docs``, with what it shares with the ``item_id`` and ``text`` of ``benchmark``.
 
     Gives ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words as ``[start, end)``, the distinct
-    ``item_ids`` with a window in the text, sorted as strings, the ``longest_match`` in words that holds a window,
-    and ``contaminated``. With one block of items, nothing is shuffled.
+    ``item_ids`` with a window in the text, sorted as strings, the ``longest_match`` in words with an item that
+    holds one of its windows, and ``contaminated``. With one block of items, nothing is shuffled.
 
     A null or empty text has no words, be it a document or an item. An item without an id hits words but isn't listed.
     Documents are judged one by one, so null ids and repeated rows are like any others, and further columns are
@@ -70,50 +73,64 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Each ``row`` with its ``scan``. The scan with the last block also takes in the hits of the earlier ones."""
-    context = docs.sparkSession.sparkContext
-    rows, text = over_all_cores(docs).select(whole_row(docs)), text_or_empty("row.text")
-    no_hits = F.lit(None).cast(f"array<struct<{_HITS}>>")
-    earlier, index = [], None
-    for items in _blocks(benchmark, limits.block_bytes):
-        if index is not None:
-            scans = rows.select(F.md5(text).alias("text_hash"), computed_once(scan=_scan(index, text, no_hits)))
-            hits = F.first(F.struct("scan.spans", "scan.item_ids", "scan.longest_match")).alias("hits")
-            earlier.append(checkpoint(scans.where("scan.n_hit > 0").groupBy("text_hash").agg(hits)))
-            index.destroy()
-        index = context.broadcast(_index(items, limits.window))
-    if earlier:
-        by_text = reduce(DataFrame.union, earlier).groupBy("text_hash").agg(F.collect_list("hits").alias("hits"))
-        rows = lookup(rows.withColumn("text_hash", F.md5(text)), by_text, "text_hash", "left", wide=True)
-    scanned = rows.select("row", computed_once(scan=_scan(index, text, F.col("hits") if earlier else no_hits)))
+    """Each ``row`` with its ``scan``, which takes in the hits of the items that weren't broadcast."""
+    rows, hits = over_all_cores(docs).select(whole_row(docs)), F.lit(None).cast(f"array<struct<{_HITS}>>")
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text"))
+    blocks = math.ceil((items.agg(F.sum(row_bytes(items))).first()[0] or 0) / limits.block_bytes)
+    if blocks > 1:
+        rows, hits, items = _with_routed_hits(rows, items, blocks, limits), F.col("hits"), items.limit(0)
+    index = docs.sparkSession.sparkContext.broadcast(_index(items.toArrow(), limits.window))
+    scanned = rows.select("row", computed_once(scan=_scan(index, text_or_empty("row.text"), hits)))
     share, hit = Fraction(str(limits.coverage)), F.col("scan.n_hit")
     covered = hit * share.denominator >= F.col("scan.n_words") * share.numerator
     return scanned.withColumn("contaminated", (hit > 0) & covered)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in at least one block."""
-    block, size = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), text_or_empty()).toLocalIterator():
-        data = text.encode()
-        if block and size + len(data) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item, data))
-        size += len(data) + 16
-    yield block
-
-
-def _index(items: Sequence[tuple[str | None, bytes]], window: int) -> dict:
+def _with_routed_hits(rows: DataFrame, items: DataFrame, blocks: int, limits: Limits) -> DataFrame:
+    """Each ``row`` with its ``hits`` in a benchmark of several blocks. Equal texts are searched once."""
+    text = text_or_empty("row.text")
+    rows = rows.withColumn("text_hash", F.md5(text))
+    texts = rows.select("text_hash", text.alias("text"))
+    with workspace(rows.sparkSession, "decontamination") as store:
+        blocked = store(items.distinct().withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))))
+        windows = store(item_windows(blocked.frame, limits.window))
+        screened = store(screen(texts, windows))
+        found = _search_blocks(store(excerpts(texts, screened, windows)), blocked, limits)
+        hits = F.collect_list(F.struct("spans", "item_ids", "longest_match")).alias("hits")
+        return lookup(rows, found.groupBy("text_hash").agg(hits), "text_hash", "left", keys_from=screened, wide=True)
+
+
+def _search_blocks(stretches: Staged, items: Staged, limits: Limits) -> DataFrame:
+    """The hits in each excerpt. A block that many texts match is copied to as many lanes as its excerpts fill."""
+
+    def search(batches: Batches) -> Iterator[tuple]:
+        for lane in groups(batches, "block", "lane"):
+            index = _index(lane.filter(lane["text_hash"].is_null()), limits.window)
+            for piece in pieces([lane.filter(lane["text_hash"].is_valid())]):
+                names, offsets = piece["text_hash"].to_pylist(), piece["offset"].to_pylist()
+                for number, hits in _stream(index, normalised_words(piece["text"])).items():
+                    spans = [[offsets[number] + edge for edge in span] for span in merged(hits.spans)]
+                    yield names[number], spans, list(hits.item_ids), hits.longest_match
+
+    needed = F.ceil(F.sum(row_bytes(stretches.frame)) / (_LANE_BLOCKS * limits.block_bytes))
+    lanes = stage(stretches.frame.groupBy("block").agg(needed.alias("lanes")))
+    dealt = lookup(stretches, lanes, "block").withColumn("lane", F.pmod(F.xxhash64("text_hash", "offset"), "lanes"))
+    copied = lookup(items, lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    met = deal_out(dealt.unionByName(copied, allowMissingColumns=True), "block", "lane")
+    return map_records(met.sortWithinPartitions("block", "lane"), search, f"text_hash string, {_HITS}")
+
+
+def _index(items: pa.Table | pa.RecordBatch, window: int) -> dict:
     """The automaton of some items, and tables that show at a glance where a text can't match. All plain data."""
-    words = split_words([text for _, text in items], SEPARATORS, fold_case=True)
+    words = normalised_words(items["text"])
     coded = words.tokens.dictionary_encode()
     codes, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
     sequences = [codes[start:end] for start, end in pairwise(words.bounds)]
     shortest_window = np.full(size + 1, window)
     for sequence in filter(len, sequences):
         shortest_window[sequence[-1]] = min(shortest_window[sequence[-1]], len(sequence))
-    automaton = SuffixAutomaton.of([(item, run.tolist()) for (item, _), run in zip(items, sequences)], window)
+    named = zip(items["item_id"].to_pylist(), sequences)
+    automaton = SuffixAutomaton.of([(item, run.tolist()) for item, run in named], window)
     return {
         "automaton": vars(automaton),
         "vocabulary": coded.dictionary,
@@ -129,15 +146,15 @@ class _Hits:
     longest_match: int = 0
 
 
-def _scan(index: Broadcast, text: Column, earlier_hits: Column) -> Column:
+def _scan(index: Broadcast, text: Column, routed_hits: Column) -> Column:
     layout = to_arrow_type(StructType.fromDDL(_SCAN))
 
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array, routed: pa.Array) -> pa.Array:
         results = []
         for cut in cuts(texts):
-            words = split_words(as_bytes(texts[cut]), SEPARATORS, fold_case=True)
+            words = normalised_words(texts[cut])
             found = _stream(index.value, words)
-            for number, (n_words, before) in enumerate(zip(np.diff(words.bounds).tolist(), earlier[cut].to_pylist())):
+            for number, (n_words, before) in enumerate(zip(np.diff(words.bounds).tolist(), routed[cut].to_pylist())):
                 parts = [found[number], *(_Hits(**hits) for hits in before or ())]
                 spans = merged(span for part in parts for span in part.spans)
                 item_ids = sorted({item for part in parts for item in part.item_ids} - {None})
@@ -147,7 +164,7 @@ def _scan(index: Broadcast, text: Column, earlier_hits: Column) -> Column:
         release_memory()
         return pa.array(results, layout)
 
-    return F.arrow_udf(scan, _SCAN)(text, earlier_hits)
+    return F.arrow_udf(scan, _SCAN)(text, routed_hits)
 
 
 def _stream(index: dict, words: Words) -> dict[int, _Hits]:
@@ -171,5 +188,5 @@ def _stream(index: dict, words: Words) -> dict[int, _Hits]:
         for end, length, matched, items in automaton.occurrences(codes[start:stop].tolist()):
             hits.spans.append((offset + end - length, offset + end))
             hits.item_ids |= items
-            hits.longest_match = max(hits.longest_match, matched)
+            hits.longest_match = max(hits.longest_match, matched if length == automaton.window else length)
     return found

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playloom.llm.automaton import SuffixAutomaton
 from playloom.llm.corpus import SCHEMAS
@@ -61,6 +62,30 @@ def test_random_and_odd_rows_against_brute_force(spark, block_bytes):
     assert_rows(found.drop("spans", "longest_match"), [(row[0], *brute_force(row[1], items, 4)) for row in rows])
 
 
+def test_a_benchmark_of_many_blocks_gives_the_same_with_a_full_filter_and_hot_texts(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("playloom.llm.screening.MAX_FILTER_CELLS", 1)
+    items = [(n, text_from(prose(n, 30))) for n in range(40)] + [(40, "yes"), (41, text_from(prose(0, 10)[-2:]))]
+    rows = [(n, text_from(prose(-n, 300 * (n % 2)), prose(n % 50, 10 + n % 20), ["Yes!"])) for n in range(1, 400)]
+    rows += [(n, text_from(prose("copied", 400), prose(7, 15))) for n in range(400, 900)]
+    docs, tests = documents(spark, rows), benchmark(spark, items * 2)
+    for operator in (find_contamination, decontaminate):
+        assert_rows(operator(docs, tests, Limits(block_bytes=100)), tuples(operator(docs, tests)))
+
+
+def test_the_scans_of_the_documents_do_not_grow_with_the_benchmark(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted_text(number):
+        reads.add(1)
+        return text_from(prose(number, 20))
+
+    docs = spark.range(8).select(F.col("id").alias("doc_id"), F.udf(counted_text)("id").alias("text"))
+    tests = benchmark(spark, [(n, text_from(prose(n, 20))) for n in range(5, 100)])
+    found = dicts(find_contamination(docs, tests, Limits(block_bytes=150)))
+    assert {row["doc_id"] for row in found if row["contaminated"]} == {5, 6, 7}
+    assert reads.value <= 3 * 8
+
+
 def test_removal_at_the_coverage_limit(spark):
     item = prose("item", 30)
     rows = [
@@ -79,9 +104,11 @@ def test_removal_at_the_coverage_limit(spark):
     assert longest == {1: 13, 2: 13, 3: 0, 4: 0, 5: 30}
 
 
-def test_empty_tables(spark):
-    assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
-    assert_rows(decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])), [document(1, "a")])
+@pytest.mark.parametrize("limits", [Limits(), Limits(block_bytes=10)])
+def test_empty_tables(spark, limits):
+    assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")]), limits).count() == 0
+    for wordless in ([], [(1, "?"), (2, None)]):
+        assert_rows(decontaminate(documents(spark, [(1, "a")]), benchmark(spark, wordless), limits), [document(1, "a")])
 
 
 def test_the_query_equals_its_sql(spark):
