@@ -1,31 +1,37 @@
 """Parquet files that differ in column order, presence and type, some of which may be damaged.
 
-Spark's reader can't take files that are rows of a table, refuses a column that is an integer in one file and a float
-in another, and doesn't say which files it skipped as corrupt. So each file is streamed by itself, once, with just the
-wanted columns, and brought to the declared schema.
+Spark's reader refuses a column that is an integer in one file and a float in another, so a folder's files are grouped
+by the layout in their footers and scanned one layout at a time. What that reader can't take is streamed file by file:
+rows of a table, hidden names, unusual types, and files that it cut short, whose fault is named that way.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
+from playloom.functions.columns import named
+from playloom.functions.numbers import to_integer
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, checkpoint, stage
 from playloom.sources.objects import Source, open_source, read_each, source_bytes
 
 _FAULTS = (pa.ArrowException, OSError, ValueError)
+_INTEGER_FORMS = (pa.int8(), pa.int16(), pa.int32(), pa.float32(), pa.float64(), pa.string())
+# Names that Spark's reader passes over, takes for patterns or reports in another spelling.
+_AWKWARD_PATH = r"/[_.][^/]*$|:/.*?/.*:|[*?{}\[\]\\%+]"
 
 
 def read_parquet_files(objects: DataFrame, schema: str) -> tuple[DataFrame, Staged]:
@@ -33,6 +39,66 @@ def read_parquet_files(objects: DataFrame, schema: str) -> tuple[DataFrame, Stag
 
     Columns match by name. One that a file lacks is null, and so is a cell that doesn't fit its column's type.
     """
+    if "uri" not in objects.columns:
+        return _streamed(objects, schema)
+    wanted = StructType.fromDDL(schema)
+    footer = partial(_read_footer, to_arrow_schema(wanted))
+    ordinary = objects.where(~F.col("uri").rlike(_AWKWARD_PATH))
+    files = checkpoint(read_each(ordinary, ["object_key"], footer, "uri string, layout string, count bigint"))
+    # One path per file, which is what the index of any Spark scan holds.
+    layouts = files.groupBy("layout").agg(F.collect_list("uri")).collect()
+    if not layouts:
+        return _streamed(objects, schema)
+    scanned = stage(reduce(DataFrame.union, (_scan(objects.sparkSession, wanted, *group) for group in layouts)))
+    delivered = scanned.frame.groupBy("_path").count()
+    complete = files.withColumn("_path", _without_scheme(F.col("uri"))).join(delivered, ["_path", "count"])
+    whole = stage(complete.select("_path", "object_key"))
+    others, unreadable = _streamed(lookup(objects, whole, "object_key", "left_anti", skewed=False), schema)
+    return others.unionByName(lookup(scanned, whole, "_path", wide=True).drop("_path")), unreadable
+
+
+def _read_footer(layout: pa.Schema, uri: str, object_key: str) -> Iterator[dict]:
+    """A file's row count and its types of the wanted columns, if Spark can read and convert them all."""
+    try:
+        with open_source(uri) as stream:
+            file = pq.ParquetFile(stream)
+            columns, count = file.schema_arrow, file.metadata.num_rows
+    except _FAULTS:
+        return
+    stored = StructType()
+    for column in (column for column in columns if column.name in layout.names and column.type != pa.null()):
+        wanted = layout.field(column.name).type
+        convertible = column.type == wanted or (wanted == pa.int64() and column.type in _INTEGER_FORMS)
+        if not convertible or column.name in stored.names:
+            return
+        stored.add(column.name, from_arrow_type(column.type))
+    if stored.names:
+        yield {"uri": [uri], "layout": [stored.json()], "count": [count]}
+
+
+def _scan(spark: SparkSession, wanted: StructType, layout: str, uris: list[str]) -> DataFrame:
+    stored = StructType.fromJson(json.loads(layout))
+
+    def conformed(field: StructField) -> Column:
+        value = named(field.name)
+        if field.name not in stored.names:
+            return F.lit(None)
+        if (found := stored[field.name].dataType) == field.dataType:
+            return value
+        if isinstance(found, FractionalType):
+            return F.when((value == F.rint(value)) & (F.abs(value) < 2.0**63), value)
+        return to_integer(value) if isinstance(found, StringType) else value
+
+    rows = spark.read.schema(stored).options(ignoreCorruptFiles=True, recursiveFileLookup=True).parquet(*uris)
+    path = _without_scheme(F.url_decode("_metadata.file_path")).alias("_path")
+    return rows.select(path, *(conformed(field).cast(field.dataType).alias(field.name) for field in wanted))
+
+
+def _without_scheme(uri: Column) -> Column:
+    return F.regexp_replace(uri, "^[^:]*:/+", "")
+
+
+def _streamed(objects: DataFrame, schema: str) -> tuple[DataFrame, Staged]:
     reader = partial(_read_file, to_arrow_schema(StructType.fromDDL(schema)))
     decoded = checkpoint(read_each(objects, ["object_key"], reader, f"{schema}, error string"))
     unreadable = stage(decoded.where(F.col("error").isNotNull()).select("object_key", "error"))

@@ -1,12 +1,15 @@
 """Ingest of raw files. The damaged archives, sheets and lines here are made up for the tests."""
 
 import hashlib
+import io
 import json
 import random
 import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -17,6 +20,7 @@ from playloom.plans.features import SHEET_KEYWORD_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import StageFailed, run_stages
 from playloom.queries import catalog_sql, dataset_sql, ingest
+from playloom.sources import parquet_files
 from playloom.sources.archives import extract_members
 from playloom.sources.objects import read_objects
 from tests.helpers import assert_rows, at, data_dir, dicts, failing, file_times, run_sql, tuples
@@ -252,6 +256,33 @@ def test_a_bad_cell_in_a_chunk_costs_no_row(spark, deliver):
     assert_rows(ingest.load_session_chunks(spark, folder).select("id", "numtracks"), [(1, 2), (2, None), (None, 3)])
 
 
+def test_a_folder_is_scanned_by_spark_but_for_the_files_that_it_cannot_take(spark, tmp_path, monkeypatch):
+    def with_damaged_last_rows():
+        content = io.BytesIO()
+        pq.write_table(pa.table({"id": range(20_000)}), content, row_group_size=10_000, use_dictionary=False)
+        content.seek(pq.read_metadata(content).row_group(1).column(0).data_page_offset)
+        content.write(b"\xff" * 64)
+        return content.getvalue()
+
+    ordinary = {
+        "day=1/a b é": parquet(id=[1, None], ID2=[0, 0]),
+        "floats": parquet(id=[2.0, 2.5, float("nan"), float("inf"), 2.0**63]),
+        "texts": parquet(id=["+3", " 3", "9" * 20]),
+    }
+    special = {name: parquet(id=[4]) for name in ("_hidden", "a[1]", "a%20+", "12:30")}
+    special |= {"flags": parquet(id=[True]), "other": parquet(x=[1]), "empty": b"", "torn": with_damaged_last_rows()}
+    for key, data in (ordinary | special).items():
+        (tmp_path / key).parent.mkdir(exist_ok=True)
+        (tmp_path / key).write_bytes(data)
+    monkeypatch.setattr(parquet_files, "_streamed", streamed := mock.Mock(wraps=parquet_files._streamed))
+
+    rows, unreadable = parquet_files.read_parquet_files(read_objects(spark, str(tmp_path)), "id bigint")
+    ids = dict(zip([*ordinary, *special], ([1, None], [2, *[None] * 4], [3, None, None], *[[4]] * 4, [None], [None])))
+    assert_rows(rows, [(key, value) for key, values in ids.items() for value in values])
+    assert_rows(unreadable.frame.select("object_key"), [("empty",), ("torn",)])
+    assert_rows(streamed.call_args.args[0].select("object_key"), [(key,) for key in special])
+
+
 def test_vocabulary_files(spark, deliver):
     files = {
         "datasets/v1/item2idx.json": b'{"7": 1, "x": 2, "8": "3", "9": 1.5, "07": 4, "10": null}',
