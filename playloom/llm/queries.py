@@ -66,12 +66,13 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tokens(_documents(spark, data_dir))
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None, target: Location | None = None) -> DataFrame:
     """Write token files to a new folder and describe each document as read back from them.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``, and ``target`` to a folder under
+    ``spark.checkpoint.dir``.
     """
-    folder = fresh_folder(docs.sparkSession, "tokens")
+    folder = target or fresh_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_token_files(folder).select("doc_id", "start", "n_tokens", checksum)
