@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import argparse
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playloom.llm.corpus import read_corpus_table
@@ -10,7 +14,9 @@ from playloom.llm.mixing import cyclic_weights, mix_sources
 from playloom.llm.near_dedup import drop_near_duplicates
 from playloom.llm.quality import filter_quality
 from playloom.llm.queries import MIX, SOURCE_WEIGHTS, stored_tokens
-from playloom.session import fresh_folder
+from playloom.llm.stage_log import StageLog
+from playloom.session import build_session, fresh_folder
+from playloom.sources.location import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +39,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, target: Location | None = None) -> DataFrame:
     """Store every row as token ids, and give its place, length and checksum in the files."""
-    return stored_tokens(docs)
+    return stored_tokens(docs, target=target)
 
 
 STAGES = [
@@ -47,15 +53,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the stored result of the last.
 
     Each stage treats nulls, empty and long texts, ties, repeated rows, further columns and empty input as its
-    operator's docstring says. All results stay in new folders under ``spark.checkpoint.dir``.
+    operator's docstring says. All results stay under ``output``, by default a new folder under
+    ``spark.checkpoint.dir``. A run that was stopped goes on after its last finished stage if it gets the same output.
     """
-    folder, docs = fresh_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    folder = Location(spark, output) if output else fresh_folder(spark, "corpus")
+    log, docs = StageLog(folder, Location(spark, str(sf_dir)).uri), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet((folder / name).path)
-        docs = (folder / name).read(result.schema)
+        if not log.record(name):
+            attempt = log.new_attempt(name)
+            work = partial(stage, target=attempt / "tokens") if stage is write_tokens else stage
+            log.finish(name, attempt, work(spark, docs, sf_dir))
+        docs = log.result(name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's folder and rows as JSON."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage and the token files")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.input, options.output)
+    log = StageLog(Location(spark, options.output), Location(spark, options.input).uri)
+    print(json.dumps({name: log.summary(name) for name, _ in STAGES}, indent=2))
+
+
+if __name__ == "__main__":
+    main()
