@@ -1,11 +1,16 @@
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playloom.llm.corpus import SCHEMAS
+from playloom.llm.token_files import read_token_files
+from playloom.sources.location import Location
 from playloom.sources.tables import small_table
-from tests.helpers import dicts
+from tests.helpers import assert_rows, dicts
 from tests.llm.samples import documents, edited, odd_rows, prose, text_from, with_clashing_columns
 
 ITEM = prose("item", 20)
@@ -45,3 +50,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_a_run_without_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+
+
+def test_a_stopped_run_resumes_and_leaves_its_token_files_in_the_output(spark, root, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_first(spark, docs, folder):
+        calls.append("drop")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail")
+        return docs if calls.count("fail") > 1 else docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    stages = [("drop", drop_first), ("fail", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    folder = data_folder(spark, tmp_path, [(1, "one"), (2, "two"), (3, "three words here")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, root.path)
+    corpus_pipeline.main(["--input", folder, "--output", root.path])
+
+    summary = json.loads(capsys.readouterr().out)
+    assert calls == ["drop", "fail", "fail"]
+    assert [stage["rows"] for stage in summary.values()] == [2, 2, 2]
+    assert (last := summary["token_output"]["folder"]).startswith(root.path)
+    assert_rows(read_token_files(Location(spark, last) / "tokens").select("doc_id", "n_tokens"), [(2, 2), (3, 4)])
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_folder(spark, tmp_path / "other", []), root.path)
