@@ -44,8 +44,8 @@ def write_token_files(
     attempts that Spark accepted, so a lost executor leaves nothing that is ever read.
 
     A null or empty text is just ``end_id``. Every row is stored, also one that repeats another. Rows without an id
-    come first, and rows with the same id follow the order of their texts. Other columns are ignored. An empty table
-    gives a manifest without files. ``target`` must not exist yet.
+    come first. Rows with the same id are ordered by how their texts begin and then by a hash of them, and may fill
+    several files. Other columns are ignored. An empty table gives a manifest without files. ``target`` must not exist.
     """
     if target.exists():
         raise FileExistsError(f"{target} exists already")
@@ -71,7 +71,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     total = texts.agg(F.sum(row_bytes(texts))).first()[0] or 1
     tasks = max(math.ceil(total / text_bytes_per_file), min(context.defaultParallelism, math.ceil(total / PIECE_BYTES)))
-    ordered = texts.repartitionByRange(min(tasks, MAX_TASKS), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_stored_order(texts, min(tasks, MAX_TASKS))
     with small_batches(docs.sparkSession):
         written = sorted(map_records(ordered, write_file, "name string, n_tokens bigint").collect())
     starts = list(accumulate((file.n_tokens for file in written), initial=0))
@@ -86,6 +86,16 @@ def write_token_files(
     return manifest
 
 
+def _in_stored_order(texts: DataFrame, tasks: int) -> DataFrame:
+    """Sorted ranges that can part the rows of one id. Equal rows have no order, so their input split parts them.
+
+    The keys are short because Spark gathers a sample of them to choose the ranges.
+    """
+    ties = {"opening": F.left("text", F.lit(16)), "text_hash": F.xxhash64("text"), "split": F.spark_partition_id()}
+    ranged = texts.withColumns(ties).repartitionByRange(tasks, "doc_id", *ties)
+    return ranged.sortWithinPartitions("doc_id", *ties).drop(*ties)
+
+
 def read_token_files(source: Location) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 

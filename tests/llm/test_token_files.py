@@ -87,6 +87,14 @@ def test_odd_rows_round_trip_through_several_files(spark, root, name, by_word, p
     assert_rows(read_token_files(root), plainly_encoded([row[:2] for row in odd_rows()], name, 70_000))
 
 
+def test_a_hot_id_and_a_group_of_equal_rows_are_spread_over_the_files(spark, root):
+    rows = [(None, f"text {n:04d}") for n in range(1200)] + [(5, "text 0000")] * 1200
+    docs = documents(spark, rows).repartition(12)
+    manifest = write_token_files(docs, root, tokenizer_file("word_bpe_49k.json"), 1, text_bytes_per_file=10_000)
+    assert max(file["n_tokens"] for file in manifest["files"]) < manifest["n_tokens"] / 4
+    assert_rows(read_token_files(root), plainly_encoded(rows, "word_bpe_49k.json", 1))
+
+
 def test_no_rows_give_no_files_and_nothing_is_overwritten(spark, root):
     arguments = documents(spark, []), root, tokenizer_file("word_bpe_49k.json"), 1
     with pytest.raises(FileNotFoundError):
