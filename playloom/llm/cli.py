@@ -17,7 +17,7 @@ from playloom.llm.minhash import Similarity
 from playloom.llm.mixing import Mix, mix_sources
 from playloom.llm.near_dedup import drop_near_duplicates
 from playloom.llm.passages import remove_passages
-from playloom.llm.pii import Bootstrap, find_personal_data
+from playloom.llm.pii import Bootstrap, find_personal_data, mask_personal_data
 from playloom.llm.quality import QualityRules, filter_quality
 from playloom.llm.sharding import write_shards
 from playloom.llm.suffix_dedup import exact_repeats
@@ -47,6 +47,11 @@ def personal_data(docs: DataFrame, target: Location, options: Options) -> Summar
     return {"rows": (target / "spans").write(found.documents), "patterns": (target / "patterns").write(found.patterns)}
 
 
+def mask(docs: DataFrame, target: Location, options: Options) -> Summary:
+    """Replace each piece of personal data by the name of its kind."""
+    return {"rows": target.write(mask_personal_data(docs, bootstrap=_settings(Bootstrap, options)))}
+
+
 def near_dedup(docs: DataFrame, target: Location, options: Options) -> Summary:
     """Keep the first document of each group of near duplicates."""
     return {"rows": target.write(drop_near_duplicates(docs, _settings(Similarity, options)))}
@@ -111,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add(extract, Training).add_argument("--answers", help="column that holds the known main text of some pages")
     add(quality, QualityRules)
     add(personal_data, Bootstrap)
+    add(mask, Bootstrap)
     add(near_dedup, Similarity)
     add(cut_repeats).add_argument("--min-words", type=int, default=50, help="default: %(default)s")
     add(cut_fuzzy_repeats, Chaining)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import bind, record
-from playloom.llm.corpus import over_all_cores, text_or_empty
+from playloom.llm.corpus import over_all_cores, text_or_empty, whole_row, with_text
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, Store, checkpoint, computed_once, stage, workspace
 
@@ -133,6 +133,36 @@ def find_personal_data(
         return PersonalData(checkpoint(documents.select("doc_id", spans.alias("spans"))), entities.frame, patterns)
 
 
+def mask_personal_data(
+    docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """Every row, with all its columns, and with ``<kind>`` in place of each span that ``find_personal_data`` finds.
+
+    Spans that overlap go together, under the kind of the first. Spans are joined back by the hash of their text, so
+    rows with null or repeated ids are masked like any others. A text without spans stays as it is, also a null one.
+    """
+    text_hash = F.md5(text_or_empty()).alias("doc_id")
+    found = find_personal_data(docs.select(text_hash, "text"), known, bootstrap).documents
+    spans = found.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    rows = lookup(docs.select(text_hash, whole_row(docs)), spans, "doc_id", "left", keys_from=found, wide=True)
+    masked = F.when(F.col("spans").isNotNull(), _masked(F.col("row.text"), F.col("spans")))
+    return with_text(rows.select("row", computed_once(masked=masked)), F.col("masked"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """The text is cut into code points once, because a substring would walk it from its start for every span."""
+
+    def joined(parts: Column) -> Column:
+        def gap(number: Column, end: Column) -> Column:
+            start = F.coalesce(F.get(parts.reach, number - 1), F.lit(0))
+            return F.when(start <= end, F.array_join(F.slice(parts.chars, start + 1, end - start), ""))
+
+        pieces = F.transform(spans, lambda span, n: F.concat(gap(n, span.start), F.lit("<"), span.kind, F.lit(">")))
+        return F.concat(F.array_join(pieces, ""), gap(F.size(spans), F.size(parts.chars)))
+
+    return bind(record(chars=F.split(F.make_valid_utf8(text), ""), reach=_running(spans.end, F.greatest)), joined)
+
+
 def _scanned(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each row's spans ``by_rule``, and its ``mentions`` of possible identifiers. ``free`` ones overlap no span."""
     text = text_or_empty()

@@ -66,6 +66,11 @@ def test_finding_personal_data(command, tmp_path):
     assert kinds == [[], [], ["email"], []]
 
 
+def test_masking_personal_data(command, tmp_path):
+    command("mask")
+    assert stored(tmp_path / "out", "text") == [row[1].replace("ann@example.org", "<email>") for row in ROWS]
+
+
 def test_extracting_pages(command, tmp_path):
     html = f"<nav><a>Home</a></nav><article><p>{text_from(SHARED)}</p></article><footer>Imprint</footer>"
     command("extract", "--composed-pages", 100, "--trees", 10, table=pa.table({"page_id": [1], "html": [html]}))

@@ -4,11 +4,11 @@ import hashlib
 import random
 import re
 
-from playloom.llm.pii import Bootstrap, find_personal_data
+from playloom.llm.pii import Bootstrap, find_personal_data, mask_personal_data
 from playloom.llm.queries import personal_data_spans
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, data_dir, dicts, stored_rows, tuples
-from tests.llm.samples import documents, odd_rows, with_clashing_columns
+from tests.llm.samples import document, documents, odd_rows, with_clashing_columns
 
 
 def luhn(digits):
@@ -76,8 +76,23 @@ def test_contexts_lead_to_unseen_identifiers_round_by_round(spark, as_if_huge):
     assert {"ring {}", "fax: {}"} <= {row["pattern"] for row in dicts(found.patterns)}
 
 
+def test_masking_replaces_every_span_and_nothing_else(spark):
+    cases = [
+        (None, "🎵 é a@b.cd,\n10.0.0.1", "🎵 é <email>,\n<ip>"),
+        (7, "a@1.2.3.4 or +4111 1111 1111 1111.", "<email> or +<card>."),
+        (7, "x 1.2.3.4@b.cd y", "x <email> y"),
+        (8, "é a@b.cd " * 20_000, "é <email> " * 20_000),
+    ]
+    docs = with_clashing_columns(documents(spark, [case[:2] for case in cases] + odd_rows()))
+    masked = mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    expected = [(doc_id, text) for doc_id, _, text in cases] + odd_rows()
+    assert_rows(masked.select(docs.columns[:5]), [document(*row) for row in expected])
+
+
 def test_no_documents(spark):
     assert find_personal_data(documents(spark, [])).documents.count() == 0
+    assert mask_personal_data(documents(spark, [])).count() == 0
 
 
 def test_the_query_equals_brute_force_and_adds_only_secrets(spark):
