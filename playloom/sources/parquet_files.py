@@ -31,7 +31,7 @@ from playloom.sources.objects import Source, open_source, read_each, source_byte
 _FAULTS = (pa.ArrowException, OSError, ValueError)
 _INTEGER_FORMS = (pa.int8(), pa.int16(), pa.int32(), pa.float32(), pa.float64(), pa.string())
 # Names that Spark's reader passes over, takes for patterns or reports in another spelling.
-_AWKWARD_PATH = r"/[_.][^/]*$|:/.*?/.*:|[*?{}\[\]\\%+]"
+_AWKWARD_PATH = r"/[_.][^/]*$|^[^:]*:(//[^/]*)?+/.*:|[*?{}\[\]\\%+]"
 
 
 def read_parquet_files(objects: DataFrame, schema: str) -> tuple[DataFrame, Staged]:

@@ -283,6 +283,11 @@ def test_a_folder_is_scanned_by_spark_but_for_the_files_that_it_cannot_take(spar
     assert_rows(streamed.call_args.args[0].select("object_key"), [(key,) for key in special])
 
 
+@pytest.mark.parametrize("uri, awkward", [("hdfs://node:8020/a/b", False), ("hdfs://node:8020/a:b/c", True)])
+def test_a_port_does_not_keep_files_from_sparks_reader(spark, uri, awkward):
+    assert spark.sql("SELECT ? RLIKE ?", [uri, parquet_files._AWKWARD_PATH]).first()[0] is awkward
+
+
 def test_vocabulary_files(spark, deliver):
     files = {
         "datasets/v1/item2idx.json": b'{"7": 1, "x": 2, "8": "3", "9": 1.5, "07": 4, "10": null}',
