@@ -55,8 +55,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     Character references are decoded, and runs of white space become one space. Each page is scored and decoded by
     itself, without a shuffle. So null ids and repeated rows are like any others, and a node whose score is a tie is
-    dropped. A null or empty page, or one without an article, gives an empty text. A column named ``text`` is
-    replaced; all others are kept. No pages give no rows.
+    dropped. A null or empty page, or one without an article, gives an empty text. A very long page is read whole, and
+    one that is cut off inside a tag or comment ends there. A column named ``text`` is replaced; all others are kept.
+    No pages give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

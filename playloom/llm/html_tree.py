@@ -18,7 +18,8 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
 CONTROL_TAGS = frozenset("button input select textarea".split())
 
@@ -46,6 +47,8 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 # A name such as "has-sidebar" tells of other elements, so it gives no token.
 _TOKEN = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and any eight that count already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -62,11 +65,16 @@ class Node:
 
 
 def parse_page(html: str) -> list[Node]:
-    """The page's nodes in document order, the root first. Any string parses; broken markup is mended as it comes."""
-    builder = _TreeBuilder()
+    """The page's nodes in document order, the root first.
+
+    Any string parses, and broken markup is mended as it comes. As in a browser, a tag or comment that is never
+    finished runs to the end of the page and gives no text.
+    """
     # A marked section outside SVG is a comment to a browser, but some of them are errors to the parser.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
+    builder = _TreeBuilder()
+    # The space flushes the last text. Closing the parser would turn unfinished markup into text, in quadratic time.
+    builder.feed(html + " ")
     nodes, numbers = [], {-1: -1}
     for number, node in enumerate(builder.nodes):
         if node.tag == TEXT and (parent := builder.nodes[node.parent]).children == 1:
@@ -83,6 +91,9 @@ def text_of(nodes: Iterable[Node]) -> str:
 
 
 class _TreeBuilder(HTMLParser):
+    # Elements whose content is raw text, in which only their own end tag is markup.
+    CDATA_CONTENT_ELEMENTS = ("noembed", "noframes", "script", "style", "textarea", "title")
+
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body", -1)]
@@ -98,6 +109,8 @@ class _TreeBuilder(HTMLParser):
             return
         if is_block := tag in BLOCK_TAGS:
             self._end_implied(tag)
+        elif tag == "a" and self._depth("a") > self._open[-1][2] and not self._open[-1][3]:
+            self._end_from(self._depth("a"))
         _, node, block_depth, silent = self._open[-1]
         self.nodes[node].controls += tag in CONTROL_TAGS
         if tag in VOID_TAGS:
@@ -109,7 +122,7 @@ class _TreeBuilder(HTMLParser):
             if name in _NAMING_ATTRIBUTES:
                 tokens |= {token.lower() for token in _TOKEN.findall(value or "")}
             silent = silent or name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value or "")))
-        if not silent and (is_block or not tokens.isdisjoint(FURNITURE_TOKENS)):
+        if not silent and (is_block or self._is_inline_furniture(tokens)):
             self._add(Node(tag, node, tokens))
             node, self._run, self._space = len(self.nodes) - 1, None, self._space or is_block
         self._depths[tag].append(len(self._open))
@@ -142,6 +155,10 @@ class _TreeBuilder(HTMLParser):
     def _depth(self, tag: str) -> int:
         return depths[-1] if (depths := self._depths.get(tag)) else 0
 
+    def _is_inline_furniture(self, tokens: frozenset[str]) -> bool:
+        """Inside code, a class such as "comment" only colours the syntax."""
+        return not (tokens.isdisjoint(FURNITURE_TOKENS) or self._depth("pre") or self._depth("code"))
+
     def _end_implied(self, tag: str) -> None:
         if self._open[self._open[-1][2]][0] == "p" and self._open[-1][3] == self._open[self._open[-1][2]][3]:
             self._end_from(self._open[-1][2])

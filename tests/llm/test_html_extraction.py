@@ -1,7 +1,9 @@
 """The pages written out here are made up for the tests."""
 
 import html
+import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -58,6 +60,50 @@ def test_parsing(markup, text):
     assert text_of(parse_page(markup)) == text
 
 
+@pytest.mark.parametrize("digits, character", [("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A")], ids=range(2))
+def test_a_character_reference_of_any_length_is_decoded(digits, character):
+    assert text_of(parse_page(f"<p title='&#{digits};'>a &#{digits}; b")) == f"a {character} b"
+
+
+@pytest.mark.parametrize("ending", ["<b", "</p", "<a href='/x", "<!-- a note <p>to self", "<?php", "<script>go()"])
+def test_markup_that_is_cut_off_is_not_text(ending):
+    assert text_of(parse_page(f"<p>a {ending}")) == "a"
+
+
+@pytest.mark.parametrize("ending, text", [("AT&T", "AT&T"), ("a &amp", "a &"), ("1 <", "1 <")])
+def test_text_that_is_cut_off_stays(ending, text):
+    assert text_of(parse_page(f"<p>{ending}")) == text
+
+
+@pytest.mark.parametrize("opening", ["<!--", "<a ", "<a b='", "<?", "</"])
+def test_unclosed_markup_is_scanned_once(opening):
+    started = time.process_time()
+    assert text_of(parse_page("<p>a" + opening * 100_000)) == "a"
+    assert time.process_time() - started < 10
+
+
+@pytest.mark.parametrize("tag", ["title", "textarea", "noembed", "noframes"])
+def test_markup_inside_raw_text_opens_and_closes_nothing(tag):
+    assert text_of(parse_page(f"<div><{tag}></div>a<!--</{tag}>b</div><p>c")) == "b c"
+
+
+def test_a_link_ends_an_unclosed_one():
+    assert sum(node.link_chars for node in parse_page("<p><a>one<a>two</a> and plain text")) == len("onetwo")
+
+
+def test_highlighted_code_stays_whole(extractor):
+    code = "<pre><code>go() <span class='token comment'># cross the river</span></code></pre>"
+    assert len(parse_page(code)) == 2
+    assert extractor.main_texts([f"<article>{STORY}{code}</article>"]) == [f"{STORY_TEXT} go() # cross the river"]
+
+
+def test_any_jumble_of_markup_gives_a_trimmed_text(extractor):
+    draw = random.Random(0)
+    parts = [*re.split("(?=[<>= ])", "".join(LAYOUTS.values())), *"<!-- --> <![ ]]> <? &# &#x & ' \" / \x00".split()]
+    pages = ["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(1000)]
+    assert all(text == " ".join(text.split()) for text in extractor.main_texts(pages))
+
+
 def test_decoding_finds_the_best_consistent_choice():
     forest = Forest([parse_page("<div><p>a<p>b</div><div>c<ul><li>d<li>e</ul></div>")])
     choices = [kept for kept in map(np.array, product([False, True], repeat=9)) if kept[forest.parent[kept]].all()]
