@@ -20,27 +20,47 @@ from playloom.sources.location import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the base rules or the limits of their language and source."""
+    """Drop the documents that break the base rules or the limits of their language and source.
+
+    A null or empty text goes, and a long one is measured whole. A null language or source is a group of its own. A
+    value right on a limit passes. Null ids and repeated rows are judged like any others.
+    """
     return filter_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by a similarity of 80% in five-word shingles, keep the one with the smallest id."""
+    """Of documents connected by a similarity of 80% in five-word shingles, keep the one with the smallest id.
+
+    A similarity of exactly 80% links, and long texts are compared whole. Null or empty texts and rows without an id
+    are linked with nothing and stay. Of several rows with one id, the one with the greatest text stands for it.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 5% or more is benchmark text, and cut that text out of the others."""
+    """Drop the documents of which 5% or more is benchmark text, and cut that text out of the others.
+
+    Whole texts are searched, and ``n_chars`` follows a cut. A null or empty text stays as it is. Null ids and repeated
+    rows are judged like any others, and an empty benchmark changes nothing.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that every source reaches its target."""
+    """Take each document not at all, once or twice, so that every source reaches its target.
+
+    A null source is a source, and comes last for the weights. A null or empty text is taken once if its source has a
+    target, and a long one is never cut. Rows of equal size, repeated ones too, are chosen by a seeded hash.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, target: Location | None = None) -> DataFrame:
-    """Store every row as token ids, and give its place, length and checksum in the files."""
+    """Store every row as token ids, and give its place, length and checksum in the files.
+
+    Texts are encoded whole, and a null or empty one is just the end id. Rows without an id come first, and the copies
+    that the mix has made are stored one after the other.
+    """
     return stored_tokens(docs, target=target)
 
 
@@ -56,9 +76,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the stored result of the last.
 
-    Each stage treats nulls, empty and long texts, ties, repeated rows, further columns and empty input as its
-    operator's docstring says. All results stay under ``output``, by default a new folder under
-    ``spark.checkpoint.dir``. A run that was stopped goes on after its last finished stage if it gets the same output.
+    Every stage gives no rows for no documents. Further columns, whatever their names, pass through all but the last,
+    which ignores them. All results stay under ``output``, by default a new folder under ``spark.checkpoint.dir``. A run
+    that was stopped goes on after its last finished stage if it gets the same output.
     """
     folder = Location(spark, output) if output else fresh_folder(spark, "corpus")
     log, docs = StageLog(folder, Location(spark, str(sf_dir)).uri), read_corpus_table(spark, sf_dir, "documents")
