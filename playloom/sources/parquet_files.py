@@ -130,6 +130,17 @@ def _decode(layout: pa.Schema, source: Source) -> Iterator[dict]:
 
 
 def _conformed(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """A cell whose conversion raises is found by halving the values, and it alone becomes null."""
+    try:
+        return _converted(values, wanted)
+    except (*_FAULTS, OverflowError):
+        if len(values) <= 1:
+            return pa.nulls(len(values), wanted)
+        half = len(values) // 2
+        return pa.concat_arrays([_conformed(values[:half], wanted), _conformed(values[half:], wanted)])
+
+
+def _converted(values: pa.Array, wanted: pa.DataType) -> pa.Array:
     if pa.types.is_null(values.type):
         return pa.nulls(len(values), wanted)
     if wanted == pa.int64() and pa.types.is_floating(values.type):
@@ -138,13 +149,7 @@ def _conformed(values: pa.Array, wanted: pa.DataType) -> pa.Array:
         return pc.if_else(whole, values, None).cast(wanted, safe=False)
     if wanted == pa.int64() and values.type != wanted:
         return pa.array(map(_integer, values.to_pylist()), wanted)
-    try:
-        return pc.cast(values, options=pc.CastOptions(wanted, allow_time_truncate=True))
-    except _FAULTS:
-        if len(values) <= 1:
-            return pa.nulls(len(values), wanted)
-        half = len(values) // 2
-        return pa.concat_arrays([_conformed(values[:half], wanted), _conformed(values[half:], wanted)])
+    return pc.cast(values, options=pc.CastOptions(wanted, allow_time_truncate=True))
 
 
 def _integer(value: object) -> int | None:

@@ -256,6 +256,16 @@ def test_a_bad_cell_in_a_chunk_costs_no_row(spark, deliver):
     assert_rows(ingest.load_session_chunks(spark, folder).select("id", "numtracks"), [(1, 2), (2, None), (None, 3)])
 
 
+def test_a_cell_that_python_cannot_hold_costs_neither_its_file_nor_the_job(spark, deliver):
+    files = {
+        "text.parquet": parquet(id=[1, 2, 3], n=pa.array([b"2", b"\xff", b"3"]).view(pa.string())),
+        "time.parquet": parquet(id=[4], n=pa.array([2**62], pa.timestamp("us"))),
+    }
+    rows, unreadable = parquet_files.read_parquet_files(read_objects(spark, deliver(files)), "id bigint, n bigint")
+    assert_rows(rows.select("id", "n"), [(1, 2), (2, None), (3, 3), (4, None)])
+    assert unreadable.rows == 0
+
+
 def test_a_folder_is_scanned_by_spark_but_for_the_files_that_it_cannot_take(spark, tmp_path, monkeypatch):
     def with_damaged_last_rows():
         content = io.BytesIO()
