@@ -47,6 +47,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert stored == mixed
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_a_later_stage_keeps_rows_without_words_once(spark, tmp_path, stage):
+    rows = [(None, None, None), (1, None), (2, ""), (3, text_from(prose(3, 40)))]
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), data_folder(spark, tmp_path, []))
+    assert_rows(result.where("doc_id is distinct from 3").select("doc_id"), [(None,), (1,), (2,)])
+
+
 def test_a_run_without_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, []))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
