@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 Anchor = tuple[int, int]
 """Where a shared k-mer starts in the later text and in the earlier one."""
@@ -114,6 +114,29 @@ def align(text: Sequence, source: Sequence, chain: Sequence[Anchor], penalty: fl
     return aligned
 
 
+def passage_through(
+    text: Sequence, source: Sequence, anchor: Anchor, min_words: int, most_edits: int, penalty: float, patience: int
+) -> Alignment | None:
+    """The best alignment of ``min_words`` or more through an anchor that starts and ends with matching words.
+
+    It is scored as in ``align``, but all ends within ``most_edits`` on either side are tried. So what one side gains
+    can pay for edits on the other, and an end that doesn't pay for itself is taken if the length needs it.
+    """
+    (x, y), backwards = anchor, (text[::-1], source[::-1])
+    lefts = _matching_ends(*backwards, len(text) - x, len(source) - y, most_edits)
+    options = [
+        (length - penalty * (left[2] + right[2]), left, right)
+        for left, right in product(lefts, _matching_ends(text, source, x, y, most_edits))
+        if (length := left[0] + right[0] - len(text)) >= max(min_words, penalty * (left[2] + right[2]))
+    ]
+    if not options:
+        return None
+    _, left, right = max(options)
+    back_x, back_y, back_edits = _extend(*backwards, *left[:2], penalty, patience)
+    end, source_end, edits = _extend(text, source, *right[:2], penalty, patience)
+    return Alignment(len(text) - back_x, end, len(source) - back_y, source_end, back_edits + left[2] + right[2] + edits)
+
+
 def edit_distance(a: Sequence, b: Sequence, limit: int) -> int | None:
     """The fewest insertions, deletions and replacements that turn ``a`` into ``b``, or ``None`` if above the limit."""
     if a == b:
@@ -139,6 +162,20 @@ def _extend(a: Sequence, b: Sequence, x: int, y: int, penalty: float, patience:
             return x, y, total
 
 
+def _matching_ends(a: Sequence, b: Sequence, x: int, y: int, limit: int) -> Iterator[tuple[int, int, int]]:
+    """The farthest end after a matching word to the right of ``(x, y)``, for each number of edits that gets farther."""
+    best, seen = (x, y, 0), {}
+    for edits, front in zip(range(limit + 1), _fronts(a, b, x, y)):
+        for diagonal, at in front.items():
+            for end in range(at, max(best[0], y - diagonal, seen.get(diagonal, x)), -1):
+                if a[end - 1] == b[end - 1 + diagonal]:
+                    best = end, end + diagonal, edits
+                    break
+        seen = front
+        if best[2] == edits:
+            yield best
+
+
 def _fronts(a: Sequence, b: Sequence, x: int, y: int) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits from ``(x, y)``, how far ``a`` can be consumed on each diagonal (Ukkonen, 1985)."""
     front, a_end, b_end = {y - x: x}, len(a), len(b)

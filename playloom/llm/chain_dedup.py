@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
-from playloom.llm.alignment import Anchor, align, chains
+from playloom.llm.alignment import Alignment, Anchor, align, chains, passage_through
 from playloom.llm.batches import Batches, as_bytes, map_records, pieces
 from playloom.llm.corpus import id_and_text, one_row_per_id
+from playloom.llm.dense_seeds import Tolerance, shared_seeds, telling_seeds
 from playloom.llm.minimisers import repeated_minimisers
 from playloom.llm.passages import merge_passages
 from playloom.llm.words import split_words
@@ -31,7 +32,8 @@ class Chaining:
 
     min_words: int = 50
     min_identity: float = 0.8
-    # Seeds are k-mers of ``seed_words``. Texts that share ``seed_words + seed_spacing - 1`` words in a row share one.
+    # The fast pass samples k-mers of ``seed_words``. Texts that share ``seed_words + seed_spacing - 1`` words in a row
+    # share one. The seeds of the thorough pass follow from ``min_words`` and ``min_identity`` alone.
     seed_words: int = 6
     seed_spacing: int = 15
     # Words that a chain may skip between two seeds, and edits in a row that an alignment may bridge.
@@ -42,6 +44,11 @@ class Chaining:
         if not 0 < self.min_identity < 1 or self.seed_words + self.seed_spacing - 1 > self.min_words:
             raise ValueError("min_identity must lie between 0 and 1, and a passage must be long enough for a seed")
 
+    @property
+    def tolerance(self) -> Tolerance:
+        # A hair less, so that rounding doesn't refuse a passage right on ``min_identity``.
+        return Tolerance(self.min_words, (1 - 1e-12) / (1 - self.min_identity))
+
 
 def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame:
     """The passages that repeat a passage of a document with a smaller id, exactly or nearly, and their sources.
@@ -49,10 +56,11 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     Gives ``doc_id``, ``kept``, ``start_word`` and ``end_word``, for ``remove_passages``, with the smallest
     ``source_doc_id`` and the lowest ``identity`` of the alignments behind the passage. A kept one is its own source.
 
-    Seeds are joined across all documents. Each occurrence is matched with the first and the latest earlier document
-    that has it, so a passage with ``n`` copies makes ``2n`` matches rather than ``n * n``. The matches of two documents
-    are chained, and each chain is aligned on the words themselves. Whatever is reported has thus been verified. As
-    with any seeded search, a copy is missed if its edits leave it no seeds that lead to a source.
+    A fast pass joins sampled seeds across all documents. Each occurrence is matched with the first and the latest
+    earlier document that has it, so a passage with ``n`` copies makes ``2n`` matches rather than ``n * n``. The matches
+    of two documents are chained, and each chain is aligned on the words themselves. A thorough pass then seeds what
+    is left at every word, with k-mers so short that no passage's edits can spoil them all. Whatever is reported has
+    been verified, and starts and ends with a word that matches its source.
 
     A null, empty or short text has no passage, nor has a text that only repeats itself. Rows without an id are left
     out, and an id with several rows counts once, with its greatest text. Further columns are ignored, and no
@@ -60,17 +68,47 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     """
     texts = id_and_text(one_row_per_id(docs))
     with workspace(docs.sparkSession, "fuzzy-repeats") as store:
-        seeds = repeated_minimisers(texts, chaining.seed_words, chaining.seed_spacing, store)
-        chained = store(_chained(_anchors(_in_long_stretches(seeds, chaining), store), chaining))
-        aligned = store(_aligned(chained, store(_excerpts(chained.frame, texts)), chaining))
+        aligned = _thorough_pass(texts, _fast_pass(texts, chaining, store), chaining, store)
         measures = F.min("source_doc_id").alias("source_doc_id"), F.min("identity").alias("identity")
-        return checkpoint(merge_passages(aligned.frame, *measures))
+        return checkpoint(merge_passages(aligned, *measures))
+
+
+def _fast_pass(texts: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
+    """Alignments for the bulk of the repeats. What is passed over here is left to the thorough pass."""
+    with workspace(texts.sparkSession, "sampled-seeds") as store:
+        seeds = repeated_minimisers(texts, chaining.seed_words, chaining.seed_spacing, store)
+        anchors = _anchors(_in_long_stretches(seeds, chaining), store)
+        return keep(_verified(anchors, texts, chaining, store, thorough=False)).frame
+
+
+def _thorough_pass(texts: DataFrame, aligned: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
+    """The given alignments, and those through the seeds that they leave open."""
+    tolerance, covered = chaining.tolerance, keep(_covered(aligned))
+    shared = keep(shared_seeds(texts, covered, tolerance.seed_words))
+    with workspace(texts.sparkSession, "open-seeds") as store:
+        asked = store(telling_seeds(shared.frame, covered, tolerance))
+        holders = shared.frame.groupBy("doc_id", "seed").agg(F.collect_list("position").alias("positions"))
+        anchors = _anchors(holders, store).join(asked.frame, ["doc_id", "position"], "left_semi")
+        return aligned.union(keep(_verified(anchors, texts, chaining, store, thorough=True)).frame)
+
+
+def _covered(aligned: DataFrame) -> DataFrame:
+    """The ``spans`` of each document that are known to be repeats."""
+    spans = F.collect_list(F.struct("start_word", "end_word")).alias("spans")
+    return merge_passages(aligned.where(~F.col("kept"))).groupBy("doc_id").agg(spans)
+
+
+def _verified(anchors: DataFrame, texts: DataFrame, chaining: Chaining, store: Store, thorough: bool) -> DataFrame:
+    """Both sides of the passages that the anchors lead to."""
+    chained = store(_chained(anchors, chaining, thorough))
+    return _aligned(chained, store(_excerpts(chained.frame, texts)), chaining, thorough)
 
 
 def _in_long_stretches(seeds: DataFrame, chaining: Chaining) -> DataFrame:
-    """Each document's ``positions`` of the repeated seeds that, with those near them, could span a shortest passage.
+    """Each document's ``positions`` of the repeated seeds that, with those near them, could span an exact passage.
 
-    Stock phrases fall out here, so they neither cost alignments nor stand between a copy and its source.
+    Stock phrases fall out here, so they cost the fast pass nothing. So do short edited copies: the thorough pass
+    has seeds of its own for them.
     """
     position, in_order = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
     stretch = Window.partitionBy("doc_id", "stretch")
@@ -114,9 +152,10 @@ def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _chained(anchors: DataFrame, chaining: Chaining) -> DataFrame:
+def _chained(anchors: DataFrame, chaining: Chaining, thorough: bool) -> DataFrame:
     """The chains worth aligning, each with the range of words that it needs from both documents."""
-    margin = chaining.min_words + chaining.seed_words
+    margin = 4 * chaining.min_words if thorough else chaining.min_words + chaining.seed_words
+    chains_of = _all_chains if thorough else _best_chains
 
     def excerpt(first: int, last: int) -> tuple[int, int]:
         start, end = max(first - margin, 0), last + margin
@@ -129,7 +168,7 @@ def _chained(anchors: DataFrame, chaining: Chaining) -> DataFrame:
                 by_source = defaultdict(list)
                 for source, x, y in islice(matches, count):
                     by_source[source].append((x, y))
-                for source, chain in _best_chains(by_source, chaining):
+                for source, chain in chains_of(by_source, chaining):
                     xs, ys = zip(*chain)
                     yield (doc_id, *excerpt(xs[0], xs[-1])), (source, *excerpt(ys[0], ys[-1])), xs, ys
 
@@ -139,14 +178,18 @@ def _chained(anchors: DataFrame, chaining: Chaining) -> DataFrame:
     return map_records(deal_out(anchors, "doc_id").groupBy("doc_id").agg(matches), chain_documents, schema)
 
 
+def _all_chains(by_source: dict[int, list[Anchor]], chaining: Chaining) -> list[tuple[int, list[Anchor]]]:
+    reward = 4 * chaining.seed_spacing
+    return [(source, chain) for source, own in by_source.items() for chain in chains(own, reward, chaining.max_gap)]
+
+
 def _best_chains(by_source: dict[int, list[Anchor]], chaining: Chaining) -> Iterator[tuple[int, list[Anchor]]]:
     """A document's chains, but for those that can add nothing to a better one.
 
     That is the case inside a stretch where a better chain's seeds follow without a break for a passage's length, and
     next to a chain with the very same source seeds, as periodic text has at every word.
     """
-    reward, k = 4 * chaining.seed_spacing, chaining.seed_words
-    found = [(source, chain) for source, own in by_source.items() for chain in chains(own, reward, chaining.max_gap)]
+    found, k = _all_chains(by_source, chaining), chaining.seed_words
     settled, latest_start = np.zeros(max(chain[-1][0] for _, chain in found) + k, np.bool_), {}
     for source, chain in sorted(found, key=lambda entry: (-len(entry[1]), entry)):
         (start, source_start), (end, source_end) = chain[0], chain[-1]
@@ -179,9 +222,20 @@ def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return map_records(texts.join(ranges, "doc_id"), cut, schema)
 
 
-def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining) -> DataFrame:
+def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining, thorough: bool) -> DataFrame:
     """Both sides of every alignment that is long enough."""
-    penalty, patience = 1 / (1 - chaining.min_identity), chaining.max_gap_edits
+    tolerance, patience = chaining.tolerance, chaining.max_gap_edits
+    penalty, most_edits, k = tolerance.penalty, tolerance.most_edits, tolerance.seed_words
+
+    def alignments(text: list, source: list, chain: list[Anchor]) -> list[Alignment]:
+        if not thorough:
+            return align(text, source, chain, penalty, patience)
+        found: list[Alignment] = []
+        for x, y in chain:
+            if (not found or x + k > found[-1].end) and text[x : x + k] == source[y : y + k]:
+                if passage := passage_through(text, source, (x, y), chaining.min_words, most_edits, penalty, patience):
+                    found.append(passage)
+        return found
 
     def with_words(rows: Staged | DataFrame, side: str) -> DataFrame:
         renamed = Staged(excerpts.frame.toDF(side, f"{side}_words"), excerpts.rows, excerpts.size_bytes)
@@ -191,7 +245,7 @@ def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining) -> DataFrame
         for row in (row for piece in pieces(batches, "copy_words") for row in piece.to_pylist()):
             (doc_id, x0, _), (source, y0, _) = row["copy"].values(), row["source"].values()
             chain = [(x - x0, y - y0) for x, y in zip(row["positions"], row["source_positions"])]
-            for found in align(row["copy_words"].split(), row["source_words"].split(), chain, penalty, patience):
+            for found in alignments(row["copy_words"].split(), row["source_words"].split(), chain):
                 if found.end - found.start >= chaining.min_words:
                     yield doc_id, False, x0 + found.start, x0 + found.end, source, found.identity
                     yield source, True, y0 + found.source_start, y0 + found.source_end, source, found.identity

@@ -42,6 +42,20 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def with_edits(words, count, draw):
+    """As many words, of which ``count`` inner ones are replaced, put in or left out."""
+    copy, pairs = list(words), draw.randrange(count // 2 + 1)
+    kinds = draw.sample([0, 2] * pairs + [1] * (count - 2 * pairs), count)
+    for place, kind in zip(sorted(draw.sample(range(1, len(words) - 1), count), reverse=True), kinds):
+        copy[place : place + 1] = [f"x{place}", words[place]][:kind]
+    return copy
+
+
+def framed(doc_id, *parts):
+    """A row with 20 words on either side that no other row has."""
+    return doc_id, text_from((f"a{doc_id}.{n}" for n in range(20)), *parts, (f"z{doc_id}.{n}" for n in range(20)))
+
+
 @pytest.mark.parametrize("k, w", [(1, 1), (3, 5), (2, 8), (16, 35)])
 def test_minimisers_against_brute_force(k, w):
     draw = random.Random(k)
@@ -115,12 +129,31 @@ def test_fuzzy_copies_are_found_and_other_text_is_left_alone(spark, as_if_huge):
     ]
     found = dicts(fuzzy_repeats(documents(spark, rows)))
     spans = sorted((p["doc_id"], p["start_word"], p["end_word"]) for p in found if not p["kept"])
-    assert spans == [(11, 55, 253), (21, 0, 600), *((100 + n, n, n + 50) for n in range(1, 60))]
+    # Documents 115 and 145 also share the word before the passage.
+    assert prose(115, 15)[-1] == prose(145, 45)[-1]
+    assert spans == [(11, 55, 253), (21, 0, 600), *((100 + n, 44 if n == 45 else n, n + 50) for n in range(1, 60))]
     copy, source = (next(p for p in found if p["doc_id"] == doc_id) for doc_id in (11, 10))
     assert (copy["source_doc_id"], copy["identity"]) == (10, pytest.approx(1 - 9 / 198))
     assert (source["kept"], source["start_word"], source["end_word"]) == (True, 30, 230)
 
 
+def test_short_copies_are_found_down_to_the_least_identity_and_no_further(spark):
+    # The passages and the damage to them are made up for the test.
+    draw, rows, expected = random.Random(0), [], set()
+    sizes = [(length, length * percent // 100) for length in (50, 60, 75, 100) for percent in (5, 10, 15, 20)] * 5
+    pairs = [(own := prose(n, length), with_edits(own, edits, draw)) for n, (length, edits) in enumerate(sizes)]
+    pairs += [(own := prose(500 + last, 50), edited(own, range(4, last + 1, 4))) for last in (40, 44)]
+    for n, (source, copy) in enumerate(pairs):
+        rows += [framed(n, source), framed(1000 + n, copy)]
+        if 5 * levenshtein(source, copy) <= len(copy):
+            expected.add(1000 + n)
+    found = dicts(fuzzy_repeats(documents(spark, rows)).where("not kept"))
+    assert {p["doc_id"] for p in found} == expected and len(expected) == len(pairs) - 1
+    for p in found:
+        assert 20 <= p["start_word"] <= p["end_word"] - 50 and p["identity"] >= 0.8
+        assert p["end_word"] <= 20 + len(pairs[p["source_doc_id"]][1])
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first_however_its_seeds_are_sliced(spark):
     rows = [(n, text_from(prose(n, n), prose("common", 60), prose(500 + n, 5))) for n in range(150)]
     with settings(spark, {"spark.sql.shuffle.partitions": 24}):
