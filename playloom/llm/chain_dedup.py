@@ -18,6 +18,7 @@ from playloom.llm.corpus import id_and_text, one_row_per_id
 from playloom.llm.dense_seeds import Tolerance, shared_seeds, telling_seeds
 from playloom.llm.minimisers import repeated_minimisers
 from playloom.llm.passages import merge_passages
+from playloom.llm.seed_holders import promising_anchors
 from playloom.llm.words import split_words
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, Store, checkpoint, deal_out, shuffle_width, workspace
@@ -59,8 +60,10 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     A fast pass joins sampled seeds across all documents. Each occurrence is matched with the first and the latest
     earlier document that has it, so a passage with ``n`` copies makes ``2n`` matches rather than ``n * n``. The matches
     of two documents are chained, and each chain is aligned on the words themselves. A thorough pass then seeds what
-    is left at every word, with k-mers so short that no passage's edits can spoil them all. Whatever is reported has
-    been verified, and starts and ends with a word that matches its source.
+    is left at every word, with k-mers so short that no passage's edits can spoil them all, and compares it with all
+    earlier holders. Of a passage of up to twice ``min_words``, every run that is unedited for such a k-mer's length is
+    reported; a longer passage is found by its parts. Whatever is reported has been verified, and starts and ends with
+    a word that matches its source.
 
     A null, empty or short text has no passage, nor has a text that only repeats itself. Rows without an id are left
     out, and an id with several rows counts once, with its greatest text. Further columns are ignored, and no
@@ -82,14 +85,27 @@ def _fast_pass(texts: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
 
 
 def _thorough_pass(texts: DataFrame, aligned: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
-    """The given alignments, and those through the seeds that they leave open."""
+    """The given alignments, and those through the seeds that they leave open.
+
+    The best anchors are tried first, which mostly settles their seeds. Seeds that stay open try ever more of theirs,
+    until all are tried and none gives a passage.
+    """
     tolerance, covered = chaining.tolerance, keep(_covered(aligned))
     shared = keep(shared_seeds(texts, covered, tolerance.seed_words))
-    with workspace(texts.sparkSession, "open-seeds") as store:
-        asked = store(telling_seeds(shared.frame, covered, tolerance))
-        holders = shared.frame.groupBy("doc_id", "seed").agg(F.collect_list("position").alias("positions"))
-        anchors = _anchors(holders, store).join(asked.frame, ["doc_id", "position"], "left_semi")
-        return aligned.union(keep(_verified(anchors, texts, chaining, store, thorough=True)).frame)
+    unsettled, tries = shared.frame, 1
+    while True:
+        with workspace(texts.sparkSession, "open-seeds") as store:
+            if not (asked := store(telling_seeds(unsettled, covered, tolerance))).rows:
+                return aligned
+            if not (anchors := store(promising_anchors(asked, shared, texts, tolerance, store, tries))).rows:
+                return aligned
+            found = keep(_verified(anchors.frame, texts, chaining, store, thorough=True))
+            if not found.rows and anchors.frame.where(F.col("rank") == tries).isEmpty():
+                return aligned
+            again = keep(anchors.frame.select("doc_id").distinct())
+        aligned, tries = aligned.union(found.frame), 32 * tries
+        covered = keep(_covered(lookup(aligned, again, "doc_id", skewed=False)))
+        unsettled = lookup(shared, again, "doc_id", skewed=False)
 
 
 def _covered(aligned: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
     Gives ``seed``, ``doc_id``, ``position``, ``open`` and the seed's number of ``holders``. A seed is named after
     where it occurs, so that one which always stands a word after another has the next number. Occurrences are
     shuffled in compressed packs, as there is one for every word. Equal hashes of unequal k-mers only add holders.
+    Where a word is repeated, the k-mer that heads each run is listed again under the complement of its name.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_width(texts), text_bytes // _BUCKET_TEXT_BYTES)
@@ -109,6 +110,9 @@ def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
             names = np.add.reduceat(marks, first) + positions[first]
             wanted = np.logical_or.reduceat(is_open, first)[seed]
             yield tuple(column[wanted] for column in (names[seed], doc_ids, positions, is_open, holders[seed]))
+            inner = np.r_[False, (np.diff(seed) == 0) & (np.diff(doc_ids) == 0) & (np.diff(positions) == 1)]
+            heads = np.logical_or.reduceat(inner & is_open, first)[seed] & ~inner
+            yield tuple(column[heads] for column in (~names[seed], doc_ids, positions, inner, holders[seed]))
 
     marked = lookup(over_all_cores(texts), covered, "doc_id", "left", skewed=False, wide=True)
     packed = map_columns(marked, pack, "bucket int, size int, pack binary")
@@ -120,7 +124,8 @@ def telling_seeds(shared: DataFrame, covered: Staged, tolerance: Tolerance) -> D
     """Open seeds outside ``covered``, among which every passage that has any such seed has one.
 
     The rarest of a passage's open seeds has enough covered or more frequent ones around it to reach the passage's
-    density. A seed that merely continues a chosen one in all its holders leads to the same alignments.
+    density. A seed that merely continues a chosen one in all its holders leads to the same alignments. One that
+    repeats a chosen one can find new alignments only at the heads of other runs.
     """
     k, densities = tolerance.seed_words, tolerance.densities
     reach = max(densities.values()) - 1
@@ -146,13 +151,14 @@ def telling_seeds(shared: DataFrame, covered: Staged, tolerance: Tolerance) -> D
             parts = np.split(places, range(_WINDOWS_AT_ONCE, len(places), _WINDOWS_AT_ONCE))
             chosen = np.concatenate([dense(windows[part - reach]) for part in parts]) & ~done[places]
             chosen[1:] &= ~(chosen[:-1] & (np.diff(places) == 1) & (np.diff(seeds) == 1))
-            yield seeds[chosen], docs["doc_id"].take(doc[chosen]), positions[chosen], holders[chosen]
+            inner = np.r_[False, chosen[:-1] & (np.diff(places) == 1) & (np.diff(seeds) == 0)]
+            yield np.where(inner, ~seeds, seeds)[chosen], docs["doc_id"].take(doc[chosen]), positions[chosen]
 
     seeds = F.sort_array(F.collect_list(F.struct("position", "seed", "holders"))).alias("seeds")
     by_document = deal_out(shared.where("open"), "doc_id").groupBy("doc_id").agg(seeds)
     last = F.greatest(F.array_max("seeds.position"), F.array_max("spans.end_word"))
     marked = lookup(by_document, covered, "doc_id", "left", skewed=False).withColumn("last", last)
-    return map_columns(marked, choose, "seed bigint, doc_id bigint, position int, holders bigint")
+    return map_columns(marked, choose, "seed bigint, doc_id bigint, position int")
 
 
 def _within(spans: pa.Array, bounds: np.ndarray, k: int) -> np.ndarray:

@@ -154,11 +154,26 @@ def test_short_copies_are_found_down_to_the_least_identity_and_no_further(spark)
         assert p["end_word"] <= 20 + len(pairs[p["source_doc_id"]][1])
 
 
+def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark, monkeypatch):
+    monkeypatch.setattr("playloom.llm.seed_holders.TILE_ROWS", 8)
+    first, second = prose("first", 45), prose("second", 45)
+    # The damage in document 70 is made up for the test.
+    special = {50: first + second, 70: edited(first + second, range(4, 88, 5)), 90: first + second}
+    rows = [framed(n, special.get(n, first if n % 2 else second)) for n in range(100)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 230}):
+        found = dicts(fuzzy_repeats(documents(spark, rows)).where("not kept"))
+    assert sorted((p["doc_id"], p["start_word"], p["end_word"]) for p in found) == [(70, 20, 110), (90, 20, 110)]
+    assert removed_words(dicts(exact_repeats(documents(spark, rows)))) < removed_words(found)
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first_however_its_seeds_are_sliced(spark):
     rows = [(n, text_from(prose(n, n), prose("common", 60), prose(500 + n, 5))) for n in range(150)]
     with settings(spark, {"spark.sql.shuffle.partitions": 24}):
         found = fuzzy_repeats(documents(spark, rows)).where("not kept")
-    assert_rows(found.select("doc_id", "start_word", "end_word"), [(n, n, n + 60) for n in range(1, 150)])
+    # A few documents also share a word next to the passage.
+    expected = [(doc_id, start, end) for doc_id, kept, start, end in brute_force(rows, 50) if not kept]
+    assert sorted(n for n, start, end in expected if start <= n and n + 60 <= end) == list(range(1, 150))
+    assert_rows(found.select("doc_id", "start_word", "end_word"), expected)
 
 
 @pytest.mark.parametrize("repeats", [exact_repeats, fuzzy_repeats])
