@@ -79,6 +79,17 @@ class Alignment:
         return 1 - self.edits / max(self.end - self.start, 1)
 
 
+class BeyondExcerpt(Exception):
+    """An alignment needs words that its excerpt doesn't have."""
+
+
+class ExcerptEdge:
+    """Stands for the outermost word of an excerpt whose text goes on. No alignment passes a word unseen."""
+
+    def __eq__(self, other: object) -> bool:
+        raise BeyondExcerpt
+
+
 def align(text: Sequence, source: Sequence, chain: Sequence[Anchor], penalty: float, patience: int) -> list[Alignment]:
     """Align two texts along a chain: bridge its gaps by edit distance, and extend its ends while that pays.
 

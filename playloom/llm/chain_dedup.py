@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
-from playloom.llm.alignment import Alignment, Anchor, align, chains, passage_through
+from playloom.llm.alignment import Alignment, Anchor, BeyondExcerpt, ExcerptEdge, align, chains, passage_through
 from playloom.llm.batches import Batches, as_bytes, map_records, pieces
 from playloom.llm.corpus import id_and_text, one_row_per_id
 from playloom.llm.dense_seeds import Tolerance, shared_seeds, telling_seeds
@@ -25,6 +26,8 @@ from playloom.operators.staging import Staged, Store, checkpoint, deal_out, shuf
 
 # Excerpts start and end at multiples of this many words, so that the copies of a passage ask for the same few.
 _EXCERPT_GRID = 32
+# An excerpt that proves too short grows by so many times its length on either side.
+_EXCERPT_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,21 @@ def _covered(aligned: DataFrame) -> DataFrame:
 
 
 def _verified(anchors: DataFrame, texts: DataFrame, chaining: Chaining, store: Store, thorough: bool) -> DataFrame:
-    """Both sides of the passages that the anchors lead to."""
-    chained = store(_chained(anchors, chaining, thorough))
-    return _aligned(chained, store(_excerpts(chained.frame, texts)), chaining, thorough)
+    """Both sides of the passages that the anchors lead to. Excerpts are widened until no alignment reaches an edge."""
+
+    def wider(side: str) -> Column:
+        start, end = F.col(f"{side}.start"), F.col(f"{side}.end")
+        more = (end - start).cast("bigint") * _EXCERPT_GROWTH
+        start, end = F.greatest(start - more, F.lit(0)), F.least(end + more, F.lit(2**31 - 1))
+        return record(doc_id=F.col(f"{side}.doc_id"), start=start.cast("int"), end=end.cast("int"))
+
+    chained, found = store(_chained(anchors, chaining, thorough)), []
+    while not found or chained.rows:
+        tried = store(_aligned(chained, store(_excerpts(chained.frame, texts, store)), chaining, thorough)).frame
+        found.append(tried.where("cut_short is null").drop("cut_short"))
+        cut_short = tried.where("cut_short is not null").select("cut_short.*")
+        chained = store(cut_short.withColumns({side: wider(side) for side in ("copy", "source")}))
+    return reduce(DataFrame.union, found)
 
 
 def _in_long_stretches(seeds: DataFrame, chaining: Chaining) -> DataFrame:
@@ -222,7 +237,7 @@ def _best_chains(by_source: dict[int, list[Anchor]], chaining: Chaining) -> Iter
                 run = next_x
 
 
-def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
+def _excerpts(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The ``words`` of each distinct ``range`` that a chain needs. A text is split once, however many ask for it."""
 
     def cut(batches: Batches) -> Iterator[tuple]:
@@ -235,11 +250,11 @@ def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
     needed = chained.select(F.explode(F.array("copy", "source")).alias("range"))
     ranges = needed.distinct().groupBy("range.doc_id").agg(F.collect_list("range").alias("ranges"))
     schema = f"range {needed.schema['range'].dataType.simpleString()}, words binary"
-    return map_records(texts.join(ranges, "doc_id"), cut, schema)
+    return map_records(lookup(texts, store(ranges), "doc_id", skewed=False, wide=True), cut, schema)
 
 
 def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining, thorough: bool) -> DataFrame:
-    """Both sides of every alignment that is long enough."""
+    """Both sides of every alignment that is long enough, and as ``cut_short`` the chains that need more words."""
     tolerance, patience = chaining.tolerance, chaining.max_gap_edits
     penalty, most_edits, k = tolerance.penalty, tolerance.most_edits, tolerance.seed_words
 
@@ -257,15 +272,30 @@ def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining, thorough: bo
         renamed = Staged(excerpts.frame.toDF(side, f"{side}_words"), excerpts.rows, excerpts.size_bytes)
         return lookup(rows, renamed, side, keys_from=chained)
 
+    def words_of(row: dict, side: str) -> list:
+        words, (_, start, end) = row[f"{side}_words"].split(), row[side].values()
+        if start:
+            words[0] = ExcerptEdge()
+        if len(words) == end - start:
+            words[-1] = ExcerptEdge()
+        return words
+
     def align_chains(batches: Batches) -> Iterator[tuple]:
         for row in (row for piece in pieces(batches, "copy_words") for row in piece.to_pylist()):
             (doc_id, x0, _), (source, y0, _) = row["copy"].values(), row["source"].values()
             chain = [(x - x0, y - y0) for x, y in zip(row["positions"], row["source_positions"])]
-            for found in alignments(row["copy_words"].split(), row["source_words"].split(), chain):
+            try:
+                passages = alignments(words_of(row, "copy"), words_of(row, "source"), chain)
+            except BeyondExcerpt:
+                yield None, None, None, None, None, {name: row[name] for name in layout.names}, None
+                continue
+            for found in passages:
                 if found.end - found.start >= chaining.min_words:
-                    yield doc_id, False, x0 + found.start, x0 + found.end, source, found.identity
-                    yield source, True, y0 + found.source_start, y0 + found.source_end, source, found.identity
+                    yield doc_id, False, x0 + found.start, x0 + found.end, source, None, found.identity
+                    yield source, True, y0 + found.source_start, y0 + found.source_end, source, None, found.identity
 
-    schema = "doc_id bigint, kept boolean, start_word int, end_word int, source_doc_id bigint, identity double"
+    layout = chained.frame.schema
+    passage = "doc_id bigint, kept boolean, start_word int, end_word int, source_doc_id bigint"
+    schema = f"{passage}, cut_short {layout.simpleString()}, identity double"
     sides = map_records(with_words(with_words(chained, "source"), "copy"), align_chains, schema)
     return sides.groupBy(sides.columns[:-1]).agg(F.min("identity").alias("identity"))

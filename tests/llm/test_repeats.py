@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from playloom.llm.alignment import align, chain_scores, edit_distance
-from playloom.llm.chain_dedup import fuzzy_repeats
+from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
 from playloom.llm.minimisers import minimisers
 from playloom.llm.passages import remove_passages
 from playloom.llm.queries import exact_repeated_passages, fuzzy_repeated_passages
@@ -166,6 +166,16 @@ def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark
     assert removed_words(dicts(exact_repeats(documents(spark, rows)))) < removed_words(found)
 
 
+def test_a_passage_is_followed_far_beyond_its_last_seed(spark):
+    # Made-up damage: two in seven words are replaced, which leaves the flanks without a seed of six words.
+    source = prose("far", 6060)
+    copy = edited(source, {n for n in range(5, 6055) if n % 7 > 4 and not 3000 <= n < 3060})
+    found = fuzzy_repeats(documents(spark, [framed(1, source), framed(2, copy)]), Chaining(min_identity=0.7))
+    identity = pytest.approx(sum(a == b for a, b in zip(source, copy)) / 6060)
+    spans = sorted((p["doc_id"], p["start_word"], p["end_word"], p["identity"]) for p in dicts(found))
+    assert spans == [(1, 20, 6080, identity), (2, 20, 6080, identity)]
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first_however_its_seeds_are_sliced(spark):
     rows = [(n, text_from(prose(n, n), prose("common", 60), prose(500 + n, 5))) for n in range(150)]
     with settings(spark, {"spark.sql.shuffle.partitions": 24}):
