@@ -17,6 +17,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,9 +30,12 @@ _FEW_ROWS = 20_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared columns. Benchmarks name their items by numbers or by text, so they keep their own."""
+    """A table with its declared columns.
+
+    Benchmarks name their items by numbers or by text, and embeddings come in either precision, so they keep their own.
+    """
     table = table_location(spark, data_dir, name)
-    return spark.read.parquet(table.path) if name == "benchmark" else table.read(SCHEMAS[name])
+    return spark.read.parquet(table.path) if name in ("benchmark", "embeddings") else table.read(SCHEMAS[name])
 
 
 def over_all_cores(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from playloom.llm.corpus import SCHEMAS, WORD
@@ -66,3 +67,23 @@ def odd_rows() -> list[tuple]:
         (7, text_from(prose("one", 60))),
         (7, text_from(prose("other", 60))),
     ]
+
+
+def embeddings(spark, rows, element: str = "float"):
+    """A table from ``(vec_id, vector, label)`` rows."""
+    return small_table(spark, rows, SCHEMAS["embeddings"].replace("float", element))
+
+
+def random_vectors(seed: int, count: int, dimensions: int) -> np.ndarray:
+    vectors = np.random.default_rng(seed).normal(size=(count, dimensions))
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+
+def inner(left, right):
+    """A short vector counts as filled up with zeros."""
+    return sum(x * y for x, y in zip(left, right))
+
+
+def unusable_embeddings() -> list[tuple]:
+    vectors = None, [1.0, None], [float("nan"), 1.0], [1.0, float("inf")], [-float("inf")]
+    return [(None, [1.0, 1.0], 0), *((1000 + n, vector, 0) for n, vector in enumerate(vectors))]
