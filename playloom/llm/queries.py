@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from playloom.llm.chain_dedup import fuzzy_repeats
 from playloom.llm.corpus import read_corpus_table, text_or_empty
 from playloom.llm.decontamination import find_contamination
+from playloom.llm.graph_search import nearest_neighbours
 from playloom.llm.html_extraction import extract_main_text, fit_extractor
 from playloom.llm.minhash import Similarity
 from playloom.llm.mixing import Mix, cyclic_weights, plan_mix
 from playloom.llm.near_dedup import near_duplicates
+from playloom.llm.nn_descent import build_graph
 from playloom.llm.pii import RULES, find_personal_data
 from playloom.llm.quality import assess_quality
 from playloom.llm.sharding import write_shards
@@ -28,6 +30,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX = Mix(total_share=1.5, max_rate=2)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+QUERY_SPACING = 20
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +135,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = (F.col("copies") * F.col("size")).alias("taken")
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
     return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 largest inner products of every row whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)).rows
