@@ -9,15 +9,20 @@ from dataclasses import Field, fields
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
 from playloom.llm.decontamination import Limits, decontaminate
+from playloom.llm.graph_search import Search, nearest_neighbours
+from playloom.llm.hard_negatives import Mining, hard_negatives
 from playloom.llm.html_extraction import Training, extract_main_text, fit_extractor
 from playloom.llm.minhash import Similarity
 from playloom.llm.mixing import Mix, mix_sources
 from playloom.llm.near_dedup import drop_near_duplicates
+from playloom.llm.nn_descent import Descent, NeighbourGraph, build_graph
 from playloom.llm.passages import remove_passages
 from playloom.llm.pii import Bootstrap, find_personal_data, mask_personal_data
+from playloom.llm.prefix_trie import CONTAINER_CAPACITY, build_trie, node_turns
 from playloom.llm.quality import QualityRules, filter_quality
 from playloom.llm.sharding import write_shards
 from playloom.llm.suffix_dedup import exact_repeats
@@ -91,6 +96,31 @@ def tokenize(docs: DataFrame, target: Location, options: Options) -> Summary:
     return {"tokens": manifest["n_tokens"], "files": len(manifest["files"])}
 
 
+def negatives(embeddings: DataFrame, target: Location, options: Options) -> Summary:
+    """Store triplets of an anchor, a match of its label, and a row of another label that comes near."""
+    return {"rows": target.write(hard_negatives(embeddings, F.expr(options.anchors), _settings(Mining, options)))}
+
+
+def index(embeddings: DataFrame, target: Location, options: Options) -> Summary:
+    """Store a neighbour graph of the embeddings."""
+    graph = build_graph(embeddings, _settings(Descent, options))
+    graph.write(target)
+    return {"nodes": graph.size, "rounds": graph.rounds}
+
+
+def search(queries: DataFrame, target: Location, options: Options) -> Summary:
+    """Store the nearest neighbours that each embedding has in a stored graph."""
+    graph = NeighbourGraph.read(Location(target.spark, options.index))
+    found = nearest_neighbours(graph, queries, _settings(Search, options))
+    return {"rows": target.write(found.rows), "recall": found.recall, "beam": found.beam}
+
+
+def trie(turns: DataFrame, target: Location, options: Options) -> Summary:
+    """Store conversations as the nodes of their prefix trie, with each shared turn once, and where each one ends."""
+    built = build_trie(turns, capacity=options.capacity)
+    return {"nodes": (target / "nodes").write(node_turns(built, turns)), "ends": (target / "ends").write(built.ends)}
+
+
 def _numeric_fields(settings: type) -> list[Field]:
     return [field for field in fields(settings) if isinstance(field.default, (int, float))]
 
@@ -122,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     add(cut_fuzzy_repeats, Chaining)
     add(cut_benchmark, Limits).add_argument("--benchmark", required=True, help="Parquet table of item_id and text")
     add(mix, Mix).add_argument("--weight", nargs=2, action="append", required=True, metavar=("SOURCE", "WEIGHT"))
+    add(negatives, Mining).add_argument("--anchors", required=True, help="SQL condition that the anchors meet")
+    add(index, Descent)
+    add(search, Search).add_argument("--index", required=True, help="folder that the index command made")
+    add(trie).add_argument("--capacity", type=int, default=CONTAINER_CAPACITY, help="default: %(default)s")
 
     command = add(shuffle)
     command.add_argument("--shards", type=int, required=True)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playloom.llm import cli
-from tests.llm.samples import documents, edited, prose, text_from, tokenizer_file
+from tests.llm.samples import documents, edited, embeddings, prose, text_from, tokenizer_file
 
 SHARED = prose("shared", 80)
 # The address is made up for the test.
@@ -82,3 +82,23 @@ def test_tokenizing_and_refusing_an_existing_output(command):
     assert command(*arguments, table=pa.table({"doc_id": [1], "text": ["two words"]})) == {"tokens": 3, "files": 1}
     with pytest.raises(SystemExit):
         command(*arguments)
+
+
+VECTORS = [(1, [1.0, 0.0], 0), (2, [1.0, 0.5], 0), (3, [0.5, 1.0], 1)]
+
+
+def test_mining_negatives(spark, command, tmp_path):
+    command("negatives", "--anchors", "vec_id = 1", "--scale", 10, table=embeddings(spark, VECTORS).toArrow())
+    assert [tuple(row.values()) for row in pq.read_table(tmp_path / "out").to_pylist()] == [(1, 2, 1, 3, 100, 50)]
+
+
+def test_searching_a_stored_index(spark, command, tmp_path, capsys):
+    assert command("index", table=embeddings(spark, VECTORS).toArrow())["nodes"] == 3
+    cli.main(["search", "--k=1", f"--input={tmp_path}/in", f"--index={tmp_path}/out", f"--output={tmp_path}/found"])
+    assert json.loads(capsys.readouterr().out)["recall"] == 1
+    assert pq.read_table(tmp_path / "found").sort_by("query_id")["vec_id"].to_pylist() == [2, 1, 2]
+
+
+def test_storing_conversations_as_a_trie(command):
+    turns = pa.table({"conv_id": [1, 1, 2, 2], "turn": [0, 1] * 2, "role": ["user"] * 4, "text": ["a", "b", "a", "c"]})
+    assert command("trie", table=turns) == {"nodes": 4, "ends": 2}
