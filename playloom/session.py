@@ -79,9 +79,9 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
-    """A new folder in the shared working folder, removed again at the end of the block."""
-    folder = fresh_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, inside: Location | None = None) -> Iterator[Location]:
+    """A new folder, by default ``inside`` the shared working folder, that is removed again at the end of the block."""
+    folder = inside / f"_{label}-{uuid.uuid4().hex}" if inside else fresh_folder(spark, label)
     file_system, path = folder.hadoop_path()
     file_system.mkdirs(path)
     try:
