@@ -145,7 +145,8 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None, store: Store) -> DataFr
     paths = chained(steps)
     if (tied := stage(paths.where("tied").select("conv_id"))).rows:
         step = record(turn=F.col("turn"), role=F.col("role"), text=F.col("text"), **facts).alias("step")
-        paths = paths.where("not tied").union(chained(lookup(turns, tied, "conv_id", wide=True).select("conv_id", step)))
+        with_texts = lookup(turns, tied, "conv_id", wide=True).select("conv_id", step)
+        paths = paths.where("not tied").union(chained(with_texts))
     return paths.drop("tied")
 
 

@@ -21,7 +21,7 @@ from playloom.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from playloom.llm.tokenizing import Encoder
 from playloom.operators.staging import row_bytes
 from playloom.sources.location import Location
-from playloom.sources.objects import open_source, task_file_system
+from playloom.sources.storage import open_source, task_file_system
 
 MANIFEST = "manifest.json"
 
