@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from playloom.operators.joins import lookup
 from playloom.operators.staging import checkpoint
-from playloom.sources.objects import sha256_of
+from playloom.sources.objects import checksums
+
+RAW_PREFIX, AUDIO_PREFIX = "raw/", "raw/audio/"
 
 _AUDIO_CHUNK = r"\Araw/audio/([^/]+)/chunk_([0-9]{5})\.bin\z"
 
 
 def file_provenance(objects: DataFrame) -> DataFrame:
     """Size and SHA-256 of every file under ``raw/``, with the totals of its source. The bytes are read once."""
-    files = checkpoint(
-        objects.where(F.col("object_key").startswith("raw/")).select(
-            "object_key",
-            F.split("object_key", "/")[1].alias("source_name"),
-            "size_bytes",
-            sha256_of(objects).alias("sha256"),
-        )
-    )
+    hashed = checksums(objects.where(F.col("object_key").startswith(RAW_PREFIX)))
+    source = F.split("object_key", "/")[1].alias("source_name")
+    files = checkpoint(hashed.select("object_key", source, "size_bytes", "sha256"))
     totals = files.groupBy("source_name").agg(
         F.count("*").alias("source_files"), F.sum("size_bytes").alias("source_bytes")
     )
@@ -35,7 +32,7 @@ def audio_downloads(objects: DataFrame) -> DataFrame:
     """
     key, numbers = F.col("object_key"), F.col("numbers")
     return (
-        objects.where(key.startswith("raw/audio/") & key.rlike(_AUDIO_CHUNK))
+        objects.where(key.startswith(AUDIO_PREFIX) & key.rlike(_AUDIO_CHUNK))
         .groupBy(F.regexp_extract(key, _AUDIO_CHUNK, 1).alias("download"))
         .agg(
             F.count("*").alias("total_chunks"),

@@ -1,6 +1,6 @@
 """Ingest tar archives of entity files: every line into one table per entity, and each id's current line into a catalog.
 
-Each run is one load of the archives that no earlier load finished.
+Each run loads the archives that no earlier load finished, group by group, so a stop loses one group's work at most.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from playloom.operators.joins import lookup
 from playloom.operators.staging import checkpoint, stage
 from playloom.session import in_parallel
 from playloom.sources.archives import TAR_SUFFIX, entity_file_blocks
-from playloom.sources.deliveries import TAKEN, finished_part, new_objects, not_yet_loaded, stored_names
+from playloom.sources.deliveries import TAKEN, finished_part, new_groups, not_yet_loaded, stored_names
 from playloom.sources.keyed_table import KeyedTable, LoadLog
 from playloom.sources.location import Location
 from playloom.sources.objects import with_suffix
@@ -102,9 +102,11 @@ def _load(archives: DataFrame, keys: DataFrame, root: Location, run: Run, rows_p
 def ingest_entities(objects: DataFrame, root: Location, run: Run, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Add the lines of the archives that are new to ``root`` to the entity tables, and then write the manifest."""
     loads = _loads(root)
-    archives, pending = not_yet_loaded(with_suffix(objects, TAR_SUFFIX), loads)
-    if pending.rows or not loads.next_number():
-        _load(archives, pending.frame, root, run, rows_per_file)
+    for archives, keys in not_yet_loaded(with_suffix(objects, TAR_SUFFIX), loads):
+        _load(archives, keys.frame, root, run, rows_per_file)
+    if not loads.next_number():
+        nothing = with_suffix(objects, TAR_SUFFIX)
+        _load(nothing, nothing.select("object_key"), root, run, rows_per_file)
     if (manifest := loads.folder / "manifest.json").read_json() != loads.latest():
         manifest.write_json(loads.latest())
 
@@ -145,21 +147,22 @@ def refresh_catalog(objects: DataFrame, root: Location) -> None:
     upsert is also what marks them as taken, so a stopped load neither loses nor doubles a line.
     """
     catalog = entity_catalog(root)
-    done = catalog.notes().get("deliveries", 0)
-    folders = [catalog.folder / f"deliveries/{number}" for number in range(done + 1)]
-    archives, pending = new_objects(with_suffix(objects, TAR_SUFFIX), [folder / TAKEN for folder in folders[:done]])
-    if not pending.rows:
-        return
+    lists = [catalog.folder / f"deliveries/{number}" / TAKEN for number in range(catalog.notes().get("deliveries", 0))]
+    for number, (archives, keys) in enumerate(new_groups(with_suffix(objects, TAR_SUFFIX), lists), len(lists)):
+        _refresh(catalog, archives, keys.frame, number)
 
+
+def _refresh(catalog: KeyedTable, archives: DataFrame, keys: DataFrame, number: int) -> None:
     def current(lines: DataFrame, *place: str) -> DataFrame:
         line = F.max(F.struct("modified_at", "object_key", *place, "ts", "properties", "relations")).alias("line")
         newest = lines.groupBy(*catalog.keys).agg(line, F.sum("line_count").alias("line_count"))
         return newest.select(*catalog.keys, "line.*", "line_count").drop(*place)
 
-    files = _entity_files(archives, folders[done] / "unreadable_archives")
+    folder = catalog.folder / f"deliveries/{number}"
+    files = _entity_files(archives, folder / "unreadable_archives")
     dated = lookup(files, archives.select("object_key", "modified_at"), "object_key")
     accepted = parse_lines(split_lines(dated, "line_no")).where("accepted").withColumn("line_count", F.lit(1))
     incoming = checkpoint(current(accepted, "member", "block_no", "line_no"))
     known = catalog.rows_of(stage(incoming.select(*catalog.keys)))
-    (folders[done] / TAKEN).write(pending.frame)
-    catalog.upsert(current(incoming.unionByName(known)), deliveries=done + 1)
+    (folder / TAKEN).write(keys)
+    catalog.upsert(current(incoming.unionByName(known)), deliveries=number + 1)

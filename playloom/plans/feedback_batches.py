@@ -11,18 +11,18 @@ from playloom.config import Run
 from playloom.operators.feedback import log_date
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import numbered
+from playloom.operators.staging import Staged
 from playloom.sources.deliveries import TAKEN, finished_part, not_yet_loaded
 from playloom.sources.keyed_table import LoadLog
 from playloom.sources.location import Location
+from playloom.sources.log_files import EVENT_SCHEMA
 from playloom.sources.parquet_files import read_parquet_files
-from playloom.sources.tables import SCHEMAS, small_table
+from playloom.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 BATCH_PREFIX = "production/sessions/"
 
-_EVENT_SCHEMA = SCHEMAS["feedback_log"].replace("batch_file string, ", "")
-
 
 def _loads(root: Location) -> LoadLog:
     return LoadLog(root / "production/daily_log")
@@ -30,26 +30,27 @@ def _loads(root: Location) -> LoadLog:
 
 def compact_batches(objects: DataFrame, root: Location, run: Run) -> int:
     """Add and count the events of the batch files that are new to ``root``. Unreadable files are only reported."""
-    loads = _loads(root)
-    files, pending = not_yet_loaded(objects.where(F.col("object_key").startswith(BATCH_PREFIX)), loads)
-    if not pending.rows:
-        return 0
+    batches, loads = objects.where(F.col("object_key").startswith(BATCH_PREFIX)), _loads(root)
+    return sum(_load(files, keys, loads, run) for files, keys in not_yet_loaded(batches, loads))
+
+
+def _load(files: DataFrame, keys: Staged, loads: LoadLog, run: Run) -> int:
     number = loads.next_number()
-    events, unreadable = read_parquet_files(files, _EVENT_SCHEMA)
+    events, unreadable = read_parquet_files(files, EVENT_SCHEMA)
     if unreadable.rows:
         report = loads.location(number) / "unreadable_files"
         logger.warning("%d batch files are unreadable; see %s", report.write(unreadable.frame, "json"), report)
     # Rebalancing gives a quiet day one file and splits a busy one.
     by_day = events.withColumnRenamed("object_key", "batch_file").select("*", log_date()).hint("rebalance", "log_date")
     written = (loads.folder / f"events/load={number}").write(by_day, partition_by=["log_date"])
-    (loads.location(number) / TAKEN).write(pending.frame)
-    loads.record(number, **run.stamp(), files=pending.rows, unreadable=unreadable.rows, events=written)
+    (loads.location(number) / TAKEN).write(keys.frame)
+    loads.record(number, **run.stamp(), files=keys.rows, unreadable=unreadable.rows, events=written)
     return written
 
 
 def read_daily_log(root: Location) -> DataFrame:
     """All events, each with the ``recency`` of its file: 1 for the greatest key. Files without events count too."""
-    loads, schema = _loads(root), f"batch_file string, {_EVENT_SCHEMA}, load bigint, log_date date"
+    loads, schema = _loads(root), f"batch_file string, {EVENT_SCHEMA}, load bigint, log_date date"
     finished = loads.next_number()
     events = (loads.folder / "events").read(schema) if finished else small_table(root.spark, [], schema)
     files = numbered(finished_part(loads, TAKEN, "object_key string").toDF("batch_file"), ["batch_file"], "number")

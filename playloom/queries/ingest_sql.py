@@ -31,6 +31,6 @@ WITH files AS (
     SELECT version, kind, e.id AS place, {integer("e.key")} AS raw_id, {integer("(e.value ->> '$')")} AS idx
     FROM files, json_each(doc) AS e WHERE json_type(doc) = 'OBJECT'
 )
-SELECT version, kind, raw_id, arg_max(idx, place) AS idx
-FROM entries WHERE raw_id IS NOT NULL AND idx IS NOT NULL GROUP BY ALL
+SELECT version, kind, raw_id, idx FROM entries WHERE raw_id IS NOT NULL
+QUALIFY place = max(place) OVER (PARTITION BY version, kind, raw_id) AND idx IS NOT NULL
 """

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, stage
+from playloom.operators.packing import file_weight, pack
+from playloom.operators.staging import Staged, checkpoint, stage
 from playloom.sources.keyed_table import LoadLog
 from playloom.sources.location import Location
 from playloom.sources.tables import read_folders
@@ -15,6 +17,14 @@ from playloom.sources.tables import read_folders
 # The table of a load that lists the files it took in.
 TAKEN = "objects"
 
+# Session setting: the raw bytes that one load takes in, which is the most that a stop makes a job redo. By default it
+# keeps every core busy for some minutes.
+LOAD_BYTES = "spark.playloom.loadBytes"
+_LOAD_BYTES_PER_CORE = 1 << 30
+
+Group = tuple[DataFrame, Staged]
+"""The objects of one load, and just their keys."""
+
 
 def finished_part(loads: LoadLog, part: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """One table of all finished loads."""
@@ -22,17 +32,35 @@ def finished_part(loads: LoadLog, part: str, schema: str, file_format: str = "pa
     return read_folders(loads.folder.spark, folders, schema, file_format)
 
 
-def new_objects(objects: DataFrame, lists: Sequence[Location]) -> tuple[DataFrame, Staged]:
-    """The objects whose key is in none of these stored lists, and just their keys."""
-    if not lists:
-        return objects, stage(objects.select("object_key"))
-    taken = read_folders(objects.sparkSession, lists, "object_key string")
-    keys = stage(objects.select("object_key").join(taken, "object_key", "left_anti"))
-    return lookup(objects, keys, "object_key", "left_semi", skewed=False), keys
+def new_groups(objects: DataFrame, lists: Sequence[Location]) -> Iterator[Group]:
+    """The objects whose key is in none of these stored lists, in groups of about equal bytes for one load each."""
+    spark, keys, total = objects.sparkSession, objects.select("object_key", "size_bytes"), Observation()
+    if lists:
+        keys = keys.join(read_folders(spark, lists, "object_key string"), "object_key", "left_anti")
+    pending = stage(keys.observe(total, F.sum(file_weight()).alias("bytes")))
+    limit = int(spark.conf.get(LOAD_BYTES, None) or _LOAD_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if pending.rows and total.get["bytes"] <= limit:
+        yield _with_keys(objects, pending) if lists else (objects, pending)
+    elif pending.rows:
+        packed, groups = pack(pending.frame, limit)
+        packed = checkpoint(packed)
+        for group in range(groups):
+            if (own := stage(packed.where(F.col("group") == group).drop("group"))).rows:
+                yield _with_keys(objects, own)
+
+
+def not_yet_loaded(objects: DataFrame, loads: LoadLog) -> Iterator[Group]:
+    """The groups that are left to load; record each before taking the next. A stopped load comes again as it was."""
+    begun = loads.location(loads.next_number()) / TAKEN
+    if (begun / "_SUCCESS").exists():
+        keys = objects.select("object_key", "size_bytes").join(begun.read("object_key string"), "object_key", "semi")
+        if (again := stage(keys)).rows:
+            yield _with_keys(objects, again)
+    yield from new_groups(objects, [loads.location(number) / TAKEN for number in range(loads.next_number())])
 
 
-def not_yet_loaded(objects: DataFrame, loads: LoadLog) -> tuple[DataFrame, Staged]:
-    return new_objects(objects, [loads.location(number) / TAKEN for number in range(loads.next_number())])
+def _with_keys(objects: DataFrame, keys: Staged) -> Group:
+    return lookup(objects, keys, "object_key", "left_semi", skewed=False, wide=True), keys
 
 
 def stored_names(names: Iterable[str], earlier: Mapping[str, str], reserved: Sequence[str] = ()) -> dict[str, str]:

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playloom.sources.location import Location
-from playloom.sources.objects import folder_entries
+from playloom.sources.objects import map_each
+from playloom.sources.parquet_files import read_parquet_files
+from playloom.sources.storage import exists, folder_entries, written_order
 from playloom.sources.tables import SCHEMAS, small_table
 
+logger = logging.getLogger(__name__)
+
+# The columns of a batch file. The file's own name isn't among them.
+EVENT_SCHEMA = SCHEMAS["feedback_log"].replace("batch_file string, ", "")
+# The document in which a folder of numbered batches names its newest one.
+NEWEST_BATCH = "_newest_batch.json"
 RECENT_FILES = 10
 
 
@@ -30,33 +40,47 @@ def recent_batches(log: DataFrame, count: int = RECENT_FILES) -> DataFrame:
     return log.where(F.col("batch_file").isin(newest)).withColumn("recency", _recency(newest))
 
 
-def _age(name: str) -> tuple[list[int], str]:
-    """Batch, task and file counters in the names that Spark makes outgrow their padding, so they sort as numbers."""
-    counted = re.fullmatch(r"batch_id=([0-9]+)|part-([0-9]+)-.*[.-]c([0-9]+)\..*", name)
-    return [int(number) for number in counted.groups() if number] if counted else [], name
+def read_recent_batch_files(folder: Location, count: int = RECENT_FILES) -> DataFrame:
+    """Like ``recent_batches`` for a folder, opening only the chosen files.
 
+    A file that is damaged anywhere gives no rows and is logged, but still uses its slot.
+    """
+    schema, newest = "object_key string, size_bytes bigint, uri string", []
+    if folder.exists():
+        top = small_table(folder.spark, [(folder.real_uri,)], "uri string")
+        recorded = ((folder / NEWEST_BATCH).read_json() or {}).get("batch_id")
+        newest = map_each(top, [], partial(_choose, count, recorded), schema).collect()
+    events, unreadable = read_parquet_files(small_table(folder.spark, newest, schema), EVENT_SCHEMA)
+    for name, error in unreadable.frame.collect() if unreadable.rows else ():
+        logger.warning("%s is left out: %s", folder / name, error)
+    logged = events.withColumnRenamed("object_key", "batch_file")
+    recency = _recency([file.object_key for file in newest]).alias("recency")
+    return logged.select(*StructType.fromDDL(SCHEMAS["feedback_log"]).names, recency)
 
-def _newest_first(uri: str) -> Iterator[str]:
-    """Walk back through a folder's files, opening a subfolder only when its turn comes."""
-    entries = folder_entries(uri)
-    for name in sorted((name for name in entries if not name.startswith(("_", "."))), key=_age, reverse=True):
-        yield from [name] if entries[name].is_file else (f"{name}/{part}" for part in _newest_first(f"{uri}/{name}"))
 
+def _choose(count: int, recorded: int | None, uri: str) -> Iterator[dict]:
+    for name, size in islice(_newest_first(uri) if recorded is None else _counting_back(uri, recorded), count):
+        yield {"object_key": [name], "size_bytes": [size], "uri": [f"{uri}/{name}"]}
 
-def _newest_files(folder: Location, count: int) -> list[str]:
-    """A task does the listing, so only the chosen names reach the driver."""
-    if not folder.exists():
-        return []
-    newest = F.udf(lambda uri: list(islice(_newest_first(uri), count)), "array<string>", useArrow=True)
-    return folder.spark.range(1, numPartitions=1).select(newest(F.lit(folder.real_uri))).first()[0]
 
+def _counting_back(uri: str, number: int) -> Iterator[tuple[str, int]]:
+    """The files of numbered batches, newest first, without listing the log itself unless a number is missing.
 
-def read_recent_batch_files(folder: Location, count: int = RECENT_FILES) -> DataFrame:
-    """Like ``recent_batches`` for a folder, opening only the chosen files. An unreadable one still uses its slot."""
-    newest = _newest_files(folder, count)
-    rows = small_table(folder.spark, [], SCHEMAS["feedback_log"])
-    for name in newest:
-        literal_name = re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
-        batch = (folder / literal_name).read(SCHEMAS["feedback_log"], ignoreCorruptFiles=True)
-        rows = rows.unionByName(batch.withColumn("batch_file", F.lit(name)))
-    return rows.withColumn("recency", _recency(newest))
+    The record may lag behind if its writer has just stopped.
+    """
+    while exists(f"{uri}/batch_id={number + 1}"):
+        number += 1
+    while exists(f"{uri}/batch_id={number}"):
+        yield from _newest_first(uri, f"batch_id={number}/")
+        number -= 1
+    if number >= 0:
+        yield from _newest_first(uri, before=f"batch_id={number}")
+
+
+def _newest_first(uri: str, subfolder: str = "", before: str | None = None) -> Iterator[tuple[str, int]]:
+    """Walk back through the names and sizes of a folder's files, opening a subfolder only when its turn comes."""
+    entries = folder_entries(f"{uri}/{subfolder}")
+    for name in sorted((name for name in entries if not name.startswith(("_", "."))), key=written_order, reverse=True):
+        if before is None or written_order(name) < written_order(before):
+            entry = entries[name]
+            yield from [(subfolder + name, entry.size)] if entry.is_file else _newest_first(uri, f"{subfolder}{name}/")

@@ -1,4 +1,4 @@
-"""Raw files as a DataFrame of objects, and reading them inside tasks.
+"""Raw files as a DataFrame of objects, and sharing the work of reading them among tasks.
 
 An object has an ``object_key``, ``modified_at`` and ``size_bytes``, and either its ``file_bytes`` or, if it lies in
 a folder, a ``uri``. Tasks then stream it from storage, so an archive may be far larger than a task's memory.
@@ -6,32 +6,34 @@ a folder, a ``uri``. Tasks then stream it from storage, so an archive may be far
 
 from __future__ import annotations
 
-import hashlib
-import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import BinaryIO
-from urllib.parse import quote
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playloom.operators.staging import checkpoint, deal_out, spread, stage
+from playloom.operators.packing import deal_by_size
+from playloom.operators.staging import checkpoint, spread
 from playloom.sources.location import Location
+from playloom.sources.storage import folder_entries, source_bytes, source_sha256
 from playloom.sources.tables import read_table, small_table, table_location
 
-Source = bytes | str
-"""An object's content, or the URI of the file that holds it."""
+Reader = Callable[..., Iterable[dict]]
 
-BLOCK_BYTES = 1 << 20
+# Session setting: the size from which a file is read by several tasks, if its format allows that.
+SPLIT_BYTES = ("spark.playloom.splitBytes", str(16 << 20))
+
+# What a reader leaves to other tasks: the bytes, members or row groups ``start:stop`` of a file.
+PART = "_part struct<uri: string, start: bigint, stop: bigint, size_bytes: bigint>"
 
 _BATCH_BYTES = 16 << 20
 _FOLDERS_PER_TASK = 500
+_ENTRIES_AT_ONCE = 10_000
 _LISTING = "uri string, modified_at timestamp, size_bytes bigint, subfolder string"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def has_object_table(spark: SparkSession, data_dir: str, store: str = "bucket_objects") -> bool:
@@ -43,65 +45,49 @@ def key_below(folder_uri: str, uri: Column) -> Column:
     return F.substr(uri, F.lit(len(folder_uri.rstrip("/")) + 2)).alias("object_key")
 
 
-def read_objects(spark: SparkSession, data_dir: str, store: str = "bucket_objects") -> DataFrame:
+def read_objects(spark: SparkSession, data_dir: str, store: str = "bucket_objects", below: str = "") -> DataFrame:
     """The table ``store`` if the folder has one, and otherwise all of the folder's own files.
 
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, so tasks list the folder. Each
-    goes through a bounded number of subfolders and hands the rest on to the next round.
+    ``below``, such as ``"raw/"``, keeps to the keys in one subfolder, and spares listing the others.
     """
-    if has_object_table(spark, data_dir, store):
-        return read_table(spark, data_dir, store).withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
-    top = Location(spark, str(data_dir)).real_uri
-    entries = listed = checkpoint(read_each(small_table(spark, [(top,)], "uri string"), [], _walk, _LISTING))
-    while (folders := stage(listed.select(F.col("subfolder").alias("uri")).dropna())).rows:
-        listed = checkpoint(read_each(deal_out(folders.frame, "uri"), [], _walk, _LISTING))
-        entries = entries.union(listed)
-    return entries.dropna(subset="uri").select(key_below(top, F.col("uri")), "modified_at", "size_bytes", "uri")
-
-
-def folder_entries(uri: str) -> dict[str, fs.FileInfo]:
-    """A folder's entries by name, as a task sees them, without the checksums that Hadoop keeps beside local files."""
-    file_system, path = task_file_system(uri)
-    entries = {entry.base_name: entry for entry in file_system.get_file_info(fs.FileSelector(path))}
-    checksums = {f".{name}.crc" for name in entries}
-    return {name: entry for name, entry in entries.items() if name not in checksums}
-
-
-def _walk(top: str) -> Iterator[dict]:
-    waiting = [top.rstrip("/")]
-    for _ in range(_FOLDERS_PER_TASK):
-        if not waiting:
-            break
-        folder = waiting.pop()
-        entries = {f"{folder}/{name}": entry for name, entry in folder_entries(folder).items()}
-        waiting += [uri for uri, entry in entries.items() if entry.type == fs.FileType.Directory]
-        if files := [(uri, entry.mtime, entry.size) for uri, entry in entries.items() if entry.is_file]:
-            yield dict(zip(("uri", "modified_at", "size_bytes"), map(list, zip(*files))))
-    yield {"subfolder": waiting}
-
-
-def with_suffix(objects: DataFrame, suffix: str) -> DataFrame:
-    return objects.where(F.col("object_key").endswith(suffix))
+    if not has_object_table(spark, data_dir, store):
+        return list_files(Location(spark, str(data_dir)), below)
+    objects = read_table(spark, data_dir, store).where(F.col("object_key").startswith(below))
+    return objects.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
 
 
-def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path through which a Python task reaches a Hadoop-style URI."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+def list_files(folder: Location, below: str = "") -> DataFrame:
+    """The files in a folder and all its subfolders, as objects.
 
-
-def open_source(source: Source) -> BinaryIO:
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    file_system, path = task_file_system(source)
-    return file_system.open_input_file(path)
+    Spark's file sources list on the driver, and pass over empty files and names that start with ``_`` or ``.``. Here
+    tasks list one level of the tree after the other, and the subfolders of each are dealt out anew.
+    """
+    spark, top, levels = folder.spark, folder.real_uri.rstrip("/"), []
+    folders = small_table(spark, [(f"{top}/{below}".rstrip("/"),)] * (folder / below).exists(), "uri string")
+    while True:
+        listed, found = map_each(folders, [], _list, _LISTING), Observation()
+        levels.append(checkpoint(listed.observe(found, F.count("subfolder").alias("subfolders"))))
+        if not (count := found.get["subfolders"]):
+            files = reduce(DataFrame.union, levels).dropna(subset="uri")
+            return files.select(key_below(top, F.col("uri")), "modified_at", "size_bytes", "uri")
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // _FOLDERS_PER_TASK)
+        folders = levels[-1].select("subfolder").dropna().repartition(tasks)
+
+
+def _list(folder: str) -> Iterator[dict]:
+    """A folder's files and subfolders. An only subfolder leaves nothing to share, so it is listed at once."""
+    subfolders = [folder]
+    while len(subfolders) == 1:
+        entries = [(f"{subfolders[0]}/{name}", entry) for name, entry in folder_entries(subfolders[0]).items()]
+        subfolders = [uri for uri, entry in entries if entry.type == fs.FileType.Directory]
+        files = [(uri, entry.mtime, entry.size) for uri, entry in entries if entry.is_file]
+        for start in range(0, len(files), _ENTRIES_AT_ONCE):
+            yield dict(zip(("uri", "modified_at", "size_bytes"), zip(*files[start : start + _ENTRIES_AT_ONCE])))
+    yield {"subfolder": subfolders}
 
 
-def source_bytes(source: Source) -> bytes:
-    with open_source(source) as stream:
-        return stream.read()
+def with_suffix(objects: DataFrame, suffix: str) -> DataFrame:
+    return objects.where(F.col("object_key").endswith(suffix))
 
 
 def content_of(objects: DataFrame) -> Column:
@@ -111,41 +97,45 @@ def content_of(objects: DataFrame) -> Column:
     return F.col("file_bytes")
 
 
-def blocks(stream: BinaryIO) -> Iterator[bytes]:
-    return iter(lambda: stream.read(BLOCK_BYTES), b"")
-
+def checksums(objects: DataFrame) -> DataFrame:
+    """``object_key, size_bytes, sha256``. Files in a folder are streamed, because a binary value ends at 2 GB."""
+    keys = ["object_key", "size_bytes"]
+    if "uri" in objects.columns:
+        return read_each(objects, keys, lambda uri, *_: [{"sha256": [source_sha256(uri)]}], "sha256 string")
+    return objects.select(*keys, F.sha2("file_bytes", 256).alias("sha256"))
 
-def source_sha256(source: Source) -> str:
-    digest = hashlib.sha256()
-    with open_source(source) as stream:
-        for block in blocks(stream):
-            digest.update(block)
-    return digest.hexdigest()
 
+def read_each(
+    objects: DataFrame, keys: Sequence[str], reader: Reader, schema: str, arguments: Sequence[str] = ()
+) -> DataFrame:
+    """Run ``reader(source, *keys, *arguments)`` on every object, for formats that Spark can't read or can't split.
 
-def sha256_of(objects: DataFrame) -> Column:
-    """Each object's checksum. Files in a folder are streamed, because a binary value ends at 2 GB."""
+    Files in a folder are first dealt out by their ``size_bytes``. For the reader and the result, see ``map_each``.
+    """
+    columns = [*keys, *arguments]
     if "uri" in objects.columns:
-        return F.udf(source_sha256, "string", useArrow=True)("uri")
-    return F.sha2("file_bytes", 256)
+        sized = objects.select(list(dict.fromkeys(["uri", "size_bytes", *columns])))
+        return map_each(deal_by_size(sized).select(F.col("uri").alias("source"), *columns), keys, reader, schema)
+    return map_each(spread(objects.select("file_bytes", *columns)), keys, reader, schema)
 
 
-def read_each(objects: DataFrame, keys: Sequence[str], reader: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
-    """Run ``reader(source, *keys)`` on every object, for formats that Spark can't read or can't split.
+def map_each(rows: DataFrame, keys: Sequence[str], reader: Reader, schema: str) -> DataFrame:
+    """Call the reader with the values of each row, in the task where that lies.
 
     The reader yields pieces of bounded size, each a dictionary of equally long columns; those it leaves out are
-    null. The result has the key columns followed by those of ``schema``.
+    null. The result has the row's ``keys`` followed by the columns of ``schema``.
     """
-    fields = StructType.fromDDL(", ".join([*(f"{key} string" for key in keys), schema]))
+    fields = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
     layout = to_arrow_schema(fields)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for source, *key_values in zip(*(column.to_pylist() for column in batch.columns)):
-                for piece in reader(source, *key_values):
+            for row, values in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
+                for piece in reader(*values):
                     length = len(next(iter(piece.values())))
-                    columns = {**{key: pa.repeat(value, length) for key, value in zip(keys, key_values)}, **piece}
-                    yield pa.record_batch([columns.get(f.name, pa.nulls(length, f.type)) for f in layout], layout)
+                    columns = {key: pa.repeat(batch[key][row], length) for key in keys} | piece
+                    columns |= {f.name: pa.nulls(length, f.type) for f in layout if f.name not in columns}
+                    yield pa.record_batch(columns, layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -158,4 +148,32 @@ def read_each(objects: DataFrame, keys: Sequence[str], reader: Callable[..., Ite
         if pending:
             yield pa.concat_batches(pending)
 
-    return spread(objects.select("uri" if "uri" in objects.columns else "file_bytes", *keys)).mapInArrow(run, fields)
+    return rows.mapInArrow(run, fields)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(*SPLIT_BYTES))
+
+
+def byte_parts(uri: str, start: int, stop: int, limit: int) -> dict:
+    """The piece with which a reader leaves a stretch of a file to other tasks, in parts of ``limit`` bytes."""
+    edges = ((edge, min(edge + limit, stop)) for edge in range(start, stop, limit))
+    return {"_part": [(uri, first, last, last - first) for first, last in edges]}
+
+
+def item_parts(uri: str, sizes: Sequence[int], limit: int) -> dict:
+    """Like ``byte_parts`` for the items of a file, such as its members, in runs that just reach ``limit`` bytes."""
+    parts, start, size = [], 0, 0
+    for stop, item in enumerate(sizes, start=1):
+        if (size := size + item) >= limit or stop == len(sizes):
+            parts.append((uri, start, stop, size))
+            start, size = stop, 0
+    return {"_part": parts}
+
+
+def set_parts_aside(pieces: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Store what the readers gave at once. Also gives the parts that they left, with their ``keys``, if any."""
+    left, is_part = Observation(), F.col("_part").isNotNull()
+    stored = checkpoint(pieces.observe(left, F.count_if(is_part).alias("parts")))
+    parts = stored.where(is_part).select(*keys, "_part.*") if left.get["parts"] else None
+    return stored.where(~is_part).drop("_part"), parts

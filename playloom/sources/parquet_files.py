@@ -1,132 +1,107 @@
 """Parquet files that differ in column order, presence and type, some of which may be damaged.
 
-Spark's reader refuses a column that is an integer in one file and a float in another, so a folder's files are grouped
-by the layout in their footers and scanned one layout at a time. What that reader can't take is streamed file by file:
-rows of a table, hidden names, unusual types, and files that it cut short, whose fault is named that way.
+A file gives all its rows or none. Spark's reader can't promise that: it keeps the rows before a damaged page, and it
+decodes dictionaries so late that a bad index fails the job. So tasks decode the files, straight from their listing.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import partial, reduce
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import FractionalType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from playloom.functions.columns import named
-from playloom.functions.numbers import to_integer
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, checkpoint, stage
-from playloom.sources.objects import Source, open_source, read_each, source_bytes
+from playloom.operators.staging import Staged, stage
+from playloom.sources.objects import PART, item_parts, read_each, set_parts_aside, split_bytes
+from playloom.sources.storage import BLOCK_BYTES, Source, open_source, stream_size
 
 _FAULTS = (pa.ArrowException, OSError, ValueError)
-_INTEGER_FORMS = (pa.int8(), pa.int16(), pa.int32(), pa.float32(), pa.float64(), pa.string())
-# Names that Spark's reader passes over, takes for patterns or reports in another spelling.
-_AWKWARD_PATH = r"/[_.][^/]*$|^[^:]*:(//[^/]*)?+/.*:|[*?{}\[\]\\%+]"
+_ROWS_AT_ONCE = 10_000
 
 
 def read_parquet_files(objects: DataFrame, schema: str) -> tuple[DataFrame, Staged]:
     """Every row of every readable file with its ``object_key``, and the ``object_key, error`` of the other files.
 
     Columns match by name. One that a file lacks is null, and so is a cell that doesn't fit its column's type.
+
+    Every page is decoded on trial before its file gives a row. One task does both for a small file. The row groups of
+    a large one are tried all over the cluster, and those of sound files are read only when the result is computed.
     """
-    if "uri" not in objects.columns:
-        return _streamed(objects, schema)
-    wanted = StructType.fromDDL(schema)
-    footer = partial(_read_footer, to_arrow_schema(wanted))
-    ordinary = objects.where(~F.col("uri").rlike(_AWKWARD_PATH))
-    files = checkpoint(read_each(ordinary, ["object_key"], footer, "uri string, layout string, count bigint"))
-    # One path per file, which is what the index of any Spark scan holds.
-    layouts = files.groupBy("layout").agg(F.collect_list("uri")).collect()
-    if not layouts:
-        return _streamed(objects, schema)
-    scanned = stage(reduce(DataFrame.union, (_scan(objects.sparkSession, wanted, *group) for group in layouts)))
-    delivered = scanned.frame.groupBy("_path").count()
-    complete = files.withColumn("_path", _without_scheme(F.col("uri"))).join(delivered, ["_path", "count"])
-    whole = stage(complete.select("_path", "object_key"))
-    others, unreadable = _streamed(lookup(objects, whole, "object_key", "left_anti", skewed=False), schema)
-    return others.unionByName(lookup(scanned, whole, "_path", wide=True).drop("_path")), unreadable
-
-
-def _read_footer(layout: pa.Schema, uri: str, object_key: str) -> Iterator[dict]:
-    """A file's row count and its types of the wanted columns, if Spark can read and convert them all."""
-    try:
-        with open_source(uri) as stream:
-            file = pq.ParquetFile(stream)
-            columns, count = file.schema_arrow, file.metadata.num_rows
-    except _FAULTS:
-        return
-    stored = StructType()
-    for column in (column for column in columns if column.name in layout.names and column.type != pa.null()):
-        wanted = layout.field(column.name).type
-        convertible = column.type == wanted or (wanted == pa.int64() and column.type in _INTEGER_FORMS)
-        if not convertible or column.name in stored.names:
+    layout, keys = to_arrow_schema(StructType.fromDDL(schema)), ["object_key"]
+    reader = partial(_read_file, layout, split_bytes(objects.sparkSession))
+    small, parts = set_parts_aside(read_each(objects, keys, reader, f"{schema}, _error string, {PART}"), keys)
+    rows, errors = small.where("_error is null").drop("_error"), small.select(*keys, "_error").dropna()
+    if parts is None:
+        return rows, stage(errors.toDF(*keys, "error"))
+    tried = read_each(parts, keys, partial(_try_part, layout), "_error string", ["start", "stop"])
+    unreadable = stage(errors.union(tried).groupBy(keys).agg(F.min("_error").alias("error")))
+    sound = lookup(parts, unreadable, keys, "left_anti", skewed=False)
+    return rows.union(read_each(sound, keys, partial(_read_part, layout), schema, ["start", "stop"])), unreadable
+
+
+def _read_file(layout: pa.Schema, limit: int, source: Source, object_key: str) -> Iterator[dict]:
+    """A file's rows or its error, or else, if it is stored and larger than the ``limit``, its row groups as parts."""
+    with open_source(source) as stream:
+        if isinstance(source, str) and (size := stream_size(stream)) > limit:
+            try:
+                groups = _opened(stream).num_row_groups
+                yield item_parts(source, [size // groups for _ in range(groups)], limit)
+            except _FAULTS as fault:
+                yield _error(fault)
             return
-        stored.add(column.name, from_arrow_type(column.type))
-    if stored.names:
-        yield {"uri": [uri], "layout": [stored.json()], "count": [count]}
+        content = stream.read()
+    yield from list(_try_part(layout, content, object_key)) or _read_part(layout, content, object_key)
 
 
-def _scan(spark: SparkSession, wanted: StructType, layout: str, uris: list[str]) -> DataFrame:
-    stored = StructType.fromJson(json.loads(layout))
-
-    def conformed(field: StructField) -> Column:
-        value = named(field.name)
-        if field.name not in stored.names:
-            return F.lit(None)
-        if (found := stored[field.name].dataType) == field.dataType:
-            return value
-        if isinstance(found, FractionalType):
-            return F.when((value == F.rint(value)) & (F.abs(value) < 2.0**63), value)
-        return to_integer(value) if isinstance(found, StringType) else value
+def _try_part(layout: pa.Schema, source: Source, key: str, start: int = 0, stop: int | None = None) -> Iterator[dict]:
+    try:
+        deque(_batches(layout, source, slice(start, stop)), maxlen=0)
+    except _FAULTS as fault:
+        yield _error(fault)
 
-    rows = spark.read.schema(stored).options(ignoreCorruptFiles=True, recursiveFileLookup=True).parquet(*uris)
-    path = _without_scheme(F.url_decode("_metadata.file_path")).alias("_path")
-    return rows.select(path, *(conformed(field).cast(field.dataType).alias(field.name) for field in wanted))
 
+def _read_part(layout: pa.Schema, source: Source, key: str, start: int = 0, stop: int | None = None) -> Iterator[dict]:
+    for batch in _batches(layout, source, slice(start, stop)):
+        stored = dict(zip(batch.schema.names, batch.columns))
+        yield {f.name: _conformed(stored.get(f.name, pa.nulls(len(batch))), f.type) for f in layout}
 
-def _without_scheme(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^[^:]*:/+", "")
 
+def _error(fault: Exception) -> dict:
+    return {"_error": [f"unreadable Parquet: {fault}"]}
 
-def _streamed(objects: DataFrame, schema: str) -> tuple[DataFrame, Staged]:
-    reader = partial(_read_file, to_arrow_schema(StructType.fromDDL(schema)))
-    decoded = checkpoint(read_each(objects, ["object_key"], reader, f"{schema}, error string"))
-    unreadable = stage(decoded.where(F.col("error").isNotNull()).select("object_key", "error"))
-    rows = decoded.drop("error")
-    return (lookup(rows, unreadable, "object_key", "left_anti") if unreadable.rows else rows), unreadable
 
+def _opened(stream: BinaryIO) -> pq.ParquetFile:
+    """Pages are read a few at a time, and held against their checksums if they have any."""
+    options = {"page_checksum_verification": True, "coerce_int96_timestamp_unit": "us", "pre_buffer": False}
+    return pq.ParquetFile(stream, buffer_size=BLOCK_BYTES, **options)
 
-def _read_file(layout: pa.Schema, source: Source, object_key: str) -> Iterator[dict]:
-    try:
-        yield from _decode(layout, source)
-    except _FAULTS as fault:
-        # Storage and damage raise the same errors. Only damage recurs in memory; the other must fail the task.
-        content = source_bytes(source)
-        try:
-            deque(_decode(layout, content), maxlen=0)
-        except _FAULTS:
-            yield {"error": [f"unreadable Parquet: {fault}"]}
-        else:
-            raise
 
+def _batches(layout: pa.Schema, source: Source, part: slice) -> Iterator[pa.RecordBatch]:
+    """The wanted columns of some row groups. The decoder may end a damaged one early, so its rows are counted.
 
-def _decode(layout: pa.Schema, source: Source) -> Iterator[dict]:
+    Each is read by itself, since the decoder checks a lone row group more closely than one among several.
+    """
     with open_source(source) as stream:
-        file = pq.ParquetFile(stream)
-        present = [name for name in layout.names if name in file.schema_arrow.names]
-        for batch in file.iter_batches(10_000, columns=present or file.schema_arrow.names[:1], use_threads=False):
-            stored = dict(zip(batch.schema.names, batch.columns))
-            yield {f.name: _conformed(stored.get(f.name, pa.nulls(len(batch))), f.type) for f in layout}
+        file = _opened(stream)
+        present = [name for name in layout.names if name in file.schema_arrow.names] or file.schema_arrow.names[:1]
+        for group in range(file.num_row_groups)[part]:
+            missing = file.metadata.row_group(group).num_rows
+            for batch in file.iter_batches(_ROWS_AT_ONCE, [group], present, use_threads=False):
+                missing -= len(batch)
+                yield batch
+            if missing:
+                raise ValueError("the pages don't hold the rows that the footer counts")
 
 
 def _conformed(values: pa.Array, wanted: pa.DataType) -> pa.Array:

@@ -1,38 +1,46 @@
-"""Vocabularies as JSON with text keys."""
+"""Vocabularies as JSON with text keys: as lines for Spark, and as single objects for programs outside it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.functions.json_text import parse_object
 from playloom.functions.numbers import to_integer
+from playloom.sources.json_objects import read_entries, write_object
 from playloom.sources.location import Location
-from playloom.sources.objects import content_of
 
-_VOCABULARY_KEY = r"\Adatasets/([^/]+)/(item|user)2idx\.json\z"
+VOCABULARY_PREFIX = "datasets/"
+
+_VOCABULARY_KEY = rf"\A{VOCABULARY_PREFIX}([^/]+)/(item|user)2idx\.json\z"
+
+
+def vocabulary_key(version: str, kind: str) -> str:
+    return f"{VOCABULARY_PREFIX}{version}/{kind}2idx.json"
+
+
+def vocabulary_files(objects: DataFrame) -> DataFrame:
+    """The objects whose keys are those of single-object vocabularies, with their ``version`` and ``kind``."""
+    key = F.col("object_key")
+    labels = {"version": F.regexp_extract(key, _VOCABULARY_KEY, 1), "kind": F.regexp_extract(key, _VOCABULARY_KEY, 2)}
+    return objects.where(key.startswith(VOCABULARY_PREFIX) & key.rlike(_VOCABULARY_KEY)).withColumns(labels)
 
 
 def read_vocabulary_objects(objects: DataFrame) -> DataFrame:
     """The entries of vocabularies that are stored as one JSON object each: ``version, kind, raw_id, idx``.
 
-    A file that isn't one complete object gives nothing. Entries that aren't integers are left out, and of a
-    repeated id the last entry counts.
+    A file that isn't one complete object gives nothing. Of a repeated id only the last entry counts, whatever its
+    value. Entries that aren't integers are left out after that, so an earlier one never takes their place.
     """
-    key, text = F.col("object_key"), F.try_validate_utf8(content_of(objects).cast("string"))
-    return (
-        objects.where(key.startswith("datasets/") & key.rlike(_VOCABULARY_KEY))
-        .select(
-            F.regexp_extract(key, _VOCABULARY_KEY, 1).alias("version"),
-            F.regexp_extract(key, _VOCABULARY_KEY, 2).alias("kind"),
-            text.alias("text"),
-        )
-        .select("version", "kind", F.posexplode(parse_object(F.col("text"))))
-        .withColumns({"raw_id": to_integer(F.col("key")), "idx": to_integer(F.col("value"))})
-        .dropna(subset=["raw_id", "idx"])
-        .groupBy("version", "kind", "raw_id")
-        .agg(F.max_by("idx", "pos").alias("idx"))
-    )
+    entries = read_entries(vocabulary_files(objects)).withColumn("raw_id", to_integer(F.col("key")))
+    last = F.max_by(to_integer(F.col("value")), "place").alias("idx")
+    counted = entries.dropna(subset="raw_id").groupBy("object_key", "raw_id").agg(last).dropna(subset="idx")
+    return vocabulary_files(counted).select("version", "kind", "raw_id", "idx")
+
+
+def write_vocabulary_object(entries: DataFrame, target: Location) -> int:
+    """Write ``raw_id, idx`` as one file like ``{"7": 1, "19": 2}``, by ascending index. Returns their number."""
+    entry = F.concat(F.lit('"'), F.col("raw_id").cast("string"), F.lit('": '), F.col("idx").cast("string"))
+    return write_object(entries.orderBy("idx", "raw_id").select(entry), target)
 
 
 def write_vocabulary(entries: DataFrame, target: Location) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playloom.sources.location import Location
+from playloom.sources.log_files import NEWEST_BATCH
 from playloom.sources.tables import small_table
 
 
@@ -47,7 +48,7 @@ class BatchTable:
     """A table that grows by one ``batch_id=N`` folder per micro-batch.
 
     A repeated batch is written again only if its first attempt didn't finish, so a job that watches the table
-    doesn't get a finished batch twice.
+    doesn't get a finished batch twice. The newest batch is recorded, so that readers find it without listing all.
     """
 
     folder: Location
@@ -57,6 +58,8 @@ class BatchTable:
         batch = self.folder / f"batch_id={batch_id}"
         if not (batch / "_SUCCESS").exists():
             batch.write(rows.to(StructType.fromDDL(self.schema)), **options)
+        if ((record := self.folder / NEWEST_BATCH).read_json() or {}).get("batch_id", -1) < batch_id:
+            record.write_json({"batch_id": batch_id})
 
     def batch_ids(self) -> list[int]:
         return [int(name.removeprefix("batch_id=")) for name in self.folder.names()]

@@ -1,4 +1,8 @@
+import uuid
+from collections import Counter
+
 import pytest
+from pyspark import TaskContext
 
 from playloom.session import build_session
 from playloom.sources.location import Location
@@ -72,3 +76,20 @@ def deliver(request, spark, tmp_path):
         return str(folder)
 
     return store
+
+
+@pytest.fixture
+def watch_tasks(tmp_path_factory, monkeypatch):
+    """Watches a function that tasks call. Returns a function that tells how often each task has called it."""
+
+    def watch(module, name):
+        folder, function = tmp_path_factory.mktemp("calls"), getattr(module, name)
+
+        def watched(*arguments):
+            (folder / f"{TaskContext.get().taskAttemptId()} {uuid.uuid4()}").touch()
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, watched)
+        return lambda: sorted(Counter(path.name.split()[0] for path in folder.iterdir()).values())
+
+    return watch

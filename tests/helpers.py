@@ -96,6 +96,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
+    """Append the number of Spark jobs that the block takes."""
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    yield
+    counts.append(jobs_so_far() - before)
+
+
 def file_times(folder: Location) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
 

@@ -37,6 +37,25 @@ def parquet(**columns):
     return content.getvalue()
 
 
+def torn_parquet(**columns):
+    """A file of two row groups, the second of which is overwritten where its first page starts."""
+    content, rows = io.BytesIO(), pa.table(columns)
+    pq.write_table(rows, content, row_group_size=len(rows) // 2, use_dictionary=False)
+    content.seek(pq.read_metadata(content).row_group(1).column(0).data_page_offset)
+    content.write(b"\xff" * 64)
+    return content.getvalue()
+
+
+def parquet_with_bad_index(name):
+    """A file of one cell, whose index points beyond the column's dictionary."""
+    content = io.BytesIO()
+    pq.write_table(pa.table({name: [1]}), content, compression="none")
+    chunk = pq.read_metadata(content).row_group(0).column(0)
+    content.seek(chunk.dictionary_page_offset + chunk.total_compressed_size - 1)
+    content.write(b"\xff")
+    return content.getvalue()
+
+
 def stored_files(folder, store):
     return {row["object_key"]: row["file_bytes"] for row in stored_rows(folder, store)}
 

@@ -1,13 +1,11 @@
 """Ingest of raw files. The damaged archives, sheets and lines here are made up for the tests."""
 
 import hashlib
-import io
 import json
 import random
 import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
-from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,10 +18,10 @@ from playloom.plans.features import SHEET_KEYWORD_FEATURES, songs_from_sheet
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import StageFailed, run_stages
 from playloom.queries import catalog_sql, dataset_sql, ingest
-from playloom.sources import parquet_files
+from playloom.sources import archives, parquet_files
 from playloom.sources.archives import extract_members
-from playloom.sources.objects import read_objects
-from tests.helpers import assert_rows, at, data_dir, dicts, failing, file_times, run_sql, tuples
+from playloom.sources.objects import SPLIT_BYTES, read_objects
+from tests.helpers import assert_rows, at, data_dir, dicts, failing, file_times, run_sql, settings, tuples
 from tests.raw_files import (
     entity_lines,
     parquet,
@@ -32,6 +30,7 @@ from tests.raw_files import (
     sheet_rows,
     stored_files,
     tarred,
+    torn_parquet,
     unpack,
     zipped,
 )
@@ -85,15 +84,17 @@ def test_no_corrupted_file_fails_a_job(spark, root, deliver):
     assert raw_files.load_session_chunks(objects, root, RUN).count() < 100
 
 
-def test_a_retried_task_extracts_the_same_files_once(spark, root, deliver):
-    def lose_first_attempt(batches):
-        yield from batches
+@pytest.mark.parametrize("split_bytes", [1, 1 << 20])
+def test_a_retried_task_extracts_the_same_files_once(spark, root, deliver, monkeypatch, split_bytes):
+    def lose_first_attempt(*uris, put_in_place=archives.put_in_place):
+        put_in_place(*uris)
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("simulated loss of an executor")
 
+    monkeypatch.setattr(archives, "put_in_place", lose_first_attempt)
     folder = deliver({f"{n}.zip": zipped({"a.csv": b"%d" % n}) for n in range(6)})
-    members = extract_members(read_objects(spark, folder), root)
-    assert members.mapInArrow(lose_first_attempt, members.schema).checkpoint().count() == 6
+    with settings(spark, {SPLIT_BYTES[0]: split_bytes}):
+        assert extract_members(read_objects(spark, folder), root).count() == 6
     assert sorted(path.read_bytes() for path in Path(root.path).iterdir()) == [b"%d" % n for n in range(6)]
 
 
@@ -266,36 +267,19 @@ def test_a_cell_that_python_cannot_hold_costs_neither_its_file_nor_the_job(spark
     assert unreadable.rows == 0
 
 
-def test_a_folder_is_scanned_by_spark_but_for_the_files_that_it_cannot_take(spark, tmp_path, monkeypatch):
-    def with_damaged_last_rows():
-        content = io.BytesIO()
-        pq.write_table(pa.table({"id": range(20_000)}), content, row_group_size=10_000, use_dictionary=False)
-        content.seek(pq.read_metadata(content).row_group(1).column(0).data_page_offset)
-        content.write(b"\xff" * 64)
-        return content.getvalue()
-
+def test_parquet_files_of_any_name_and_type(spark, deliver):
     ordinary = {
         "day=1/a b é": parquet(id=[1, None], ID2=[0, 0]),
         "floats": parquet(id=[2.0, 2.5, float("nan"), float("inf"), 2.0**63]),
         "texts": parquet(id=["+3", " 3", "9" * 20]),
     }
     special = {name: parquet(id=[4]) for name in ("_hidden", "a[1]", "a%20+", "12:30")}
-    special |= {"flags": parquet(id=[True]), "other": parquet(x=[1]), "empty": b"", "torn": with_damaged_last_rows()}
-    for key, data in (ordinary | special).items():
-        (tmp_path / key).parent.mkdir(exist_ok=True)
-        (tmp_path / key).write_bytes(data)
-    monkeypatch.setattr(parquet_files, "_streamed", streamed := mock.Mock(wraps=parquet_files._streamed))
-
-    rows, unreadable = parquet_files.read_parquet_files(read_objects(spark, str(tmp_path)), "id bigint")
+    special |= {"flags": parquet(id=[True]), "other": parquet(x=[1]), "empty": b""}
+    objects = read_objects(spark, deliver(ordinary | special | {"torn": torn_parquet(id=range(20_000))}))
+    rows, unreadable = parquet_files.read_parquet_files(objects, "id bigint")
     ids = dict(zip([*ordinary, *special], ([1, None], [2, *[None] * 4], [3, None, None], *[[4]] * 4, [None], [None])))
     assert_rows(rows, [(key, value) for key, values in ids.items() for value in values])
     assert_rows(unreadable.frame.select("object_key"), [("empty",), ("torn",)])
-    assert_rows(streamed.call_args.args[0].select("object_key"), [(key,) for key in special])
-
-
-@pytest.mark.parametrize("uri, awkward", [("hdfs://node:8020/a/b", False), ("hdfs://node:8020/a:b/c", True)])
-def test_a_port_does_not_keep_files_from_sparks_reader(spark, uri, awkward):
-    assert spark.sql("SELECT ? RLIKE ?", [uri, parquet_files._AWKWARD_PATH]).first()[0] is awkward
 
 
 def test_vocabulary_files(spark, deliver):
@@ -303,6 +287,7 @@ def test_vocabulary_files(spark, deliver):
         "datasets/v1/item2idx.json": b'{"7": 1, "x": 2, "8": "3", "9": 1.5, "07": 4, "10": null}',
         "datasets/v1/user2idx.json": b'{"1": 1, "2"',
         "datasets/v2/user2idx.json": b'{"1": 1} {"2": 2}',
+        "datasets/v3/user2idx.json": b'{"1": 5, "1": "x"}',
         "datasets/v1/old/item2idx.json": b'{"1": 1}',
     }
     assert_rows(ingest.read_vocab_json(spark, deliver(files)), [("v1", "item", 7, 4), ("v1", "item", 8, 3)])

@@ -9,10 +9,13 @@ from playloom.operators import sketches
 from playloom.operators.drift import Baseline, score_drift
 from playloom.plans.monitoring import backfill_drift, check_drift, check_history, daily_history
 from playloom.queries import monitoring
+from playloom.sources import log_files
 from playloom.sources.location import Location
 from playloom.sources.log_files import read_recent_batch_files, recent_batches
 from playloom.sources.tables import read_table, small_table
+from playloom.streaming.runtime import BatchTable
 from tests.helpers import assert_rows, at, data_dir, dicts, event, plan_of, stored_rows, table, tuples
+from tests.raw_files import parquet, parquet_with_bad_index, torn_parquet
 
 BASELINE = Baseline(length=2.0, users=10)
 
@@ -38,6 +41,33 @@ def test_an_unreadable_file_uses_one_of_the_ten_slots(spark, tmp_path):
     assert_rows(recent, [(n, 12 - n) for n in range(2, 11)])
 
 
+def test_a_file_with_a_damaged_page_uses_its_slot_and_gives_no_rows(spark, root, tmp_path, caplog):
+    # Made up for the test: the two files in the middle have sound footers but damaged pages.
+    damaged = torn_parquet(arrival_seq=range(100)), parquet_with_bad_index("arrival_seq")
+    sound = [parquet(arrival_seq=[n], user_id=[1.0], prefix_track_ids=[[1, 2]]) for n in range(3)]
+    (folder := tmp_path / "log").mkdir()
+    for n, content in enumerate([*sound[:2], *damaged, sound[2]]):
+        (folder / f"batch{n}").write_bytes(content)
+    log = Location(spark, str(folder))
+    assert_rows(read_recent_batch_files(log, 4).select("arrival_seq", "recency"), [(2, 1), (1, 4)])
+    assert "batch2 is left out" in caplog.text and "batch3 is left out" in caplog.text
+    metrics = check_drift(log, root, "v1", Run(at(0)), BASELINE).metrics
+    assert_rows(metrics.select("prod_total_sessions", "drift_alert"), [(3, 0)])
+
+
+def test_the_newest_batches_are_found_without_listing_the_log(spark, root, watch_tasks):
+    def newest(count):
+        return [seq for (seq,) in tuples(read_recent_batch_files(root, count).select("arrival_seq"))]
+
+    log, listings = BatchTable(root, "arrival_seq bigint"), watch_tasks(log_files, "folder_entries")
+    for number in (1, 2, 9, 10, 11, 10):
+        log.write(small_table(spark, [(number,)], log.schema), number)
+    assert (root / log_files.NEWEST_BATCH).read_json() == {"batch_id": 11}
+    assert (newest(2), listings()) == ([10, 11], [2])
+    (root / log_files.NEWEST_BATCH).write_json({"batch_id": 9})
+    assert newest(4) == [2, 9, 10, 11]
+
+
 def test_batch_task_and_file_counters_are_compared_as_numbers(spark, tmp_path):
     counters = [(9, 100_001, 0), (10, 99_999, 5000), (10, 100_000, 999), (10, 100_000, 1000)]
     for n, (batch, task, file) in enumerate(counters):
