@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from playloom.config import Run
-from playloom.functions.columns import named
+from playloom.functions.columns import named, record
 from playloom.functions.numbers import to_integer
 from playloom.operators.features import keyword_columns, keyword_features, named_features
 from playloom.plans.metadata import read_sheet
@@ -20,23 +23,32 @@ from playloom.sources.tables import AUDIO_FEATURES
 
 MEASUREMENT_SHEET = "measurements.csv"
 
+_DELIVERED = "delivered_name"
 _SHEET_KEYS = ("object_key", "row_key")
 _AUDIO_COLUMNS = ["analysis_audio_features" + (f".{n}" if n else "") for n in range(len(AUDIO_FEATURES))]
 
 
 def songs_from_sheet(root: Location, sheet: str = MEASUREMENT_SHEET) -> DataFrame:
-    """All deliveries of an ingested sheet of measurements, for ``SHEET_KEYWORD_FEATURES``."""
-    return read_sheet(root, sheet).records.drop("member")
+    """All deliveries of an ingested sheet, for ``SHEET_KEYWORD_FEATURES``. Columns carry their delivered names."""
+    ingested = read_sheet(root, sheet)
+    columns = (named(stored).alias(stored, metadata={_DELIVERED: name}) for name, stored in ingested.columns.items())
+    return ingested.records.select(*_SHEET_KEYS, *columns)
 
 
 def audio_from_sheet(root: Location, sheet: str = MEASUREMENT_SHEET) -> DataFrame:
     """The sheet's eight audio features, for ``SHEET_NAMED_FEATURES``. One that no delivery has is null."""
     ingested = read_sheet(root, sheet)
-    cells = (named(ingested.columns[name]) if name in ingested.columns else F.lit(None) for name in _AUDIO_COLUMNS)
-    features = (cell.cast("string").alias(name) for cell, name in zip(cells, _AUDIO_COLUMNS))
+    features = (ingested.cells(name).alias(name) for name in _AUDIO_COLUMNS)
     return ingested.records.select("object_key", to_integer(F.col("row_key")).alias("track_id"), *features)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A checksum of a table's column names and rows that doesn't depend on how the rows are ordered or stored."""
+    cells = (part for name in rows.columns for part in (named(name).isNull(), named(name)))
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(json.dumps([rows.columns, count, str(total)]).encode()).hexdigest()
+
+
 def _sheet_keyword_features(songs: DataFrame) -> DataFrame:
     """Deliveries decide a sheet's columns, so one without any feature is no error. It just has no usable record."""
     if not keyword_columns([name for name in songs.columns if name not in _SHEET_KEYS]):
@@ -46,12 +58,16 @@ def _sheet_keyword_features(songs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """A kind of feature table: how it is computed from the songs, and how its manifest describes that."""
+    """A kind of feature table: how it is computed from the songs, and how its manifest describes that.
+
+    A day's version is final once it is finished, unless the table ``follows_input``, as those of sheets do.
+    """
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
     normalization: str
     keys: str = "track_id bigint"
+    follows_input: bool = False
 
     def _table(self, root: Location, version: str) -> Location:
         return root / "features" / f"v{plain_name(version)}" / self.name
@@ -60,31 +76,53 @@ class FeatureTable:
         return root / "features" / f"v{plain_name(version)}" / f"{self.name}_manifest.json"
 
     def publish(self, songs: DataFrame, root: Location, run: Run) -> str:
-        """Write the day's version, unless its manifest shows that it is finished, and return its name."""
-        version = run.day
-        if self._manifest(root, version).read_json() is None:
-            features = self.compute(songs)
-            names = features.columns[len(StructType.fromDDL(self.keys)) :]
-            song_count = self._table(root, version).write(features, "csv")
-            self._manifest(root, version).write_json(
-                {
-                    "version": version,
-                    **run.stamp(),
-                    "n_songs": song_count,
-                    "n_features": len(names),
-                    "features": names,
-                    "normalization": self.normalization,
-                }
-            )
+        """Write the day's version and return its name.
+
+        A finished version stays as it is, or, if the table follows its input, as long as the fingerprint in its
+        manifest is that of the songs. So a restart writes nothing, and a further delivery on the same day gets in.
+        """
+        version, source = run.day, fingerprint(songs) if self.follows_input else None
+        manifest = self._manifest(root, version)
+        if earlier := manifest.read_json():
+            if earlier.get("input_fingerprint") == source:
+                return version
+            manifest.write_json({})
+        features = self.compute(songs)
+        columns = features.columns[len(StructType.fromDDL(self.keys)) :]
+        delivered = {field.name: field.metadata[_DELIVERED] for field in songs.schema if _DELIVERED in field.metadata}
+        song_count = self._table(root, version).write(features, "csv")
+        manifest.write_json(
+            {
+                "version": version,
+                **run.stamp(),
+                "input_fingerprint": source,
+                "n_songs": song_count,
+                "n_features": len(columns),
+                "features": [delivered.get(column, column) for column in columns],
+                "columns": columns,
+                "normalization": self.normalization,
+            }
+        )
         return version
 
-    def read(self, root: Location, version: str) -> DataFrame:
-        manifest = self._manifest(root, version).read_json()
-        if manifest is None:
+    def manifest(self, root: Location, version: str) -> dict[str, Any]:
+        """Refuses a version that is unfinished or being replaced."""
+        if not (manifest := self._manifest(root, version).read_json()):
             raise FileNotFoundError(f"{self._table(root, version)} has no manifest")
-        features = (StructField(name, DoubleType()) for name in manifest["features"])
+        return manifest
+
+    def read(self, root: Location, version: str) -> DataFrame:
+        features = (StructField(name, DoubleType()) for name in self.manifest(root, version)["columns"])
         return self._table(root, version).read(StructType([*StructType.fromDDL(self.keys), *features]), "csv")
 
+    def read_values(self, root: Location, version: str) -> DataFrame:
+        """One row per song and feature, with its delivered ``feature_name`` and its ``scaled_value``."""
+        manifest = self.manifest(root, version)
+        pairs = zip(manifest["features"], manifest["columns"])
+        values = F.array(*(record(feature_name=F.lit(name), scaled_value=named(column)) for name, column in pairs))
+        values = values.cast("array<struct<feature_name: string, scaled_value: double>>")
+        return self.read(root, version).select(*StructType.fromDDL(self.keys).names, F.inline(values))
+
 
 KEYWORD_FEATURES = FeatureTable("keyword_features", keyword_features, "every feature min-max scaled to 0..1")
 NAMED_FEATURES = FeatureTable("named_features", named_features, "tempo min-max scaled to 0..1, the others as measured")
@@ -93,10 +131,12 @@ SHEET_KEYWORD_FEATURES = FeatureTable(
     _sheet_keyword_features,
     KEYWORD_FEATURES.normalization,
     "object_key string, row_key string",
+    follows_input=True,
 )
 SHEET_NAMED_FEATURES = FeatureTable(
     "sheet_named_features",
     partial(named_features, carried=("object_key", "track_id")),
     NAMED_FEATURES.normalization,
     "object_key string, track_id bigint",
+    follows_input=True,
 )
