@@ -2,7 +2,7 @@
 
 from playloom.queries.catalog_sql import DECODE_PLAYLIST_TRACKS
 from playloom.queries.common_sql import LATEST_EVENTS, SKIPPED
-from playloom.queries.dataset_sql import dataset_steps
+from playloom.queries.dataset_sql import CHRONOLOGICAL_SPLIT, dataset_steps
 
 _TRAINING_SETS = f"""{dataset_steps()},
 held AS (SELECT DISTINCT session_id, train.ts, track_id FROM kept JOIN train USING (session_id))"""
@@ -62,3 +62,28 @@ candidates AS (
 SELECT request_id, rec_rank, track_id, score
 FROM rec_requests JOIN scores ON session_id = live_id AND rec_rank <= coalesce(top_n, 20)
 """
+
+EVALUATE_RECOMMENDERS = f"""
+WITH {dataset_steps()}, {LATEST_EVENTS}, tested AS (
+    SELECT split AS cohort, list(track_id ORDER BY pos, track_id) AS tracks
+    FROM kept JOIN ({CHRONOLOGICAL_SPLIT}) USING (session_id) WHERE split <> 'train' GROUP BY session_id, split
+    UNION ALL SELECT 'live', [track FOR track IN prefix_track_ids IF track IS NOT NULL] FROM latest
+), popular AS (
+    SELECT list(track_id ORDER BY n DESC, track_id)[:20] AS listed
+    FROM (SELECT track_id, count(*) AS n FROM kept SEMI JOIN train USING (session_id) GROUP BY track_id)
+), neighbors AS (
+    SELECT track_id, list(neighbor_id ORDER BY neighbor_rank) AS listed FROM ({TRACK_NEIGHBORS}) GROUP BY track_id
+), targets AS (
+    SELECT cohort, unnest(tracks[:len(tracks) - 1]) AS track_id, unnest(tracks[2:]) AS target FROM tested
+), answers AS (
+    SELECT 'popular' AS recommender, cohort, target, (FROM popular) AS listed FROM targets
+    UNION ALL SELECT 'neighbors', cohort, target, listed FROM targets LEFT JOIN neighbors USING (track_id)
+)
+SELECT recommender, cohort, count(target) AS target_count, count(list_position(listed, target)) AS hit_count,
+    len(list_distinct(flatten(list(coalesce(listed, []))))) AS listed_tracks,
+    hit_count / nullif(target_count, 0) AS hit_rate,
+    coalesce(sum(1 / list_position(listed, target)), 0) / nullif(target_count, 0) AS mrr
+FROM (SELECT recommender, unnest(['test_recent', 'test_holdout', 'live']) AS cohort
+      FROM (VALUES ('popular'), ('neighbors')) AS recommenders (recommender))
+LEFT JOIN answers USING (recommender, cohort) GROUP BY recommender, cohort
+"""

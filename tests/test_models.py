@@ -6,6 +6,7 @@ import pytest
 
 from playloom.config import DatasetParams, Run
 from playloom.models import factors, next_track
+from playloom.models.baselines import score_baselines
 from playloom.models.interactions import ranking_triplets
 from playloom.models.neighbors import track_neighbors
 from playloom.operators.splits import split_sessions
@@ -13,7 +14,7 @@ from playloom.plans import training
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
 from playloom.sources.tables import AUDIO_FEATURES, read_table, small_table
-from tests.helpers import assert_rows, at, data_dir, dicts, session, stored_rows, table, tuples
+from tests.helpers import assert_rows, at, data_dir, dicts, event, session, stored_rows, table, tuples
 
 RUN = Run(at(0))
 
@@ -210,3 +211,21 @@ def test_a_prediction_never_sees_its_target(spark):
     sessions = split_sessions(table(spark, "plays", plays), later_half, ["pos"])
     predictions = next_track.predict_last_track(next_track.fit(sessions), sessions)
     assert_rows(predictions.select("predicted_ids", "hit_rank"), [([3, 2, 4, 1, 5], 3), ([3, 2, 4, 1, 5], None)])
+
+
+def test_baseline_scores_worked_out_by_hand(spark):
+    histories = [("train", [1, 2]), ("train", [1, 2]), ("train", [1, 3]), ("test_recent", [1, 3, 3, 9, 1])]
+    rows = [(str(n), 0, split, list(enumerate(tracks))[::-1]) for n, (split, tracks) in enumerate(histories)]
+    schema = "session_id string, ts bigint, split string, plays array<struct<pos: bigint, track_id: bigint>>"
+    log = table(spark, "feedback_log", [event(2, tracks=[2, None, 1]), event(1, tracks=[5, 5, 5])])
+    assert_rows(
+        score_baselines(small_table(spark, rows, schema), log, length=2),
+        [
+            ("popular", "test_recent", 4, 1, 2, 0.25, 0.25),
+            ("popular", "test_holdout", 0, 0, 0, None, None),
+            ("popular", "live", 1, 1, 2, 1.0, 1.0),
+            ("neighbors", "test_recent", 4, 1, 3, 0.25, 0.125),
+            ("neighbors", "test_holdout", 0, 0, 0, None, None),
+            ("neighbors", "live", 1, 1, 1, 1.0, 1.0),
+        ],
+    )
