@@ -14,8 +14,9 @@ from playloom.operators.model_inputs import newest_vocabulary
 from playloom.operators.staging import spread
 from playloom.operators.support import flatten, is_engaged, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, build_dataset, publish_dataset
+from playloom.plans.exports import describe_export, export_vocabularies
 from playloom.plans.history import merge_feedback, rebuild_with_feedback, with_feedback_flag
-from playloom.plans.raw_files import load_session_chunks
+from playloom.plans.raw_files import CHUNK_PREFIX, load_session_chunks
 from playloom.session import fresh_folder
 from playloom.sources.objects import read_objects
 from playloom.sources.tables import read_table, small_table
@@ -44,7 +45,7 @@ def build_session_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dataset_from_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job straight from ingested session chunks, whichever of them are damaged or differ in layout."""
     root, run = fresh_folder(spark, "dataset"), Run()
-    raw_sessions = load_session_chunks(read_objects(spark, data_dir, "session_chunks"), root, run)
+    raw_sessions = load_session_chunks(read_objects(spark, data_dir, "session_chunks", CHUNK_PREFIX), root, run)
     return build_dataset(raw_sessions, root, run).sequences()
 
 
@@ -170,6 +171,14 @@ def publish_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [[facts[name] for name in schema.names]], schema)
 
 
+def export_dataset_vocabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a dataset version and export each vocabulary as one JSON object; one row per file as it is read back."""
+    root = fresh_folder(spark, "dataset")
+    version = publish_dataset(read_table(spark, data_dir, "plays"), root, PUBLICATION_RUN).version
+    export_vocabularies(root, version, root / "export")
+    return describe_export(root / "export", version)
+
+
 def merge_feedback_into_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listening history after live sessions were upserted into it, each play tagged by its source."""
     plays, log = (read_table(spark, data_dir, name) for name in ("plays", "feedback_log"))

@@ -200,3 +200,14 @@ WITH {_MERGED}, {dataset_steps("merged")}
 SELECT sequences.*, split, session_id IN (SELECT session_id FROM live) AS from_feedback
 FROM sequences JOIN splits USING (session_id)
 """
+
+EXPORT_DATASET_VOCABS = f"""
+WITH files AS (
+    SELECT 'v20260315-001' AS version, kind, count(idx) AS entry_count,
+        '{{' || coalesce(string_agg('"' || raw_id || '": ' || idx, ', ' ORDER BY idx), '') || '}}' AS body
+    FROM (VALUES ('item'), ('user')) AS kinds (kind) LEFT JOIN ({BUILD_VOCABS}) USING (kind) GROUP BY kind
+)
+SELECT version, kind, 'datasets/' || version || '/' || kind || '2idx.json' AS object_key, entry_count,
+    strlen(body) AS size_bytes, sha256(body) AS sha256
+FROM files
+"""
