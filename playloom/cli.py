@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 
 from playloom.config import DatasetParams, Run
 from playloom.plans import features as feature_tables
-from playloom.plans import history, metadata, monitoring, training
+from playloom.plans import history, metadata, monitoring, training, validation
 from playloom.plans.dataset import DatasetVersion, build_dataset
 from playloom.plans.entities import entity_catalog, ingest_entities, refresh_catalog
+from playloom.plans.exports import export_vocabularies
 from playloom.plans.feedback_batches import compact_batches
 from playloom.plans.ingest import run_ingest
 from playloom.plans.raw_files import load_session_chunks
 from playloom.plans.serving import VocabularyStore
 from playloom.plans.stages import STAGES, StageFailed, run_stages
-from playloom.plans.validation import validate_entities, validate_published_features
 from playloom.queries.index import all_queries
 from playloom.session import build_session
+from playloom.sources.archives import safe_name
+from playloom.sources.catalog_tables import read_catalog_table
 from playloom.sources.location import Location
 from playloom.sources.objects import read_objects
-from playloom.sources.tables import OBJECT_STORES, SCHEMAS, read_catalog_table, read_table
+from playloom.sources.tables import OBJECT_STORES, SCHEMAS, read_table
 from playloom.streaming.feedback_log import EVENTS_PER_FILE, FeedbackLogJob
 from playloom.streaming.intake import SessionIntakeJob
 from playloom.streaming.model_inputs import ModelInputsJob
@@ -100,15 +102,29 @@ def sheet_features(options: Options, root: Location) -> Summary:
         return {"version": feature_tables.SHEET_KEYWORD_FEATURES.publish(songs, root, Run())}
     table, this_run = feature_tables.SHEET_NAMED_FEATURES, Run()
     version = table.publish(feature_tables.audio_from_sheet(root, options.sheet), root, this_run)
-    checked = validate_published_features(table, version, root, this_run)
+    checked = validation.validate_published_features(table, version, root, this_run)
     return {"version": version, "accepted": checked.where("accepted").count()}
 
 
+def sheet_tracks(options: Options, root: Location) -> Summary:
+    """Validate an ingested track sheet by the song rules."""
+    checked = validation.validate_track_sheet(root, Run(), options.sheet)
+    return checked.selectExpr("count_if(accepted) AS accepted", "count_if(NOT accepted) AS rejected").first().asDict()
+
+
+def typed_sheet(options: Options, root: Location) -> Summary:
+    """Store a copy of an ingested sheet, or of one archive's part of it, with inferred column types."""
+    sheet = metadata.read_typed_sheet(root, options.sheet, options.archive)
+    target, types = root / "reports/typed" / safe_name(options.sheet, options.archive or ""), dict(sheet.records.dtypes)
+    columns = {name: types[stored] for name, stored in sheet.columns.items()}
+    return {"path": target.path, "rows": target.write(sheet.records), "types": columns}
+
+
 def entities(options: Options, root: Location) -> Summary:
     """Ingest the new entity archives and validate the tracks, users and playlists of all so far."""
     this_run = Run()
     ingest_entities(_objects(options, root), root, this_run)
-    return validate_entities(root, this_run)
+    return validation.validate_entities(root, this_run)
 
 
 def catalog(options: Options, root: Location) -> Summary:
@@ -145,6 +161,19 @@ def train(options: Options, root: Location) -> Summary:
     return {"model": training.model_folder(root, source.version, options.model).path}
 
 
+def baselines(options: Options, root: Location) -> Summary:
+    """Measure the popularity and neighbour recommenders on a dataset version's test sessions and the feedback log."""
+    source, log = _dataset(options, root), read_table(root.spark, options.input, "feedback_log")
+    scores = training.publish_baselines(source.split_sessions(), log, root, source.version, Run())
+    return {"scores": [row.asDict() for row in scores.collect()]}
+
+
+def export_vocabs(options: Options, root: Location) -> Summary:
+    """Write a dataset version's vocabularies as item2idx.json and user2idx.json, one JSON object each."""
+    target = Location(root.spark, options.to) if options.to else root
+    return export_vocabularies(root, _dataset(options, root).version, target)
+
+
 def reload_vocab(options: Options, root: Location) -> Summary:
     """Serve the newest vocabulary, or that of a training run."""
     vocabs = read_table(root.spark, options.input, "model_vocabs")
@@ -215,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("kind", choices=list(_FEATURES))
     command.add_argument("--sheet", default=feature_tables.MEASUREMENT_SHEET)
 
+    add(sheet_tracks, reads=False).add_argument("--sheet", default=validation.TRACK_SHEET)
+
+    command = add(typed_sheet, reads=False)
+    command.add_argument("sheet")
+    command.add_argument("--archive", help="key of the one archive to take; by default all")
+
     command = add_for_raw_files(dataset)
     command.add_argument("--version", help="name of the version; by default made from the UTC date")
     command.add_argument("--from-chunks", action="store_true", help="read the session chunks among the raw files")
@@ -225,6 +260,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("model", choices=list(_MODELS))
     add_version(command)
 
+    add_version(add(baselines))
+
+    command = add(export_vocabs, reads=False)
+    command.add_argument("--to", help="folder below which the files go; by default the output")
+    add_version(command)
+
     command = add(reload_vocab)
     command.add_argument("--run-id", help="training run to pin")
     command.add_argument("--date", help="its date as YYYY-MM-DD; by default today")

@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playloom.config import Run
+from playloom.operators.provenance import AUDIO_PREFIX
 from playloom.plans import metadata, raw_files
 from playloom.plans.features import KEYWORD_FEATURES
+from playloom.sources.catalog_tables import read_catalog_table
 from playloom.sources.location import Location
 from playloom.sources.objects import read_objects
-from playloom.sources.tables import read_catalog_table
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def _steps(data_dir: str, root: Location, run: Run) -> list[Step]:
         ),
         Step(
             "audio",
-            lambda: raw_files.record_downloads(read_objects(spark, data_dir), root, run),
+            lambda: raw_files.record_downloads(read_objects(spark, data_dir, below=AUDIO_PREFIX), root, run),
             lambda _: raw_files.read_downloads(root),
         ),
         Step(

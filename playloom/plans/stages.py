@@ -13,9 +13,10 @@ from playloom.plans.dataset import TABLE_COUNTS, build_dataset
 from playloom.plans.features import KEYWORD_FEATURES
 from playloom.plans.validation import read_validated, validate_catalog
 from playloom.session import in_parallel
+from playloom.sources.catalog_tables import read_catalog_table
 from playloom.sources.location import Location
 from playloom.sources.objects import read_objects
-from playloom.sources.tables import read_catalog_table, read_table
+from playloom.sources.tables import read_table
 
 
 class StageFailed(RuntimeError):

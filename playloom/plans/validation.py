@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playloom.config import Run
+from playloom.functions.numbers import to_integer
 from playloom.operators.features import named_features
 from playloom.operators.rules import CATALOG_RULES, RuleSet, accepted_rows
 from playloom.plans.entities import read_entity
 from playloom.plans.features import FeatureTable
+from playloom.plans.metadata import read_sheet
 from playloom.session import in_parallel
+from playloom.sources.catalog_tables import read_catalog_table
+from playloom.sources.deliveries import stored_names
 from playloom.sources.location import Location, plain_name
-from playloom.sources.tables import read_catalog_table, small_table, table_location
+from playloom.sources.tables import small_table, table_location
 
 logger = logging.getLogger(__name__)
 
+TRACK_SHEET = "raw_tracks.csv"
+SHEET_RULES = {"sheet_tracks": CATALOG_RULES["songs"]}
+
 
 def _clean_copy(root: Location, name: str) -> Location:
     return root / "validated" / plain_name(name)
@@ -103,6 +110,27 @@ def validate_entities(root: Location, run: Run) -> dict[str, Any]:
     return validate_tables(readers, root, run, CATALOG_RULES)
 
 
+def validate_track_sheet(root: Location, run: Run, sheet: str = TRACK_SHEET) -> DataFrame:
+    """Validate all deliveries of an ingested track sheet by the song rules, and return its records with their verdicts.
+
+    The clean copy, ``sheet_tracks``, keeps all columns. One that a rule needs and no delivery has is one of nulls. A
+    sheet that never came is left out of the report.
+    """
+    ingested, ((name, rules),) = read_sheet(root, sheet), SHEET_RULES.items()
+    checked = ["artist_name", "track_title", "track_listens"]
+    taken = ["object_key", "track_id", *checked, "failed_rules", "accepted"]
+    others = stored_names((column for column in ingested.columns if column not in checked), {}, taken)
+    tracks = ingested.records.select(
+        "object_key",
+        to_integer(F.col("row_key")).alias("track_id"),
+        *(ingested.cells(column).alias(others.get(column, column)) for column in (*checked, *others)),
+    )
+    if not ingested.columns:
+        logger.warning("sheet %s is missing and was not validated", sheet)
+    validate_tables({name: lambda: tracks} if ingested.columns else {}, root, run, SHEET_RULES)
+    return rules.check(tracks)
+
+
 def report_table(spark: SparkSession, report: Mapping[str, Any]) -> DataFrame:
     """A validation report with one row per table and rule."""
     rows = [

@@ -13,7 +13,8 @@ from playloom.operators.staging import spread
 from playloom.plans.features import KEYWORD_FEATURES, NAMED_FEATURES, FeatureTable
 from playloom.plans.validation import publish_cold_start_catalog, report_table, validate_catalog, validate_table
 from playloom.session import fresh_folder
-from playloom.sources.tables import AUDIO_FEATURES, SONG_DESCRIPTORS, read_catalog_table, read_table
+from playloom.sources.catalog_tables import read_catalog_table
+from playloom.sources.tables import AUDIO_FEATURES, SONG_DESCRIPTORS, read_table
 
 
 def _published(features: FeatureTable, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.config import Run
-from playloom.functions.columns import named
 from playloom.operators.entities import discover_columns, parse_lines, with_cells
+from playloom.operators.provenance import AUDIO_PREFIX, RAW_PREFIX
 from playloom.operators.relations import session_yield
 from playloom.operators.staging import checkpoint
-from playloom.plans import entities, features, feedback_batches, metadata, raw_files
+from playloom.plans import entities, features, feedback_batches, metadata, raw_files, validation
 from playloom.plans.ingest import run_ingest
 from playloom.plans.stages import run_stages
-from playloom.plans.validation import report_table, validate_entities, validate_published_features
 from playloom.session import fresh_folder
 from playloom.sources.archives import SHEET_SUFFIX, TAR_SUFFIX, extract_members
 from playloom.sources.entity_files import read_entity_lines
@@ -21,7 +20,7 @@ from playloom.sources.location import Location
 from playloom.sources.objects import read_objects, with_suffix
 from playloom.sources.sheets import sheet_cells
 from playloom.sources.tables import small_table
-from playloom.sources.vocab_json import read_vocabulary, read_vocabulary_objects, write_vocabulary
+from playloom.sources.vocab_json import VOCABULARY_PREFIX, read_vocabulary, read_vocabulary_objects, write_vocabulary
 
 # Header rows of the sheets in the store ``sheet_archives``; the others have two.
 EXPORT_HEADER_ROWS = {"raw_tracks.csv": 1, "genres.csv": 1}
@@ -41,16 +40,26 @@ def ingest_sheet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish scaled keyword features from all deliveries of the measurement sheet; one row per record and feature."""
     (root, run), table = _with_ingested_sheets(spark, data_dir), features.SHEET_KEYWORD_FEATURES
-    published = table.read(root, table.publish(features.songs_from_sheet(root), root, run))
-    values = F.create_map(*(part for name in published.columns[2:] for part in (F.lit(name), named(name))))
-    cells = F.explode(values.cast("map<string,double>")).alias("feature_name", "scaled_value")
-    return published.select("object_key", "row_key", cells)
+    return table.read_values(root, table.publish(features.songs_from_sheet(root), root, run))
 
 
 def validate_sheet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight named features of the measurement sheet and validate the file; one row per published record."""
     (root, run), table = _with_ingested_sheets(spark, data_dir), features.SHEET_NAMED_FEATURES
-    return validate_published_features(table, table.publish(features.audio_from_sheet(root), root, run), root, run)
+    version = table.publish(features.audio_from_sheet(root), root, run)
+    return validation.validate_published_features(table, version, root, run)
+
+
+def validate_sheet_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the track sheet and publish the records that pass the song rules; one row per record with its verdict."""
+    checked = validation.validate_track_sheet(*_with_ingested_sheets(spark, data_dir))
+    values = "track_id", "artist_name", "track_title", "track_listens"
+    return checked.select("object_key", *values, "failed_rules", "accepted")
+
+
+def typed_sheet_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the ingested sheets as integers, decimals or text, by the type of their column in each delivery."""
+    return metadata.read_typed_cells(_with_ingested_sheets(spark, data_dir)[0])
 
 
 def ingest_metadata_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +93,8 @@ def refresh_entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_feedback_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the feedback service's batch files into one log by day; one row per event, with its file's recency."""
     root = fresh_folder(spark, "daily-log")
-    feedback_batches.compact_batches(read_objects(spark, data_dir, "feedback_batches"), root, Run())
+    batches = read_objects(spark, data_dir, "feedback_batches", feedback_batches.BATCH_PREFIX)
+    feedback_batches.compact_batches(batches, root, Run())
     return feedback_batches.read_daily_log(root)
 
 
@@ -108,7 +118,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the sheets and entity files of all readable archives; one row per file with its checksum and place."""
-    members = checkpoint(extract_members(read_objects(spark, data_dir), fresh_folder(spark, "members")))
+    members = extract_members(read_objects(spark, data_dir), fresh_folder(spark, "members"))
     return members.where(F.col("error").isNull()).select("object_key", "member", "size_bytes", "sha256", "stored_path")
 
 
@@ -130,7 +140,8 @@ def discover_entity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_session_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the session chunks under one schema, whatever columns and types each file has."""
-    return raw_files.load_session_chunks(read_objects(spark, data_dir), fresh_folder(spark, "chunks"), Run())
+    chunks = read_objects(spark, data_dir, below=raw_files.CHUNK_PREFIX)
+    return raw_files.load_session_chunks(chunks, fresh_folder(spark, "chunks"), Run())
 
 
 def session_chunk_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,23 +153,24 @@ def validate_ingested_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the entity archives and validate their tracks, users and playlists; one row per table and rule."""
     root, run = fresh_folder(spark, "entities"), Run()
     entities.ingest_entities(read_objects(spark, data_dir), root, run)
-    return report_table(spark, validate_entities(root, run))
+    return validation.report_table(spark, validation.validate_entities(root, run))
 
 
 def file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksum and size of every raw file with its source's totals, so that a dataset can be traced to its bytes."""
-    return raw_files.record_provenance(read_objects(spark, data_dir), fresh_folder(spark, "provenance"), Run())
+    files = read_objects(spark, data_dir, below=RAW_PREFIX)
+    return raw_files.record_provenance(files, fresh_folder(spark, "provenance"), Run())
 
 
 def audio_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per chunked audio download: what is stored, what is missing, and where a transfer must resume."""
     root = fresh_folder(spark, "downloads")
-    raw_files.record_downloads(read_objects(spark, data_dir), root, Run())
+    raw_files.record_downloads(read_objects(spark, data_dir, below=AUDIO_PREFIX), root, Run())
     return raw_files.read_downloads(root)
 
 
 def read_vocab_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of older datasets' single-object vocabularies, rewritten as JSON lines and read back."""
     target = fresh_folder(spark, "vocabularies")
-    write_vocabulary(read_vocabulary_objects(read_objects(spark, data_dir)), target)
+    write_vocabulary(read_vocabulary_objects(read_objects(spark, data_dir, below=VOCABULARY_PREFIX)), target)
     return read_vocabulary(target, "version", "kind")

@@ -67,22 +67,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_location(spark, data_dir, name).read(SCHEMAS[name])
 
 
-def read_catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns that any of its files has, the known ones in their declared types.
-
-    Catalog deliveries gain and lose columns. Extra ones pass through, and one that no file has stays missing instead
-    of turning into a column of nulls, which validation would take for bad data.
-    """
-    delivered = spark.read.parquet(table_location(spark, data_dir, name).path, mergeSchema=True)
-    declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
-    retyped = {
-        field.name: delivered[field.name].try_cast(declared[field.name])
-        for field in delivered.schema
-        if declared.get(field.name, field.dataType) != field.dataType
-    }
-    return delivered.withColumns(retyped) if retyped else delivered
-
-
 def read_folders(
     spark: SparkSession, folders: Sequence[Location], schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -86,6 +86,32 @@ def test_a_column_that_only_a_later_file_has_is_validated(root, tmp_path):
     assert_rows(read_validated(root, "catalog_tracks"), [{"id": 1, "track_name": "a", "playcount": None}])
 
 
+@pytest.mark.parametrize("files_per_wave", [2, 100])
+def test_files_that_differ_in_their_types_are_validated_with_no_row_lost(root, tmp_path, monkeypatch, files_per_wave):
+    monkeypatch.setattr("playloom.sources.catalog_tables._FILES_PER_WAVE", files_per_wave)
+    deliveries = {
+        "day=1/a[1]": {"id": [2**62 + 1], "playcount": ["5"], "rank": pa.array([1], pa.int32()), "note": [7]},
+        "day=1/b": {"id": [2.0, 2.5, float("nan")], "playcount": [3, 3, 3], "rank": [2**40] * 3, "score": [1] * 3},
+        "day=2/c": {"ID": ["3", "4"], "playcount": [float("nan"), -1.0], "note": ["x", "y"], "score": [0.5, 0.5]},
+        "day=2/d": {"id": [5], "playcount": [None], "note": [[1, 2]], "score": [None], "tags": [["a"]]},
+        "day=2/_attempt": {"id": [6]},
+    }
+    for name, columns in deliveries.items():
+        (path := tmp_path / "listeners.parquet" / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), path)
+    report = validate_catalog(str(tmp_path), root, RUN)["datasets"]["listeners"]
+    assert (report["total_rows"], [check["rejected"] for check in report["checks"]]) == (7, [2, 1])
+    assert_rows(
+        read_validated(root, "listeners").select("id", "playcount", "rank", "note", "score", "tags", "day"),
+        [
+            (2**62 + 1, 5.0, 1, "7", None, None, 1),
+            (2, 3.0, 2**40, None, 1.0, None, 1),
+            (3, None, None, "x", 0.5, None, 2),
+            (5, None, None, "[1,2]", None, ["a"], 2),
+        ],
+    )
+
+
 def test_clean_copies_hold_exactly_the_accepted_rows(spark, root, odd_dir):
     validate_catalog(odd_dir, root, RUN)
     for name, rule_set in CATALOG_RULES.items():

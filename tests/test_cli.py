@@ -33,6 +33,8 @@ def test_build_train_and_monitor(spark, run, tmp_path):
     manifest = run("dataset", "--input", data_dir("sf0.001"), *choices)
     assert (manifest["params"]["min_item_support"], manifest["params"]["max_passes"]) == (2, None)
     assert run("train", "next_track")["model"].endswith("models/v1/next_track")
+    assert len(run("baselines", "--input", data_dir("sf0.001"))["scores"]) == 6
+    assert list(run("export-vocabs").values()) == [manifest["stats"]["num_items"], manifest["stats"]["num_users"]]
     (metrics,) = run("monitor", "--input", log, "--version", "v1", exits_with=EXIT_ALERT)["metrics"]
     assert metrics["baseline_length"] == manifest["baseline"]["length"] > 1
 
@@ -66,6 +68,8 @@ def test_the_commands_for_deliveries(run, deliver):
     folder = deliver(files)
     assert run("sheets", "--input", folder, "--header-rows", "measurements.csv", "1") == {"ok": 1}
     assert run("sheet-features", "named") == {**run("sheet-features", "keyword"), "accepted": 1}
+    assert run("sheet-tracks", "--sheet", "measurements.csv") == {"accepted": 0, "rejected": 2}
+    assert run("typed-sheet", "measurements.csv", "--archive", "a.zip")["types"]["tempo"] == "double"
     assert run("catalog", "--input", folder) == {"deliveries": 1}
     assert run("compact", "--input", folder) == {"new_events": 1}
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from playloom.config import Run
+from playloom.operators.cell_types import MISSING_MARKS
 from playloom.operators.features import FEATURE_KEYWORDS
 from playloom.plans import entities
 from playloom.plans.feedback_batches import BATCH_PREFIX, compact_batches, read_daily_log
@@ -41,6 +42,10 @@ def number(cell):
     return float(cell) if is_decimal and math.isfinite(float(cell)) else None
 
 
+def integer(cell):
+    return int(cell) if re.fullmatch("[+-]?[0-9]+", cell or "") and -(2**63) <= int(cell) < 2**63 else None
+
+
 def dense(records, names, least):
     numeric = [(key, row_key, [number(cells.get(name)) for name in names]) for key, row_key, cells in records]
     return [record for record in numeric if len(names) - record[2].count(None) >= least]
@@ -86,6 +91,37 @@ def test_validated_sheet_features_against_plain_python(spark, folder):
     assert_rows(ingest.validate_sheet_features(spark, folder), expected)
 
 
+def test_validated_sheet_tracks_against_plain_python(spark, folder):
+    expected = []
+    for key, row_key, cells in sheet_tables(folder)[1]["raw_tracks.csv"]:
+        artist, title, listens = cells.get("artist_name"), cells.get("track_title"), number(cells.get("track_listens"))
+        broken = {
+            "track_id not null": integer(row_key) is None,
+            "artist_name not null": artist is None,
+            "track_listens >= 0": (listens or 0) < 0,
+            "track_title not null": title is None,
+        }
+        failed = [rule for rule, is_broken in broken.items() if is_broken]
+        expected.append((key, integer(row_key), artist, title, listens, failed, not failed))
+    assert_rows(ingest.validate_sheet_tracks(spark, folder), expected)
+
+
+def test_typed_cells_against_plain_python(spark, folder):
+    readers = {"bigint": lambda cell: integer(cell.strip(" ")), "double": number, "string": str}
+    cells, types, expected = [], defaultdict(set), []
+    for sheet, records in sheet_tables(folder)[1].items():
+        for key, row_key, filled in records:
+            cells += [(sheet, key, row_key, name, cell) for name, cell in filled.items() if cell not in MISSING_MARKS]
+    for sheet, key, _, name, cell in cells:
+        for group in (types[sheet, key, name], types[sheet, name]):
+            group.add(next(kind for kind, read in readers.items() if read(cell) is not None))
+    for sheet, key, row_key, name, cell in cells:
+        own, overall = (max(group, key=list(readers).index) for group in (types[sheet, key, name], types[sheet, name]))
+        values = (read(cell) if kind == own else None for kind, read in readers.items())
+        expected.append((sheet, key, row_key, name, own, overall, *values))
+    assert_rows(ingest.typed_sheet_view(spark, folder), expected)
+
+
 def test_the_dataset_from_chunks_equals_that_from_their_rows(spark, folder, tmp_path):
     rows = [row for data in stored_files(folder, "session_chunks").values() for row in parquet_rows(data)]
     keyed = ((row.get("id"), row.get("timestamp"), row.get("relations")) for row in rows)
