@@ -78,7 +78,8 @@ _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, confidence
 
 @dataclass(frozen=True)
 class Bootstrap:
-    max_rounds: int = 5
+    # By default the rounds go on until one finds nothing new.
+    max_rounds: int | None = None
     min_identifier_chars: int = 6
     # A pattern's score for a kind is the confidence of its instances of that kind, over all its instances plus
     # ``doubt``. It is trusted from ``min_score`` on, if ``min_support`` distinct instances back it.
@@ -297,8 +298,9 @@ def _propagate(seeds: DataFrame, edges: Staged, bootstrap: Bootstrap, store: Sto
             .where((F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_score))
             .select("pattern", "kind", "score")
         )
-        if (number := number + 1) > bootstrap.max_rounds:
+        if number == bootstrap.max_rounds:
             return entities, trusted.frame
+        number += 1
         best = F.max(F.struct("score", "kind")).alias("best")
         claimed = lookup(edges, trusted, "pattern").groupBy("instance").agg(best)
         unseen = lookup(claimed, entities, "instance", "left_anti", skewed=False)

@@ -57,6 +57,15 @@ def test_long_runs_take_linear_time_and_no_stack(spark):
     assert found == {1: [], 2: [], 3: [("email", 0, 200_003)], 4: ips}
 
 
+def test_the_rounds_go_on_until_nothing_new_is_found(spark):
+    cues = [f"Code {letter}:" for letter in "abcdefg"]
+    texts = [f"{cue} ID-{1000 + n + step}" for n, cue in enumerate(cues) for step in (0, 1)]
+    known = small_table(spark, [("ID-1000", "badge")], "instance string, kind string")
+    trusting = Bootstrap(doubt=0, min_score=0.001, min_support=1)
+    found = find_personal_data(documents(spark, enumerate(texts)), known, trusting)
+    assert sorted((row[0], row[3]) for row in tuples(found.entities)) == [(f"ID-{1000 + n}", n) for n in range(8)]
+
+
 def test_contexts_lead_to_unseen_identifiers_round_by_round(spark, as_if_huge):
     texts = [f"Please ring +1 555 010 {1000 + n} today" for n in range(60)]
     texts += [f"Please ring 555-{2000 + n} today" for n in range(12)]
