@@ -42,9 +42,11 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, lear
         chance = 1 / (1 + np.exp(-score))
         active = np.abs(chance - labels) > _SETTLED
         gradient, hessian = (chance - labels)[active], (chance * (1 - chance))[active]
-        bins, at = np.asfortranarray(binned[active]), np.zeros(len(gradient), np.intp)
+        bins, at = binned[active], np.zeros(len(gradient), np.intp)
+        sums = _histograms(bins, at, 1, gradient, hessian)
         for width in 2 ** np.arange(depth):
-            feature, cut = _best_splits(bins, at, width, gradient, hessian)
+            sums = _of_children(sums, bins, at, gradient, hessian) if width > 1 else sums
+            feature, cut = _best_splits(sums)
             model.features[tree, width : 2 * width] = feature
             for node in np.flatnonzero(cut < _BINS):
                 model.thresholds[tree, width + node] = cuts[feature[node]][cut[node]]
@@ -55,15 +57,29 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, lear
     return model
 
 
-def _best_splits(bins: np.ndarray, at: np.ndarray, nodes: int, gradient: np.ndarray, hessian: np.ndarray) -> tuple:
-    """For each node of a level, the feature and the last bin that goes left; ``_BINS`` if no split gains anything."""
+def _histograms(bins: np.ndarray, at: np.ndarray, nodes: int, *values: np.ndarray) -> np.ndarray:
+    """The sums of the values by node, feature and bin."""
+    sums, first = np.empty((len(values), nodes, bins.shape[1], _BINS)), at * _BINS
+    for feature, column in enumerate(np.ascontiguousarray(bins.T)):
+        cells = first + column
+        sums[:, :, feature] = [np.bincount(cells, own, nodes * _BINS).reshape(nodes, -1) for own in values]
+    return sums
+
 
-    def left_sums(values: np.ndarray) -> np.ndarray:
-        histograms = [np.bincount(at * _BINS + column, values, nodes * _BINS).reshape(nodes, -1) for column in bins.T]
-        return np.stack(histograms, axis=1).cumsum(axis=2)
+def _of_children(parents: np.ndarray, bins: np.ndarray, at: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """The next level's histograms. Only the smaller child's rows are summed; the other has the rest of the parent's."""
+    pairs = np.arange(parents.shape[1])
+    smaller = 2 * pairs + np.bincount(at, minlength=2 * len(pairs)).reshape(-1, 2).argmin(axis=1)
+    rows, sums = at == smaller[at // 2], parents.repeat(2, axis=1)
+    sums[:, smaller] = _histograms(bins[rows], at[rows] // 2, len(pairs), *(own[rows] for own in values))
+    sums[:, smaller ^ 1] -= sums[:, smaller]
+    return sums
 
-    g, h = left_sums(gradient), left_sums(hessian)
+
+def _best_splits(histograms: np.ndarray) -> tuple:
+    """For each node of a level, the feature and the last bin that goes left; ``_BINS`` if no split gains anything."""
+    g, h = histograms.cumsum(axis=3)
     g_all, h_all = g[..., -1:], h[..., -1:]
-    gain = (g**2 / (h + _L2) + (g_all - g) ** 2 / (h_all - h + _L2) - g_all**2 / (h_all + _L2)).reshape(nodes, -1)
+    gain = (g**2 / (h + _L2) + (g_all - g) ** 2 / (h_all - h + _L2) - g_all**2 / (h_all + _L2)).reshape(len(g), -1)
     feature, cut = np.divmod(gain.argmax(axis=1), _BINS)
     return feature, np.where(gain.max(axis=1) > 0.1, cut, _BINS)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from playloom.llm.batches import Batches, cuts, map_columns
 from playloom.llm.boosting import BoostedTrees, fit_trees
 from playloom.llm.corpus import over_all_cores, text_or_empty
-from playloom.llm.html_features import FURNITURE_TAGS, Forest, landmarks, node_features
+from playloom.llm.html_features import FURNITURE_TAGS, Forest, node_features
 from playloom.llm.html_layouts import ANSWER_TOKEN, composed_page
-from playloom.llm.html_tree import Node, parse_page, text_of
+from playloom.llm.html_tree import FURNITURE_TOKENS, Node, parse_page, text_of
 from playloom.operators.ordering import among_first
 
 _TELLING_TAGS = (FURNITURE_TAGS | {"article", "main"}) - {"form"}
@@ -91,9 +91,9 @@ def fit_extractor(pages: DataFrame, training: Training = Training(), answers: st
 
     def from_layouts(batches: Batches) -> Iterator[tuple]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            forest = Forest([parse_page(composed_page(training.seed * training.composed_pages + number))])
-            in_answer = forest.above(forest.named(frozenset({ANSWER_TOKEN}))) > 0
-            yield _examples(forest, forest.below(in_answer) > 0, training)
+            nodes = parse_page(composed_page(training.seed * training.composed_pages + number))
+            in_answer = (marked := Forest([nodes])).above(marked.named(frozenset({ANSWER_TOKEN}))) > 0
+            yield _examples(Forest([list(map(_unmarked, nodes))]), marked.below(in_answer) > 0, training)
 
     sampled = map_columns(sample.orderBy("html", "answer").limit(training.sample_pages), from_sample, _EXAMPLES)
     composed = map_columns(spark.range(training.composed_pages), from_layouts, _EXAMPLES)
@@ -110,17 +110,28 @@ def _decoded(htmls: pa.Array) -> list[str]:
 
 
 def _labels(forest: Forest, answer: str | None) -> np.ndarray | None:
-    """Which nodes of one page hold main text, or ``None`` if neither an answer nor the markup tells."""
+    """Which nodes of one page hold main text, or ``None`` if neither an answer nor the markup tells.
+
+    Markup tells only where it leaves no doubt: one ``article`` holds a fair share of the text, and nothing in or
+    around it has a tag or a name that furniture might have.
+    """
     if answer is None:
-        marks = landmarks(forest)
-        return marks["holds_content"] if marks["marked"].any() else None
+        article = forest.tagged({"article"})
+        labels = forest.below(forest.above(article) * forest.own_chars) > 0
+        doubtful = labels & (forest.tagged(FURNITURE_TAGS) | forest.named(FURNITURE_TOKENS))
+        is_plain = article.sum() == 1 and 4 * forest.chars[article].sum() > forest.chars[0] and not doubtful.any()
+        return labels if is_plain else None
     answer = f" {' '.join(answer.split())} "
     quoted = forest.values(bool(words := text.split()) and f" {' '.join(words)} " in answer for text in forest.texts)
     return forest.below(quoted) > 0
 
 
+def _unmarked(node: Node) -> Node:
+    return replace(node, names=tuple(name for name in node.names if name[1] != ANSWER_TOKEN))
+
+
 def _disguised(node: Node) -> Node:
-    return replace(node, tag="div" if node.tag in _TELLING_TAGS else node.tag, tokens=frozenset())
+    return replace(node, tag="div" if node.tag in _TELLING_TAGS else node.tag, names=())
 
 
 def _examples(forest: Forest, labels: np.ndarray, training: Training) -> tuple[list, np.ndarray]:

@@ -7,11 +7,21 @@ from collections.abc import Collection, Sequence
 
 import numpy as np
 
-from playloom.llm.html_tree import CONTENT_TOKENS, FURNITURE_TOKENS, TEXT, Node
+from playloom.llm.html_tree import (
+    BLOCK_TAGS,
+    CONTENT_TOKENS,
+    FURNITURE_GROUPS,
+    FURNITURE_TOKENS,
+    NAMING_ATTRIBUTES,
+    TEXT,
+    Node,
+    tokens_of,
+)
 
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 _TAG_GROUPS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr td th", "blockquote pre", TEXT)
+_HEADING_CHARS = 200
 # Words typical of notices and other furniture, looked for in short blocks.
 _NOTICE = re.compile("©|copyright|rights reserved|cookie|privacy|subscri|newsletter|advertis|sponsor|comments|reply")
 _NOTICE_CHARS = 300
@@ -45,7 +55,7 @@ class Forest:
         return np.array([tag in tags for tag in self._tag_codes])[self.tags]
 
     def named(self, tokens: frozenset[str]) -> np.ndarray:
-        return self.values(not tokens.isdisjoint(node.tokens) for node in self.nodes) > 0
+        return self.values(bool(node.names and tokens & node.tokens) for node in self.nodes) > 0
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """Sums over each node's subtree."""
@@ -56,6 +66,13 @@ class Forest:
         """How many of each node and its ancestors are flagged."""
         return np.cumsum(flags - np.bincount(self.ends[flags], minlength=len(flags) + 1)[:-1])
 
+    def nearest_above(self, flags: np.ndarray) -> np.ndarray:
+        """The nearest flagged one of each node and its ancestors, or else its root."""
+        nearest = np.where(flags, self.index, self.parent)
+        while (nearest[nearest] != nearest).any():
+            nearest = nearest[nearest]
+        return nearest
+
     def among_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, values * self.is_child, len(self.nodes))
 
@@ -77,39 +94,52 @@ class Forest:
         return self.above(np.array(worth) <= 0) == 0
 
 
-def landmarks(forest: Forest) -> dict[str, np.ndarray]:
-    """What a page's markup says about each node: whether it lies in furniture, and in the page's marked content."""
-    has_h1, share = forest.below(forest.tagged({"h1"})) > 0, forest.chars / np.maximum(forest.chars[forest.root], 1)
-    article, main = forest.tagged({"article"}), forest.tagged({"main"})
-    content_named, furniture_named = forest.named(CONTENT_TOKENS), forest.named(FURNITURE_TOKENS)
-    # Whatever its name, a wrapper of the headline and most of the page is no furniture, nor is an article's heading.
-    wrapper = (has_h1 | (forest.below(main) > 0)) & (share > 0.5) & (forest.below(forest.own_chars > 0) > 1)
-    wrapper &= ~forest.tagged({"header"}) & ~forest.named(frozenset({"header", "masthead", "banner"}))
-    heading = has_h1 & (forest.above(article | main | content_named) > 0)
-    furniture = (forest.tagged(FURNITURE_TAGS) | furniture_named) & ~wrapper & ~heading
-    in_furniture = forest.above(furniture) > 0
-
-    usable = forest.below(forest.own_chars * ~in_furniture)
-    headline_chars = forest.below(forest.own_chars * (~in_furniture & (forest.above(forest.tagged({"h1"})) > 0)))
-    in_content, marked = np.zeros(len(share), np.bool_), np.zeros(len(share), np.bool_)
-    for marks in (article, content_named & has_h1 & ~furniture_named, main | content_named & ~furniture_named):
-        marks = marks & ~in_furniture & (usable > headline_chars)
-        # Of nested marks, an outer one yields to an inner one that has the headline.
-        inside = forest.above(marks & (forest.below(marks & has_h1) == (marks & has_h1))) > 0
-        decides = ~marked & (4 * forest.below(forest.own_chars * (inside & ~in_furniture)) > usable)[forest.root]
-        in_content, marked = in_content | (inside & decides), marked | decides
-    holds_content = forest.below((forest.own_chars > 0) & in_content & ~in_furniture) > 0
-    return {
-        "content_named": content_named,
-        "furniture_named": furniture_named,
-        "furniture": furniture,
-        "in_furniture": in_furniture,
-        "only_furniture": usable == 0,
-        "in_content": in_content,
-        "in_article": (forest.above(article) > 0) & holds_content,
-        "holds_content": holds_content,
-        "marked": marked,
-    }
+def _token_features(names: tuple[tuple[str, str], ...]) -> list[float]:
+    """Per attribute, how much of any one name consists of furniture words; then what kind of words occur."""
+    values, shares, leading, words = dict(names), [], False, set()
+    for attribute in NAMING_ATTRIBUTES:
+        value = values.get(attribute, "")
+        own = list(filter(None, map(tokens_of, value.split() if attribute == "class" else [value])))
+        shares.append(max((sum(token in FURNITURE_TOKENS for token in name) / len(name) for name in own), default=0))
+        leading |= any(name[0] in FURNITURE_TOKENS for name in own[:1])
+        words.update(*own)
+    groups = (not words.isdisjoint(group.split()) for group in FURNITURE_GROUPS.values())
+    return [max(shares), not words.isdisjoint(CONTENT_TOKENS), leading, *shares, *groups]
+
+
+def _markup_features(forest: Forest, shape: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """What its tags and attributes say about a node, and about the nearest ancestors that might be furniture.
+
+    A word such as "related" or "social" can name a sidebar as well as a chapter. So a node gets the whole evidence on
+    such an ancestor, its ``shape`` included, and whether its names merely echo its own heading.
+    """
+
+    def echo(node: int) -> float:
+        words = forest.nodes[node].tokens
+        return len(words & set(tokens_of(forest.texts[first_text[node]][:_HEADING_CHARS]))) / len(words)
+
+    codes: dict[tuple, int] = {}
+    numbers = forest.values(codes.setdefault(node.names, len(codes)) for node in forest.nodes)
+    tokens = np.array(list(map(_token_features, codes)), np.float32)[numbers].T
+    is_suspect, echoes, last = tokens[0] > 0, np.zeros(len(numbers)), len(numbers) - 1
+    first_text = np.minimum.accumulate(np.where(forest.own_chars > 0, forest.index, last)[::-1])[::-1]
+    echoes[is_suspect] = list(map(echo, np.flatnonzero(is_suspect)))
+
+    article, main, is_frame = forest.tagged({"article"}), forest.tagged({"main"}), forest.tagged(FURNITURE_TAGS)
+    is_marked, inline = article | main | (tokens[1] > 0), ~forest.tagged({*BLOCK_TAGS, TEXT, "body"})
+    suspect, frame, marked = (forest.nearest_above(flags) for flags in (is_suspect, is_frame, is_marked))
+    tags = [inline, *(forest.tagged(group.split()) for group in _TAG_GROUPS)]
+    in_marked = forest.above(is_marked)
+    about_suspect = [*tokens, echoes, *shape, in_marked, article, forest.tagged({"div"}), inline, tags[3], tags[6]]
+    about_frame = [is_frame, *shape, in_marked, forest.tagged({"header"}), forest.tagged({"form"})]
+    return [
+        *tags,
+        *(np.where(is_suspect[suspect], values[suspect], -1) for values in about_suspect),
+        *(np.where(is_frame[frame], values[frame], -1) for values in about_frame),
+        *(np.where(is_marked[marked], values[marked], -1) for values in shape),
+        *map(forest.above, (article, main, is_suspect, tokens[0] == 1)),
+        *(forest.below(flags)[forest.root] for flags in (article, is_marked)),
+    ]
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -161,6 +191,6 @@ def node_features(forest: Forest) -> np.ndarray:
             siblings.append(np.full(len(index), -1.0))
             siblings[-1][own] = values[other]
 
-    markup = [*landmarks(forest).values(), *(forest.tagged(group.split()) for group in _TAG_GROUPS)]
+    markup = _markup_features(forest, [*subtree[:2], holds_headline, (index <= core) & (core < ends)])
     columns = [*subtree, *(values[parent] for values in subtree), *density, *place, *siblings, *markup]
     return np.stack(columns, axis=1, dtype=np.float32)

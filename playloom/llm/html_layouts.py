@@ -6,7 +6,7 @@ import random
 
 from playloom.llm.html_tree import FURNITURE_TOKENS
 
-# The class that marks the main text of a composed page. It is in no list of attribute tokens, so no feature sees it.
+# The name that marks the main text of a composed page. It is taken off before any feature is computed.
 ANSWER_TOKEN = "answer"
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et".split()
@@ -16,11 +16,13 @@ _NOTICES = ("We use cookies.", "© All rights reserved.", "Advertisement", "Subs
 def composed_page(seed: int) -> str:
     """A page of filler words: an article among menus, sidebars, notices, adverts, forms and reader comments.
 
-    A page names its parts by semantic tags, by classes, by both or not at all, and some name only some of them.
+    A page names its parts by semantic tags, by classes, by both or not at all, and some name only some of them. Many
+    articles are about topics that furniture is named after, and carry those words in their own ids, classes and labels.
     """
     draw = random.Random(seed)
     with_tags, with_classes = draw.choice((0, 0, 0.7, 1, 1)), draw.choice((0, 0, 0.7, 1))
     stops, wordiness = draw.choice((0, 0.05, 0.15, 0.25)), draw.choice((8, 25, 50, 90))
+    topical, topics = draw.choice((0, 0, 0.3, 0.8)), sorted(FURNITURE_TOKENS)
 
     def words(least: int, most: int) -> str:
         filler = draw.choices(_FILLER, k=draw.randint(least, most))
@@ -32,10 +34,17 @@ def composed_page(seed: int) -> str:
     def maybe(chance: float, part) -> str:
         return part() if draw.random() < chance else ""
 
-    def box(tag: str, names: str, inner: str, named: bool = False) -> str:
-        tag = tag if tag == "form" or draw.random() < with_tags else "div"
-        name = draw.choice(names.split()) if named or draw.random() < with_classes else "box"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+    def box(tag: str, names: str, inner: str, named: bool = False, further: str = "") -> str:
+        tag = tag if tag in ("form", "span") or draw.random() < with_tags else "div"
+        if not named and draw.random() >= with_classes:
+            return f'<{tag} class="box {further}">{inner}</{tag}>'
+        name = draw.choice(("{}", "{}", "{}", "{}-box", "{}Area", "site-{}")).format(draw.choice(names.split()))
+        attributes = draw.choice(('class="{} {}"', 'class="{} {}"', 'class="wide {} {}"', 'id="{}" class="{}"'))
+        return f"<{tag} {attributes.format(name, further)}>{inner}</{tag}>"
+
+    def topic() -> list[str]:
+        title = [draw.choice(topics), *draw.choices(_FILLER, k=draw.choice((1, 1, 2, 4)))]
+        return draw.sample(title, len(title))
 
     def link(most: int = 2) -> str:
         return f"<a>{words(1, most)}</a>"
@@ -48,7 +57,7 @@ def composed_page(seed: int) -> str:
         return draw.choice(("{}", "<p>{}</p>")).format(f"{prefix} {words(least, most)} {maybe(0.4, link)}")
 
     def advert(named: bool = False) -> str:
-        names, text = " ".join(sorted(FURNITURE_TOKENS)), plain(3, 25, maybe(0.5, lambda: draw.choice(_NOTICES)))
+        names, text = " ".join(topics), plain(3, 25, maybe(0.5, lambda: draw.choice(_NOTICES)))
         return box(draw.choice(("div", "aside")), names, text, named)
 
     def form() -> str:
@@ -69,15 +78,37 @@ def composed_page(seed: int) -> str:
         title = maybe(0.7, lambda: f"<h3>{draw.choice(('Comments', words(1, 2)))}</h3>")
         return box("section", "comments discussion responses", title + some(comment, 1, 5) + maybe(0.4, form), named)
 
-    def answer(tag: str, inner: str) -> str:
-        return f'<{tag} class="{ANSWER_TOKEN}">{inner}</{tag}>'
+    def answer(tag: str, inner: str, attributes: str = "") -> str:
+        return f'<{tag} itemprop="{ANSWER_TOKEN}" {attributes}>{inner}</{tag}>'
+
+    def mention() -> str:
+        tag, attribute = draw.choice(("a", "span")), draw.choice(("aria-label", "aria-label", "class", "id"))
+        name = (" " if attribute == "aria-label" else "-").join(topic())
+        return f'<{tag} {attribute}="{name}">{words(1, 3)}</{tag}> {words(0, wordiness)}'
+
+    def paragraph() -> str:
+        ending = maybe(0.25 * topical, mention) or maybe(0.25, lambda: link(4))
+        return answer(paragraph_tag, f"{words(1, 2 * wordiness)} {ending}")
+
+    def chapter() -> str:
+        title, level, text = topic(), draw.choice(("h2", "h3")), some(paragraph, 1, 3)
+        anchor, heading = f'id="{"-".join(title)}"', draw.choice((" ".join(title),) * 3 + (words(1, 4),))
+        if draw.random() < 0.5:
+            return answer(level, heading, draw.choice((anchor, anchor, 'class="section-header"'))) + text
+        tag = draw.choice(("section", "section", "section", "div"))
+        return f"<{tag} {anchor}>{answer(level, heading)}{text}</{tag}>"
+
+    def insert() -> str:
+        boxes = box("aside", "related share", links(8)), f"<aside>{plain(3, 40)}</aside>", form()
+        return maybe(with_classes, lambda: advert(named=True)) or draw.choice(boxes)
 
     def row() -> str:
         return f"<tr>{some(lambda: answer('td', words(1, 4)), 2, 3)}</tr>"
 
     def block() -> str:
         choices = {
-            lambda: answer(paragraph_tag, f"{words(1, 2 * wordiness)} {maybe(0.25, lambda: link(4))}"): 30,
+            paragraph: 30,
+            chapter: 20 * topical,
             lambda: answer(paragraph_tag, words(1, 4)): 4,
             lambda: answer(draw.choice(("h2", "h3")), words(1, 7)): 3,
             lambda: f"<ul>{some(lambda: answer('li', words(1, 25)), 2, 4)}</ul>": 2,
@@ -85,13 +116,13 @@ def composed_page(seed: int) -> str:
             lambda: answer(draw.choice(("blockquote", "pre")), words(3, 50)): 1,
             lambda: f"<table>{some(row, 1, 3)}</table>": 1,
             lambda: f"<section>{some(block, 1, 3)}</section>": 2,
-            lambda: maybe(with_classes, lambda: advert(named=True)) or box("aside", "related share", links(8)): 2,
+            insert: 5,
         }
         return draw.choices(list(choices), choices.values())[0]()
 
     paragraph_tag = draw.choice(("p", "p", "p", "p", "div"))
-    headline = maybe(0.92, lambda: answer("h1", words(1, 12)))
-    body = answer(paragraph_tag, words(1, 2 * wordiness)) + some(block, 0, draw.choice((1, 5, 12)))
+    headline = maybe(0.92, lambda: answer(draw.choice(("h1",) * 6 + ("h2",)), words(1, 12)))
+    body = paragraph() + some(block, 0, draw.choice((1, 5, 12)))
     story = (
         (headline and draw.choice((headline, headline, box("header", "entry-header box", headline))))
         + draw.choice((body, body, box("div", "entry-content box", body)))
@@ -102,7 +133,9 @@ def composed_page(seed: int) -> str:
     inside = draw.random() < 0.2 * with_classes
     talk = maybe(0.45, lambda: comments(named=inside))
     story += talk * inside
-    column = (maybe(0.95, lambda: box("article", "post entry story article", story)) or story) + maybe(0.25, advert)
+    filed = maybe(topical, lambda: some(lambda: f"{draw.choice(('category', 'tag'))}-{draw.choice(topics)} ", 1, 3))
+    column = maybe(0.95, lambda: box("article", "post entry story article", story, bool(filed), filed)) or story
+    column += maybe(0.25, advert)
     column += maybe(0.3, lambda: box("section", "related recommended", teasers())) + talk * (not inside)
     middle = [draw.choice((column, box("main", "content main", column))), maybe(0.6, sidebar), maybe(0.3, advert)]
     draw.shuffle(middle)
@@ -111,4 +144,5 @@ def composed_page(seed: int) -> str:
     top = maybe(0.25, advert) + draw.choice((menu, box("header", "header masthead", brand + menu + maybe(0.3, form))))
     bottom = maybe(0.9, lambda: box("footer", "footer", maybe(0.5, links) + plain(1, 25, draw.choice(("©", "")))))
     page = top + draw.choice(("{}", "<div>{}</div>")).format("".join(middle)) + maybe(0.15, form) + bottom
-    return draw.choice(("{}", "{}", "{}", "<div>{}</div>", '<div class="sidebar-right">{}</div>')).format(page)
+    wrappers = "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-right">{}</div>'
+    return maybe(0.4, lambda: draw.choice(wrappers).format(page)) or page

@@ -33,17 +33,19 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
-# Words in class, id and role attributes that usually name the main text, and what surrounds it.
+# Words in attributes that often name the main text, or what surrounds it. They are evidence for a model, not rules.
 CONTENT_TOKENS = frozenset("article articlebody content entry main post story".split())
-FURNITURE_TOKENS = frozenset(
-    "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended "
-    "related replies reply respond responses search share sharing side sidebar signup skip social sponsor sponsored "
-    "subscribe tags teaser toolbar topbar trending widget".split()
-)
+FURNITURE_GROUPS = {
+    "adverts": "ad ads adsense advert advertisement advertising promo sponsor sponsored",
+    "comments": "comment comments discussion disqus replies reply respond responses",
+    "frame": "banner complementary contentinfo copyright foot footer header masthead rail side sidebar topbar widget",
+    "links": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination recommended related search share "
+    "sharing skip social tags teaser toolbar trending",
+    "notices": "alert consent cookie cookies dialog gdpr login modal newsletter notice popup signup subscribe",
+}
+FURNITURE_TOKENS = frozenset(" ".join(FURNITURE_GROUPS.values()).split())
 
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 # A name such as "has-sidebar" tells of other elements, so it gives no token.
 _TOKEN = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,12 +59,21 @@ class Node:
 
     tag: str
     parent: int
-    tokens: frozenset[str] = frozenset()
+    # The naming attributes with their values.
+    names: tuple[tuple[str, str], ...] = ()
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     controls: int = 0
     children: int = 0
 
+    @property
+    def tokens(self) -> set[str]:
+        return {token for _, value in self.names for token in tokens_of(value)}
+
+
+def tokens_of(name: str) -> list[str]:
+    return [token.lower() for token in _TOKEN.findall(name) if token]
+
 
 def parse_page(html: str) -> list[Node]:
     """The page's nodes in document order, the root first.
@@ -116,14 +127,12 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS:
             self._space |= tag in ("br", "hr")
             return
-        tokens: frozenset[str] = frozenset()
         silent = silent or tag in SILENT_TAGS
         for name, value in attrs:
-            if name in _NAMING_ATTRIBUTES:
-                tokens |= {token.lower() for token in _TOKEN.findall(value or "")}
             silent = silent or name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value or "")))
-        if not silent and (is_block or self._is_inline_furniture(tokens)):
-            self._add(Node(tag, node, tokens))
+        names = tuple((name, value) for name, value in attrs if name in NAMING_ATTRIBUTES and value)
+        if not silent and (is_block or self._may_be_furniture(names)):
+            self._add(Node(tag, node, names))
             node, self._run, self._space = len(self.nodes) - 1, None, self._space or is_block
         self._depths[tag].append(len(self._open))
         self._open.append((tag, node, len(self._open) if is_block else block_depth, silent))
@@ -155,9 +164,10 @@ class _TreeBuilder(HTMLParser):
     def _depth(self, tag: str) -> int:
         return depths[-1] if (depths := self._depths.get(tag)) else 0
 
-    def _is_inline_furniture(self, tokens: frozenset[str]) -> bool:
-        """Inside code, a class such as "comment" only colours the syntax."""
-        return not (tokens.isdisjoint(FURNITURE_TOKENS) or self._depth("pre") or self._depth("code"))
+    def _may_be_furniture(self, names: Iterable[tuple[str, str]]) -> bool:
+        """Whether an inline element is scored by itself. Inside code, a class such as "comment" is only a colour."""
+        suspect = any(not FURNITURE_TOKENS.isdisjoint(tokens_of(value)) for _, value in names)
+        return suspect and not (self._depth("pre") or self._depth("code"))
 
     def _end_implied(self, tag: str) -> None:
         if self._open[self._open[-1][2]][0] == "p" and self._open[-1][3] == self._open[self._open[-1][2]][3]:

@@ -14,6 +14,7 @@ from playloom.llm.html_extraction import Training, extract_main_text, fit_extrac
 from playloom.llm.html_features import Forest
 from playloom.llm.html_layouts import ANSWER_TOKEN, composed_page
 from playloom.llm.html_tree import parse_page, text_of
+from playloom.llm.queries import page_main_texts
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, data_dir, stored_rows
 from tests.llm.samples import with_clashing_columns
@@ -39,6 +40,15 @@ LAYOUTS = {
     "article only": STORY,
 }
 
+# Articles whose own markup holds words that furniture is named after.
+TOPICAL = [
+    f'<article>{STORY}<section id="binary-search"><h2>Binary search</h2><p>{REMARK}</p></section></article>',
+    f'<article>{STORY}<section id="related-work"><h2>Related work</h2><p>{REMARK}</p></section></article>',
+    f'<article>{STORY}<h2 id="social-impact">Social impact</h2><p>{REMARK}</p></article>',
+    f'<article>{STORY}<p>Prices of <a aria-label="Share price of Acme">Acme</a> rose</p></article>',
+    f'<article class="post category-advertising"><h2>Bridge and ferry</h2><p>{FIRST}</p><p>{SECOND}</p></article>',
+]
+
 
 @pytest.fixture(scope="module")
 def extractor(spark):
@@ -116,11 +126,27 @@ def test_written_layouts(extractor, layout):
     assert extractor.main_texts([LAYOUTS[layout]]) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize("frame", ["<main>{}</main>", f"<nav>{LINKS}</nav><main>{{}}</main><footer>Imprint</footer>"])
+@pytest.mark.parametrize("article", TOPICAL, ids=range(len(TOPICAL)))
+def test_an_article_keeps_the_parts_that_are_named_like_furniture(extractor, article, frame):
+    assert extractor.main_texts([frame.format(article)]) == [text_of(parse_page(article))]
+
+
+def article_of(page):
+    return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+
+
+def test_the_query_on_the_odd_pages(spark):
+    rows = stored_rows(data_dir("odd"), "pages")
+    texts = (article_of(row["html"]) if row["html"] else "" for row in rows)
+    expected = [(row["page_id"], row["url"], text, len(text)) for row, text in zip(rows, texts)]
+    assert_rows(page_main_texts(spark, data_dir("odd")), expected)
+
+
 @pytest.mark.parametrize("disguised, least", [(False, 1.0), (True, 0.95)])
 def test_held_out_pages(extractor, disguised, least):
     pages = [row["html"] for row in stored_rows(data_dir("sf0.1"), "pages")][1000:]
-    articles = (re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0]) for page in pages)
-    expected = [" ".join(html.unescape(article).split()) for article in articles]
+    expected = list(map(article_of, pages))
     if disguised:
         pages = [re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
     assert np.mean([got == wanted for got, wanted in zip(extractor.main_texts(pages), expected)]) >= least
@@ -128,7 +154,9 @@ def test_held_out_pages(extractor, disguised, least):
 
 def test_held_out_composed_layouts(extractor):
     pages = [composed_page(seed) for seed in range(10**6, 10**6 + 300)]
-    expected = [text_of(node for node in parse_page(page) if ANSWER_TOKEN in node.tokens) for page in pages]
+    answers = (re.findall(f'<(\\w+) itemprop="{ANSWER_TOKEN}".*?>(.*?)</\\1>', page) for page in pages)
+    expected = [" ".join(re.sub("<.*?>", "", " ".join(text for _, text in blocks)).split()) for blocks in answers]
+    pages = [page.replace(f'itemprop="{ANSWER_TOKEN}"', "") for page in pages]
     assert np.mean([got == wanted for got, wanted in zip(extractor.main_texts(pages), expected)]) >= 0.85
 
 
