@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams
 from playloom.operators.joins import lookup
-from playloom.operators.staging import checkpoint
 from playloom.operators.support import apply_support, is_engaged, support_passes, usable_sessions
 from playloom.session import in_parallel
 from playloom.sources.tables import small_table

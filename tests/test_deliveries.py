@@ -56,6 +56,13 @@ def test_a_restart_unpacks_only_the_groups_that_were_not_finished(spark, root, d
     assert (root / "processed/entities/manifest.json").read_json()["entities"]["users"]["accepted"] == 12
 
 
+@in_a_folder
+def test_the_lines_of_one_tar_are_parsed_by_all_tasks(spark, deliver):
+    content = tarred([(f"{n}/users.idomaar", b"user\t1\t1\t{}") for n in range(40)])
+    blocks, _ = archives.entity_file_blocks(read_objects(spark, deliver({"a.tar.gz": content})))
+    assert blocks.selectExpr("spark_partition_id()").distinct().count() == 4
+
+
 @pytest.mark.parametrize("deliver", ["table"], indirect=True)
 def test_the_catalog_takes_archives_group_by_group(spark, root, deliver):
     files = {f"{n}.tar.gz": tarred([("users.idomaar", b"user\t1\t%d\t{}" % n)]) for n in range(2)}
