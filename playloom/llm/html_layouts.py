@@ -98,6 +98,10 @@ def composed_page(seed: int) -> str:
         tag = draw.choice(("section", "section", "section", "div"))
         return f"<{tag} {anchor}>{answer(level, heading)}{text}</{tag}>"
 
+    def explained() -> str:
+        tag, term, text = draw.choice((("dl", "dt", "dd"), ("details", "summary", "p"), ("div", "h4", "p")))
+        return f"<{tag}>{answer(term, words(1, 6))}{answer(text, words(3, 40))}</{tag}>"
+
     def insert() -> str:
         boxes = box("aside", "related share", links(8)), f"<aside>{plain(3, 40)}</aside>", form()
         return maybe(with_classes, lambda: advert(named=True)) or draw.choice(boxes)
@@ -116,6 +120,7 @@ def composed_page(seed: int) -> str:
             lambda: answer(draw.choice(("blockquote", "pre")), words(3, 50)): 1,
             lambda: f"<table>{some(row, 1, 3)}</table>": 1,
             lambda: f"<section>{some(block, 1, 3)}</section>": 2,
+            explained: 3,
             insert: 5,
         }
         return draw.choices(list(choices), choices.values())[0]()

@@ -18,6 +18,7 @@ from playloom.llm.queries import page_main_texts
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, data_dir, stored_rows
 from tests.llm.samples import with_clashing_columns
+from tests.llm.unseen_pages import UNSEEN_PAGES
 
 FIRST = "The council met on Monday to decide on the new bridge, which has been planned for more than ten years now."
 SECOND = "Work is to begin in spring. Until then the ferry will run twice an hour, and tickets will cost no more."
@@ -132,6 +133,11 @@ def test_an_article_keeps_the_parts_that_are_named_like_furniture(extractor, art
     assert extractor.main_texts([frame.format(article)]) == [text_of(parse_page(article))]
 
 
+def test_pages_in_the_styles_of_site_builders(extractor):
+    exact = [got == wanted for got, wanted in zip(extractor.main_texts(list(UNSEEN_PAGES)), UNSEEN_PAGES.values())]
+    assert np.mean(exact) >= 0.75
+
+
 def article_of(page):
     return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
 
