@@ -69,8 +69,8 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     a word that matches its source.
 
     A null, empty or short text has no passage, nor has a text that only repeats itself. Rows without an id are left
-    out, and an id with several rows counts once, with its greatest text. Further columns are ignored, and no
-    documents give no rows.
+    out, and an id with several rows counts once, with its greatest text. A very long text is searched to its end.
+    Further columns are ignored, and no documents give no rows.
     """
     texts = id_and_text(one_row_per_id(docs))
     with workspace(docs.sparkSession, "fuzzy-repeats") as store:

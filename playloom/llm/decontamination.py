@@ -61,7 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 
     A null or empty text has no words, be it a document or an item. An item without an id hits words but isn't listed.
     Documents are judged one by one, so null ids and repeated rows are like any others, and further columns are
-    ignored. An empty benchmark hits nothing, and no documents give no rows.
+    ignored. A very long text is searched to its end. An empty benchmark hits nothing, and no documents give no rows.
     """
     measures = (f"scan.{name}" for name in ("n_words", "n_hit", "spans", "item_ids", "longest_match"))
     return _scanned(docs.select("doc_id", "text"), benchmark, limits).select("row.doc_id", *measures, "contaminated")

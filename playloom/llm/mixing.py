@@ -52,8 +52,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     The result doesn't depend on partitioning. A null source is a source, and one without a positive weight gives
     nothing. A null or empty text has size 0 and is taken once if its source has a target. Null ids and repeated rows
-    are documents like any others, and ties in size are broken by a seeded hash. Further columns are ignored, and no
-    documents give no rows.
+    are documents like any others, and ties in size are broken by a seeded hash. A very long text is taken whole or not
+    at all. Further columns are ignored, and no documents give no rows.
     """
     sized = stage(_sized(docs, mix).select("row.doc_id", "row.source", "key", "size", "draw"))
     planned = _with_copies(sized.frame, sized, weights, mix)

@@ -113,7 +113,8 @@ def find_personal_data(
     instance once, so copies of a document neither weigh more nor pile up in one task.
 
     A null or empty text has no spans. Rows with null or repeated ids each get their own. An instance that two kinds
-    claim equally takes the later name. Further columns are ignored, and no documents give no rows.
+    claim equally takes the later name. A very long text is searched to its end. Further columns are ignored, and no
+    documents give no rows.
     """
     with workspace(docs.sparkSession, "personal-data") as store:
         scanned = store(_scanned(over_all_cores(docs), bootstrap)).frame

@@ -63,8 +63,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     the base rules and all limits. No share of the corpus is rejected by construction.
 
     A null or empty text has no words and fails the base rules. A null language or source is a group like any other.
-    Null ids and repeated rows each get their verdict; a value right on a limit passes. Further columns are ignored,
-    and no documents give no rows.
+    Null ids and repeated rows each get their verdict; a value right on a limit passes. A very long text is counted
+    whole. Further columns are ignored, and no documents give no rows.
     """
     return _verdicts(docs, rules).drop("content")
 

@@ -28,8 +28,9 @@ def write_shards(
     ``slot`` numbers a shard's rows from 0; its files, read in the order of their names, hold them in that order.
 
     The result depends on the rows and the arguments alone, not on partitioning or retries. Every row is a record of
-    its own, whatever is null or repeated in it, and equal texts scatter like any others. Columns named ``shard`` or
-    ``slot`` are replaced; all others are kept. An empty table gives no shard. ``target`` must not exist yet.
+    its own, whatever is null or repeated in it, and equal texts scatter like any others. Rows whose hashes tie enter
+    their bucket in the order of their ids, and a very long text is stored whole. Columns named ``shard`` or ``slot``
+    are replaced; all others are kept. An empty table gives no shard. ``target`` must not exist yet.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

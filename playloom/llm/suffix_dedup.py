@@ -35,8 +35,8 @@ def exact_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 16) ->
     share is just a long stretch of the array, cut into blocks like any other.
 
     A null, empty or short text has no passage, nor has a text that only repeats itself. Rows without an id are left
-    out, and an id with several rows counts once, with its greatest text. Further columns are ignored, and no
-    documents give no rows.
+    out, and an id with several rows counts once, with its greatest text. A very long text is searched to its end.
+    Further columns are ignored, and no documents give no rows.
     """
     k = min(seed_words, min_words)
     w, texts = min_words - k + 1, id_and_text(one_row_per_id(docs))

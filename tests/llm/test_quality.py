@@ -46,6 +46,29 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(spark, as_if_huge)
     assert_rows(rejected, [(doc_id, ["symbols"]) for doc_id in (*range(200, 290), 301)])
 
 
+def test_the_verdicts_equal_those_from_exact_quartiles(spark):
+    rules, rows = QualityRules(sketch_error=1e-9), stored_rows(data_dir("sf0.01"), "documents")
+    signals, expected = {}, []
+    for row in rows:
+        _, n_words, chars, symbols, dup_lines, _, failed = brute_force(None, text := row["text"])
+        if not failed:
+            words, lines = words_of(text), sum(bool(words_of(line)) for line in text.split("\n"))
+            stutters, capitals = sum(a == b for a, b in zip(words, words[1:])), sum(map(str.isupper, text))
+            ratios = chars / n_words, symbols / n_words, capitals / chars, dup_lines / lines, stutters / n_words
+            signals[row["lang"], row["source"], text] = ratios
+    for row in rows:
+        kept = (key := (row["lang"], row["source"], row["text"])) in signals
+        scopes = ([values for other, values in signals.items() if other[:n] == key[:n]] for n in (2, 1, 0))
+        peers = next(scope for scope in scopes if len(scope) >= rules.min_group_texts)
+        quartiles = np.quantile(peers, [0.25, 0.75], axis=0, method="inverted_cdf").T
+        for signal, value, (first, third) in zip(rules.signals, signals.get(key, ()), quartiles):
+            reach = rules.fence * max(third - first, signal.least_spread)
+            kept &= bool(value <= third + reach and (not signal.two_sided or value >= first - reach))
+        expected.append((row["doc_id"], kept))
+    docs = documents(spark, [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in rows])
+    assert_rows(assess_quality(docs, rules).select("doc_id", "kept"), expected)
+
+
 def test_sketches_merge_and_keep_their_error(spark):
     values, rules = np.random.default_rng(0).lognormal(size=2000), QualityRules(signals=(Signal("s", "v", "one", 0),))
     frame = small_table(spark, ((n % 2, value, 1) for n, value in enumerate(values)), "group int, v double, one int")

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from playloom.llm.alignment import align, chain_scores, edit_distance
@@ -154,6 +155,33 @@ def test_short_copies_are_found_down_to_the_least_identity_and_no_further(spark)
         assert p["end_word"] <= 20 + len(pairs[p["source_doc_id"]][1])
 
 
+def holds_a_passage_of(text, source, min_words):
+    """Whether any stretch of the text, from a matching word to a matching word, takes one edit in five at most."""
+    matches, columns = np.array(text)[:, None] == np.array(source), np.arange(len(source))
+    for start in range(len(text) - min_words + 1):
+        edits = np.where(matches[start], 0, len(text))
+        for length, row in enumerate(matches[start + 1 :], start=2):
+            edits = np.minimum.accumulate(edits - columns) + columns
+            diagonal = np.r_[len(text), edits[:-1]]
+            if length >= min_words and (5 * diagonal[row] <= length).any():
+                return True
+            edits = np.minimum(diagonal + ~row, edits + 1)
+    return False
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_the_documents_with_a_passage_are_those_of_an_all_pairs_search(spark, seed):
+    # Made-up damage: each text takes a stretch of an earlier one, with up to three edits in ten words.
+    draw, texts = random.Random(seed), [prose(seed, 70)]
+    for n in range(1, 36):
+        stretch = draw.choice(texts)[draw.randrange(20) :][: draw.randrange(22, 50)]
+        copied = with_edits(stretch, draw.randrange(len(stretch) * 3 // 10 + 1), draw)
+        texts.append([*prose(f"{seed} before {n}", 14), *copied, *prose(f"{seed} after {n}", 14)])
+    expected = {n for n, text in enumerate(texts) if any(holds_a_passage_of(text, other, 25) for other in texts[:n])}
+    found = fuzzy_repeats(documents(spark, enumerate(map(text_from, texts))), Chaining(min_words=25))
+    assert {passage["doc_id"] for passage in dicts(found.where("not kept"))} == expected and 10 < len(expected) < 34
+
+
 def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark, monkeypatch):
     monkeypatch.setattr("playloom.llm.seed_holders.TILE_ROWS", 8)
     first, second = prose("first", 45), prose("second", 45)

@@ -1,11 +1,12 @@
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import permutations
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from playloom.llm.queries import shuffled_shards
 from playloom.llm.sharding import fisher_yates, write_shards
@@ -62,3 +63,23 @@ def test_no_rows_give_no_shards_and_nothing_is_overwritten(spark, root):
     assert write_shards(documents(spark, []), root, 3).count() == 0
     with pytest.raises(Exception, match="already exists"):
         write_shards(documents(spark, [(1, "a")]), root, 3)
+
+
+@pytest.mark.parametrize("seed", [0, 7])
+def test_the_order_equals_a_plain_two_pass_shuffle(spark, root, seed):
+    ids, shards, buckets = range(-50, 453), 7, defaultdict(list)
+    for doc_id in ids:
+        # Spark hashes its arguments one after the other, starting from 42.
+        state = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+        draw = int.from_bytes(xxhash.xxh64_digest(doc_id.to_bytes(8, "little", signed=True), state), "big", signed=True)
+        buckets[draw % shards].append((draw, doc_id))
+    shuffled = []
+    for number, bucket in sorted(buckets.items()):
+        random = np.random.default_rng([seed, number])
+        bucket.sort()
+        for place in range(len(bucket)):
+            other = random.integers(place, len(bucket))
+            bucket[place], bucket[other] = bucket[other], bucket[place]
+        shuffled += [doc_id for _, doc_id in bucket]
+    stored = write_shards(documents(spark, [(doc_id, "text") for doc_id in ids]), root, shards, seed)
+    assert [doc_id for *_, doc_id in tuples(stored.select("shard", "slot", "doc_id"))] == shuffled
