@@ -19,10 +19,13 @@ from playloom.llm.embeddings import Leaders, as_matrix, leading, list_owners
 from playloom.llm.nn_descent import NeighbourGraph, searchable_vectors
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import top_per_group
-from playloom.operators.staging import Staged, Store, checkpoint, computed_once, deal_out, stage, workspace
+from playloom.operators.staging import Staged, Store, checkpoint, computed_once, deal_out, row_bytes, stage, workspace
 
 _SHARD_BYTES = 32 << 20
+# A graph up to this size is copied to every task instead of being sharded. No result depends on it.
+_RESIDENT_BYTES = 128 << 20
 _VISITS_PER_TASK = 1_000_000
+_WALKS_PER_TASK = 10_000
 _NODES_AT_ONCE = 200_000
 _PAIRS_AT_ONCE = 2048
 
@@ -64,8 +67,9 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, search: Search
     if there are no more.
 
     A query starts at its own node if it has one. In each hop it visits the links of all nodes that newly entered its
-    beam, until none does. All queries hop together, and equal vectors share a walk. A random sample of the queries is
-    then compared with brute force, which decides whether to go on with a wider beam but supplies no neighbour.
+    beam, until none does. Equal vectors share a walk. Over a sharded graph all walks hop together, a shuffle each way;
+    a graph measured to fit a task is copied to each, where the same walks take no shuffle. A random sample of the
+    queries is then compared with brute force, which decides whether to go on with a wider beam but supplies no row.
 
     Queries are read like the rows of ``build_graph``. One that takes no part has no rows.
     """
@@ -85,9 +89,10 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, search: Search
         drawn = (F.pmod(F.xxhash64("walk", F.lit(n)), F.lit(max(graph.size, 1))) + 1 for n in range(search.entry_nodes))
         entries = F.when(F.col("node").isNotNull(), F.array("node")).otherwise(F.array_distinct(F.array(*drawn)))
         starts = walks.frame.join(graph.nodes, "vector", "left").select("walk", "vector", entries.alias("visit"))
-        beam = search.beam
+        beam, graph_bytes = search.beam, graph.nodes.agg(F.sum(row_bytes(graph.nodes))).first()[0] or 0
+        walked = _walked_in_tasks if graph_bytes <= _RESIDENT_BYTES else _walked_across_shards
         while True:
-            ended = _walked(graph, starts, walks.rows, beam, search.k, store)
+            ended = walked(graph, starts, walks.rows, beam, search.k, store)
             best = ended.select("walk", F.inline(F.slice("beam", 1, search.k + 1))).withColumn("score", -F.col("cost"))
             found = checkpoint(_by_id(best, ids, walk_of, search.k))
             recall = found.join(pairs, pairs.columns, "left_semi").count() / true.rows if true.rows else 1.0
@@ -122,7 +127,51 @@ def _compared_with_all(graph: NeighbourGraph, sample: Staged, k: int) -> DataFra
     return top_per_group(found, ["walk"], [F.desc("score"), F.col("node")], k, "rank")
 
 
-def _walked(graph: NeighbourGraph, starts: DataFrame, moving: int, beam: int, k: int, store: Store) -> DataFrame:
+def _walked_in_tasks(
+    graph: NeighbourGraph, starts: DataFrame, walks: int, beam: int, k: int, store: Store
+) -> DataFrame:
+    """The final ``beam`` of each walk, from tasks that each hold the whole graph."""
+    tasks = max(starts.sparkSession.sparkContext.defaultParallelism, walks // _WALKS_PER_TASK)
+    copies = graph.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    dealt = starts.withColumn("block", F.pmod(F.xxhash64("walk"), F.lit(tasks)))
+    vector = starts.schema["vector"].dataType.simpleString()
+    schema = f"walk bigint, vector {vector}, beam array<struct<cost: double, node: bigint>>"
+    return store(meet(copies, dealt, tasks, partial(_walk_to_the_end, graph.dimensions, beam, k), schema)).frame
+
+
+def _walk_to_the_end(dimensions: int, beam: int, k: int, graph: pa.RecordBatch, starts: Batches) -> Iterator[tuple]:
+    """The hops of ``_walked_across_shards``, one walk after the other. Node ``n`` is at place ``n - 1`` here."""
+    graph = graph.sort_by("node")
+    matrix, lengths = as_matrix(graph["vector"], dimensions), graph["links"].value_lengths().to_numpy()
+    # Short lists of links are filled up with place -1, which always counts as seen.
+    links = as_matrix(graph["links"], lengths.max()).astype(np.int32) - 1
+
+    def walk(probe: np.ndarray, visit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen, ceiling = np.append(np.zeros(len(graph), np.bool_), True), np.inf
+        costs, places, followed = np.empty(0), np.empty(0, np.int64), np.empty(0, np.bool_)
+        while len(visit) or not followed.all():
+            seen[visit] = True
+            costs = np.append(costs, -np.einsum("j,ij->i", probe, matrix[visit].astype(np.float64)))
+            places, followed = np.append(places, visit), np.append(followed, np.zeros(len(visit), np.bool_))
+            best = np.flatnonzero(costs <= np.partition(costs, min(beam, len(costs)) - 1)[:beam].max())
+            best = best[np.lexsort((places[best], costs[best]))[:beam]]
+            costs, places, followed = costs[best], places[best], followed[best]
+            onward = links[places[~followed & (costs <= ceiling)]].ravel()
+            onward = np.sort(onward[~seen[onward]])
+            visit, followed = onward[np.diff(onward, prepend=-1) > 0], followed | (costs <= ceiling)
+            ceiling = costs[-1] if len(costs) > k else np.inf
+        return costs, places + 1
+
+    for walks in in_slices(starts, _NODES_AT_ONCE // beam + 1):
+        probes = as_matrix(walks["vector"], dimensions).astype(np.float64)
+        ended = [walk(probe, np.array(nodes) - 1) for probe, nodes in zip(probes, walks["visit"].to_pylist())]
+        entries = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*ended))), ["cost", "node"])
+        yield walks["walk"], walks["vector"], to_lists(entries, np.array([len(costs) for costs, _ in ended]))
+
+
+def _walked_across_shards(
+    graph: NeighbourGraph, starts: DataFrame, moving: int, beam: int, k: int, store: Store
+) -> DataFrame:
     """The ``beam`` of each walk once it has nothing left to ``visit``.
 
     A visited node answers with its score and, if that reaches the walk's ``floor``, with its links, so a hop takes one
@@ -137,7 +186,7 @@ def _walked(graph: NeighbourGraph, starts: DataFrame, moving: int, beam: int, k:
         F.array_except(onward, followed.node).alias("visit"),
         F.transform(followed, lambda entry: entry.withField("links", F.array().cast("array<bigint>"))).alias("beam"),
         F.when(F.size(best) > k, -F.element_at(best, -1).cost).otherwise(-math.inf).alias("floor"),
-        (beam - F.size(best)).alias("room"),
+        (beam - F.size(followed)).alias("room"),
     )
     walks = starts.withColumns({"beam": nothing, "floor": F.lit(-math.inf), "room": F.lit(beam)})
     ended, goes_on = [], F.size("visit") > 0

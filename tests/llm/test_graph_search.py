@@ -72,10 +72,19 @@ def test_a_third_of_copies_and_long_vectors_that_are_everyones_neighbours(spark,
     graph = build_graph(embeddings(spark, rows), Descent(degree=16, min_change=0.3))
     assert (graph.size, graph.members.count()) == (601, 900)
     assert graph.nodes.agg(F.max(F.size("links"))).first()[0] <= 2 * 16 + 5
+    monkeypatch.setattr(graph_search, "_RESIDENT_BYTES", -1)
     found = nearest_neighbours(graph, embeddings(spark, rows[::20]), Search(beam=40, min_recall=0))
     assert recall(found.rows, rows, rows[::20], 20) >= 0.98
 
 
+def test_a_sharded_graph_gives_the_same_rows_as_a_copied_one_even_where_both_miss(spark, monkeypatch):
+    rows, search = numbered(random_vectors(5, 800, 48)), Search(k=5, beam=60, min_recall=0)
+    graph, queries = build_graph(embeddings(spark, rows), Descent(4, 0.6, 1)), embeddings(spark, rows[::40])
+    copied = nearest_neighbours(graph, queries, search)
+    monkeypatch.setattr(graph_search, "_RESIDENT_BYTES", -1)
+    assert tuples(nearest_neighbours(graph, queries, search).rows) == tuples(copied.rows) and copied.recall < 1
+
+
 def test_odd_rows_and_ties(spark):
     usable = [
         (-(2**63), [1.0, 0.0], 0),
@@ -90,7 +99,9 @@ def test_odd_rows_and_ties(spark):
     assert_rows(nearest_neighbours(build_graph(table), table).rows, brute_force(usable, usable, 20))
 
 
+@pytest.mark.parametrize("resident_bytes", [-1, 1000])
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, [2.0], 0)], [(7, 1, 1, 6.0)])])
-def test_graphs_of_no_node_and_of_one(spark, rows, expected):
+def test_graphs_of_no_node_and_of_one(spark, monkeypatch, rows, expected, resident_bytes):
+    monkeypatch.setattr(graph_search, "_RESIDENT_BYTES", resident_bytes)
     queries = embeddings(spark, [(1, [2.0], 0), (7, [3.0, 1.0], 0)], "double")
     assert_rows(nearest_neighbours(build_graph(embeddings(spark, rows)), queries).rows, expected)
