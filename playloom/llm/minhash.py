@@ -113,38 +113,78 @@ def surviving(signatures: np.ndarray, probe: int, candidates: np.ndarray, bounds
     return candidates
 
 
-def tile_links(tile: pa.RecordBatch, similarity: Similarity, bounds: Sequence[tuple]) -> Iterator[tuple[int, int]]:
-    """Links that join the components of all similar probes and targets of a tile, fewer than it has rows.
+def parities(shingles: np.ndarray) -> bytes:
+    """The shingles hashed into two to four times as many bits, each of which tells whether it got an odd number.
 
-    A pair is tested only while its documents are in different components and only if they share a band. Those that
-    survive the pruning are decided on their full sets of shingles, word for word.
+    Shingles that two sets share cancel out, so the sets differ in at least as many shingles as their parities in bits
+    (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
     """
-    component = tile["component_id"].to_numpy().copy()
-    is_probe, is_target, is_outsider = (np.asarray(tile[name]) for name in ("probe", "target", "outsider"))
-    ids, sizes, texts = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy(), as_bytes(tile["text"])
-    bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    top, bottom = Fraction(str(similarity.threshold)).as_integer_ratio()
-    numbers: dict[tuple, int] = {}
-
-    @cache
-    def numbered(row: int) -> np.ndarray:
-        shingles = shingle_set(texts[row], similarity.shingle_words)
-        return np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
-
-    # Holds, for each numbered shingle, the latest probe that has it.
-    holder = np.full(sum(map(len, texts)) // 2 + len(tile), -1, np.int32)
-    for probe in np.flatnonzero(is_probe).tolist():
-        # Two outsiders meet twice, once in each role; the one with the smaller id does the test.
-        eligible = is_target & (component != component[probe]) & (~is_outsider | (ids > ids[probe]))
-        eligible &= np.minimum(sizes, sizes[probe]) + 1 >= np.maximum(sizes, sizes[probe]) * similarity.threshold
-        candidates = np.flatnonzero(eligible)
-        candidates = candidates[(bands[candidates] == bands[probe]).any(axis=1)]
-        if survivors := surviving(signatures, probe, candidates, bounds).tolist():
-            holder[numbered(probe)] = probe
-        for other in survivors:
-            if component[other] != component[probe]:
-                shared = int(np.count_nonzero(holder[numbered(other)] == probe))
-                if shared * bottom >= (len(numbered(probe)) + len(numbered(other)) - shared) * top:
-                    yield int(component[probe]), int(component[other])
-                    component[component == component[other]] = component[probe]
+    bits = max(2 << len(shingles).bit_length(), 64)
+    return np.packbits(np.bincount(shingles.view(np.int64) >> 32 & bits - 1, minlength=bits) & 1).tobytes()
+
+
+class Tile:
+    """Documents in the roles of ``probe`` and ``target``. A pair of them is a candidate while its documents are in
+    different components, if they are near enough in size and share a band."""
+
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity, bounds: Sequence[tuple]) -> None:
+        self._rows, self._similarity, self._bounds = rows, similarity, bounds
+        self._component, self._sizes = rows["component_id"].to_numpy().copy(), rows["n_shingles"].to_numpy()
+        self._signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+
+    def hopeful(self) -> np.ndarray:
+        """Which rows have a candidate that neither their ``parities`` nor the pruning rule out. Needs no texts."""
+        bits = [np.frombuffer(own, np.uint64) for own in self._rows["parities"].to_pylist()]
+        widths, marked = np.array(list(map(len, bits))), np.zeros(len(bits), np.bool_)
+        allowance = (1 - self._similarity.threshold) / (1 + self._similarity.threshold)
+
+        @cache
+        def folded(width: int) -> tuple[np.ndarray, np.ndarray]:
+            matrix = [np.bitwise_xor.reduce(own.reshape(-1, width)) for own in bits if len(own) >= width]
+            return np.cumsum(widths >= width) - 1, np.array(matrix)
+
+        for probe, others in self._candidates():
+            slots, matrix = folded(int(widths[others].min(initial=widths[probe])))
+            differing = np.bitwise_count(matrix[slots[others]] ^ matrix[slots[probe]]).sum(axis=1)
+            near = others[differing <= allowance * (self._sizes[others] + self._sizes[probe]) + 0.01]
+            if len(survivors := surviving(self._signatures, probe, near, self._bounds)):
+                marked[probe] = marked[survivors] = True
+        return marked
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Links that join the components of all similar candidates, fewer than the tile has rows.
+
+        Those that survive the pruning are decided on the full shingle sets of their ``text``, word for word.
+        """
+        component, texts = self._component, as_bytes(self._rows["text"])
+        top, bottom = Fraction(str(self._similarity.threshold)).as_integer_ratio()
+        numbers: dict[tuple, int] = {}
+
+        @cache
+        def numbered(row: int) -> np.ndarray:
+            shingles = shingle_set(texts[row], self._similarity.shingle_words)
+            return np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+
+        # Holds, for each numbered shingle, the latest probe that has it.
+        holder = np.full(sum(map(len, texts)) // 2 + len(texts), -1, np.int32)
+        for probe, others in self._candidates():
+            if survivors := surviving(self._signatures, probe, others, self._bounds).tolist():
+                holder[numbered(probe)] = probe
+            for other in survivors:
+                if component[other] != component[probe]:
+                    shared = int(np.count_nonzero(holder[numbered(other)] == probe))
+                    if shared * bottom >= (len(numbered(probe)) + len(numbered(other)) - shared) * top:
+                        yield int(component[probe]), int(component[other])
+                        component[component == component[other]] = component[probe]
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        rows, component, sizes, threshold = self._rows, self._component, self._sizes, self._similarity.threshold
+        is_probe, is_target, is_outsider = (np.asarray(rows[name]) for name in ("probe", "target", "outsider"))
+        ids, bands = rows["doc_id"].to_numpy(), rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
+        for probe in np.flatnonzero(is_probe).tolist():
+            # Two outsiders meet twice, once in each role; the one with the smaller id does the test.
+            eligible = is_target & (component != component[probe]) & (~is_outsider | (ids > ids[probe]))
+            eligible &= np.minimum(sizes, sizes[probe]) + 1 >= np.maximum(sizes, sizes[probe]) * threshold
+            others = np.flatnonzero(eligible)
+            if len(others := others[(bands[others] == bands[probe]).any(axis=1)]):
+                yield probe, others

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from playloom.functions.columns import record
 from playloom.llm.batches import Batches, as_bytes, groups, map_columns, map_records, pieces
 from playloom.llm.components import connected_components
 from playloom.llm.corpus import id_and_text, one_row_per_id, over_all_cores, whole_row
-from playloom.llm.minhash import Similarity, shingle_hashes, sketches, tile_links
+from playloom.llm.minhash import Similarity, Tile, parities, shingle_hashes, sketches
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, Store, checkpoint, shuffle_width, stage, workspace
 
@@ -20,6 +21,8 @@ TILE_SHINGLES = 250_000
 
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 64
+# A tile without texts takes so many times the documents.
+_SCREENING_ROOM = 8
 # A home is spread over idle tasks in tiles of no fewer documents a side than this.
 _LEAST_TILE_ROWS = 96
 # From this many outsiders on, counting the shingles at a home costs less than testing them. No result depends on it.
@@ -38,13 +41,14 @@ def near_duplicates(
        however large, with one test per member.
     3. In the buckets that still span several components, the members outside the largest one are tested against
        all others. So no candidate pair is left out unless its documents are connected anyway, or one of them is
-       proven to share too little with anyone.
+       proven to share too little with anyone. These tests see only sketches at first, and a text is fetched just for
+       the tiles in which it has a partner left, so texts filled in from one template aren't copied all over.
 
     Tests run in tiles of about ``tile_shingles`` a side, and no list of pairs is ever formed.
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows without an id are left out. An id
-    with several rows gets one result, for its greatest text. A similarity right on the threshold links. Further
-    columns are ignored, and no documents give no rows.
+    with several rows gets one result, for its greatest text. A similarity right on the threshold links. A very long
+    text counts with all its shingles. Further columns are ignored, and no documents give no rows.
     """
     return _components(id_and_text(one_row_per_id(docs)), similarity, tile_shingles)
 
@@ -67,14 +71,12 @@ def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
             for rows in (sketched.frame.select("doc_id", "bands", "signature"), texts)
         )
         profiles = store(signatures.join(own_texts, "doc_id")).frame
-
-        def verified(seats: Staged) -> Staged:
-            return stage(_verify(seats, profiles, similarity, tile_shingles))
-
-        labels = connected_components(copies.frame.union(verified(stage(_around_centres(members))).frame))
+        central = _links(_tiled(stage(_around_centres(members)), profiles, tile_shingles), similarity)
+        labels = connected_components(copies.frame.union(central.frame))
         unsettled = _within_reach(stage(_across_components(members, labels, store)), profiles, similarity)
-        if unsettled.rows and (further := verified(unsettled)).rows:
-            labels = connected_components(labels.frame.union(further.frame))
+        if unsettled.rows and (hopeful := store(_screened(unsettled, profiles, similarity, tile_shingles))).rows:
+            if (further := _links(hopeful.frame.join(profiles, "doc_id"), similarity)).rows:
+                labels = connected_components(labels.frame.union(further.frame))
         labelled = lookup(sketched.frame.select("doc_id", "n_shingles"), labels, "doc_id", "left", skewed=False)
         verdict = {"component_id": F.coalesce("component_id", "doc_id"), "kept": F.col("component_id").isNull()}
         return checkpoint(labelled.withColumns(verdict))
@@ -166,17 +168,44 @@ def _within_reach(seats: Staged, profiles: DataFrame, similarity: Similarity) ->
     return stage(seats.frame.join(hopeless, ["home", "doc_id"], "left_anti"))
 
 
-def _verify(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Links between components, from testing each home's outsiders against all who sit there.
+def _screened(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The places in tiles at which a document may be similar to another, as far as their sketches tell."""
+
+    def outline(batches: Batches) -> Iterator[tuple]:
+        for piece in pieces(batches):
+            sets = shingle_hashes(as_bytes(piece["text"]), similarity.shingle_words)
+            yield piece["doc_id"], piece["bands"], piece["signature"], list(map(parities, sets))
+
+    schema = "doc_id bigint, bands array<bigint>, signature binary, parities binary"
+    outlines = map_columns(profiles.join(seats.frame, "doc_id", "left_semi"), outline, schema)
+    tiles, bounds = _tiled(seats, outlines, tile_shingles, _SCREENING_ROOM), similarity.pruning_bounds()
+    place = tiles.drop("bands", "signature", "parities").schema.toNullable()
+
+    def screen(rows: pa.RecordBatch) -> Iterator[tuple]:
+        kept = rows.select(place.names).filter(Tile(rows, similarity, bounds).hopeful())
+        return zip(*(column.to_pylist() for column in kept.columns))
+
+    return _map_tiles(tiles, screen, place.toDDL())
+
+
+def _links(tiles: DataFrame, similarity: Similarity) -> Staged:
+    """Links between components, confirmed on the texts."""
+    bounds = similarity.pruning_bounds()
+    return stage(_map_tiles(tiles, lambda rows: Tile(rows, similarity, bounds).links(), "a bigint, b bigint"))
+
+
+def _tiled(seats: Staged, profiles: DataFrame, tile_shingles: int, room: int = 1) -> DataFrame:
+    """The seated profiles, copied so that each home's outsiders meet all who sit there.
 
     A home's outsiders are hashed into rows and all its members into columns: as many as their weight takes, or as
-    keep the tasks busy. Each crossing is one tile, and a home's tiles go to one task after the other.
+    keep the tasks busy. Each crossing is one ``tile``, which holds ``room`` times the usual documents.
     """
     tasks = shuffle_width(profiles)
 
     def parts(counted: Column, useful: float) -> Column:
-        by_weight = F.sum(F.when(counted, F.col("n_shingles") + _ROW_WEIGHT)) / tile_shingles
-        return F.ceil(F.greatest(by_weight, F.least(F.count_if(counted) / _LEAST_TILE_ROWS, F.lit(useful)), F.lit(1)))
+        by_weight = F.sum(F.when(counted, F.col("n_shingles") + _ROW_WEIGHT)) / (room * tile_shingles)
+        by_count = F.least(F.count_if(counted) / (room * _LEAST_TILE_ROWS), F.lit(useful))
+        return F.ceil(F.greatest(by_weight, by_count, F.lit(1)))
 
     sides = parts(F.col("outsider"), tasks**0.5).alias("rows"), parts(F.lit(True), tasks).alias("columns")
     grids = seats.frame.groupBy("home").agg(*sides).where("columns > 1")
@@ -187,11 +216,15 @@ def _verify(seats: Staged, profiles: DataFrame, similarity: Similarity, tile_shi
     others = F.filter(across, lambda tile: F.col("outsider") & (tile["column"] != own_column))
     roles = {"probe": F.col("outsider") & (F.col("row") == own_row), "target": F.col("column") == own_column}
     tiles = seated.join(profiles, "doc_id").select("*", F.inline(F.concat(down, others))).withColumns(roles)
-    bounds, keys = similarity.pruning_bounds(), ("home", "row", "column")
+    return tiles.withColumn("tile", F.expr("row * columns + column")).drop("row", "column", "rows", "columns")
+
+
+def _map_tiles(tiles: DataFrame, work: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``work`` gives for each tile. A home's tiles go to one task after the other."""
 
-    def link(batches: Batches) -> Iterator[tuple[int, int]]:
-        for tile in groups(batches, *keys):
-            yield from tile_links(tile, similarity, bounds)
+    def each(batches: Batches) -> Iterator[tuple]:
+        return (found for rows in groups(batches, "home", "tile") for found in work(rows))
 
-    task = F.pmod(F.hash("home") + F.col("row") * F.col("columns") + F.col("column"), F.lit(tasks)).cast("int")
-    return map_records(tiles.repartitionById(tasks, task).sortWithinPartitions(*keys), link, "a bigint, b bigint")
+    tasks = shuffle_width(tiles)
+    dealt = tiles.repartitionById(tasks, F.pmod(F.hash("home") + F.col("tile"), F.lit(tasks)).cast("int"))
+    return map_records(dealt.sortWithinPartitions("home", "tile"), each, schema)
