@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from playloom.llm.words import split_words
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, Store, deal_out
 
-TILE_ROWS = 1024
+TILE_ROWS = 16_384
 _FEW_PAIRS = 400
-_ASKERS_AT_ONCE = 128
+_ASKERS_AT_ONCE, _HOLDERS_AT_ONCE = 128, 1024
 _PAIRS_AT_ONCE = 8192
 _CONTEXTS_AT_ONCE = 4096
 
@@ -40,9 +41,9 @@ def promising_anchors(
         one = F.array(F.pmod("digest", count).cast("int"))
         return F.explode(F.when(own, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def compare(batches: Batches) -> Iterator[tuple]:
+    def compare(batches: Batches, at_once: int = _HOLDERS_AT_ONCE) -> Iterator[tuple]:
         for tiles in _whole_tiles(batches):
-            yield from _promising(tiles, tolerance, tries)
+            yield from _promising(tiles, tolerance, tries, at_once)
 
     place, asks = ("seed", "doc_id", "position"), F.col("asks")
     grid = lanes(asks).alias("rows"), lanes(~asks).alias("columns"), F.max(F.when(asks, F.col("doc_id"))).alias("last")
@@ -108,43 +109,52 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _promising(tiles: pa.RecordBatch, tolerance: Tolerance, tries: int) -> Iterator[tuple]:
+def _promising(tiles: pa.RecordBatch, tolerance: Tolerance, tries: int, at_once: int) -> Iterator[tuple]:
     """For each asker, ``tries`` of its tile's holders that it may share a passage with, or all if they are fewer."""
     tile, asks, _, doc_ids, positions = (column.to_numpy(zero_copy_only=False) for column in tiles.columns[:-1])
     contexts = np.frombuffer(b"".join(tiles["context"].to_pylist()), np.uint16).reshape(len(tiles), 2, -1)
-    waiting, found, step = list(_pairs(tile, asks, doc_ids, contexts, tolerance)), np.zeros(len(tiles), np.int64), tries
-    while waiting:
-        askers = np.repeat([asker for asker, _ in waiting], [min(len(own), step) for _, own in waiting])
-        holders = np.concatenate([own[:step] for _, own in waiting])
-        for first in range(0, len(askers), _PAIRS_AT_ONCE):
-            asker, holder = askers[first : first + _PAIRS_AT_ONCE], holders[first : first + _PAIRS_AT_ONCE]
-            good, cost = _judged(contexts[asker], contexts[holder], tolerance)
-            asker, holder = asker[good], holder[good]
-            np.add.at(found, asker, 1)
-            yield doc_ids[asker], positions[asker], cost[good], doc_ids[holder], positions[holder]
-        waiting = [(asker, own[step:]) for asker, own in waiting if len(own) > step and found[asker] < tries]
-        step *= 8
+    found = np.zeros(len(tiles), np.int64)
+
+    def offers() -> Iterator[tuple[int, np.ndarray]]:
+        """A tile's holders come ``at_once`` at a time, the earliest first, to the askers that still lack some."""
+        for rows in np.split(np.lexsort((doc_ids, tile)).astype(np.int32), np.flatnonzero(np.diff(tile)) + 1):
+            askers, holders = rows[asks[rows]], rows[~asks[rows]]
+            for first in range(0, len(holders), at_once):
+                askers = askers[(found[askers] < tries) & (doc_ids[askers] > doc_ids[holders[first]])]
+                yield from _pairs(askers, holders[first : first + at_once], doc_ids, contexts, tolerance)
+
+    offered = offers()
+    while waiting := list(islice(offered, _PAIRS_AT_ONCE)):
+        step = tries
+        while waiting:
+            askers = np.repeat([asker for asker, _ in waiting], [min(len(own), step) for _, own in waiting])
+            holders = np.concatenate([own[:step] for _, own in waiting])
+            for first in range(0, len(askers), _PAIRS_AT_ONCE):
+                asker, holder = askers[first : first + _PAIRS_AT_ONCE], holders[first : first + _PAIRS_AT_ONCE]
+                good, cost = _judged(contexts[asker], contexts[holder], tolerance)
+                asker, holder = asker[good], holder[good]
+                np.add.at(found, asker, 1)
+                yield doc_ids[asker], positions[asker], cost[good], doc_ids[holder], positions[holder]
+            waiting = [(asker, own[step:]) for asker, own in waiting if len(own) > step and found[asker] < tries]
+            step *= 8
 
 
 def _pairs(
-    tile: np.ndarray, asks: np.ndarray, doc_ids: np.ndarray, contexts: np.ndarray, tolerance: Tolerance
+    all_askers: np.ndarray, holders: np.ndarray, doc_ids: np.ndarray, contexts: np.ndarray, tolerance: Tolerance
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each asker's row, and those of its tile's earlier holders that share enough words with it, the best first."""
+    """Each asker's row, and those of the earlier holders that share enough words with it, the best first."""
     needed = tolerance.min_words - tolerance.edits(tolerance.min_words) - tolerance.seed_words
-    order, most = np.lexsort((doc_ids, tile)).astype(np.int32), tolerance.most_edits
-    for rows in np.split(order, np.flatnonzero(np.diff(tile)) + 1):
-        all_askers, holders = rows[asks[rows]], rows[~asks[rows]]
-        for first in range(0, len(all_askers), _ASKERS_AT_ONCE):
-            askers = all_askers[first : first + _ASKERS_AT_ONCE]
-            earlier = np.searchsorted(doc_ids[holders], doc_ids[askers]).tolist()
-            if sum(earlier) <= _FEW_PAIRS:
-                yield from ((asker, holders[:count]) for asker, count in zip(askers, earlier) if count)
-                continue
-            texts, sources = contexts[askers], contexts[holders[: earlier[-1]]]
-            bounds = np.minimum(_most_matches(texts, sources, most), _most_matches(sources, texts, most).T)
-            for asker, count, bound in zip(askers, earlier, bounds):
-                if len(enough := np.flatnonzero(bound[:count] >= needed)):
-                    yield asker, holders[enough[np.argsort(-bound[enough], kind="stable")]]
+    for first in range(0, len(all_askers), _ASKERS_AT_ONCE):
+        askers = all_askers[first : first + _ASKERS_AT_ONCE]
+        earlier = np.searchsorted(doc_ids[holders], doc_ids[askers]).tolist()
+        if sum(earlier) <= _FEW_PAIRS:
+            yield from ((asker, holders[:count]) for asker, count in zip(askers, earlier))
+            continue
+        texts, sources, most = contexts[askers], contexts[holders[: earlier[-1]]], tolerance.most_edits
+        bounds = np.minimum(_most_matches(texts, sources, most), _most_matches(sources, texts, most).T)
+        for asker, count, bound in zip(askers, earlier, bounds):
+            if len(enough := np.flatnonzero(bound[:count] >= needed)):
+                yield asker, holders[enough[np.argsort(-bound[enough], kind="stable")]]
 
 
 def _most_matches(texts: np.ndarray, sources: np.ndarray, most: int) -> np.ndarray:
