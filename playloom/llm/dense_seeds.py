@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 
 from playloom.llm.batches import Batches, as_bytes, groups, map_columns, pieces
 from playloom.llm.corpus import MAX_TASKS, over_all_cores
-from playloom.llm.words import gram_hashes, split_words
-from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, deal_out, shuffle_width
+from playloom.llm.words import Words, gram_hashes, split_words
+from playloom.operators.joins import HOT_KEY_ROWS, lookup
+from playloom.operators.staging import Staged, deal_out, shuffle_width, stage
 
 _OCCURRENCE = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("covered", "?")])
 _BUCKET_TEXT_BYTES = 4 << 20
 _PACKED_WORDS = 500_000
 _DOCUMENTS_AT_ONCE = 1000
 _WINDOWS_AT_ONCE = 10_000
+# The share of the texts in which hot k-mers are looked for, and the most that are taken. No result depends on them.
+_HOT_SAMPLE, _MAX_HOT_GRAMS = 0.01, 100_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Tolerance:
     def most_edits(self) -> int:
         return self.edits(self.lengths[-1])
 
-    @property
+    @cached_property
     def seed_words(self) -> int:
         """The longest run that is sure to stay unedited."""
         return min(n // (self.edits(n) + 1) for n in self.lengths)
@@ -61,9 +64,28 @@ def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
     where it occurs, so that one which always stands a word after another has the next number. Occurrences are
     shuffled in compressed packs, as there is one for every word. Equal hashes of unequal k-mers only add holders.
     Where a word is repeated, the k-mer that heads each run is listed again under the complement of its name.
+
+    The occurrences of a k-mer that would crowd its bucket stay where they are read, and only their totals meet.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(texts), text_bytes // _BUCKET_TEXT_BYTES)
+    buckets, hot = max(shuffle_width(texts), text_bytes // _BUCKET_TEXT_BYTES), _hot_grams(texts, k)
+
+    def occurrences(batches: Batches, are_hot: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for piece in pieces(batches):
+            grams, text, places = _grams(words := split_words(as_bytes(piece["text"])), k)
+            if len(hot):
+                taken = np.isin(grams, hot) == are_hot
+                grams, text, places = grams[taken], text[taken], places[taken]
+            if len(found := np.empty(len(places), _OCCURRENCE)):
+                found["key"], found["doc_id"] = grams >> 32, piece["doc_id"].to_numpy()[text]
+                found["position"] = places - words.bounds[text]
+                found["covered"] = _within(piece["spans"], words.bounds, k)[places]
+                yield grams, found
+
+    def list_hot(batches: Batches) -> Iterator[tuple]:
+        for grams, found in occurrences(batches, are_hot=True):
+            columns = (found[name].copy() for name in ("doc_id", "position", "covered"))
+            yield grams.view(np.int64), *columns, _follows_itself(grams, found)
 
     def packs(waiting: list[tuple]) -> tuple:
         bucket, found = map(np.concatenate, zip(*waiting))
@@ -74,17 +96,7 @@ def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
 
     def pack(batches: Batches) -> Iterator[tuple]:
         waiting = []
-        for piece in pieces(batches):
-            words = split_words(as_bytes(piece["text"]))
-            grams = gram_hashes(words.hashes(), k)
-            text = np.repeat(np.arange(len(piece)), np.diff(words.bounds))
-            places = np.flatnonzero(np.arange(len(text)) + k <= words.bounds[text + 1])
-            if not len(places):
-                continue
-            grams, text, found = _scrambled(grams[places]), text[places], np.empty(len(places), _OCCURRENCE)
-            found["key"], found["doc_id"] = grams >> 32, piece["doc_id"].to_numpy()[text]
-            found["position"] = places - words.bounds[text]
-            found["covered"] = _within(piece["spans"], words.bounds, k)[places]
+        for grams, found in occurrences(batches, are_hot=False):
             waiting.append(((grams.astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets)), found))
             if sum(len(own) for _, own in waiting) >= _PACKED_WORDS:
                 yield packs(waiting)
@@ -110,14 +122,56 @@ def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
             names = np.add.reduceat(marks, first) + positions[first]
             wanted = np.logical_or.reduceat(is_open, first)[seed]
             yield tuple(column[wanted] for column in (names[seed], doc_ids, positions, is_open, holders[seed]))
-            inner = np.r_[False, (np.diff(seed) == 0) & (np.diff(doc_ids) == 0) & (np.diff(positions) == 1)]
+            inner = _follows_itself(seed, found)
             heads = np.logical_or.reduceat(inner & is_open, first)[seed] & ~inner
             yield tuple(column[heads] for column in (~names[seed], doc_ids, positions, inner, holders[seed]))
 
     marked = lookup(over_all_cores(texts), covered, "doc_id", "left", skewed=False, wide=True)
     packed = map_columns(marked, pack, "bucket int, size int, pack binary")
     dealt = packed.repartitionById(min(buckets, MAX_TASKS), "bucket").sortWithinPartitions("bucket")
-    return map_columns(dealt, match, "seed bigint, doc_id bigint, position int, open boolean, holders bigint")
+    shared = map_columns(dealt, match, "seed bigint, doc_id bigint, position int, open boolean, holders bigint")
+    if not len(hot):
+        return shared
+    listed = map_columns(marked, list_hot, "gram bigint, doc_id bigint, position int, covered boolean, again boolean")
+    return shared.union(_hot_seeds(stage(listed)).select(shared.columns))
+
+
+def _grams(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the text and the place of every k-mer."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    places = np.flatnonzero(np.arange(len(text)) + k <= words.bounds[text + 1])
+    return _scrambled(gram_hashes(words.hashes(), k)[places]), text[places], places
+
+
+def _follows_itself(grams: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Whether each occurrence stands one word after the one before it, and is of the same k-mer."""
+    return np.r_[False, (np.diff(grams) == 0) & (np.diff(found["doc_id"]) == 0) & (np.diff(found["position"]) == 1)]
+
+
+def _hot_grams(texts: DataFrame, k: int) -> np.ndarray:
+    """The hashes of the k-mers that have as many occurrences as a hot key has rows, going by a sample."""
+
+    def count(batches: Batches) -> Iterator[tuple]:
+        for piece in pieces(batches):
+            yield np.unique(_grams(split_words(as_bytes(piece["text"])), k)[0].view(np.int64), return_counts=True)
+
+    least = int(texts.sparkSession.conf.get(*HOT_KEY_ROWS)) * _HOT_SAMPLE
+    counts = map_columns(texts.sample(_HOT_SAMPLE, seed=0), count, "gram bigint, n bigint")
+    hot = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > least).orderBy(F.desc("n"))
+    return np.array([row.gram for row in hot.take(_MAX_HOT_GRAMS)], np.int64).view(np.uint64)
+
+
+def _hot_seeds(listed: Staged) -> DataFrame:
+    """What a bucket would make of these occurrences, from aggregates that every task works out for its own part."""
+    doc_id, position, earliest, again = map(F.col, ("doc_id", "position", "earliest", "again"))
+    firsts = listed.frame.groupBy("gram").agg(F.min(F.struct(doc_id, position)).alias("earliest"))
+    placed = lookup(listed, firsts, "gram").withColumn("open", ~F.col("covered") & (doc_id > earliest.doc_id))
+    name = F.shiftright(F.bit_xor(F.xxhash64(doc_id, position - earliest.position)), 1) + F.min(earliest.position)
+    needs = F.max("open").alias("wanted"), F.max(F.col("open") & again).alias("has_runs")
+    seeds = placed.groupBy("gram").agg(name.alias("seed"), F.count("*").alias("holders"), *needs)
+    named = lookup(placed, seeds.where("wanted"), "gram", keys_from=listed)
+    heads = named.where(F.col("has_runs") & ~again)
+    return named.union(heads.withColumns({"seed": F.bitwise_not("seed"), "open": F.lit(False)}))
 
 
 def telling_seeds(shared: DataFrame, covered: Staged, tolerance: Tolerance) -> DataFrame:

@@ -5,15 +5,19 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playloom.llm.alignment import align, chain_scores, edit_distance
 from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
+from playloom.llm.dense_seeds import shared_seeds
 from playloom.llm.minimisers import minimisers
 from playloom.llm.passages import remove_passages
 from playloom.llm.queries import exact_repeated_passages, fuzzy_repeated_passages
 from playloom.llm.queries_sql import EXACT_REPEATED_PASSAGES
 from playloom.llm.suffix_dedup import exact_repeats
 from playloom.llm.words import gram_hashes, merged, split_words
+from playloom.operators.staging import stage
+from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, data_dir, dicts, run_sql, settings, stored_rows
 from tests.llm.samples import documents, edited, odd_rows, prose, text_from, with_clashing_columns, words_of
 
@@ -184,6 +188,7 @@ def test_the_documents_with_a_passage_are_those_of_an_all_pairs_search(spark, se
 
 def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark, monkeypatch):
     monkeypatch.setattr("playloom.llm.seed_holders.TILE_ROWS", 8)
+    monkeypatch.setattr("playloom.llm.seed_holders._HOLDERS_AT_ONCE", 5)
     first, second = prose("first", 45), prose("second", 45)
     # The damage in document 70 is made up for the test.
     special = {50: first + second, 70: edited(first + second, range(4, 88, 5)), 90: first + second}
@@ -194,6 +199,24 @@ def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark
     assert removed_words(dicts(exact_repeats(documents(spark, rows)))) < removed_words(found)
 
 
+def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(spark, monkeypatch):
+    monkeypatch.setattr("playloom.llm.dense_seeds._HOT_SAMPLE", 1.0)
+    rows = [framed(n, prose("hot", 7), [f"own{n}"], ["la"] * (n % 7), prose(n // 2, 5)) for n in range(80)]
+    spans = "doc_id bigint, spans array<struct<start_word: int, end_word: int>>"
+    texts, covered = documents(spark, rows), stage(small_table(spark, [(5, [(0, 26)])], spans))
+
+    def holders_by_seed(hot_rows):
+        with settings(spark, {"spark.playloom.hotKeyRows": hot_rows}):
+            found = shared_seeds(texts, covered, 4).withColumn("task", F.spark_partition_id())
+            places = F.sort_array(F.collect_list(F.struct("doc_id", "position", "open", "holders")))
+            return sorted(found.groupBy("seed").agg(places, F.count_distinct("task")).collect(), key=lambda row: row[1])
+
+    bucketed, spread = holders_by_seed(1000), holders_by_seed(20)
+    assert [places for _, places, _ in spread] == [places for _, places, _ in bucketed]
+    assert all((tasks > 1) == (len(places) > 20) for _, places, tasks in spread)
+    assert np.diff([seed for seed, *_ in spread[:4]]).tolist() == [1, 1, 1]
+
+
 def test_a_passage_is_followed_far_beyond_its_last_seed(spark):
     # Made-up damage: two in seven words are replaced, which leaves the flanks without a seed of six words.
     source = prose("far", 6060)
