@@ -198,13 +198,13 @@ def _tiled(seats: Staged, profiles: DataFrame, tile_shingles: int, room: int = 1
     """The seated profiles, copied so that each home's outsiders meet all who sit there.
 
     A home's outsiders are hashed into rows and all its members into columns: as many as their weight takes, or as
-    keep the tasks busy. Each crossing is one ``tile``, which holds ``room`` times the usual documents.
+    keep the tasks busy. Each crossing is one ``tile``, which may hold ``room`` times the usual weight.
     """
     tasks = shuffle_width(profiles)
 
     def parts(counted: Column, useful: float) -> Column:
         by_weight = F.sum(F.when(counted, F.col("n_shingles") + _ROW_WEIGHT)) / (room * tile_shingles)
-        by_count = F.least(F.count_if(counted) / (room * _LEAST_TILE_ROWS), F.lit(useful))
+        by_count = F.least(F.count_if(counted) / _LEAST_TILE_ROWS, F.lit(useful))
         return F.ceil(F.greatest(by_weight, by_count, F.lit(1)))
 
     sides = parts(F.col("outsider"), tasks**0.5).alias("rows"), parts(F.lit(True), tasks).alias("columns")
