@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
-from playloom.llm.batches import Batches, as_bytes, groups, map_columns, map_records, pieces
+from playloom.llm.batches import Batches, as_bytes, groups, map_columns, map_records, pieces, small_batches
 from playloom.llm.components import connected_components
 from playloom.llm.corpus import id_and_text, one_row_per_id, over_all_cores, whole_row
 from playloom.llm.minhash import Similarity, Tile, parities, shingle_hashes, sketches
@@ -61,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    with workspace(texts.sparkSession, "near-duplicates") as store:
+    with workspace(texts.sparkSession, "near-duplicates") as store, small_batches(texts.sparkSession):
         sketched = store(_sketched(texts, similarity))
         copies = _exact_copies(sketched)
         members = _bucket_members(lookup(sketched, copies, "doc_id", "left_anti", skewed=False, wide=True), store)
