@@ -37,7 +37,8 @@ def read_catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
     Extra columns pass through, in a type that holds the values of all files. One that no file has stays missing
     instead of turning into a column of nulls, which validation would take for bad data. A cell that doesn't fit its
-    declared type is null, and no row is lost.
+    declared type is null, and no row is lost. A time or date in place of a number gives its epoch seconds, in UTC if
+    it has no zone.
     """
     table = table_location(spark, data_dir, name)
     declared = {field.name: field.dataType for field in T.StructType.fromDDL(SCHEMAS[name])}
@@ -66,6 +67,10 @@ def _retyped(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
             value = F.when(value % 1 == 0, value) if isinstance(wanted, T.IntegralType) else nan_to_null(value)
         elif isinstance(found, (T.ArrayType, T.MapType, T.StructType)):
             value = F.to_json(value)
+        elif isinstance(found, (T.DateType, T.TimestampNTZType)) and isinstance(wanted, T.NumericType):
+            value = (value.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+        elif isinstance(found, (T.BinaryType, T.BooleanType)):
+            value = value.cast("string")
         return value.try_cast(wanted)
 
     differing = [field for field in rows.schema if types.get(field.name, field.dataType) != field.dataType]

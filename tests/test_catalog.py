@@ -1,3 +1,5 @@
+from datetime import date, datetime, timezone
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -112,6 +114,24 @@ def test_files_that_differ_in_their_types_are_validated_with_no_row_lost(root, t
     )
 
 
+def test_times_bytes_and_flags_in_place_of_integers_stop_no_validation(root, tmp_path):
+    # The session's zone skips this time of day.
+    moment = datetime(2026, 3, 8, 2, 30, tzinfo=timezone.utc)
+    deliveries = [
+        {"id": [1], "ts": [moment]},
+        {"id": [2], "ts": [moment.replace(tzinfo=None)]},
+        {"id": [b"3", b"\xff"], "ts": [date(1970, 1, 2)] * 2},
+        {"id": [True], "ts": [5]},
+    ]
+    (folder := tmp_path / "listeners.parquet").mkdir()
+    for number, columns in enumerate(deliveries):
+        pq.write_table(pa.table(columns), folder / f"part-{number}.parquet")
+    report = validate_catalog(str(tmp_path), root, RUN)["datasets"]["listeners"]
+    assert (report["total_rows"], report["rejected"]) == (5, 2)
+    seconds = int(moment.timestamp())
+    assert_rows(read_validated(root, "listeners"), [(1, seconds), (2, seconds), (3, 86_400)])
+
+
 def test_clean_copies_hold_exactly_the_accepted_rows(spark, root, odd_dir):
     validate_catalog(odd_dir, root, RUN)
     for name, rule_set in CATALOG_RULES.items():
