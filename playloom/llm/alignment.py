@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count, product
+from itertools import count, product, repeat
 
 Anchor = tuple[int, int]
 """Where a shared k-mer starts in the later text and in the earlier one."""
@@ -29,33 +29,34 @@ class FenwickMax:
         return best
 
 
-def chain_scores(anchors: Sequence[Anchor], reward: int) -> tuple[list[int], list[int]]:
+def chain_scores(anchors: Sequence[Anchor], reward: int, lengths: Sequence[int] = ()) -> tuple[list[int], list[int]]:
     """For each anchor, the score of the best chain that ends in it, and the anchor before it there, or -1.
 
     A chain advances in both texts. It gains ``reward`` per anchor and pays 1 for every word that it advances in
-    either. That cost splits into a term for each end of a gap, so the best predecessor is a prefix maximum. The
-    anchors must be distinct and sorted by ascending first and descending second place.
+    either, but for the anchors' own ``lengths``. That cost splits into a term for each end of a gap, so the best
+    predecessor is a prefix maximum. The anchors must be distinct and sorted by ascending first and descending second
+    place.
     """
     slot_of = {place: slot for slot, place in enumerate(sorted({y for _, y in anchors}))}
     tree, scores, previous = FenwickMax(len(slot_of), (-1, -1)), [], []
-    for number, (x, y) in enumerate(anchors):
+    for number, ((x, y), length) in enumerate(zip(anchors, lengths or repeat(0))):
         reach, before = tree.best_of_first(slot_of[y])
-        scores.append(reward + max(reach - x - y, 0))
+        scores.append(reward + 2 * length + max(reach - x - y, 0))
         previous.append(before if reach > x + y else -1)
         tree.raise_to(slot_of[y], (scores[-1] + x + y, number))
     return scores, previous
 
 
-def chains(anchors: Sequence[Anchor], reward: int, max_gap: int) -> Iterator[list[Anchor]]:
+def chains(lengths: Mapping[Anchor, int], reward: int, max_gap: int) -> Iterator[list[Anchor]]:
     """Disjoint chains that hold all anchors, the best first. A chain is cut at any gap above ``max_gap``."""
-    anchors = sorted(set(anchors), key=lambda anchor: (anchor[0], -anchor[1]))
-    scores, previous = chain_scores(anchors, reward)
+    anchors = sorted(lengths, key=lambda anchor: (anchor[0], -anchor[1]))
+    scores, previous = chain_scores(anchors, reward, [lengths[anchor] for anchor in anchors])
     unused = set(range(len(anchors)))
     for number in sorted(unused, key=lambda n: (-scores[n], n)):
         chain: list[Anchor] = []
         while number in unused:
             x, y = anchors[number]
-            if chain and max(chain[-1][0] - x, chain[-1][1] - y) > max_gap:
+            if chain and max(chain[-1][0] - x, chain[-1][1] - y) - lengths[x, y] > max_gap:
                 break
             unused.remove(number)
             chain.append((x, y))
@@ -79,17 +80,6 @@ class Alignment:
         return 1 - self.edits / max(self.end - self.start, 1)
 
 
-class BeyondExcerpt(Exception):
-    """An alignment needs words that its excerpt doesn't have."""
-
-
-class ExcerptEdge:
-    """Stands for the outermost word of an excerpt whose text goes on. No alignment passes a word unseen."""
-
-    def __eq__(self, other: object) -> bool:
-        raise BeyondExcerpt
-
-
 def align(text: Sequence, source: Sequence, chain: Sequence[Anchor], penalty: float, patience: int) -> list[Alignment]:
     """Align two texts along a chain: bridge its gaps by edit distance, and extend its ends while that pays.
 
@@ -167,12 +157,18 @@ def _extend(a: Sequence, b: Sequence, x: int, y: int, penalty: float, patience:
             if front[diagonal] - x > edits * penalty:
                 x, y, total = front[diagonal], front[diagonal] + diagonal, total + edits
                 break
-            if len(a) - x <= edits * penalty:
+            if len(a) - x <= edits * penalty or not (edits or _share_a_run(a, b, x, y, int(penalty), patience)):
                 return x, y, total
         else:
             return x, y, total
 
 
+def _share_a_run(a: Sequence, b: Sequence, x: int, y: int, words: int, edits: int) -> bool:
+    """Whether so many words in a row may match within so many edits from ``(x, y)``. Shorter runs pay for no edit."""
+    a, b = a[x : x + (edits + 1) * words], b[y : y + (edits + 1) * words]
+    return not set(zip(*(a[n:] for n in range(words)))).isdisjoint(zip(*(b[n:] for n in range(words))))
+
+
 def _matching_ends(a: Sequence, b: Sequence, x: int, y: int, limit: int) -> Iterator[tuple[int, int, int]]:
     """The farthest end after a matching word to the right of ``(x, y)``, for each number of edits that gets farther."""
     best, seen = (x, y, 0), {}

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from functools import cached_property
+from itertools import groupby, islice
+from operator import add, itemgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.columns import record
-from playloom.llm.alignment import Alignment, Anchor, BeyondExcerpt, ExcerptEdge, align, chains, passage_through
-from playloom.llm.batches import Batches, as_bytes, map_records, pieces
+from playloom.llm.alignment import Alignment, align, chains, passage_through
+from playloom.llm.batches import Batches, map_records, pieces
 from playloom.llm.corpus import id_and_text, one_row_per_id
-from playloom.llm.dense_seeds import Tolerance, shared_seeds, telling_seeds
-from playloom.llm.minimisers import repeated_minimisers
+from playloom.llm.dense_seeds import Tolerance, run_holders, runs_of, runs_within, shared_runs, telling_runs, word_codes
+from playloom.llm.packs import group_starts
 from playloom.llm.passages import merge_passages
 from playloom.llm.seed_holders import promising_anchors
-from playloom.llm.words import split_words
 from playloom.operators.joins import lookup
-from playloom.operators.staging import Staged, Store, checkpoint, deal_out, shuffle_width, workspace
+from playloom.operators.ordering import top_per_group
+from playloom.operators.staging import Staged, Store, checkpoint, workspace
 
 # Excerpts start and end at multiples of this many words, so that the copies of a passage ask for the same few.
 _EXCERPT_GRID = 32
-# An excerpt that proves too short grows by so many times its length on either side.
-_EXCERPT_GROWTH = 8
+
+_RANGE = "struct<doc_id: bigint, start: int, end: int>"
+_CHAIN = f"copy {_RANGE}, source {_RANGE}, x array<int>, y array<int>, words array<int>, edits array<int>"
 
 
 @dataclass(frozen=True)
@@ -36,266 +40,227 @@ class Chaining:
 
     min_words: int = 50
     min_identity: float = 0.8
-    # The fast pass samples k-mers of ``seed_words``. Texts that share ``seed_words + seed_spacing - 1`` words in a row
-    # share one. The seeds of the thorough pass follow from ``min_words`` and ``min_identity`` alone.
-    seed_words: int = 6
-    seed_spacing: int = 15
     # Words that a chain may skip between two seeds, and edits in a row that an alignment may bridge.
     max_gap: int = 100
     max_gap_edits: int = 12
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_identity < 1 or self.seed_words + self.seed_spacing - 1 > self.min_words:
-            raise ValueError("min_identity must lie between 0 and 1, and a passage must be long enough for a seed")
+        if not 0.5 <= self.min_identity < 1 or self.min_words < 1:
+            raise ValueError("min_identity must be at least 0.5 and below 1, and min_words must be positive")
 
-    @property
+    @cached_property
     def tolerance(self) -> Tolerance:
         # A hair less, so that rounding doesn't refuse a passage right on ``min_identity``.
         return Tolerance(self.min_words, (1 - 1e-12) / (1 - self.min_identity))
 
 
+class _Match(NamedTuple):
+    """So many ``words`` are equal from ``x`` in a text and ``y`` in its source. Their passage may take ``edits``."""
+
+    x: int
+    y: int
+    words: int
+    edits: int = 0
+
+
+_Aligner = Callable[[list, list, list[_Match], Chaining], list[Alignment]]
+
+
 def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame:
     """The passages that repeat a passage of a document with a smaller id, exactly or nearly, and their sources.
 
     Gives ``doc_id``, ``kept``, ``start_word`` and ``end_word``, for ``remove_passages``, with the smallest
     ``source_doc_id`` and the lowest ``identity`` of the alignments behind the passage. A kept one is its own source.
 
-    A fast pass joins sampled seeds across all documents. Each occurrence is matched with the first and the latest
-    earlier document that has it, so a passage with ``n`` copies makes ``2n`` matches rather than ``n * n``. The matches
-    of two documents are chained, and each chain is aligned on the words themselves. A thorough pass then seeds what
-    is left at every word, with k-mers so short that no passage's edits can spoil them all, and compares it with all
-    earlier holders. Of a passage of up to twice ``min_words``, every run that is unedited for such a k-mer's length is
-    reported; a longer passage is found by its parts. Whatever is reported has been verified, and starts and ends with
-    a word that matches its source.
+    Seeds start at every word, and are k-mers so short that no passage's edits can spoil them all. They are joined
+    across all documents once. Matches are then chained and aligned in three steps, each for what is still open:
+
+    1. Every seed is matched with its earliest holder, so a passage with ``n`` copies takes ``n`` alignments.
+    2. Where seeds lie densely enough for a passage, the rarest are screened against all their earlier holders.
+    3. Around the seeds that passed, all others are compared with all their earlier holders, exactly.
+
+    So of a passage of up to twice ``min_words``, every run that is unedited for a k-mer's length is reported; a longer
+    passage is found by its parts. Whatever is reported has been aligned word by word, on 32-bit hashes of the words,
+    and starts and ends with a word that matches its source.
 
     A null, empty or short text has no passage, nor has a text that only repeats itself. Rows without an id are left
     out, and an id with several rows counts once, with its greatest text. A very long text is searched to its end.
     Further columns are ignored, and no documents give no rows.
     """
-    texts = id_and_text(one_row_per_id(docs))
     with workspace(docs.sparkSession, "fuzzy-repeats") as store:
-        aligned = _thorough_pass(texts, _fast_pass(texts, chaining, store), chaining, store)
+        coded = store(word_codes(id_and_text(one_row_per_id(docs)), chaining.tolerance))
+        shared = store(shared_runs(coded, chaining.tolerance))
+        aligned = _verified(_chained_with_earliest(shared, chaining), coded, _along, chaining, store)
+        aligned = _with_open_seeds(aligned.frame, shared, coded, chaining, store)
         measures = F.min("source_doc_id").alias("source_doc_id"), F.min("identity").alias("identity")
         return checkpoint(merge_passages(aligned, *measures))
 
 
-def _fast_pass(texts: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
-    """Alignments for the bulk of the repeats. What is passed over here is left to the thorough pass."""
-    with workspace(texts.sparkSession, "sampled-seeds") as store:
-        seeds = repeated_minimisers(texts, chaining.seed_words, chaining.seed_spacing, store)
-        anchors = _anchors(_in_long_stretches(seeds, chaining), store)
-        return keep(_verified(anchors, texts, chaining, store, thorough=False)).frame
-
-
-def _thorough_pass(texts: DataFrame, aligned: DataFrame, chaining: Chaining, keep: Store) -> DataFrame:
+def _with_open_seeds(aligned: DataFrame, shared: Staged, coded: Staged, chaining: Chaining, store: Store) -> DataFrame:
     """The given alignments, and those through the seeds that they leave open.
 
-    The best anchors are tried first, which mostly settles their seeds. Seeds that stay open try ever more of theirs,
-    until all are tried and none gives a passage.
+    Every passage with an open seed has one that passes the screening, so all its seeds lie near such a one. Aligning
+    the best anchor of every half passage covers most of them, and the rest then get an anchor each.
     """
-    tolerance, covered = chaining.tolerance, keep(_covered(aligned))
-    shared = keep(shared_seeds(texts, covered, tolerance.seed_words))
-    unsettled, tries = shared.frame, 1
+
+    def through_best(anchors: DataFrame, place: Column) -> Staged:
+        order = list(map(F.col, ("cost", "source_doc_id", "position", "source_position")))
+        best = top_per_group(anchors.withColumn("place", place), ["doc_id", "place"], order, 1, "rank")
+        return _verified(_chained(best, chaining), coded, _through, chaining, store)
+
+    tolerance, position = chaining.tolerance, F.col("position")
+    if not (asked := store(telling_runs(shared, store(_covered(aligned)), tolerance))).rows:
+        return aligned
+    holders = store(run_holders(shared.frame))
+    if not (anchors := store(promising_anchors(asked, holders, coded, tolerance, store, exact=False))).rows:
+        return aligned
+    half_passage = F.floor(position / (tolerance.min_words / 2))
+    aligned = aligned.union(through_best(anchors.frame.where("cost <= 0"), half_passage).frame)
+
+    start, end = F.greatest(position - tolerance.lengths[-1], F.lit(0)), position + F.col("words")
     while True:
-        with workspace(texts.sparkSession, "open-seeds") as store:
-            if not (asked := store(telling_seeds(unsettled, covered, tolerance))).rows:
-                return aligned
-            if not (anchors := store(promising_anchors(asked, shared, texts, tolerance, store, tries))).rows:
-                return aligned
-            found = keep(_verified(anchors.frame, texts, chaining, store, thorough=True))
-            if not found.rows and anchors.frame.where(F.col("rank") == tries).isEmpty():
-                return aligned
-            again = keep(anchors.frame.select("doc_id").distinct())
-        aligned, tries = aligned.union(found.frame), 32 * tries
-        covered = keep(_covered(lookup(aligned, again, "doc_id", skewed=False)))
-        unsettled = lookup(shared, again, "doc_id", skewed=False)
+        area = record(start_word=start, end_word=end + tolerance.lengths[-1])
+        areas = store(anchors.frame.groupBy("doc_id").agg(F.collect_list(area).alias("areas")))
+        if not (asked := store(runs_within(shared, store(_covered(aligned)), areas, tolerance))).rows:
+            return aligned
+        anchors = store(promising_anchors(asked, holders, coded, tolerance, store, exact=True))
+        if not anchors.rows or not (found := through_best(anchors.frame, position)).rows:
+            return aligned
+        # An anchor in a stutter has also asked for the words after it, which its own passage needn't cover.
+        followed = asked.frame.where(F.col("inner")).select("doc_id", (position - 1).alias("position"))
+        aligned, start = aligned.union(found.frame), position
+        if not (anchors := store(anchors.frame.join(followed, followed.columns, "left_semi"))).rows:
+            return aligned
 
 
 def _covered(aligned: DataFrame) -> DataFrame:
     """The ``spans`` of each document that are known to be repeats."""
     spans = F.collect_list(F.struct("start_word", "end_word")).alias("spans")
-    return merge_passages(aligned.where(~F.col("kept"))).groupBy("doc_id").agg(spans)
-
-
-def _verified(anchors: DataFrame, texts: DataFrame, chaining: Chaining, store: Store, thorough: bool) -> DataFrame:
-    """Both sides of the passages that the anchors lead to. Excerpts are widened until no alignment reaches an edge."""
-
-    def wider(side: str) -> Column:
-        start, end = F.col(f"{side}.start"), F.col(f"{side}.end")
-        more = (end - start).cast("bigint") * _EXCERPT_GROWTH
-        start, end = F.greatest(start - more, F.lit(0)), F.least(end + more, F.lit(2**31 - 1))
-        return record(doc_id=F.col(f"{side}.doc_id"), start=start.cast("int"), end=end.cast("int"))
-
-    chained, found = store(_chained(anchors, chaining, thorough)), []
-    while not found or chained.rows:
-        tried = store(_aligned(chained, store(_excerpts(chained.frame, texts, store)), chaining, thorough)).frame
-        found.append(tried.where("cut_short is null").drop("cut_short"))
-        cut_short = tried.where("cut_short is not null").select("cut_short.*")
-        chained = store(cut_short.withColumns({side: wider(side) for side in ("copy", "source")}))
-    return reduce(DataFrame.union, found)
+    return merge_passages(aligned.where(~F.col("kept")).repartition("doc_id")).groupBy("doc_id").agg(spans)
 
 
-def _in_long_stretches(seeds: DataFrame, chaining: Chaining) -> DataFrame:
-    """Each document's ``positions`` of the repeated seeds that, with those near them, could span an exact passage.
+def _chained_with_earliest(shared: Staged, chaining: Chaining) -> DataFrame:
+    """The chains of half a passage or more that documents have with the earliest holders of their seeds.
 
-    Stock phrases fall out here, so they cost the fast pass nothing. So do short edited copies: the thorough pass
-    has seeds of its own for them.
+    Stock phrases fall out here, and so does a chain inside a longer one. What is passed over stays open.
     """
-    position, in_order = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
-    stretch = Window.partitionBy("doc_id", "stretch")
-    span = F.max(position).over(stretch) - F.min(position).over(stretch) + chaining.seed_words
-    return (
-        seeds.withColumn("gap", position - F.lag(position).over(in_order))
-        .withColumn("stretch", F.count_if(F.col("gap") > chaining.max_gap).over(in_order))
-        .withColumn("span", span)
-        .where(F.col("span") >= chaining.min_words - 2 * (chaining.seed_spacing - 1))
-        .groupBy("doc_id", "seed")
-        .agg(F.collect_list(position).alias("positions"))
-    )
-
-
-def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
-    """Each occurrence with a ``source_doc_id`` and ``source_position``.
-
-    The seeds are sorted across the cluster, so a frequent one is cut into slices. Only a slice's first seed can have
-    earlier occurrences elsewhere, so what is carried over, and broadcast, is at most one row per slice.
-    """
-    width = shuffle_width(seeds)
-    ranged = store(seeds).frame.repartitionByRange(width, "seed", "doc_id")
-    sliced = store(ranged.withColumn("slice", F.spark_partition_id())).frame
-    here = record(source_doc_id=F.col("doc_id"), source_position=F.array_min("positions"))
-    across, within = Window.partitionBy("seed").orderBy("slice"), Window.partitionBy("slice", "seed").orderBy("doc_id")
-    carried = (
-        sliced.join(F.broadcast(sliced.groupBy("slice").agg(F.min("seed").alias("seed"))), "seed", "left_semi")
-        .groupBy("seed", "slice")
-        .agg(F.min(here).alias("head"), F.max(here).alias("tail"))
-        .select("seed", "slice", F.first("head").over(across).alias("head"), F.lag("tail").over(across).alias("tail"))
-        .where("tail is not null")
-    )
-    return (
-        sliced.repartitionById(width, "slice")
-        .join(F.broadcast(carried), ["seed", "slice"], "left")
-        .withColumn("first", F.coalesce("head", F.first(here).over(within)))
-        .withColumn("latest", F.coalesce(F.lag(here).over(within), "tail"))
-        .where("latest is not null")
-        .withColumn("position", F.explode("positions"))
-        .select("doc_id", "position", F.inline(F.array_distinct(F.array("first", "latest"))))
-    )
-
-
-def _chained(anchors: DataFrame, chaining: Chaining, thorough: bool) -> DataFrame:
-    """The chains worth aligning, each with the range of words that it needs from both documents."""
-    margin = 4 * chaining.min_words if thorough else chaining.min_words + chaining.seed_words
-    chains_of = _all_chains if thorough else _best_chains
-
-    def excerpt(first: int, last: int) -> tuple[int, int]:
-        start, end = max(first - margin, 0), last + margin
-        return start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID
+    k, least = chaining.tolerance.seed_words, chaining.min_words // 2
+
+    def chain_documents(batches: Batches) -> Iterator[tuple]:
+        matches = (match for docs in pieces(batches, "runs") for match in _earliest_matches(docs, k, least))
+        for doc_id, own in groupby(matches, itemgetter(0)):
+            found = _chains((match[1:] for match in own), chaining)
+            spans = [(chain[0].x, chain[-1].x + chain[-1].words, source, chain) for source, chain in found]
+            reached = 0
+            for start, end, source, chain in sorted(spans, key=lambda span: (span[0], -span[1])):
+                if end - start >= least and end > reached:
+                    reached = end
+                    yield _chain_row(doc_id, source, chain, chaining.min_words)
+
+    return map_records(shared.frame, chain_documents, _CHAIN)
+
+
+def _earliest_matches(docs: pa.RecordBatch, k: int, least: int) -> Iterator[tuple]:
+    """``doc_id, source, x, y, words`` of the unbroken matches between documents that share ``least`` words in all."""
+    runs, rows = runs_of(docs, later_only=True)
+    if len(runs):
+        before, x, y = np.cumsum(runs["length"]) - runs["length"], runs["position"], runs["source_position"]
+        starts = group_starts(rows, runs["source_doc_id"], x - before, y - before)
+        order = np.lexsort((runs["source_doc_id"][starts], rows[starts]))
+        words, heads = np.add.reduceat(runs["length"], starts)[order] + k - 1, starts[order]
+        columns = docs["doc_id"].to_numpy()[rows[heads]], runs["source_doc_id"][heads], x[heads], y[heads], words
+        pairs = group_starts(*columns[:2])
+        enough = np.repeat(np.add.reduceat(words, pairs) >= least, np.diff(pairs, append=len(words)))
+        yield from zip(*(column[enough].tolist() for column in columns))
+
+
+def _chained(anchors: DataFrame, chaining: Chaining) -> DataFrame:
+    """Chains that hold all the anchors."""
 
     def chain_documents(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             matches = zip(*(column.to_numpy().tolist() for column in batch["matches"].flatten().flatten()))
             for doc_id, count in zip(batch["doc_id"].to_pylist(), batch["matches"].value_lengths().to_pylist()):
-                by_source = defaultdict(list)
-                for source, x, y in islice(matches, count):
-                    by_source[source].append((x, y))
-                for source, chain in chains_of(by_source, chaining):
-                    xs, ys = zip(*chain)
-                    yield (doc_id, *excerpt(xs[0], xs[-1])), (source, *excerpt(ys[0], ys[-1])), xs, ys
+                for source, chain in _chains(islice(matches, count), chaining):
+                    yield _chain_row(doc_id, source, chain, 4 * chaining.min_words)
 
-    matches = F.collect_list(F.struct("source_doc_id", "position", "source_position")).alias("matches")
-    words = "struct<doc_id: bigint, start: int, end: int>"
-    schema = f"copy {words}, source {words}, positions array<int>, source_positions array<int>"
-    return map_records(deal_out(anchors, "doc_id").groupBy("doc_id").agg(matches), chain_documents, schema)
+    match = F.struct("source_doc_id", "position", "source_position", "words", "edits")
+    return map_records(anchors.groupBy("doc_id").agg(F.collect_list(match).alias("matches")), chain_documents, _CHAIN)
 
 
-def _all_chains(by_source: dict[int, list[Anchor]], chaining: Chaining) -> list[tuple[int, list[Anchor]]]:
-    reward = 4 * chaining.seed_spacing
-    return [(source, chain) for source, own in by_source.items() for chain in chains(own, reward, chaining.max_gap)]
+def _chains(matches: Iterable[tuple], chaining: Chaining) -> Iterator[tuple[int, list[_Match]]]:
+    """One document's chains with their sources, from matches that each start with their source."""
+    by_source: dict[int, dict] = defaultdict(dict)
+    for source, x, y, *sizes in matches:
+        by_source[source][x, y] = _Match(x, y, *sizes)
+    for source, own in by_source.items():
+        lengths = {anchor: match.words for anchor, match in own.items()}
+        for chain in chains(lengths, reward=chaining.max_gap, max_gap=chaining.max_gap):
+            yield source, [own[anchor] for anchor in chain]
 
 
-def _best_chains(by_source: dict[int, list[Anchor]], chaining: Chaining) -> Iterator[tuple[int, list[Anchor]]]:
-    """A document's chains, but for those that can add nothing to a better one.
+def _chain_row(doc_id: int, source: int, chain: list[_Match], margin: int) -> tuple:
+    """A chain with the range of words that it needs from either document."""
+    xs, ys, words, edits = zip(*chain)
 
-    That is the case inside a stretch where a better chain's seeds follow without a break for a passage's length, and
-    next to a chain with the very same source seeds, as periodic text has at every word.
-    """
-    found, k = _all_chains(by_source, chaining), chaining.seed_words
-    settled, latest_start = np.zeros(max(chain[-1][0] for _, chain in found) + k, np.bool_), {}
-    for source, chain in sorted(found, key=lambda entry: (-len(entry[1]), entry)):
-        (start, source_start), (end, source_end) = chain[0], chain[-1]
-        twin = latest_start.get((source, source_start, source_end))
-        if settled[start : end + k].all() or (twin is not None and 0 <= start - twin < chaining.min_words // 2):
-            continue
-        latest_start[source, source_start, source_end] = start
-        yield source, chain
-        run = start
-        for (x, y), (next_x, next_y) in zip(chain, [*chain[1:], (-1, -1)]):
-            if not 0 < next_x - x == next_y - y <= chaining.seed_spacing:
-                if x + k - run >= chaining.min_words:
-                    settled[run : x + k] = True
-                run = next_x
-
-
-def _excerpts(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """The ``words`` of each distinct ``range`` that a chain needs. A text is split once, however many ask for it."""
+    def excerpt(places: tuple[int, ...]) -> tuple[int, int]:
+        start, end = max(places[0] - margin, 0), max(map(add, places, words)) + margin
+        return start - start % _EXCERPT_GRID, end + -end % _EXCERPT_GRID
 
-    def cut(batches: Batches) -> Iterator[tuple]:
-        for piece in pieces(batches):
-            words = split_words(as_bytes(piece["text"]))
-            for first, last, ranges in zip(words.bounds, words.bounds[1:], piece["ranges"].to_pylist()):
-                for wanted in ranges:
-                    yield wanted, words.excerpt(first + wanted["start"], min(first + wanted["end"], last))
+    return (doc_id, *excerpt(xs)), (source, *excerpt(ys)), xs, ys, words, edits
+
+
+def _along(text: list, source: list, chain: list[_Match], chaining: Chaining) -> list[Alignment]:
+    """The alignments along a chain. In periodic text they may pass over its last match, which then gets its own."""
+    scoring, last = (chaining.tolerance.penalty, chaining.max_gap_edits), chain[-1]
+    found = align(text, source, [match[:2] for match in chain], *scoring)
+    return found if last.x + last.words <= found[-1].end else found + align(text, source, [last[:2]], *scoring)
+
+
+def _through(text: list, source: list, chain: list[_Match], chaining: Chaining) -> list[Alignment]:
+    """The best passage through each match that the one before doesn't cover."""
+    found: list[Alignment] = []
+    scoring = chaining.tolerance.penalty, chaining.max_gap_edits
+    for x, y, words, edits in chain:
+        if (not found or x + words > found[-1].end) and text[x : x + words] == source[y : y + words]:
+            if passage := passage_through(text, source, (x, y), chaining.min_words, edits, *scoring):
+                found.append(passage)
+    return found
 
-    needed = chained.select(F.explode(F.array("copy", "source")).alias("range"))
-    ranges = needed.distinct().groupBy("range.doc_id").agg(F.collect_list("range").alias("ranges"))
-    schema = f"range {needed.schema['range'].dataType.simpleString()}, words binary"
-    return map_records(lookup(texts, store(ranges), "doc_id", skewed=False, wide=True), cut, schema)
-
-
-def _aligned(chained: Staged, excerpts: Staged, chaining: Chaining, thorough: bool) -> DataFrame:
-    """Both sides of every alignment that is long enough, and as ``cut_short`` the chains that need more words."""
-    tolerance, patience = chaining.tolerance, chaining.max_gap_edits
-    penalty, most_edits, k = tolerance.penalty, tolerance.most_edits, tolerance.seed_words
-
-    def alignments(text: list, source: list, chain: list[Anchor]) -> list[Alignment]:
-        if not thorough:
-            return align(text, source, chain, penalty, patience)
-        found: list[Alignment] = []
-        for x, y in chain:
-            if (not found or x + k > found[-1].end) and text[x : x + k] == source[y : y + k]:
-                if passage := passage_through(text, source, (x, y), chaining.min_words, most_edits, penalty, patience):
-                    found.append(passage)
-        return found
-
-    def with_words(rows: Staged | DataFrame, side: str) -> DataFrame:
-        renamed = Staged(excerpts.frame.toDF(side, f"{side}_words"), excerpts.rows, excerpts.size_bytes)
-        return lookup(rows, renamed, side, keys_from=chained)
-
-    def words_of(row: dict, side: str) -> list:
-        words, (_, start, end) = row[f"{side}_words"].split(), row[side].values()
-        if start:
-            words[0] = ExcerptEdge()
-        if len(words) == end - start:
-            words[-1] = ExcerptEdge()
-        return words
+
+def _verified(chained: DataFrame, coded: Staged, aligner: _Aligner, chaining: Chaining, keep: Store) -> Staged:
+    """Both sides of every alignment of the chains that is long enough for a passage."""
 
     def align_chains(batches: Batches) -> Iterator[tuple]:
-        for row in (row for piece in pieces(batches, "copy_words") for row in piece.to_pylist()):
+        for row in (row for piece in pieces(batches, "copy_codes") for row in piece.to_pylist()):
             (doc_id, x0, _), (source, y0, _) = row["copy"].values(), row["source"].values()
-            chain = [(x - x0, y - y0) for x, y in zip(row["positions"], row["source_positions"])]
-            try:
-                passages = alignments(words_of(row, "copy"), words_of(row, "source"), chain)
-            except BeyondExcerpt:
-                yield None, None, None, None, None, {name: row[name] for name in layout.names}, None
-                continue
-            for found in passages:
+            texts = (np.frombuffer(row[f"{side}_codes"], np.uint32).tolist() for side in ("copy", "source"))
+            chain = [_Match(x - x0, y - y0, *sizes) for x, y, *sizes in zip(*map(row.get, _Match._fields))]
+            for found in aligner(*texts, chain, chaining):
                 if found.end - found.start >= chaining.min_words:
-                    yield doc_id, False, x0 + found.start, x0 + found.end, source, None, found.identity
-                    yield source, True, y0 + found.source_start, y0 + found.source_end, source, None, found.identity
-
-    layout = chained.frame.schema
-    passage = "doc_id bigint, kept boolean, start_word int, end_word int, source_doc_id bigint"
-    schema = f"{passage}, cut_short {layout.simpleString()}, identity double"
-    sides = map_records(with_words(with_words(chained, "source"), "copy"), align_chains, schema)
-    return sides.groupBy(sides.columns[:-1]).agg(F.min("identity").alias("identity"))
+                    yield doc_id, False, x0 + found.start, x0 + found.end, source, found.identity
+                    yield source, True, y0 + found.source_start, y0 + found.source_end, source, found.identity
+
+    schema = "doc_id bigint, kept boolean, start_word int, end_word int, source_doc_id bigint, identity double"
+    with workspace(chained.sparkSession, "chains") as store:
+        rows = stored = store(chained)
+        excerpts = store(_excerpts(stored.frame, coded, store))
+        for side in ("source", "copy"):
+            renamed = Staged(excerpts.frame.toDF(side, f"{side}_codes"), excerpts.rows, excerpts.size_bytes)
+            rows = lookup(rows, renamed, side, keys_from=stored)
+        sides = map_records(rows, align_chains, schema)
+        return keep(sides.groupBy(sides.columns[:-1]).agg(F.min("identity").alias("identity")))
+
+
+def _excerpts(chained: DataFrame, coded: Staged, store: Store) -> DataFrame:
+    """The ``codes`` of each distinct ``range`` that a chain needs."""
+
+    def cut(batches: Batches) -> Iterator[tuple]:
+        for docs in pieces(batches, "codes"):
+            for codes, ranges in zip(docs["codes"].to_pylist(), docs["ranges"].to_pylist()):
+                for wanted in ranges:
+                    yield wanted, np.frombuffer(codes, np.uint32)[wanted["start"] : wanted["end"]].tobytes()
+
+    needed = chained.select(F.explode(F.array("copy", "source")).alias("range"))
+    ranges = store(needed.distinct().groupBy("range.doc_id").agg(F.collect_list("range").alias("ranges")))
+    return map_records(lookup(coded, ranges, "doc_id", skewed=False, wide=True), cut, f"range {_RANGE}, codes binary")

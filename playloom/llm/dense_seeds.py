@@ -1,10 +1,15 @@
-"""Seeds at every word, short enough that no edited passage can do without them."""
+"""Seeds at every word, short enough that no edited passage can do without them.
+
+Seeds that follow each other in all their holders form a run, and any seed of a run leads to the same alignments. A
+seed is open where an earlier document holds it too and no known passage covers it. Where a word is repeated over and
+over, one seed follows itself in a stutter.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +17,27 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.batches import Batches, as_bytes, groups, map_columns, pieces
-from playloom.llm.corpus import MAX_TASKS, over_all_cores
+from playloom.llm.batches import Batches, as_bytes, map_columns, pieces
+from playloom.llm.blocks import in_slices
+from playloom.llm.corpus import over_all_cores
+from playloom.llm.packs import PACK, as_blobs, from_blobs, group_starts, map_blocks, packed
 from playloom.llm.words import Words, gram_hashes, split_words
 from playloom.operators.joins import HOT_KEY_ROWS, lookup
-from playloom.operators.staging import Staged, deal_out, shuffle_width, stage
+from playloom.operators.staging import Staged, stage
+
+# Smaller codes are left to stand beyond the ends of texts.
+LEAST_CODE = 2
 
-_OCCURRENCE = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("covered", "?")])
-_BUCKET_TEXT_BYTES = 4 << 20
-_PACKED_WORDS = 500_000
+# ``holders`` counts all occurrences of a seed. Its source is an occurrence in the earliest document.
+_SEED = [("position", "<i4"), ("seed", "<i8"), ("holders", "<i8"), ("source_doc_id", "<i8"), ("source_position", "<i4")]
+RUN = np.dtype([*_SEED, ("length", "<i4")])
+_SHARED = np.dtype([("doc_id", "<i8"), *_SEED])
+_OCCURRENCE = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("position", "<i4")])
+
+_BLOCK_CODE_BYTES = 4 << 20
 _DOCUMENTS_AT_ONCE = 1000
 _WINDOWS_AT_ONCE = 10_000
-# The share of the texts in which hot k-mers are looked for, and the most that are taken. No result depends on them.
+# The share of the texts in which hot k-mers are looked for, and the most that are taken.
 _HOT_SAMPLE, _MAX_HOT_GRAMS = 0.01, 100_000
 
 
@@ -45,6 +59,10 @@ class Tolerance:
     def most_edits(self) -> int:
         return self.edits(self.lengths[-1])
 
+    @property
+    def least_matches(self) -> int:
+        return self.min_words - self.edits(self.min_words)
+
     @cached_property
     def seed_words(self) -> int:
         """The longest run that is sure to stay unedited."""
@@ -57,178 +75,272 @@ class Tolerance:
         return {n - k + 1 - k * self.edits(n): n - k + 1 for n in self.lengths}
 
 
-def shared_seeds(texts: DataFrame, covered: Staged, k: int) -> DataFrame:
-    """All occurrences of the k-mers that are ``open`` somewhere: not ``covered``, yet held by an earlier document.
+def word_codes(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``codes`` of each text that is long enough to be a source: a 32-bit hash of every word."""
+
+    def encode(batches: Batches) -> Iterator[tuple]:
+        for piece in pieces(batches):
+            words = split_words(as_bytes(piece["text"]))
+            if len(long_enough := np.flatnonzero(np.diff(words.bounds) >= tolerance.least_matches)):
+                yield piece["doc_id"].take(long_enough), as_blobs(_codes(words), words.bounds).take(long_enough)
 
-    Gives ``seed``, ``doc_id``, ``position``, ``open`` and the seed's number of ``holders``. A seed is named after
-    where it occurs, so that one which always stands a word after another has the next number. Occurrences are
-    shuffled in compressed packs, as there is one for every word. Equal hashes of unequal k-mers only add holders.
-    Where a word is repeated, the k-mer that heads each run is listed again under the complement of its name.
+    return map_columns(over_all_cores(texts), encode, "doc_id bigint, codes binary")
 
-    The occurrences of a k-mer that would crowd its bucket stay where they are read, and only their totals meet.
+
+def _codes(words: Words) -> np.ndarray:
+    """All words are hashed together, eight bytes at a time, each with the number of bytes that its word has left."""
+    eights = np.ndarray(len(words.data), "<u8", words.data + bytes(7), strides=(1,))
+    counts = (words.ends - words.starts + 7) // 8
+    places = np.repeat(words.starts, counts) + 8 * _counting(counts)
+    left = (np.repeat(words.ends, counts) - places).view(np.uint64)
+    parts = scrambled(scrambled(eights[places] << 64 - 8 * np.minimum(left, 8)) + left).astype(np.uint32)
+    totals = np.cumsum(parts, dtype=np.uint32)[np.cumsum(counts) - 1]
+    return np.maximum(np.diff(totals, prepend=np.uint32(0)), LEAST_CODE)
+
+
+def shared_runs(coded: Staged, tolerance: Tolerance) -> DataFrame:
+    """Each document's ``runs`` of the k-mers that another document has too, as ``RUN`` records in text order.
+
+    Occurrences meet in blocks by their k-mer, and the shared ones meet again in blocks by their document. Those of a
+    k-mer that would crowd its block skip the first meeting, and only their totals are shuffled. Equal hashes of
+    unequal k-mers only add holders.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, hot = max(shuffle_width(texts), text_bytes // _BUCKET_TEXT_BYTES), _hot_grams(texts, k)
+    k, cores = tolerance.seed_words, coded.frame.sparkSession.sparkContext.defaultParallelism
+    blocks, (hot, listed) = max(cores, coded.size_bytes // _BLOCK_CODE_BYTES), _hot_grams(coded.frame, k)
 
-    def occurrences(batches: Batches, are_hot: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for piece in pieces(batches):
-            grams, text, places = _grams(words := split_words(as_bytes(piece["text"])), k)
-            if len(hot):
-                taken = np.isin(grams, hot) == are_hot
-                grams, text, places = grams[taken], text[taken], places[taken]
-            if len(found := np.empty(len(places), _OCCURRENCE)):
-                found["key"], found["doc_id"] = grams >> 32, piece["doc_id"].to_numpy()[text]
-                found["position"] = places - words.bounds[text]
-                found["covered"] = _within(piece["spans"], words.bounds, k)[places]
-                yield grams, found
-
-    def list_hot(batches: Batches) -> Iterator[tuple]:
-        for grams, found in occurrences(batches, are_hot=True):
-            columns = (found[name].copy() for name in ("doc_id", "position", "covered"))
-            yield grams.view(np.int64), *columns, _follows_itself(grams, found)
-
-    def packs(waiting: list[tuple]) -> tuple:
-        bucket, found = map(np.concatenate, zip(*waiting))
-        order = np.argsort(bucket, kind="stable")
-        numbers, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
-        table = found.view(np.uint8).reshape(len(found), -1)[order]
-        return numbers, sizes, [pa.compress(own.T.tobytes(), "zstd", True) for own in np.split(table, starts[1:])]
-
-    def pack(batches: Batches) -> Iterator[tuple]:
-        waiting = []
-        for grams, found in occurrences(batches, are_hot=False):
-            waiting.append(((grams.astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets)), found))
-            if sum(len(own) for _, own in waiting) >= _PACKED_WORDS:
-                yield packs(waiting)
-                waiting = []
-        if waiting:
-            yield packs(waiting)
-
-    def match(batches: Batches) -> Iterator[tuple]:
-        for bucket in groups(batches, "bucket"):
-            table = np.concatenate(list(map(_unpacked, bucket["pack"].to_pylist(), bucket["size"].to_pylist())))
-            found = np.ascontiguousarray(table).view(_OCCURRENCE).ravel()
-            order = np.argsort(found["key"])
-            same = np.diff(found["key"][order]) == 0
-            if not same.any():
-                continue
-            found = found[order[np.r_[False, same] | np.r_[same, False]]]
-            found = found[np.lexsort((found["position"], found["doc_id"], found["key"]))]
-            _, first, seed, holders = np.unique(found["key"], True, True, True)
-            doc_ids, positions = found["doc_id"], found["position"]
-            is_open = ~found["covered"] & (doc_ids > doc_ids[first][seed])
-            offsets = (positions - positions[first][seed]).astype(np.uint64)
-            marks = _scrambled(_scrambled(doc_ids.astype(np.uint64)) + offsets).view(np.int64)
-            names = np.add.reduceat(marks, first) + positions[first]
-            wanted = np.logical_or.reduceat(is_open, first)[seed]
-            yield tuple(column[wanted] for column in (names[seed], doc_ids, positions, is_open, holders[seed]))
-            inner = _follows_itself(seed, found)
-            heads = np.logical_or.reduceat(inner & is_open, first)[seed] & ~inner
-            yield tuple(column[heads] for column in (~names[seed], doc_ids, positions, inner, holders[seed]))
-
-    marked = lookup(over_all_cores(texts), covered, "doc_id", "left", skewed=False, wide=True)
-    packed = map_columns(marked, pack, "bucket int, size int, pack binary")
-    dealt = packed.repartitionById(min(buckets, MAX_TASKS), "bucket").sortWithinPartitions("bucket")
-    shared = map_columns(dealt, match, "seed bigint, doc_id bigint, position int, open boolean, holders bigint")
-    if not len(hot):
-        return shared
-    listed = map_columns(marked, list_hot, "gram bigint, doc_id bigint, position int, covered boolean, again boolean")
-    return shared.union(_hot_seeds(stage(listed)).select(shared.columns))
-
-
-def _grams(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the text and the place of every k-mer."""
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    places = np.flatnonzero(np.arange(len(text)) + k <= words.bounds[text + 1])
-    return _scrambled(gram_hashes(words.hashes(), k)[places]), text[places], places
-
-
-def _follows_itself(grams: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Whether each occurrence stands one word after the one before it, and is of the same k-mer."""
-    return np.r_[False, (np.diff(grams) == 0) & (np.diff(found["doc_id"]) == 0) & (np.diff(found["position"]) == 1)]
-
-
-def _hot_grams(texts: DataFrame, k: int) -> np.ndarray:
-    """The hashes of the k-mers that have as many occurrences as a hot key has rows, going by a sample."""
+    def by_gram(batches: Batches) -> Iterator[tuple]:
+        for grams, doc_ids, positions in _occurrences(batches, k, hot, are_hot=False):
+            yield packed(_OCCURRENCE, grams, blocks, (grams >> 32).astype(np.uint32), doc_ids, positions)
+
+    def by_document(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            yield _for_documents(blocks, *(batch[name].to_numpy() for name in _SHARED.names))
+
+    packs = map_columns(coded.frame, by_gram, PACK)
+    shared = map_blocks(packs, blocks, _OCCURRENCE, partial(_shared, blocks, tolerance.min_words - k + 1), PACK)
+    if len(hot):
+        shared = shared.union(map_columns(_hot_seeds(listed), by_document, PACK))
+    return map_blocks(shared, blocks, _SHARED, partial(_runs, tolerance.min_words), "doc_id bigint, runs binary")
+
+
+def _occurrences(batches: Batches, k: int, hot: np.ndarray, are_hot: bool) -> Iterator[list[np.ndarray]]:
+    for piece in pieces(batches, "codes"):
+        found = _grams(piece, k)
+        taken = np.isin(found[0], hot) == are_hot if len(hot) else slice(None)
+        yield [column[taken] for column in found]
+
+
+def _grams(docs: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the document and the position of every k-mer."""
+    codes, bounds = from_blobs(docs["codes"], np.uint32)
+    counts = np.maximum(np.diff(bounds) - k + 1, 0)
+    grams = gram_hashes(codes.astype(np.uint64), k)[np.repeat(bounds[:-1], counts) + (positions := _counting(counts))]
+    return scrambled(grams).view(np.int64), np.repeat(docs["doc_id"].to_numpy(), counts), positions.astype(np.int32)
+
+
+def _counting(counts: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each of the counts, end to end."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _for_documents(blocks: int, doc_ids: np.ndarray, *columns: np.ndarray) -> tuple:
+    return packed(_SHARED, scrambled(doc_ids.astype(np.uint64)), blocks, doc_ids, *columns)
+
+
+def _shared(blocks: int, passage_seeds: int, found: np.ndarray) -> Iterator[tuple]:
+    """The occurrences of the k-mers that several documents hold.
+
+    A seed is named after where it occurs, so that one which always stands a word after another has the next number.
+    Its n-th occurrence in a document has the n-th in the earliest as its source, which keeps periodic copies in step.
+    """
+    marked = np.sort(found["key"].astype(np.uint64) << 32 | np.arange(len(found), dtype=np.uint64))
+    if not (same := np.diff(marked >> 32) == 0).any():
+        return
+    repeated = marked[np.r_[False, same] | np.r_[same, False]].astype(np.uint32)
+    keys, doc_ids, positions = (found[name][repeated] for name in _OCCURRENCE.names)
+    order = np.lexsort((positions, doc_ids, keys))
+    doc_ids, positions = doc_ids[order], positions[order]
+
+    starts, in_documents = group_starts(keys), np.diff(group_starts(keys, doc_ids), append=len(keys))
+    sizes = np.diff(starts, append=len(keys))
+    first, holders = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    in_earliest = np.repeat(in_documents, in_documents)[first]
+    sources = first + np.minimum(_counting(in_documents), in_earliest - 1)
+    np.put(sources, *_stutter_sources(keys, doc_ids, positions, passage_seeds))
+    marks = scrambled(scrambled(doc_ids.astype(np.uint64)) + (positions - positions[first]).astype(np.uint64))
+    names = np.repeat(np.add.reduceat(marks.view(np.int64), starts) + positions[starts], sizes)
+    columns = doc_ids, positions, names, holders, doc_ids[sources], positions[sources]
+    yield _for_documents(blocks, *(column[holders > in_earliest] for column in columns))
+
+
+def _stutter_sources(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, least: int) -> tuple:
+    """The sorted occurrences that lie in stutters of ``least`` seeds, and their sources in the longest earlier one.
+
+    A stutter that is longer still is cut into equal parts, each laid where it can be extended over the whole source.
+    """
+    starts = group_starts(keys, doc_ids, positions - np.arange(len(keys)))
+    lengths = np.diff(starts, append=len(keys))
+    starts, lengths = starts[lengths >= least], lengths[lengths >= least]
+    ranked, documents = np.lexsort((-starts, lengths, keys[starts])), group_starts(keys[starts], doc_ids[starts])
+    previous = np.repeat(documents - 1, np.diff(documents, append=len(starts)))
+    longest = ranked[np.maximum.accumulate(np.argsort(ranked))[previous]]
+    own = np.flatnonzero((previous >= 0) & (keys[starts[longest]] == keys[starts]))
+    offsets, own = _counting(lengths[own]), np.repeat(own, lengths[own])
+    source, room = starts[longest[own]], lengths[longest[own]]
+    part = -(lengths[own] // (-lengths[own] // room))
+    return starts[own] + offsets, source + offsets % part + (offsets >= part) * (room - part)
+
+
+def _runs(longest: int, found: np.ndarray) -> Iterator[tuple]:
+    """Each document's runs, named after their first seeds. All holders of a run cut it after ``longest`` seeds."""
+    order = np.lexsort((found["position"], found["doc_id"]))
+    doc_ids, steps = found["doc_id"][order], np.arange(len(order))
+    unbroken = group_starts(doc_ids, found["position"][order] - steps, found["seed"][order] - steps)
+    starts = np.flatnonzero(_counting(np.diff(unbroken, append=len(order))) % longest == 0)
+    runs, heads, firsts = np.empty(len(starts), RUN), order[starts], group_starts(doc_ids[starts])
+    for name, _ in _SEED:
+        runs[name] = found[name][heads]
+    runs["length"] = np.diff(starts, append=len(order))
+    yield doc_ids[starts[firsts]], as_blobs(runs, np.r_[firsts, len(runs)])
+
+
+def _hot_grams(coded: DataFrame, k: int) -> tuple[np.ndarray, Staged | None]:
+    """The hashes and occurrences of the k-mers that are as frequent as a hot key.
+
+    A sample names them, and then they are counted, as a few stuttering texts can mislead the sample.
+    """
 
     def count(batches: Batches) -> Iterator[tuple]:
-        for piece in pieces(batches):
-            yield np.unique(_grams(split_words(as_bytes(piece["text"])), k)[0].view(np.int64), return_counts=True)
+        return (np.unique(_grams(piece, k)[0], return_counts=True) for piece in pieces(batches, "codes"))
+
+    def above(least: float, counts: DataFrame) -> np.ndarray:
+        totals = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > least).orderBy(F.desc("n"))
+        return np.array([row.gram for row in totals.take(_MAX_HOT_GRAMS)], np.int64)
 
-    least = int(texts.sparkSession.conf.get(*HOT_KEY_ROWS)) * _HOT_SAMPLE
-    counts = map_columns(texts.sample(_HOT_SAMPLE, seed=0), count, "gram bigint, n bigint")
-    hot = counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > least).orderBy(F.desc("n"))
-    return np.array([row.gram for row in hot.take(_MAX_HOT_GRAMS)], np.int64).view(np.uint64)
+    hot_rows = int(coded.sparkSession.conf.get(*HOT_KEY_ROWS))
+    sampled = map_columns(coded.sample(_HOT_SAMPLE, seed=0), count, "gram bigint, n bigint")
+    if not len(suspects := above(hot_rows * _HOT_SAMPLE, sampled)):
+        return suspects, None
+    listing = partial(_occurrences, k=k, hot=suspects, are_hot=True)
+    listed = stage(map_columns(coded, listing, "gram bigint, doc_id bigint, position int"))
+    hot = above(hot_rows, listed.frame.withColumn("n", F.lit(1)))
+    return hot, replace(listed, frame=listed.frame.where(F.col("gram").isin(hot.tolist())))
 
 
 def _hot_seeds(listed: Staged) -> DataFrame:
-    """What a bucket would make of these occurrences, from aggregates that every task works out for its own part."""
-    doc_id, position, earliest, again = map(F.col, ("doc_id", "position", "earliest", "again"))
+    """What a block would make of these occurrences, from aggregates that every task works out for its own part."""
+    doc_id, position, earliest = map(F.col, ("doc_id", "position", "earliest"))
     firsts = listed.frame.groupBy("gram").agg(F.min(F.struct(doc_id, position)).alias("earliest"))
-    placed = lookup(listed, firsts, "gram").withColumn("open", ~F.col("covered") & (doc_id > earliest.doc_id))
     name = F.shiftright(F.bit_xor(F.xxhash64(doc_id, position - earliest.position)), 1) + F.min(earliest.position)
-    needs = F.max("open").alias("wanted"), F.max(F.col("open") & again).alias("has_runs")
-    seeds = placed.groupBy("gram").agg(name.alias("seed"), F.count("*").alias("holders"), *needs)
-    named = lookup(placed, seeds.where("wanted"), "gram", keys_from=listed)
-    heads = named.where(F.col("has_runs") & ~again)
-    return named.union(heads.withColumns({"seed": F.bitwise_not("seed"), "open": F.lit(False)}))
+    seeds = (
+        lookup(listed, firsts, "gram")
+        .groupBy("gram", earliest.doc_id.alias("source_doc_id"), earliest.position.alias("source_position"))
+        .agg(name.alias("seed"), F.count("*").alias("holders"), F.max(doc_id).alias("last"))
+    )
+    return lookup(listed, seeds.where("last > source_doc_id"), "gram").select(*_SHARED.names)
+
+
+def runs_of(docs: pa.RecordBatch, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of some documents, if asked only those that an earlier document holds, and the row of each."""
+    runs, bounds = from_blobs(docs["runs"], RUN)
+    rows = np.repeat(np.arange(len(docs)), np.diff(bounds))
+    taken = runs["source_doc_id"] < docs["doc_id"].to_numpy()[rows] if later_only else slice(None)
+    return runs[taken], rows[taken]
+
 
+def run_holders(shared: DataFrame) -> DataFrame:
+    """A row for every occurrence of a run. It is ``inner`` if it is in a stutter, but not at its head."""
 
-def telling_seeds(shared: DataFrame, covered: Staged, tolerance: Tolerance) -> DataFrame:
-    """Open seeds outside ``covered``, among which every passage that has any such seed has one.
+    def flatten(batches: Batches) -> Iterator[tuple]:
+        for docs in pieces(batches, "runs"):
+            runs, rows = runs_of(docs, later_only=False)
+            yield runs["seed"].copy(), docs["doc_id"].take(rows), runs["position"].copy(), _inner(runs, rows)
 
-    The rarest of a passage's open seeds has enough covered or more frequent ones around it to reach the passage's
-    density. A seed that merely continues a chosen one in all its holders leads to the same alignments. One that
-    repeats a chosen one can find new alignments only at the heads of other runs.
+    return map_columns(shared, flatten, "seed bigint, doc_id bigint, position int, inner boolean")
+
+
+def _inner(runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    inner = np.ones(len(runs), np.bool_)
+    inner[group_starts(rows, runs["seed"], runs["position"] - np.arange(len(runs)))] = False
+    return inner
+
+
+def telling_runs(shared: Staged, covered: Staged, tolerance: Tolerance) -> DataFrame:
+    """Runs with an open seed, among which every passage that has any open seed has one.
+
+    The rarest of a passage's open seeds has enough covered or more frequent ones around it to reach its density.
     """
-    k, densities = tolerance.seed_words, tolerance.densities
+    densities = tolerance.densities
     reach = max(densities.values()) - 1
 
     def dense(windows: np.ndarray) -> np.ndarray:
         own = windows[:, reach, None]
         counted = np.hstack([np.zeros_like(own, np.bool_), windows[:, :reach] > own, windows[:, reach:] >= own])
-        enough = counted.sum(axis=1) >= min(densities)
-        sums = counted[enough].cumsum(axis=1, dtype=np.int32)
-        before, after = sums[:, : reach + 1], sums[:, reach + 1 :]
-        enough[enough] = np.any([(after[:, :n] - before[:, -n:]).max(1) >= least for least, n in densities.items()], 0)
+        enough = np.count_nonzero(counted, axis=1) >= min(densities)
+        sums = counted[enough].T.astype(np.min_scalar_type(2 * reach + 1), order="C")
+        np.cumsum(sums, axis=0, dtype=sums.dtype, out=sums)
+        before, after = sums[: reach + 1], sums[reach + 1 :]
+        enough[enough] = np.any([(after[:n] - before[-n:]).max(0) >= least for least, n in densities.items()], 0)
         return enough
 
+    def telling(docs: pa.RecordBatch, bounds: np.ndarray, frequency: np.ndarray, places: np.ndarray) -> np.ndarray:
+        windows = sliding_window_view(frequency, 2 * reach + 1)
+        parts = np.split(places, range(_WINDOWS_AT_ONCE, len(places), _WINDOWS_AT_ONCE))
+        return np.concatenate([dense(windows[part - reach]) for part in parts])
+
+    return _open_runs(shared.frame, covered, tolerance, telling)
+
+
+def runs_within(shared: Staged, covered: Staged, areas: Staged, tolerance: Tolerance) -> DataFrame:
+    """All runs with an open seed in one of their document's ``areas``."""
+
+    def inside(docs: pa.RecordBatch, bounds: np.ndarray, frequency: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return _within(docs["areas"], bounds, tolerance.seed_words)[places]
+
+    return _open_runs(lookup(shared, areas, "doc_id", skewed=False, wide=True), covered, tolerance, inside)
+
+
+def _open_runs(shared: DataFrame, covered: Staged, tolerance: Tolerance, chosen: Callable) -> DataFrame:
+    """The runs with a ``chosen`` open seed, and their lengths in ``words``.
+
+    ``chosen`` gets some documents, the bounds at which they lie on one line, a passage apart, the frequency of the
+    seed at each place, which is infinite where that is covered, and the places of the open seeds.
+
+    Where the word before is chosen for the same seed, only the heads of other stutters can lead to new alignments. Such
+    a run is ``inner``.
+    """
+    k, margin = tolerance.seed_words, tolerance.lengths[-1]
+
     def choose(batches: Batches) -> Iterator[tuple]:
-        for docs in (b.slice(n, _DOCUMENTS_AT_ONCE) for b in batches for n in range(0, len(b), _DOCUMENTS_AT_ONCE)):
-            positions, seeds, holders = (column.to_numpy() for column in docs["seeds"].flatten().flatten())
-            doc = np.repeat(np.arange(len(docs)), docs["seeds"].value_lengths().to_numpy())
-            bounds = np.cumsum([reach, *(docs["last"].to_numpy() + reach + 2)], dtype=np.int64)
-            places, done = bounds[doc] + positions, _within(docs["spans"], bounds, k)
-            frequency = np.zeros(len(done), np.float32)
-            frequency[places], frequency[done] = holders, np.inf
-            windows = sliding_window_view(frequency, 2 * reach + 1)
-            parts = np.split(places, range(_WINDOWS_AT_ONCE, len(places), _WINDOWS_AT_ONCE))
-            chosen = np.concatenate([dense(windows[part - reach]) for part in parts]) & ~done[places]
-            chosen[1:] &= ~(chosen[:-1] & (np.diff(places) == 1) & (np.diff(seeds) == 1))
-            inner = np.r_[False, chosen[:-1] & (np.diff(places) == 1) & (np.diff(seeds) == 0)]
-            yield np.where(inner, ~seeds, seeds)[chosen], docs["doc_id"].take(doc[chosen]), positions[chosen]
-
-    seeds = F.sort_array(F.collect_list(F.struct("position", "seed", "holders"))).alias("seeds")
-    by_document = deal_out(shared.where("open"), "doc_id").groupBy("doc_id").agg(seeds)
-    last = F.greatest(F.array_max("seeds.position"), F.array_max("spans.end_word"))
-    marked = lookup(by_document, covered, "doc_id", "left", skewed=False).withColumn("last", last)
-    return map_columns(marked, choose, "seed bigint, doc_id bigint, position int")
+        for docs in in_slices(pieces(batches, "runs"), _DOCUMENTS_AT_ONCE):
+            (runs, rows), ends = runs_of(docs, later_only=True), docs["last"].to_numpy().astype(np.int64)
+            np.maximum.at(ends, rows, runs["position"].astype(np.int64) + runs["length"])
+            bounds, run = np.cumsum(np.r_[0, ends] + margin), np.repeat(np.arange(len(runs)), runs["length"])
+            places = (bounds[rows] + runs["position"])[run] + _counting(runs["length"])
+            frequency, done = np.zeros(bounds[-1], np.float32), _within(docs["spans"], bounds, k)
+            frequency[places], frequency[done] = runs["holders"][run], np.inf
+            is_open = ~done[places]
+            taken = np.unique(run[is_open][chosen(docs, bounds, frequency, places[is_open])])
+            *columns, lengths = (runs[name][taken] for name in ("seed", "position", "holders", "length"))
+            yield docs["doc_id"].take(rows[taken]), *columns, lengths + k - 1, _inner(runs[taken], rows[taken])
+
+    marked = lookup(shared, covered, "doc_id", "left", skewed=False, wide=True)
+    marked = marked.withColumn("last", F.coalesce(F.array_max("spans.end_word"), F.lit(0)))
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    schema = "doc_id bigint, seed bigint, position int, holders bigint, words int, inner boolean"
+    return map_columns(marked, choose, schema)
 
 
 def _within(spans: pa.Array, bounds: np.ndarray, k: int) -> np.ndarray:
     """For texts laid end to end at ``bounds``, whether the k-mer at each place lies in one of its text's spans."""
     inside = np.zeros(bounds[-1], np.bool_)
-    for origin, own in zip(bounds, spans.to_pylist()):
-        for span in own or ():
-            inside[origin + span["start_word"] : origin + span["end_word"] - k + 1] = True
+    for origin, limit, own in zip(bounds.tolist(), bounds[1:].tolist(), spans.to_pylist()):
+        for span in own:
+            inside[origin + span["start_word"] : min(origin + span["end_word"] - k + 1, limit)] = True
     return inside
 
 
-def _unpacked(pack: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(pack, size * _OCCURRENCE.itemsize, "zstd"), np.uint8).reshape(-1, size).T
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)

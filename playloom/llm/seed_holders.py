@@ -1,4 +1,4 @@
-"""Comparing an occurrence of a seed with all its earlier holders, in tiles of bounded size."""
+"""Comparing an occurrence of a run of seeds with all its earlier holders, in tiles of bounded size."""
 
 from __future__ import annotations
 
@@ -7,135 +7,168 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.batches import Batches, as_bytes, map_columns, pieces
-from playloom.llm.dense_seeds import Tolerance
-from playloom.llm.words import split_words
+from playloom.llm.batches import Batches, map_columns, pieces
+from playloom.llm.contexts import judged, may_match, may_repeat
+from playloom.llm.dense_seeds import LEAST_CODE, Tolerance
+from playloom.llm.packs import as_blobs, from_blobs, group_starts
+from playloom.llm.words import gram_hashes
 from playloom.operators.joins import lookup
 from playloom.operators.staging import Staged, Store, deal_out
 
 TILE_ROWS = 16_384
-_FEW_PAIRS = 400
+_ROWS_AT_ONCE = 4096
+_FEW_PAIRS = 200
 _ASKERS_AT_ONCE, _HOLDERS_AT_ONCE = 128, 1024
 _PAIRS_AT_ONCE = 8192
-_CONTEXTS_AT_ONCE = 4096
+_WANTED = "seed bigint, position int, words int, holds boolean, rows int, columns int"
 
 
 def promising_anchors(
-    asked: Staged, shared: Staged, texts: DataFrame, tolerance: Tolerance, store: Store, tries: int
+    asked: Staged, holders: Staged, coded: Staged, tolerance: Tolerance, store: Store, exact: bool
 ) -> DataFrame:
-    """The ``asked`` occurrences with each ``source_doc_id`` and ``source_position`` that they may share a passage with.
+    """Each ``asked`` run that may share a passage with an earlier holder, with one or a few such holders.
 
-    Pairs are judged by the edit distance of the words around the seed, which rules out none that has a passage.
-    Holders that are equal for the length of a passage on both sides are represented by the earliest of them. Each half
-    passage of a document gets its best ``tries`` anchors; if a ``rank`` reaches that number, there may be more.
+    Gives ``doc_id``, ``position``, ``words``, ``source_doc_id`` and ``source_position``, and the ``cost`` and
+    ``edits`` of the best passage. Pairs are judged by the words around the seed. If ``exact``, these are whole codes
+    as far as a passage reaches, and every anchor has one. Otherwise they take less than a third of the bytes, and some
+    anchors have none. Either way, no run that has a passage is left without an anchor.
     """
+    kind, width = (np.uint32, tolerance.lengths[-1]) if exact else (np.uint16, tolerance.min_words)
 
-    def lanes(side: Column) -> Column:
-        return F.ceil(F.count_if(side) / TILE_ROWS).cast("int")
+    def lanes(count: Column) -> Column:
+        return F.ceil(count / TILE_ROWS).cast("int")
 
-    def lanes_of(own: Column, count: str) -> Column:
-        one = F.array(F.pmod("digest", count).cast("int"))
-        return F.explode(F.when(own, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+    def own_lane(count: str) -> Column:
+        return F.pmod(F.hash("doc_id", "position", F.lit(count)), count)
 
-    def compare(batches: Batches, at_once: int = _HOLDERS_AT_ONCE) -> Iterator[tuple]:
-        for tiles in _whole_tiles(batches):
-            yield from _promising(tiles, tolerance, tries, at_once)
+    def all_lanes(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
 
-    place, asks = ("seed", "doc_id", "position"), F.col("asks")
-    grid = lanes(asks).alias("rows"), lanes(~asks).alias("columns"), F.max(F.when(asks, F.col("doc_id"))).alias("last")
-    both = asked.frame.select(*place, F.lit(True).alias("asks")).union(shared.frame.select(*place, F.lit(False)))
+    def compare(batches: Batches, at_once: int = _HOLDERS_AT_ONCE) -> Iterator[tuple]:
+        left = (_hopeful(tiles, kind, tolerance, pairs=True) for tiles in _whole_tiles(batches))
+        left = (_hopeful(tiles, kind, tolerance, pairs=False) for tiles in _whole_tiles(left))
+        for tiles in _whole_tiles(left):
+            yield from _promising(tiles, kind, tolerance, at_once)
+
+    place, asks = ("seed", "doc_id", "position"), F.col("words") > 0
+    grid = lanes(F.count("*")).alias("rows"), lanes(F.max("holders")).alias("columns"), F.max("doc_id").alias("last")
+    # The inner runs of stutters meet the heads alone, under the complement of their seed.
+    askers = asked.frame.withColumn("seed", F.when(F.col("inner"), F.bitwise_not("seed")).otherwise(F.col("seed")))
+    heads = holders.frame.where(~F.col("inner")).withColumn("seed", F.bitwise_not("seed"))
+    both = askers.select(*place, "words").union(holders.frame.union(heads).select(*place, F.lit(0)))
+    needed = lookup(both, store(askers.groupBy("seed").agg(*grid)), "seed", keys_from=holders, wide=True)
     wanted = (
-        lookup(both, store(both.groupBy("seed").agg(*grid).where(F.col("rows") > 0)), "seed", keys_from=shared)
-        .where(asks | (F.col("doc_id") < F.col("last")))
+        needed.where(asks | (F.col("doc_id") < F.col("last")))
+        .repartition("doc_id")
+        .groupBy(*place, "rows", "columns")
+        .agg(F.max("words").alias("words"), F.max(~asks).alias("holds"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "asks", "seed", "rows", "columns")).alias("wanted"))
+        .agg(F.collect_list(F.struct("seed", "position", "words", "holds", "rows", "columns")).alias("wanted"))
     )
+    # An occurrence holds in every tile of its own column, and asks in every tile of its own row.
     tiled = (
-        _contexts(lookup(texts, store(wanted), "doc_id", skewed=False, wide=True), tolerance)
-        .withColumn("row", lanes_of(asks, "rows"))
-        .withColumn("column", lanes_of(~asks, "columns"))
-        .select(F.xxhash64("seed", "row", "column").alias("tile"), "asks", "digest", "doc_id", "position", "context")
+        _contexts(lookup(coded, store(wanted), "doc_id", skewed=False, wide=True), kind, width, tolerance)
+        .withColumn("row", F.explode(all_lanes("rows")))
+        .withColumn("words", F.when(F.col("row") == own_lane("rows"), F.col("words")).otherwise(0))
+        .withColumn("column", F.explode(F.when(asks, all_lanes("columns")).otherwise(F.array(own_lane("columns")))))
+        .withColumn("holds", F.col("holds") & (F.col("column") == own_lane("columns")))
+        .select(F.xxhash64("seed", "row", "column").alias("tile"), "doc_id", "position", "words", "holds", "context")
     )
-    in_order = deal_out(tiled, "tile").sortWithinPartitions("tile", "asks", "digest", "doc_id")
-    schema = "doc_id bigint, position int, cost double, source_doc_id bigint, source_position int"
-    nearby = Window.partitionBy("doc_id", F.floor(F.col("position") / (tolerance.min_words / 2)))
-    rank = F.row_number().over(nearby.orderBy("cost", "source_doc_id", "position", "source_position"))
-    return map_columns(in_order, compare, schema).withColumn("rank", rank).where(F.col("rank") <= tries)
+    in_order = deal_out(tiled, "tile").sortWithinPartitions("tile", "doc_id", "position")
+    source = "source_doc_id bigint, source_position int"
+    return map_columns(in_order, compare, f"doc_id bigint, position int, words int, {source}, cost double, edits int")
 
 
-def _contexts(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each ``wanted`` occurrence with short hashes of the words that lead away from it, to the left and the right."""
-    k, width = tolerance.seed_words, tolerance.min_words + tolerance.most_edits
-    offsets, reach = np.r_[-1 - np.arange(width), k + np.arange(width)], tolerance.lengths[-1] + tolerance.most_edits
+def _contexts(coded: DataFrame, kind: type, words: int, tolerance: Tolerance) -> DataFrame:
+    """Each ``wanted`` occurrence with its ``context``. Unequal k-mers that shared a seed get different ones here."""
+    k, width = tolerance.seed_words, words + tolerance.most_edits
 
     def cut(batches: Batches) -> Iterator[tuple]:
-        for piece in pieces(batches):
-            words, wanted = split_words(as_bytes(piece["text"])), piece["wanted"].flatten()
-            hashes, owners = words.hashes(), np.repeat(np.arange(len(piece)), piece["wanted"].value_lengths())
-            # 0 and 1 stand beyond the ends of a holder's text and of an asker's.
-            short = np.maximum(hashes.astype(np.uint16), 2)
-            for first in range(0, len(wanted), _CONTEXTS_AT_ONCE):
-                text = owners[first : first + _CONTEXTS_AT_ONCE]
-                columns = wanted.slice(first, len(text)).flatten()
-                positions, asks = (column.to_numpy(zero_copy_only=False) for column in columns[:2])
-                starts, ends = words.bounds[text], words.bounds[text + 1]
-                places = starts + positions
-                around = places[:, None] + offsets
-                inside = (around >= starts[:, None]) & (around < ends[:, None])
-                contexts = np.where(inside, short.take(around, mode="clip"), asks[:, None])
-                stretches = np.c_[np.maximum(places - reach, starts), places, np.minimum(places + reach, ends)]
-                digests = [xxhash.xxh3_64_intdigest(hashes[a:b], at - a) >> 1 for a, at, b in stretches.tolist()]
-                yield piece["doc_id"].take(text), *columns, digests, [context.tobytes() for context in contexts]
-
-    schema = "position int, asks boolean, seed bigint, rows int, columns int"
-    return map_columns(texts, cut, f"doc_id bigint, {schema}, digest bigint, context binary")
+        for docs in pieces(batches, "codes"):
+            (codes, bounds), wanted = from_blobs(docs["codes"], np.uint32), docs["wanted"].flatten()
+            owners = np.repeat(np.arange(len(docs)), docs["wanted"].value_lengths())
+            line, shifts = np.zeros(len(codes) + width * len(bounds), kind), width * np.arange(1, len(bounds))
+            places = np.arange(len(codes)) + np.repeat(shifts, np.diff(bounds))
+            line[places] = np.maximum(codes.astype(kind), LEAST_CODE)
+            for first in range(0, len(wanted), _ROWS_AT_ONCE):
+                rows = owners[first : first + _ROWS_AT_ONCE]
+                seeds, positions, *others = wanted.slice(first, len(rows)).flatten()
+                around = sliding_window_view(line, 2 * width + k)[places[bounds[rows] + positions.to_numpy()] - width]
+                before, own, after = np.split(around, [width, width + k], axis=1)
+                seeds = seeds.to_numpy() ^ gram_hashes(own.ravel().astype(np.uint64), k)[::k].view(np.int64)
+                contexts = as_blobs(np.hstack([before[:, ::-1], after]).ravel(), 2 * width * np.arange(len(rows) + 1))
+                yield docs["doc_id"].take(rows), seeds, positions, *others, contexts
+
+    return map_columns(coded, cut, f"doc_id bigint, {_WANTED}, context binary")
 
 
 def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The sorted rows in batches that cut no tile, with only the first of each tile's equal holders."""
-    rest = []
+    """The sorted rows, cut at the first end of a tile after every ``_ROWS_AT_ONCE``."""
+    waiting, count = [], 0
     for batch in filter(len, batches):
-        rows = pa.concat_batches([*rest, batch])
-        tile, asks, digest = (rows[name].to_numpy(zero_copy_only=False) for name in ("tile", "asks", "digest"))
-        distinct = asks | np.r_[True, (tile[1:] != tile[:-1]) | (digest[1:] != digest[:-1])]
-        rows, last = rows.filter(distinct), int(np.searchsorted(tile[distinct], tile[-1]))
-        if last:
-            yield rows[:last]
-        rest = [rows[last:]]
-    yield from rest
-
-
-def _promising(tiles: pa.RecordBatch, tolerance: Tolerance, tries: int, at_once: int) -> Iterator[tuple]:
-    """For each asker, ``tries`` of its tile's holders that it may share a passage with, or all if they are fewer."""
-    tile, asks, _, doc_ids, positions = (column.to_numpy(zero_copy_only=False) for column in tiles.columns[:-1])
-    contexts = np.frombuffer(b"".join(tiles["context"].to_pylist()), np.uint16).reshape(len(tiles), 2, -1)
-    found = np.zeros(len(tiles), np.int64)
+        starts = group_starts(batch["tile"].to_numpy())
+        starts = starts[1:] if waiting and waiting[-1]["tile"][-1] == batch["tile"][0] else starts
+        while len(starts := starts[count + starts >= _ROWS_AT_ONCE]):
+            cut = int(starts[0])
+            yield pa.concat_batches([*waiting, batch[:cut]])
+            waiting, count, batch, starts = [], 0, batch[cut:], starts - cut
+        waiting.append(batch)
+        count += len(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _columns(tiles: pa.RecordBatch, kind: type) -> tuple[np.ndarray, ...]:
+    contexts = from_blobs(tiles["context"], kind)[0].reshape(len(tiles), 2, -1)
+    return *(column.to_numpy(zero_copy_only=False) for column in tiles.columns[:-1]), contexts
+
+
+def _hopeful(tiles: pa.RecordBatch, kind: type, tolerance: Tolerance, pairs: bool) -> pa.RecordBatch:
+    """The tiles up to their last askers, once those that can't have a passage have become mere holders."""
+    tile, doc_ids, _, words, _, contexts = _columns(tiles, kind)
+    askers, left = np.flatnonzero(words), np.zeros_like(words)
+    if not len(askers := askers[may_repeat(tile, doc_ids, contexts, askers, tolerance, pairs)]):
+        return tiles[:0]
+    left[askers], rows = words[askers], np.arange(askers[-1] + 1)
+    next_asker = askers[askers.searchsorted(rows)]
+    return tiles.set_column(3, "words", pa.array(left)).take(rows[tile[next_asker] == tile[rows]])
+
+
+def _promising(tiles: pa.RecordBatch, kind: type, tolerance: Tolerance, at_once: int) -> Iterator[tuple]:
+    """Each asker tries ever more of its tile's holders until one will do. Of equal holders the earliest is tried."""
+    tile, doc_ids, positions, words, holds, contexts = _columns(tiles, kind)
+    equal = tiles["context"].dictionary_encode().indices.to_numpy()
+    order, (earliest, served) = np.lexsort((~holds, equal, tile)), np.zeros((2, len(tiles)), np.bool_)
+    earliest[order[group_starts(tile[order], equal[order])]] = True
+    holds = holds & earliest
 
     def offers() -> Iterator[tuple[int, np.ndarray]]:
-        """A tile's holders come ``at_once`` at a time, the earliest first, to the askers that still lack some."""
-        for rows in np.split(np.lexsort((doc_ids, tile)).astype(np.int32), np.flatnonzero(np.diff(tile)) + 1):
-            askers, holders = rows[asks[rows]], rows[~asks[rows]]
+        """A tile's holders come ``at_once`` at a time, the earliest first, to the askers that still lack one."""
+        for rows in np.split(np.arange(len(tile), dtype=np.int32), group_starts(tile)[1:]):
+            askers, holders = rows[words[rows] > 0], rows[holds[rows]]
             for first in range(0, len(holders), at_once):
-                askers = askers[(found[askers] < tries) & (doc_ids[askers] > doc_ids[holders[first]])]
+                askers = askers[~served[askers] & (doc_ids[askers] > doc_ids[holders[first]])]
                 yield from _pairs(askers, holders[first : first + at_once], doc_ids, contexts, tolerance)
 
     offered = offers()
     while waiting := list(islice(offered, _PAIRS_AT_ONCE)):
-        step = tries
+        step = 1
         while waiting:
             askers = np.repeat([asker for asker, _ in waiting], [min(len(own), step) for _, own in waiting])
             holders = np.concatenate([own[:step] for _, own in waiting])
             for first in range(0, len(askers), _PAIRS_AT_ONCE):
                 asker, holder = askers[first : first + _PAIRS_AT_ONCE], holders[first : first + _PAIRS_AT_ONCE]
-                good, cost = _judged(contexts[asker], contexts[holder], tolerance)
-                asker, holder = asker[good], holder[good]
-                np.add.at(found, asker, 1)
-                yield doc_ids[asker], positions[asker], cost[good], doc_ids[holder], positions[holder]
-            waiting = [(asker, own[step:]) for asker, own in waiting if len(own) > step and found[asker] < tries]
+                good, *merits = judged(contexts[asker], contexts[holder], tolerance)
+                best = np.flatnonzero(good)[group_starts(asker[good])]
+                asker, holder = asker[best], holder[best]
+                served[asker] = True
+                own, source = (doc_ids[asker], positions[asker], words[asker]), (doc_ids[holder], positions[holder])
+                yield *own, *source, *(merit[best] for merit in merits)
+            waiting = [(asker, own[step:]) for asker, own in waiting if len(own) > step and not served[asker]]
             step *= 8
 
 
@@ -143,83 +176,13 @@ def _pairs(
     all_askers: np.ndarray, holders: np.ndarray, doc_ids: np.ndarray, contexts: np.ndarray, tolerance: Tolerance
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each asker's row, and those of the earlier holders that share enough words with it, the best first."""
-    needed = tolerance.min_words - tolerance.edits(tolerance.min_words) - tolerance.seed_words
     for first in range(0, len(all_askers), _ASKERS_AT_ONCE):
         askers = all_askers[first : first + _ASKERS_AT_ONCE]
         earlier = np.searchsorted(doc_ids[holders], doc_ids[askers]).tolist()
         if sum(earlier) <= _FEW_PAIRS:
             yield from ((asker, holders[:count]) for asker, count in zip(askers, earlier))
             continue
-        texts, sources, most = contexts[askers], contexts[holders[: earlier[-1]]], tolerance.most_edits
-        bounds = np.minimum(_most_matches(texts, sources, most), _most_matches(sources, texts, most).T)
-        for asker, count, bound in zip(askers, earlier, bounds):
-            if len(enough := np.flatnonzero(bound[:count] >= needed)):
-                yield asker, holders[enough[np.argsort(-bound[enough], kind="stable")]]
-
-
-def _most_matches(texts: np.ndarray, sources: np.ndarray, most: int) -> np.ndarray:
-    """For all pairs of contexts, how many words could match within ``most`` edits on each side, in whatever order.
-
-    A word that the source lacks takes an edit. A side that lasts to its end counts as a whole passage.
-    """
-    shape, kind = (len(texts), len(sources)), np.min_scalar_type(texts.shape[2])
-    matches = np.full(shape, -2 * most, np.int32)
-    for side in (0, 1):
-        vocabulary = np.unique(min(texts, sources, key=len)[:, side])
-        slots = np.full(1 << 16, len(vocabulary), np.int32)
-        slots[vocabulary] = np.arange(len(vocabulary))
-        lacks = np.ones((len(vocabulary) + 1, len(sources)), np.uint8)
-        lacks[slots[sources[:, side]], np.arange(len(sources))[:, None]] = 0
-        edits, words = np.zeros(shape, kind), np.zeros(shape, kind)
-        for slot in slots[texts[:, side]].T:
-            edits += lacks.take(slot, axis=0)
-            if not (going := edits <= most).any():
-                break
-            words += going.view(np.uint8)
-        matches += words
-    return matches
-
-
-def _judged(texts: np.ndarray, sources: np.ndarray, tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each pair of contexts may hold a passage, and a cost that is lower for the better ones."""
-    most = tolerance.most_edits
-    (left, open_left), (right, open_right) = (_reach(texts[:, side], sources[:, side], most) for side in (0, 1))
-    lengths = left[0] + right
-    for edits in range(1, most + 1):
-        np.maximum(lengths[edits:], left[edits] + right[:-edits], out=lengths[edits:])
-    lengths += tolerance.seed_words
-    penalties = np.arange(most + 1)[:, None] * tolerance.penalty
-    cost = np.where(lengths < tolerance.min_words, np.inf, penalties - lengths).min(axis=0)
-    return (cost <= 0) | open_left | open_right, cost
-
-
-def _reach(texts: np.ndarray, sources: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """For many pairs of rows at once, how far each text aligns with its source, by a banded table of edit distances.
-
-    Gives the words up to a matching one for 0 to ``most`` edits, and whether those edits last beyond the rows' end.
-    Unknown words past a source's end match anything.
-    """
-    (count, width), band = texts.shape, 2 * most + 1
-    kind = np.min_scalar_type(width + 2 * band)
-    texts, sources = texts.T.copy(), np.pad(sources.T.copy(), ((most, most), (0, 0)))
-    first_row = np.r_[np.full(most, most + 1), np.arange(most + 1)].astype(kind)
-    distance, live = first_row[:, None].repeat(count, axis=1), np.arange(count)
-    reach = np.zeros((most + 1, count), np.int32)
-    for word in range(width):
-        differs = (sources[:band] != texts[0]).view(np.uint8)
-        differs[width - word + most :] = 0
-        following = distance + differs
-        matched = (distance + differs * kind.type(most + 1)).min(axis=0)
-        hits = np.flatnonzero(matched <= most)
-        reach[matched[hits], live[hits]] = word + 1
-        np.minimum(following[:-1], distance[1:] + 1, out=following[:-1])
-        for step in (1 << bit for bit in range(most.bit_length())):
-            np.minimum(following[step:], following[:-step] + step, out=following[step:])
-        distance, texts, sources = following, texts[1:], sources[1:]
-        if word >= most and 4 * len(going := np.flatnonzero(distance.min(axis=0) <= most)) <= len(live):
-            distance, texts, sources, live = (rows.take(going, axis=-1) for rows in (distance, texts, sources, live))
-            if not len(live):
-                break
-    goes_on = np.zeros(count, np.bool_)
-    goes_on[live] = distance.min(axis=0) <= most
-    return np.maximum.accumulate(reach), goes_on
+        bounds = may_match(contexts[askers], contexts[holders[: earlier[-1]]], tolerance)
+        for row in np.flatnonzero(bounds.any(axis=1)):
+            if len(enough := np.flatnonzero(bounds[row, : earlier[row]])):
+                yield askers[row], holders[enough[np.argsort(-bounds[row, enough], kind="stable")]]

@@ -5,11 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from playloom.llm import dense_seeds
 from playloom.llm.alignment import align, chain_scores, edit_distance
 from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
-from playloom.llm.dense_seeds import shared_seeds
+from playloom.llm.dense_seeds import RUN, shared_runs, word_codes
 from playloom.llm.minimisers import minimisers
 from playloom.llm.passages import remove_passages
 from playloom.llm.queries import exact_repeated_passages, fuzzy_repeated_passages
@@ -17,7 +17,6 @@ from playloom.llm.queries_sql import EXACT_REPEATED_PASSAGES
 from playloom.llm.suffix_dedup import exact_repeats
 from playloom.llm.words import gram_hashes, merged, split_words
 from playloom.operators.staging import stage
-from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, data_dir, dicts, run_sql, settings, stored_rows
 from tests.llm.samples import documents, edited, odd_rows, prose, text_from, with_clashing_columns, words_of
 
@@ -199,22 +198,61 @@ def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark
     assert removed_words(dicts(exact_repeats(documents(spark, rows)))) < removed_words(found)
 
 
-def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(spark, monkeypatch):
-    monkeypatch.setattr("playloom.llm.dense_seeds._HOT_SAMPLE", 1.0)
+def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(spark, monkeypatch, tmp_path):
+    def watched(*arguments, shared=dense_seeds._shared):
+        (tmp_path / str(np.unique(arguments[-1]["key"], return_counts=True)[1].max())).touch()
+        return shared(*arguments)
+
+    monkeypatch.setattr(dense_seeds, "_HOT_SAMPLE", 1.0)
+    monkeypatch.setattr(dense_seeds, "_shared", watched)
     rows = [framed(n, prose("hot", 7), [f"own{n}"], ["la"] * (n % 7), prose(n // 2, 5)) for n in range(80)]
-    spans = "doc_id bigint, spans array<struct<start_word: int, end_word: int>>"
-    texts, covered = documents(spark, rows), stage(small_table(spark, [(5, [(0, 26)])], spans))
+    coded = stage(word_codes(documents(spark, rows), tolerance := Chaining().tolerance))
 
     def holders_by_seed(hot_rows):
+        holders = defaultdict(list)
         with settings(spark, {"spark.playloom.hotKeyRows": hot_rows}):
-            found = shared_seeds(texts, covered, 4).withColumn("task", F.spark_partition_id())
-            places = F.sort_array(F.collect_list(F.struct("doc_id", "position", "open", "holders")))
-            return sorted(found.groupBy("seed").agg(places, F.count_distinct("task")).collect(), key=lambda row: row[1])
-
-    bucketed, spread = holders_by_seed(1000), holders_by_seed(20)
-    assert [places for _, places, _ in spread] == [places for _, places, _ in bucketed]
-    assert all((tasks > 1) == (len(places) > 20) for _, places, tasks in spread)
-    assert np.diff([seed for seed, *_ in spread[:4]]).tolist() == [1, 1, 1]
+            for doc_id, runs in sorted(shared_runs(coded, tolerance).collect()):
+                for position, seed, count, source, _, length in np.frombuffer(runs, RUN).tolist():
+                    holders[seed].append((doc_id, position, length, count, source))
+        return sorted(holders.values()), max(int(path.name) for path in tmp_path.iterdir())
+
+    (spread, most_in_a_block), (together, most_at_all) = holders_by_seed(20), holders_by_seed(1000)
+    assert spread == together and most_in_a_block <= 20 and most_at_all == 80
+    assert spread[0] == [(n, 20, 4, 80, 0) for n in range(80)]
+
+
+def edits_up_to(matches, longest):
+    """``[n, x, y]``: the fewest edits of the ``n`` words before ``x``, from a matching one on, to end before ``y``."""
+    tables, columns = [np.zeros(np.add(matches.shape, 1), int)], np.arange(matches.shape[1] + 1)
+    for words in range(longest):
+        edit, table = 1 if words else 1000, np.full_like(tables[0], 1000)
+        table[1:] = tables[-1][:-1] + edit
+        table[1:, 1:] = np.minimum(table[1:, 1:], tables[-1][:-1, :-1] + edit * ~matches)
+        tables.append(np.minimum.accumulate(table - columns, axis=1) + columns)
+    return np.array(tables)
+
+
+def seeded_words(text, source, min_words, k):
+    """The words of every k-mer that is unedited in some passage of up to twice ``min_words``."""
+    matches, longest = np.array(text)[:, None] == np.array(source), 2 * min_words - k
+    xs, ys = np.nonzero(np.all([matches[n : len(text) - k + n + 1, n : len(source) - k + n + 1] for n in range(k)], 0))
+    before = edits_up_to(matches, longest)[:, xs, ys]
+    after = edits_up_to(matches[::-1, ::-1], longest)[:, len(text) - xs - k, len(source) - ys - k]
+    lengths = np.add.outer(range(longest + 1), range(longest + 1))[:, :, None] + k
+    fits = (5 * (before[:, None] + after) <= lengths) & (min_words <= lengths) & (lengths <= 2 * min_words)
+    return {x + n for x in xs[fits.any(axis=(0, 1))].tolist() for n in range(k)}
+
+
+@pytest.mark.parametrize("words, repeats", [("abcdef", (1, 1, 2, 5, 9, 14, 21, 40)), ("abc", (1, 1, 2))])
+def test_stuttering_texts_lose_every_seed_that_an_all_pairs_search_finds_in_a_passage(spark, words, repeats):
+    # The stutters are made up for the test.
+    draw, chaining = random.Random(words), Chaining(min_words=25)
+    texts = [[word for word in draw.choices(words, k=70) for _ in range(draw.choice(repeats))][:90] for _ in range(16)]
+    pairs = ((n, text, source) for n, text in enumerate(texts) for source in texts[:n])
+    expected = {(n, x) for n, *pair in pairs for x in seeded_words(*pair, 25, chaining.tolerance.seed_words)}
+    found = dicts(fuzzy_repeats(documents(spark, enumerate(map(text_from, texts))), chaining))
+    assert not expected - removed_words(found) and 0.1 < len(expected) / sum(map(len, texts)) < 0.9
+    assert {doc_id for doc_id, _ in removed_words(found)} == {doc_id for doc_id, _ in expected}
 
 
 def test_a_passage_is_followed_far_beyond_its_last_seed(spark):
