@@ -117,20 +117,22 @@ def _with_open_seeds(aligned: DataFrame, shared: Staged, coded: Staged, chaining
     half_passage = F.floor(position / (tolerance.min_words / 2))
     aligned = aligned.union(through_best(anchors.frame.where("cost <= 0"), half_passage).frame)
 
-    start, end = F.greatest(position - tolerance.lengths[-1], F.lit(0)), position + F.col("words")
-    while True:
-        area = record(start_word=start, end_word=end + tolerance.lengths[-1])
+    # An anchor in a stutter also asks for the words after it, which its own passage needn't cover. So those that stay
+    # open ask once more, each for itself.
+    reach = tolerance.lengths[-1]
+    for start, inner in ((F.greatest(position - reach, F.lit(0)), F.col("inner")), (position, F.lit(False))):
+        area = record(start_word=start, end_word=position + F.col("words") + reach)
         areas = store(anchors.frame.groupBy("doc_id").agg(F.collect_list(area).alias("areas")))
-        if not (asked := store(runs_within(shared, store(_covered(aligned)), areas, tolerance))).rows:
-            return aligned
-        anchors = store(promising_anchors(asked, holders, coded, tolerance, store, exact=True))
-        if not anchors.rows or not (found := through_best(anchors.frame, position)).rows:
-            return aligned
-        # An anchor in a stutter has also asked for the words after it, which its own passage needn't cover.
+        still_open = runs_within(shared, store(_covered(aligned)), areas, tolerance)
+        if not (asked := store(still_open.withColumn("inner", inner))).rows:
+            break
+        if not (anchors := store(promising_anchors(asked, holders, coded, tolerance, store, exact=True))).rows:
+            break
+        aligned = aligned.union(through_best(anchors.frame, position).frame)
         followed = asked.frame.where(F.col("inner")).select("doc_id", (position - 1).alias("position"))
-        aligned, start = aligned.union(found.frame), position
         if not (anchors := store(anchors.frame.join(followed, followed.columns, "left_semi"))).rows:
-            return aligned
+            break
+    return aligned
 
 
 def _covered(aligned: DataFrame) -> DataFrame:
