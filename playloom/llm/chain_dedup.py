@@ -26,6 +26,7 @@ from playloom.llm.seed_holders import promising_anchors
 from playloom.operators.joins import lookup
 from playloom.operators.ordering import top_per_group
 from playloom.operators.staging import Staged, Store, checkpoint, workspace
+from playloom.session import overriding
 
 # Excerpts start and end at multiples of this many words, so that the copies of a passage ask for the same few.
 _EXCERPT_GRID = 32
@@ -87,7 +88,8 @@ def fuzzy_repeats(docs: DataFrame, chaining: Chaining = Chaining()) -> DataFrame
     out, and an id with several rows counts once, with its greatest text. A very long text is searched to its end.
     Further columns are ignored, and no documents give no rows.
     """
-    with workspace(docs.sparkSession, "fuzzy-repeats") as store:
+    spark = docs.sparkSession
+    with overriding(spark, "spark.sql.parquet.compression.codec", "zstd"), workspace(spark, "fuzzy-repeats") as store:
         coded = store(word_codes(id_and_text(one_row_per_id(docs)), chaining.tolerance))
         shared = store(shared_runs(coded, chaining.tolerance))
         aligned = _verified(_chained_with_earliest(shared, chaining), coded, _along, chaining, store)
