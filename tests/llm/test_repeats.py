@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from playloom.llm import dense_seeds
+from playloom.llm import dense_seeds, seed_holders
 from playloom.llm.alignment import align, chain_scores, edit_distance
 from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
 from playloom.llm.dense_seeds import RUN, shared_runs, word_codes
@@ -198,6 +198,31 @@ def test_a_passage_of_frequent_shorter_blocks_is_found_among_their_holders(spark
     assert removed_words(dicts(exact_repeats(documents(spark, rows)))) < removed_words(found)
 
 
+def test_a_frequent_seed_is_shuffled_once_per_panel_and_a_wave_at_a_time(spark, monkeypatch):
+    def counted(rows, key, deal_out=seed_holders.deal_out):
+        shuffled.append(rows.count())
+        return deal_out(rows, key)
+
+    def anchored():
+        shuffled.clear()
+        found = seed_holders.promising_anchors(runs, runs, coded, tolerance, stage, exact=False)
+        return sorted((row["doc_id"], row["source_doc_id"]) for row in dicts(found))
+
+    shuffled, tolerance = [], Chaining().tolerance
+    monkeypatch.setattr(seed_holders, "TILE_ROWS", 8)
+    monkeypatch.setattr(seed_holders, "deal_out", counted)
+    rows = [(n, " ".join(prose("stock", 4) + prose(n // 2, 60))) for n in range(64)]
+    coded = stage(word_codes(documents(spark, rows), tolerance))
+    first_words = ("id as doc_id", "7L as seed", "0 as position", "64L as holders", "4 as words", "false as inner")
+    runs = stage(spark.range(64).selectExpr(*first_words))
+    twins = [(n + 1, n) for n in range(0, 64, 2)]
+    assert anchored() == twins and shuffled == [64]
+
+    monkeypatch.setattr(seed_holders, "_PANEL_BYTES", 20_000)
+    monkeypatch.setattr(seed_holders, "_LEAST_WAVE_BYTES", 1)
+    assert anchored() == twins and sum(shuffled) == 3 * 64 > max(shuffled)
+
+
 def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(spark, monkeypatch, tmp_path):
     def watched(*arguments, shared=dense_seeds._shared):
         (tmp_path / str(np.unique(arguments[-1]["key"], return_counts=True)[1].max())).touch()
