@@ -105,6 +105,13 @@ def counting_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
     counts.append(jobs_so_far() - before)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def file_times(folder: Location) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
 

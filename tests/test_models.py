@@ -10,11 +10,12 @@ from playloom.models.baselines import score_baselines
 from playloom.models.interactions import ranking_triplets
 from playloom.models.neighbors import track_neighbors
 from playloom.operators.splits import split_sessions
+from playloom.operators.staging import stage
 from playloom.plans import training
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
 from playloom.sources.tables import AUDIO_FEATURES, read_table, small_table
-from tests.helpers import assert_rows, at, data_dir, dicts, event, session, stored_rows, table, tuples
+from tests.helpers import assert_rows, at, data_dir, dicts, event, session, shuffled_bytes, stored_rows, table, tuples
 
 RUN = Run(at(0))
 
@@ -154,6 +155,28 @@ def test_candidates_follow_the_history_and_not_the_catalog(spark, monkeypatch):
     assert_rows(factors.candidates(heard, neighbors, 3), [(user, n) for user in offered for n in offered[user]])
 
 
+def test_scoring_shuffles_factors_per_tile_and_not_per_candidate(spark, as_if_huge, monkeypatch):
+    spark.conf.set("spark.playloom.hotKeyRows", 100_000)
+    tastes, sounds = np.random.default_rng(0).normal(size=(2, 400, 256))
+    own = {user: {(user + 40 * n) % 400 for n in range(10)} for user in range(400)}
+    heard = small_table(spark, [(user, n) for user in own for n in own[user]], "user_id bigint, track_id bigint")
+    similar = [(track, (track + step) % 400) for track in range(400) for step in range(1, 40)]
+    neighbors = small_table(spark, [*similar, (0, 999)], "track_id bigint, neighbor_id bigint")
+    users, tracks = (
+        stage(small_table(spark, enumerate(vectors.tolist()), f"{key} bigint, factors array<double>"))
+        for key, vectors in (("user_id", tastes), ("track_id", sounds))
+    )
+    expected = []
+    for user, scores in enumerate(tastes @ sounds.T):
+        best = [track for track in np.argsort(-scores).tolist() if track not in own[user]][:3]
+        expected += [(user, rank, track, float(scores[track])) for rank, track in enumerate(best, start=1)]
+
+    monkeypatch.setattr(factors, "_TILE_TRACK_BYTES", tracks.size_bytes // 2, raising=False)
+    before = shuffled_bytes(spark)
+    assert_rows(factors.recommend(factors.FactorModel(users, tracks, heard, 256), neighbors, 3), expected)
+    assert 0 < shuffled_bytes(spark) - before < 100 * 400 * 390
+
+
 def test_factors_beat_popularity_on_later_sessions(root, history):
     model = training.publish_factors(history.sessions, root, "v1", RUN)
     recommended = factors.recommend(model, track_neighbors(history.sessions))
