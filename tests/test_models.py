@@ -15,7 +15,19 @@ from playloom.plans import training
 from playloom.queries import models
 from playloom.sources.manifest import Manifest
 from playloom.sources.tables import AUDIO_FEATURES, read_table, small_table
-from tests.helpers import assert_rows, at, data_dir, dicts, event, session, shuffled_bytes, stored_rows, table, tuples
+from tests.helpers import (
+    assert_rows,
+    at,
+    data_dir,
+    dicts,
+    event,
+    session,
+    settings,
+    shuffled_bytes,
+    stored_rows,
+    table,
+    tuples,
+)
 
 RUN = Run(at(0))
 
@@ -146,6 +158,18 @@ def test_factors_solve_the_normal_equations_however_hot_ids_are_divided(odd_hist
         assert found == pytest.approx(np.linalg.solve(weighted @ vectors + ridge, weighted @ (counts > 0)))
 
 
+def test_factors_travel_only_to_the_blocks_of_their_community(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(factors, "BLOCK_PAIRS", 1000)
+    rows = [(user, "train", [(user % 40 + 40 * n,) for n in range(20)]) for user in range(800)]
+    sessions = small_table(spark, rows, "user_id bigint, split string, plays array<struct<track_id: bigint>>")
+    params, before = factors.FactorParams(rank=64, iterations=1), shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.playloom.hotKeyRows": 100_000}):
+        model = factors.fit(sessions, params)
+    assert (model.users.rows, model.tracks.rows) == (800, 800)
+    one_vector_per_pair = 2 * 16_000 * 8 * params.rank
+    assert 0 < shuffled_bytes(spark) - before < one_vector_per_pair / 4
+
+
 def test_candidates_follow_the_history_and_not_the_catalog(spark, monkeypatch):
     monkeypatch.setattr(factors, "BLOCK_PAIRS", 700)
     pairs = [(1, 0), (1, 4000), *((2, track) for track in range(4998)), (3, 4998), (3, 4999), (3, 4000)]
