@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playloom.config import DatasetParams, Run
@@ -185,3 +186,12 @@ def test_exported_vocabularies_are_read_back_and_replaced_version_by_version(spa
     with pytest.raises(FileNotFoundError):
         export_vocabularies(root, "v3", root / "export")
     assert not (root / "export").exists()
+
+
+@in_a_folder
+def test_a_wide_sheet_is_written_a_bounded_number_of_cells_at_a_time(root, ingest_sheets):
+    wide = ",".join(["id", *(f"c{n}" for n in range(200))]) + "\n" + ",".join("1" * 201) + "\n"
+    ingest_sheets("wide.csv", first=wide, second="id,c0\n" + "2,3\n" * 20_000, third="id,c1\n" + "4,5\n" * 20_000)
+    (file,) = (pq.read_metadata(path) for path in Path(metadata.sheet_folder(root, "wide.csv").path).glob("*.parquet"))
+    assert file.num_rows == 40_001
+    assert max(file.row_group(n).num_rows for n in range(file.num_row_groups)) <= 20_001
