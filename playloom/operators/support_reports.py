@@ -7,11 +7,12 @@ from dataclasses import replace
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams
 from playloom.operators.joins import lookup
+from playloom.operators.staging import deal_out
 from playloom.operators.support import apply_support, is_engaged, support_passes, usable_sessions
 from playloom.session import in_parallel
 from playloom.sources.tables import small_table
@@ -42,21 +43,30 @@ def _mark_usable(plays: DataFrame, params: DatasetParams) -> DataFrame:
     return lookup(plays, unusable, "session_id", "left").withColumn("usable", usable)
 
 
-def _distinct_usable(name: str) -> Column:
-    return F.count_distinct(F.when(F.col("usable"), F.col(name)))
-
-
 def track_support(plays: DataFrame, params: DatasetParams = DatasetParams()) -> DataFrame:
-    """Each track's plays, skips and audience before anything is struck."""
-    return (
+    """Each track's plays, skips and audience before anything is struck.
+
+    A play is counted under its track and user, and a usable one is also listed under its track and session. These
+    keys spread a hit track over all tasks, and there are enough tasks for each to hold a bounded number of them.
+    """
+    by_user, keys = F.col("by_user"), ("track_id", "by_user", "user_id", "session_id")
+    mentions = (
         _mark_usable(plays, params)
+        .withColumn("by_user", F.explode(F.when(F.col("usable"), F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumn("user_id", F.when(by_user, F.col("user_id")))
+        .withColumn("session_id", F.when(~by_user, F.col("session_id")))
+        .select(*keys, "usable", (~is_engaged(params)).alias("skipped"))
+    )
+    counts = {"play_count": by_user, "skip_count": F.col("skipped"), "support": by_user & F.col("usable")}
+    return (
+        deal_out(mentions, *keys, work_rows=2 * plays.count())
+        .groupBy(*keys)
+        .agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
         .groupBy("track_id")
         .agg(
-            F.count("*").alias("play_count"),
-            F.count_if(~is_engaged(params)).alias("skip_count"),
-            F.count_if("usable").alias("support"),
-            _distinct_usable("session_id").alias("support_sessions"),
-            _distinct_usable("user_id").alias("support_users"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.count("session_id").alias("support_sessions"),
+            F.count(F.when(F.col("support") > 0, F.col("user_id"))).alias("support_users"),
         )
         .withColumn("supported", F.col("support") >= params.min_item_support)
     )
