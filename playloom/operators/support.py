@@ -3,7 +3,8 @@
 Plays are shuffled once, into one row per session. Overlong sessions leave before that, so such a row holds at most
 ``max_session_length`` plays. From then on a session's length is the size of its list, and the sessions stay in their
 partitions: a pass shuffles only a few mentions of each id, however popular it is, and what each session loses.
-Nothing is broadcast or collected, so a pass is one job, and the same at every size.
+Such a pass is one job. Later passes change few sessions, so in a large history they keep running counts instead, and
+store only the sessions that have changed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import itertools
 from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -18,12 +21,16 @@ from pyspark.sql import functions as F
 from playloom.config import DatasetParams
 from playloom.functions.numbers import nan_to_null
 from playloom.functions.ratios import is_skip
-from playloom.operators.joins import lookup
+from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import top_per_group
-from playloom.operators.staging import checkpoint_partitioned
+from playloom.operators.staging import checkpoint_partitioned, stage
+from playloom.session import in_parallel
 
 PLAY_DETAILS = ("pos", "playtime", "playratio")
 
+# From so many plays on, amending sessions is quicker than rewriting them all. No result depends on it.
+AMEND_FROM_PLAYS = 2_000_000
+
 _PLAY_FIELDS = ("user_id", "ts", "pos", "track_id", "playtime", "playratio")
 _MEASURES = ("playtime", "playratio")
 
@@ -46,16 +53,26 @@ def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[s
         .withColumn("engaged_length", F.size("plays").cast("bigint"))
         .where(F.col("engaged_length") >= params.min_session_length)
     )
-    return checkpoint_partitioned(usable)
+    return checkpoint_partitioned(usable.sortWithinPartitions("session_id"))
+
+
+def _mentions(plays: str, key: str) -> Column:
+    """A session mentions a track with every play, and each of its users once."""
+    ids = F.col(f"{plays}.{key}")
+    return F.explode(F.array_distinct(ids) if key == "user_id" else ids).alias(key)
 
 
-def _without_rare(sessions: DataFrame, key: str, mentioned: Column, minimum: int) -> DataFrame:
-    """Remove the plays of the ids that are ``mentioned`` fewer than ``minimum`` times.
+def _spared(plays: Column, key: str) -> Column:
+    return F.filter(plays, lambda play: ~F.array_contains("lost", play[key]))
+
+
+def _without_rare(sessions: DataFrame, key: str, minimum: int) -> DataFrame:
+    """Remove the plays of the ids that are mentioned fewer than ``minimum`` times.
 
     That many mentions prove an id frequent, so no task sends more. Those of a rare id all arrive, and they name the
     sessions that lose it. The sessions already lie by their id, so the merge join moves only the losses.
     """
-    mentions = sessions.select("session_id", F.explode(mentioned).alias(key))
+    mentions = sessions.select("session_id", _mentions("plays", key))
     losses = (
         top_per_group(mentions, [key], [F.col(key)], minimum, "place")
         .withColumn("mentions", F.count("*").over(Window.partitionBy(key)))
@@ -63,28 +80,78 @@ def _without_rare(sessions: DataFrame, key: str, mentioned: Column, minimum: int
         .groupBy("session_id")
         .agg(F.collect_list(key).alias("lost"))
     )
-    spared = F.filter("plays", lambda play: ~F.array_contains("lost", play[key]))
-    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(spared)
+    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(_spared(F.col("plays"), key))
     return sessions.join(losses.hint("merge"), "session_id", "left").withColumn("plays", plays).drop("lost")
 
 
+def _whole_pass(sessions: DataFrame, params: DatasetParams) -> tuple[DataFrame, int]:
+    """The sessions after one pass that rewrites them all, and the number of their plays."""
+    length, left = F.size("plays"), Observation()
+    supported = _without_rare(sessions, "track_id", params.min_item_support)
+    regular = _without_rare(supported.where(length >= params.min_session_length), "user_id", params.min_user_sessions)
+    sessions = checkpoint_partitioned(regular.where(length > 0).observe(left, F.sum(length).alias("plays")))
+    return sessions, left.get["plays"] or 0
+
+
+def _amending_passes(stored: DataFrame, plays: int, params: DatasetParams) -> Iterator[tuple[DataFrame, int]]:
+    """What one ``_whole_pass`` after another would give, for as long as the rare ids are few enough to broadcast.
+
+    Mentions are counted once. A changed session takes back those of its stored ``plays`` and adds those of the plays
+    that it has ``left``, so only the counts and the changed sessions are shuffled.
+    """
+    minimums = {"track_id": params.min_item_support, "user_id": params.min_user_sessions}
+    originals, left = stored.select("session_id", "plays"), F.col("left")
+    short = originals.where(F.size("plays") < params.min_session_length).withColumn("left", F.col("plays"))
+    tallies = (originals.select(_mentions("plays", key)).groupBy(key).count() for key in minimums)
+    changed, *counts = in_parallel(stored.sparkSession, (partial(stage, rows) for rows in (short, *tallies)))
+    while True:
+        for (key, minimum), counted in zip(minimums.items(), counts):
+            taken_back = changed.frame.select(_mentions("plays", key), F.lit(-1))
+            terms = counted.frame.union(taken_back).union(changed.frame.select(_mentions("left", key), F.lit(1)))
+            current = terms.groupBy(key).agg(F.sum("count").alias("count"))
+            rare = stage(current.where(F.col("count").between(1, minimum - 1)).select(key))
+            if not fits_broadcast(rare, wide=True):
+                return
+            amended = (
+                originals.select("*", _mentions("plays", key))
+                .join(F.broadcast(rare.frame), key, "left_semi")
+                .unionByName(changed.frame, allowMissingColumns=True)
+                .groupBy("session_id")
+                .agg(*(F.first(own, True).alias(own) for own in ("plays", "left")), F.collect_list(key).alias("lost"))
+                .select("session_id", "plays", _spared(F.coalesce(left, "plays"), key).alias("left"))
+            )
+            if key == "track_id":
+                length = F.when(F.size(left) >= params.min_session_length, F.size(left)).otherwise(0)
+                amended = amended.withColumn("left", F.slice(left, 1, length))
+            struck = Observation()
+            changed = stage(amended.observe(struck, F.sum(F.size("plays") - F.size(left)).alias("plays")))
+        remains = replace(changed, frame=changed.frame.drop("plays"))
+        sessions = lookup(stored, remains, "session_id", "left", skewed=False)
+        sessions = sessions.withColumn("plays", F.coalesce(left, "plays")).drop("left")
+        yield sessions.where(F.size("plays") > 0), plays - (struck.get["plays"] or 0)
+
+
+def _endless_passes(sessions: DataFrame, params: DatasetParams) -> Iterator[tuple[DataFrame, int]]:
+    while True:
+        sessions, plays = _whole_pass(sessions, params)
+        yield sessions, plays
+        for after in _amending_passes(sessions, plays, params) if plays >= AMEND_FROM_PLAYS else ():
+            yield after
+            sessions, _ = after
+
+
 def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFrame]:
     """The ``usable`` sessions, and then what is left of them after each pass.
 
     A pass strikes rare tracks, then short sessions, then users with few sessions. Passes end at
     ``params.max_passes``, or as soon as one changes nothing.
     """
-    sessions, before = usable, None
-    yield sessions
-    for _ in itertools.islice(itertools.count(), params.max_passes):
-        length, left = F.size("plays"), Observation()
-        supported = _without_rare(sessions, "track_id", F.col("plays.track_id"), params.min_item_support)
-        long_enough = supported.where(length >= params.min_session_length)
-        regular = _without_rare(long_enough, "user_id", F.array_distinct("plays.user_id"), params.min_user_sessions)
-        sessions = checkpoint_partitioned(regular.where(length > 0).observe(left, F.sum(length).alias("plays")))
-        if left.get == before:
+    before = None
+    yield usable
+    for sessions, plays in itertools.islice(_endless_passes(usable, params), params.max_passes):
+        if plays == before:
             return
-        before = left.get
+        before = plays
         yield sessions
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playloom.config import DatasetParams, Run
-from playloom.operators import splits
+from playloom.operators import splits, support
 from playloom.operators.relations import parse_sessions, playlist_tracks, session_plays
 from playloom.operators.support import flatten, kept_sessions
 from playloom.plans.dataset import TABLE_COUNTS, DatasetVersion, build_dataset, publish_dataset
@@ -117,6 +117,24 @@ def test_the_filter_against_brute_force_when_users_share_sessions(spark, seed, m
     assert_rows(flatten(kept_sessions(table(spark, "plays", plays), params, ["pos"])), expected)
 
 
+@pytest.mark.parametrize(("seed", "max_passes", "broadcasts"), [(2, 2, None), (4, None, None), (3, 3, 3)])
+def test_later_passes_amend_the_sessions_instead_of_rewriting_them(spark, monkeypatch, seed, max_passes, broadcasts):
+    def counted(rows, keep=support.checkpoint_partitioned):
+        rewrites.append(rows)
+        return keep(rows)
+
+    rewrites, fitting = [], iter([True] * (broadcasts or 1000))
+    monkeypatch.setattr(support, "checkpoint_partitioned", counted)
+    monkeypatch.setattr(support, "AMEND_FROM_PLAYS", 0, raising=False)
+    monkeypatch.setattr(support, "fits_broadcast", lambda table, wide: next(fitting, False), raising=False)
+    draw, params = random.Random(seed), DatasetParams(max_session_length=8, min_item_support=3, max_passes=max_passes)
+    plays = [(str(draw.randrange(90)), draw.randrange(80), 0, n, draw.randrange(80), 1.0, 1.0) for n in range(480)]
+    kept, expected = kept_sessions(table(spark, "plays", plays), params, ["pos"]), brute_force_filter(plays, params)
+    assert_rows(flatten(kept), expected)
+    assert_rows(kept.select("session_id"), {row[:1] for row in expected})
+    assert len(rewrites) == (3 if broadcasts else 2)
+
+
 def test_the_converged_filter_goes_beyond_five_passes(spark):
     plays = [tuple(row.values()) for row in stored_rows(data_dir("sf0.001"), "plays")]
     expected = brute_force_filter(plays, DatasetParams(max_passes=None))
