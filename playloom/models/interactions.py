@@ -10,7 +10,7 @@ from playloom.operators.joins import lookup
 from playloom.operators.ordering import as_of, running_count
 from playloom.operators.sequences import build_vocabulary
 from playloom.operators.splits import training
-from playloom.operators.staging import checkpoint
+from playloom.operators.staging import checkpoint, deal_out, stage
 
 # What one interaction of each kind adds to a score.
 SCORE_WEIGHTS = {"play_count": 1.0, "repeat_count": 2.0, "skip_count": -1.0, "playlist_adds": 1.5}
@@ -22,18 +22,20 @@ def interaction_scores(
 ) -> DataFrame:
     """Per user and track, the interactions of each kind and their weighted ``score``, for users with enough of them.
 
-    The first engaged play of a track in a session is a play, and further ones in that session are repeats.
+    The first engaged play of a track in a session is a play, and further ones in that session are repeats. Interactions
+    are shuffled once, by user and track, to enough tasks for each to count a bounded number of them.
     """
-    skipped, heard = is_skip(F.col("playratio")), F.col("heard")
-    listening = (
-        plays.groupBy("user_id", "session_id", "track_id")
-        .agg(F.count_if(~skipped).alias("heard"), F.count_if(skipped).alias("skip_count"))
-        .withColumns({"play_count": F.least(heard, F.lit(1)), "repeat_count": F.greatest(heard - 1, F.lit(0))})
-    )
-    additions = playlist_tracks.dropna(subset="user_id").select("user_id", "track_id", F.lit(1).alias("playlist_adds"))
+    skipped, heard, pair = F.col("skipped"), F.col("heard"), ("user_id", "track_id")
+    listening = plays.select(*pair, "session_id", is_skip(F.col("playratio")).alias("skipped"))
+    additions = stage(playlist_tracks.dropna(subset="user_id").select(*pair, F.lit(True).alias("added")))
+    interactions = listening.unionByName(additions.frame, allowMissingColumns=True)
+    kinds = {"heard": ~skipped, "skip_count": skipped, "playlist_adds": F.col("added")}
     counts = checkpoint(
-        listening.unionByName(additions, allowMissingColumns=True)
-        .groupBy("user_id", "track_id")
+        deal_out(interactions, *pair, work_rows=plays.count() + additions.rows)
+        .groupBy(*pair, "session_id")
+        .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+        .withColumns({"play_count": F.least(heard, F.lit(1)), "repeat_count": F.greatest(heard - 1, F.lit(0))})
+        .groupBy(*pair)
         .agg(*(F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in SCORE_WEIGHTS))
     )
     totals = counts.groupBy("user_id").agg(F.sum(sum(map(F.col, SCORE_WEIGHTS))).alias("total"))
