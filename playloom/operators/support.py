@@ -3,17 +3,17 @@
 Plays are shuffled once, into one row per session. Overlong sessions leave before that, so such a row holds at most
 ``max_session_length`` plays. From then on a session's length is the size of its list, and the sessions stay in their
 partitions: a pass shuffles only a few mentions of each id, however popular it is, and what each session loses.
-Such a pass is one job. Later passes change few sessions, so in a large history they keep running counts instead, and
-store only the sessions that have changed.
+Such a pass is one job. A large history keeps running counts instead: it is rewritten once, without its rare tracks, and
+as the later steps change few sessions, they read a copy of the ids alone and store only the sessions that have changed.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import deque
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from playloom.functions.numbers import nan_to_null
 from playloom.functions.ratios import is_skip
 from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import top_per_group
-from playloom.operators.staging import checkpoint_partitioned, stage
+from playloom.operators.staging import Staged, bounded_tasks, checkpoint, checkpoint_partitioned, stage
 from playloom.session import in_parallel
 
 PLAY_DETAILS = ("pos", "playtime", "playratio")
@@ -31,29 +31,53 @@ PLAY_DETAILS = ("pos", "playtime", "playratio")
 # From so many plays on, amending sessions is quicker than rewriting them all. No result depends on it.
 AMEND_FROM_PLAYS = 2_000_000
 
+# So many steps' amendments are read side by side before they are stored as one. No result depends on it.
+_MAX_AMENDMENTS = 12
+
+# Gives the sessions after a pass. That may take a job, and mostly only the last pass is asked for.
+_Outcome = Callable[[], DataFrame]
+
 _PLAY_FIELDS = ("user_id", "ts", "pos", "track_id", "playtime", "playratio")
 _MEASURES = ("playtime", "playratio")
 
 
+@dataclass(frozen=True)
+class UsableSessions:
+    """Where the passes start, under whichever minimums: the sessions and the number of their plays."""
+
+    frame: DataFrame
+    plays: int
+    track_counts: Staged | None
+    """Each track's plays, if the history is large enough for running counts."""
+
+
 def is_engaged(params: DatasetParams) -> Column:
     return ~is_skip(F.col("playratio"), params.skip_ratio_threshold)
 
 
-def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[str] = ()) -> DataFrame:
+def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[str] = ()) -> UsableSessions:
     """One stored row per session of a usable length: ``num_tracks``, ``engaged_length`` and its engaged ``plays``."""
-    engaged = is_engaged(params)
-    lengths = plays.where(engaged).groupBy("session_id").count()
-    overlong = lengths.where(F.col("count") > params.max_session_length).select("session_id")
+    engaged, seen, kept = is_engaged(params), Observation(), Observation()
+    lengths = plays.where(engaged).groupBy("session_id").count().observe(seen, F.sum("count").alias("plays"))
+    overlong = stage(lengths.where(F.col("count") > params.max_session_length).select("session_id"))
     fields = [name for name in _PLAY_FIELDS if name in details or name not in PLAY_DETAILS]
     play = F.struct(*(nan_to_null(F.col(name)).alias(name) if name in _MEASURES else name for name in fields))
     usable = (
-        lookup(plays, overlong, "session_id", "left_anti")
+        lookup(plays, overlong, "session_id", "left_anti", wide=True)
         .groupBy("session_id")
         .agg(F.count("*").alias("num_tracks"), F.collect_list(F.when(engaged, play)).alias("plays"))
         .withColumn("engaged_length", F.size("plays").cast("bigint"))
         .where(F.col("engaged_length") >= params.min_session_length)
+        .sortWithinPartitions("session_id")
+        .observe(kept, F.sum("engaged_length").alias("plays"))
     )
-    return checkpoint_partitioned(usable.sortWithinPartitions("session_id"))
+    with bounded_tasks(plays.sparkSession, seen.get["plays"] or 0):
+        return _measured(checkpoint_partitioned(usable), kept.get["plays"] or 0)
+
+
+def _measured(sessions: DataFrame, plays: int) -> UsableSessions:
+    counts = sessions.select(_mentions("plays", "track_id")).groupBy("track_id").count()
+    return UsableSessions(sessions, plays, stage(counts) if plays >= AMEND_FROM_PLAYS else None)
 
 
 def _mentions(plays: str, key: str) -> Column:
@@ -66,22 +90,26 @@ def _spared(plays: Column, key: str) -> Column:
     return F.filter(plays, lambda play: ~F.array_contains("lost", play[key]))
 
 
+def _without(sessions: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
+    """Remove the plays of these mentions. The sessions already lie by their id, so the join moves only the losses."""
+    losses = mentions.groupBy("session_id").agg(F.collect_list(key).alias("lost"))
+    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(_spared(F.col("plays"), key))
+    return sessions.join(losses.hint("merge"), "session_id", "left").withColumn("plays", plays).drop("lost")
+
+
 def _without_rare(sessions: DataFrame, key: str, minimum: int) -> DataFrame:
     """Remove the plays of the ids that are mentioned fewer than ``minimum`` times.
 
     That many mentions prove an id frequent, so no task sends more. Those of a rare id all arrive, and they name the
-    sessions that lose it. The sessions already lie by their id, so the merge join moves only the losses.
+    sessions that lose it.
     """
     mentions = sessions.select("session_id", _mentions("plays", key))
-    losses = (
+    rare = (
         top_per_group(mentions, [key], [F.col(key)], minimum, "place")
         .withColumn("mentions", F.count("*").over(Window.partitionBy(key)))
         .where(F.col("mentions") < minimum)
-        .groupBy("session_id")
-        .agg(F.collect_list(key).alias("lost"))
     )
-    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(_spared(F.col("plays"), key))
-    return sessions.join(losses.hint("merge"), "session_id", "left").withColumn("plays", plays).drop("lost")
+    return _without(sessions, rare, key)
 
 
 def _whole_pass(sessions: DataFrame, params: DatasetParams) -> tuple[DataFrame, int]:
@@ -93,71 +121,130 @@ def _whole_pass(sessions: DataFrame, params: DatasetParams) -> tuple[DataFrame,
     return sessions, left.get["plays"] or 0
 
 
-def _amending_passes(stored: DataFrame, plays: int, params: DatasetParams) -> Iterator[tuple[DataFrame, int]]:
-    """What one ``_whole_pass`` after another would give, for as long as the rare ids are few enough to broadcast.
+def _without_rare_tracks(usable: UsableSessions, params: DatasetParams) -> tuple[DataFrame, int]:
+    """All sessions without the tracks that were counted as rare, and the plays of those that are still long enough."""
+    rare = usable.track_counts.frame.where(F.col("count") < params.min_item_support).select("track_id")
+    mentions = usable.frame.select("session_id", _mentions("plays", "track_id"))
+    sessions = _without(usable.frame, lookup(mentions, rare, "track_id", "left_semi", wide=True), "track_id")
+    length, left = F.size("plays"), Observation()
+    plays = F.sum(F.when(length >= params.min_session_length, length)).alias("plays")
+    return checkpoint_partitioned(sessions.observe(left, plays)), left.get["plays"] or 0
+
+
+def _amendment(ids: DataFrame, earlier: list[DataFrame], rare: Staged, key: str, min_length: int) -> DataFrame:
+    """The sessions that mention a ``rare`` id, or have become too short, after one more step.
 
-    Mentions are counted once. A changed session takes back those of its stored ``plays`` and adds those of the plays
-    that it has ``left``, so only the counts and the changed sessions are shuffled.
+    Gives their stored ``plays``, those that they have ``left``, and the mentions that are ``gone`` with this step.
     """
-    minimums = {"track_id": params.min_item_support, "user_id": params.min_user_sessions}
-    originals, left = stored.select("session_id", "plays"), F.col("left")
-    short = originals.where(F.size("plays") < params.min_session_length).withColumn("left", F.col("plays"))
-    tallies = (originals.select(_mentions("plays", key)).groupBy(key).count() for key in minimums)
-    changed, *counts = in_parallel(stored.sparkSession, (partial(stage, rows) for rows in (short, *tallies)))
-    while True:
-        for (key, minimum), counted in zip(minimums.items(), counts):
-            taken_back = changed.frame.select(_mentions("plays", key), F.lit(-1))
-            terms = counted.frame.union(taken_back).union(changed.frame.select(_mentions("left", key), F.lit(1)))
-            current = terms.groupBy(key).agg(F.sum("count").alias("count"))
-            rare = stage(current.where(F.col("count").between(1, minimum - 1)).select(key))
-            if not fits_broadcast(rare, wide=True):
-                return
-            amended = (
-                originals.select("*", _mentions("plays", key))
-                .join(F.broadcast(rare.frame), key, "left_semi")
-                .unionByName(changed.frame, allowMissingColumns=True)
-                .groupBy("session_id")
-                .agg(*(F.first(own, True).alias(own) for own in ("plays", "left")), F.collect_list(key).alias("lost"))
-                .select("session_id", "plays", _spared(F.coalesce(left, "plays"), key).alias("left"))
-            )
-            if key == "track_id":
-                length = F.when(F.size(left) >= params.min_session_length, F.size(left)).otherwise(0)
-                amended = amended.withColumn("left", F.slice(left, 1, length))
-            struck = Observation()
-            changed = stage(amended.observe(struck, F.sum(F.size("plays") - F.size(left)).alias("plays")))
-        remains = replace(changed, frame=changed.frame.drop("plays"))
-        sessions = lookup(stored, remains, "session_id", "left", skewed=False)
-        sessions = sessions.withColumn("plays", F.coalesce(left, "plays")).drop("left")
-        yield sessions.where(F.size("plays") > 0), plays - (struck.get["plays"] or 0)
-
-
-def _endless_passes(sessions: DataFrame, params: DatasetParams) -> Iterator[tuple[DataFrame, int]]:
-    while True:
-        sessions, plays = _whole_pass(sessions, params)
-        yield sessions, plays
-        for after in _amending_passes(sessions, plays, params) if plays >= AMEND_FROM_PLAYS else ():
-            yield after
-            sessions, _ = after
+    before, left, is_rare = F.col("before"), F.col("left"), (F.broadcast(rare.frame), "id", "left_semi")
+    stored = ids.select("*", F.explode("users" if key == "user_id" else key).alias("id")).join(*is_rare)
+    plays = F.arrays_zip("track_id", "user_id")
+    versions = [stored.select("session_id", plays.alias("plays"), plays.alias("left"), "id")]
+    if earlier:
+        known = reduce(DataFrame.union, earlier).select("session_id", "plays", left)
+        versions.append(known.withColumn("id", _mentions("plays", key)).join(*is_rare).select(versions[0].columns))
+    if key == "track_id":
+        short = earlier[-1].where(F.size(left).between(1, min_length - 1))
+        versions.append(short.select("session_id", "plays", left, F.lit(None)))
+    latest = F.min_by(left, F.size(left)).alias("before")
+    remains = F.size(_spared(before, key)) >= (min_length if key == "track_id" else 0)
+    struck = F.filter(before, lambda play: (F.size(left) == 0) | F.array_contains("lost", play[key]))
+    return (
+        reduce(DataFrame.union, versions)
+        .groupBy("session_id")
+        .agg(F.first("plays").alias("plays"), latest, F.collect_list("id").alias("lost"))
+        .withColumn("left", F.when(remains, _spared(before, key)).otherwise(F.slice(before, 1, 0)))
+        .withColumn("gone_track_id", struck["track_id"])
+        .withColumn("gone_user_id", F.array_except("before.user_id", "left.user_id"))
+        .drop("before", "lost")
+    )
 
 
-def support_passes(usable: DataFrame, params: DatasetParams) -> Iterator[DataFrame]:
-    """The ``usable`` sessions, and then what is left of them after each pass.
+def _amended(stored: DataFrame, amendments: list[DataFrame]) -> DataFrame:
+    """The stored sessions without the tracks and users of which their latest amendment has no play left."""
+    lost = F.struct(*(F.array_except(f"plays.{key}", f"left.{key}").alias(key) for key in ("track_id", "user_id")))
+    losses = reduce(DataFrame.union, amendments).groupBy("session_id").agg(F.min_by(lost, F.size("left")).alias("lost"))
 
-    A pass strikes rare tracks, then short sessions, then users with few sessions. Passes end at
-    ``params.max_passes``, or as soon as one changes nothing.
+    def is_left(play: Column) -> Column:
+        return ~F.array_contains("lost.track_id", play.track_id) & ~F.array_contains("lost.user_id", play.user_id)
+
+    plays = F.when(F.col("lost").isNull(), F.col("plays")).otherwise(F.filter("plays", is_left))
+    sessions = lookup(stored, losses, "session_id", "left", skewed=False, wide=True)
+    return sessions.withColumn("plays", plays).drop("lost").where(F.size("plays") > 0)
+
+
+def _amending_passes(usable: UsableSessions, params: DatasetParams) -> Iterator[tuple[_Outcome, int]]:
+    """What one ``_whole_pass`` after another would give, for as long as newly rare ids are few enough to broadcast.
+
+    Mentions are counted once. A step shuffles the counts, less the mentions that are gone, and the sessions that it
+    changes itself. Those of earlier steps stay where they are.
     """
+
+    def less(counts: DataFrame, gone: Iterable[DataFrame]) -> DataFrame:
+        terms = reduce(DataFrame.union, (mentions.withColumn("count", F.lit(-1)) for mentions in gone), counts)
+        return terms.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
+
+    minimums = {"user_id": params.min_user_sessions, "track_id": params.min_item_support}
+    (stored, plays), min_length = _without_rare_tracks(usable, params), params.min_session_length
+    users = F.array_distinct("plays.user_id").alias("users")
+    ids = checkpoint(stored.select("session_id", "plays.track_id", "plays.user_id", users))
+    stored, is_short = stored.where(F.size("plays") >= min_length), F.size("track_id") < min_length
+    supported = usable.track_counts.frame.where(F.col("count") >= params.min_item_support)
+    tallies = (
+        ids.where(~is_short).select(F.explode("users").alias("user_id")).groupBy("user_id").count(),
+        less(supported, [ids.where(is_short).select(F.explode("track_id"))]),
+    )
+    counts, amendments = in_parallel(stored.sparkSession, (partial(stage, rows) for rows in tallies)), []
+    for (key, minimum), counted in itertools.cycle(zip(minimums.items(), counts)):
+        current = less(counted.frame, (earlier.select(F.explode(f"gone_{key}")) for earlier in amendments))
+        rare = stage(current.where(F.col("count").between(1, minimum - 1)).select(F.col(key).alias("id")))
+        if not fits_broadcast(rare, wide=True):
+            return
+        amendment, struck = _amendment(ids.where(~is_short), amendments, rare, key, min_length), Observation()
+        amendment = stage(amendment.observe(struck, F.sum(F.size("gone_track_id")).alias("plays")))
+        if len(amendments) == _MAX_AMENDMENTS:
+            amendments = [stage(reduce(DataFrame.union, amendments)).frame]
+        amendments, plays = [*amendments, amendment.frame], plays - (struck.get["plays"] or 0)
+        if key == "user_id":
+            yield partial(_amended, stored, amendments), plays
+
+
+def _endless_passes(usable: UsableSessions, params: DatasetParams) -> Iterator[tuple[_Outcome, int]]:
+    while True:
+        outcome = _known(usable.frame)
+        for outcome, plays in _amending_passes(usable, params) if usable.track_counts else ():
+            yield outcome, plays
+        sessions, plays = _whole_pass(outcome(), params)
+        yield _known(sessions), plays
+        usable = _measured(sessions, plays)
+
+
+def _known(sessions: DataFrame) -> _Outcome:
+    return lambda: sessions
+
+
+def _outcomes(usable: UsableSessions, params: DatasetParams) -> Iterator[_Outcome]:
     before = None
-    yield usable
-    for sessions, plays in itertools.islice(_endless_passes(usable, params), params.max_passes):
+    yield _known(usable.frame)
+    for outcome, plays in itertools.islice(_endless_passes(usable, params), params.max_passes):
         if plays == before:
             return
         before = plays
-        yield sessions
+        yield outcome
+
+
+def support_passes(usable: UsableSessions, params: DatasetParams) -> Iterator[DataFrame]:
+    """The ``usable`` sessions, and then what is left of them after each pass.
+
+    A pass strikes rare tracks, then short sessions, then users with few sessions. Passes end at
+    ``params.max_passes``, or as soon as one changes nothing.
+    """
+    return (outcome() for outcome in _outcomes(usable, params))
 
 
-def apply_support(usable: DataFrame, params: DatasetParams) -> DataFrame:
+def apply_support(usable: UsableSessions, params: DatasetParams) -> DataFrame:
     """What the last pass leaves. A session belongs to the smallest user, and starts at the earliest time, in it."""
-    sessions = deque(support_passes(usable, params), maxlen=1).pop()
+    sessions = deque(_outcomes(usable, params), maxlen=1).pop()()
     return sessions.withColumns({"user_id": F.array_min("plays.user_id"), "ts": F.array_min("plays.ts")})
 
 

@@ -115,7 +115,7 @@ def filter_funnel(plays: DataFrame, params: DatasetParams = DatasetParams()) ->
 
 
 def threshold_sweep(plays: DataFrame, supports: Sequence[int], params: DatasetParams = DatasetParams()) -> DataFrame:
-    """The size of the training set under each minimum track support. The plays are shuffled once for all of them."""
+    """The size of the training set under each minimum track support. Plays are shuffled and counted once for all."""
     usable = usable_sessions(plays, params)
 
     def measure(support: int) -> tuple[int, ...]:

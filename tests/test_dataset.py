@@ -11,6 +11,7 @@ from playloom.config import DatasetParams, Run
 from playloom.operators import splits, support
 from playloom.operators.relations import parse_sessions, playlist_tracks, session_plays
 from playloom.operators.support import flatten, kept_sessions
+from playloom.operators.support_reports import threshold_sweep
 from playloom.plans.dataset import TABLE_COUNTS, DatasetVersion, build_dataset, publish_dataset
 from playloom.plans.history import history_table, merge_feedback, rebuild_with_feedback
 from playloom.queries import dataset
@@ -241,3 +242,15 @@ def test_a_rebuild_takes_the_next_version_name(spark, root, plays):
     second = rebuild_with_feedback(plays, table(spark, "feedback_log", [event(1, "new", [1, 2])]), root, RUN, LENIENT)
     assert (second.version, second.manifest["stats"]["raw_sessions"]) == ("v20260301-002", 21)
     assert file_times(first.folder) == untouched
+
+
+def test_a_sweep_counts_a_large_history_once_and_ranks_no_mentions(spark, monkeypatch):
+    monkeypatch.setattr(support, "AMEND_FROM_PLAYS", 0)
+    monkeypatch.setattr(support, "top_per_group", None)
+    draw, params = random.Random(5), DatasetParams(max_session_length=8, max_passes=3)
+    plays = [(str(draw.randrange(90)), draw.randrange(80), 0, n, draw.randrange(80), 1.0, 1.0) for n in range(480)]
+    expected = []
+    for minimum in (2, 3, 1000):
+        kept = brute_force_filter(plays, replace(params, min_item_support=minimum))
+        expected.append((minimum, len(kept), *(len({play[field] for play in kept}) for field in (0, 4, 1))))
+    assert_rows(threshold_sweep(table(spark, "plays", plays), (2, 3, 1000), params), expected)
