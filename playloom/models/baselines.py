@@ -9,7 +9,7 @@ from playloom.models.neighbors import track_neighbors
 from playloom.models.next_track import LIST_LENGTH, ordered_tracks
 from playloom.operators.feedback import latest_events
 from playloom.operators.splits import TEST_HOLDOUT, TEST_RECENT, training
-from playloom.operators.staging import checkpoint
+from playloom.operators.staging import bounded_tasks, checkpoint
 from playloom.session import in_parallel
 from playloom.sources.tables import small_table
 
@@ -36,8 +36,14 @@ def score_baselines(sessions: DataFrame, log: DataFrame, length: int = LIST_LENG
 
     Both learn from the training sessions alone: ``popular`` always lists the most played tracks, and ``neighbors``
     those nearest to the track before. Equal steps are counted first, so every join has a few rows per key on either
-    side, however often a hit track is played.
+    side, however often a hit track is played. More plays make more tasks instead of larger ones.
     """
+    lengths = sessions.select(F.size("plays")).union(log.select(F.size("prefix_track_ids"))).toDF("length")
+    with bounded_tasks(sessions.sparkSession, lengths.agg(F.sum("length")).first()[0] or 0):
+        return _scores(sessions, log, length)
+
+
+def _scores(sessions: DataFrame, log: DataFrame, length: int) -> DataFrame:
     played = training(sessions).select(F.explode("plays.track_id").alias("track_id")).groupBy("track_id").count()
     steps, lists, popular = in_parallel(
         sessions.sparkSession,
@@ -52,8 +58,10 @@ def score_baselines(sessions: DataFrame, log: DataFrame, length: int = LIST_LENG
         found = F.when(place > 0, F.col("count"))
         return rows.groupBy("cohort").agg(F.sum("count"), F.sum(found), F.sum(F.try_divide(found, place)))
 
-    asked = steps.select("cohort", "track_id").distinct()
-    reach = asked.join(lists, "track_id").groupBy("cohort").agg(F.count_distinct("next_id"))
+    # Cohorts travel as flags, so a track's list is joined once instead of once for each cohort that asks for it.
+    asked = steps.groupBy("track_id").agg(*(F.bool_or(F.col("cohort") == name).alias(name) for name in COHORTS))
+    shown = asked.join(lists, "track_id").groupBy("next_id").agg(*(F.bool_or(name).alias(name) for name in COHORTS))
+    reach = shown.agg(*(F.count_if(name).alias(name) for name in COHORTS)).unpivot([], COHORTS, "cohort", "listed")
     among_popular = F.array_position(F.lit(popular).cast("array<bigint>"), F.col("next_id"))
     among_neighbors = hits(steps.join(lists, ["track_id", "next_id"], "left"), F.col("neighbor_rank"))
     totals = {
