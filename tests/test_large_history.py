@@ -48,3 +48,12 @@ def test_more_steps_are_scored_in_more_tasks(spark, history, monkeypatch, many_p
     widths, name = watch_checkpoints(monkeypatch, baselines), "evaluate_recommenders"
     assert_rows(scores := QUERIES[name](spark, history), run_sql(QUERY_SQL[name], history))
     assert min(widths) > shuffle_width(scores) == 4
+
+
+def test_new_keys_do_not_make_a_table_shuffle_its_rows(spark, root):
+    stored = KeyedTable(root, "id bigint, value bigint", ["id"])
+    stored.upsert(spark.range(1000).selectExpr("id", "0L as value"))
+    stored.upsert(spark.range(998, 1500).selectExpr("id", "1L as value"))
+    with settings(spark, {"spark.playloom.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "hashpartitioning" not in plan_of(current := stored.read())
+        assert_rows(current, [(n, int(n >= 998)) for n in range(1500)])
