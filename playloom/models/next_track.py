@@ -29,9 +29,14 @@ def ordered_tracks() -> Column:
     return F.sort_array(F.transform("plays", lambda play: F.struct(play["pos"], play["track_id"].alias("id"))))["id"]
 
 
+def with_tracks(sessions: DataFrame) -> DataFrame:
+    """The sessions with their ``ordered_tracks`` in place of their plays, which is all that the model reads."""
+    return sessions.withColumn("tracks", ordered_tracks()).drop("plays") if "plays" in sessions.columns else sessions
+
+
 def fit(sessions: DataFrame, length: int = LIST_LENGTH, look_ahead: int = LOOK_AHEAD) -> NextTrackModel:
     """Learn from the training sessions. A track that follows ``n`` plays later counts ``1 / n``."""
-    sequences = training(sessions).select(ordered_tracks().alias("tracks"))
+    sequences = with_tracks(training(sessions)).select("tracks")
     rules = (
         sequences.select("tracks", F.posexplode("tracks").alias("place", "track_id"))
         .select("track_id", F.posexplode(F.slice("tracks", F.col("place") + 2, look_ahead)).alias("gap", "next_id"))
@@ -54,8 +59,8 @@ def predict_last_track(model: NextTrackModel, sessions: DataFrame) -> DataFrame:
     """
     tracks = F.col("tracks")
     earlier = (
-        sessions.where((F.col("split") != TRAIN) & (F.size("plays") >= 2))
-        .select("session_id", "split", ordered_tracks().alias("tracks"))
+        with_tracks(sessions)
+        .where((F.col("split") != TRAIN) & (F.size(tracks) >= 2))
         .select(
             "session_id",
             "split",

@@ -57,3 +57,10 @@ def test_new_keys_do_not_make_a_table_shuffle_its_rows(spark, root):
     with settings(spark, {"spark.playloom.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "hashpartitioning" not in plan_of(current := stored.read())
         assert_rows(current, [(n, int(n >= 998)) for n in range(1500)])
+
+
+def test_more_rules_are_learned_in_more_tasks(spark, history, monkeypatch, many_partitions):
+    expected = tuples(QUERIES["predict_next_track"](spark, history))
+    widths = watch_checkpoints(monkeypatch, next_track)
+    assert_rows(predictions := QUERIES["predict_next_track"](spark, history), expected)
+    assert expected and min(widths) > shuffle_width(predictions) == 4
