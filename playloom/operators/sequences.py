@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.ratios import clean_ratio
-from playloom.operators.joins import lookup
+from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import numbered
-from playloom.operators.staging import Staged
+from playloom.operators.staging import Staged, deal_out
 from playloom.session import in_parallel
 
 UNKNOWN_INDEX = 0
@@ -38,7 +38,7 @@ def build_vocabularies(sessions: DataFrame) -> Vocabularies:
 
 
 def _with_user_index(rows: DataFrame, users: Staged, origin: DataFrame) -> DataFrame:
-    return lookup(rows, users, "user_id", "left", keys_from=origin).fillna(UNKNOWN_INDEX, ["user_idx"])
+    return lookup(rows, users, "user_id", "left", keys_from=origin, wide=True).fillna(UNKNOWN_INDEX, ["user_idx"])
 
 
 def encode_plays(plays: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -51,14 +51,19 @@ def encode_plays(plays: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 def build_sequences(sessions: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Each kept session as parallel lists of item indexes and cleaned ratios in play order, and its split, if any.
 
-    A group is one kept session, so it holds at most ``max_session_length`` plays.
+    A group is one kept session, so it holds at most ``max_session_length`` plays. A large vocabulary scatters them by
+    track, so they are brought together again before they are listed: no task would find two of them to merge.
     """
     carried = ["split"] if "split" in sessions.columns else []
     plays = sessions.select("session_id", "user_id", *carried, F.explode("plays").alias("play"))
-    step = F.struct("play.pos", "track_id", clean_ratio(F.col("play.playratio")).alias("playratio"), "item_idx")
+    plays = plays.select("session_id", "user_id", *carried, "play.pos", "play.track_id", "play.playratio")
+    indexed = lookup(plays, vocabularies.items, "track_id", wide=True)
+    if not fits_broadcast(vocabularies.items, wide=True):
+        play_count = sessions.agg(F.sum(F.size("plays"))).first()[0] or 0
+        indexed = deal_out(indexed, "session_id", work_rows=play_count)
+    step = F.struct("pos", "track_id", clean_ratio(F.col("playratio")).alias("playratio"), "item_idx")
     ordered = (
-        lookup(plays.withColumn("track_id", F.col("play.track_id")), vocabularies.items, "track_id")
-        .groupBy("session_id", "user_id", *carried)
+        indexed.groupBy("session_id", "user_id", *carried)
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .where(F.size("steps") >= MIN_SEQUENCE_LENGTH)
         .withColumns({"item_idxs": F.col("steps.item_idx"), "playratios": F.col("steps.playratio")})

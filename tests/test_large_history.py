@@ -64,3 +64,11 @@ def test_more_rules_are_learned_in_more_tasks(spark, history, monkeypatch, many_
     widths = watch_checkpoints(monkeypatch, next_track)
     assert_rows(predictions := QUERIES["predict_next_track"](spark, history), expected)
     assert expected and min(widths) > shuffle_width(predictions) == 4
+
+
+def test_more_plays_are_put_in_sequence_in_more_tasks(spark, history, monkeypatch, as_if_huge):
+    monkeypatch.setattr("playloom.operators.staging.TASK_ROWS", 200)
+    with settings(spark, {"spark.playloom.hotKeyRows": 100_000}):
+        sequences = QUERIES["build_sequences"](spark, history)
+        assert "REPARTITION_BY_NUM" in plan_of(sequences)
+        assert_rows(sequences, run_sql(QUERY_SQL["build_sequences"], history))
