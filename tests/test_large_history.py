@@ -72,3 +72,12 @@ def test_more_plays_are_put_in_sequence_in_more_tasks(spark, history, monkeypatc
         sequences = QUERIES["build_sequences"](spark, history)
         assert "REPARTITION_BY_NUM" in plan_of(sequences)
         assert_rows(sequences, run_sql(QUERY_SQL["build_sequences"], history))
+
+
+def test_running_counts_give_the_same_split_however_often_amendments_are_folded(spark, history, monkeypatch):
+    expected = tuples(QUERIES["approx_time_split"](spark, history))
+    monkeypatch.setattr(support, "AMEND_FROM_PLAYS", 0)
+    monkeypatch.setattr(support, "_MAX_AMENDMENTS", 2, raising=False)
+    monkeypatch.setattr(support, "top_per_group", None)
+    assert expected
+    assert_rows(QUERIES["approx_time_split"](spark, history), expected)
