@@ -1,12 +1,14 @@
 """Repeated passages: the suffix array, the chaining, and what they share."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from playloom.llm import dense_seeds, seed_holders
+from playloom.llm import chain_dedup, contexts, dense_seeds, seed_holders
 from playloom.llm.alignment import align, chain_scores, edit_distance
 from playloom.llm.chain_dedup import Chaining, fuzzy_repeats
 from playloom.llm.dense_seeds import RUN, shared_runs, word_codes
@@ -17,7 +19,7 @@ from playloom.llm.queries_sql import EXACT_REPEATED_PASSAGES
 from playloom.llm.suffix_dedup import exact_repeats
 from playloom.llm.words import gram_hashes, merged, split_words
 from playloom.operators.staging import stage
-from tests.helpers import assert_rows, data_dir, dicts, run_sql, settings, stored_rows
+from tests.helpers import assert_rows, data_dir, dicts, plan_of, run_sql, settings, stored_rows
 from tests.llm.samples import documents, edited, odd_rows, prose, text_from, with_clashing_columns, words_of
 
 
@@ -223,6 +225,50 @@ def test_a_frequent_seed_is_shuffled_once_per_panel_and_a_wave_at_a_time(spark,
     assert anchored() == twins and sum(shuffled) == 3 * 64 > max(shuffled)
 
 
+def test_requests_for_words_are_shuffled_to_the_texts_which_stay_in_place(spark, monkeypatch, as_if_huge):
+    def watched(*arguments, lookup=seed_holders.lookup, **options):
+        if "codes" in (joined := lookup(*arguments, **options)).columns:
+            shuffles.append(plan_of(joined).count("Exchange hashpartitioning"))
+        return joined
+
+    shuffles, passage = [], prose("passage", 50)
+    for module in (chain_dedup, seed_holders):
+        monkeypatch.setattr(module, "lookup", watched)
+    # The earliest holders of both halves have no more than their half.
+    rows = [framed(1, passage[:26]), framed(2, passage[23:]), framed(3, passage), framed(4, passage)]
+    found = dicts(fuzzy_repeats(documents(spark, rows)).where("not kept"))
+    assert [(p["doc_id"], p["start_word"], p["end_word"]) for p in found] == [(4, 20, 70)]
+    assert len(shuffles) >= 3 and set(shuffles) == {1}
+
+
+def test_a_panel_is_held_once_while_it_is_compared():
+    def batches():
+        for tile in (1, 2):
+            yield from (pa.record_batch({"tile": pa.repeat(tile, 10_000)}) for _ in range(50))
+
+    def held(panel):
+        return (pa.total_allocated_bytes() - before) / panel.nbytes
+
+    before = pa.total_allocated_bytes()
+    assert list(map(held, seed_holders._whole_tiles(batches()))) == pytest.approx([1, 1], abs=0.1)
+
+
+@pytest.mark.parametrize("pairs", [False, True])
+def test_a_full_tile_of_similar_contexts_is_screened_in_little_memory(pairs):
+    # The contexts are made up for the test: groups of near copies, in which only the first repeats nothing.
+    draw, rows = np.random.default_rng(0), np.arange(2 * seed_holders.TILE_ROWS)
+    around = draw.integers(2, 1 << 32, (len(rows) // 1024, 2, 70), np.uint32).repeat(1024, axis=0)
+    around[:, :, 30] = draw.integers(2, 1 << 32, (len(rows), 2))
+    askers = rows[::4]
+    tracemalloc.start()
+    try:
+        hopeful = contexts.may_repeat(np.full_like(rows, 7), rows, around, askers, Chaining().tolerance, pairs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hopeful.tolist() == (askers % 1024 > 0).tolist() and peak < 60e6
+
+
 def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(spark, monkeypatch, tmp_path):
     def watched(*arguments, shared=dense_seeds._shared):
         (tmp_path / str(np.unique(arguments[-1]["key"], return_counts=True)[1].max())).touch()
@@ -246,6 +292,23 @@ def test_hot_runs_of_words_stay_spread_over_the_tasks_and_give_the_same_seeds(sp
     assert spread[0] == [(n, 20, 4, 80, 0) for n in range(80)]
 
 
+def test_periods_of_hot_seeds_are_aligned_without_comparing_all_their_occurrences(spark, monkeypatch):
+    def counted(runs, *arguments, search=chain_dedup.promising_anchors, **options):
+        asked.append(runs.rows)
+        return search(runs, *arguments, **options)
+
+    monkeypatch.setattr(dense_seeds, "_HOT_SAMPLE", 1.0)
+    monkeypatch.setattr(chain_dedup, "promising_anchors", counted)
+    # The refrains are made up for the test. The earliest is too short for a passage, and the others differ in length.
+    asked, repeats = [], [3, *(70 + 13 * n % 55 for n in range(30))]
+    rows = [framed(n, ["tick", "tock"] * count) for n, count in enumerate(repeats)]
+    with settings(spark, {"spark.playloom.hotKeyRows": 1000}):
+        found = dicts(fuzzy_repeats(documents(spark, rows)).where("not kept"))
+    spans = sorted((p["doc_id"], p["start_word"], p["end_word"]) for p in found)
+    assert spans == [(n, 20, 20 + 2 * count) for n, count in enumerate(repeats) if n > 1]
+    assert sum(asked) <= 2 * repeats[1]
+
+
 def edits_up_to(matches, longest):
     """``[n, x, y]``: the fewest edits of the ``n`` words before ``x``, from a matching one on, to end before ``y``."""
     tables, columns = [np.zeros(np.add(matches.shape, 1), int)], np.arange(matches.shape[1] + 1)
