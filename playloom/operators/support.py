@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -62,10 +62,12 @@ def usable_sessions(plays: DataFrame, params: DatasetParams, details: Sequence[s
     overlong = stage(lengths.where(F.col("count") > params.max_session_length).select("session_id"))
     fields = [name for name in _PLAY_FIELDS if name in details or name not in PLAY_DETAILS]
     play = F.struct(*(nan_to_null(F.col(name)).alias(name) if name in _MEASURES else name for name in fields))
+    # Inside ``collect_list``, a play would be put together by interpreted code, from a boxed value for each field.
     usable = (
         lookup(plays, overlong, "session_id", "left_anti", wide=True)
+        .select("session_id", F.when(engaged, play).alias("play"))
         .groupBy("session_id")
-        .agg(F.count("*").alias("num_tracks"), F.collect_list(F.when(engaged, play)).alias("plays"))
+        .agg(F.count("*").alias("num_tracks"), F.collect_list("play").alias("plays"))
         .withColumn("engaged_length", F.size("plays").cast("bigint"))
         .where(F.col("engaged_length") >= params.min_session_length)
         .sortWithinPartitions("session_id")
@@ -131,6 +133,24 @@ def _without_rare_tracks(usable: UsableSessions, params: DatasetParams) -> tuple
     return checkpoint_partitioned(sessions.observe(left, plays)), left.get["plays"] or 0
 
 
+def _ids(sessions: DataFrame) -> DataFrame:
+    """The sessions' ``track_id`` lists and distinct ``users``, and ``user_id`` play by play where there are several."""
+    ids = sessions.select("session_id", "plays.track_id", "plays.user_id")
+    ids = ids.withColumn("users", F.array_distinct("user_id"))
+    return ids.withColumn("user_id", F.when(F.size("users") > 1, F.col("user_id")))
+
+
+def _rare_ids(counts: Staged, amendments: list[DataFrame], key: str, minimum: int) -> Staged:
+    """The ids that the amendments leave with some mentions, but too few. Their losses are brought to the counts."""
+    current = counts.frame
+    if amendments:
+        gone = reduce(DataFrame.union, (earlier.select(F.explode(f"gone_{key}").alias(key)) for earlier in amendments))
+        losses = gone.groupBy(key).agg(F.count("*").alias("gone"))
+        current = lookup(counts, losses, key, "left", skewed=False, wide=True)
+        current = current.withColumn("count", F.col("count") - F.coalesce("gone", F.lit(0)))
+    return stage(current.where(F.col("count").between(1, minimum - 1)).select(F.col(key).alias("id")))
+
+
 def _amendment(ids: DataFrame, earlier: list[DataFrame], rare: Staged, key: str, min_length: int) -> DataFrame:
     """The sessions that mention a ``rare`` id, or have become too short, after one more step.
 
@@ -138,7 +158,8 @@ def _amendment(ids: DataFrame, earlier: list[DataFrame], rare: Staged, key: str,
     """
     before, left, is_rare = F.col("before"), F.col("left"), (F.broadcast(rare.frame), "id", "left_semi")
     stored = ids.select("*", F.explode("users" if key == "user_id" else key).alias("id")).join(*is_rare)
-    plays = F.arrays_zip("track_id", "user_id")
+    users = F.coalesce("user_id", F.array_repeat(F.get("users", 0), F.size("track_id")))
+    plays = F.arrays_zip("track_id", users.alias("user_id"))
     versions = [stored.select("session_id", plays.alias("plays"), plays.alias("left"), "id")]
     if earlier:
         known = reduce(DataFrame.union, earlier).select("session_id", "plays", left)
@@ -176,28 +197,22 @@ def _amended(stored: DataFrame, amendments: list[DataFrame]) -> DataFrame:
 def _amending_passes(usable: UsableSessions, params: DatasetParams) -> Iterator[tuple[_Outcome, int]]:
     """What one ``_whole_pass`` after another would give, for as long as newly rare ids are few enough to broadcast.
 
-    Mentions are counted once. A step shuffles the counts, less the mentions that are gone, and the sessions that it
-    changes itself. Those of earlier steps stay where they are.
+    Mentions are counted once. A step shuffles the mentions that are gone and the sessions that it changes itself.
+    Those of earlier steps stay where they are, and so do the counts while the losses are few enough to broadcast.
     """
-
-    def less(counts: DataFrame, gone: Iterable[DataFrame]) -> DataFrame:
-        terms = reduce(DataFrame.union, (mentions.withColumn("count", F.lit(-1)) for mentions in gone), counts)
-        return terms.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
-
     minimums = {"user_id": params.min_user_sessions, "track_id": params.min_item_support}
     (stored, plays), min_length = _without_rare_tracks(usable, params), params.min_session_length
-    users = F.array_distinct("plays.user_id").alias("users")
-    ids = checkpoint(stored.select("session_id", "plays.track_id", "plays.user_id", users))
+    ids = checkpoint(_ids(stored))
     stored, is_short = stored.where(F.size("plays") >= min_length), F.size("track_id") < min_length
     supported = usable.track_counts.frame.where(F.col("count") >= params.min_item_support)
+    in_short = ids.where(is_short).select(F.explode("track_id"), F.lit(-1))
     tallies = (
         ids.where(~is_short).select(F.explode("users").alias("user_id")).groupBy("user_id").count(),
-        less(supported, [ids.where(is_short).select(F.explode("track_id"))]),
+        supported.union(in_short).groupBy("track_id").agg(F.sum("count").alias("count")),
     )
     counts, amendments = in_parallel(stored.sparkSession, (partial(stage, rows) for rows in tallies)), []
     for (key, minimum), counted in itertools.cycle(zip(minimums.items(), counts)):
-        current = less(counted.frame, (earlier.select(F.explode(f"gone_{key}")) for earlier in amendments))
-        rare = stage(current.where(F.col("count").between(1, minimum - 1)).select(F.col(key).alias("id")))
+        rare = _rare_ids(counted, amendments, key, minimum)
         if not fits_broadcast(rare, wide=True):
             return
         amendment, struck = _amendment(ids.where(~is_short), amendments, rare, key, min_length), Observation()

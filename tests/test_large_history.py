@@ -81,3 +81,19 @@ def test_running_counts_give_the_same_split_however_often_amendments_are_folded(
     monkeypatch.setattr(support, "top_per_group", None)
     assert expected
     assert_rows(QUERIES["approx_time_split"](spark, history), expected)
+
+
+def test_running_counts_are_summed_once_however_many_passes_follow(spark, tmp_path, monkeypatch):
+    def watched(rows, stage=support.stage):
+        plans.append(plan_of(rows))
+        return stage(rows)
+
+    draw, plans = random.Random(1), []
+    # Every tenth session is shared by two users.
+    parts = [(n, draw.randrange(150)) for n in range(600) for _ in range(1 + (n % 10 == 0))]
+    plays = [play for n, user in parts for play in session(n, user, draw.choices(range(380), k=4), n + user)]
+    folder, name = write_tables(tmp_path, plays=plays), "support_filter"
+    monkeypatch.setattr(support, "AMEND_FROM_PLAYS", 0)
+    monkeypatch.setattr(support, "stage", watched)
+    assert_rows(QUERIES[name](spark, folder), expected := run_sql(QUERY_SQL[name], folder))
+    assert expected and len(plans) > 12 and sum("partial_sum(count" in plan for plan in plans) == 1
