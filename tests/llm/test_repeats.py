@@ -225,6 +225,41 @@ def test_a_frequent_seed_is_shuffled_once_per_panel_and_a_wave_at_a_time(spark,
     assert anchored() == twins and sum(shuffled) == 3 * 64 > max(shuffled)
 
 
+@pytest.fixture
+def shuffled_contexts(monkeypatch):
+    """The rows that each comparison of holders shuffles."""
+
+    def counted(rows, key, deal_out=seed_holders.deal_out):
+        shuffled.append(dicts(rows.select("doc_id", "position")))
+        return deal_out(rows, key)
+
+    shuffled = []
+    monkeypatch.setattr(seed_holders, "deal_out", counted)
+    return shuffled
+
+
+def test_holders_of_a_phrase_that_cannot_be_sources_are_not_shuffled(spark, shuffled_contexts):
+    # Each run of the passage has an earlier holder with nothing else of it, so no alignment is found at once.
+    passage = prose("passage", 50)
+    rows = [framed(n, passage[n % 47 :][:4]) for n in range(94)] + [framed(n, passage) for n in (100, 101)]
+    found = dicts(fuzzy_repeats(documents(spark, rows)).where("not kept"))
+    assert [(p["doc_id"], p["start_word"], p["end_word"], p["source_doc_id"]) for p in found] == [(101, 20, 70, 100)]
+    assert {row["doc_id"] for rows in shuffled_contexts for row in rows} == {100, 101}
+
+
+def test_a_recurring_seed_travels_once_per_stretch_and_is_compared_at_every_place(spark, shuffled_contexts):
+    # The stutters are made up for the test. They end alike, so the best match depends on the place in each.
+    tolerance, ending = Chaining().tolerance, prose("ending", 40)
+    rows = [framed(1, ["la"] * 70, ending), framed(2, ["la"] * 20, ending)]
+    coded = stage(word_codes(documents(spark, rows), tolerance))
+    seeds = [(doc_id, 7, 20 + n, 84, 4, False) for doc_id, count in ((1, 67), (2, 17)) for n in range(count)]
+    runs = spark.createDataFrame(seeds, "doc_id long, seed long, position int, holders long, words int, inner boolean")
+    asked = stage(runs.where("doc_id = 2"))
+    found = dicts(seed_holders.promising_anchors(asked, stage(runs), coded, tolerance, stage, exact=True))
+    assert sorted(row["position"] for row in found if row["cost"] <= 0) == list(range(20, 37))
+    assert sorted(tuple(row.values()) for row in shuffled_contexts[0]) == [(1, 20), (1, 64), (2, 20)]
+
+
 def test_requests_for_words_are_shuffled_to_the_texts_which_stay_in_place(spark, monkeypatch, as_if_huge):
     def watched(*arguments, lookup=seed_holders.lookup, **options):
         if "codes" in (joined := lookup(*arguments, **options)).columns:
