ranking_triplets: draw negatives where each user's rows lie

Symptom: On 33 MB of plays the query wrote 440 MB of shuffle and read 481 MB.
Evidence: Every per-user step shuffled the same rows anew; the running count and the as-of join alone wrote 185 MB, as each sliced all users in case one was hot and the as-of join ran twice.
Fix: Deal rows out by user and deduplicate, count and match in place. Only users with too many plays for one task are still sliced. Pairs are made distinct before they get their track's number, and partitions grow with the plays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1734 -> 1599 s, shuffle 4.77 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 742 -> 210 MB; at 6 GB of input CPU 6084 -> 5099 s, shuffle 30.11 -> 15.76 GB, spill 2.63 -> 2.51 GB, read 5.35 -> 5.68 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 940 -> 352 MB; with hot keys, at 1 GB of input CPU 1376 -> 1374 s, shuffle 3.10 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.86 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 675 -> 143 MB.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.ratios import is_skip
-from playloom.operators.joins import lookup
+from playloom.operators.joins import lookup, set_hot_keys_aside
 from playloom.operators.ordering import as_of, running_count
 from playloom.operators.sequences import build_vocabulary
 from playloom.operators.splits import training
-from playloom.operators.staging import checkpoint, deal_out, stage
+from playloom.operators.staging import Staged, bounded_tasks, checkpoint, checkpoint_partitioned, deal_out, stage
 
 # What one interaction of each kind adds to a score.
 SCORE_WEIGHTS = {"play_count": 1.0, "repeat_count": 2.0, "skip_count": -1.0, "playlist_adds": 1.5}
@@ -51,20 +51,42 @@ def ranking_triplets(sessions: DataFrame, plays: DataFrame, seed: int = 42) -> D
     numbered 1..M. A hash picks the user's r-th free number, which is r plus the count of the user's taken numbers
     before it; and the j-th taken number t comes before it exactly if it has fewer than r free ones before it, that
     is if t - j + 1 <= r. Finding the greatest such j is an as-of join.
+
+    All of that happens where the user's rows lie. Only users with too many plays for one task are spread over several.
     """
     sessions = checkpoint(sessions.select("split", "user_id", F.arrays_zip("plays.track_id").alias("plays")))
     tracks = build_vocabulary(training(sessions), "track_id", "number")
-    heard = checkpoint(sessions.select("split", "user_id", F.explode("plays.track_id").alias("track_id")).distinct())
-    touched = plays.select("user_id", "track_id").unionByName(heard.drop("split"))
-    taken = checkpoint(lookup(touched, tracks, "track_id").select("user_id", "number").distinct())
+    lists = sessions.select("split", "user_id", F.array_distinct("plays.track_id").alias("tracks"))
+    plays = plays.select("user_id", "track_id")
+    touches = plays.union(lists.select("user_id", F.explode("tracks")))
+    with bounded_tasks(plays.sparkSession, touches.count()):
+        ordinary, heavy = set_hot_keys_aside([lists, plays], "user_id", keys_from=touches)
+        drawn = _drawn_numbers(*ordinary, tracks, seed, skewed=False)
+        if heavy:
+            drawn = drawn.unionByName(_drawn_numbers(*heavy, tracks, seed, skewed=True))
+        triplets = lookup(stage(drawn), tracks, "number", "left")
+    return triplets.select("split", "user_id", "positive_id", F.col("track_id").alias("negative_id"))
+
+
+def _drawn_numbers(lists: DataFrame, plays: DataFrame, tracks: Staged, seed: int, skewed: bool) -> DataFrame:
+    """Per split, user and ``positive_id``, the ``number`` of the negative track.
+
+    Unless the users are ``skewed``, rows are dealt out by user, and leave their task only to get their track's number.
+    """
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return rows if skewed else deal_out(rows, "user_id")
+
+    keep = checkpoint if skewed else checkpoint_partitioned
+    heard = keep(by_user(lists).select("split", "user_id", F.explode("tracks").alias("track_id")).distinct())
+    touched = stage(by_user(plays).unionByName(heard.drop("split")).distinct())
+    taken = keep(by_user(lookup(touched, tracks, "track_id").select("user_id", "number")))
 
     free = taken.groupBy("user_id").agg((tracks.rows - F.count("*")).alias("free"))
     choices = F.coalesce("free", F.lit(tracks.rows))
     draw = F.when(choices > 0, F.pmod(F.xxhash64(F.lit(seed), "split", "user_id", "track_id"), choices) + 1)
     positive = F.col("track_id").alias("positive_id")
-    draws = lookup(heard, free, "user_id", "left").select("split", "user_id", positive, draw.alias("r"))
-    steps = running_count(taken, "user_id", ["number"], "j").withColumn("r", F.col("number") - F.col("j") + 1)
-    located = as_of(draws, steps, "user_id", "r", "j", ["split", "positive_id"])
-    numbered = located.withColumn("number", F.col("r") + F.coalesce("j", F.lit(0)))
-    triplets = lookup(numbered, tracks, "number", "left")
-    return triplets.select("split", "user_id", "positive_id", F.col("track_id").alias("negative_id"))
+    draws = lookup(heard, free, "user_id", "left", skewed).select("split", "user_id", positive, draw.alias("r"))
+    steps = running_count(taken, "user_id", ["number"], "j", skewed).withColumn("r", F.col("number") - F.col("j") + 1)
+    located = as_of(keep(draws), steps, "user_id", "r", "j", ["split", "positive_id"], skewed)
+    return located.select("split", "user_id", "positive_id", (F.col("r") + F.coalesce("j", F.lit(0))).alias("number"))

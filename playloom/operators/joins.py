@@ -76,6 +76,20 @@ def lookup(
     return dealt.drop("_lanes").join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def set_hot_keys_aside(
+    tables: Sequence[DataFrame], key: str, keys_from: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Each table's rows of ordinary keys, and each table's rows of the keys that are hot in ``keys_from``, if any are.
+
+    All rows of a key, null included, end up on the same side.
+    """
+    hot = _hot_keys(keys_from, [key])
+    if not hot.rows:
+        return list(tables), []
+    is_hot = F.broadcast(hot.frame), F.xxhash64(key) == F.col("_hot")
+    return [rows.join(*is_hot, "left_anti") for rows in tables], [rows.join(*is_hot, "left_semi") for rows in tables]
+
+
 def _frame(rows: Staged | DataFrame) -> DataFrame:
     return rows.frame if isinstance(rows, Staged) else rows
 

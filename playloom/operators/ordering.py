@@ -72,14 +72,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return leading(rows, *keys)
 
 
-def running_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+def running_max(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, skewed: bool = True
+) -> DataFrame:
     """Add the greatest ``value`` among the key's rows up to and including each row."""
-    return _running(rows, key, order, F.col(value), name, F.max, F.greatest)
+    return _running(rows, key, order, F.col(value), name, F.max, F.greatest, skewed)
 
 
-def running_count(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+def running_count(rows: DataFrame, key: str, order: Sequence[str], name: str, skewed: bool = True) -> DataFrame:
     """Number the rows of each key from 1."""
-    return _running(rows, key, order, F.lit(1), name, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+    return _running(
+        rows, key, order, F.lit(1), name, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)), skewed
+    )
 
 
 def _running(
@@ -90,13 +94,18 @@ def _running(
     name: str,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    skewed: bool,
 ) -> DataFrame:
     """A running aggregate for keys of any size. ``key`` and ``order`` together must identify a row.
 
     Range partitioning cuts a hot key into slices. Each slice is scanned by itself and then combined with the total
     of the key's earlier slices. Only the first key of a slice can have earlier slices, so what is carried over, and
-    broadcast, is at most one row per partition.
+    broadcast, is at most one row per partition. Where no key can be hot, ``skewed=False`` saves the slicing, and rows
+    that already lie by their key aren't shuffled at all.
     """
+    if not skewed:
+        so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumn(name, aggregate(value).over(so_far))
     sliced = checkpoint(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -113,7 +122,9 @@ def _running(
     )
 
 
-def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, value: str, probe_id: Sequence[str]) -> DataFrame:
+def as_of(
+    probes: DataFrame, events: DataFrame, key: str, time: str, value: str, probe_id: Sequence[str], skewed: bool = True
+) -> DataFrame:
     """Give each probe the greatest ``value`` among its key's events at or before its ``time``; null without any.
 
     Both sides go into one running maximum, so a key with many events and many probes never multiplies them.
@@ -121,5 +132,5 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, value: str,
     """
     marks = events.groupBy(key, time).agg(F.max(value).alias("_value")).withColumn("_probe", F.lit(False))
     timeline = probes.withColumn("_probe", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    scanned = running_max(timeline, key, [time, "_probe", *probe_id], "_value", value)
+    scanned = running_max(timeline, key, [time, "_probe", *probe_id], "_value", value, skewed)
     return scanned.where("_probe").select(*probes.columns, value)
