@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playloom.models.neighbors import track_neighbors
 from playloom.models.next_track import LIST_LENGTH, ordered_tracks
 from playloom.operators.feedback import latest_events
+from playloom.operators.joins import lookup, set_hot_keys_aside
 from playloom.operators.splits import TEST_HOLDOUT, TEST_RECENT, training
-from playloom.operators.staging import bounded_tasks, checkpoint
+from playloom.operators.staging import bounded_tasks, checkpoint, checkpoint_partitioned
 from playloom.session import in_parallel
 from playloom.sources.tables import small_table
 
@@ -23,47 +24,55 @@ _SCORE_SCHEMA = (
 
 
 def next_track_steps(sessions: DataFrame, log: DataFrame) -> DataFrame:
-    """The ``count`` of each ``track_id`` with its ``next_id``, in each ``cohort`` of test and live sessions."""
+    """One row per step from a ``track_id`` to its ``next_id``, in each ``cohort`` of test and live sessions."""
     tested = sessions.where(F.col("split").isin(TEST_RECENT, TEST_HOLDOUT)).select("split", ordered_tracks())
     live = latest_events(log, ["prefix_track_ids"]).select(F.lit(LIVE), F.array_compact("prefix_track_ids"))
     plays = tested.union(live).toDF("cohort", "tracks").select("*", F.posexplode("tracks").alias("place", "track_id"))
-    steps = plays.select("cohort", "track_id", F.get("tracks", F.col("place") + 1).alias("next_id")).dropna()
-    return steps.groupBy(steps.columns).count()
+    return plays.select("cohort", "track_id", F.get("tracks", F.col("place") + 1).alias("next_id")).dropna()
 
 
 def score_baselines(sessions: DataFrame, log: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """One row per recommender and cohort, with its hit rate, its mean reciprocal rank and the tracks that it lists.
 
     Both learn from the training sessions alone: ``popular`` always lists the most played tracks, and ``neighbors``
-    those nearest to the track before. Equal steps are counted first, so every join has a few rows per key on either
-    side, however often a hit track is played. More plays make more tasks instead of larger ones.
+    those nearest to the track before. A track's neighbours are kept as one list, in which each step looks up its next
+    track; the steps of a hit track are spread over several tasks. More plays make more tasks instead of larger ones.
     """
     lengths = sessions.select(F.size("plays")).union(log.select(F.size("prefix_track_ids"))).toDF("length")
     with bounded_tasks(sessions.sparkSession, lengths.agg(F.sum("length")).first()[0] or 0):
         return _scores(sessions, log, length)
 
 
+def _with_lists(steps: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each step with its track's ``neighbors``. The lists lie by track and stay there, except those of hit tracks."""
+    (usual_steps, usual_lists), hot = set_hot_keys_aside([steps, lists], "track_id", keys_from=steps)
+    usual = usual_steps.join(usual_lists, "track_id", "left")
+    return usual.unionByName(lookup(*hot, "track_id", "left")) if hot else usual
+
+
 def _scores(sessions: DataFrame, log: DataFrame, length: int) -> DataFrame:
     played = training(sessions).select(F.explode("plays.track_id").alias("track_id")).groupBy("track_id").count()
-    steps, lists, popular = in_parallel(
+    ranked = F.sort_array(F.collect_list(F.struct("neighbor_rank", "neighbor_id")))["neighbor_id"].alias("neighbors")
+    steps, nearest, popular = in_parallel(
         sessions.sparkSession,
         [
             lambda: checkpoint(next_track_steps(sessions, log)),
-            lambda: checkpoint(track_neighbors(sessions, length).withColumnRenamed("neighbor_id", "next_id")),
+            lambda: track_neighbors(sessions, length),
             lambda: [row["track_id"] for row in played.orderBy(F.desc("count"), "track_id").take(length)],
         ],
     )
+    lists = checkpoint_partitioned(nearest.groupBy("track_id").agg(ranked))
 
     def hits(rows: DataFrame, place: Column) -> DataFrame:
-        found = F.when(place > 0, F.col("count"))
-        return rows.groupBy("cohort").agg(F.sum("count"), F.sum(found), F.sum(F.try_divide(found, place)))
+        return rows.groupBy("cohort").agg(F.count("*"), F.count_if(place > 0), F.sum(F.try_divide(F.lit(1), place)))
 
     # Cohorts travel as flags, so a track's list is joined once instead of once for each cohort that asks for it.
     asked = steps.groupBy("track_id").agg(*(F.bool_or(F.col("cohort") == name).alias(name) for name in COHORTS))
-    shown = asked.join(lists, "track_id").groupBy("next_id").agg(*(F.bool_or(name).alias(name) for name in COHORTS))
+    offered = asked.join(lists, "track_id").select(*COHORTS, F.explode("neighbors").alias("next_id"))
+    shown = offered.groupBy("next_id").agg(*(F.bool_or(name).alias(name) for name in COHORTS))
     reach = shown.agg(*(F.count_if(name).alias(name) for name in COHORTS)).unpivot([], COHORTS, "cohort", "listed")
     among_popular = F.array_position(F.lit(popular).cast("array<bigint>"), F.col("next_id"))
-    among_neighbors = hits(steps.join(lists, ["track_id", "next_id"], "left"), F.col("neighbor_rank"))
+    among_neighbors = hits(_with_lists(steps, lists), F.array_position("neighbors", F.col("next_id")))
     totals = {
         "popular": hits(steps, among_popular).withColumn("listed", F.lit(len(popular))),
         "neighbors": among_neighbors.join(reach, "cohort", "left"),

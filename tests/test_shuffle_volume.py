@@ -6,10 +6,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from playloom.models.baselines import score_baselines
 from playloom.models.interactions import ranking_triplets
+from playloom.models.neighbors import track_neighbors
 from playloom.operators.joins import set_hot_keys_aside
 from playloom.sources.tables import small_table
-from tests.helpers import assert_rows, settings, shuffled_bytes, tuples
+from tests.helpers import assert_rows, event, settings, shuffled_bytes, table, tuples
 
 SESSIONS = (
     "session_id string, user_id bigint, ts bigint, split string, "
@@ -75,3 +77,33 @@ def test_heavy_users_and_odd_rows_get_the_same_negatives(spark, as_if_huge, hot_
     sessions, plays = session_table(spark, rows), play_table(spark, rows[20:] + skipped)
     with settings(spark, {"spark.playloom.hotKeyRows": hot_key_rows}):
         assert_rows(ranking_triplets(sessions, plays), expected_triplets(sessions, plays))
+
+
+def test_neighbors_are_scored_where_they_were_found(spark, as_if_huge):
+    sessions, before = session_table(spark, made_up_sessions(2000, 3000, 10)), shuffled_bytes(spark)
+    with settings(spark, {"spark.playloom.hotKeyRows": 100_000}):
+        assert len(tuples(score_baselines(sessions, table(spark, "feedback_log", [])))) == 6
+    assert 0 < shuffled_bytes(spark) - before < 2_200_000
+
+
+@pytest.mark.parametrize(("lane_sessions", "hot_key_rows"), [(2, 100), (20_000, 100_000)])
+def test_hit_tracks_and_odd_rows_get_the_same_scores(spark, as_if_huge, monkeypatch, lane_sessions, hot_key_rows):
+    monkeypatch.setattr("playloom.models.neighbors.LANE_SESSIONS", lane_sessions)
+    trained = [("a", [1, 2, 2]), ("a", [1, 2, 2]), (None, [1, None, 3, 3]), ("empty", []), ("alone", [4])]
+    rows = [(key, 1, "train", tracks) for key, tracks in trained] + [("t", None, "test_recent", [4, 1, 3, None, 2])]
+    sessions, log = session_table(spark, rows), [event(1, tracks=[1, 2] * 500), event(2, "empty")] * 2
+    neighbors = track_neighbors(sessions).drop("similarity")
+    assert_rows(neighbors, [(1, 1, 2, 2), (1, 2, 3, 1), (2, 1, 1, 2), (3, 1, 1, 1)])
+    with settings(spark, {"spark.playloom.hotKeyRows": hot_key_rows}):
+        scores = score_baselines(sessions, table(spark, "feedback_log", log), length=2)
+    assert_rows(
+        scores,
+        [
+            ("popular", "test_recent", 2, 1, 2, 0.5, 0.25),
+            ("popular", "test_holdout", 0, 0, 0, None, None),
+            ("popular", "live", 999, 999, 2, 1.0, (500 + 499 / 2) / 999),
+            ("neighbors", "test_recent", 2, 1, 2, 0.5, 0.25),
+            ("neighbors", "test_holdout", 0, 0, 0, None, None),
+            ("neighbors", "live", 999, 999, 3, 1.0, 1.0),
+        ],
+    )
