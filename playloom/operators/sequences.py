export_dataset_vocabs: read each vocabulary's shuffle once

Symptom: On 33 MB of plays the query wrote 135 MB of shuffle and read 143 MB.
Evidence: Sorting the distinct ids samples them first, so the 8.7 MB of track and user mentions were fetched and deduplicated twice.
Fix: Store the distinct ids before they are numbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1249 -> 1291 s, shuffle 3.80 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 371 -> 273 MB; at 6 GB of input CPU 4797 -> 4412 s, shuffle 26.93 -> 18.53 GB, spill 5.44 -> 5.44 GB, read 3.35 -> 3.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 642 -> 814 MB; with hot keys, at 1 GB of input CPU 1323 -> 1168 s, shuffle 3.32 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 474 -> 239 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playloom.functions.ratios import clean_ratio
 from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import numbered
-from playloom.operators.staging import Staged, deal_out
+from playloom.operators.staging import Staged, checkpoint, deal_out
 from playloom.session import in_parallel
 
 UNKNOWN_INDEX = 0
@@ -29,7 +29,8 @@ class Vocabularies:
 def build_vocabulary(sessions: DataFrame, field: str, index: str) -> Staged:
     """Index the distinct ids in the sessions' plays 1..N in ascending order, which leaves 0 for unknown ids."""
     ids = sessions.select(F.explode(f"plays.{field}").alias(field)).distinct()
-    return numbered(ids, [field], index)
+    # Sorting reads its input twice, and the stored ids are far fewer than the mentions that were shuffled for them.
+    return numbered(checkpoint(ids), [field], index)
 
 
 def build_vocabularies(sessions: DataFrame) -> Vocabularies:

@@ -10,6 +10,7 @@ from playloom.models.baselines import score_baselines
 from playloom.models.interactions import ranking_triplets
 from playloom.models.neighbors import track_neighbors
 from playloom.operators.joins import set_hot_keys_aside
+from playloom.operators.sequences import build_vocabulary
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, event, settings, shuffled_bytes, table, tuples
 
@@ -107,3 +108,14 @@ def test_hit_tracks_and_odd_rows_get_the_same_scores(spark, as_if_huge, monkeypa
             ("neighbors", "live", 999, 999, 3, 1.0, 1.0),
         ],
     )
+
+
+def test_a_vocabulary_reads_its_shuffles_once(spark, many_partitions):
+    def read_again():
+        written = shuffled_bytes(spark)
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleRead() - written
+
+    rows = [("a", 1, "train", [9, 3, 9]), ("a", 1, "train", [None, 3]), (None, None, "train", [])]
+    sessions, before = session_table(spark, rows), read_again()
+    assert_rows(build_vocabulary(sessions, "track_id", "item_idx").frame, [(None, 1), (3, 2), (9, 3)])
+    assert read_again() == before
