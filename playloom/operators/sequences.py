export_dataset_vocabs: leave plays in place when the vocabulary is large

Symptom: With a vocabulary too large to broadcast, 33 MB of plays took 337 MB of shuffle written and 346 MB read (measured with spark.playloom.broadcastBytes at 3 MB, to reach that case).
Evidence: Every play went to its track with its user, split, position and ratio (96 MB), and back to its session (104 MB).
Fix: Send only each session's id and distinct tracks to the vocabulary, and encode the plays where the session lies. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1249 -> 1291 s, shuffle 3.80 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 371 -> 273 MB; at 6 GB of input CPU 4797 -> 4412 s, shuffle 26.93 -> 18.53 GB, spill 5.44 -> 5.44 GB, read 3.35 -> 3.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 642 -> 814 MB; with hot keys, at 1 GB of input CPU 1323 -> 1168 s, shuffle 3.32 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 474 -> 239 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playloom.functions.ratios import clean_ratio
 from playloom.operators.joins import fits_broadcast, lookup
 from playloom.operators.ordering import numbered
-from playloom.operators.staging import Staged, checkpoint, deal_out
+from playloom.operators.staging import Staged, checkpoint, deal_beside
 from playloom.session import in_parallel
 
 UNKNOWN_INDEX = 0
@@ -49,19 +49,45 @@ def encode_plays(plays: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return encoded.select("session_id", "pos", "user_idx", "item_idx", ratio)
 
 
+def _with_own_items(sessions: DataFrame, items: Staged) -> DataFrame:
+    """The sessions that have a known track, with those as ``own_tracks`` and their indexes as ``own_idxs``.
+
+    Only a session's id and its distinct tracks go to the vocabulary and back. Kept sessions already lie by their id,
+    so their plays don't move.
+    """
+    play_count, without_id = sessions.agg(F.sum(F.size("plays")), F.count_if(F.isnull("session_id"))).first()
+    own_id, asker = F.col("session_id"), F.col("asker")
+    mentions = sessions.select(own_id.alias("asker"), F.explode(F.array_distinct("plays.track_id")).alias("track_id"))
+    answers = (
+        deal_beside(lookup(mentions, items, "track_id", wide=True), sessions, "asker", play_count or 0)
+        .select(asker, F.struct("track_id", "item_idx").alias("entry"))
+        .groupBy(asker)
+        .agg(F.collect_list("entry").alias("entries"))
+        .select(asker, F.col("entries.track_id").alias("own_tracks"), F.col("entries.item_idx").alias("own_idxs"))
+    )
+    # A null-safe join would shuffle both sides, so it is kept for when a session needs it.
+    return sessions.join(answers.hint("merge"), own_id.eqNullSafe(asker) if without_id else own_id == asker)
+
+
 def build_sequences(sessions: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Each kept session as parallel lists of item indexes and cleaned ratios in play order, and its split, if any.
 
-    A group is one kept session, so it holds at most ``max_session_length`` plays. A large vocabulary scatters them by
-    track, so they are brought together again before they are listed: no task would find two of them to merge.
+    A group is one kept session, so it holds at most ``max_session_length`` plays. They are encoded where they lie: by
+    the whole vocabulary if it is measured as small, and otherwise by the few entries that each session fetches.
     """
     carried = ["split"] if "split" in sessions.columns else []
-    plays = sessions.select("session_id", "user_id", *carried, F.explode("plays").alias("play"))
-    plays = plays.select("session_id", "user_id", *carried, "play.pos", "play.track_id", "play.playratio")
-    indexed = lookup(plays, vocabularies.items, "track_id", wide=True)
-    if not fits_broadcast(vocabularies.items, wide=True):
-        play_count = sessions.agg(F.sum(F.size("plays"))).first()[0] or 0
-        indexed = deal_out(indexed, "session_id", work_rows=play_count)
+
+    def plays_of(rows: DataFrame, *further: str) -> DataFrame:
+        columns = ["session_id", "user_id", *carried, *further]
+        plays = rows.select(*columns, F.explode("plays").alias("play"))
+        return plays.select(*columns, "play.pos", "play.track_id", "play.playratio")
+
+    if fits_broadcast(vocabularies.items, wide=True):
+        indexed = lookup(plays_of(sessions), vocabularies.items, "track_id", wide=True)
+    else:
+        plays = plays_of(_with_own_items(sessions, vocabularies.items), "own_tracks", "own_idxs")
+        place = F.array_position("own_tracks", F.col("track_id")).cast("int")
+        indexed = plays.where(place > 0).withColumn("item_idx", F.get("own_idxs", place - 1))
     step = F.struct("pos", "track_id", clean_ratio(F.col("playratio")).alias("playratio"), "item_idx")
     ordered = (
         indexed.groupBy("session_id", "user_id", *carried)

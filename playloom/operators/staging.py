@@ -132,6 +132,11 @@ def deal_out(rows: DataFrame, *keys: str, work_rows: int = 0) -> DataFrame:
     return rows.repartition(_tasks_for(rows.sparkSession, work_rows), *keys)
 
 
+def deal_beside(rows: DataFrame, resident: DataFrame, key: str, work_rows: int) -> DataFrame:
+    """``deal_out`` to no fewer partitions than ``resident`` has. If that lies by ``key``, a join moves neither."""
+    return deal_out(rows, key, work_rows=max(work_rows, resident.rdd.getNumPartitions() * TASK_ROWS))
+
+
 def _tasks_for(spark: SparkSession, work_rows: int) -> int:
     return max(int(spark.conf.get(_SHUFFLE_WIDTH)), min(work_rows // TASK_ROWS, _MAX_TASKS))
 

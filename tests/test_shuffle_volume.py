@@ -10,7 +10,8 @@ from playloom.models.baselines import score_baselines
 from playloom.models.interactions import ranking_triplets
 from playloom.models.neighbors import track_neighbors
 from playloom.operators.joins import set_hot_keys_aside
-from playloom.operators.sequences import build_vocabulary
+from playloom.operators.sequences import build_sequences, build_vocabularies, build_vocabulary
+from playloom.operators.staging import checkpoint_partitioned
 from playloom.sources.tables import small_table
 from tests.helpers import assert_rows, event, settings, shuffled_bytes, table, tuples
 
@@ -119,3 +120,29 @@ def test_a_vocabulary_reads_its_shuffles_once(spark, many_partitions):
     sessions, before = session_table(spark, rows), read_again()
     assert_rows(build_vocabulary(sessions, "track_id", "item_idx").frame, [(None, 1), (3, 2), (9, 3)])
     assert read_again() == before
+
+
+def vocabularies_of(sessions):
+    with_user = F.transform("plays", lambda play: play.withField("user_id", F.col("user_id")))
+    return build_vocabularies(sessions.withColumn("plays", with_user))
+
+
+def test_plays_do_not_travel_to_a_large_vocabulary(spark):
+    sessions = session_table(spark, made_up_sessions(1000, 3000, 20))
+    sessions = checkpoint_partitioned(sessions.repartition(7, "session_id"))
+    vocabularies = vocabularies_of(sessions)
+    expected, before = tuples(build_sequences(sessions, vocabularies)), shuffled_bytes(spark)
+    with settings(spark, {"spark.playloom.broadcastBytes": 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(build_sequences(sessions, vocabularies), expected)
+    assert len(expected) == 1000 and 0 < shuffled_bytes(spark) - before < 600_000
+
+
+@pytest.mark.parametrize("last_id", ["z", None])
+def test_a_large_vocabulary_encodes_odd_sessions(spark, as_if_huge, last_id):
+    vocabularies = vocabularies_of(session_table(spark, [("known", 1, "train", [10, 20, 30])]))
+    rows = [("twice", 1, "train", [30, 10])] * 2 + [("empty", 1, "train", []), ("unknown", 1, "train", [8, 9, 10])]
+    sessions = session_table(spark, [*rows, (last_id, None, None, [20, None, 9, 20])])
+    assert_rows(
+        build_sequences(sessions, vocabularies),
+        [("twice", 1, [3, 3, 1, 1], [1.0, 1.0, 0.5, 0.5], "train"), (last_id, 0, [2, 2], [1.0, 0.25], None)],
+    )
